@@ -1,0 +1,26 @@
+"""Helpers for expressions over arrays."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` mentions it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def indexed(items: Column, name: str) -> Column:
+    """Pair each item with its place from 0: an array of ``struct<pos, name>``."""
+    return F.transform(items, lambda item, pos: F.struct(pos.alias("pos"), item.alias(name)))
+
+
+def drop_first(items: Column, n: Column | int = 1) -> Column:
+    """The array without its first ``n`` items."""
+    return F.slice(items, n + 1, F.size(items))
+
+
+def fingerprint(*values: Column | str) -> Column:
+    """A short content-based key for nested values, to join and group by in their place."""
+    return F.md5(F.to_json(F.struct(*values)))

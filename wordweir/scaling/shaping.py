@@ -1,0 +1,29 @@
+"""Small adjustments to where and how often per-row work is done."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that is too small to be split by its files.
+
+    Large inputs already have more splits than cores and are returned without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores)
+    return rows
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value that a filter will read.
+
+    Pushing a filter down copies the expressions behind it, so they would run once per mention
+    and inside scans and joins. Filters stay above a one-element ``explode``.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter by a costly condition here, after the cheaper filters and joins below."""
+    return with_computed(rows, "_keep", condition).where("_keep").drop("_keep")
