@@ -1 +1,6 @@
-"""Column expressions: everything that is decided within one row."""
+"""Everything that is decided within one row, as Spark SQL expressions.
+
+The functions take and return SQL text, for ``selectExpr``, ``where`` or ``expr``. Text reaches
+the JVM in one call, whereas a nested ``Column`` takes hundreds, again in every micro-batch.
+Arguments are column names or other expressions that need no parentheses.
+"""

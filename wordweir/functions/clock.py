@@ -2,8 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from wordweir.functions.sql import Sql
 
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
@@ -17,34 +16,39 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def floor_div(number: Column, divisor: int) -> Column:
+def floor_div(number: Sql, divisor: int) -> Sql:
     """Exact integer division towards minus infinity."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+    return f"(({number} - pmod({number}, {divisor})) div {divisor})"
 
 
-def slot_no(moment: Column, span: timedelta) -> Column:
+def slot_no(moment: Sql, span: timedelta) -> Sql:
     """The number of the epoch-aligned slot of length ``span`` that holds ``moment``."""
-    return floor_div(F.unix_micros(moment), micros(span))
+    return floor_div(f"unix_micros({moment})", micros(span))
 
 
-def slot_start(moment: Column, span: timedelta) -> Column:
+def start_of_slot_no(number: Sql, span: timedelta) -> Sql:
+    """The beginning of the slot that ``slot_no`` gives this number."""
+    return f"timestamp_micros(({number}) * {micros(span)})"
+
+
+def slot_start(moment: Sql, span: timedelta) -> Sql:
     """The beginning of the epoch-aligned slot of length ``span`` that holds ``moment``."""
-    return F.timestamp_micros(slot_no(moment, span) * micros(span))
+    return start_of_slot_no(slot_no(moment, span), span)
 
 
-def shifted(moment: Column, span: timedelta) -> Column:
+def shifted(moment: Sql, span: timedelta) -> Sql:
     """``moment`` plus ``span``."""
-    return F.timestamp_micros(F.unix_micros(moment) + micros(span))
+    return f"timestamp_micros(unix_micros({moment}) + {micros(span)})"
 
 
-def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
+def elapsed(start: Sql, end: Sql, unit: timedelta) -> Sql:
     """The whole units from ``start`` to ``end``, rounded down also when negative."""
-    return floor_div(F.unix_micros(end) - F.unix_micros(start), micros(unit))
+    return floor_div(f"unix_micros({end}) - unix_micros({start})", micros(unit))
 
 
-def utc_text(moment: Column) -> Column:
+def utc_text(moment: Sql) -> Sql:
     """``moment`` in UTC as ``yyyy-MM-dd HH:mm:ss:SSS``."""
-    day = F.date_from_unix_date(slot_no(moment, DAY).cast("int")).cast("string")
+    day = f"string(date_from_unix_date(int({slot_no(moment, DAY)})))"
     units = [(HOUR, 24), (MINUTE, 60), (SECOND, 60), (MILLISECOND, 1000)]
-    fields = [F.pmod(slot_no(moment, unit), F.lit(limit)) for unit, limit in units]
-    return F.format_string("%s %02d:%02d:%02d:%03d", day, *fields)
+    fields = ", ".join(f"pmod({slot_no(moment, unit)}, {limit})" for unit, limit in units)
+    return f"format_string('%s %02d:%02d:%02d:%03d', {day}, {fields})"

@@ -1,7 +1,6 @@
 """Reading and writing the JSON messages that travel on the topics."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from wordweir.functions.sql import Sql, quote
 
 # The wire format of a query. Ids are hashes of these exact bytes, so the spacing matters.
 QUERY_TYPE = "terms-query"
@@ -11,68 +10,54 @@ _QUERY_FORMAT = '{"type": "terms-query", "terms": ["%s"], "minimum-match": %d}'
 _SHORT_ESCAPES = {"\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
 
 
-def message_id(payload: Column) -> Column:
+def message_id(payload: Sql) -> Sql:
     """The content-based id of a query or document: the hex MD5 of its unchanged bytes."""
-    return F.md5(payload)
+    return f"md5({payload})"
 
 
-def parse_message(payload: Column) -> Column:
+def parse_message(payload: Sql) -> Sql:
     """Parse a payload for ``is_object`` and the member functions; null if it is malformed.
 
     Spark's parser ignores whatever follows the first JSON value. The payload is therefore read
-    as ``[payload, seal]``, and only one that ends cleanly leaves its own hash in second place.
+    as ``[payload, hash]``, and only one that ends cleanly leaves its own hash in second place.
     """
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), _seal(payload), F.lit("]")))
+    return f"try_parse_json('[' || {payload} || ',' || xxhash64({payload}) || ']')"
 
 
-def is_object(message: Column, payload: Column) -> Column:
+def is_object(message: Sql, payload: Sql) -> Sql:
     """Whether ``payload``, parsed as ``message``, is exactly one JSON object. Never null."""
-    sealed = F.try_variant_get(message, "$[1]", "string").eqNullSafe(_seal(payload))
-    return sealed & payload.rlike(r"^[ \t\r\n]*+\{")
+    return rf"""(try_variant_get({message}, '$[1]', 'string') <=> string(xxhash64({payload}))
+                 AND rlike({payload}, r'^[ \t\r\n]*+\{{'))"""
 
 
-def has_member(message: Column, name: str) -> Column:
-    """Whether the top-level member exists, even as a JSON null."""
-    return member(message, name, "variant").isNotNull()
+def member(message: Sql, name: str, sql_type: str = "variant") -> Sql:
+    """A top-level member cast to ``sql_type``, or null if it is absent or can't be cast."""
+    return f"""try_variant_get({message}, '$[0]["{name}"]', '{sql_type}')"""
 
 
-def member_type(message: Column, name: str) -> Column:
+def member_type(message: Sql, name: str) -> Sql:
     """The SQL type of a top-level member, such as ``STRING``; ``VOID`` if null or absent."""
-    return F.coalesce(F.schema_of_variant(member(message, name, "variant")), F.lit("VOID"))
-
-
-def member(message: Column, name: str, sql_type: str) -> Column:
-    """A top-level member cast to ``sql_type``, or null if it is absent or can't be cast."""
-    return F.try_variant_get(message, f"$[0]['{name}']", sql_type)
+    return f"coalesce(schema_of_variant({member(message, name)}), 'VOID')"
 
 
-def string_member(message: Column, name: str) -> Column:
+def string_member(message: Sql, name: str) -> Sql:
     """A top-level member if it is a JSON string; numbers and other values give null."""
-    return F.when(member_type(message, name) == "STRING", member(message, name, "string"))
+    return f"if({member_type(message, name)} = 'STRING', {member(message, name, 'string')}, NULL)"
 
 
-def query_payload(terms: Column) -> Column:
+def query_payload(terms: Sql) -> Sql:
     """The message that registers a query needing all of ``terms``."""
-    escaped = F.array_join(F.transform(terms, escape_ascii), '", "')
-    return F.format_string(_QUERY_FORMAT, escaped, F.size(terms))
+    escaped = f"""array_join(transform({terms}, term -> {escape_ascii("term")}), '", "')"""
+    return f"format_string({quote(_QUERY_FORMAT)}, {escaped}, size({terms}))"
 
 
-def escape_ascii(text: Column) -> Column:
+def escape_ascii(text: Sql) -> Sql:
     """The inside of a JSON string that holds ``text`` and uses printable ASCII only."""
-    quoted = F.regexp_replace(text, r'["\\]', r"\\$0")
-    pieces = F.regexp_extract_all(quoted, F.lit("[ -~]++|[^ -~]"), 0)
-    escaped = F.array_join(F.transform(pieces, _escape_piece), "")
-    return F.when(text.rlike("[^ -~]"), escaped).otherwise(quoted)
-
-
-def _escape_piece(piece: Column) -> Column:
-    """Keep a run of printable ASCII; escape any other piece, which is a single character."""
-    escaped = F.when(F.ascii(piece).between(ord(" "), ord("~")), piece)
-    for character, escape in _SHORT_ESCAPES.items():
-        escaped = escaped.when(piece == character, escape)
-    code_units = F.lower(F.hex(F.encode(piece, "UTF-16BE")))
-    return escaped.otherwise(F.regexp_replace(code_units, "....", r"\\u$0"))
-
-
-def _seal(payload: Column) -> Column:
-    return F.xxhash64(payload).cast("string")
+    quoted = rf"""regexp_replace({text}, r'["\\]', r'\\$0')"""
+    short = " ".join(f"WHEN ascii(piece) = {ord(c)} THEN r'{e}'" for c, e in _SHORT_ESCAPES.items())
+    escaped = rf"""array_join(transform(
+        regexp_extract_all({quoted}, '[ -~]++|[^ -~]', 0),
+        piece -> CASE WHEN rlike(piece, '^[ -~]') THEN piece {short}
+                 ELSE regexp_replace(lower(hex(encode(piece, 'UTF-16BE'))), '....', r'\\u$0') END
+    ), '')"""
+    return f"if(rlike({text}, '[^ -~]'), {escaped}, {quoted})"

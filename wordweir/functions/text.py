@@ -2,61 +2,75 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from wordweir.functions.sql import Sql, is_in, let, quote
 
-WHITE_SPACE = r"\p{IsWhite_Space}"
-NOT_WHITE_SPACE = r"\P{IsWhite_Space}"
+_SPACE, _NOT_SPACE = r"\p{IsWhite_Space}", r"\P{IsWhite_Space}"
 
 # Possessive quantifiers keep the regex engine from recursing, however long a token is.
 _RUN = r"[\p{L}\p{M}\p{N}_]++"
 TOKEN = rf"{_RUN}(?:[.'’]{_RUN})*+"
 
 # What mining deletes from a text: links with the white space that ends them, and punctuation.
-_LINK = rf"https*+://{NOT_WHITE_SPACE}*+{WHITE_SPACE}?"
+_LINK = rf"https*+://{_NOT_SPACE}*+{_SPACE}?"
 _PUNCTUATION = r'["!.?;,]'
 
 
-def tokenize(text: Column) -> Column:
+def tokenize(text: Sql) -> Sql:
     """Lower-case tokens in text order, stop words included.
 
     A token is a run of letters, marks, numbers and underscores; one dot or apostrophe between
     two runs joins them.
     """
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+    return f"regexp_extract_all(lower({text}), {quote(TOKEN)}, 0)"
 
 
-def token_set(text: Column) -> Column:
+def token_set(text: Sql) -> Sql:
     """The distinct tokens of a text."""
-    return F.array_distinct(tokenize(text))
+    return f"array_distinct({tokenize(text)})"
 
 
-def is_listed(word: Column, words: Collection[str]) -> Column:
-    """Whether ``word`` is one of a fixed list, such as the stop words."""
-    return word.isin(*sorted(words))
+def without(items: Sql, words: Collection[str]) -> Sql:
+    """The items that aren't in ``words``, in order and with their repeats."""
+    return f"filter({items}, item -> NOT {is_in('item', words)})"
 
 
-def without(items: Column, words: Collection[str]) -> Column:
-    """The items that aren't in ``words``, in order and with their repeats."""
-    return F.filter(items, lambda item: ~is_listed(item, words))
+def token_positions(sequence: Sql) -> Sql:
+    """Group a token sequence into ``struct<token, positions>`` items, by sorting it."""
+    return let(
+        """transform(starts, (start, no) -> named_struct(
+               'token', placed[start].token,
+               'positions', slice(
+                   placed, start + 1, coalesce(get(starts, no + 1), size(placed)) - start).pos))""",
+        placed=f"sort_array(transform({sequence}, (token, pos) -> struct(token, pos)))",
+        starts="""array_compact(transform(
+            placed, (entry, no) -> if(get(placed, no - 1).token = entry.token, NULL, no)))""",
+    )
 
 
-def split_words(text: Column) -> Column:
+def split_words(text: Sql) -> Sql:
     """The non-empty pieces between Unicode white space."""
-    return F.regexp_extract_all(text, F.lit(f"{NOT_WHITE_SPACE}++"), 0)
+    return f"regexp_extract_all({text}, {quote(_NOT_SPACE + '++')}, 0)"
+
+
+def is_blank(text: Sql) -> Sql:
+    """Whether a text is empty or all white space."""
+    return f"(NOT rlike({text}, {quote(_NOT_SPACE)}))"
 
 
-def strip(text: Column) -> Column:
+def strip(text: Sql) -> Sql:
     """Remove Unicode white space from both ends."""
-    return F.regexp_extract(text, rf"(?s){NOT_WHITE_SPACE}(?:.*{NOT_WHITE_SPACE})?", 0)
+    core = f"(?s){_NOT_SPACE}(?:.*{_NOT_SPACE})?"
+    return f"regexp_extract({text}, {quote(core)}, 0)"
 
 
-def clean_for_mining(text: Column) -> Column:
+def clean_for_mining(text: Sql) -> Sql:
     """Lower-case a post, then remove its links, its outer white space and its punctuation."""
-    return F.regexp_replace(strip(F.regexp_replace(F.lower(text), _LINK, "")), _PUNCTUATION, "")
+    unlinked = f"regexp_replace(lower({text}), {quote(_LINK)}, '')"
+    return f"regexp_replace({strip(unlinked)}, {quote(_PUNCTUATION)}, '')"
 
 
-def mining_words(cleaned: Column, stop_words: Collection[str]) -> Column:
+def mining_words(cleaned: Sql, stop_words: Collection[str]) -> Sql:
     """The words of a cleaned post. Stop words go first and apostrophes after, so "it's" stays."""
+    apostrophe = quote("'")
     kept = without(split_words(cleaned), stop_words)
-    return F.transform(kept, lambda word: F.replace(word, F.lit("'")))
+    return f"transform({kept}, word -> replace(word, {apostrophe}))"

@@ -1,7 +1,6 @@
 """Tokens by the word-boundary rules of Unicode Standard Annex 29, as one regular expression."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from wordweir.functions.sql import Sql, quote
 
 MAX_TOKEN_LENGTH = 255
 
@@ -36,28 +35,26 @@ _WORD = f"{_GLUE}*+{_PART}(?:{_GLUE}++{_PART}?+)*+(?:(?<={_HEBREW})'{_X})?+"
 _SEGMENT = f"({_WORD}|(?:{_UNSPACED}{_X})++|[{_IDEOGRAPH}{_HIRAGANA}]{_X})|{_GLUE}++"
 
 _TYPES = {
-    "ideograph": f"^{_IDEOGRAPH}",
-    "hiragana": f"^{_HIRAGANA}",
-    "unspaced": f"^{_UNSPACED}",
     "word": _LETTER,
     "katakana": _KATAKANA,
+    "hiragana": _HIRAGANA,
+    "ideograph": _IDEOGRAPH,
+    "unspaced": _UNSPACED,
 }
 
 
-def break_words(text: Column, max_length: int = MAX_TOKEN_LENGTH) -> Column:
+def break_words(text: Sql, max_length: int = MAX_TOKEN_LENGTH) -> Sql:
     """The lower-case segments between word boundaries that hold a letter or a digit.
 
     Ideographs and hiragana stand alone, ``1,000.5`` stays whole, and a run in a script written
     without spaces, such as Thai, is one token. Longer tokens than ``max_length`` code points
     are cut into pieces of that length; nothing of them is lost.
     """
-    spaced = F.array_join(F.regexp_extract_all(F.lower(text), F.lit(_SEGMENT), 1), " ")
-    return F.regexp_extract_all(spaced, F.lit(f"[^ ]{{1,{max_length}}}+"), 0)
+    spaced = f"array_join(regexp_extract_all(lower({text}), {quote(_SEGMENT)}, 1), ' ')"
+    return f"regexp_extract_all({spaced}, '[^ ]{{1,{max_length}}}+', 0)"
 
 
-def token_type(token: Column) -> Column:
+def token_type(token: Sql) -> Sql:
     """``word``, ``number``, ``katakana``, ``hiragana``, ``ideograph`` or ``unspaced``."""
-    named = F.when(F.ascii(token).between(ord("a"), ord("z")), "word")
-    for name, pattern in _TYPES.items():
-        named = named.when(token.rlike(pattern), name)
-    return named.otherwise("number")
+    cases = (f"WHEN rlike({token}, {quote(shape)}) THEN '{name}'" for name, shape in _TYPES.items())
+    return f"CASE {' '.join(cases)} ELSE 'number' END"

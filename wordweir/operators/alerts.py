@@ -4,9 +4,9 @@ Matches have ``query_id``, ``msg_id`` and ``arrived_at``. Periods have ``query_i
 ``started_at`` and ``ended_at``, which is null while they last.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wordweir.frames import summarize, with_columns
 from wordweir.functions import markup
 from wordweir.functions.clock import HOUR, MILLISECOND, MINUTE, elapsed, slot_no, slot_start
 from wordweir.scaling.joins import lookup_join, measure
@@ -16,78 +16,73 @@ from wordweir.session import materialize
 # An inbox page shows the positions 0 to 100.
 INBOX_SIZE = 101
 
+IS_IN_PERIOD = "started_at <= arrived_at AND (ended_at IS NULL OR arrived_at < ended_at)"
+
 _MAX_HOURS_OF_SHORT_PERIOD = 24
 _ANY_HOUR = -(1 << 62)
 
 
-def is_in_period() -> Column:
-    """Whether a row's ``arrived_at`` lies in its period; the end is excluded."""
-    moment, end = F.col("arrived_at"), F.col("ended_at")
-    return (F.col("started_at") <= moment) & (end.isNull() | (moment < end))
-
-
 def within_periods(matches: DataFrame, periods: DataFrame) -> DataFrame:
     """Join each match to the periods of its query in which it arrived.
 
     Short periods are filed under each hour they touch, so the past subscribers of a popular
     query are compared only with the matches of their own time.
     """
-    start, end, moment = F.col("started_at"), F.col("ended_at"), F.col("arrived_at")
-    first, last = slot_no(start, HOUR), slot_no(end, HOUR)
-    hours = F.when(last - first < _MAX_HOURS_OF_SHORT_PERIOD, F.sequence(first, last))
-    filed = periods.withColumn("_hour", F.explode(hours.otherwise(F.array(F.lit(_ANY_HOUR)))))
-    probing = matches.withColumn(
-        "_hour", F.explode(F.array(slot_no(moment, HOUR), F.lit(_ANY_HOUR)))
+    first, last = slot_no("started_at", HOUR), slot_no("ended_at", HOUR)
+    filed = with_columns(
+        periods,
+        _hour=f"""explode(if({last} - {first} < {_MAX_HOURS_OF_SHORT_PERIOD},
+                             sequence({first}, {last}), array({_ANY_HOUR})))""",
     )
+    hours = f"array({slot_no('arrived_at', HOUR)}, {_ANY_HOUR})"
+    probing = with_columns(matches, _hour=f"explode({hours})")
     joined = lookup_join(probing, measure(filed), ["query_id", "_hour"], costly=True)
-    return joined.where(is_in_period()).drop("_hour")
+    return joined.where(IS_IN_PERIOD).drop("_hour")
 
 
 def route_alerts(matches: DataFrame, periods: DataFrame) -> DataFrame:
-    """One alert per match and user subscribed at the time, with ``alerted_at`` and
-    ``is_cleared``, which tells that the user has cleared since."""
+    """One alert per match and user who was subscribed at the time.
+
+    ``alerted_at`` is when the document arrived; ``is_cleared`` says that the user cleared since.
+    """
     alerts = within_periods(matches, periods).withColumnRenamed("arrived_at", "alerted_at")
-    return alerts.withColumn("is_cleared", F.col("ended_at").isNotNull())
+    return with_columns(alerts, is_cleared="ended_at IS NOT NULL")
 
 
 def highlight(matches: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``html`` and ``n_marks`` to the matches whose ``query_text`` is in ``lookup``."""
-    text, pattern = F.col("text"), F.col("_pattern")
-    patterns = lookup.select(
-        "query_id", markup.highlight_pattern(F.col("query_text")).alias("_pattern")
-    )
-    return lookup_join(matches, measure(patterns), ["query_id"], costly=True).select(
-        *matches.columns,
-        markup.highlight(text, pattern).alias("html"),
-        markup.count_marks(text, pattern).alias("n_marks"),
-    )
+    pattern = markup.highlight_pattern("query_text")
+    patterns = measure(lookup.selectExpr("query_id", f"{pattern} AS _pattern"))
+    return with_columns(
+        lookup_join(matches, patterns, ["query_id"], costly=True),
+        html=markup.highlight("text", "_pattern"),
+        n_marks=markup.count_marks("text", "_pattern"),
+    ).drop("_pattern")
 
 
 def inbox_pages(alerts: DataFrame, size: int = INBOX_SIZE) -> DataFrame:
     """Each user's newest alerts, with ``inbox_pos`` from 0."""
-    newest_first = [F.desc("alerted_at"), F.desc("msg_id"), F.asc("query_id")]
-    page = top_per_group(alerts, ["user_id"], newest_first, size)
-    return page.withColumn("inbox_pos", F.col("rank_no") - 1).drop("rank_no")
+    page = top_per_group(alerts, ["user_id"], ["alerted_at DESC", "msg_id DESC", "query_id"], size)
+    return with_columns(page, inbox_pos="rank_no - 1").drop("rank_no")
 
 
 def document_fanout(documents: DataFrame, matches: DataFrame, periods: DataFrame) -> DataFrame:
     """Per document: its matches, the earliest-registered of them, and the alerts and users."""
     stored = materialize(matches)
-    channels = stored.groupBy("msg_id").agg(
-        F.count("*").alias("n_matches"),
-        F.min(F.struct("registered_at", "query_id")).query_id.alias("first_query_id"),
-    )
-    audience = (
-        route_alerts(stored, periods)
-        .groupBy("msg_id")
-        .agg(F.count("*").alias("n_alerts"), F.count_distinct("user_id").alias("n_users"))
+    channels = summarize(
+        stored,
+        ["msg_id"],
+        n_matches="count(*)",
+        first_query_id="min((registered_at, query_id)).query_id",
     )
-    return (
-        documents.select("msg_id")
-        .join(channels, "msg_id", "left")
-        .join(audience, "msg_id", "left")
-        .fillna(0)
+    audience = summarize(
+        route_alerts(stored, periods),
+        ["msg_id"],
+        n_alerts="count(*)",
+        n_users="count(DISTINCT user_id)",
     )
+    ids = documents.select("msg_id")
+    return ids.join(channels, "msg_id", "left").join(audience, "msg_id", "left").fillna(0)
 
 
 def orphan_channels(matches: DataFrame, periods: DataFrame) -> DataFrame:
@@ -96,76 +91,61 @@ def orphan_channels(matches: DataFrame, periods: DataFrame) -> DataFrame:
     A running count of open periods along each channel's timeline decides this, so matches are
     never multiplied by their subscribers.
     """
-
-    def timeline(rows: DataFrame, moment: str, change: int) -> DataFrame:
-        entries = rows.select("query_id", F.col(moment).alias("at"), F.lit(change).alias("change"))
-        return entries.dropna()
-
-    is_match = F.col("change") == 0
-    stored = materialize(periods)
-    events = (
-        timeline(matches, "arrived_at", 0)
-        .union(timeline(stored, "started_at", 1))
-        .union(timeline(stored, "ended_at", -1))
+    changes = periods.selectExpr(
+        "query_id", "stack(2, started_at, 1, ended_at, -1) AS (moment, change)"
     )
+    timeline = changes.dropna().union(matches.selectExpr("query_id", "arrived_at", "0"))
+    is_match = "change = 0"
     counted = over_preceding(
-        materialize(events),
+        materialize(timeline),
         ["query_id"],
-        slot_no(F.col("at"), MINUTE),
-        ["at", is_match],
-        n_subscribers=(F.sum, F.col("change")),
-    )
-    dropped = is_match & (F.col("n_subscribers") == 0)
-    return (
-        counted.groupBy("query_id")
-        .agg(
-            F.count_if(dropped).alias("n_dropped"),
-            F.count_if(is_match & ~dropped).alias("n_delivered"),
-            F.max(F.when(dropped, F.col("at"))).alias("last_dropped_at"),
-            F.bool_or(~is_match).alias("ever_subscribed"),
-        )
-        .where(F.col("n_dropped") > 0)
+        slot_no("moment", MINUTE),
+        ["moment", is_match],
+        n_subscribers=("sum", "change"),
     )
+    return summarize(
+        counted,
+        ["query_id"],
+        n_dropped=f"count_if({is_match} AND n_subscribers = 0)",
+        n_delivered=f"count_if({is_match} AND n_subscribers > 0)",
+        last_dropped_at=f"max(if({is_match} AND n_subscribers = 0, moment, NULL))",
+        ever_subscribed=f"bool_or(NOT {is_match})",
+    ).where("n_dropped > 0")
 
 
 def hourly_digest(alerts: DataFrame) -> DataFrame:
     """Per user and UTC hour: alerts, distinct documents and queries, and the busiest query."""
     group = ["user_id", "hour_start"]
-    query_id, n = F.col("query_id"), F.col("n")
-
-    def per_query(value: Column) -> Column:
-        return F.when(query_id.isNotNull(), value)
-
-    return (
-        alerts.withColumn("hour_start", slot_start(F.col("alerted_at"), HOUR))
+    by_query_and_by_document = (
+        with_columns(alerts, hour_start=slot_start("alerted_at", HOUR))
         .groupingSets([[*group, "query_id"], [*group, "msg_id"]], *group, "query_id", "msg_id")
-        .agg(F.count("*").alias("n"))
-        .groupBy(*group)
-        .agg(
-            F.sum(per_query(n)).alias("n_alerts"),
-            F.count("msg_id").alias("n_documents"),
-            F.count("query_id").alias("n_queries"),
-            F.min(per_query(F.struct(-n, query_id))).query_id.alias("top_query_id"),
-        )
+        .count()
+    )
+    return summarize(
+        by_query_and_by_document,
+        group,
+        n_alerts="sum(count) FILTER (WHERE query_id IS NOT NULL)",
+        n_documents="count(msg_id)",
+        n_queries="count(query_id)",
+        top_query_id="min_by(query_id, (-count, query_id)) FILTER (WHERE query_id IS NOT NULL)",
     )
 
 
 def time_to_first_alert(matches: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per period: its alerts, the wait for the first, and ``alerted``, ``gave_up`` or
-    ``waiting`` as its outcome."""
+    """Per period: its alerts, the wait for the first, and how it turned out."""
     stored = materialize(periods)
-    received = (
-        within_periods(matches, stored.drop("user_id"))
-        .groupBy("action_id")
-        .agg(F.count("*").alias("n_alerts"), F.min("arrived_at").alias("first_at"))
+    received = summarize(
+        within_periods(matches, stored.drop("user_id")),
+        ["action_id"],
+        n_alerts="count(*)",
+        first_at="min(arrived_at)",
     )
-    return stored.join(received, "action_id", "left").select(
+    return stored.join(received, "action_id", "left").selectExpr(
         "action_id",
         "user_id",
-        F.coalesce("n_alerts", F.lit(0)).alias("n_alerts"),
-        elapsed(F.col("started_at"), F.col("first_at"), MILLISECOND).alias("wait_ms"),
-        F.when(F.col("first_at").isNotNull(), "alerted")
-        .when(F.col("ended_at").isNotNull(), "gave_up")
-        .otherwise("waiting")
-        .alias("outcome"),
+        "coalesce(n_alerts, 0) AS n_alerts",
+        f"{elapsed('started_at', 'first_at', MILLISECOND)} AS wait_ms",
+        """CASE WHEN first_at IS NOT NULL THEN 'alerted'
+                WHEN ended_at IS NOT NULL THEN 'gave_up'
+                ELSE 'waiting' END AS outcome""",
     )

@@ -6,30 +6,29 @@ Throughout the library, documents that are ready for matching have a unique key
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wordweir.frames import summarize, with_columns, with_computed
 from wordweir.functions import payloads
-from wordweir.functions.text import is_listed, token_set, tokenize, without
-from wordweir.scaling.shaping import with_computed
-from wordweir.session import materialize
+from wordweir.functions.sql import Sql, is_in, quote
+from wordweir.functions.text import token_set, tokenize, without
 
 
 def read_text(rows: DataFrame, payload: str) -> DataFrame:
     """Add ``status`` (``ok``, ``no_text`` or ``bad_json``) and ``text``, null unless ``ok``."""
-    message = F.col("_message")
-    parsed = with_computed(rows, "_message", payloads.parse_message(F.col(payload)))
-    parsed = with_computed(parsed, "_valid", payloads.is_object(message, F.col(payload)))
-    text = F.when(F.col("_valid"), payloads.string_member(message, "text"))
-    status = (
-        F.when(~F.col("_valid"), "bad_json").when(F.col("text").isNull(), "no_text").otherwise("ok")
+    parsed = with_computed(
+        rows,
+        _message=payloads.parse_message(payload),
+        _valid=payloads.is_object("_message", payload),
+        text=f"if(_valid, {payloads.string_member('_message', 'text')}, NULL)",
     )
-    return with_computed(parsed, "text", text).select(*rows.columns, status.alias("status"), "text")
+    status = "CASE WHEN NOT _valid THEN 'bad_json' WHEN text IS NULL THEN 'no_text' ELSE 'ok' END"
+    return parsed.selectExpr(*rows.columns, f"{status} AS status", "text")
 
 
 def read_documents(messages: DataFrame) -> DataFrame:
-    """Add ``doc_id`` and ``text`` to topic records; ``text`` is null if one is no document."""
-    return read_text(messages, "payload").withColumn("doc_id", payloads.message_id("payload"))
+    """Add ``status``, ``text`` and ``doc_id`` to topic records."""
+    return with_columns(read_text(messages, "payload"), doc_id=payloads.message_id("payload"))
 
 
 def parse_documents(messages: DataFrame, *columns: str) -> DataFrame:
@@ -37,8 +36,7 @@ def parse_documents(messages: DataFrame, *columns: str) -> DataFrame:
 
     ``columns`` may name ``doc_id`` and any column of the record. Only these are shuffled.
     """
-    documents = read_documents(messages).where(F.col("text").isNotNull())
-    return documents.select("msg_id", "text", *columns).distinct()
+    return having_text(read_documents(messages)).select("msg_id", "text", *columns).distinct()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -46,72 +44,63 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return read_text(lines, "line_text")
 
 
-def posts(classified_lines: DataFrame) -> DataFrame:
-    """The lines that hold a post with a text."""
-    return classified_lines.where(F.col("text").isNotNull())
-
-
-def malformed_lines(classified_lines: DataFrame) -> DataFrame:
-    """Where the lines are that hold no JSON object."""
-    malformed = classified_lines.where(F.col("status") == "bad_json")
-    return malformed.select("line_id", "file_name", "line_no")
+def having_text(rows: DataFrame) -> DataFrame:
+    """The records or lines that hold a text."""
+    return rows.where("text IS NOT NULL")
 
 
 def harvest(lines: DataFrame, language: str = "en") -> DataFrame:
     """The feed lines in ``language`` that have a ``text`` member, whatever its value."""
-    message = F.col("_message")
     return (
-        with_computed(lines, "_message", payloads.parse_message(F.col("line_text")))
-        .where(payloads.is_object(message, F.col("line_text")))
-        .where(payloads.has_member(message, "text"))
-        .where(payloads.string_member(message, "lang").eqNullSafe(language))
+        with_computed(lines, _message=payloads.parse_message("line_text"))
+        .where(payloads.is_object("_message", "line_text"))
+        .where(f"{payloads.member('_message', 'text')} IS NOT NULL")
+        .where(f"{payloads.string_member('_message', 'lang')} <=> {quote(language)}")
         .drop("_message")
     )
 
 
 def analyze(
-    documents: DataFrame,
-    stop_words: Collection[str],
-    tokenizer: Callable[[Column], Column] = tokenize,
-    key: str = "msg_id",
+    documents: DataFrame, stop_words: Collection[str], tokenizer: Callable[[Sql], Sql] = tokenize
 ) -> DataFrame:
-    """One row per token occurrence: the key, ``pos``, ``token`` and ``is_stop``."""
-    tokens = documents.select(key, F.posexplode(tokenizer(F.col("text"))).alias("pos", "token"))
-    return tokens.withColumn("is_stop", is_listed(F.col("token"), stop_words))
+    """One row per token occurrence: ``msg_id, pos, token, is_stop``."""
+    tokens = documents.selectExpr("msg_id", f"posexplode({tokenizer('text')}) AS (pos, token)")
+    return with_columns(tokens, is_stop=is_in("token", stop_words))
 
 
-def for_term_matching(documents: DataFrame, *columns: str) -> DataFrame:
-    """Tokenize once and store ``columns`` with ``tokens``, since matchers read them repeatedly."""
-    return materialize(documents.select(*columns, token_set(F.col("text")).alias("tokens")))
+def tokenized(documents: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and the ``tokens`` of ``text``: documents ready for term matching."""
+    return documents.selectExpr(*columns, f"{token_set('text')} AS tokens")
 
 
-def with_sequence(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Add ``sequence``, and ``tokens`` without stop words, which no clause ever hits."""
-    return documents.withColumn("sequence", tokenize(F.col("text"))).withColumn(
-        "tokens", without(F.array_distinct("sequence"), stop_words)
-    )
+def sequenced(documents: DataFrame, stop_words: Collection[str], *columns: str) -> DataFrame:
+    """``columns``, ``sequence``, and ``tokens`` without stop words, which no clause ever hits."""
+    in_order = documents.selectExpr(*columns, f"{tokenize('text')} AS sequence")
+    return with_columns(in_order, tokens=without("array_distinct(sequence)", stop_words))
 
 
 def postings(documents: DataFrame, *columns: str) -> DataFrame:
     """One row per document and distinct token: ``columns`` and ``token``."""
-    return documents.select(*columns, F.explode("tokens").alias("token"))
+    return documents.selectExpr(*columns, "explode(tokens) AS token")
 
 
 def vocabulary(documents: DataFrame) -> DataFrame:
     """Each distinct token with its ``frequency``, the number of documents that hold it."""
-    return postings(documents).groupBy("token").agg(F.count("*").alias("frequency"))
+    return summarize(postings(documents), ["token"], frequency="count(*)")
 
 
 def sample_by_key(rows: DataFrame, key: str, one_in: int, seed: int = 0) -> DataFrame:
     """Keep each key with a chance of one in ``one_in``, the same keys in every run and retry."""
-    return rows.where(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(one_in)) == 0)
+    return rows.where(f"pmod(xxhash64({key}, {seed}), {one_in}) = 0")
 
 
 def merge_copies(sightings: DataFrame) -> DataFrame:
     """Fold sightings of a ``doc_id`` into its first arrival, its last and its number of copies."""
-    return sightings.groupBy("doc_id").agg(
-        F.min_by("first_msg_id", F.struct("first_seen_at", "first_msg_id")).alias("first_msg_id"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-        F.sum("n_copies").alias("n_copies"),
+    return summarize(
+        sightings,
+        ["doc_id"],
+        first_msg_id="min_by(first_msg_id, (first_seen_at, first_msg_id))",
+        first_seen_at="min(first_seen_at)",
+        last_seen_at="max(last_seen_at)",
+        n_copies="sum(n_copies)",
     )

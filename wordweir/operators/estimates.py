@@ -1,8 +1,8 @@
 """Distinct counts from mergeable sketches, for sizing the index and judging a query's reach."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wordweir.frames import summarize
 from wordweir.functions.clock import HOUR, slot_start
 from wordweir.functions.text import tokenize
 
@@ -12,31 +12,32 @@ _SKETCH_BITS = 14
 
 def vocabulary_growth(documents: DataFrame) -> DataFrame:
     """Per UTC hour: documents, and about how many distinct tokens it has and all hours so far."""
-    hour_start = slot_start(F.col("arrived_at"), HOUR).alias("hour_start")
-    tokens = F.posexplode_outer(tokenize(F.col("text"))).alias("pos", "token")
-    hours = (
-        documents.select(hour_start, tokens)
-        .groupBy("hour_start")
-        .agg(
-            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_documents"),
-            F.hll_sketch_agg("token", _SKETCH_BITS).alias("sketch"),
-        )
+    tokens = documents.selectExpr(
+        f"{slot_start('arrived_at', HOUR)} AS hour_start",
+        f"posexplode_outer({tokenize('text')}) AS (pos, token)",
+    )
+    hours = summarize(
+        tokens,
+        ["hour_start"],
+        n_documents="count_if(coalesce(pos, 0) = 0)",
+        sketch=f"hll_sketch_agg(token, {_SKETCH_BITS})",
     )
     # One row per hour goes through this window, however many documents there are.
-    so_far = F.hll_union_agg("sketch").over(Window.orderBy("hour_start"))
-    return hours.select(
+    return hours.selectExpr(
         "hour_start",
         "n_documents",
-        F.hll_sketch_estimate("sketch").alias("hour_tokens"),
-        F.hll_sketch_estimate(so_far).alias("total_tokens"),
+        "hll_sketch_estimate(sketch) AS hour_tokens",
+        "hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY hour_start)) AS total_tokens",
     )
 
 
 def query_reach(matches: DataFrame) -> DataFrame:
     """Per query: its matches, and about how many distinct accounts (``msg_key``) posted them."""
     # Hashed first, because the sketch would skip an empty key.
-    account = F.when(F.col("msg_key").isNotNull(), F.xxhash64("msg_key"))
-    return matches.groupBy("query_id").agg(
-        F.count("*").alias("n_matches"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(account, _SKETCH_BITS)).alias("n_accounts"),
+    account = "if(msg_key IS NULL, NULL, xxhash64(msg_key))"
+    return summarize(
+        matches,
+        ["query_id"],
+        n_matches="count(*)",
+        n_accounts=f"hll_sketch_estimate(hll_sketch_agg({account}, {_SKETCH_BITS}))",
     )

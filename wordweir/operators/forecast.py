@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wordweir.frames import summarize
 from wordweir.functions.clock import shifted
+from wordweir.functions.sql import Sql
 from wordweir.operators.query_reports import per_query
 from wordweir.session import materialize
 
@@ -21,7 +22,7 @@ def forecast_hits(
     queries: DataFrame,
     documents: DataFrame,
     matches: DataFrame,
-    cut: Column,
+    cut: Sql,
     horizon: timedelta = HORIZON,
 ) -> DataFrame:
     """Per query: ``n_before`` and ``n_after`` the ``cut``, and ``predicted`` for the latter.
@@ -31,24 +32,24 @@ def forecast_hits(
     forecasting the last ``horizon`` before the cut from the time before that, and regressing the
     outcome on that forecast, on a log scale. Of the later documents only their number is used.
     """
-    arrived_at = F.col("arrived_at")
     periods = {
-        "n_training": F.count_if(arrived_at < shifted(cut, -horizon)),
-        "n_before": F.count_if(arrived_at < cut),
-        "n_after": F.count_if(arrived_at >= cut),
+        "n_training": f"count_if(arrived_at < {shifted(cut, -horizon)})",
+        "n_before": f"count_if(arrived_at < {cut})",
+        "n_after": f"count_if(arrived_at >= {cut})",
     }
-    n_training, n_before, n_after = documents.agg(*periods.values()).first()
+    n_training, n_before, n_after = summarize(documents, [], **periods).first()
     counts = materialize(per_query(queries, matches, **periods))
 
     slope, intercept = 1.0, 0.0
     if 0 < n_training < n_before:
-        tried = F.log1p(F.col("n_training") * ((n_before - n_training) / n_training))
-        outcome = F.log1p(F.col("n_before") - F.col("n_training"))
-        fit = counts.agg(F.regr_slope(outcome, tried), F.regr_intercept(outcome, tried)).first()
+        outcome = "log1p(n_before - n_training)"
+        tried = f"log1p(n_training * {(n_before - n_training) / n_training}D)"
+        line = (f"regr_{part}({outcome}, {tried})" for part in ("slope", "intercept"))
+        fit = tuple(counts.selectExpr(*line).first())
         if None not in fit:
             slope, intercept = (round(value, _DECIMALS) for value in fit)
 
-    naive = F.log1p(F.col("n_before") * (n_after / n_before if n_before else 0.0))
-    corrected = naive + _TRUST_IN_BACKTEST * (intercept + slope * naive - naive)
-    predicted = F.greatest(F.expm1(corrected), F.lit(0.0))
-    return counts.select("query_id", "n_before", "n_after", predicted.alias("predicted"))
+    naive = f"log1p(n_before * {n_after / n_before if n_before else 0}D)"
+    correction = f"{intercept}D + {slope}D * {naive} - {naive}"
+    predicted = f"greatest(expm1({naive} + {_TRUST_IN_BACKTEST}D * ({correction})), 0)"
+    return counts.selectExpr("query_id", "n_before", "n_after", f"{predicted} AS predicted")

@@ -6,73 +6,69 @@ Every matcher takes tokenized documents and returns one row per match, with the
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wordweir.functions.arrays import drop_first, fingerprint
+from wordweir.frames import summarize, where_computed, with_columns, with_computed
+from wordweir.functions.sql import Sql, drop_first, fingerprint
 from wordweir.functions.text import token_set, without
 from wordweir.operators.documents import postings
-from wordweir.operators.presearch import candidates, with_frequency
+from wordweir.operators.presearch import candidates, stage, weight_of, with_frequencies
 from wordweir.operators.queries import clauses_of, compile_forms, form_of, tokens_by_occur
-from wordweir.scaling.joins import lookup_join, measure
-from wordweir.scaling.shaping import where_computed, with_computed
+from wordweir.scaling.joins import lookup_join
 from wordweir.session import materialize
 
+# Whether the query of a match was registered in time to see the document.
+IS_LIVE = "(registered_at <= arrived_at)"
 
-def is_live() -> Column:
-    """Whether the query of a match was registered in time to see the document."""
-    return F.col("registered_at") <= F.col("arrived_at")
 
+def hits(alternatives: Sql) -> Sql:
+    """Whether the document's ``tokens`` hold one of a clause's alternatives."""
+    return f"""if(size({alternatives}) = 1,
+                  array_contains(tokens, {alternatives}[0]),
+                  arrays_overlap(tokens, {alternatives}))"""
 
-def hits(alternatives: Column) -> Column:
-    """Whether the document holds one of a clause's alternative tokens."""
-    return F.when(
-        F.size(alternatives) == 1, F.array_contains("tokens", F.get(alternatives, 0))
-    ).otherwise(F.arrays_overlap("tokens", alternatives))
+
+def all_hit(clauses: Sql) -> Sql:
+    """Whether every clause of a form hits the document."""
+    return f"forall({clauses}, clause -> {hits('clause')})"
 
 
 class FormIndex:
     """Queries with a ``form``, each distinct form filed under its rarest clause."""
 
     def __init__(self, queries: DataFrame, documents: DataFrame, key: str = "msg_id"):
-        self._documents = documents
         self._key = key
-        self._queries = measure(queries.withColumn("form_id", fingerprint("form")))
+        self.documents, self._queries = stage(
+            documents, with_columns(queries, form_id=fingerprint("form"))
+        )
         self._probes = self._queries.derive(materialize(self._choose_anchors()))
 
     def matches(self, keep: Sequence[str] = ()) -> DataFrame:
         """The pairs in which every clause of the query's form hits the document."""
-        pairs = candidates(self._documents, self._probes, self._key)
-        matched = where_computed(pairs, F.forall("other_clauses", hits))
-        queries = self._queries.derive(self._queries.rows.drop("form"))
+        pairs = candidates(self.documents, self._probes, self._key)
+        matched = where_computed(pairs, all_hit("other_clauses"))
+        owners = self._queries.derive(self._queries.rows.drop("form"))
         by_form = matched.select("form_id", self._key, *keep)
-        return lookup_join(by_form, queries, ["form_id"], costly=True).drop("form_id")
+        return lookup_join(by_form, owners, ["form_id"], costly=True).drop("form_id")
 
     def queries(self) -> DataFrame:
         """The queries with ``all_clauses_seen``: whether each clause hits some document."""
-        filed = self._probes.rows.select("form_id", F.lit(True).alias("all_clauses_seen"))
-        joined = lookup_join(self._queries.rows, self._probes.derive(filed), ["form_id"], "left")
-        return joined.fillna({"all_clauses_seen": False}).drop("form_id")
+        filed = self._probes.derive(self._probes.rows.selectExpr("form_id", "true AS is_filed"))
+        joined = lookup_join(self._queries.rows, filed, ["form_id"], "left")
+        return with_columns(joined, all_clauses_seen="is_filed IS TRUE").drop("form_id", "is_filed")
 
     def _choose_anchors(self) -> DataFrame:
-        clauses = self._queries.rows.select("form_id", F.posexplode("form").alias("no", "tokens"))
-        wanted = self._queries.derive(postings(clauses, "form_id", "no"))
-        by_weight = F.sort_array(F.collect_list(F.struct("weight", "tokens")))
-        ranked = F.col("by_weight.tokens")
+        forms = self._queries.derive(self._queries.rows.select("form_id", "form"))
+        counted = with_frequencies(forms, "form_id", "flatten(form)", self.documents)
+        by_weight = f"sort_array(transform(form, tokens -> ({weight_of('tokens')} AS weight, tokens)))"
         return (
-            with_frequency(wanted, self._documents)
-            .distinct()
-            .repartition("form_id")
-            .groupBy("form_id", "no")
-            .agg(F.sum("frequency").alias("weight"), F.collect_list("token").alias("tokens"))
-            .groupBy("form_id")
-            .agg(by_weight.alias("by_weight"))
-            .where(F.col("by_weight")[0].weight > 0)
-            .select(
+            with_computed(counted, by_weight=by_weight)
+            .where("by_weight[0].weight > 0")
+            .selectExpr(
                 "form_id",
-                ranked[0].alias("anchors"),
-                F.get(ranked, 1).alias("guards"),
-                drop_first(ranked).alias("other_clauses"),
+                "by_weight[0].tokens AS anchors",
+                "get(by_weight, 1).tokens AS guards",
+                f"{drop_first('by_weight.tokens')} AS other_clauses",
             )
         )
 
@@ -95,56 +91,50 @@ def match_min_terms(
 
     A document that may miss k terms holds one of any k + 1, so the rarest k + 1 are the anchors.
     """
-    needed = F.col("needed")
-    demands = {"terms": F.sort_array("terms"), "needed": F.greatest("min_match", F.lit(1))}
-    registered = measure(
-        queries.withColumns(demands)
-        .where(needed <= F.size("terms"))
-        .withColumn("form_id", fingerprint("terms", "needed"))
-        .drop("min_match")
+    demands = with_columns(queries, terms="sort_array(terms)", needed="greatest(min_match, 1)")
+    documents, registered = stage(
+        documents, with_columns(demands, form_id=fingerprint("terms", "needed")).drop("min_match")
     )
-    wanted = registered.rows.select("form_id", "needed", F.posexplode("terms").alias("no", "token"))
-    may_miss = F.size("terms") - needed
+    forms = registered.derive(registered.rows.select("form_id", "terms", "needed"))
+    rarest_first = """sort_array(filter(
+        transform(terms, term -> (frequency[term] AS n, term)), entry -> entry.n > 0)).term"""
     probes = (
-        with_frequency(registered.derive(wanted), documents)
-        .where(F.col("frequency") > 0)
-        .distinct()
-        .groupBy("form_id", "needed")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "token"))).token.alias("terms"))
-        .where(may_miss >= 0)
-        .withColumn("anchors", F.array_distinct(F.slice("terms", 1, may_miss + 1)))
-        .withColumn("guards", F.when(needed > 1, F.slice("terms", 2, may_miss + 1)))
+        with_computed(with_frequencies(forms, "form_id", "terms", documents), seen=rarest_first)
+        .where("size(seen) >= needed")
+        .selectExpr(
+            "form_id",
+            "seen",
+            "needed",
+            "array_distinct(slice(seen, 1, size(seen) - needed + 1)) AS anchors",
+            "if(needed > 1, slice(seen, 2, size(seen) - needed + 1), NULL) AS guards",
+        )
     )
     pairs = candidates(documents, registered.derive(materialize(probes)), key)
-    n_hits = F.size(F.filter("terms", lambda term: F.array_contains("tokens", term)))
     by_form = (
-        with_computed(pairs, "n_hits", n_hits)
-        .where(F.col("n_hits") >= needed)
+        with_computed(pairs, n_hits="size(filter(seen, term -> array_contains(tokens, term)))")
+        .where("n_hits >= needed")
         .select("form_id", key, *keep, "n_hits")
     )
     owners = registered.derive(registered.rows.drop("terms", "needed"))
     return lookup_join(by_form, owners, ["form_id"], costly=True).drop("form_id")
 
 
-def match_any_word(
-    documents: DataFrame, phrases: DataFrame, keep: Sequence[str] = (), key: str = "msg_id"
-) -> DataFrame:
+def match_any_word(documents: DataFrame, phrases: DataFrame, key: str = "msg_id") -> DataFrame:
     """Match each ``phrase_no`` whose ``phrase`` shares a token with a text; adds ``n_shared``."""
-    words = phrases.select("phrase_no", F.explode(token_set(F.col("phrase"))).alias("token"))
-    shared = lookup_join(postings(documents, key, *keep), measure(words), ["token"])
-    return shared.groupBy("phrase_no", key, *keep).agg(F.count("*").cast("int").alias("n_shared"))
+    documents, words = stage(documents, _phrase_tokens(phrases))
+    shared = lookup_join(postings(documents, key), words, ["token"])
+    return summarize(shared, ["phrase_no", key], n_shared="int(count(*))")
 
 
 def first_phrase(documents: DataFrame, phrases: DataFrame, key: str = "msg_id") -> DataFrame:
-    """For each document that ``match_any_word`` matches, only the lowest ``phrase_no``.
+    """For each document that ``match_any_word`` matches, the lowest ``phrase_no`` and its text.
 
     Only the first phrase of each token can win, so a posting joins at most one row.
     """
-    listed = measure(phrases.select("phrase_no", "phrase"))
-    words = listed.rows.select("phrase_no", F.explode(token_set(F.col("phrase"))).alias("token"))
-    lowest = F.min("phrase_no").alias("phrase_no")
-    firsts = listed.derive(words.groupBy("token").agg(lowest))
-    winners = lookup_join(postings(documents, key), firsts, ["token"]).groupBy(key).agg(lowest)
+    documents, listed = stage(documents, phrases)
+    firsts = summarize(_phrase_tokens(listed.rows), ["token"], phrase_no="min(phrase_no)")
+    found = lookup_join(postings(documents, key), listed.derive(firsts), ["token"])
+    winners = summarize(found, [key], phrase_no="min(phrase_no)")
     return lookup_join(winners, listed, ["phrase_no"], costly=True)
 
 
@@ -155,30 +145,23 @@ def match_boolean(
 
     Optional and forbidden words are looked up only in documents that have the required ones.
     """
-    only_terms = F.forall("clauses", lambda clause: clause.kind.eqNullSafe("term"))
-    analyzed = F.transform(
-        "clauses",
-        lambda clause: F.struct(
-            clause.occur.alias("occur"),
-            without(token_set(clause.operand), stop_words).alias("tokens"),
-        ),
-    )
-    clauses = F.col("clauses")
-    compiled = (
-        queries.where(only_terms)
-        .select("query_no", F.filter(analyzed, lambda c: F.size(c.tokens) > 0).alias("clauses"))
-        .select(
-            "query_no",
-            form_of(clauses).alias("form"),
-            tokens_by_occur(clauses, "should").alias("optional"),
-            F.flatten(tokens_by_occur(clauses, "must_not")).alias("forbidden"),
-        )
+    only_terms = queries.where("forall(clauses, clause -> clause.kind <=> 'term')")
+    analyzed = f"""filter(
+        transform(clauses, clause -> named_struct(
+            'occur', clause.occur, 'tokens', {without(token_set("clause.operand"), stop_words)})),
+        clause -> size(clause.tokens) > 0)"""
+    compiled = with_columns(only_terms, clauses=analyzed).selectExpr(
+        "query_no",
+        f"{form_of('clauses')} AS form",
+        f"{tokens_by_occur('clauses', 'should')} AS optional",
+        f"flatten({tokens_by_occur('clauses', 'must_not')}) AS forbidden",
     )
+    n_should_hits = f"size(filter(optional, clause -> {hits('clause')}))"
     return (
         FormIndex(compiled, documents, key)
         .matches(["tokens"])
-        .where(~F.arrays_overlap("tokens", "forbidden"))
-        .select("query_no", key, F.size(F.filter("optional", hits)).alias("n_should_hits"))
+        .where("NOT arrays_overlap(tokens, forbidden)")
+        .selectExpr("query_no", key, f"{n_should_hits} AS n_should_hits")
     )
 
 
@@ -186,21 +169,24 @@ def live_hit_positions(
     documents: DataFrame, queries: DataFrame, stop_words: Collection[str]
 ) -> DataFrame:
     """For each live all-terms match, the document positions that any of its clauses wants."""
-    clauses = F.col("clauses")
-    compiled = queries.withColumn("clauses", clauses_of(F.col("terms"), stop_words)).select(
+    compiled = with_columns(queries, clauses=clauses_of("terms", stop_words)).selectExpr(
         "query_id",
         "registered_at",
-        form_of(clauses).alias("form"),
-        F.flatten(clauses.tokens).alias("wanted"),
-        F.flatten(tokens_by_occur(clauses, "must")).alias("required"),
+        f"{form_of('clauses')} AS form",
+        "flatten(clauses.tokens) AS wanted",
+        f"flatten({tokens_by_occur('clauses', 'must')}) AS required",
     )
-    token = F.col("token")
-    is_required = F.array_contains("required", token).alias("is_required")
     return (
         FormIndex(compiled, documents)
         .matches(["arrived_at", "sequence"])
-        .where(is_live())
-        .select("*", F.posexplode("sequence").alias("pos", "token"))
-        .where(F.array_contains("wanted", token))
-        .select("query_id", "msg_id", "pos", "token", is_required)
+        .where(IS_LIVE)
+        .selectExpr("*", "posexplode(sequence) AS (pos, token)")
+        .where("array_contains(wanted, token)")
+        .selectExpr(
+            "query_id", "msg_id", "pos", "token", "array_contains(required, token) AS is_required"
+        )
     )
+
+
+def _phrase_tokens(phrases: DataFrame) -> DataFrame:
+    return phrases.selectExpr("phrase_no", f"explode({token_set('phrase')}) AS token")

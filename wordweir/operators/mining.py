@@ -3,15 +3,15 @@
 import math
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wordweir.frames import summarize, with_columns, with_computed
 from wordweir.functions.payloads import query_payload
+from wordweir.functions.sql import Sql
 from wordweir.functions.text import clean_for_mining, mining_words
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.scaling.ordering import top, top_per_group
-from wordweir.scaling.shaping import with_computed
-from wordweir.session import materialize
+from wordweir.session import materialize, observing
 
 # A pair or phrase is frequent from this many occurrences on.
 MIN_COUNT = 5
@@ -21,21 +21,25 @@ MAX_PHRASE_WORDS = 6
 _SKETCH_ERROR, _SKETCH_LOAD = 3.5, 0.75
 _PARTITIONS_PER_SKETCH = 256
 
+_N_PAIRS = "greatest(size(words) - 1, 0)"
+_PAIRS = f"""cast(arrays_zip(slice(words, 1, {_N_PAIRS}), slice(words, 2, {_N_PAIRS}))
+                  AS array<struct<w1: string, w2: string>>)"""
+
 
 def corpus_words(texts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Add ``cleaned`` and ``words`` to the rows that have a non-empty ``text``."""
-    cleaned = texts.where(F.col("text") != "").withColumn("cleaned", clean_for_mining("text"))
-    return with_computed(cleaned, "words", mining_words(F.col("cleaned"), stop_words))
+    cleaned = with_columns(texts.where("text <> ''"), cleaned=clean_for_mining("text"))
+    return with_computed(cleaned, words=mining_words("cleaned", stop_words))
 
 
-def word_pairs(corpus: DataFrame, *columns: Column | str) -> DataFrame:
+def word_pairs(corpus: DataFrame, *columns: Sql) -> DataFrame:
     """One row per occurrence of two adjacent words: ``columns``, ``w1`` and ``w2``."""
-    return corpus.select(*columns, F.inline(_pairs(F.col("words"))))
+    return corpus.selectExpr(*columns, f"inline({_PAIRS})")
 
 
 def count_pairs(corpus: DataFrame) -> DataFrame:
     """How often each pair of adjacent words occurs: ``w1, w2, n``."""
-    return word_pairs(corpus).groupBy("w1", "w2").agg(F.count("*").alias("n"))
+    return summarize(word_pairs(corpus), ["w1", "w2"], n="count(*)")
 
 
 def bigram_counts(corpus: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -43,55 +47,50 @@ def bigram_counts(corpus: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
     A line flags the first of its equal pairs itself, so counting lines takes no second shuffle.
     """
-    pairs = with_computed(corpus, "pairs", F.sort_array(_pairs(F.col("words"))))
-    is_repeat = F.get("pairs", F.col("pos") - 1).eqNullSafe(F.col("pair"))
-    return (
-        pairs.select("pairs", F.posexplode("pairs").alias("pos", "pair"))
-        .groupBy("pair.w1", "pair.w2")
-        .agg(F.count("*").alias("n"), F.count_if(~is_repeat).alias("n_lines"))
-        .withColumn("is_frequent", F.col("n") >= min_count)
+    in_order = with_computed(corpus, pairs=f"sort_array({_PAIRS})")
+    return summarize(
+        in_order.selectExpr("pairs", "posexplode(pairs) AS (pos, pair)"),
+        ["pair.w1", "pair.w2"],
+        n="count(*)",
+        n_lines="count_if(NOT get(pairs, pos - 1) <=> pair)",
+        is_frequent=f"count(*) >= {min_count}",
     )
 
 
 def frequent(counts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """The rows whose ``n`` reaches ``min_count``."""
-    return counts.where(F.col("n") >= min_count)
+    return counts.where(f"n >= {min_count}")
 
 
 def best_pairs(counts: DataFrame, k: int, per: str | None = None) -> DataFrame:
     """The ``k`` most frequent pairs, overall or ``per`` group; ties go by the words."""
-    order = [F.desc("n"), F.asc("w1"), F.asc("w2")]
+    order = ["n DESC", "w1", "w2"]
     return top_per_group(counts, [per], order, k) if per else top(counts, order, k)
 
 
 def mine_queries(corpus: DataFrame, k: int, min_count: int = MIN_COUNT) -> DataFrame:
     """The best frequent pairs as two-term queries: ``rank_no, w1, w2, n, terms, payload``."""
     best = best_pairs(frequent(count_pairs(corpus), min_count), k)
-    terms = F.array("w1", "w2")
-    return best.select(
-        "rank_no", "w1", "w2", "n", terms.alias("terms"), query_payload(terms).alias("payload")
-    )
+    queries = best.selectExpr("rank_no", "w1", "w2", "n", "array(w1, w2) AS terms")
+    return with_columns(queries, payload=query_payload("terms"))
 
 
 def collocation_scores(corpus: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Frequent pairs with their words' counts, relative frequency, PMI and t-score."""
-    stored = materialize(corpus.select("words"))
-    total = F.lit(float(stored.agg(F.sum(F.size("words"))).first()[0] or 0))
-    words = stored.select(F.explode("words").alias("word"))
-    counts = measure(frequent(words.groupBy("word").agg(F.count("*").alias("n")), min_count))
+    stored, found = observing(materialize, corpus.select("words"), total="sum(size(words))")
+    total = f"double({found['total'] or 0})"
+    words = summarize(stored.selectExpr("explode(words) AS word"), ["word"], n="count(*)")
+    counts = measure(frequent(words, min_count))
     pairs = frequent(count_pairs(stored), min_count)
     for word, count in (("w1", "n1"), ("w2", "n2")):
-        pairs = lookup_join(pairs, counts.derive(counts.rows.toDF(word, count)), [word], costly=True)
-    n, by_chance = F.col("n"), F.col("n1").cast("double") * F.col("n2") / total
-    return pairs.select(
-        "w1",
-        "w2",
-        "n",
-        "n1",
-        "n2",
-        (n / total).alias("raw_freq"),
-        F.log2(n / by_chance).alias("pmi"),
-        ((n - by_chance) / F.sqrt(n)).alias("t_score"),
+        named = counts.derive(counts.rows.toDF(word, count))
+        pairs = lookup_join(pairs, named, [word], costly=True)
+    by_chance = f"(double(n1) * n2 / {total})"
+    return with_columns(
+        pairs.select("w1", "w2", "n", "n1", "n2"),
+        raw_freq=f"n / {total}",
+        pmi=f"log2(n / {by_chance})",
+        t_score=f"(n - {by_chance}) / sqrt(n)",
     )
 
 
@@ -102,28 +101,21 @@ def frequent_phrases(
 
     Every phrase also reports its two shorter runs, and grouping marks those as extended.
     """
-    phrase, n_words, start = F.col("phrase"), F.col("n_words"), F.col("start")
-    counts = (
-        corpus.select("words", F.posexplode("words").alias("start", "word"))
-        .withColumn("n_words", F.explode(F.lit(list(range(2, max_words + 1)))))
-        .where(start + n_words <= F.size("words"))
-        .groupBy(F.array_join(F.slice("words", start + 1, n_words), " ").alias("phrase"), n_words)
-        .agg(F.count("*").alias("n"))
+    runs = (
+        corpus.selectExpr("words", "posexplode(words) AS (start, word)")
+        .selectExpr("words", "start", f"explode(sequence(2, {max_words})) AS n_words")
+        .where("start + n_words <= size(words)")
+        .selectExpr("array_join(slice(words, start + 1, n_words), ' ') AS phrase", "n_words")
     )
-
-    def entry(text: Column, length: Column, n: Column) -> Column:
-        return F.struct(text.alias("phrase"), length.alias("n_words"), n.alias("n"))
-
-    shorter = (
-        entry(F.regexp_replace(phrase, outer_word, ""), n_words - 1, F.lit(None))
-        for outer_word in ("^[^ ]*+ ", r" [^ ]*+\z")
+    counts = frequent(summarize(runs, runs.columns, n="count(*)"), min_count)
+    with_shorter = counts.selectExpr(
+        """stack(3, phrase, n_words, n,
+                    substring_index(phrase, ' ', n_words - 1), n_words - 1, NULL,
+                    substr(phrase, instr(phrase, ' ') + 1), n_words - 1, NULL
+           ) AS (phrase, n_words, n)"""
     )
-    return (
-        frequent(counts, min_count)
-        .select(F.inline(F.array(entry(phrase, n_words, F.col("n")), *shorter)))
-        .where(n_words >= 2)
-        .groupBy("phrase", "n_words")
-        .agg(F.max("n").alias("n"), (F.count("*") == 1).alias("is_maximal"))
+    return summarize(
+        with_shorter.where("n_words >= 2"), runs.columns, n="max(n)", is_maximal="count(*) = 1"
     )
 
 
@@ -134,25 +126,16 @@ def approx_top_pairs(corpus: DataFrame, k: int, relative_error: float) -> DataFr
     in two levels, so no task receives them all.
     """
     slots = 2 ** math.ceil(math.log2(_SKETCH_ERROR / relative_error))
-    tracked = F.lit(max(k, int(slots * _SKETCH_LOAD)))
-    sketch = F.call_function("approx_top_k_accumulate", F.concat_ws(" ", "w1", "w2"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    words = F.split("item", " ")
-    estimates = (
-        word_pairs(corpus)
-        .withColumn("shard", F.floor(F.spark_partition_id() / _PARTITIONS_PER_SKETCH))
-        .groupBy("shard")
-        .agg(sketch.alias("sketch"))
-        .groupBy(F.lit(0).alias("everything"))
-        .agg(merged.alias("sketch"))
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k))))
-        .select(words[0].alias("w1"), words[1].alias("w2"), F.col("count").alias("n"))
+    tracked = max(k, int(slots * _SKETCH_LOAD))
+    pairs = with_columns(
+        word_pairs(corpus), shard=f"spark_partition_id() div {_PARTITIONS_PER_SKETCH}"
     )
-    return best_pairs(estimates, k).select("w1", "w2", "rank_no", F.col("n").alias("n_estimate"))
-
-
-def _pairs(words: Column) -> Column:
-    n_pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.arrays_zip(
-        F.slice(words, 1, n_pairs).alias("w1"), F.slice(words, 2, n_pairs).alias("w2")
+    shards = summarize(
+        pairs, ["shard"], sketch=f"approx_top_k_accumulate(w1 || ' ' || w2, {tracked})"
+    )
+    # Grouped by a constant, so that an empty corpus gives no row rather than an empty sketch.
+    merged = summarize(shards, ["'all'"], sketch=f"approx_top_k_combine(sketch, {tracked})")
+    estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {k}))").selectExpr(
+        "split(item, ' ')[0] AS w1", "split(item, ' ')[1] AS w2", "count AS n"
     )
+    return best_pairs(estimates, k).selectExpr("w1", "w2", "rank_no", "n AS n_estimate")

@@ -6,26 +6,49 @@ the rarest tokens of which every match must hold one, and is then checked agains
 document.
 """
 
-from functools import reduce
-from operator import and_
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wordweir.frames import summarize, with_columns, with_computed
+from wordweir.functions.sql import Sql, let
 from wordweir.operators.documents import postings
+from wordweir.operators.queries import clauses_of
 from wordweir.scaling.joins import Measured, lookup_join, measure, salted_join
+from wordweir.session import concurrently, materialize
 
 _SIGNATURE_HASHES = range(3)
 
 
-def with_frequency(wanted: Measured, documents: DataFrame) -> DataFrame:
-    """Add to rows with a ``token`` its ``frequency``, the number of documents that hold it."""
-    tokens = postings(documents)
-    if wanted.is_small:
-        tokens = lookup_join(tokens, wanted.derive(wanted.rows.select("token")), ["token"], "semi")
-    counts = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
-    joined = lookup_join(wanted.rows, wanted.derive(counts), ["token"], "left")
-    return joined.fillna({"frequency": 0})
+def stage(documents: DataFrame, queries: DataFrame, /, **facts: Sql) -> tuple[DataFrame, Measured]:
+    """Store both sides of a search, which it reads more than once, and measure the queries."""
+    tasks = (lambda: materialize(documents), lambda: measure(queries, **facts))
+    return tuple(concurrently(documents.sparkSession, *tasks))
+
+
+def with_frequencies(queries: Measured, key: str, tokens: Sql, documents: DataFrame) -> DataFrame:
+    """Add ``frequency``, a map from a query's ``tokens`` to the number of documents holding them.
+
+    Rows with the same ``key`` must be equal and become one. Queries without tokens are left out.
+    """
+    wanted = queries.rows.selectExpr("*", f"posexplode({tokens}) AS (_no, token)").selectExpr(
+        key, "token", f"if(_no = 0, struct({', '.join(queries.rows.columns)}), NULL) AS query"
+    )
+    held = postings(documents)
+    if queries.is_small:
+        held = lookup_join(held, queries.derive(wanted.select("token")), ["token"], "semi")
+    counts = queries.derive(summarize(held, ["token"], n="count(*)"))
+    return summarize(
+        lookup_join(wanted, counts, ["token"], "left"),
+        [key],
+        query="any_value(query, true)",
+        frequency="map_from_entries(collect_set((token, coalesce(n, 0))))",
+    ).selectExpr("query.*", "frequency")
+
+
+def weight_of(tokens: Sql) -> Sql:
+    """The sum of the tokens' frequencies: the most documents that a clause of them can hit."""
+    return f"aggregate({tokens}, 0L, (total, token) -> total + frequency[token])"
 
 
 def candidates(documents: DataFrame, probes: Measured, key: str) -> DataFrame:
@@ -38,24 +61,22 @@ def candidates(documents: DataFrame, probes: Measured, key: str) -> DataFrame:
     Small probe tables go to the documents, which then aren't shuffled at all. Large ones meet
     fixed-width postings in a salted join, and each document travels once, to its candidates.
     """
-    signed = documents.withColumn("_signature", _bits(F.col("tokens"), *_SIGNATURE_HASHES))
+    signed = with_columns(documents, _signature=_bits("tokens", *_SIGNATURE_HASHES))
     masks = {
-        f"_mask{no}": F.when(F.size("guards") > 0, _bits(F.col("guards"), no)).otherwise(-1)
-        for no in _SIGNATURE_HASHES
+        f"_mask{no}": f"if(size(guards) > 0, {_bits('guards', no)}, -1)" for no in _SIGNATURE_HASHES
     }
-    index = probes.rows.withColumns(masks).select(
-        "form_id", *masks, F.explode("anchors").alias("token")
+    index = with_columns(probes.rows, **masks).selectExpr(
+        "form_id", *masks, "explode(anchors) AS token"
     )
-    may_hold_guard = reduce(and_, (F.col(m).bitwiseAND(F.col("_signature")) != 0 for m in masks))
+    may_hold_guard = f"NOT 0 IN ({', '.join(f'{mask} & _signature' for mask in masks)})"
     details = probes.derive(probes.rows.drop("guards"))
 
     if probes.is_small:
-        first_anchor = F.get(F.array_intersect("anchors", "tokens"), 0)
         pairs = (
             lookup_join(postings(signed, "*"), probes.derive(index), ["token"])
             .where(may_hold_guard)
             .join(details.join_side(), "form_id")
-            .where((F.size("anchors") == 1) | (F.col("token") == first_anchor))
+            .where("size(anchors) = 1 OR token = get(array_intersect(anchors, tokens), 0)")
         )
     else:
         # The last two joins are on unique keys, so adaptive execution can split what is hot.
@@ -67,35 +88,32 @@ def candidates(documents: DataFrame, probes: Measured, key: str) -> DataFrame:
             .join(details.rows, "form_id")
             .join(documents, key)
         )
-    return pairs.select(*documents.columns, *details.rows.drop("anchors").columns)
+    return pairs.drop("token", "anchors", "_signature", *masks)
 
 
-def select_anchor_clauses(clause_tokens: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each query's anchors: ``query_id, clause_no, occur, tokens, weight``.
+def with_anchor_clauses(
+    documents: DataFrame, queries: DataFrame, stop_words: Collection[str]
+) -> DataFrame:
+    """``query_id``, ``clauses`` and ``anchor_clauses`` for the queries that have clauses.
 
-    A clause weighs the sum of its tokens' frequencies. The anchor is the lightest ``must``
-    clause; a query without one is anchored on all its clauses.
+    The anchor is the ``must`` clause of least weight, the earliest among equals; a query without
+    one is anchored on all its clauses. Anchors are ``struct<weight, clause_no, occur, tokens>``.
     """
-    clauses = (
-        with_frequency(measure(clause_tokens), documents)
-        .repartition("query_id")
-        .groupBy("query_id", "clause_no", "occur")
-        .agg(F.collect_list("token").alias("tokens"), F.sum("frequency").alias("weight"))
+    compiled = queries.selectExpr("query_id", f"{clauses_of('terms', stop_words)} AS clauses")
+    documents, registered = stage(documents, compiled)
+    anchors = let(
+        "if(size(musts) > 0, array(array_min(musts)), weighed)",
+        weighed=f"""transform(clauses, clause -> struct(
+            {weight_of("clause.tokens")} AS weight,
+            clause.clause_no AS clause_no, clause.occur AS occur, clause.tokens AS tokens))""",
+        musts="filter(weighed, clause -> clause.occur = 'must')",
     )
-    rank = F.when(F.col("occur") == "must", F.struct("weight", "clause_no"))
-    lightest_must = F.min(rank).over(Window.partitionBy("query_id"))
-    chosen = clauses.withColumn("is_anchor", lightest_must.eqNullSafe(rank))
-    return chosen.where("is_anchor").drop("is_anchor")
+    counted = with_frequencies(registered, "query_id", "flatten(clauses.tokens)", documents)
+    return with_computed(counted, anchor_clauses=anchors).drop("frequency")
 
 
-def _bits(tokens: Column, *hash_nos: int) -> Column:
+def _bits(tokens: Sql, *hash_nos: int) -> Sql:
     """A 64-bit word with one bit set per token and hash number."""
-    one = F.lit(1).cast("bigint")
-
-    def add(bits: Column, code: Column) -> Column:
-        for no in hash_nos:
-            place = F.shiftright(code, 6 * no).bitwiseAND(63)
-            bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
-        return bits
-
-    return F.aggregate(F.transform(tokens, lambda token: F.hash(token)), one - 1, add)
+    own_bits = " | ".join(f"shiftleft(1L, shiftright(code, {6 * no}) & 63)" for no in hash_nos)
+    codes = f"transform({tokens}, token -> hash(token))"
+    return f"aggregate({codes}, 0L, (bits, code) -> bits | {own_bits})"

@@ -7,13 +7,12 @@ all hit. Queries with equal forms match the same documents.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wordweir.frames import summarize, with_computed
 from wordweir.functions import payloads
-from wordweir.functions.arrays import let
-from wordweir.functions.text import NOT_WHITE_SPACE, split_words, token_set, without
-from wordweir.scaling.shaping import with_computed
+from wordweir.functions.sql import Sql, let
+from wordweir.functions.text import is_blank, split_words, token_set, without
 
 REGISTRY_SCHEMA = (
     "query_id string, terms array<string>, min_match int, registered_at timestamp, "
@@ -27,108 +26,93 @@ def parse_queries(records: DataFrame) -> DataFrame:
     ``status`` is ``ok`` or the first fault: ``bad_json``, ``bad_type``, ``bad_terms`` or
     ``bad_minimum``. Without a minimum, a query needs all its terms.
     """
-    payload, message, ok = F.col("payload"), F.col("_message"), F.col("status") == "ok"
-    terms = payloads.member(message, "terms", "array<string>")
-    minimum = payloads.member(message, "minimum-match", "int")
-    minimum_type = payloads.member_type(message, "minimum-match")
-    good_type = F.lower(payloads.string_member(message, "type")).eqNullSafe(payloads.QUERY_TYPE)
+    terms = payloads.member("_message", "terms", "array<string>")
+    minimum = payloads.member("_message", "minimum-match", "int")
+    minimum_type = payloads.member_type("_message", "minimum-match")
     # The type ARRAY<STRING> allows null elements. Sorting brings them to the front.
-    good_terms = (payloads.member_type(message, "terms") == "ARRAY<STRING>") & F.isnotnull(
-        F.get(F.sort_array(terms), 0)
-    )
-    good_minimum = (minimum_type == "VOID") | ((minimum_type == "BIGINT") & minimum.isNotNull())
-    status = (
-        F.when(~payloads.is_object(message, payload), "bad_json")
-        .when(~good_type, "bad_type")
-        .when(~good_terms, "bad_terms")
-        .when(~good_minimum, "bad_minimum")
-        .otherwise("ok")
-    )
-    parsed = with_computed(records, "_message", payloads.parse_message(payload))
-    return with_computed(parsed, "status", status).select(
+    status = f"""CASE
+        WHEN NOT {payloads.is_object("_message", "payload")} THEN 'bad_json'
+        WHEN NOT lower({payloads.string_member("_message", "type")}) <=> '{payloads.QUERY_TYPE}'
+            THEN 'bad_type'
+        WHEN {payloads.member_type("_message", "terms")} <> 'ARRAY<STRING>'
+            OR get(sort_array({terms}), 0) IS NULL THEN 'bad_terms'
+        WHEN {minimum_type} <> if({minimum} IS NULL, 'VOID', 'BIGINT') THEN 'bad_minimum'
+        ELSE 'ok' END"""
+    parsed = with_computed(records, _message=payloads.parse_message("payload"), status=status)
+    return parsed.selectExpr(
         *records.columns,
-        payloads.message_id(payload).alias("query_id"),
+        f"{payloads.message_id('payload')} AS query_id",
         "status",
-        F.when(ok, terms).alias("terms"),
-        F.when(ok, F.coalesce(minimum, F.size(terms))).alias("min_match"),
+        f"if(status = 'ok', {terms}, NULL) AS terms",
+        f"if(status = 'ok', coalesce({minimum}, size({terms})), NULL) AS min_match",
     )
 
 
 def build_registry(messages: DataFrame) -> DataFrame:
     """The registry that a topic's records add up to. Each distinct payload is parsed once."""
-    registrations = messages.groupBy("payload").agg(
-        F.min("arrived_at").alias("registered_at"),
-        F.max("arrived_at").alias("last_seen_at"),
-        F.count_distinct("msg_id").alias("n_registrations"),
-    )
-    valid = parse_queries(registrations).where(F.col("status") == "ok")
-    return valid.select(
-        "query_id", "terms", "min_match", "registered_at", "last_seen_at", "n_registrations"
-    )
+    totals = {
+        "registered_at": "min(arrived_at)",
+        "last_seen_at": "max(arrived_at)",
+        "n_registrations": "count(DISTINCT msg_id)",
+    }
+    valid = parse_queries(summarize(messages, ["payload"], **totals)).where("status = 'ok'")
+    return valid.select("query_id", "terms", "min_match", *totals)
 
 
 def merge_registrations(entries: DataFrame) -> DataFrame:
     """Fold registry entries that come from different records into one per query."""
-    return entries.groupBy("query_id", "terms", "min_match").agg(
-        F.min("registered_at").alias("registered_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-        F.sum("n_registrations").alias("n_registrations"),
+    return summarize(
+        entries,
+        ["query_id", "terms", "min_match"],
+        registered_at="min(registered_at)",
+        last_seen_at="max(last_seen_at)",
+        n_registrations="sum(n_registrations)",
     )
 
 
-def clauses_of(terms: Column, stop_words: Collection[str]) -> Column:
+def clauses_of(terms: Sql, stop_words: Collection[str]) -> Sql:
     """A query's ``struct<clause_no, occur, tokens>`` items under the all-terms rule.
 
     The terms read as if joined by AND without quotes: each word is a clause, and it is a
     ``must`` if it stands next to an AND and a ``should`` otherwise. A blank term would leave an
     AND dangling, so such a query has no clauses.
     """
-
-    def words(term: Column, term_no: Column) -> Column:
-        def clauses(pieces: Column) -> Column:
-            def clause(word: Column, word_no: Column) -> Column:
-                after_and = (word_no == 0) & (term_no > 0)
-                before_and = (word_no == F.size(pieces) - 1) & (term_no < F.size(terms) - 1)
-                return F.struct(
-                    F.when(after_and | before_and, "must").otherwise("should").alias("occur"),
-                    without(token_set(word), stop_words).alias("tokens"),
-                )
-
-            return F.transform(pieces, clause)
-
-        return let(split_words(term), clauses)
-
-    numbered = F.transform(
-        F.flatten(F.transform(terms, words)), lambda clause, no: clause.withField("clause_no", no)
-    )
-    no_blank_term = F.forall(terms, lambda term: term.rlike(NOT_WHITE_SPACE))
-    with_tokens = F.filter(numbered, lambda clause: F.size(clause.tokens) > 0)
-    return F.when(no_blank_term, with_tokens).otherwise(F.array())
-
-
-def tokens_by_occur(clauses: Column, occur: str) -> Column:
+    words = f"""flatten(transform(
+        transform({terms}, term -> {split_words("term")}),
+        (words, term_no) -> transform(words, (word, word_no) -> named_struct(
+            'is_next_to_and', (word_no = 0 AND term_no > 0)
+                OR (word_no = size(words) - 1 AND term_no < size({terms}) - 1),
+            'tokens', {without(token_set("word"), stop_words)}))))"""
+    clauses = f"""transform({words}, (word, clause_no) -> struct(
+        clause_no, if(word.is_next_to_and, 'must', 'should') AS occur, word.tokens AS tokens))"""
+    return f"""if(exists({terms}, term -> {is_blank("term")}),
+                  array(),
+                  filter({clauses}, clause -> size(clause.tokens) > 0))"""
+
+
+def tokens_by_occur(clauses: Sql, occur: str) -> Sql:
     """The token sets of the clauses with the given ``occur``."""
-    return F.filter(clauses, lambda clause: clause.occur == occur).tokens
+    return f"filter({clauses}, clause -> clause.occur = '{occur}').tokens"
 
 
-def form_of(clauses: Column) -> Column:
+def form_of(clauses: Sql) -> Sql:
     """The ``must`` clauses if there are any, else all ``should`` tokens as one clause."""
-    musts = F.transform(tokens_by_occur(clauses, "must"), lambda tokens: F.sort_array(tokens))
-    shoulds = F.sort_array(F.array_distinct(F.flatten(tokens_by_occur(clauses, "should"))))
-    return (
-        F.when(F.array_contains(clauses.occur, "must"), F.sort_array(F.array_distinct(musts)))
-        .when(F.array_contains(clauses.occur, "should"), F.array(shoulds))
-        .otherwise(F.array())
-    )
+    musts, shoulds = tokens_by_occur(clauses, "must"), tokens_by_occur(clauses, "should")
+    return f"""CASE
+        WHEN array_contains({clauses}.occur, 'must')
+            THEN sort_array(array_distinct(transform({musts}, tokens -> sort_array(tokens))))
+        WHEN array_contains({clauses}.occur, 'should')
+            THEN array(sort_array(array_distinct(flatten({shoulds}))))
+        ELSE array() END"""
 
 
 def compile_clauses(queries: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """One row per query, clause and alternative: ``query_id, clause_no, token, occur``."""
-    clauses = queries.select("query_id", F.inline(clauses_of(F.col("terms"), stop_words)))
-    return clauses.select("query_id", "clause_no", F.explode("tokens").alias("token"), "occur")
+    clauses = queries.selectExpr("query_id", f"inline({clauses_of('terms', stop_words)})")
+    return clauses.selectExpr("query_id", "clause_no", "explode(tokens) AS token", "occur")
 
 
 def compile_forms(queries: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Replace ``terms`` by ``form``, leaving out the queries that have no clauses."""
-    form = let(clauses_of(F.col("terms"), stop_words), form_of)
-    return with_computed(queries, "form", form).where(F.size("form") > 0).drop("terms")
+    form = let(form_of("clauses"), clauses=clauses_of("terms", stop_words))
+    return with_computed(queries, form=form).where("size(form) > 0").drop("terms")

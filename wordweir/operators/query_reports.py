@@ -3,107 +3,89 @@
 from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wordweir.functions.arrays import fingerprint
+from wordweir.frames import summarize, with_columns
 from wordweir.functions.clock import MILLISECOND, elapsed, shifted
-from wordweir.operators.matching import FormIndex, hits, is_live
-from wordweir.operators.presearch import candidates, select_anchor_clauses
-from wordweir.operators.queries import compile_clauses, compile_forms
+from wordweir.functions.sql import Sql, fingerprint
+from wordweir.operators.matching import IS_LIVE, FormIndex, all_hit
+from wordweir.operators.presearch import candidates, with_anchor_clauses
+from wordweir.operators.queries import compile_forms, form_of
 from wordweir.operators.records import RETENTION
 from wordweir.scaling.joins import lookup_join, measure
+from wordweir.session import materialize
 
 
 def per_query(
-    queries: DataFrame, matches: DataFrame, key: str = "query_id", **counts: Column
+    queries: DataFrame, matches: DataFrame, key: str = "query_id", /, **counts: Sql
 ) -> DataFrame:
     """Add to every query the named aggregates over its matches, 0 where it has none."""
-    totals = matches.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
-    return queries.join(totals, key, "left").fillna(dict.fromkeys(counts, 0))
+    totals = summarize(matches, [key], **counts)
+    return queries.join(totals, key, "left").fillna(0, list(counts))
 
 
 def presearch_yield(
     documents: DataFrame, queries: DataFrame, stop_words: Collection[str]
 ) -> DataFrame:
     """Per query with clauses: the documents its anchors propose, and the share that match."""
-    anchors = (
-        select_anchor_clauses(compile_clauses(queries, stop_words), documents)
-        .groupBy("query_id")
-        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("tokens")))).alias("anchors"))
+    documents = materialize(documents)
+    anchored = with_anchor_clauses(documents, queries, stop_words).selectExpr(
+        "query_id",
+        "sort_array(array_distinct(flatten(anchor_clauses.tokens))) AS anchors",
+        f"{form_of('clauses')} AS form",
     )
-    filed = measure(
-        anchors.join(compile_forms(queries, stop_words), "query_id").select(
-            "query_id", fingerprint("anchors", "form").alias("form_id"), "anchors", "form"
-        )
-    )
-    no_guards = F.lit(None).cast("array<string>")
-    probes = filed.rows.drop("query_id").distinct().withColumn("guards", no_guards)
-    counts = (
-        candidates(documents, filed.derive(probes), "msg_id")
-        .groupBy("form_id")
-        .agg(
-            F.count("*").alias("n_candidates"),
-            F.sum(F.forall("form", hits).cast("int")).alias("n_matches"),
-        )
-    )
-    return (
-        lookup_join(filed.rows.select("query_id", "form_id"), filed.derive(counts), ["form_id"], "left")
-        .fillna(0)
-        .select("query_id", "n_candidates", "n_matches")
-        .withColumn("hit_rate", F.try_divide("n_matches", "n_candidates"))
+    filed = measure(with_columns(anchored, form_id=fingerprint("anchors", "form")))
+    distinct = filed.rows.drop("query_id").distinct()
+    probes = filed.derive(with_columns(distinct, guards="cast(NULL AS array<string>)"))
+    counts = summarize(
+        candidates(documents, probes, "msg_id"),
+        ["form_id"],
+        n_candidates="count(*)",
+        n_matches=f"sum(int({all_hit('form')}))",
     )
+    owners = filed.rows.select("query_id", "form_id")
+    report = lookup_join(owners, filed.derive(counts), ["form_id"], "left").fillna(0)
+    return with_columns(report.drop("form_id"), hit_rate="try_divide(n_matches, n_candidates)")
 
 
 def compare_rules(queries: DataFrame, all_terms: DataFrame, min_terms: DataFrame) -> DataFrame:
     """Per query: the documents that both rules match, and those that only one of them does."""
-
-    def tagged(matches: DataFrame, vote: int) -> DataFrame:
-        return matches.select("query_id", "msg_id", F.lit(vote).alias("vote"))
-
-    balance = F.col("balance")
-    pairs = (
-        tagged(all_terms, 1)
-        .union(tagged(min_terms, -1))
-        .groupBy("query_id", "msg_id")
-        .agg(F.sum("vote").alias("balance"))
-    )
-    return per_query(
+    pair = ["query_id", "msg_id"]
+    votes = all_terms.selectExpr(*pair, "1 AS vote").union(min_terms.selectExpr(*pair, "-1"))
+    report = per_query(
         queries.select("query_id"),
-        pairs,
-        n_both=F.count_if(balance == 0),
-        n_only_all_terms=F.count_if(balance > 0),
-        n_only_min_terms=F.count_if(balance < 0),
-    ).withColumn("agrees", F.col("n_only_all_terms") + F.col("n_only_min_terms") == 0)
+        summarize(votes, pair, balance="sum(vote)"),
+        n_both="count_if(balance = 0)",
+        n_only_all_terms="count_if(balance > 0)",
+        n_only_min_terms="count_if(balance < 0)",
+    )
+    return with_columns(report, agrees="n_only_all_terms + n_only_min_terms = 0")
 
 
 def silent_queries(
     documents: DataFrame, queries: DataFrame, stop_words: Collection[str]
 ) -> DataFrame:
     """The queries without a live match, with ``n_earlier_matches`` and the ``reason``."""
+    queries = materialize(queries)
     index = FormIndex(compile_forms(queries, stop_words), documents)
-    seen = F.col("all_clauses_seen")
-    known = queries.select("query_id").join(
-        index.queries().select("query_id", seen), "query_id", "left"
-    )
+    with_clauses = index.queries().select("query_id", "all_clauses_seen")
     counted = per_query(
-        known,
+        queries.select("query_id").join(with_clauses, "query_id", "left"),
         index.matches(["arrived_at"]),
-        n_live=F.count_if(is_live()),
-        n_earlier_matches=F.count_if(~is_live()),
+        n_live=f"count_if({IS_LIVE})",
+        n_earlier_matches=f"count_if(NOT {IS_LIVE})",
     )
-    reason = (
-        F.when(seen.isNull(), "no_clauses")
-        .when(F.col("n_earlier_matches") > 0, "registered_too_late")
-        .when(~seen, "unseen_word")
-        .otherwise("never_together")
+    return counted.where("n_live = 0").selectExpr(
+        "query_id",
+        """CASE WHEN all_clauses_seen IS NULL THEN 'no_clauses'
+                WHEN n_earlier_matches > 0 THEN 'registered_too_late'
+                WHEN NOT all_clauses_seen THEN 'unseen_word'
+                ELSE 'never_together' END AS reason""",
+        "n_earlier_matches",
     )
-    silent = counted.where(F.col("n_live") == 0)
-    return silent.select("query_id", reason.alias("reason"), "n_earlier_matches")
 
 
 def just_missed(matches: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
     """The matches whose document came before the query but was still retained, with ``age_ms``."""
-    arrived_at, registered_at = F.col("arrived_at"), F.col("registered_at")
-    missed = matches.where(~is_live() & (shifted(arrived_at, retention) > registered_at))
-    return missed.withColumn("age_ms", elapsed(arrived_at, registered_at, MILLISECOND))
+    missed = matches.where(f"NOT {IS_LIVE} AND {shifted('arrived_at', retention)} > registered_at")
+    return with_columns(missed, age_ms=elapsed("arrived_at", "registered_at", MILLISECOND))

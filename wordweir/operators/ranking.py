@@ -3,45 +3,54 @@
 Lines have ``line_id`` and ``text``. Stop words count like any other token here.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wordweir.functions.arrays import drop_first, fingerprint, let
-from wordweir.functions.text import tokenize
-from wordweir.operators.presearch import candidates, with_frequency
-from wordweir.scaling.joins import lookup_join, measure
+from wordweir.frames import summarize, with_columns, with_computed
+from wordweir.functions.sql import Sql, drop_first, fingerprint, let
+from wordweir.functions.text import token_positions, tokenize
+from wordweir.operators.presearch import candidates, with_frequencies
+from wordweir.scaling.joins import Measured, lookup_join, measure
 from wordweir.scaling.ordering import top_per_group
-from wordweir.scaling.shaping import with_computed
-from wordweir.session import materialize
+from wordweir.session import concurrently, materialize, observing
 
 DEFAULT_HITS = 10
 
+_BEST_FIRST = ["round(score, 6) DESC", "line_id"]
+_TALLY_WITH_TERM = let(
+    """if(tf IS NULL, tally,
+          (tally.held + term.times AS held, tally.total + term.weight * sqrt(tf) AS total))""",
+    tf="get(counts, int(array_position(tokens, term.token)) - 1)",
+)
+_SCORE = f"""aggregate(terms, (0 AS held, 0D AS total), (tally, term) -> {_TALLY_WITH_TERM},
+                       tally -> tally.held / n_asked * tally.total / sqrt(n_tokens))"""
+
 
 def inverted_index(lines: DataFrame) -> DataFrame:
     """``token, line_id, tf, positions, line_length``, built within each line without a shuffle."""
-    tokenized = with_computed(lines, "sequence", tokenize(F.col("text")))
-    entries = tokenized.select(
-        "line_id", F.size("sequence").alias("line_length"), F.inline(_by_token(F.col("sequence")))
+    entries = with_computed(lines, sequence=tokenize("text")).selectExpr(
+        "line_id", "size(sequence) AS line_length", f"{token_positions('sequence')} AS entries"
     )
-    return entries.select(
-        "token", "line_id", F.size("positions").alias("tf"), "positions", "line_length"
+    return (
+        with_computed(entries, entries="entries")
+        .selectExpr("line_id", "line_length", "inline(entries)")
+        .selectExpr("token", "line_id", "size(positions) AS tf", "positions", "line_length")
     )
 
 
 def term_counts(lines: DataFrame) -> DataFrame:
     """Per token: ``df``, the lines that hold it, and ``total_tf``, its occurrences."""
-    is_repeat = F.get("sorted", F.col("pos") - 1).eqNullSafe(F.col("token"))
-    return (
-        with_computed(lines, "sorted", F.sort_array(tokenize(F.col("text"))))
-        .select("sorted", F.posexplode("sorted").alias("pos", "token"))
-        .groupBy("token")
-        .agg(F.count_if(~is_repeat).alias("df"), F.count("*").alias("total_tf"))
+    in_order = with_computed(lines, tokens=f"sort_array({tokenize('text')})")
+    return summarize(
+        in_order.selectExpr("tokens", "posexplode(tokens) AS (pos, token)"),
+        ["token"],
+        df="count_if(NOT get(tokens, pos - 1) <=> token)",
+        total_tf="count(*)",
     )
 
 
-def idf(n_lines: int, df: Column) -> Column:
+def idf(n_lines: int, df: Sql) -> Sql:
     """The inverse document frequency of a token that ``df`` of ``n_lines`` lines hold."""
-    return 1 + F.log(F.lit(n_lines) / (df + 1))
+    return f"(1 + ln({n_lines} / ({df} + 1)))"
 
 
 def search(lines: DataFrame, requests: DataFrame, k: int = DEFAULT_HITS) -> DataFrame:
@@ -56,100 +65,51 @@ def search(lines: DataFrame, requests: DataFrame, k: int = DEFAULT_HITS) -> Data
     the part of its rarest token and no higher one elsewhere, so the best ``k`` of every part
     contain the exact answer. Equal parts are ranked once, whichever requests they come from.
     """
-    collection = materialize(
-        lines.select("line_id", _by_token(tokenize(F.col("text"))).alias("entries")).select(
-            "line_id",
-            F.col("entries.token").alias("tokens"),
-            F.transform("entries.positions", lambda positions: F.size(positions)).alias("tfs"),
-            F.size(F.flatten("entries.positions")).alias("line_length"),
-        )
-    )
-    parts = measure(_parts(requests, collection))
-    probes = (
-        parts.rows.select("form_id", "n_asked", "terms")
-        .distinct()
-        .withColumn("anchors", F.slice("terms.token", 1, 1))
-        .withColumn("guards", drop_first(F.col("terms.token")))
+    (collection, found), searches = concurrently(
+        lines.sparkSession,
+        lambda: observing(materialize, _bags(lines, "line_id", "text"), n_lines="count(*)"),
+        lambda: measure(_bags(requests, "request_id", "search_text")),
     )
-    best_first = [F.round("score", 6).desc(), F.asc("line_id")]
-    scored = candidates(collection, parts.derive(probes), "line_id").select(
-        "form_id", "line_id", _score().alias("score")
+    parts = measure(_parts(searches, collection, found["n_lines"]))
+    probes = with_columns(
+        parts.rows.drop("request_id").distinct(),
+        anchors="slice(terms.token, 1, 1)",
+        guards=drop_first("terms.token"),
     )
-    leaders = top_per_group(scored, ["form_id"], best_first, k)
+    pairs = candidates(collection, parts.derive(probes), "line_id")
+    scored = pairs.selectExpr("form_id", "line_id", f"{_SCORE} AS score")
+    leaders = top_per_group(scored, ["form_id"], _BEST_FIRST, k)
     askers = parts.derive(parts.rows.select("form_id", "request_id"))
-    hits = (
-        lookup_join(leaders, askers, ["form_id"], costly=True)
-        .groupBy("request_id", "line_id")
-        .agg(F.max("score").alias("score"))
+    hits = summarize(
+        lookup_join(leaders, askers, ["form_id"], costly=True),
+        ["request_id", "line_id"],
+        score="max(score)",
     )
-    best = top_per_group(hits, ["request_id"], best_first, k)
+    best = top_per_group(hits, ["request_id"], _BEST_FIRST, k)
     return best.select("request_id", "rank_no", "line_id", "score")
 
 
-def _parts(requests: DataFrame, collection: DataFrame) -> DataFrame:
-    """``request_id, form_id, n_asked, terms`` for each part, its terms from rare to common."""
-    asked = (
-        with_computed(requests, "sequence", tokenize(F.col("search_text")))
-        .select("request_id", "sequence", F.inline(_by_token(F.col("sequence"))))
-        .select(
-            "request_id",
-            F.size("sequence").alias("n_asked"),
-            "token",
-            F.size("positions").alias("times"),
-        )
+def _bags(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """Each text as its distinct ``tokens``, their ``counts`` and the total ``n_tokens``."""
+    return rows.selectExpr(key, f"{token_positions(tokenize(text))} AS entries").selectExpr(
+        key,
+        "entries.token AS tokens",
+        "transform(entries, entry -> size(entry.positions)) AS counts",
+        "size(flatten(entries.positions)) AS n_tokens",
     )
-    weight = F.col("times") * F.pow(idf(collection.count(), F.col("frequency")), 2)
-    term = F.struct("frequency", "token", "times", weight.alias("weight"))
-    ordered, pos = F.col("ordered"), F.col("pos")
-    alone_and_with_commoner = F.array(F.slice(ordered, pos + 1, 1), drop_first(ordered, pos))
-    return (
-        with_frequency(measure(asked), collection)
-        .where(F.col("frequency") > 0)
-        .groupBy("request_id", "n_asked")
-        .agg(F.sort_array(F.collect_list(term)).alias("ordered"))
-        .select("*", F.posexplode("ordered"))
-        .withColumn("terms", F.explode(F.array_distinct(alone_and_with_commoner)))
-        .select("request_id", fingerprint("n_asked", "terms").alias("form_id"), "n_asked", "terms")
-    )
-
-
-def _score() -> Column:
-    def tally(held: Column, total: Column) -> Column:
-        return F.struct(held.alias("held"), total.alias("total"))
 
-    def add(so_far: Column, term: Column) -> Column:
-        def with_tf(tf: Column) -> Column:
-            more = tally(so_far.held + term.times, so_far.total + term.weight * F.sqrt(tf))
-            return F.when(tf.isNull(), so_far).otherwise(more)
 
-        return let(F.get("tfs", F.array_position("tokens", term.token).cast("int") - 1), with_tf)
-
-    return F.aggregate(
-        "terms",
-        tally(F.lit(0), F.lit(0.0)),
-        add,
-        lambda done: done.held / F.col("n_asked") * done.total / F.sqrt("line_length"),
+def _parts(searches: Measured, collection: DataFrame, n_lines: int) -> DataFrame:
+    """``request_id, n_asked, terms, form_id`` for each part, its terms from rare to common."""
+    rarest_first = f"""sort_array(filter(
+        zip_with(tokens, counts, (token, times) -> struct(
+            frequency[token] AS df, token, times,
+            times * pow({idf(n_lines, "frequency[token]")}, 2) AS weight)),
+        term -> term.df > 0))"""
+    alone_and_with_commoner = f"""array_distinct(flatten(transform(
+        known, (term, no) -> array(array(term), {drop_first("known", "no")}))))"""
+    counted = with_frequencies(searches, "request_id", "tokens", collection)
+    parts = with_computed(counted, known=rarest_first).selectExpr(
+        "request_id", "n_tokens AS n_asked", f"explode({alone_and_with_commoner}) AS terms"
     )
-
-
-def _by_token(sequence: Column) -> Column:
-    """Group a token sequence into ``struct<token, positions>`` items, by sorting it."""
-
-    def groups(entries: Column) -> Column:
-        def starts_group(entry: Column, at: Column) -> Column:
-            return F.when(~F.get(entries, at - 1).token.eqNullSafe(entry.token), at)
-
-        def cut(starts: Column) -> Column:
-            def group(start: Column, no: Column) -> Column:
-                length = F.coalesce(F.get(starts, no + 1), F.size(entries)) - start
-                return F.struct(
-                    entries[start].token.alias("token"),
-                    F.slice(entries, start + 1, length).pos.alias("positions"),
-                )
-
-            return F.transform(starts, group)
-
-        return let(F.array_compact(F.transform(entries, starts_group)), cut)
-
-    placed = F.transform(sequence, lambda t, pos: F.struct(t.alias("token"), pos.alias("pos")))
-    return let(F.sort_array(placed), groups)
+    return with_columns(parts, form_id=fingerprint("n_asked", "terms"))

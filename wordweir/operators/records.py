@@ -2,28 +2,31 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wordweir.frames import summarize, with_columns
 from wordweir.functions.clock import floor_div, micros
+from wordweir.functions.sql import Sql
 from wordweir.scaling.ordering import over_preceding
 from wordweir.session import materialize
 
 CHUNK_SIZE = 100
 # How long a topic keeps its records.
 RETENTION = timedelta(hours=1)
-# A record as text: topic, partition, offset, key and value, with a word for a missing one.
-_RECORD_FORMAT, _MISSING = "%s:%d:%d: key=%s value=%s", "None"
+
+# A record as one readable piece of text.
+RECORD_TEXT = """format_string('%s:%d:%d: key=%s value=%s', topic, partition_no, msg_offset,
+                               coalesce(msg_key, 'None'), coalesce(payload, 'None'))"""
 
 # Sizes of the blocks in which a topic partition is ordered, so that it isn't one task's work.
 _OFFSETS_PER_BLOCK = 1 << 14
 _CHUNKS_PER_BLOCK = 1 << 12
-_FILE_GROUPS = 1 << 10
+_FILE_GROUPS = 1000
 
 
-def as_payload(line: Column | str) -> Column:
+def as_payload(line: Sql) -> Sql:
     """A file's line as it is sent to a topic: with its line feed."""
-    return F.concat(line, F.lit("\n"))
+    return rf"concat({line}, '\n')"
 
 
 def assign_offsets(lines: DataFrame, n_partitions: int, chunk_size: int) -> DataFrame:
@@ -32,58 +35,53 @@ def assign_offsets(lines: DataFrame, n_partitions: int, chunk_size: int) -> Data
     A file's chunks go to the partitions in turn. Offsets count from 0 without gaps and keep the
     order of each file's lines; they come from a running total over chunks, not over lines.
     """
-    chunk, chunk_no = ["file_name", "chunk_no"], F.col("chunk_no")
-    file_group = F.pmod(F.xxhash64("file_name"), F.lit(_FILE_GROUPS))
-    chunked = lines.withColumn("chunk_no", floor_div(F.col("line_no") - 1, chunk_size))
-    sizes = (
-        chunked.groupBy(*chunk)
-        .agg(F.count("*").alias("n_lines"))
-        .withColumn("partition_no", F.pmod(file_group + chunk_no, F.lit(n_partitions)).cast("int"))
+    chunk = ["file_name", "chunk_no"]
+    file_group = f"pmod(xxhash64(file_name), {_FILE_GROUPS})"
+    chunked = with_columns(lines, chunk_no=floor_div("line_no - 1", chunk_size))
+    sizes = with_columns(
+        summarize(chunked, chunk, n_lines="count(*)"),
+        partition_no=f"int(pmod({file_group} + chunk_no, {n_partitions}))",
     )
     placed = over_preceding(
         sizes,
         ["partition_no"],
-        floor_div(chunk_no, _CHUNKS_PER_BLOCK) * _FILE_GROUPS + file_group,
+        f"{floor_div('chunk_no', _CHUNKS_PER_BLOCK)} * {_FILE_GROUPS} + {file_group}",
         chunk,
-        first_offset=(F.sum, F.col("n_lines")),
+        first_offset=("sum", "n_lines"),
     )
-    place = F.row_number().over(Window.partitionBy(*chunk).orderBy("line_no", "line_id")) - 1
-    return chunked.join(placed.hint("merge"), chunk).select(
-        *chunked.columns, "partition_no", (F.col("first_offset") + place).alias("msg_offset")
+    place = "row_number() OVER (PARTITION BY file_name, chunk_no ORDER BY line_no, line_id)"
+    return chunked.join(placed.hint("merge"), chunk).selectExpr(
+        *chunked.columns, "partition_no", f"first_offset + {place} - 1 AS msg_offset"
     )
 
 
-def record_text() -> Column:
-    """A record as one readable piece of text."""
-    key, value = (F.coalesce(name, F.lit(_MISSING)) for name in ("msg_key", "payload"))
-    return F.format_string(_RECORD_FORMAT, "topic", "partition_no", "msg_offset", key, value)
-
-
-def time_before_latest(records: DataFrame, span: timedelta) -> Column:
+def time_before_latest(records: DataFrame, span: timedelta) -> Sql:
     """The constant moment that lies ``span`` before the latest ``arrived_at``."""
-    latest = records.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or 0
-    return F.timestamp_micros(F.lit(latest - micros(span)))
+    latest = records.selectExpr("unix_micros(max(arrived_at))").first()[0] or 0
+    return f"timestamp_micros({latest - micros(span)})"
 
 
 def audit_offsets(records: DataFrame, *group: str) -> DataFrame:
     """Per ``group``, topic and partition: redelivered, missing and out-of-order records."""
     keys = [*group, "topic", "partition_no"]
-    offset, arrived_at = F.col("msg_offset"), F.col("arrived_at")
-    distinct = records.groupBy(*keys, "msg_id", offset, arrived_at).agg(F.count("*").alias("n"))
     # Records that share an offset are ordered by time, so they never count against each other.
+    order = ["msg_offset", "arrived_at"]
+    distinct = summarize(records, [*keys, "msg_id", *order], n_deliveries="count(*)")
     compared = over_preceding(
         materialize(distinct.drop("msg_id")),
         keys,
-        floor_div(offset, _OFFSETS_PER_BLOCK),
-        [offset, arrived_at],
-        latest_before=(F.max, arrived_at),
-        offset_before=(F.max, offset),
+        floor_div("msg_offset", _OFFSETS_PER_BLOCK),
+        order,
+        latest_before=("max", "arrived_at"),
+        offset_before=("max", "msg_offset"),
     )
-    return compared.groupBy(*keys).agg(
-        F.count("*").alias("n_records"),
-        F.sum(F.col("n") - 1).alias("n_redelivered"),
-        F.min(offset).alias("first_offset"),
-        F.max(offset).alias("last_offset"),
-        F.sum(F.greatest(offset - F.col("offset_before") - 1, F.lit(0))).alias("n_missing"),
-        F.count_if(arrived_at < F.col("latest_before")).alias("n_out_of_order"),
+    return summarize(
+        compared,
+        keys,
+        n_records="count(*)",
+        n_redelivered="sum(n_deliveries - 1)",
+        first_offset="min(msg_offset)",
+        last_offset="max(msg_offset)",
+        n_missing="sum(greatest(msg_offset - offset_before - 1, 0))",
+        n_out_of_order="count_if(arrived_at < latest_before)",
     )

@@ -1,24 +1,22 @@
 """Queries that repeat one another: equal in meaning, narrower, or overlapping in results."""
 
-from itertools import count
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from wordweir.functions.arrays import fingerprint
+from wordweir.frames import summarize, with_columns
+from wordweir.functions.sql import fingerprint
 from wordweir.operators.matching import FormIndex
-from wordweir.scaling.joins import lookup_join, measure
+from wordweir.scaling.joins import Measured, lookup_join, measure
 from wordweir.session import materialize
 
 
 def canonical_queries(forms: DataFrame) -> DataFrame:
     """One query per distinct ``form``: the one with the lowest ``query_id``."""
-    return forms.groupBy("form").agg(F.min("query_id").alias("query_id"))
+    return summarize(forms, ["form"], query_id="min(query_id)")
 
 
 def equivalent_queries(forms: DataFrame) -> DataFrame:
     """Per query: ``canonical_id`` and ``group_size`` of the queries with the same form."""
-    labelled = forms.select("query_id", fingerprint("form").alias("label"))
+    labelled = forms.selectExpr("query_id", f"{fingerprint('form')} AS label")
     return _describe_groups(labelled).toDF("query_id", "canonical_id", "group_size")
 
 
@@ -27,22 +25,24 @@ def subsumed_queries(forms: DataFrame) -> DataFrame:
 
     This is reverse search again, with each form as a document whose tokens are its clauses.
     """
-    clauses = F.transform("form", lambda tokens: F.array_join(tokens, " "))
     narrow = materialize(
-        canonical_queries(forms).select(
-            F.col("query_id").alias("narrow_id"),
-            clauses.alias("tokens"),
-            F.size("form").alias("narrow_size"),
+        canonical_queries(forms).selectExpr(
+            "query_id AS narrow_id",
+            "transform(form, clause -> array_join(clause, ' ')) AS tokens",
+            "size(form) AS narrow_size",
         )
     )
-    broad = narrow.select(
-        F.col("narrow_id").alias("broad_id"),
-        F.transform("tokens", lambda clause: F.array(clause)).alias("form"),
-        F.col("narrow_size").alias("broad_size"),
+    broad = narrow.selectExpr(
+        "narrow_id AS broad_id",
+        "transform(tokens, clause -> array(clause)) AS form",
+        "narrow_size AS broad_size",
+    )
+    return (
+        FormIndex(broad, narrow, "narrow_id")
+        .matches(["narrow_size"])
+        .selectExpr("broad_id", "narrow_id", "narrow_size - broad_size AS n_extra")
+        .where("n_extra > 0")
     )
-    n_extra = F.col("narrow_size") - F.col("broad_size")
-    contained = FormIndex(broad, narrow, "narrow_id").matches(["narrow_size"])
-    return contained.where(n_extra > 0).select("broad_id", "narrow_id", n_extra.alias("n_extra"))
 
 
 def overlapping_queries(matches: DataFrame) -> DataFrame:
@@ -55,27 +55,20 @@ def overlapping_queries(matches: DataFrame) -> DataFrame:
     exactly, by joins.
     """
     members = measure(_weighted_members(matches))
-    proposed = measure(_propose_pairs(members.rows))
-
-    def members_as(name: str) -> DataFrame:
-        return members.rows.select(F.col("query_id").alias(name), "msg_id", "weight")
-
-    wanted = lookup_join(members_as("small_id"), proposed, ["small_id"])
-    held = members.derive(members_as("large_id").drop("weight"))
-    n_common = F.col("n_common")
-    n_either = F.col("small_size") + F.col("large_size") - n_common
-    return (
-        lookup_join(wanted, held, ["large_id", "msg_id"], "semi", costly=True)
-        .groupBy("small_id", "large_id", "small_size", "large_size")
-        .agg(F.sum("weight").alias("n_common"))
-        .where(2 * n_common >= n_either)
-        .select(
-            F.least("small_id", "large_id").alias("query_a"),
-            F.greatest("small_id", "large_id").alias("query_b"),
-            n_common,
-            n_either.alias("n_either"),
-            (n_common / n_either).alias("jaccard"),
-        )
+    in_small = members.rows.selectExpr("query_id AS small_id", "msg_id", "weight")
+    in_large = members.derive(members.rows.selectExpr("query_id AS large_id", "msg_id"))
+    wanted = lookup_join(in_small, measure(_propose_pairs(members)), ["small_id"])
+    counted = summarize(
+        lookup_join(wanted, in_large, ["large_id", "msg_id"], "semi", costly=True),
+        ["small_id", "large_id", "both_sizes"],
+        n_common="sum(weight)",
+    )
+    return counted.where("3 * n_common >= both_sizes").selectExpr(
+        "least(small_id, large_id) AS query_a",
+        "greatest(small_id, large_id) AS query_b",
+        "n_common",
+        "both_sizes - n_common AS n_either",
+        "n_common / n_either AS jaccard",
     )
 
 
@@ -86,87 +79,71 @@ def query_families(queries: DataFrame, links: DataFrame) -> DataFrame:
     comes first in a fresh pseudo-random order, which shrinks any graph, long chains included, by
     a constant share on average (randomised contraction). The passes end when no link is left.
     """
-    edges = materialize(links.toDF("a", "b").where(F.col("a") != F.col("b")))
-    labels = queries.select("query_id", F.col("query_id").alias("label"))
-    for pass_no in count():
-        if edges.isEmpty():
-            break
-        priority = F.least(
-            *(F.struct(F.xxhash64(end, F.lit(pass_no)), F.col(end).alias("node")) for end in "ab")
-        )
-        merges = measure(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), priority.alias("priority"))
-            .groupBy("node")
-            .agg(F.min("priority").node.alias("target"))
-        )
+    labels = queries.selectExpr("query_id", "query_id AS label")
+    remaining, pass_no = links.toDF("a", "b"), 0
+    while (edges := measure(remaining.where("a <> b").distinct(), n="count(*)")).facts["n"]:
+        first = ", ".join(f"(xxhash64({end}, {pass_no}) AS rank, {end} AS node)" for end in "ab")
+        offers = edges.rows.selectExpr("explode(array(a, b)) AS node", f"least({first}) AS offer")
+        merges = edges.derive(materialize(summarize(offers, ["node"], target="min(offer).node")))
+        labels = _contract(labels, "label", merges)
+        remaining = _contract(_contract(edges.rows, "a", merges), "b", merges)
+        pass_no += 1
+    return _describe_groups(labels).toDF("query_id", "family_id", "family_size")
 
-        def contract(rows: DataFrame, column: str) -> DataFrame:
-            targets = merges.derive(merges.rows.withColumnRenamed("node", column))
-            moved = lookup_join(rows, targets, [column], "left", costly=True)
-            return moved.withColumn(column, F.coalesce("target", column)).drop("target")
 
-        labels = contract(labels, "label")
-        edges = contract(contract(edges, "a"), "b").where(F.col("a") != F.col("b"))
-        edges = materialize(edges.distinct())
-    return _describe_groups(labels).toDF("query_id", "family_id", "family_size")
+def _contract(rows: DataFrame, column: str, merges: Measured) -> DataFrame:
+    """Replace the nodes in ``column`` by those that they are merged into."""
+    targets = merges.derive(merges.rows.withColumnRenamed("node", column))
+    moved = lookup_join(rows, targets, [column], "left", costly=True)
+    return with_columns(moved, **{column: f"coalesce(target, {column})"}).drop("target")
 
 
 def _describe_groups(labelled: DataFrame) -> DataFrame:
     """Each ``query_id`` with the lowest id and the size of the group that shares its ``label``."""
     stored = measure(labelled)
-    groups = stored.rows.groupBy("label").agg(
-        F.min("query_id").alias("lowest_id"), F.count("*").alias("size")
-    )
+    groups = summarize(stored.rows, ["label"], lowest_id="min(query_id)", size="count(*)")
     described = lookup_join(stored.rows, stored.derive(groups), ["label"])
     return described.select("query_id", "lowest_id", "size")
 
 
 def _weighted_members(matches: DataFrame) -> DataFrame:
-    """``query_id, msg_id, fanout, weight``, where one document stands for the ``weight``
-    documents that match the very same ``fanout`` queries, as told by a 128-bit digest."""
+    """``query_id, msg_id, fanout, weight``, without documents that add nothing new.
+
+    One document stands for the ``weight`` documents that match the very same ``fanout`` queries,
+    as told by a 128-bit digest.
+    """
     stored = measure(matches.select("query_id", "msg_id"))
-    digest = [F.bit_xor(F.xxhash64("query_id", F.lit(no))).alias(f"half{no}") for no in (0, 1)]
-    representatives = (
-        stored.rows.groupBy("msg_id")
-        .agg(F.count("*").alias("fanout"), *digest)
-        .groupBy("fanout", "half0", "half1")
-        .agg(F.min("msg_id").alias("msg_id"), F.count("*").alias("weight"))
-        .select("msg_id", "fanout", "weight")
-    )
-    return lookup_join(stored.rows, stored.derive(representatives), ["msg_id"])
+    digest = {f"half{no}": f"bit_xor(xxhash64(query_id, {no}))" for no in (0, 1)}
+    documents = summarize(stored.rows, ["msg_id"], fanout="count(*)", **digest)
+    chosen = summarize(documents, ["fanout", *digest], msg_id="min(msg_id)", weight="count(*)")
+    return lookup_join(stored.rows, stored.derive(chosen.drop(*digest)), ["msg_id"])
 
 
-def _propose_pairs(members: DataFrame) -> DataFrame:
+def _propose_pairs(members: Measured) -> DataFrame:
     """Pairs of queries that share a document early enough in both, the smaller query first.
 
     Documents of equal fanout are treated as one step of the order. That only adds proposals, and
     a query's window then holds a row per distinct fanout instead of one per match.
     """
-    size, remaining = F.col("size"), F.col("remaining")
-    per_query = Window.partitionBy("query_id")
+    step = ["query_id", "fanout"]
     early_steps = (
-        members.groupBy("query_id", "fanout")
-        .agg(F.sum("weight").alias("weight"))
-        .select(
-            "query_id",
-            "fanout",
-            F.sum("weight").over(per_query).alias("size"),
-            F.sum("weight").over(per_query.orderBy(F.desc("fanout"))).alias("remaining"),
+        summarize(members.rows, step, n="sum(weight)")
+        .selectExpr(
+            *step,
+            "sum(n) OVER (PARTITION BY query_id) AS size",
+            "sum(n) OVER (PARTITION BY query_id ORDER BY fanout DESC) AS remaining",
         )
-        .where((F.col("fanout") > 1) & (2 * remaining >= size))
+        .where("fanout > 1 AND 2 * remaining >= size")
+    )
+    joined = lookup_join(members.rows, members.derive(early_steps), step)
+    early = materialize(joined.select("msg_id", "query_id", "size", "remaining"))
+    as_small = early.where("3 * remaining >= 2 * size").toDF(
+        "msg_id", "small_id", "small_size", "small_remaining"
     )
-    early = measure(lookup_join(members, measure(early_steps), ["query_id", "fanout"]))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        chosen = rows.select("msg_id", "query_id", "size", "remaining")
-        return chosen.toDF("msg_id", f"{name}_id", f"{name}_size", f"{name}_remaining")
-
-    smaller = early.derive(side(early.rows.where(3 * remaining >= 2 * size), "small"))
-    both_sizes = F.col("small_size") + F.col("large_size")
     return (
-        lookup_join(side(early.rows, "large"), smaller, ["msg_id"])
-        .where(F.struct("small_size", "small_id") < F.struct("large_size", "large_id"))
-        .where(3 * F.least("small_remaining", "large_remaining") >= both_sizes)
-        .select("small_id", "large_id", "small_size", "large_size")
+        lookup_join(early, members.derive(as_small), ["msg_id"])
+        .where("small_size < size OR (small_size = size AND small_id < query_id)")
+        .where("3 * least(small_remaining, remaining) >= small_size + size")
+        .selectExpr("small_id", "query_id AS large_id", "small_size + size AS both_sizes")
         .distinct()
     )

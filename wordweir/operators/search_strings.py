@@ -7,15 +7,14 @@ by windows over the items of each ``string_no``. Strings outside a dialect give
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wordweir.functions.arrays import let
+from wordweir.frames import summarize, with_columns, with_computed
 from wordweir.functions.edits import MAX_EDITS
-from wordweir.functions.text import TOKEN, is_listed
+from wordweir.functions.sql import Sql, is_in, let, quote
+from wordweir.functions.text import TOKEN
 from wordweir.operators.clauses import NEVER, is_void, normalize_clause
 from wordweir.operators.compound import CLOSE, EVERYTHING, OPEN
-from wordweir.scaling.shaping import with_computed
 
 # The only field that documents have.
 TEXT_FIELD = "text"
@@ -30,7 +29,7 @@ _FLAT_BODIES = (
     rf"\[{_FLAT_WORD} TO {_FLAT_WORD}\]",
     rf"\{{{_FLAT_WORD} TO {_FLAT_WORD}\}}",
 )
-_FLAT_ITEM = rf" *+([+-]?+)({'|'.join(_FLAT_BODIES)})(?: ++|\z)"
+_FLAT_ITEM = rf" *+[+-]?+({'|'.join(_FLAT_BODIES)})(?: ++|\z)"
 
 _NESTED_ITEM = r" *+(?:(AND|OR)(?=[ (]) *+(?:(NOT)(?=[ (]) *+)?+)?+([()]|[^ ()]++) *+"
 
@@ -51,14 +50,40 @@ _FULL_ITEM = (
 _FULL_PARTS = ("joiner", "modifier", "field", "body", "low", "high", "tilde")
 _LAST_CHARACTER = "\U0010ffff"
 
+_NESTING = "CASE body WHEN '(' THEN 1 WHEN ')' THEN -1 ELSE 0 END"
+_IN_READING_ORDER = "OVER (PARTITION BY string_no ORDER BY pos)"
+# Among the items of one level, a closing parenthesis directly follows its opening one.
+_AMONG_SIBLINGS = "OVER (PARTITION BY string_no, level ORDER BY pos)"
+_DELIMITED_KINDS = f"""
+    WHEN body = '(' THEN '{OPEN}'
+    WHEN body = ')' THEN '{CLOSE}'
+    WHEN startswith(body, '"') THEN 'phrase'
+    WHEN startswith(body, '/') THEN 'regex'
+    WHEN left(body, 1) IN ('[', '{{') THEN 'range'"""
+
 
 def parse_flat(strings: DataFrame) -> DataFrame:
     """Add ``clauses`` for strings such as ``+word -"two words"~2 pre* /re/ word~1 [a TO b]``.
 
     ``clauses`` is null for every other ``query_text``.
     """
-    clauses = F.transform(_cut(F.col("query_text"), _FLAT_ITEM), _flat_clause)
-    return with_computed(strings, "clauses", clauses)
+    clause = let(
+        rf"""struct(
+            CASE sign WHEN '+' THEN 'must' WHEN '-' THEN 'must_not' ELSE 'should' END AS occur,
+            kind,
+            regexp_extract(body, r'(?<=^")[^"]+|(?<=^/)[^/]+|[^"/\[{{ ~]+', 0) AS operand,
+            if(kind = 'range', regexp_extract(body, r' ([^ ]+).\z', 1), NULL) AS upper_operand,
+            coalesce(try_cast(regexp_extract(body, r'~([0-9])\z', 1) AS int),
+                     CASE kind WHEN 'fuzzy' THEN {MAX_EDITS} WHEN 'phrase' THEN 0 END) AS distance,
+            if(kind = 'range', startswith(body, '['), NULL) AS inclusive)""",
+        sign="left(ltrim(item), 1)",
+        body=f"regexp_extract(item, {quote(_FLAT_ITEM)}, 1)",
+        kind=f"""CASE {_DELIMITED_KINDS}
+            WHEN contains(body, '~') THEN 'fuzzy'
+            WHEN rlike(body, '[*?]') THEN 'wildcard'
+            ELSE 'term' END""",
+    )
+    return with_computed(strings, clauses=f"transform({_cut(_FLAT_ITEM)}, item -> {clause})")
 
 
 def parse_nested(strings: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -67,21 +92,19 @@ def parse_nested(strings: DataFrame, stop_words: Collection[str]) -> DataFrame:
     One level of parentheses uses either OR or AND and AND NOT, and each word is a single token
     that is no stop word.
     """
-    body, joiner = F.col("body"), F.col("joiner")
-    items = _items(strings, _NESTED_ITEM, ("joiner", "modifier", "body"))
-    is_word = (
-        F.lower(body).rlike(rf"^{TOKEN}\z")
-        & ~is_listed(F.lower(body), stop_words)
-        & ~body.isin("AND", "OR", "NOT")
-    )
-    previous_joiner = F.lag(joiner, default="").over(_among_siblings())
-    is_valid = (body == ")") | (
-        ((body == "(") | is_word)
-        & (F.col("is_first") | ((joiner != "") & previous_joiner.isin("", joiner)))
-        & ((F.col("modifier") == "") | (joiner == "AND"))
+    one_token = quote(rf"^{TOKEN}\z")
+    is_word = f"""rlike(lower(body), {one_token}) AND NOT {is_in("lower(body)", stop_words)}
+                  AND body NOT IN ('AND', 'OR', 'NOT')"""
+    items = with_columns(
+        _items(strings, _NESTED_ITEM, ("joiner", "modifier", "body")),
+        is_valid=f"""body = ')' OR (
+            (body = '(' OR ({is_word}))
+            AND (modifier = '' OR joiner = 'AND')
+            AND (is_first OR (joiner <> '' AND lag(joiner) {_AMONG_SIBLINGS} IN ('', joiner))))""",
+        raw=f"""(occur, CASE {_DELIMITED_KINDS} ELSE 'term' END AS kind, body AS operand,
+                 '' AS upper_operand, 0 AS distance, true AS inclusive)""",
     )
-    clause = normalize_clause(_clause(F.lit("term"), body), stop_words)
-    return _collect_steps(items.withColumns({"clause": clause, "is_valid": is_valid}))
+    return _collect_steps(items, stop_words)
 
 
 def parse_full(strings: DataFrame, stop_words: Collection[str]) -> DataFrame:
@@ -90,127 +113,60 @@ def parse_full(strings: DataFrame, stop_words: Collection[str]) -> DataFrame:
     * Members are optional unless marked by ``+`` or next to ``AND`` or ``&&``. ``-``, ``!`` and
       ``NOT`` forbid them. Operators have no precedence; parentheses make groups.
     * A clause is a word, ``"phrase"~slack``, wildcard, ``/regex/``, ``word~edits``, a range with
-      any mix of brackets and ``*`` for an open end, or ``*:*`` for every document.
+      any mix of brackets and ``*`` for an open end, or ``*:*`` for every document. A fraction
+      after a fuzzy word is the share of its characters that must stay.
     * ``text:`` may precede a clause or group. Other fields exist in no document.
     * A backslash makes the next character literal. Boosts are accepted and change no match.
     """
-    body, field = F.col("body"), F.col("field")
-    scope = F.sum(F.when(field != "", _nesting()).otherwise(0)).over(_in_reading_order())
-    in_scope = Window.partitionBy("string_no", "scope").orderBy("pos")
-    inherited = F.last(F.when((body == "(") & (field != ""), field), True).over(in_scope)
-    own_or_inherited = F.coalesce(F.nullif(field, F.lit("")), inherited, F.lit(TEXT_FIELD))
-    items = (
-        _items(strings, _FULL_ITEM, _FULL_PARTS)
-        .withColumn("scope", scope)
-        .withColumn("field", _unescape(own_or_inherited))
+    scoped = with_columns(
+        _items(strings, _FULL_ITEM, _FULL_PARTS),
+        scope=f"sum(if(field = '', 0, {_NESTING})) {_IN_READING_ORDER}",
     )
-
-    def in_field(clause: Column) -> Column:
-        kind = F.when((field == "*") & (body == "*"), EVERYTHING).otherwise(NEVER)
-        elsewhere = clause.withField("kind", kind).withField("clause_id", kind)
-        return F.when((field == TEXT_FIELD) | is_void(clause), clause).otherwise(elsewhere)
-
-    clause = let(_full_clause(), lambda raw: normalize_clause(raw, stop_words, body.endswith("]")))
-    columns = {"clause": let(clause, in_field), "is_valid": F.lit(True)}
-    return _collect_steps(items.withColumns(columns))
-
-
-def _cut(text: Column, item: str) -> Column:
-    """The consecutive matches of ``item``, or null unless they make up the whole text."""
-    return let(
-        F.regexp_extract_all(text, F.lit(rf"\G{item}"), 0),
-        lambda items: F.when((F.size(items) > 0) & (F.array_join(items, "") == text), items),
+    inherited = """last(if(body = '(', nullif(field, ''), NULL), true)
+                   OVER (PARTITION BY string_no, scope ORDER BY pos)"""
+    items = with_columns(
+        scoped,
+        field=_unescape(f"coalesce(nullif(field, ''), {inherited}, '{TEXT_FIELD}')"),
+        inside="substr(body, 2, length(body) - 2)",
+        number="try_cast(substr(tilde, 2) AS decimal(15, 6))",
     )
-
-
-def _clause(kind: Column, operand: Column, **fields: Column) -> Column:
-    optional = {"upper_operand": "string", "distance": "int", "inclusive": "boolean"}
-    filled = (F.lit(fields.get(name)).cast(of).alias(name) for name, of in optional.items())
-    return F.struct(kind.alias("kind"), operand.alias("operand"), *filled)
-
-
-def _delimited_kind(body: Column) -> Column:
-    return (
-        F.when(body.startswith('"'), "phrase")
-        .when(body.startswith("/"), "regex")
-        .when(body.startswith("[") | body.startswith("{"), "range")
-    )
-
-
-def _flat_clause(item: Column) -> Column:
-    sign = F.regexp_extract(item, _FLAT_ITEM, 1)
-    occur = F.when(sign == "+", "must").when(sign == "-", "must_not").otherwise("should")
-
-    def clause(body: Column) -> Column:
-        kind = (
-            _delimited_kind(body)
-            .when(body.contains("~"), "fuzzy")
-            .when(body.rlike("[*?]"), "wildcard")
-            .otherwise("term")
-        )
-        digit = F.regexp_extract(body, r"~([0-9])\z", 1).try_cast("int")
-        default = F.when(kind == "fuzzy", MAX_EDITS).when(kind == "phrase", 0)
-        return _clause(
-            kind,
-            F.regexp_extract(body, r'(?<=^")[^"]+|(?<=^/)[^/]+|[^"/\[{ ~]+', 0),
-            upper_operand=F.when(kind == "range", F.regexp_extract(body, r" ([^ ]+).\z", 1)),
-            distance=F.coalesce(digit, default),
-            inclusive=F.when(kind == "range", body.startswith("[")),
-        ).withField("occur", occur)
-
-    return let(F.regexp_extract(item, _FLAT_ITEM, 2), clause)
-
-
-def _full_clause() -> Column:
-    body, tilde = F.col("body"), F.col("tilde")
-    inside = F.substr(body, F.lit(2), F.length(body) - 2)
-    has_wildcard = F.regexp_replace(body, r"(?s)\\.", "").rlike("[*?]")
-    # No token holds a literal star or question mark.
-    has_literal_wildcard = F.replace(body, F.lit("\\\\")).rlike(r"\\[*?]")
-    kind = (
-        _delimited_kind(body)
-        .when(has_wildcard, F.when(has_literal_wildcard, NEVER).otherwise("wildcard"))
-        .when(tilde != "", "fuzzy")
-        .otherwise("term")
+    # No token holds a literal star or question mark, so a wildcard with one never hits.
+    kind = rf"""CASE
+        WHEN field = '*' AND body = '*' THEN '{EVERYTHING}'
+        WHEN field <> '{TEXT_FIELD}' AND {_NESTING} = 0 THEN '{NEVER}'
+        {_DELIMITED_KINDS}
+        WHEN rlike(regexp_replace(body, r'(?s)\\.', ''), '[*?]')
+            THEN if(rlike(replace(body, r'\\'), r'\\[*?]'), '{NEVER}', 'wildcard')
+        WHEN tilde <> '' THEN 'fuzzy'
+        ELSE 'term' END"""
+    raw = f"""struct(
+        occur,
+        kind,
+        CASE kind WHEN 'phrase' THEN {_unescape("inside")} WHEN 'regex' THEN inside
+                  WHEN 'range' THEN {_bound("low", "")} ELSE {_unescape("body")} END AS operand,
+        {_bound("high", _LAST_CHARACTER)} AS upper_operand,
+        int(if(kind = 'fuzzy' AND number > 0 AND number < 1,
+               (1 - number) * length({_unescape("body")}), number)) AS distance,
+        startswith(body, '[') AS inclusive)"""
+    return _collect_steps(with_columns(items, raw=let(raw, kind=kind), is_valid="true"), stop_words)
+
+
+def _cut(item: str) -> Sql:
+    """The consecutive matches of ``item``, or null unless they make up all of ``query_text``."""
+    consecutive = quote(rf"\G{item}")
+    return let(
+        "if(size(items) > 0 AND array_join(items, '') = query_text, items, NULL)",
+        items=f"regexp_extract_all(query_text, {consecutive}, 0)",
     )
 
-    def bound(name: str, when_open: str) -> Column:
-        unquoted = F.regexp_replace(name, r'(?s)^"(.*)"\z', "$1")
-        return F.when(F.col(name) == "*", when_open).otherwise(_unescape(unquoted))
-
-    def clause(of: Column) -> Column:
-        number = F.substr(tilde, F.lit(2)).try_cast("decimal(15, 6)")
-        # A fraction after a fuzzy word is the share of its characters that must stay.
-        is_share = (of == "fuzzy") & (number > 0) & (number < 1)
-        return _clause(
-            of,
-            F.when(of == "phrase", _unescape(inside))
-            .when(of == "regex", inside)
-            .when(of == "range", bound("low", ""))
-            .otherwise(_unescape(body)),
-            upper_operand=bound("high", _LAST_CHARACTER),
-            distance=F.when(is_share, (1 - number) * F.length(_unescape(body))).otherwise(number),
-            inclusive=body.startswith("["),
-        )
 
-    return let(kind, clause)
+def _bound(text: Sql, when_open: str) -> Sql:
+    unquoted = rf"""regexp_replace({text}, r'(?s)^"(.*)"\z', '$1')"""
+    return f"if({text} = '*', {quote(when_open)}, {_unescape(unquoted)})"
 
 
-def _unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
-
-
-def _nesting() -> Column:
-    return F.when(F.col("body") == "(", 1).when(F.col("body") == ")", -1).otherwise(0)
-
-
-def _in_reading_order() -> Window:
-    return Window.partitionBy("string_no").orderBy("pos")
-
-
-def _among_siblings() -> Window:
-    """The items of one level, where a closing parenthesis directly follows its opening one."""
-    return Window.partitionBy("string_no", "level").orderBy("pos")
+def _unescape(text: Sql) -> Sql:
+    return rf"regexp_replace({text}, r'(?s)\\(.)', '$1')"
 
 
 def _items(strings: DataFrame, item: str, parts: tuple[str, ...]) -> DataFrame:
@@ -218,58 +174,45 @@ def _items(strings: DataFrame, item: str, parts: tuple[str, ...]) -> DataFrame:
 
     A closing parenthesis takes over what stood before its opening one.
     """
-    body, joiner, modifier = F.col("body"), F.col("joiner"), F.col("modifier")
     prefixes = parts[: parts.index("body")]
-    in_order, ands = _in_reading_order(), ("AND", "&&")
-    is_first = F.lag(body, default="(").over(in_order) == "("
-    depth = F.sum(_nesting()).over(in_order)
-    is_placed_well = (depth >= 0) & F.when(
-        body == ")", ~is_first & (F.concat(*prefixes) == "")
-    ).otherwise(~is_first | (joiner == ""))
-    occur = (
-        F.when(modifier.isin("-", "!", "NOT"), "must_not")
-        .when((modifier == "+") | joiner.isin(*ands) | F.col("before_and"), "must")
-        .otherwise("should")
+    cut = strings.selectExpr("string_no", f"posexplode({_cut(item)}) AS (pos, item)")
+    groups = (f"regexp_extract(item, {quote(item)}, {no}) AS {p}" for no, p in enumerate(parts, 1))
+    in_order = with_columns(
+        cut.selectExpr("string_no", "pos", *groups),
+        is_first=f"lag(body, 1, '(') {_IN_READING_ORDER} = '('",
+        level=f"sum({_NESTING}) {_IN_READING_ORDER} - int(body = '(')",
+        next_joiner=f"lead(joiner) {_IN_READING_ORDER}",
+    )
+    paired = with_columns(
+        in_order,
+        is_placed_well=f"""level >= 0 AND if(body = ')',
+            NOT is_first AND concat({", ".join(prefixes)}) = '', NOT is_first OR joiner = '')""",
+        **{part: f"if(body = ')', lag({part}) {_AMONG_SIBLINGS}, {part})" for part in prefixes},
     )
-    cut = F.posexplode(_cut(F.col("query_text"), item)).alias("pos", "item")
-    groups = (F.regexp_extract("item", item, no).alias(part) for no, part in enumerate(parts, 1))
-    from_opening = {
-        part: F.when(body == ")", F.lag(part).over(_among_siblings())).otherwise(F.col(part))
-        for part in prefixes
-    }
-    return (
-        strings.select("string_no", cut)
-        .select("string_no", "pos", *groups)
-        .select(
-            "*",
-            is_first.alias("is_first"),
-            is_placed_well.alias("is_placed_well"),
-            (depth - (body == "(").cast("int")).alias("level"),
-            F.lead(joiner, default="").over(in_order).isin(*ands).alias("before_and"),
-        )
-        .withColumns(from_opening)
-        .withColumn("occur", occur)
+    return with_columns(
+        paired,
+        occur="""CASE
+            WHEN modifier IN ('-', '!', 'NOT') THEN 'must_not'
+            WHEN modifier = '+' OR joiner IN ('AND', '&&') OR next_joiner IN ('AND', '&&')
+                THEN 'must'
+            ELSE 'should' END""",
     )
 
 
-def _collect_steps(items: DataFrame) -> DataFrame:
+def _collect_steps(items: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Gather each valid string's steps, leaving out void clauses and groups of nothing else."""
-    body, clause, counted = F.col("body"), F.col("clause"), F.col("clauses_so_far")
-    counts = (_nesting() == 0) & ~is_void(clause)
-    is_kept = (
-        F.when(body == "(", F.lead(counted).over(_among_siblings()) > counted)
-        .when(body == ")", F.lag(counted).over(_among_siblings()) < counted)
-        .otherwise(counts)
+    step = normalize_clause("raw", stop_words, "endswith(body, ']')", (OPEN, CLOSE, EVERYTHING))
+    counts = f"({_NESTING} = 0 AND NOT {is_void('step')})"
+    counted = with_columns(
+        with_columns(items, step=step), so_far=f"count_if({counts}) {_IN_READING_ORDER}"
     )
-    kind = F.when(body == "(", OPEN).when(body == ")", CLOSE).otherwise(clause.kind)
-    step = clause.withField("kind", kind).withField("occur", F.col("occur"))
-    kept = F.when(F.col("is_kept"), F.struct("pos", step.alias("step")))
-    is_valid = F.bool_and(F.col("is_valid") & F.col("is_placed_well")) & (F.sum(_nesting()) == 0)
-    return (
-        items.withColumn("clauses_so_far", F.count_if(counts).over(_in_reading_order()))
-        .withColumn("is_kept", is_kept)
-        .groupBy("string_no")
-        .agg(F.sort_array(F.collect_list(kept)).step.alias("steps"), is_valid.alias("is_valid"))
-        .where("is_valid")
-        .drop("is_valid")
+    is_kept = f"""CASE body WHEN '(' THEN lead(so_far) {_AMONG_SIBLINGS} > so_far
+                            WHEN ')' THEN lag(so_far) {_AMONG_SIBLINGS} < so_far
+                            ELSE {counts} END"""
+    gathered = summarize(
+        with_columns(counted, is_kept=is_kept),
+        ["string_no"],
+        steps="sort_array(collect_list(if(is_kept, (pos, step), NULL))).step",
+        is_valid=f"bool_and(is_valid AND is_placed_well) AND sum({_NESTING}) = 0",
     )
+    return gathered.where("is_valid").drop("is_valid")

@@ -1,8 +1,8 @@
 """What users do in the search box: submitting queries, following them and clearing."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wordweir.frames import summarize, with_columns, with_computed
 from wordweir.functions import payloads
 from wordweir.functions.clock import MINUTE, slot_no
 from wordweir.scaling.joins import lookup_join, measure
@@ -11,11 +11,8 @@ from wordweir.session import materialize
 
 # An event is an accepted subscribe, or a clear if it has no ``query_id``.
 EVENT_SCHEMA = "action_id bigint, user_id string, acted_at timestamp, query_id string"
-
-
-def action_order() -> Column:
-    """The order of a user's actions: by time, then by id."""
-    return F.struct("acted_at", "action_id")
+# A user's actions are ordered by time, then by id.
+ACTION_ORDER = "struct(acted_at, action_id)"
 
 
 def submissions(actions: DataFrame) -> DataFrame:
@@ -24,29 +21,26 @@ def submissions(actions: DataFrame) -> DataFrame:
     The terms are the lower-case pieces between single blanks, empty ones included, and all are
     required. ``accepted`` tells whether the message reached the topic.
     """
-    terms = F.split("query_text", " ")
-    return (
-        actions.where((F.col("action_kind") == "subscribe") & F.col("input_text").isNotNull())
-        .select("action_id", "user_id", "acted_at", "input_text", "published")
+    action = ["action_id", "user_id", "acted_at"]
+    typed = (
+        actions.where("action_kind = 'subscribe' AND input_text IS NOT NULL")
+        .selectExpr(*action, "lower(input_text) AS query_text", "published IS TRUE AS accepted")
         .distinct()
-        .withColumn("query_text", F.lower("input_text"))
-        .withColumn("payload", payloads.query_payload(terms))
-        .select(
-            "action_id",
-            "user_id",
-            "acted_at",
-            "query_text",
-            F.size(terms).alias("min_match"),
-            "payload",
-            payloads.message_id("payload").alias("query_id"),
-            F.col("published").eqNullSafe(True).alias("accepted"),
-        )
+        .selectExpr("*", "split(query_text, ' ') AS terms")
+    )
+    return with_computed(typed, payload=payloads.query_payload("terms")).selectExpr(
+        *action,
+        "query_text",
+        "size(terms) AS min_match",
+        "payload",
+        f"{payloads.message_id('payload')} AS query_id",
+        "accepted",
     )
 
 
 def clears(actions: DataFrame) -> DataFrame:
     """Each request to clear, once: ``action_id, user_id, acted_at``."""
-    requests = actions.where(F.col("action_kind") == "clear")
+    requests = actions.where("action_kind = 'clear'")
     return requests.select("action_id", "user_id", "acted_at").distinct()
 
 
@@ -59,29 +53,24 @@ def subscription_events(actions: DataFrame) -> DataFrame:
 
 def query_lookup(submitted: DataFrame) -> DataFrame:
     """Per accepted query: the text users typed, when it was first sent, and by how many."""
-    return (
-        submitted.where("accepted")
-        .groupBy("query_id", "query_text")
-        .agg(
-            F.min("acted_at").alias("first_submitted_at"),
-            F.count_distinct("user_id").alias("n_users"),
-        )
+    return summarize(
+        submitted.where("accepted"),
+        ["query_id", "query_text"],
+        first_submitted_at="min(acted_at)",
+        n_users="count(DISTINCT user_id)",
     )
 
 
-def last_clears(clear_requests: DataFrame) -> DataFrame:
-    """Per user who cleared: ``last_clear``, comparable with ``action_order``, and ``n_clears``."""
-    return clear_requests.groupBy("user_id").agg(
-        F.max(action_order()).alias("last_clear"), F.count("*").alias("n_clears")
-    )
+def last_clears(requests: DataFrame) -> DataFrame:
+    """Per user who cleared: ``last_clear``, comparable with ``ACTION_ORDER``, and ``n_clears``."""
+    return summarize(requests, ["user_id"], last_clear=f"max({ACTION_ORDER})", n_clears="count(*)")
 
 
-def since_last_clear(rows: DataFrame, clear_requests: DataFrame) -> DataFrame:
+def since_last_clear(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The actions from their user's last clear on; all of them for users who never cleared."""
-    cutoffs = measure(last_clears(clear_requests).drop("n_clears"))
-    last_clear = F.col("last_clear")
+    cutoffs = measure(last_clears(requests).drop("n_clears"))
     joined = lookup_join(rows, cutoffs, ["user_id"], "left", costly=True)
-    return joined.where(last_clear.isNull() | (action_order() >= last_clear)).select(*rows.columns)
+    return joined.where(f"({ACTION_ORDER} < last_clear) IS NOT TRUE").select(*rows.columns)
 
 
 def subscription_periods(events: DataFrame) -> DataFrame:
@@ -89,26 +78,24 @@ def subscription_periods(events: DataFrame) -> DataFrame:
 
     Subscribes to one query that share their next clear make one period, opened by the first.
     """
-    is_clear = F.col("query_id").isNull()
-    newest_first = [F.desc("acted_at"), F.desc("action_id")]
     ended = over_preceding(
         materialize(events),
         ["user_id"],
-        -slot_no(F.col("acted_at"), MINUTE),
-        newest_first,
-        next_clear=(F.min, F.when(is_clear, action_order())),
+        f"-{slot_no('acted_at', MINUTE)}",
+        ["acted_at DESC", "action_id DESC"],
+        next_clear=("min", f"if(query_id IS NULL, {ACTION_ORDER}, NULL)"),
+    )
+    periods = summarize(
+        ended.where("query_id IS NOT NULL"),
+        ["user_id", "query_id", "next_clear"],
+        opening=f"min({ACTION_ORDER})",
     )
-    return (
-        ended.where(~is_clear)
-        .groupBy("user_id", "query_id", "next_clear")
-        .agg(F.min(action_order()).alias("opening"))
-        .select(
-            "opening.action_id",
-            "user_id",
-            "query_id",
-            F.col("opening.acted_at").alias("started_at"),
-            F.col("next_clear.acted_at").alias("ended_at"),
-        )
+    return periods.selectExpr(
+        "opening.action_id",
+        "user_id",
+        "query_id",
+        "opening.acted_at AS started_at",
+        "next_clear.acted_at AS ended_at",
     )
 
 
@@ -118,23 +105,20 @@ def standing_events(events: DataFrame) -> DataFrame:
     Repeated subscribes stay, because a clear that comes late may fall between them.
     """
     stored = materialize(events.distinct())
-    return since_last_clear(stored, stored.where(F.col("query_id").isNull()))
+    return since_last_clear(stored, stored.where("query_id IS NULL"))
 
 
 def active_subscriptions(standing: DataFrame) -> DataFrame:
     """The subscriptions among ``standing_events``: ``user_id, query_id, started_at``."""
-    return (
-        standing.where(F.col("query_id").isNotNull())
-        .groupBy("user_id", "query_id")
-        .agg(F.min("acted_at").alias("started_at"))
-    )
+    subscribes = standing.where("query_id IS NOT NULL")
+    return summarize(subscribes, ["user_id", "query_id"], started_at="min(acted_at)")
 
 
 def with_subscriber_counts(subscriptions: DataFrame) -> DataFrame:
     """Add ``n_subscribers``, the number of rows with the same ``query_id``."""
-    stored = materialize(subscriptions)
-    counts = stored.groupBy("query_id").agg(F.count("*").alias("n_subscribers"))
-    return lookup_join(stored, measure(counts), ["query_id"])
+    stored = measure(subscriptions)
+    counts = summarize(stored.rows, ["query_id"], n_subscribers="count(*)")
+    return lookup_join(stored.rows, stored.derive(counts), ["query_id"])
 
 
 def query_history(actions: DataFrame) -> DataFrame:
@@ -143,23 +127,21 @@ def query_history(actions: DataFrame) -> DataFrame:
     ``entry_no`` counts all of them from 1, oldest first. Accepted ones also have their
     ``query_id`` and ``id_pos``, which counts those from 0, newest first.
     """
-    accepted = F.col("accepted")
     submitted = submissions(actions).drop("payload", "min_match")
-    entries = materialize(since_last_clear(submitted, clears(actions)))
-    totals = entries.groupBy("user_id").agg(F.count_if(accepted).alias("n_accepted"))
+    entries = measure(since_last_clear(submitted, clears(actions)))
+    totals = summarize(entries.rows, ["user_id"], n_accepted="count_if(accepted)")
     counted = over_preceding(
-        entries,
+        entries.rows,
         ["user_id"],
-        slot_no(F.col("acted_at"), MINUTE),
+        slot_no("acted_at", MINUTE),
         ["acted_at", "action_id"],
-        n_before=(F.sum, F.lit(1)),
-        n_accepted_before=(F.sum, accepted.cast("int")),
+        n_before=("sum", "1"),
+        n_accepted_before=("sum", "int(accepted)"),
     )
-    n_accepted_after = F.col("n_accepted") - F.col("n_accepted_before") - 1
-    return lookup_join(counted, measure(totals), ["user_id"], costly=True).select(
+    return lookup_join(counted, entries.derive(totals), ["user_id"], costly=True).selectExpr(
         "user_id",
-        (F.col("n_before") + 1).cast("int").alias("entry_no"),
+        "int(n_before + 1) AS entry_no",
         "query_text",
-        F.when(accepted, F.col("query_id")).alias("query_id"),
-        F.when(accepted, n_accepted_after).cast("int").alias("id_pos"),
+        "if(accepted, query_id, NULL) AS query_id",
+        "if(accepted, int(n_accepted - n_accepted_before - 1), NULL) AS id_pos",
     )

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from wordweir.frames import summarize, with_columns, with_computed
 from wordweir.functions import clock
+from wordweir.functions.sql import Sql, quote
 from wordweir.scaling.ordering import over_preceding
-from wordweir.scaling.shaping import with_computed
 from wordweir.session import materialize
 
 # Workers report their counter this often, as "(yyyy-MM-dd HH:mm:ss:SSS, worker, count)".
@@ -18,32 +18,29 @@ _READING = (
     r", (-?\d{1,10}), (\d{1,10})\)\z"
 )
 
-_SECONDS = READING_INTERVAL.total_seconds()
+_SECONDS = READING_INTERVAL // clock.SECOND
 _READINGS_PER_MINUTE = clock.MINUTE // READING_INTERVAL
 _READINGS_PER_DAY = clock.DAY // READING_INTERVAL
 # Percentiles are off by at most one part in this many of the entries.
 _PERCENTILE_ACCURACY = 10_000
 
 
-def route(source_name: Column) -> Column:
+def route(source_name: Sql) -> Sql:
     """``query``, ``document`` or ``ignored``, by the name of the component that sent a message."""
-    name = F.lower(source_name)
-    return (
-        F.when(name.contains("query"), "query")
-        .when(name.contains("document"), "document")
-        .otherwise("ignored")
-    )
+    return f"""CASE WHEN contains(lower({source_name}), 'query') THEN 'query'
+                    WHEN contains(lower({source_name}), 'document') THEN 'document'
+                    ELSE 'ignored' END"""
 
 
 def routed_entries(log: DataFrame, *columns: str) -> DataFrame:
     """Each log entry once: ``entry_id``, ``route`` and ``columns``."""
-    return log.select("entry_id", route(F.col("source_name")).alias("route"), *columns).distinct()
+    return log.selectExpr("entry_id", f"{route('source_name')} AS route", *columns).distinct()
 
 
 def count_handled(entries: DataFrame) -> DataFrame:
     """``n_handled`` per engine, worker and ``window_start`` for the windows that have entries."""
-    window_start = clock.slot_start(F.col("handled_at"), READING_INTERVAL).alias("window_start")
-    return entries.groupBy("engine", "worker_id", window_start).agg(F.count("*").alias("n_handled"))
+    window_start = f"{clock.slot_start('handled_at', READING_INTERVAL)} AS window_start"
+    return summarize(entries, ["engine", "worker_id", window_start], n_handled="count(*)")
 
 
 def readings(counts: DataFrame) -> DataFrame:
@@ -52,79 +49,70 @@ def readings(counts: DataFrame) -> DataFrame:
     The windows are generated day by day, so a long-lived worker is spread over many tasks.
     """
     worker = ["engine", "worker_id"]
-    slot = clock.slot_no(F.col("window_start"), READING_INTERVAL)
-    first, last, day_start = F.col("first"), F.col("last"), F.col("day_start")
+    slot = clock.slot_no("window_start", READING_INTERVAL)
+    day_end = f"least(day_start + {_READINGS_PER_DAY - 1}, last)"
     all_windows = (
-        counts.groupBy(*worker)
-        .agg(F.min(slot).alias("first"), F.max(slot).alias("last"))
-        .withColumn("day_start", F.explode(F.sequence(first, last, F.lit(_READINGS_PER_DAY))))
+        summarize(counts, worker, first=f"min({slot})", last=f"max({slot})")
+        .selectExpr("*", f"explode(sequence(first, last, {_READINGS_PER_DAY})) AS day_start")
         .repartition(*worker, "day_start")
-        .withColumn(
-            "slot", F.explode(F.sequence(day_start, F.least(day_start + _READINGS_PER_DAY - 1, last)))
-        )
-        .select(
-            *worker,
-            F.timestamp_micros(F.col("slot") * clock.micros(READING_INTERVAL)).alias("window_start"),
-            F.lit(0).alias("n_handled"),
-        )
+        .selectExpr(*worker, f"explode(sequence(day_start, {day_end})) AS slot")
+        .selectExpr(*worker, clock.start_of_slot_no("slot", READING_INTERVAL), "0")
     )
-    read_at = clock.utc_text(clock.shifted(F.col("window_start"), READING_INTERVAL))
-    return (
-        counts.unionByName(all_windows)
-        .groupBy(*worker, "window_start")
-        .agg(F.sum("n_handled").alias("n_handled"))
-        .withColumn("sample_text", F.format_string(_READING_FORMAT, read_at, "worker_id", "n_handled"))
+    window = [*worker, "window_start"]
+    both = counts.select(*window, "n_handled").union(all_windows)
+    read_at = clock.utc_text(clock.shifted("window_start", READING_INTERVAL))
+    return with_columns(
+        summarize(both, window, n_handled="sum(n_handled)"),
+        sample_text=f"format_string('{_READING_FORMAT}', {read_at}, worker_id, n_handled)",
     )
 
 
 def parse_samples(samples: DataFrame) -> DataFrame:
     """Add ``sampled_at``, ``worker_no`` and ``n_handled``, all null for a malformed reading."""
-    text, fields, sampled_at = F.col("sample_text"), F.col("_fields"), F.col("sampled_at")
-    split = F.split(F.regexp_replace(text, _READING, "$1T$2.$3Z $4 $5"), " ")
-    parsed = with_computed(samples, "_fields", F.when(text.rlike(_READING), split))
-    return parsed.withColumn("sampled_at", fields[0].try_cast("timestamp")).select(
-        *samples.columns,
-        sampled_at,
-        F.when(sampled_at.isNotNull(), fields[1].cast("bigint")).alias("worker_no"),
-        F.when(sampled_at.isNotNull(), fields[2].cast("bigint")).alias("n_handled"),
+    fields = f"split(regexp_replace(sample_text, {quote(_READING)}, '$1T$2.$3Z $4 $5'), ' ')"
+    parsed = with_computed(
+        samples,
+        _fields=f"if(rlike(sample_text, {quote(_READING)}), {fields}, NULL)",
+        sampled_at="try_cast(_fields[0] AS timestamp)",
     )
+    return with_columns(
+        parsed,
+        worker_no="if(sampled_at IS NULL, NULL, bigint(_fields[1]))",
+        n_handled="if(sampled_at IS NULL, NULL, bigint(_fields[2]))",
+    ).drop("_fields")
 
 
 def valid_samples(parsed: DataFrame) -> DataFrame:
     """The well-formed readings, each from the first time it was pushed."""
-    return (
-        parsed.where(F.col("sampled_at").isNotNull())
-        .groupBy("trial_id", "engine", "sample_text", "sampled_at", "worker_no", "n_handled")
-        .agg(
-            F.min("sample_id").alias("sample_id"),
-            F.min_by("n_queries", "sample_id").alias("n_queries"),
-        )
+    return summarize(
+        parsed.where("sampled_at IS NOT NULL"),
+        ["trial_id", "engine", "sample_text", "sampled_at", "worker_no", "n_handled"],
+        sample_id="min(sample_id)",
+        n_queries="min_by(n_queries, sample_id)",
     )
 
 
 def with_status(parsed: DataFrame) -> DataFrame:
     """Add ``status``: ``ok``, ``repeat`` or ``bad``."""
-    firsts = valid_samples(parsed).select("sample_id", F.lit("ok").alias("status"))
-    otherwise = F.when(F.col("sampled_at").isNull(), "bad").otherwise("repeat")
-    joined = parsed.join(firsts, "sample_id", "left")
-    return joined.withColumn("status", F.coalesce("status", otherwise))
+    stored = materialize(parsed)
+    firsts = valid_samples(stored).selectExpr("sample_id", "'ok' AS status")
+    joined = stored.join(firsts, "sample_id", "left")
+    return with_columns(joined, status="coalesce(status, if(sampled_at IS NULL, 'bad', 'repeat'))")
 
 
 def compare_engines(samples: DataFrame) -> DataFrame:
     """Messages per second and worker for each engine and size of query set."""
-    rate = F.col("n_handled") / _SECONDS
-    best = F.max("mean_rate").over(Window.partitionBy("n_queries"))
-    return (
-        samples.groupBy("engine", "n_queries")
-        .agg(
-            F.count_distinct("trial_id").alias("n_trials"),
-            F.count("*").alias("n_samples"),
-            F.count_if(F.col("n_handled") == 0).alias("n_idle"),
-            F.avg(rate).alias("mean_rate"),
-            F.max(rate).alias("max_rate"),
-        )
-        .withColumn("share_of_best", F.try_divide("mean_rate", best))
+    rates = summarize(
+        samples,
+        ["engine", "n_queries"],
+        n_trials="count(DISTINCT trial_id)",
+        n_samples="count(*)",
+        n_idle="count_if(n_handled = 0)",
+        mean_rate=f"avg(n_handled) / {_SECONDS}",
+        max_rate=f"max(n_handled) / {_SECONDS}",
     )
+    best = "max(mean_rate) OVER (PARTITION BY n_queries)"
+    return with_columns(rates, share_of_best=f"try_divide(mean_rate, {best})")
 
 
 def cluster_series(samples: DataFrame) -> DataFrame:
@@ -133,90 +121,90 @@ def cluster_series(samples: DataFrame) -> DataFrame:
     Each slot adds its count to itself and the five after it, so no trial is sorted in one task.
     """
     trial = ["trial_id", "engine"]
-    is_own = F.col("ahead") == 0
-    slot_micros = (F.col("slot") + F.col("ahead")) * clock.micros(READING_INTERVAL)
-    return (
-        samples.groupBy(*trial, clock.slot_no(F.col("sampled_at"), READING_INTERVAL).alias("slot"))
-        .agg(F.count_distinct("worker_no").alias("n_workers"), F.sum("n_handled").alias("n"))
-        .withColumn("ahead", F.explode(F.lit(list(range(_READINGS_PER_MINUTE)))))
-        .groupBy(*trial, F.timestamp_micros(slot_micros).alias("slot_start"))
-        .agg(
-            F.max(F.when(is_own, F.col("n_workers"))).alias("n_workers"),
-            (F.max(F.when(is_own, F.col("n"))) / _SECONDS).alias("rate"),
-            (F.sum("n") / clock.MINUTE.total_seconds()).alias("minute_rate"),
-        )
-        .where(F.col("n_workers").isNotNull())
+    slots = summarize(
+        samples,
+        [*trial, f"{clock.slot_no('sampled_at', READING_INTERVAL)} AS slot"],
+        n_workers="count(DISTINCT worker_no)",
+        n="sum(n_handled)",
     )
+    return summarize(
+        with_columns(slots, ahead=f"explode(sequence(0, {_READINGS_PER_MINUTE - 1}))"),
+        [*trial, f"{clock.start_of_slot_no('slot + ahead', READING_INTERVAL)} AS slot_start"],
+        n_workers="max(if(ahead = 0, n_workers, NULL))",
+        rate=f"max(if(ahead = 0, n, NULL)) / {_SECONDS}",
+        minute_rate=f"sum(n) / {_READINGS_PER_MINUTE * _SECONDS}",
+    ).where("n_workers IS NOT NULL")
 
 
 def worker_stalls(samples: DataFrame) -> DataFrame:
     """The gaps between a worker's readings in which at least one reading is missing."""
     worker = ["trial_id", "engine", "worker_no"]
-    start, end = F.col("stall_start"), F.col("stall_end")
-    moments = materialize(samples.select(*worker, F.col("sampled_at").alias("stall_end")))
     gaps = over_preceding(
-        moments, worker, clock.slot_no(end, clock.HOUR), [end], stall_start=(F.max, end)
+        materialize(samples.selectExpr(*worker, "sampled_at AS stall_end")),
+        worker,
+        clock.slot_no("stall_end", clock.HOUR),
+        ["stall_end"],
+        stall_start=("max", "stall_end"),
     )
-    n_missed = clock.elapsed(start, end, READING_INTERVAL) - 1
-    return gaps.where(n_missed > 0).select(*worker, start, end, n_missed.alias("n_missed"))
+    n_missed = f"{clock.elapsed('stall_start', 'stall_end', READING_INTERVAL)} - 1 AS n_missed"
+    return gaps.selectExpr(*worker, "stall_start", "stall_end", n_missed).where("n_missed > 0")
 
 
 def worker_balance(log: DataFrame) -> DataFrame:
     """Per run and worker: entries by route, and its documents relative to the run's mean."""
-    counts = {"n_documents": "document", "n_queries": "query", "n_ignored": "ignored"}
-    mean = F.avg("n_documents").over(Window.partitionBy("run_id", "engine"))
-    return (
-        routed_entries(log, "run_id", "engine", "worker_id")
-        .groupBy("run_id", "engine", "worker_id")
-        .agg(*(F.count_if(F.col("route") == to).alias(name) for name, to in counts.items()))
-        .withColumn("load_ratio", F.try_divide("n_documents", mean))
+    worker = ["run_id", "engine", "worker_id"]
+    loads = summarize(
+        routed_entries(log, *worker),
+        worker,
+        n_documents="count_if(route = 'document')",
+        n_queries="count_if(route = 'query')",
+        n_ignored="count_if(route = 'ignored')",
     )
+    mean = "avg(n_documents) OVER (PARTITION BY run_id, engine)"
+    return with_columns(loads, load_ratio=f"try_divide(n_documents, {mean})")
 
 
 def lag_percentiles(log: DataFrame, messages: DataFrame) -> DataFrame:
     """Per engine, how long documents waited for a worker: maximum, median and tail."""
     handled = routed_entries(log, "engine", "msg_id", "handled_at").where("route = 'document'")
     arrivals = messages.select("msg_id", "arrived_at").distinct()
-    lag = clock.elapsed(F.col("arrived_at"), F.col("handled_at"), clock.MILLISECOND)
-    shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    percentiles = F.percentile_approx(lag, list(shares.values()), _PERCENTILE_ACCURACY)
-    return (
-        handled.join(arrivals, "msg_id")
-        .groupBy("engine")
-        .agg(
-            F.count("*").alias("n_entries"),
-            F.max(lag).alias("max_lag_ms"),
-            *(percentiles[no].alias(name) for no, name in enumerate(shares)),
-        )
+    lag = clock.elapsed("arrived_at", "handled_at", clock.MILLISECOND)
+    percentiles = f"percentile_approx({lag}, array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY})"
+    return summarize(
+        handled.join(arrivals, "msg_id"),
+        ["engine"],
+        n_entries="count(*)",
+        max_lag_ms=f"max({lag})",
+        p50_ms=f"{percentiles}[0]",
+        p95_ms=f"{percentiles}[1]",
+        p99_ms=f"{percentiles}[2]",
     )
 
 
-def fit_scaling(samples: DataFrame, predict_at: int = 1_000_000) -> DataFrame:
+def fit_scaling(samples: DataFrame, predict_at: int) -> DataFrame:
     """Per engine, the power law between registered queries and speed, one point per trial.
 
     Least squares on the logarithms gives ``slope``, ``intercept`` and ``rmse``, and
     ``predicted_rate`` for ``predict_at`` queries. They are null without two sizes to compare.
     """
-    x, y = F.log("n_queries"), F.log("rate")
+    trials = summarize(
+        samples.where("n_queries > 0"),
+        ["trial_id", "engine", "n_queries"],
+        rate=f"avg(n_handled) / {_SECONDS}",
+    )
     points = materialize(
-        samples.where(F.col("n_queries") > 0)
-        .groupBy("trial_id", "engine", "n_queries")
-        .agg((F.avg("n_handled") / _SECONDS).alias("rate"))
-        .where(F.col("rate") > 0)
+        trials.where("rate > 0").selectExpr("engine", "ln(n_queries) AS x", "ln(rate) AS y")
     )
-    has_two_sizes = F.min("n_queries") < F.max("n_queries")
-    lines = points.groupBy("engine").agg(
-        F.when(has_two_sizes, F.regr_slope(y, x)).alias("slope"),
-        F.when(has_two_sizes, F.regr_intercept(y, x)).alias("intercept"),
+    lines = summarize(
+        points,
+        ["engine"],
+        n_points="count(*)",
+        slope="if(min(x) < max(x), regr_slope(y, x), NULL)",
+        intercept="if(min(x) < max(x), regr_intercept(y, x), NULL)",
     )
-
-    def fitted(log_size: Column) -> Column:
-        return F.col("intercept") + F.col("slope") * log_size
-
-    return (
-        points.join(lines, "engine")
-        .groupBy("engine", "slope", "intercept")
-        .agg(F.count("*").alias("n_points"), F.sqrt(F.avg((y - fitted(x)) ** 2)).alias("rmse"))
-        .select("engine", "n_points", "slope", "intercept", "rmse")
-        .withColumn("predicted_rate", F.exp(fitted(F.log(F.lit(predict_at)))))
+    return summarize(
+        points.join(lines, "engine"),
+        lines.columns,
+        rmse="sqrt(avg(pow(y - intercept - slope * x, 2)))",
+        predicted_rate=f"exp(intercept + slope * ln({predict_at}))",
     )

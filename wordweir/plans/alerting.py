@@ -1,12 +1,11 @@
 """Users: their queries and subscriptions, and the alerts that matches become for them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordweir.operators import alerts, subscriptions
-from wordweir.operators.matching import is_live, match_all_terms
+from wordweir.operators.matching import IS_LIVE, match_all_terms
 from wordweir.plans.inputs import Inputs
-from wordweir.session import materialize
+from wordweir.session import concurrently, materialize
 from wordweir.sources.topics import FolderTopic
 from wordweir.sources.user_store import UserStore
 from wordweir.streaming import delivery
@@ -24,7 +23,7 @@ def submit_user_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each channel back to the text users typed, and check that it reached the registry."""
     inputs = Inputs(spark, data_dir)
-    registered = inputs.registry().select("query_id", F.lit(True).alias("is_registered"))
+    registered = inputs.registry().selectExpr("query_id", "true AS is_registered")
     return _lookup(inputs).join(registered, "query_id", "left").fillna({"is_registered": False})
 
 
@@ -43,8 +42,8 @@ def stream_active_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame
     inputs = Inputs(spark, data_dir)
     keeper = delivery.SubscriptionKeeper(spark, inputs.output)
     keeper.run(inputs.stream("user_actions"), checkpoint=inputs.checkpoint)
-    return subscriptions.with_subscriber_counts(keeper.active()).select(
-        "user_id", "query_id", F.col("started_at").alias("since"), "n_subscribers"
+    return subscriptions.with_subscriber_counts(keeper.active()).selectExpr(
+        "user_id", "query_id", "started_at AS since", "n_subscribers"
     )
 
 
@@ -58,15 +57,15 @@ def highlight_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the user's query words in the text of each published match."""
     inputs = Inputs(spark, data_dir)
     lookup = materialize(_lookup(inputs).select("query_id", "query_text"))
-    marked = alerts.highlight(inputs.matches("text", among=lookup).where(is_live()), lookup)
+    marked = alerts.highlight(inputs.matches("text", among=lookup).where(IS_LIVE), lookup)
     return marked.select("query_id", "msg_id", "html", "n_marks")
 
 
 def fetch_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's inbox page: their newest highlighted alerts since the last clear."""
     inputs = Inputs(spark, data_dir)
-    periods = materialize(_periods(inputs).where(F.col("ended_at").isNull()))
-    matches = inputs.matches("text", among=periods).where(is_live())
+    periods = materialize(_periods(inputs).where("ended_at IS NULL"))
+    matches = inputs.matches("text", among=periods).where(IS_LIVE)
     pages = alerts.inbox_pages(alerts.route_alerts(matches, periods))
     return alerts.highlight(pages, _lookup(inputs)).select(
         "user_id", "inbox_pos", "query_id", "msg_id", "alerted_at", "html"
@@ -77,25 +76,28 @@ def clear_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the users' submissions and alerts, apply their clears and report what went."""
     inputs = Inputs(spark, data_dir)
     store = UserStore(spark, inputs.output)
-    store.submit(materialize(_submissions(inputs)), 0)
-    store.alerts.upsert(_alerts(inputs), 0)
+    concurrently(
+        spark,
+        lambda: store.submit(materialize(_submissions(inputs)), 0),
+        lambda: store.alerts.upsert(_alerts(inputs), 0),
+    )
     return store.clear(subscriptions.clears(inputs.read("user_actions")), 1)
 
 
 def document_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: the first query it matches, and the channels and users it reaches."""
     inputs = Inputs(spark, data_dir)
-    documents = inputs.tokenized("arrived_at")
+    documents = materialize(inputs.tokenized("arrived_at"))
     matches = match_all_terms(
         documents, inputs.registry("registered_at"), inputs.analyzer_stop_words, ["arrived_at"]
     )
-    return alerts.document_fanout(documents, matches.where(is_live()), _periods(inputs))
+    return alerts.document_fanout(documents, matches.where(IS_LIVE), _periods(inputs))
 
 
 def orphan_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels on which matches were published while nobody was subscribed."""
     inputs = Inputs(spark, data_dir)
-    return alerts.orphan_channels(inputs.matches().where(is_live()), _periods(inputs))
+    return alerts.orphan_channels(inputs.matches().where(IS_LIVE), _periods(inputs))
 
 
 def user_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,7 @@ def time_to_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each subscription waits for its first alert, or whether the user gives up."""
     inputs = Inputs(spark, data_dir)
     periods = materialize(_periods(inputs))
-    return alerts.time_to_first_alert(inputs.matches(among=periods).where(is_live()), periods)
+    return alerts.time_to_first_alert(inputs.matches(among=periods).where(IS_LIVE), periods)
 
 
 def stream_deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,4 +155,4 @@ def _periods(inputs: Inputs) -> DataFrame:
 
 def _alerts(inputs: Inputs) -> DataFrame:
     periods = materialize(_periods(inputs))
-    return alerts.route_alerts(inputs.matches(among=periods).where(is_live()), periods)
+    return alerts.route_alerts(inputs.matches(among=periods).where(IS_LIVE), periods)

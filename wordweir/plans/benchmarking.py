@@ -1,7 +1,6 @@
 """The search workers' throughput: recording it, checking the readings and comparing engines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordweir.operators import throughput
 from wordweir.plans.inputs import Inputs
@@ -14,10 +13,9 @@ from wordweir.streaming.counters import ThroughputRecorder
 def route_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the workers' mixed input into queries, documents and the rest, a folder for each."""
     inputs = Inputs(spark, data_dir)
-    routed = BatchTable(
-        spark, inputs.output, "entry_id bigint, route string, msg_id bigint", partition_by=("route",)
-    )
-    return routed.append(throughput.routed_entries(inputs.read("worker_log"), "msg_id"))
+    schema = "entry_id bigint, route string, msg_id bigint"
+    routed = BatchTable(spark, inputs.output, schema, partitionBy="route")
+    return routed.append_and_read(throughput.routed_entries(inputs.read("worker_log"), "msg_id"))
 
 
 def stream_record_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +38,7 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_throughput_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw counter reading as time, worker and count, flagged if malformed or repeated."""
-    flagged = throughput.with_status(materialize(_parsed(Inputs(spark, data_dir))))
+    flagged = throughput.with_status(_parsed(Inputs(spark, data_dir)))
     return flagged.select("sample_id", "status", "sampled_at", "worker_no", "n_handled")
 
 
@@ -49,7 +47,7 @@ def compare_engine_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     parsed = materialize(_parsed(inputs))
     malformed = BatchTable(spark, f"{inputs.output}/malformed", SCHEMAS["throughput_samples"])
-    malformed.append(parsed.where(F.col("sampled_at").isNull()))
+    malformed.append(parsed.where("sampled_at IS NULL"))
     return throughput.compare_engines(throughput.valid_samples(parsed))
 
 

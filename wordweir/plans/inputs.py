@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wordweir.operators import documents, mining, queries
 from wordweir.operators.matching import match_all_terms
-from wordweir.session import materialize, new_workspace
+from wordweir.session import new_workspace
 from wordweir.sources.tables import Tables
 
 
@@ -15,7 +15,7 @@ class Inputs(Tables):
 
     @cached_property
     def workspace(self) -> str:
-        return new_workspace(self.spark, "wordweir")
+        return new_workspace(self.spark)
 
     @property
     def output(self) -> str:
@@ -40,12 +40,12 @@ class Inputs(Tables):
     def tokenized(self, *columns: str) -> DataFrame:
         """The documents ready for term matching: ``msg_id``, ``tokens`` and ``columns``."""
         parsed = self.documents(*(name for name in columns if name != "text"))
-        return documents.for_term_matching(parsed, "msg_id", *columns)
+        return documents.tokenized(parsed, "msg_id", *columns)
 
     def sequenced(self, *columns: str) -> DataFrame:
         """The documents ready for clause matching, with ``sequence`` too."""
-        analyzed = documents.with_sequence(self.documents(*columns), self.analyzer_stop_words)
-        return materialize(analyzed.drop("text"))
+        parsed = self.documents(*columns)
+        return documents.sequenced(parsed, self.analyzer_stop_words, "msg_id", *columns)
 
     def registry(self, *columns: str) -> DataFrame:
         """The registered queries: ``query_id``, ``terms`` and ``columns``."""

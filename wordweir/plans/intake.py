@@ -1,12 +1,11 @@
 """Getting messages in and out: captures, topics, parsing and text analysis."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wordweir.frames import with_columns
 from wordweir.functions import word_break
 from wordweir.operators import documents, estimates, records
 from wordweir.plans.inputs import Inputs
-from wordweir.session import materialize
 from wordweir.sources import file_jobs
 from wordweir.sources.topics import FolderTopic
 from wordweir.streaming.counters import CopyCounter
@@ -16,9 +15,7 @@ from wordweir.streaming.feeds import FeedHarvester, TopicDump
 def read_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the usable posts of the captures from malformed lines and lines without a text."""
     inputs = Inputs(spark, data_dir)
-    classified = materialize(inputs.feed().drop("line_text"))
-    file_jobs.report_malformed(classified, inputs.output)
-    return classified
+    return file_jobs.read_posts(inputs.read_texts("feed_lines"), inputs.output)
 
 
 def harvest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +37,7 @@ def publish_file_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every captured line into the document topic, chunk by chunk, and read it back."""
     inputs = Inputs(spark, data_dir)
     topic = FolderTopic(spark, f"{inputs.output}/documents")
-    lines = inputs.read("feed_lines").withColumn("payload", records.as_payload("line_text"))
+    lines = with_columns(inputs.read("feed_lines"), payload=records.as_payload("line_text"))
     topic.publish(lines, load_id="feed_lines")
     return topic.read().select(
         "line_id", "file_name", "chunk_no", "topic", "partition_no", "msg_offset", "payload"
@@ -59,7 +56,7 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every partition of both topics for lost, redelivered and out-of-order records."""
     inputs = Inputs(spark, data_dir)
     first, second = (
-        inputs.read(name).withColumn("source_table", F.lit(name))
+        with_columns(inputs.read(name), source_table=f"'{name}'")
         for name in ("document_messages", "query_messages")
     )
     return records.audit_offsets(first.union(second), "source_table")
@@ -91,7 +88,7 @@ def analyze_full_word_break(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = documents.analyze(
         inputs.documents(), inputs.analyzer_stop_words, word_break.break_words
     )
-    return tokens.withColumn("token_type", word_break.token_type(F.col("token")))
+    return with_columns(tokens, token_type=word_break.token_type("token"))
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:

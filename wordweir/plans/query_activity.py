@@ -1,11 +1,11 @@
 """How the registered queries fare: their hits, their cost, their reach and their outlook."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordweir.operators import documents, estimates, forecast, matching, query_reports, records
+from wordweir.operators.presearch import stage
 from wordweir.plans.inputs import Inputs
-from wordweir.session import materialize
+from wordweir.session import concurrently, materialize
 from wordweir.streaming.counters import HourlyMatchCounter
 
 SAMPLE_ONE_IN = 10
@@ -15,28 +15,27 @@ def presearch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query: how many documents its anchors propose, and how many of them really match."""
     inputs = Inputs(spark, data_dir)
     return query_reports.presearch_yield(
-        inputs.tokenized(), materialize(inputs.registry()), inputs.analyzer_stop_words
+        inputs.tokenized(), inputs.registry(), inputs.analyzer_stop_words
     )
 
 
 def compare_match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query: how its results differ between the all-terms and the minimum-match rule."""
     inputs = Inputs(spark, data_dir)
-    tokenized, registry = inputs.tokenized(), materialize(inputs.registry("min_match"))
-    return query_reports.compare_rules(
-        registry,
-        matching.match_all_terms(tokenized, registry, inputs.analyzer_stop_words),
-        matching.match_min_terms(tokenized, registry),
+    tokenized, registry = stage(inputs.tokenized(), inputs.registry("min_match"))
+    by_all_terms, by_min_terms = concurrently(
+        spark,
+        lambda: matching.match_all_terms(tokenized, registry.rows, inputs.analyzer_stop_words),
+        lambda: matching.match_min_terms(tokenized, registry.rows),
     )
+    return query_reports.compare_rules(registry.rows, by_all_terms, by_min_terms)
 
 
 def silent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queries that never fired, each with the reason."""
     inputs = Inputs(spark, data_dir)
     return query_reports.silent_queries(
-        inputs.tokenized("arrived_at"),
-        materialize(inputs.registry("registered_at")),
-        inputs.analyzer_stop_words,
+        inputs.tokenized("arrived_at"), inputs.registry("registered_at"), inputs.analyzer_stop_words
     )
 
 
@@ -50,25 +49,25 @@ def stream_hourly_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_query_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many accounts posted each query's matches: wide interest, or one noisy one."""
     matches = Inputs(spark, data_dir).matches("msg_key")
-    return estimates.query_reach(matches.where(matching.is_live()))
+    return estimates.query_reach(matches.where(matching.IS_LIVE))
 
 
 def estimate_query_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each query's matches from a tenth of the documents, to spot floods cheaply."""
     inputs = Inputs(spark, data_dir)
     drawn = documents.sample_by_key(inputs.read_texts("document_messages"), "msg_id", SAMPLE_ONE_IN)
-    sample = documents.for_term_matching(documents.parse_documents(drawn), "msg_id")
+    sample = documents.tokenized(documents.parse_documents(drawn), "msg_id")
     registry = materialize(inputs.registry())
     matches = matching.match_all_terms(sample, registry, inputs.analyzer_stop_words)
     return query_reports.per_query(
-        registry.select("query_id"), matches, n_estimate=F.count("*") * SAMPLE_ONE_IN
+        registry.select("query_id"), matches, n_estimate=f"count(*) * {SAMPLE_ONE_IN}"
     )
 
 
 def forecast_query_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each query's matches in the last six hours from the traffic before them."""
     inputs = Inputs(spark, data_dir)
-    tokenized, forms = inputs.tokenized("arrived_at"), materialize(inputs.forms())
-    matches = matching.FormIndex(forms, tokenized).matches(["arrived_at"])
-    cut = records.time_before_latest(tokenized, forecast.HORIZON)
-    return forecast.forecast_hits(forms.select("query_id"), tokenized, matches, cut)
+    index = matching.FormIndex(inputs.forms(), inputs.tokenized("arrived_at"))
+    queries, matches = index.queries().select("query_id"), index.matches(["arrived_at"])
+    cut = records.time_before_latest(index.documents, forecast.HORIZON)
+    return forecast.forecast_hits(queries, index.documents, matches, cut)

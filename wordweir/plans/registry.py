@@ -1,9 +1,8 @@
-"""The query side: validating, registering, compiling and indexing queries, and their redundancy."""
+"""Validating, registering, compiling and indexing queries, and finding redundant ones."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wordweir.operators import presearch, queries, redundancy
+from wordweir.operators import documents, presearch, queries, redundancy
 from wordweir.operators.matching import FormIndex
 from wordweir.plans.inputs import Inputs
 from wordweir.session import materialize
@@ -17,7 +16,7 @@ def parse_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     records = inputs.read("query_messages").select("msg_id", "arrived_at", "payload").distinct()
     parsed = materialize(queries.parse_queries(records))
     quarantine = BatchTable(spark, f"{inputs.output}/quarantine", QUARANTINE_SCHEMA)
-    quarantine.append(parsed.where(F.col("status") != "ok"))
+    quarantine.append(parsed.where("status <> 'ok'"))
     return parsed.select("msg_id", "query_id", "status", "terms", "min_match")
 
 
@@ -38,10 +37,12 @@ def compile_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_anchor_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each query's most selective clause, and write the lookup table of their tokens."""
     inputs = Inputs(spark, data_dir)
-    clauses = queries.compile_clauses(inputs.registry(), inputs.analyzer_stop_words)
-    anchors = materialize(presearch.select_anchor_clauses(clauses, inputs.tokenized()))
+    anchored = presearch.with_anchor_clauses(
+        inputs.tokenized(), inputs.registry(), inputs.analyzer_stop_words
+    )
+    anchors = materialize(anchored.selectExpr("query_id", "inline(anchor_clauses)"))
     lookup = ReplacedTable(spark, inputs.output, "token string, query_id string, clause_no int")
-    lookup.replace(anchors.withColumn("token", F.explode("tokens")).sortWithinPartitions("token"))
+    lookup.replace(documents.postings(anchors, "*").sortWithinPartitions("token"))
     return anchors.select("query_id", "clause_no", "occur", "weight")
 
 

@@ -3,9 +3,8 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wordweir.functions.text import token_set
+from wordweir.frames import summarize
 from wordweir.operators import matching, query_reports
 from wordweir.plans.inputs import Inputs
 from wordweir.sources import file_jobs
@@ -21,23 +20,21 @@ def match_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     ``is_live`` marks the matches that the service would publish: those whose query came first.
     """
     matches = Inputs(spark, data_dir).matches()
-    return matches.select("query_id", "msg_id", matching.is_live().alias("is_live"))
+    return matches.selectExpr("query_id", "msg_id", f"{matching.IS_LIVE} AS is_live")
 
 
 def match_min_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match all documents against all queries, each needing its minimum number of raw terms."""
     inputs = Inputs(spark, data_dir)
-    matches = matching.match_min_terms(
-        inputs.tokenized("arrived_at"), inputs.registry("min_match", "registered_at"), ["arrived_at"]
-    )
-    return matches.select("query_id", "msg_id", "n_hits", matching.is_live().alias("is_live"))
+    registry = inputs.registry("min_match", "registered_at")
+    matches = matching.match_min_terms(inputs.tokenized("arrived_at"), registry, ["arrived_at"])
+    return matches.selectExpr("query_id", "msg_id", "n_hits", f"{matching.IS_LIVE} AS is_live")
 
 
 def match_any_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the documents against the standing phrases, any one word being enough."""
     inputs = Inputs(spark, data_dir)
-    documents = inputs.documents().withColumn("tokens", token_set(F.col("text")))
-    return matching.match_any_word(documents, inputs.read("watch_phrases"))
+    return matching.match_any_word(inputs.tokenized(), inputs.read("watch_phrases"))
 
 
 def percolate_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +83,8 @@ def replay_file_through_search(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = replay.replay_through_search(
         lines, inputs.registry(), inputs.analyzer_stop_words, inputs.workspace, batch_size
     )
-    return matches.groupBy("query_id").agg(
-        F.count("*").alias("n_matches"), F.count_distinct("file_name").alias("n_files")
+    return summarize(
+        matches, ["query_id"], n_matches="count(*)", n_files="count(DISTINCT file_name)"
     )
 
 

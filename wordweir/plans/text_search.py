@@ -1,7 +1,6 @@
 """The stored collection of text lines: loading, indexing and ranked search."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordweir.operators import ranking
 from wordweir.plans.inputs import Inputs
@@ -13,7 +12,7 @@ def load_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the collection from the first text file, append the others and read it back."""
     inputs = Inputs(spark, data_dir)
     lines = inputs.read("text_lines")
-    is_first_file = F.col("file_name") == lines.agg(F.min("file_name")).first()[0]
+    is_first_file = lines.file_name == lines.selectExpr("min(file_name)").first()[0]
     collection = Collection(spark, inputs.output)
     collection.append(lines.where(is_first_file))
     collection.append(lines.where(~is_first_file))
@@ -22,7 +21,7 @@ def load_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the text files and report the size of the collection."""
-    return load_text_index(spark, data_dir).agg(F.count("*").alias("n_documents"))
+    return load_text_index(spark, data_dir).selectExpr("count(*) AS n_documents")
 
 
 def build_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:

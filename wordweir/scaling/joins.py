@@ -1,12 +1,15 @@
 """Joins that broadcast a side only after measuring it, and split hot keys otherwise."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wordweir.session import materialize
+from wordweir.frames import summarize
+from wordweir.functions.sql import Sql
+from wordweir.session import materialize, observing
 
 BROADCAST_BYTES = "spark.wordweir.maxBroadcastBytes"
 ROWS_PER_SALT = "spark.wordweir.rowsPerSalt"
@@ -24,6 +27,7 @@ class Measured:
 
     rows: DataFrame
     is_small: bool
+    facts: dict[str, Any] = field(default_factory=dict)
 
     def derive(self, rows: DataFrame) -> "Measured":
         """Pass the verdict on to a table that is at most a small multiple of this one in size."""
@@ -34,13 +38,17 @@ class Measured:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
-def measure(rows: DataFrame) -> Measured:
-    """Compute ``rows`` once and compare their actual size with the broadcast limit."""
-    stored = materialize(rows)
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return Measured(stored, False)
-    size = stored.agg(F.sum(sum(map(_bytes, stored.schema.fields)))).first()[0] or 0
-    return Measured(stored, size <= _setting(rows.sparkSession, BROADCAST_BYTES))
+def measure(rows: DataFrame, /, **facts: Sql) -> Measured:
+    """Compute ``rows`` once and compare their actual size with the broadcast limit.
+
+    ``facts`` are further aggregates of bounded size to take in the same pass.
+    """
+    spark = rows.sparkSession
+    size = f"coalesce(sum({' + '.join(map(_bytes, rows.schema))}), 0)"
+    stored, found = observing(materialize, rows, n_bytes=size, **facts)
+    is_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    is_small = is_allowed and found["n_bytes"] <= _setting(spark, BROADCAST_BYTES)
+    return Measured(stored, is_small, found)
 
 
 def lookup_join(
@@ -64,10 +72,10 @@ def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "in
     slices = F.broadcast(_hot_key_slices(left, right if how == "inner" else right.limit(0), on))
 
     def salt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(slices, on, "left").select(
+        return rows.join(slices, on, "left").selectExpr(
             *rows.columns,
-            F.coalesce(F.pmod(F.hash(*rows.columns), F.col(own)), F.lit(0)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other) - 1, F.lit(0)))).alias(other),
+            f"coalesce(pmod(xxhash64({', '.join(rows.columns)}), {own}), 0) AS {own}",
+            f"explode(sequence(0, coalesce({other} - 1, 0))) AS {other}",
         )
 
     salts = ["_left", "_right"]
@@ -81,34 +89,28 @@ def _hot_key_slices(left: DataFrame, right: DataFrame, on: list[str]) -> DataFra
     per_slice = _setting(spark, ROWS_PER_SALT)
     counted = min(per_slice, _COUNTED_PER_SLICE)
     most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def slices(side: str) -> Column:
-        needed = F.greatest(F.ceil(F.col(side) / counted), F.lit(1))
-        return F.least(needed, F.lit(most)).cast("int").alias(side)
-
-    heaviest = F.greatest("_left", "_right")
+    keys = left.selectExpr(*on, "true AS _is_left").union(right.selectExpr(*on, "false"))
+    sizes = summarize(
+        keys.sample(counted / per_slice, seed=0),
+        on,
+        _left=f"greatest(ceil(count_if(_is_left) / {counted}), 1)",
+        _right=f"greatest(ceil(count_if(NOT _is_left) / {counted}), 1)",
+    )
     return materialize(
-        left.select(*on, F.lit(1).alias("_left"), F.lit(0).alias("_right"))
-        .union(right.select(*on, F.lit(0), F.lit(1)))
-        .sample(counted / per_slice, seed=0)
-        .groupBy(*on)
-        .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
-        .where(heaviest > counted)
-        .orderBy(heaviest.desc())
+        sizes.where("_left + _right > 2")
+        .orderBy(F.expr("-greatest(_left, _right)"))
         .limit(_MAX_SPLIT_KEYS)
-        .select(*on, slices("_left"), slices("_right"))
+        .selectExpr(*on, f"least(_left, {most}) AS _left", f"least(_right, {most}) AS _right")
     )
 
 
-def _bytes(field: T.StructField) -> Column:
+def _bytes(column: T.StructField) -> Sql:
     """About what one value takes in a row: a slot, plus text, plus offsets if it is nested."""
-    if isinstance(field.dataType, T.StringType):
-        factor = 1
-    elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
-        factor = 3
-    else:
-        return F.lit(8)
-    return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) * factor + 8
+    if isinstance(column.dataType, T.StringType):
+        return f"8 + coalesce(octet_length({column.name}), 0)"
+    if isinstance(column.dataType, T.ArrayType | T.MapType | T.StructType):
+        return f"8 + 3 * coalesce(octet_length(string({column.name})), 0)"
+    return "8"
 
 
 def _setting(spark: SparkSession, name: str) -> int:

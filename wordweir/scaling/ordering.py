@@ -1,94 +1,90 @@
-"""Running totals, ranks and top-k without sorting a whole group in one task."""
+"""Running totals, ranks and top-k without sorting a whole group in one task.
+
+An order is a list of SQL expressions, each of which may end in ``DESC``.
+"""
 
-from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordweir.frames import summarize, with_columns
+from wordweir.functions.sql import Sql
 from wordweir.session import materialize
 
-Order = list[Column | str]
-
 # Up to this many rows, the best of every partition are merged by a single task.
 _MAX_MERGED_TOP = 1_000
 # ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
-_COMBINE = {
-    F.sum: lambda a, b: F.coalesce(a + b, a, b, F.lit(0)),
-    F.min: F.least,
-    F.max: F.greatest,
+_COMBINED = {
+    "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    "min": "least({}, {})",
+    "max": "greatest({}, {})",
 }
 
 
 def over_preceding(
-    rows: DataFrame,
-    keys: list[str],
-    block: Column,
-    order: Order,
-    **totals: tuple[Callable[[Column], Column], Column],
+    rows: DataFrame, keys: list[str], block: Sql, order: list[Sql], /, **totals: tuple[str, Sql]
 ) -> DataFrame:
-    """Add to each row the ``F.sum``, ``F.min`` or ``F.max`` of a value over the rows before it.
+    """Add to each row the ``sum``, ``min`` or ``max`` of a value over the rows before it.
 
     The rows of a key are ordered by ``block`` and then by ``order``; keys and blocks must not be
     null. Each block is sorted by itself, and only one summary row per block is ordered per key,
     so a hot key is spread over as many tasks as it has blocks. Without earlier rows a sum is 0
-    and the others are null.
+    and the others are null. ``rows`` are read twice.
     """
-    blocked = rows.withColumn("_block", block)
-    earlier = (Window.unboundedPreceding, -1)
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(*earlier)
-    across_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(*earlier)
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-        .select(
-            *keys,
-            "_block",
-            *(
-                total(F.col(name)).over(across_blocks).alias(f"_carried_{name}")
-                for name, (total, _) in totals.items()
-            ),
-        )
-    )
-    return blocked.join(carried.hint("merge"), [*keys, "_block"]).select(
-        *rows.columns,
-        *(
-            _COMBINE[total](total(value).over(in_block), F.col(f"_carried_{name}")).alias(name)
-            for name, (total, value) in totals.items()
-        ),
-    )
 
+    def earlier(partition: list[str], by: list[Sql]) -> Sql:
+        return f"""OVER (PARTITION BY {", ".join(partition)} ORDER BY {", ".join(by)}
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    per_block = [*keys, "_block"]
+    in_block, carried, combined = {}, [], []
+    for name, (total, value) in totals.items():
+        in_block[name] = f"{total}({value})"
+        carried.append(f"{total}({name}) {earlier(keys, ['_block'])} AS _carried_{name}")
+        own = f"{in_block[name]} {earlier(per_block, order)}"
+        combined.append(_COMBINED[total].format(own, f"_carried_{name}") + f" AS {name}")
+
+    blocked = with_columns(rows, _block=block)
+    summaries = summarize(blocked, per_block, **in_block).selectExpr(*per_block, *carried)
+    return blocked.join(summaries.hint("merge"), per_block).selectExpr(*rows.columns, *combined)
+
+
+def number_rows(rows: DataFrame, order: list[Sql], name: str) -> DataFrame:
     """Number all rows from 1 by a distributed sort; only one count per partition is collected."""
     placed = materialize(
-        rows.orderBy(*order).select(
-            "*",
-            F.spark_partition_id().alias("_partition"),
-            F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION).alias("_row"),
+        with_columns(
+            _sorted(rows, order),
+            _partition="spark_partition_id()",
+            _row=f"monotonically_increasing_id() & {_ROW_IN_PARTITION}",
         )
     )
     sizes = dict(placed.groupBy("_partition").count().collect())
     firsts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
-    number = F.get(F.lit(list(firsts)), F.col("_partition")) + F.col("_row")
-    return placed.select(*rows.columns, number.alias(name))
+    first = f"array({', '.join(map(str, firsts))})[_partition]"
+    return placed.selectExpr(*rows.columns, f"{first} + _row AS {name}")
 
 
-def top(rows: DataFrame, order: Order, k: int) -> DataFrame:
+def top(rows: DataFrame, order: list[Sql], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, with ``rank_no`` from 1."""
     if k <= _MAX_MERGED_TOP:
-        best = rows.orderBy(*order).limit(k)
-        return best.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
-    best = number_rows(rows, order, "rank_no").where(F.col("rank_no") <= k)
-    return best.withColumn("rank_no", F.col("rank_no").cast("int"))
+        best = _sorted(rows, order).limit(k)
+        return with_columns(best, rank_no=f"row_number() OVER (ORDER BY {', '.join(order)})")
+    best = number_rows(rows, order, "rank_no").where(f"rank_no <= {k}")
+    return with_columns(best, rank_no="int(rank_no)")
 
 
-def top_per_group(rows: DataFrame, keys: list[str], order: Order, k: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: list[str], order: list[Sql], k: int) -> DataFrame:
     """The first ``k`` rows of every group, with ``rank_no`` from 1.
 
     Spark applies a rank limit of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` before
     the shuffle too, so a hot group sends on only ``k`` rows per input partition.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return with_columns(rows, rank_no=rank).where(f"rank_no <= {k}")
+
+
+def _sorted(rows: DataFrame, order: list[Sql]) -> DataFrame:
+    values = [F.expr(item.removesuffix(" DESC")) for item in order]
+    return rows.orderBy(values, ascending=[not item.endswith(" DESC") for item in order])

@@ -2,8 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+from weakref import WeakSet
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from wordweir.functions.sql import Sql
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -12,8 +20,13 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A service builds the same plans for every batch; these two keep that cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session tuned for the library. Results are the same in any other session."""
@@ -27,22 +40,43 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wordweir-")
-    if context.getCheckpointDir() is None:
+    if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def new_workspace(spark: SparkSession, name: str) -> str:
+def new_workspace(spark: SparkSession) -> str:
     """An unused path in the shared folder, for the tables of one run of a job."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/wordweir-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _materialized:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
+
+
+def observing(
+    action: Callable[[DataFrame], Any], rows: DataFrame, /, **aggregates: Sql
+) -> tuple[Any, dict[str, Any]]:
+    """Run ``action`` on ``rows``, and compute ``aggregates`` over them in the same pass."""
+    observation = Observation()
+    named = (F.expr(f"{value} AS {name}") for name, value in aggregates.items())
+    result = action(rows.observe(observation, *named))
+    return result, observation.get
+
+
+def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that none waits for another's last task."""
+    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [task.result() for task in running]

@@ -1,8 +1,9 @@
 """The stored collection of text lines that ad-hoc searches run over, and its index."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wordweir.frames import with_columns
+from wordweir.functions.sql import is_in
 from wordweir.functions.text import strip
 from wordweir.operators.ranking import inverted_index
 from wordweir.sources.lines import read_lines
@@ -16,7 +17,9 @@ class Collection:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._documents = BatchTable(
-            spark, f"{path}/documents", "line_id bigint, file_name string, line_no bigint, text string"
+            spark,
+            f"{path}/documents",
+            "line_id bigint, file_name string, line_no bigint, text string",
         )
         self._index = ReplacedTable(
             spark,
@@ -26,7 +29,7 @@ class Collection:
 
     def append(self, lines: DataFrame) -> None:
         """Store every line, without its outer white space, as a document."""
-        self._documents.append(lines.withColumn("text", strip(F.col("line_text"))))
+        self._documents.append(with_columns(lines, text=strip("line_text")))
 
     def load(self, path: str) -> int:
         """Append a line table or a folder of text files; return the new document count."""
@@ -54,7 +57,7 @@ class Collection:
 
     def postings(self, *tokens: str) -> DataFrame:
         """The index entries of the given tokens."""
-        return self._index.read().where(F.col("token").isin(*tokens))
+        return self._index.read().where(is_in("token", tokens))
 
     def _next_id(self) -> int:
-        return self.read().agg(F.coalesce(F.max("line_id") + 1, F.lit(0))).first()[0]
+        return self.read().selectExpr("coalesce(max(line_id) + 1, 0)").first()[0]

@@ -3,9 +3,8 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wordweir.functions.text import token_set
+from wordweir.frames import with_columns
 from wordweir.operators import documents, mining
 from wordweir.operators.matching import first_phrase
 from wordweir.session import materialize
@@ -15,34 +14,32 @@ from wordweir.sources.stored import ReplacedTable
 _LINE = "line_id bigint, file_name string, line_no bigint"
 
 
-def report_malformed(classified_lines: DataFrame, output: str) -> DataFrame:
-    """Write file and line number of every line that is no JSON object to ``output/malformed``."""
-    table = ReplacedTable(classified_lines.sparkSession, f"{output}/malformed", _LINE)
-    return table.replace(documents.malformed_lines(classified_lines))
+def read_posts(lines: DataFrame, output: str) -> DataFrame:
+    """Parse captured lines once, into ``status`` and ``text``.
+
+    File and line number of those that are no JSON object are written to ``output/malformed``.
+    """
+    classified = materialize(documents.classify_lines(lines).drop("line_text"))
+    report = ReplacedTable(lines.sparkSession, f"{output}/malformed", _LINE)
+    report.replace(classified.where("status = 'bad_json'"))
+    return classified
 
 
 def percolate(lines: DataFrame, phrases: DataFrame, output: str) -> DataFrame:
-    """Write ``line:phrase:text`` for each post and the first phrase it matches to
-    ``output/report``."""
-    classified = materialize(
-        documents.classify_lines(lines)
-        .drop("line_text")
-        .withColumn("tokens", token_set(F.col("text")))
-    )
-    report_malformed(classified, output)
-    found = classified.join(first_phrase(classified, phrases, "line_id"), "line_id")
-    report = found.withColumn("report", F.concat_ws(":", "line_no", "phrase", "text"))
-    table = ReplacedTable(lines.sparkSession, f"{output}/report", f"{_LINE}, phrase_no bigint, report string")
-    return table.replace(report)
+    """Write ``line:phrase:text`` for each post's first matching phrase to ``output/report``."""
+    posts = read_posts(lines, output)
+    firsts = first_phrase(documents.tokenized(posts, "line_id"), phrases, "line_id")
+    found = with_columns(posts.join(firsts, "line_id"), report="concat_ws(':', line_no, phrase, text)")
+    schema = f"{_LINE}, phrase_no bigint, report string"
+    return ReplacedTable(lines.sparkSession, f"{output}/report", schema).replace(found)
 
 
 def mine_query_file(
     lines: DataFrame, stop_words: Collection[str], output: str, n_queries: int
 ) -> DataFrame:
     """Mine posts for queries and make them, in rank order, the query file under ``output``."""
-    classified = materialize(documents.classify_lines(lines).drop("line_text"))
-    report_malformed(classified, output)
-    mined = materialize(mining.mine_queries(mining.corpus_words(classified, stop_words), n_queries))
+    corpus = mining.corpus_words(read_posts(lines, output), stop_words)
+    mined = materialize(mining.mine_queries(corpus, n_queries))
     _query_file(lines.sparkSession, output).replace(mined.orderBy("rank_no"))
     return mined
 
@@ -50,13 +47,13 @@ def mine_query_file(
 def read_query_file(spark: SparkSession, output: str) -> DataFrame:
     """The latest query file that was mined into ``output``: ``rank_no, payload``."""
     lines = read_text_files(spark, _query_file(spark, output).folder(), first_id=1)
-    return lines.select(F.col("line_id").cast("int"), "line_text").toDF("rank_no", "payload")
+    return lines.selectExpr("int(line_id) AS rank_no", "line_text AS payload")
 
 
 def sample_posts(lines: DataFrame, output: str, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Write a repeatable sample of the posts as JSON lines, to replay in demos and benchmarks."""
-    drawn = documents.sample_by_key(lines, "line_id", one_in, seed)
-    sample = materialize(documents.posts(documents.classify_lines(drawn)).select(*lines.columns))
+    drawn = documents.classify_lines(documents.sample_by_key(lines, "line_id", one_in, seed))
+    sample = materialize(documents.having_text(drawn).select(*lines.columns))
     ReplacedTable(lines.sparkSession, output, "line_text string", "text").replace(sample)
     return sample
 

@@ -10,30 +10,30 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(path)
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._system.exists(self._path)
-
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
     def holds_files(self) -> bool:
-        return self.exists() and self._system.listFiles(self._path, True).hasNext()
+        if not self._system.exists(self._path):
+            return False
+        return self._system.listFiles(self._path, True).hasNext()
 
     def children(self, pattern: str) -> list[str]:
         """The names in this folder that fit a regex; none if the folder doesn't exist."""
-        if not self.exists():
+        if not self._system.exists(self._path):
             return []
-        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._path))
+        statuses = self._system.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         # Fetched as one string, "{a,b}", because every call into the JVM has a fixed cost.
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return [found[1] for found in re.finditer(rf"/({pattern})[,}}]", listing)]
 
     def rename_child(self, old: str, new: str) -> None:
         """Give a child of this folder a name that nothing has yet."""
-        source, target = (self._hadoop.Path(self._path, name) for name in (old, new))
+        source, target = self._new_path(self._path, old), self._new_path(self._path, new)
         if self._system.exists(target) or not self._system.rename(source, target):
             raise OSError(f"could not publish {target.toString()}; is another writer running?")

@@ -1,8 +1,8 @@
 """Text and JSON-lines files as a table of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from wordweir.frames import summarize
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import materialize
 from wordweir.sources.tables import LINE_SCHEMA
@@ -23,31 +23,23 @@ def read_text_files(spark: SparkSession, path: str, first_id: int = 0) -> DataFr
     to number their lines.
     """
     lines = materialize(
-        spark.read.option("recursiveFileLookup", True)
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line_text"),
+        spark.read.text(path, recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS row_id",
+            "value AS line_text",
         )
     )
     split = ["file_name", "split_start"]
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
-    splits = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_row_id"))
-        .select(
-            *split,
-            "last_row_id",
-            F.sum("n_lines").over(in_file).alias("last_line_no"),
-            (F.sum("n_lines").over(Window.orderBy(*split)) + first_id - 1).alias("last_line_id"),
-        )
+    splits = summarize(lines, split, n="count(*)", last_row_id="max(row_id)").selectExpr(
+        *split,
+        "last_row_id",
+        "sum(n) OVER (PARTITION BY file_name ORDER BY split_start) AS last_line_no",
+        f"sum(n) OVER (ORDER BY file_name, split_start) + {first_id - 1} AS last_line_id",
     )
-    lines_after = F.col("last_row_id") - F.col("row_id")
-    return lookup_join(lines, measure(splits), split).select(
-        (F.col("last_line_id") - lines_after).alias("line_id"),
+    return lookup_join(lines, measure(splits), split).selectExpr(
+        "last_line_id - (last_row_id - row_id) AS line_id",
         "file_name",
-        (F.col("last_line_no") - lines_after).alias("line_no"),
+        "last_line_no - (last_row_id - row_id) AS line_no",
         "line_text",
     )

@@ -10,9 +10,10 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wordweir.functions.sql import Sql
+from wordweir.session import observing
 from wordweir.sources.files import Location
 
 COMPACT_EVERY = "spark.wordweir.compactEvery"
@@ -28,23 +29,16 @@ class Batch(NamedTuple):
 
 
 class BatchTable:
-    """A table that grows by numbered batches."""
+    """A table that grows by numbered batches. ``options`` go to Spark's writer."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        file_format: str = "parquet",
-        partition_by: tuple[str, ...] = (),
-        **write_options: str | int,
+        self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self._format = file_format
-        self._partition_by = partition_by
-        self._write_options = write_options
+        self._options = options
         self._location = Location(spark, self.path)
 
     def batches(self, before: int | None = None) -> list[Batch]:
@@ -54,18 +48,22 @@ class BatchTable:
         found = sorted(Batch(int(number), label) for number, _, label in parts)
         return [batch for batch in found if before is None or batch.batch_id < before]
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, label: str = "") -> DataFrame:
-        """Store a batch, by default the next one, unless it exists; return its stored rows."""
+    def append(self, rows: DataFrame, batch_id: int | None = None, label: str = "") -> Batch:
+        """Store a batch, by default the next one, unless it exists already."""
         existing = {batch.batch_id: batch for batch in self.batches()}
         if batch_id is None:
             batch_id = max(existing, default=-1) + 1
-        if batch_id not in existing:
-            staging = f"_staging-{uuid.uuid4().hex}"
-            writer = rows.select(*self.schema.names).write.partitionBy(*self._partition_by)
-            writer.save(f"{self.path}/{staging}", self._format, **self._write_options)
-            existing[batch_id] = Batch(batch_id, label or self._label(staging))
-            self._location.rename_child(staging, existing[batch_id].folder)
-        return self.read_batches([existing[batch_id]])
+        if batch_id in existing:
+            return existing[batch_id]
+        staging = f"_staging-{uuid.uuid4().hex}"
+        own_label = self._write(rows.selectExpr(*self.schema.names), f"{self.path}/{staging}")
+        batch = Batch(batch_id, label or own_label)
+        self._location.rename_child(staging, batch.folder)
+        return batch
+
+    def append_and_read(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """``append``, returning the batch as stored, which a retry finds unchanged."""
+        return self.read_batches([self.append(rows, batch_id)])
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or the table as it was when batch ``before`` began."""
@@ -73,35 +71,34 @@ class BatchTable:
 
     def read_batches(self, batches: list[Batch]) -> DataFrame:
         if not batches:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).format(self._format)
-        if self._partition_by:
-            reader = reader.option("basePath", self.path)
-        return reader.load([f"{self.path}/{b.folder}" for b in batches]).select(*self.schema.names)
-
-    def _label(self, staging: str) -> str:
+            nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        folders = [f"{self.path}/{batch.folder}" for batch in batches]
+        options = {"basePath": self.path} if "partitionBy" in self._options else {}
+        rows = self.spark.read.load(folders, self._format, self.schema, **options)
+        return rows.selectExpr(*self.schema.names)
+
+    def _write(self, rows: DataFrame, folder: str) -> str:
+        """Write the files of a batch; return a label for its folder, if the table has labels."""
+        rows.write.save(folder, self._format, **self._options)
         return ""
 
 
 class TimedTable(BatchTable):
     """A table of events whose folder names tell their latest time, so old batches stay closed."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str = "arrived_at"):
         super().__init__(spark, path, schema)
         self.time_column = time_column
 
-    def since(self, moments: DataFrame, before: int) -> DataFrame | None:
-        """The events of earlier batches from the earliest of ``moments`` on; None if none."""
+    def since(self, rows: DataFrame, moment: Sql, before: int) -> DataFrame | None:
+        """The events of earlier batches from the first ``moment`` of ``rows`` on; None if none."""
         batches = [batch for batch in self.batches(before) if batch.label]
-        if not batches:
-            return None
-        earliest = moments.agg(F.unix_micros(F.min(moments[0]))).first()[0]
+        earliest = rows.selectExpr(f"unix_micros(min({moment}))").first()[0] if batches else None
         recent = [b for b in batches if earliest is not None and int(b.label) >= earliest]
         if not recent:
             return None
-        start = F.timestamp_micros(F.lit(earliest))
-        return self.read_batches(recent).where(F.col(self.time_column) >= start)
+        return self.read_batches(recent).where(f"{self.time_column} >= timestamp_micros({earliest})")
 
     def unseen(self, events: DataFrame, key: str, batch_id: int) -> DataFrame:
         """Each of ``events`` once, unless an earlier batch holds its key.
@@ -109,31 +106,30 @@ class TimedTable(BatchTable):
         A redelivered event has the time of the original, so only that stretch is searched.
         Unlike a watermark, this puts no limit on how late an event may come.
         """
-        earlier = self.since(events.select(self.time_column), batch_id)
+        earlier = self.since(events, self.time_column, batch_id)
         distinct = events.distinct()
         return distinct if earlier is None else distinct.join(earlier.select(key), key, "anti")
 
-    def _label(self, staging: str) -> str:
-        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{staging}/part-*")
-        latest = staged.agg(F.unix_micros(F.max(self.time_column))).first()[0]
-        return "" if latest is None else str(latest)
+    def _write(self, rows: DataFrame, folder: str) -> str:
+        latest = f"coalesce(string(unix_micros(max({self.time_column}))), '')"
+        return observing(lambda seen: seen.write.parquet(folder), rows, latest=latest)[1]["latest"]
 
 
 class ReplacedTable:
     """A table that each write replaces: readers get the latest finished edition."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
-        self.editions = BatchTable(spark, path, schema, file_format)
+        self._editions = BatchTable(spark, path, schema, file_format)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        return self.editions.append(rows)
+        return self._editions.append_and_read(rows)
 
     def read(self) -> DataFrame:
-        return self.editions.read_batches(self.editions.batches()[-1:])
+        return self._editions.read_batches(self._editions.batches()[-1:])
 
     def folder(self) -> str:
         """Where the files of the current edition are."""
-        return f"{self.editions.path}/{self.editions.batches()[-1].folder}"
+        return f"{self._editions.path}/{self._editions.batches()[-1].folder}"
 
 
 class MergedTable:
@@ -150,15 +146,15 @@ class MergedTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        partition_by: tuple[str, ...] = (),
+        **options,
     ):
-        self.changes = BatchTable(spark, f"{path}/changes", schema, partition_by=partition_by)
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema, partition_by=partition_by)
+        self.changes = BatchTable(spark, f"{path}/changes", schema, **options)
+        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema, **options)
         self._compact_every = int(spark.conf.get(COMPACT_EVERY, "24"))
         self._merge = merge
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.changes.append(self._merge(rows.select(*self.changes.schema.names)), batch_id)
+        self.changes.append(self._merge(rows.selectExpr(*self.changes.schema.names)), batch_id)
         if self.is_compaction_due(batch_id):
             self.rewrite(self.read(batch_id + 1), batch_id)
 
@@ -172,7 +168,7 @@ class MergedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the table as it was when batch ``before`` began."""
         snapshot = self.snapshots.batches(before)[-1:]
-        changes = self.since_snapshot(self.changes.batches(before), before)
+        changes = self.since_snapshot(self.changes, before)
         if not changes:
             return self.snapshots.read_batches(snapshot)
         rows = self.changes.read_batches(changes)
@@ -180,7 +176,11 @@ class MergedTable:
             rows = rows.union(self.snapshots.read_batches(snapshot))
         return self._merge(rows) if len(snapshot + changes) > 1 else rows
 
-    def since_snapshot(self, batches: list[Batch], before: int | None) -> list[Batch]:
-        """Those of ``batches`` that the last snapshot before batch ``before`` doesn't cover."""
+    def since_snapshot(self, log: BatchTable, before: int | None) -> list[Batch]:
+        """The batches of ``log`` between the last snapshot and batch ``before``."""
         covered = max((batch.batch_id for batch in self.snapshots.batches(before)), default=-1)
-        return [batch for batch in batches if batch.batch_id > covered]
+        return [batch for batch in log.batches(before) if batch.batch_id > covered]
+
+    def next_batch_id(self) -> int:
+        batches = self.changes.batches() + self.snapshots.batches()
+        return max((batch.batch_id for batch in batches), default=-1) + 1

@@ -1,9 +1,9 @@
 """The service's raw input tables: one Parquet file or folder each, with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wordweir.scaling.shaping import spread
+from wordweir.frames import spread
+from wordweir.functions.sql import quote
 from wordweir.sources.files import Location
 
 MESSAGE_SCHEMA = (
@@ -61,8 +61,8 @@ class Tables:
 
     def stop_words(self, list_name: str) -> frozenset[str]:
         """The ``analyzer`` list, which matching ignores, or the ``mining`` list."""
-        listed = self.read("stop_words").where(F.col("list_name") == list_name)
-        rows = listed.select("word").dropna().take(MAX_STOP_WORDS + 1)
+        listed = self.read("stop_words").where(f"list_name = {quote(list_name)}")
+        rows = listed.take(MAX_STOP_WORDS + 1)
         if len(rows) > MAX_STOP_WORDS:
             raise ValueError(f"stop word list {list_name!r} has over {MAX_STOP_WORDS} entries")
         return frozenset(row.word for row in rows)

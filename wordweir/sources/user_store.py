@@ -1,15 +1,19 @@
 """What the service remembers for its users: history, subscriptions, query texts and alerts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from wordweir.frames import summarize, with_columns
+from wordweir.functions.sql import Sql
 from wordweir.operators.subscriptions import (
+    ACTION_ORDER,
     EVENT_SCHEMA,
-    action_order,
     last_clears,
     subscription_periods,
 )
 from wordweir.scaling.joins import lookup_join, measure
+from wordweir.session import concurrently
 from wordweir.sources.stored import MergedTable
 from wordweir.sources.topics import Topic
 
@@ -21,6 +25,7 @@ class UserStore:
         def table(name: str, schema: str) -> MergedTable:
             return MergedTable(spark, f"{path}/{name}", schema, lambda rows: rows.distinct())
 
+        self.spark = spark
         self.path = path
         self.lookup = table("lookup", "query_id string, query_text string")
         self.subscriptions = table("subscriptions", EVENT_SCHEMA)
@@ -33,17 +38,20 @@ class UserStore:
         """Record all submissions; publish the accepted ones and subscribe their users."""
         accepted = submitted.where("accepted")
         if topic:
-            messages = accepted.select(
-                F.col("action_id").alias("line_id"),
-                F.lit("search-box").alias("file_name"),
-                F.col("action_id").alias("line_no"),
-                F.col("acted_at").alias("arrived_at"),
+            messages = accepted.selectExpr(
+                "action_id AS line_id",
+                "'search-box' AS file_name",
+                "action_id AS line_no",
+                "acted_at AS arrived_at",
                 "payload",
             )
             topic.publish(messages, f"{self.path}/{batch_id}")
-        self.lookup.upsert(accepted, batch_id)
-        self.subscriptions.upsert(accepted, batch_id)
-        self.history.upsert(submitted, batch_id)
+        concurrently(
+            self.spark,
+            partial(self.lookup.upsert, accepted, batch_id),
+            partial(self.subscriptions.upsert, accepted, batch_id),
+            partial(self.history.upsert, submitted, batch_id),
+        )
 
     def clear(self, requests: DataFrame, batch_id: int) -> DataFrame:
         """Delete all that precedes each user's last request; return the counts per user.
@@ -51,29 +59,35 @@ class UserStore:
         Queries stay registered and in the lookup, since other users may follow them.
         """
         cutoffs = measure(last_clears(requests))
-        last_clear, is_cleared = F.col("last_clear"), F.col("is_cleared")
 
-        def delete(table: MergedTable, condition: Column) -> DataFrame:
+        def delete(table: MergedTable, condition: Sql) -> DataFrame:
             rows = lookup_join(table.read(batch_id), cutoffs, ["user_id"], "left", costly=True)
-            marked = rows.withColumn("is_cleared", last_clear.isNotNull() & condition)
-            table.rewrite(marked.where(~is_cleared), batch_id)
-            return marked.where(last_clear.isNotNull())
+            marked = with_columns(rows, is_cleared=f"({condition}) IS TRUE")
+            table.rewrite(marked.where("NOT is_cleared"), batch_id)
+            return marked
 
-        history = delete(self.history, action_order() < last_clear)
-        subscribes = delete(self.subscriptions, action_order() < last_clear)
-        alerts = delete(self.alerts, F.col("alerted_at") < last_clear.acted_at)
-        ended = subscribes.where(is_cleared).select(*requests.columns, "query_id")
-        tallies = {
-            "n_history_removed": history.where(is_cleared),
-            "n_subscriptions_removed": subscription_periods(
-                ended.unionByName(requests, allowMissingColumns=True)
-            ),
-            "n_alerts_removed": alerts.where(is_cleared),
-            "n_alerts_kept": alerts.where(~is_cleared),
-        }
-        report = cutoffs.rows.select(
-            "user_id", "n_clears", last_clear.acted_at.alias("last_cleared_at")
+        history, subscribes, alerts = concurrently(
+            self.spark,
+            partial(delete, self.history, f"{ACTION_ORDER} < last_clear"),
+            partial(delete, self.subscriptions, f"{ACTION_ORDER} < last_clear"),
+            partial(delete, self.alerts, "alerted_at < last_clear.acted_at"),
         )
-        for name, rows in tallies.items():
-            report = report.join(rows.groupBy("user_id").agg(F.count("*").alias(name)), "user_id", "left")
+        ended = subscription_periods(
+            subscribes.where("is_cleared")
+            .select(*requests.columns, "query_id")
+            .unionByName(requests, allowMissingColumns=True)
+        )
+        user = ["user_id"]
+        report = cutoffs.rows.selectExpr(*user, "n_clears", "last_clear.acted_at AS last_cleared_at")
+        for counts in (
+            summarize(history, user, n_history_removed="count_if(is_cleared)"),
+            summarize(ended, user, n_subscriptions_removed="count(*)"),
+            summarize(
+                alerts,
+                user,
+                n_alerts_removed="count_if(is_cleared)",
+                n_alerts_kept="count_if(NOT is_cleared)",
+            ),
+        ):
+            report = report.join(counts, user, "left")
         return report.fillna(0)

@@ -1,27 +1,29 @@
 """Running counts over the streams. A batch stores only its own sums; late rows add to theirs."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from wordweir.frames import spread, summarize, with_columns
 from wordweir.functions.clock import HOUR, slot_no, slot_start
 from wordweir.operators import mining, ranking, throughput
 from wordweir.operators.documents import merge_copies
-from wordweir.scaling.shaping import spread
+from wordweir.session import concurrently
 from wordweir.sources.stored import MergedTable, TimedTable
 from wordweir.streaming.search import AllTermsSearch, DocumentArchive
 from wordweir.streaming.service import Service
 
+_HOUR_START = slot_start("arrived_at", HOUR)
 
-def _summing(*counts: str) -> Callable[[DataFrame], DataFrame]:
-    """The merge that adds up ``counts`` over the rows that agree in all other columns."""
 
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(count).alias(count) for count in counts)
-        return rows.groupBy(*rows.drop(*counts).columns).agg(*sums)
-
-    return merge
+def _counts_table(
+    spark: SparkSession, path: str, keys: list[str], counts: list[str], **options
+) -> MergedTable:
+    """A table that adds up ``counts`` per value of ``keys``, which are declared with their type."""
+    schema = ", ".join([*keys, *(f"{count} bigint" for count in counts)])
+    names, sums = [key.split()[0] for key in keys], {count: f"sum({count})" for count in counts}
+    return MergedTable(spark, path, schema, lambda rows: summarize(rows, names, **sums), **options)
 
 
 class CopyCounter(Service):
@@ -29,9 +31,7 @@ class CopyCounter(Service):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._seen = DocumentArchive(
-            spark, f"{output}/seen", "msg_id bigint, arrived_at timestamp, doc_id string, status string"
-        )
+        self._seen = DocumentArchive(spark, f"{output}/seen", "doc_id string, status string")
         self.copies = MergedTable(
             spark,
             f"{output}/copies",
@@ -41,13 +41,12 @@ class CopyCounter(Service):
         )
 
     def process(self, batch_id: int, documents: DataFrame) -> None:
-        fresh = self._seen.admit(documents, batch_id).where(F.col("status") == "ok")
-        sightings = fresh.select(
-            "doc_id",
-            F.col("msg_id").alias("first_msg_id"),
-            F.col("arrived_at").alias("first_seen_at"),
-            F.col("arrived_at").alias("last_seen_at"),
-            F.lit(1).alias("n_copies"),
+        sightings = with_columns(
+            self._seen.admit(documents, batch_id).where("status = 'ok'"),
+            first_msg_id="msg_id",
+            first_seen_at="arrived_at",
+            last_seen_at="arrived_at",
+            n_copies="1",
         )
         self.copies.upsert(sightings, batch_id)
 
@@ -58,31 +57,27 @@ class HourlyMatchCounter(Service):
     def __init__(self, spark: SparkSession, output: str, stop_words: Collection[str]):
         super().__init__(spark, output)
         self.search = AllTermsSearch(spark, f"{output}/search", stop_words)
-        self.counts = MergedTable(
-            spark,
-            f"{output}/counts",
-            "query_id string, hour_start timestamp, n_matches bigint, n_distinct bigint",
-            _summing("n_matches", "n_distinct"),
-        )
+        keys = ["query_id string", "hour_start timestamp"]
+        self.counts = _counts_table(spark, f"{output}/counts", keys, ["n_matches", "n_distinct"])
 
     def process(self, batch_id: int, queries: DataFrame, documents: DataFrame) -> None:
-        hour_start = slot_start(F.col("arrived_at"), HOUR).alias("hour_start")
-        grain = [F.col("channel").alias("query_id"), hour_start, "doc_id"]
+        """Count the new matches; a content is distinct unless it matched in that hour before."""
+        grain = ["channel AS query_id", f"{_HOUR_START} AS hour_start", "doc_id"]
         matches = self.search.process(batch_id, queries, documents)
-        added = matches.groupBy(*grain).agg(F.count("*").alias("n_matches"))
-        earlier = self.search.matches.since(matches.select(hour_start), batch_id)
-        if earlier is None:
-            added = added.withColumn("n_distinct", F.lit(1))
-        else:
-            counted = earlier.select(*grain, F.lit(0).alias("n_distinct")).distinct()
-            added = added.join(counted, ["query_id", "hour_start", "doc_id"], "left").fillna(1)
+        added = summarize(matches, grain, n_matches="count(*)", n_distinct="1")
+        earlier = self.search.matches.since(matches, _HOUR_START, batch_id)
+        if earlier is not None:
+            counted = earlier.selectExpr(*grain, "true AS is_counted").distinct()
+            compared = added.join(counted, ["query_id", "hour_start", "doc_id"], "left")
+            added = with_columns(compared, n_distinct="if(is_counted, 0, 1)")
         self.counts.upsert(added, batch_id)
 
     def report(self) -> DataFrame:
         """The counts with ``n_change`` against the clock hour before."""
-        by_hour = Window.partitionBy("query_id").orderBy(slot_no(F.col("hour_start"), HOUR))
-        hour_before = F.coalesce(F.sum("n_matches").over(by_hour.rangeBetween(-1, -1)), F.lit(0))
-        return self.counts.read().withColumn("n_change", F.col("n_matches") - hour_before)
+        hour_before = f"""sum(n_matches) OVER (
+            PARTITION BY query_id ORDER BY {slot_no("hour_start", HOUR)}
+            RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
+        return with_columns(self.counts.read(), n_change=f"n_matches - coalesce({hour_before}, 0)")
 
 
 class HourlyPairCounter(Service):
@@ -91,15 +86,14 @@ class HourlyPairCounter(Service):
     def __init__(self, spark: SparkSession, output: str, stop_words: Collection[str]):
         super().__init__(spark, output)
         self._archive = DocumentArchive(spark, f"{output}/documents")
-        self.counts = MergedTable(
-            spark, f"{output}/counts", "hour_start timestamp, w1 string, w2 string, n bigint", _summing("n")
-        )
+        keys = ["hour_start timestamp", "w1 string", "w2 string"]
+        self.counts = _counts_table(spark, f"{output}/counts", keys, ["n"])
         self._stop_words = stop_words
 
     def process(self, batch_id: int, documents: DataFrame) -> None:
         corpus = mining.corpus_words(self._archive.admit(documents, batch_id), self._stop_words)
-        hour_start = slot_start(F.col("arrived_at"), HOUR).alias("hour_start")
-        self.counts.upsert(mining.word_pairs(corpus, hour_start, F.lit(1).alias("n")), batch_id)
+        pairs = mining.word_pairs(corpus, f"{_HOUR_START} AS hour_start", "1 AS n")
+        self.counts.upsert(pairs, batch_id)
 
     def report(self, k: int) -> DataFrame:
         """Each hour's ``k`` best frequent pairs."""
@@ -111,15 +105,16 @@ class TermStatistics(Service):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.counts = MergedTable(
-            spark, f"{output}/terms", "token string, df bigint, total_tf bigint", _summing("df", "total_tf")
-        )
-        self._size = MergedTable(spark, f"{output}/size", "n_lines bigint", _summing("n_lines"))
+        self.counts = _counts_table(spark, f"{output}/terms", ["token string"], ["df", "total_tf"])
+        self._size = _counts_table(spark, f"{output}/size", [], ["n_lines"])
 
     def process(self, batch_id: int, lines: DataFrame) -> None:
-        texts = spread(lines.select(F.col("line_text").alias("text")))
-        self.counts.upsert(ranking.term_counts(texts), batch_id)
-        self._size.upsert(lines.agg(F.count("*").alias("n_lines")), batch_id)
+        texts = spread(lines.selectExpr("line_text AS text"))
+        concurrently(
+            self.spark,
+            partial(self.counts.upsert, ranking.term_counts(texts), batch_id),
+            partial(self._size.upsert, lines.selectExpr("count(*) AS n_lines"), batch_id),
+        )
 
     def n_lines(self) -> int:
         """The running document count."""
@@ -128,7 +123,7 @@ class TermStatistics(Service):
 
     def report(self) -> DataFrame:
         """The counts with each token's ``idf`` at the current size of the collection."""
-        return self.counts.read().withColumn("idf", ranking.idf(self.n_lines(), F.col("df")))
+        return with_columns(self.counts.read(), idf=ranking.idf(self.n_lines(), "df"))
 
 
 class ThroughputRecorder(Service):
@@ -136,23 +131,17 @@ class ThroughputRecorder(Service):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._entries = TimedTable(
-            spark,
-            f"{output}/entries",
-            "entry_id bigint, engine string, worker_id bigint, handled_at timestamp",
-            "handled_at",
-        )
-        self.counts = MergedTable(
-            spark,
-            f"{output}/readings",
-            "engine string, worker_id bigint, window_start timestamp, n_handled bigint",
-            _summing("n_handled"),
-            partition_by=("engine",),
+        schema = "entry_id bigint, engine string, worker_id bigint, handled_at timestamp"
+        self._entries = TimedTable(spark, f"{output}/entries", schema, "handled_at")
+        keys = ["engine string", "worker_id bigint", "window_start timestamp"]
+        self.counts = _counts_table(
+            spark, f"{output}/readings", keys, ["n_handled"], partitionBy="engine"
         )
 
     def process(self, batch_id: int, log: DataFrame) -> None:
         fresh = self._entries.unseen(log.select(*self._entries.schema.names), "entry_id", batch_id)
-        self.counts.upsert(throughput.count_handled(self._entries.append(fresh, batch_id)), batch_id)
+        stored = self._entries.append_and_read(fresh, batch_id)
+        self.counts.upsert(throughput.count_handled(stored), batch_id)
 
     def report(self) -> DataFrame:
         """Every reading from a worker's first to its last, idle ones included."""

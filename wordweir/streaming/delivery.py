@@ -1,14 +1,16 @@
 """Streaming delivery of matches: to subscribed users, to a listener, or to a handler."""
 
 from collections.abc import Callable, Collection, Iterator
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wordweir.frames import summarize, with_columns
 from wordweir.operators import subscriptions
 from wordweir.operators.alerts import highlight, within_periods
 from wordweir.scaling.joins import lookup_join, measure
+from wordweir.session import concurrently
 from wordweir.sources.stored import BatchTable, MergedTable
 from wordweir.streaming.search import AllTermsSearch
 from wordweir.streaming.service import Service, catch_up
@@ -42,9 +44,7 @@ class ChannelKeeper(Service):
             spark,
             output,
             "query_id string, query_text string, started_at timestamp",
-            lambda rows: rows.groupBy("query_id", "query_text").agg(
-                F.min("started_at").alias("started_at")
-            ),
+            lambda rows: summarize(rows, ["query_id", "query_text"], started_at="min(started_at)"),
         )
 
     def process(self, batch_id: int, actions: DataFrame) -> None:
@@ -79,24 +79,25 @@ class AlertDelivery(Service):
     def process(
         self, batch_id: int, queries: DataFrame, documents: DataFrame, actions: DataFrame
     ) -> None:
-        matches = self.search.process(batch_id, queries, documents)
-        self.subscriptions.process(batch_id, actions)
-        self._lookup.process(batch_id, actions)
+        matches, *_ = concurrently(
+            self.spark,
+            partial(self.search.process, batch_id, queries, documents),
+            partial(self.subscriptions.process, batch_id, actions),
+            partial(self._lookup.process, batch_id, actions),
+        )
+        active = cache(self.subscriptions.active)
         lookup = self._lookup.channels.read(batch_id + 1)
-        batch = F.lit(batch_id).cast("bigint")
 
         def deliver(published: DataFrame, periods: DataFrame) -> DataFrame:
             marked = highlight(published.withColumnRenamed("channel", "query_id"), lookup)
-            return within_periods(marked.select("query_id", "msg_id", "arrived_at", "html"), periods)
+            return within_periods(marked.drop("doc_id", "text", "n_marks"), periods)
 
-        added = catch_up(
-            deliver, matches, self.search.matches, self.subscriptions.active, _SUBSCRIPTION, batch_id
-        )
+        added = catch_up(deliver, matches, self.search.matches, active, _SUBSCRIPTION, batch_id)
         self._delivered.changes.append(
-            added.withColumns({"alerted_at": F.col("arrived_at"), "added_in": batch}), batch_id
+            with_columns(added, alerted_at="arrived_at", added_in=f"{batch_id}L"), batch_id
         )
         if batch_id > 0:
-            self._removals.append(self._ended(batch_id).withColumn("removed_in", batch), batch_id)
+            self._remove_cleared(active(batch_id), active(batch_id + 1), batch_id)
         if self._delivered.is_compaction_due(batch_id):
             self._delivered.rewrite(self._remaining(batch_id + 1), batch_id)
 
@@ -104,34 +105,29 @@ class AlertDelivery(Service):
         """The alerts that users haven't cleared."""
         return self._remaining().drop("added_in")
 
-    def _ended(self, batch_id: int) -> DataFrame:
-        """The subscriptions that the batch's clears ended, with the start of any new one."""
-        renewed = self.subscriptions.active(batch_id + 1).withColumnRenamed("started_at", "kept_from")
-        kept_from = F.col("kept_from")
-        return (
-            self.subscriptions.active(batch_id)
-            .join(renewed, _SUBSCRIPTION, "left")
-            .where(kept_from.isNull() | (kept_from > F.col("started_at")))
+    def _remove_cleared(self, earlier: DataFrame, current: DataFrame, batch_id: int) -> None:
+        """Note the subscriptions that the batch's clears ended, with the start of any new one."""
+        renewed = current.withColumnRenamed("started_at", "kept_from")
+        ended = earlier.join(renewed, _SUBSCRIPTION, "left").where(
+            "kept_from IS NULL OR kept_from > started_at"
         )
+        self._removals.append(with_columns(ended, removed_in=f"{batch_id}L"), batch_id)
 
     def _remaining(self, before: int | None = None) -> DataFrame:
         delivered = self._delivered.read(before)
-        pending = self._delivered.since_snapshot(self._removals.batches(before), before)
+        pending = self._delivered.since_snapshot(self._removals, before)
         if not pending:
             return delivered
-        # At most one removal per subscription and batch since the last compaction.
-        removals = (
-            self._removals.read_batches(pending)
-            .groupBy(*_SUBSCRIPTION)
-            .agg(F.collect_list(F.struct("removed_in", "kept_from")).alias("removals"))
-        )
-        is_removed = F.exists(
-            "removals",
-            lambda removal: (F.col("added_in") < removal.removed_in)
-            & (removal.kept_from.isNull() | (F.col("alerted_at") < removal.kept_from)),
+        # A subscription has at most one removal per batch since the last compaction.
+        removals = summarize(
+            self._removals.read_batches(pending),
+            _SUBSCRIPTION,
+            removals="collect_list((removed_in, kept_from))",
         )
+        survives = """removals IS NULL OR forall(removals, removal ->
+            added_in >= removal.removed_in OR alerted_at >= removal.kept_from)"""
         checked = lookup_join(delivered, measure(removals), _SUBSCRIPTION, "left")
-        return checked.where(~is_removed.eqNullSafe(True)).select(*delivered.columns)
+        return checked.where(survives).select(*delivered.columns)
 
 
 class SubscriberFeed(Service):
@@ -145,24 +141,26 @@ class SubscriberFeed(Service):
         super().__init__(spark, output)
         self.search = AllTermsSearch(spark, f"{output}/search", stop_words)
         self._joined = ChannelKeeper(spark, f"{output}/channels")
-        self.feed = BatchTable(
-            spark, f"{output}/feed", "channel string, msg_id bigint, text string, received_at timestamp"
-        )
+        schema = "channel string, msg_id bigint, text string, received_at timestamp"
+        self.feed = BatchTable(spark, f"{output}/feed", schema)
 
     def process(
         self, batch_id: int, queries: DataFrame, documents: DataFrame, actions: DataFrame
     ) -> DataFrame:
-        matches = self.search.process(batch_id, queries, documents)
-        self._joined.process(batch_id, actions)
+        """Search, join new channels and deliver; return what the listener got in this batch."""
+        matches, _ = concurrently(
+            self.spark,
+            partial(self.search.process, batch_id, queries, documents),
+            partial(self._joined.process, batch_id, actions),
+        )
 
         def deliver(published: DataFrame, periods: DataFrame) -> DataFrame:
-            on_channels = published.withColumn("query_id", F.col("channel"))
+            on_channels = with_columns(published, query_id="channel", received_at="arrived_at")
             return within_periods(on_channels, periods.drop("query_text"))
 
-        received = catch_up(
-            deliver, matches, self.search.matches, self._joined.channels.read, ["query_id"], batch_id
-        )
-        return self.feed.append(received.withColumnRenamed("arrived_at", "received_at"), batch_id)
+        channels = self._joined.channels.read
+        received = catch_up(deliver, matches, self.search.matches, channels, ["query_id"], batch_id)
+        return self.feed.append_and_read(received, batch_id)
 
 
 class HandledFeed(SubscriberFeed):
@@ -181,9 +179,8 @@ class HandledFeed(SubscriberFeed):
         handler: Callable[[str, str], object],
     ):
         super().__init__(spark, output, stop_words)
-        self.receipts = BatchTable(
-            spark, f"{output}/receipts", "channel string, msg_id bigint, result string, error string"
-        )
+        schema = "channel string, msg_id bigint, result string, error string"
+        self.receipts = BatchTable(spark, f"{output}/receipts", schema)
         self._handler = handler
 
     def process(
@@ -203,9 +200,11 @@ class HandledFeed(SubscriberFeed):
                 outcomes = list(map(call, batch["channel"].to_pylist(), batch["text"].to_pylist()))
                 yield (
                     batch.select(["channel", "msg_id"])
-                    .append_column("result", pa.array([o[0] for o in outcomes], pa.string()))
-                    .append_column("error", pa.array([o[1] for o in outcomes], pa.string()))
+                    .append_column("result", pa.array([r for r, _ in outcomes], pa.string()))
+                    .append_column("error", pa.array([e for _, e in outcomes], pa.string()))
                 )
 
-        received = super().process(batch_id, queries, documents, actions).drop("received_at")
-        return self.receipts.append(received.mapInArrow(handle, self.receipts.schema), batch_id)
+        received = super().process(batch_id, queries, documents, actions)
+        receipts = received.drop("received_at").mapInArrow(handle, self.receipts.schema)
+        self.receipts.append(receipts, batch_id)
+        return received

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordweir.frames import spread, with_columns
 from wordweir.operators.documents import harvest
-from wordweir.operators.records import as_payload, record_text
-from wordweir.scaling.shaping import spread
+from wordweir.operators.records import RECORD_TEXT, as_payload
 from wordweir.session import materialize
 from wordweir.sources.stored import BatchTable, TimedTable
 from wordweir.sources.topics import Topic
@@ -34,7 +34,7 @@ class FeedHarvester(Service):
             kept = materialize(kept)
             # The stream's id survives restarts and differs between harvests into one topic.
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            messages = kept.withColumn("payload", as_payload("line_text"))
+            messages = with_columns(kept, payload=as_payload("line_text"))
             self.topic.publish(messages, f"{stream_id}/{batch_id}")
         if self.files:
             self.files.append(kept, batch_id)
@@ -50,9 +50,8 @@ class TopicDump(Service):
             output,
             "msg_id bigint, partition_no int, msg_offset bigint, record_text string, "
             "arrived_at timestamp",
-            "arrived_at",
         )
 
     def process(self, batch_id: int, records: DataFrame) -> None:
         fresh = self.records.unseen(records, "msg_id", batch_id)
-        self.records.append(fresh.withColumn("record_text", record_text()), batch_id)
+        self.records.append(with_columns(fresh, record_text=RECORD_TEXT), batch_id)

@@ -1,12 +1,13 @@
 """The query registry, kept up to date from the query topic."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wordweir.functions.payloads import message_id
+from wordweir.frames import with_columns
 from wordweir.operators.queries import REGISTRY_SCHEMA, merge_registrations, parse_queries
 from wordweir.operators.records import as_payload
-from wordweir.session import materialize
+from wordweir.session import concurrently, materialize
 from wordweir.sources.stored import BatchTable, MergedTable, TimedTable
 from wordweir.sources.topics import Topic
 from wordweir.streaming.service import Service
@@ -26,17 +27,18 @@ class QueryRegistrar(Service):
         super().__init__(spark, output)
         self.registry = registry_table(spark, f"{output}/registry")
         self.quarantine = BatchTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
-        self._seen = TimedTable(
-            spark, f"{output}/seen", "msg_id bigint, arrived_at timestamp", "arrived_at"
-        )
+        self._seen = TimedTable(spark, f"{output}/seen", "msg_id bigint, arrived_at timestamp")
 
     def process(self, batch_id: int, queries: DataFrame) -> DataFrame:
         """Register a batch of query records; return those that weren't redeliveries."""
-        parsed = materialize(parse_queries(self._seen.unseen(queries, "msg_id", batch_id)))
-        is_valid = F.col("status") == "ok"
-        self._seen.append(parsed, batch_id)
-        self.quarantine.append(parsed.where(~is_valid), batch_id)
-        self.registry.upsert(_as_registrations(parsed.where(is_valid)), batch_id)
+        records = queries.select("msg_id", "arrived_at", "payload")
+        parsed = materialize(parse_queries(self._seen.unseen(records, "msg_id", batch_id)))
+        concurrently(
+            self.spark,
+            partial(self._seen.append, parsed, batch_id),
+            partial(self.quarantine.append, parsed.where("status <> 'ok'"), batch_id),
+            partial(self.registry.upsert, _registrations(parsed), batch_id),
+        )
         return parsed
 
 
@@ -48,28 +50,26 @@ def publish_top_queries(
     ``ranked`` has ``rank_no`` and ``payload``. Returns the lines as sent, with ``query_id`` and
     ``is_new``, which is false for queries that were registered already.
     """
-    lines = materialize(
-        ranked.where(F.col("rank_no") <= n).select(
-            "rank_no",
-            as_payload("payload").alias("payload"),
-            F.current_timestamp().alias("arrived_at"),
-        )
+    lines = ranked.where(f"rank_no <= {n}").selectExpr(
+        "bigint(rank_no) AS line_id",
+        "'mined' AS file_name",
+        "rank_no AS line_no",
+        f"{as_payload('payload')} AS payload",
+        "current_timestamp() AS arrived_at",
     )
-    place = F.col("rank_no").cast("bigint")
-    numbered = lines.withColumns({"line_id": place, "file_name": F.lit("mined"), "line_no": place})
-    topic.publish(numbered, f"{registry.changes.path}/{batch_id}")
-    valid = parse_queries(lines).where(F.col("status") == "ok")
-    registry.upsert(_as_registrations(valid), batch_id)
+    parsed = materialize(parse_queries(lines))
+    topic.publish(parsed, f"{registry.changes.path}/{batch_id}")
+    registry.upsert(_registrations(parsed), batch_id)
     known = registry.read(batch_id).select("query_id", "registered_at")
-    return (
-        lines.withColumn("query_id", message_id("payload"))
-        .join(known, "query_id", "left")
-        .select("rank_no", "payload", "query_id", F.col("registered_at").isNull().alias("is_new"))
+    return parsed.join(known, "query_id", "left").selectExpr(
+        "line_no AS rank_no", "payload", "query_id", "registered_at IS NULL AS is_new"
     )
 
 
-def _as_registrations(records: DataFrame) -> DataFrame:
-    moment = F.col("arrived_at")
-    return records.withColumns(
-        {"registered_at": moment, "last_seen_at": moment, "n_registrations": F.lit(1)}
+def _registrations(parsed: DataFrame) -> DataFrame:
+    return with_columns(
+        parsed.where("status = 'ok'"),
+        registered_at="arrived_at",
+        last_seen_at="arrived_at",
+        n_registrations="1",
     )

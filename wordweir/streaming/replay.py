@@ -5,14 +5,13 @@ from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wordweir.operators.documents import classify_lines, for_term_matching, parse_documents, posts
-from wordweir.operators.matching import FormIndex, is_live, match_all_terms
+from wordweir.frames import spread
+from wordweir.operators.documents import classify_lines, having_text, parse_documents, tokenized
+from wordweir.operators.matching import IS_LIVE, FormIndex, match_all_terms
 from wordweir.operators.queries import REGISTRY_SCHEMA, build_registry, compile_forms
 from wordweir.operators.query_reports import per_query
 from wordweir.operators.records import RETENTION, time_before_latest
-from wordweir.scaling.shaping import spread
 from wordweir.session import materialize
 from wordweir.sources.stored import BatchTable, ReplacedTable
 from wordweir.sources.tables import LINE_SCHEMA, stream_parquet
@@ -26,7 +25,7 @@ def paced_stream(lines: DataFrame, folder: str, batch_size: int) -> DataFrame:
     """
     spark = lines.sparkSession
     table = BatchTable(spark, folder, LINE_SCHEMA, maxRecordsPerFile=batch_size)
-    staged = table.append(lines, 0)
+    staged = table.append_and_read(lines, 0)
     n_batches = max(1, math.ceil(staged.count() / batch_size))
     files_per_batch = math.ceil(len(staged.inputFiles()) / n_batches)
     return stream_parquet(spark, folder, LINE_SCHEMA, files_per_batch)
@@ -39,13 +38,14 @@ class LineSearch(Service):
         self, spark: SparkSession, output: str, queries: DataFrame, stop_words: Collection[str]
     ):
         super().__init__(spark, output)
-        self.matches = BatchTable(spark, output, "query_id string, line_id bigint, file_name string")
+        schema = "query_id string, line_id bigint, file_name string"
+        self.matches = BatchTable(spark, output, schema)
         self._forms = materialize(compile_forms(queries.select("query_id", "terms"), stop_words))
 
-    def process(self, batch_id: int, lines: DataFrame) -> DataFrame:
-        documents = for_term_matching(posts(classify_lines(spread(lines))), "line_id", "file_name")
+    def process(self, batch_id: int, lines: DataFrame) -> None:
+        documents = tokenized(having_text(classify_lines(spread(lines))), "line_id", "file_name")
         found = FormIndex(self._forms, documents, "line_id").matches(["file_name"])
-        return self.matches.append(found, batch_id)
+        self.matches.append(found, batch_id)
 
 
 def replay_through_search(
@@ -78,30 +78,28 @@ def cold_restart(
     counts the retained documents that only an uninterrupted run would publish.
     """
     spark = query_records.sparkSession
-    times = query_records.select("arrived_at").union(document_records.select("arrived_at"))
-    is_retained = F.col("arrived_at") > time_before_latest(times, retention)
+    horizon = time_before_latest(query_records.union(document_records), retention)
+    is_retained = f"arrived_at > {horizon}"
+    is_replayed = "(reregistered_at <= arrived_at) IS TRUE"
+
     rebuilt = ReplacedTable(spark, f"{output}/registry", REGISTRY_SCHEMA).replace(
         build_registry(query_records.where(is_retained))
     )
     queries = materialize(
         build_registry(query_records)
         .select("query_id", "terms", "registered_at")
-        .join(rebuilt.select("query_id", F.col("registered_at").alias("reregistered_at")), "query_id", "left")
+        .join(rebuilt.selectExpr("query_id", "registered_at AS reregistered_at"), "query_id", "left")
     )
-    columns = ["arrived_at", "doc_id"]
-    retained = parse_documents(document_records.where(is_retained), *columns)
-    documents = for_term_matching(retained, *retained.columns)
-    live = materialize(
-        match_all_terms(documents, queries, stop_words, [*columns, "text"]).where(is_live())
+    retained = parse_documents(document_records.where(is_retained), "arrived_at", "doc_id")
+    documents, keep = tokenized(retained, "*"), retained.drop("msg_id").columns
+    live = materialize(match_all_terms(documents, queries, stop_words, keep).where(IS_LIVE))
+    schema = "channel string, msg_id bigint, doc_id string, text string"
+    ReplacedTable(spark, f"{output}/matches", schema).replace(
+        live.where(is_replayed).withColumnRenamed("query_id", "channel")
     )
-    survived = F.col("reregistered_at").isNotNull()
-    is_replayed = survived & (F.col("reregistered_at") <= F.col("arrived_at"))
-    ReplacedTable(
-        spark, f"{output}/matches", "channel string, msg_id bigint, doc_id string, text string"
-    ).replace(live.where(is_replayed).withColumnRenamed("query_id", "channel"))
     return per_query(
-        queries.select("query_id", survived.alias("survived"), "reregistered_at"),
+        queries.selectExpr("query_id", "reregistered_at IS NOT NULL AS survived", "reregistered_at"),
         live,
-        n_replayed=F.count_if(is_replayed),
-        n_missed=F.count_if(~is_replayed),
+        n_replayed=f"count_if({is_replayed})",
+        n_missed=f"count_if(NOT {is_replayed})",
     )

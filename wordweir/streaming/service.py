@@ -6,12 +6,13 @@ tables instead of executor state, and each micro-batch adds the rows that its in
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordweir.frames import with_columns
 from wordweir.session import materialize
 from wordweir.sources.files import Location
 from wordweir.sources.stored import TimedTable
@@ -41,13 +42,13 @@ class Service(ABC):
             raise ValueError(f"{self.output} was written under another checkpoint")
 
         names = [f"source{no}" for no in range(len(sources))]
-        combined = sources[0].select(F.struct("*").alias(names[0]))
-        for name, source in zip(names[1:], sources[1:]):
-            packed = source.select(F.struct("*").alias(name))
-            combined = combined.unionByName(packed, allowMissingColumns=True)
+        combined = reduce(
+            lambda others, source: others.unionByName(source, allowMissingColumns=True),
+            (source.selectExpr(f"struct(*) AS {name}") for name, source in zip(names, sources)),
+        )
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            inputs = (batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in names)
+            inputs = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names)
             self.process(batch_id, *inputs)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -82,11 +83,11 @@ def catch_up(
     late, or turns out to have started earlier, also gets the logged events of just that stretch.
     """
     current = followers(batch_id + 1)
-    delivered = deliver(new_events, current.withColumn("ended_at", F.lit(None).cast("timestamp")))
+    delivered = deliver(new_events, with_columns(current, ended_at="timestamp(NULL)"))
     if not log.batches(batch_id):
         return delivered
-    previous = followers(batch_id).select(*keys, F.col("started_at").alias("ended_at"))
-    is_earlier = F.col("ended_at").isNull() | (F.col("started_at") < F.col("ended_at"))
+    previous = followers(batch_id).selectExpr(*keys, "started_at AS ended_at")
+    is_earlier = "ended_at IS NULL OR started_at < ended_at"
     stretches = materialize(current.join(previous, keys, "left").where(is_earlier))
-    missed = log.since(stretches.select("started_at"), batch_id)
+    missed = log.since(stretches, "started_at", batch_id)
     return delivered if missed is None else delivered.unionByName(deliver(missed, stretches))
