@@ -35,12 +35,13 @@ def where_computed(rows: DataFrame, condition: Sql) -> DataFrame:
     return with_computed(rows, _keep=condition).where("_keep").drop("_keep")
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that is too small to be split by its files.
 
-    Large inputs already have more splits than cores and are returned without a shuffle.
+    With ``keys``, a grouping by them that follows keeps those shares. Large inputs already have
+    more splits than cores and are returned without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores)
+        return rows.repartition(cores, *keys)
     return rows

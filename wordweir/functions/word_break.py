@@ -30,7 +30,9 @@ _ALPHANUMERIC = (
 )
 _PART = f"(?:{_ALPHANUMERIC}|(?:{_KATAKANA}{_X})++)"
 _GLUE = f"(?:{_CONNECTOR}{_X})"
-_WORD = f"{_GLUE}*+{_PART}(?:{_GLUE}++{_PART}?+)*+(?:(?<={_HEBREW})'{_X})?+"
+# A Hebrew word may end in an apostrophe. Stream-safe text has at most 30 marks on a letter.
+_ENDING = f"(?:'(?<={_HEBREW}{_EXTEND}{{0,30}}'){_X})?+"
+_WORD = f"{_GLUE}*+{_PART}(?:{_GLUE}++{_PART}?+)*+{_ENDING}"
 # A run of bare connectors is matched only to be skipped in one step; it leaves group 1 empty.
 _SEGMENT = f"({_WORD}|(?:{_UNSPACED}{_X})++|[{_IDEOGRAPH}{_HIRAGANA}]{_X})|{_GLUE}++"
 

@@ -41,11 +41,11 @@ class FormIndex:
         self.documents, self._queries = stage(
             documents, with_columns(queries, form_id=fingerprint("form"))
         )
-        self._probes = self._queries.derive(materialize(self._choose_anchors()))
+        self.probes = self._queries.derive(materialize(self._choose_anchors()))
 
     def matches(self, keep: Sequence[str] = ()) -> DataFrame:
         """The pairs in which every clause of the query's form hits the document."""
-        pairs = candidates(self.documents, self._probes, self._key)
+        pairs = candidates(self.documents, self.probes, self._key)
         matched = where_computed(pairs, all_hit("other_clauses"))
         owners = self._queries.derive(self._queries.rows.drop("form"))
         by_form = matched.select("form_id", self._key, *keep)
@@ -53,7 +53,7 @@ class FormIndex:
 
     def queries(self) -> DataFrame:
         """The queries with ``all_clauses_seen``: whether each clause hits some document."""
-        filed = self._probes.derive(self._probes.rows.selectExpr("form_id", "true AS is_filed"))
+        filed = self.probes.derive(self.probes.rows.selectExpr("form_id", "true AS is_filed"))
         joined = lookup_join(self._queries.rows, filed, ["form_id"], "left")
         return with_columns(joined, all_clauses_seen="is_filed IS TRUE").drop("form_id", "is_filed")
 
@@ -105,13 +105,16 @@ def match_min_terms(
             "form_id",
             "seen",
             "needed",
+            "filter(seen, (term, no) -> term <=> get(seen, no - 1)) AS repeats",
             "array_distinct(slice(seen, 1, size(seen) - needed + 1)) AS anchors",
             "if(needed > 1, slice(seen, 2, size(seen) - needed + 1), NULL) AS guards",
         )
     )
     pairs = candidates(documents, registered.derive(materialize(probes)), key)
+    n_hits = """size(array_intersect(seen, tokens))
+                + size(filter(repeats, term -> array_contains(tokens, term)))"""
     by_form = (
-        with_computed(pairs, n_hits="size(filter(seen, term -> array_contains(tokens, term)))")
+        with_computed(pairs, n_hits=n_hits)
         .where("n_hits >= needed")
         .select("form_id", key, *keep, "n_hits")
     )

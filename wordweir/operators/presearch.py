@@ -79,18 +79,23 @@ def candidates(documents: DataFrame, probes: Measured, key: str) -> DataFrame:
             .where("size(anchors) = 1 OR token = get(array_intersect(anchors, tokens), 0)")
         )
     else:
-        # The last two joins are on unique keys, so adaptive execution can split what is hot.
-        pairs = (
-            salted_join(postings(signed, key, "_signature"), index, ["token"])
-            .where(may_hold_guard)
-            .select(key, "form_id")
-            .distinct()
-            .join(details.rows, "form_id")
-            .join(documents, key)
-        )
+        found = salted_join(postings(signed, key, "_signature"), index, ["token"])
+        ids = found.where(may_hold_guard).select(key, "form_id").distinct()
+        pairs = complete_pairs(ids, documents, details, key)
     return pairs.drop("token", "anchors", "_signature", *masks)
 
 
+def complete_pairs(ids: DataFrame, documents: DataFrame, forms: Measured, key: str) -> DataFrame:
+    """Join pairs of a document's key and a ``form_id`` with the columns of both.
+
+    Both joins are on unique keys, so adaptive execution can split the pairs of a hot form.
+    """
+    stored = documents.hint("merge")
+    if forms.is_small:
+        return ids.join(stored, key).join(forms.join_side(), "form_id")
+    return ids.join(forms.rows, "form_id").join(stored, key)
+
+
 def with_anchor_clauses(
     documents: DataFrame, queries: DataFrame, stop_words: Collection[str]
 ) -> DataFrame:

@@ -3,3 +3,32 @@
 Tables that a job writes on its way go to a new workspace in the session's shared folder. To
 choose the locations, call the operators and services directly or use the command line.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = (
+    "intake",
+    "registry",
+    "term_search",
+    "clause_search",
+    "alerting",
+    "corpus_mining",
+    "text_search",
+    "query_activity",
+    "benchmarking",
+)
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All jobs by name: the public functions of this package's modules."""
+    modules = (import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }

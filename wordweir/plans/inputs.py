@@ -49,7 +49,7 @@ class Inputs(Tables):
 
     def registry(self, *columns: str) -> DataFrame:
         """The registered queries: ``query_id``, ``terms`` and ``columns``."""
-        registry = queries.build_registry(self.read("query_messages"))
+        registry = queries.build_registry(self.read_texts("query_messages", "payload"))
         return registry.select("query_id", "terms", *columns)
 
     def forms(self) -> DataFrame:

@@ -8,7 +8,7 @@ from wordweir.frames import with_columns
 from wordweir.operators import documents, mining
 from wordweir.operators.matching import first_phrase
 from wordweir.session import materialize
-from wordweir.sources.lines import read_text_files
+from wordweir.sources.lines import read_lines
 from wordweir.sources.stored import ReplacedTable
 
 _LINE = "line_id bigint, file_name string, line_no bigint"
@@ -46,7 +46,7 @@ def mine_query_file(
 
 def read_query_file(spark: SparkSession, output: str) -> DataFrame:
     """The latest query file that was mined into ``output``: ``rank_no, payload``."""
-    lines = read_text_files(spark, _query_file(spark, output).folder(), first_id=1)
+    lines = read_lines(spark, _query_file(spark, output).folder(), first_id=1)
     return lines.selectExpr("int(line_id) AS rank_no", "line_text AS payload")
 
 

@@ -2,42 +2,56 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordweir.frames import summarize
+from wordweir.frames import summarize, with_columns
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import materialize
-from wordweir.sources.tables import LINE_SCHEMA
+from wordweir.sources.tables import LINE_SCHEMA, stream_parquet
+
+_WITH_ORIGIN = (
+    "_metadata.file_path AS file_name",
+    "_metadata.file_block_start AS split_start",
+    "value AS line_text",
+)
+
+
+def is_table(path: str) -> bool:
+    """Whether ``path`` names a Parquet table rather than text files."""
+    return path.rstrip("/").endswith(".parquet")
 
 
 def read_lines(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
-    """Read a line table, if ``path`` ends in ``.parquet``, or else text files."""
-    if path.rstrip("/").endswith(".parquet"):
+    """A line table, or a text file or folder, as ``line_id, file_name, line_no, line_text``."""
+    if is_table(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return read_text_files(spark, path, first_id)
+    files = spark.read.text(path, recursiveFileLookup=True)
+    return number_lines(files.selectExpr(*_WITH_ORIGIN), first_id)
 
 
-def read_text_files(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
-    """One row per line of a file or folder: ``line_id, file_name, line_no, line_text``.
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Follow a line table or a folder of text files. Pass each batch through ``number_lines``."""
+    if is_table(path):
+        return stream_parquet(spark, path, LINE_SCHEMA)
+    return spark.readStream.text(path, recursiveFileLookup=True).selectExpr(*_WITH_ORIGIN)
+
+
+def number_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
+    """Number lines that come straight from whole text files, unless they have numbers.
 
     ``line_no`` counts from 1 in each file and ``line_id`` from ``first_id`` through all files in
     name order. Large files are read in parallel splits, and only one count per split is needed
     to number their lines.
     """
-    lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS row_id",
-            "value AS line_text",
-        )
-    )
+    if "line_no" in lines.columns:
+        return lines
+    stored = materialize(with_columns(lines, row_id="monotonically_increasing_id()"))
     split = ["file_name", "split_start"]
-    splits = summarize(lines, split, n="count(*)", last_row_id="max(row_id)").selectExpr(
+    splits = summarize(stored, split, n="count(*)", last_row_id="max(row_id)").selectExpr(
         *split,
         "last_row_id",
         "sum(n) OVER (PARTITION BY file_name ORDER BY split_start) AS last_line_no",
         f"sum(n) OVER (ORDER BY file_name, split_start) + {first_id - 1} AS last_line_id",
     )
-    return lookup_join(lines, measure(splits), split).selectExpr(
+    return lookup_join(stored, measure(splits), split).selectExpr(
         "last_line_id - (last_row_id - row_id) AS line_id",
         "file_name",
         "last_line_no - (last_row_id - row_id) AS line_no",

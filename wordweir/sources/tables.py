@@ -52,9 +52,9 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
-    def read_texts(self, name: str) -> DataFrame:
+    def read_texts(self, name: str, *keys: str) -> DataFrame:
         """Read a table whose rows are costly to process, using all cores even if it is small."""
-        return spread(self.read(name))
+        return spread(self.read(name), *keys)
 
     def stream(self, name: str) -> DataFrame:
         return stream_parquet(self.spark, self._path(name), SCHEMAS[name])

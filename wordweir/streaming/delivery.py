@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.frames import summarize, with_columns
 from wordweir.operators import subscriptions
-from wordweir.operators.alerts import highlight, within_periods
+from wordweir.operators.alerts import highlight, inbox_pages, within_periods
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import concurrently
 from wordweir.sources.stored import BatchTable, MergedTable
@@ -105,6 +105,10 @@ class AlertDelivery(Service):
         """The alerts that users haven't cleared."""
         return self._remaining().drop("added_in")
 
+    def inboxes(self) -> DataFrame:
+        """Each user's newest alerts."""
+        return inbox_pages(self.alerts())
+
     def _remove_cleared(self, earlier: DataFrame, current: DataFrame, batch_id: int) -> None:
         """Note the subscriptions that the batch's clears ended, with the start of any new one."""
         renewed = current.withColumnRenamed("started_at", "kept_from")

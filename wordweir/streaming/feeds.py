@@ -6,6 +6,7 @@ from wordweir.frames import spread, with_columns
 from wordweir.operators.documents import harvest
 from wordweir.operators.records import RECORD_TEXT, as_payload
 from wordweir.session import materialize
+from wordweir.sources.lines import number_lines
 from wordweir.sources.stored import BatchTable, TimedTable
 from wordweir.sources.topics import Topic
 from wordweir.streaming.service import Service
@@ -29,7 +30,7 @@ class FeedHarvester(Service):
         self._language = language
 
     def process(self, batch_id: int, lines: DataFrame) -> None:
-        kept = harvest(spread(lines), self._language)
+        kept = harvest(spread(number_lines(lines)), self._language)
         if self.topic:
             kept = materialize(kept)
             # The stream's id survives restarts and differs between harvests into one topic.
