@@ -17,10 +17,10 @@ from wordweir.functions.stop_words import ANALYZER_STOP_WORDS, MINING_STOP_WORDS
 START = datetime(2024, 3, 10, 5, tzinfo=UTC)
 WORDS = (
     "tea tae teas team steam toast roast coffee Coffee cocoa rock roll rock-n-roll new york it's "
-    "3.5 a_b café café ЧАЙ チャイ 𝒳y the of and i don't ' span"
+    "3.5 a_b café cafe\u0301 ЧАЙ チャイ 𝒳y the of and i don't ' span"
 ).split()
 _NOISE = ["http://x.example/a", "(https://y)", "tea!", '"toast",', "😀", "a+b", "back\\slash", "$1"]
-_SPACES = [" "] * 12 + ["  ", "\t", "\n", " ", "\u3000"]
+_SPACES = [" "] * 12 + ["  ", "\t", "\n", "\u00a0", "\u3000"]
 _BAD_POSTS = [
     "",
     "  ",
@@ -47,7 +47,9 @@ _BAD_QUERIES = [
     '{"terms": ["tea"]}',
     '{"type": " terms-query", "terms": ["tea"]}',
     '{"type": "terms-query"}',
-    *(f'{{"type": "terms-query", "terms": {t}}}' for t in ('"tea"', "[]", '["a", 1]', '["a", null]')),
+    *(
+        f'{{"type": "terms-query", "terms": {t}}}' for t in ('"tea"', "[]", '["a", 1]', '["a", null]')
+    ),
     *(
         f'{{"type": "TERMS-query", "terms": ["tea", "roll"], "minimum-match": {minimum}}}'
         for minimum in ('"1"', "1.0", "true", "2147483648", "2147483647", "null", "-1")
@@ -122,7 +124,9 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
     pick = chance.choice
 
     def moment(step: timedelta = timedelta(minutes=10), steps: int = 20) -> datetime:
-        return START + step * chance.randrange(steps) + timedelta(microseconds=pick([0, 0, 0, 1500]))
+        return START + step * chance.randrange(steps) + timedelta(
+            microseconds=pick([0, 0, 0, 1500])
+        )
 
     def words(most: int) -> list[str]:
         return chance.choices(WORDS, k=chance.randint(1, most))
@@ -134,7 +138,9 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         return "".join(pick(_SPACES) + piece for piece in pieces)
 
     def post() -> str:
-        return json.dumps({"text": text(), "lang": pick(["en", "en", "fr"])}, ensure_ascii=pick([0, 1]))
+        return json.dumps(
+            {"text": text(), "lang": pick(["en", "en", "fr"])}, ensure_ascii=pick([0, 1])
+        )
 
     def query(terms: list[str], minimum: int) -> str:
         return json.dumps({"type": "terms-query", "terms": terms, "minimum-match": minimum})
@@ -206,7 +212,9 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         "feed_lines": lines(_BAD_POSTS + [post() for _ in range(300)]),
         "text_lines": lines(["", "\u3000", *(text() + pick(_SPACES) for _ in range(150))]),
         "user_actions": redelivered(actions),
-        "search_requests": list(enumerate([None, " ", "unheard tea", *(text(5) for _ in range(40))])),
+        "search_requests": list(
+            enumerate([None, " ", "unheard tea", *(text(5) for _ in range(40))])
+        ),
         "watch_phrases": list(enumerate([None, "?", "Cocoa!", "Cocoa!", text(2), text(2)])),
         "clause_queries": [(no, clauses, moment()) for no, clauses in enumerate(clause_lists)],
         "query_strings": list(enumerate(_STRINGS * 2)),

@@ -37,7 +37,9 @@ def test_top_pairs_stay_within_their_bound_when_the_sketch_overflows(spark):
     lines = [[str(int(chance.paretovariate(0.4))) for _ in range(11)] for _ in range(3000)]
     counts = Counter(pair for words in lines for pair in zip(words, words[1:]))
     corpus = frame(spark, "words array<string>", lines).repartition(4)
-    found = {(r.w1, r.w2): r.n_estimate for r in mining.approx_top_pairs(corpus, 10, 0.005).collect()}
+    found = {
+        (r.w1, r.w2): r.n_estimate for r in mining.approx_top_pairs(corpus, 10, 0.005).collect()
+    }
     bound = counts.total() * 0.005
     assert len(counts) > 5000 and len(found) == 10
     assert all(abs(estimate - counts[pair]) <= bound for pair, estimate in found.items())
@@ -63,7 +65,9 @@ def test_query_reach_is_within_five_percent(spark, request, tables):
     matches = exact("live_matches", data_dir).merge(keys).groupby("query_id")
     found = query_activity.approx_query_reach(spark, data_dir).toPandas().set_index("query_id")
     assert found.n_matches.to_dict() == matches.size().to_dict()
-    assert found.n_accounts.to_dict() == pytest.approx(matches.msg_key.nunique().to_dict(), rel=0.05)
+    assert found.n_accounts.to_dict() == pytest.approx(
+        matches.msg_key.nunique().to_dict(), rel=0.05
+    )
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
@@ -94,7 +98,9 @@ def test_hits_estimated_from_a_tenth_are_near_the_true_ones(spark, small_dir, tr
 
 
 def test_feed_sample_takes_about_a_tenth_of_each_files_posts(spark, small_dir):
-    lines = exact("read_json_lines", small_dir).merge(run_sql("FROM feed_lines", small_dir).to_pandas())
+    lines = exact("read_json_lines", small_dir).merge(
+        run_sql("FROM feed_lines", small_dir).to_pandas()
+    )
     posts, sample = lines[lines.status == "ok"], intake.sample_feed(spark, small_dir).toPandas()
     assert sample.line_id.is_unique and len(sample.merge(posts)) == len(sample)
     for file_name, n in posts.file_name.value_counts().items():
@@ -104,7 +110,9 @@ def test_feed_sample_takes_about_a_tenth_of_each_files_posts(spark, small_dir):
 def test_a_sample_ignores_order_and_gives_copies_no_second_chance(spark):
     ids = spark.range(2000)
     once = rows_of(documents.sample_by_key(ids, "id", 10))
-    assert rows_of(documents.sample_by_key(ids.union(ids).repartition(7), "id", 10).distinct()) == once
+    assert rows_of(
+        documents.sample_by_key(ids.union(ids).repartition(7), "id", 10).distinct()
+    ) == once
 
 
 def test_forecast_beats_scaling_the_earlier_counts(spark, small_dir, true_hits):
@@ -145,12 +153,16 @@ def test_suggestions_find_the_held_out_words_of_a_subject(spark):
 
     def post() -> list[str]:
         subject = chance.randrange(12)
-        words = [f"{subject}-name{chance.randrange(2)}", "everywhere", f"noise{chance.randrange(500)}"]
+        words = [
+            f"{subject}-name{chance.randrange(2)}", "everywhere", f"noise{chance.randrange(500)}"
+        ]
         words += [f"{subject}-word{no}" for no in chance.sample(range(6), 3)]
         return chance.sample(words, len(words))
 
     texts = frame(spark, "words array<string>", [[], ["alone"], *(post() for _ in range(1200))])
-    asked = [(subject, [f"{subject}-name0"]) for subject in range(12)] + [(12, ["unheard"]), (13, [])]
+    asked = [
+        (subject, [f"{subject}-name0"]) for subject in range(12)
+    ] + [(12, ["unheard"]), (13, [])]
     queries = frame(spark, "query_id int, tokens array<string>", asked)
     suggested = defaultdict(list)
     for row in sorted(related_terms.suggest_terms(texts, queries).collect()):

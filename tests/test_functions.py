@@ -23,7 +23,7 @@ def test_tokens(spark):
     cases = {
         "#Tag it's 3.5 a-b.": ["tag", "it's", "3.5", "a", "b"],
         "a..b 'c’d' _": ["a", "b", "c’d", "_"],
-        "CAFÉ ЧАЙ😀チャイ": ["café", "чай", "チャイ"],
+        "CAFE\u0301 ЧАЙ😀チャイ": ["cafe\u0301", "чай", "チャイ"],
         "?!": [],
         "x." * 50_000: ["x." * 49_999 + "x"],
     }
@@ -32,7 +32,7 @@ def test_tokens(spark):
 
 def test_mining_drops_links_then_stop_words_then_apostrophes(spark):
     words = text.mining_words(text.clean_for_mining("t"), {"the", "its"})
-    posts = ["The TEA:httpss://x.example/a,b pot, it's ' its　\"3.5\"!", " http://x "]
+    posts = ["The TEA:httpss://x.example/a,b pot, it's ' its\u3000\"3.5\"!", " http://x "]
     assert evaluate(spark, words, "t string", posts) == [["tea:pot", "its", "", "35"], []]
 
 
@@ -42,7 +42,7 @@ def test_quoted_text_comes_back_unchanged(spark):
 
 
 def test_query_payload_is_the_standard_ascii_json(spark):
-    characters = [*map(chr, range(0x180)), " ", "￿", "😀", "\U0010ffff"]
+    characters = [*map(chr, range(0x180)), "\u2028", "\uffff", "😀", "\U0010ffff"]
     term_lists = [[c, f"a{c}\\{c}"] for c in characters] + [[""], ["", "%s", "$0"]]
     assert evaluate(spark, payloads.query_payload("ts"), "ts array<string>", term_lists) == [
         json.dumps({"type": "terms-query", "terms": terms, "minimum-match": len(terms)})
@@ -54,7 +54,7 @@ def test_only_one_strict_json_object_is_a_message(spark):
     good = ["{}", ' \t{"a": [1, {"b": null}], "c": 1e999}\r\n', '{"a": 1' + "0" * 60 + "}"]
     # Corrupted on purpose.
     bad = [None, "", "[{}]", "1", "{} x", "{}{}", "{},{}", "{}]", "{},0]", '{"a": 1,}', "{a: 1}"]
-    bad += ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}', "﻿{}", "{} // note"]
+    bad += ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{"a": "\\x"}', "\ufeff{}", "{} // note"]
     is_valid = let(payloads.is_object("m", "p"), m=payloads.parse_message("p"))
     assert evaluate(spark, is_valid, "p string", good + bad) == [p in good for p in good + bad]
 
@@ -74,7 +74,9 @@ def test_highlighting_takes_the_longest_word_and_never_scans_its_own_markup(spar
 
 
 def test_clock_works_in_utc_and_before_the_epoch(crowded_spark):
-    moments = [datetime(2024, 3, 10, 2, 30, 1, 999_999, UTC), datetime(1969, 12, 31, 23, 5, 0, 0, UTC)]
+    moments = [
+        datetime(2024, 3, 10, 2, 30, 1, 999_999, UTC), datetime(1969, 12, 31, 23, 5, 0, 0, UTC)
+    ]
     both = f"{clock.utc_text('m')} || '/' || {clock.utc_text(clock.slot_start('m', clock.HOUR))}"
     assert evaluate(crowded_spark, both, "m timestamp", moments) == [
         "2024-03-10 02:30:01:999/2024-03-10 02:00:00:000",
@@ -94,7 +96,9 @@ def word_pairs() -> list[tuple[str, str]]:
 
     longer = ["".join(chance.choices("ab𝒳d", k=chance.randint(4, 14))) for _ in range(2000)]
     pairs = list(product(words_over("ab𝒳", 3), words_over("ab𝒳", 4)))
-    return pairs + [(w, edited(edited(edited(w) if no % 4 == 0 else w))) for no, w in enumerate(longer)]
+    return pairs + [
+        (w, edited(edited(edited(w) if no % 4 == 0 else w))) for no, w in enumerate(longer)
+    ]
 
 
 def test_edit_distance_equals_dynamic_programming(spark, word_pairs):
@@ -146,16 +150,18 @@ def test_phrases_equal_trying_every_placing(spark):
         for seq, phrase, slack in cases
     ]
     assert run(phrases.phrase_starts("seq", "places")) == [
-        [start for spread, start in placings(seq, phrase) if spread == 0] for seq, phrase, _ in cases
+        [
+            start for spread, start in placings(seq, phrase) if spread == 0
+        ] for seq, phrase, _ in cases
     ]
 
 
 def test_word_break_examples_and_types(spark):
-    sample = "Can't pay 1,000.50 for a.1 v2_β, 東京のタワー ไทยดี __ 😀 " + "x" * 600
+    sample = "Can't pay 1,000.50 for a.1 v2_β, 東京のタワー ไทยด\u0e35 __ 😀 " + "x" * 600
     typed = f"transform({word_break.break_words('t')}, w -> w || ':' || {word_break.token_type('w')})"
     assert evaluate(spark, typed, "t string", [sample])[0] == [
         *"can't:word pay:word 1,000.50:number for:word a:word 1:number v2_β:word".split(),
-        *"東:ideograph 京:ideograph の:hiragana タワー:katakana ไทยดี:unspaced".split(),
+        *"東:ideograph 京:ideograph の:hiragana タワー:katakana ไทยด\u0e35:unspaced".split(),
         *(f"{'x' * length}:word" for length in (255, 255, 90)),
     ]
 
@@ -201,7 +207,7 @@ def test_word_break_equals_the_rules_applied_one_by_one(spark):
         return [segment for segment in segments if regex.search(r"[\pL\p{Nd}]", segment)]
 
     chance = random.Random(0)
-    alphabet = "aaя한אא17٣タ東の_:,;.’'\"́­‍ -😀"
+    alphabet = "aaя한אא17٣タ東の_:,;.’'\"\u0301\u00ad\u200d -😀"
     samples = ["".join(chance.choices(alphabet, k=chance.randint(1, 9))) for _ in range(6000)]
     found = evaluate(spark, word_break.break_words("t"), "t string", samples)
     assert [(s, f) for s, f in zip(samples, found) if f != by_rules(s)] == []

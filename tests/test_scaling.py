@@ -39,7 +39,9 @@ def test_salted_join_spreads_a_hot_key_over_tasks(crowded_spark, sizes):
     spark.conf.set("spark.wordweir.rowsPerSalt", "20")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     joined = salted_join(skewed(spark, sizes[0], "a"), skewed(spark, sizes[1], "b"), ["key"])
-    loads = [n for _, n in joined.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()]
+    loads = [
+        n for _, n in joined.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()
+    ]
     assert max(loads) < sum(loads) / 3
 
 
@@ -76,8 +78,12 @@ def test_top_ranks_across_partitions(spark, k):
 @pytest.mark.parametrize("session", ["spark", "crowded_spark"])
 def test_a_word_in_every_query_and_document_proposes_no_extra_pairs(request, session):
     spark = request.getfixturevalue(session)
-    documents = spark.range(1000).selectExpr("id AS msg_id", "array('common', string(id)) AS tokens")
-    queries = spark.range(1000).selectExpr("id", "array(array('common'), array(string(id))) AS form")
+    documents = spark.range(1000).selectExpr(
+        "id AS msg_id", "array('common', string(id)) AS tokens"
+    )
+    queries = spark.range(1000).selectExpr(
+        "id", "array(array('common'), array(string(id))) AS form"
+    )
     index = FormIndex(queries, documents)
     assert candidates(index.documents, index.probes, "msg_id").count() == 1000
     assert rows_of(index.matches()) == in_order((no, no) for no in range(1000))
@@ -124,7 +130,9 @@ def test_pairs_are_counted_before_the_shuffle(spark, odd_dir, capsys):
 
 
 def test_inboxes_are_cut_before_the_shuffle(spark, odd_dir, capsys):
-    assert re.search(r"WindowGroupLimit.*Partial", plan_of(alerting.fetch_inboxes(spark, odd_dir), capsys))
+    assert re.search(
+        r"WindowGroupLimit.*Partial", plan_of(alerting.fetch_inboxes(spark, odd_dir), capsys)
+    )
 
 
 def test_intermediate_results_go_to_the_shared_folder_once(spark):

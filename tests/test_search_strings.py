@@ -119,7 +119,9 @@ def test_full_syntax(spark):
 
 
 def test_malformed_strings_are_left_out_of_the_full_syntax(spark):
-    malformed = [None, "", '"open', "/open", "[a TO", "(a", "a)", "()", "a AND", "OR a", "a -", "a^"]
+    malformed = [
+        None, "", '"open', "/open", "[a TO", "(a", "a)", "()", "a AND", "OR a", "a -", "a^"
+    ]
     malformed += ["a AND OR b", "text:", "a \\", "+-a", "(a)~2", "(^2 a)", "a || && b"]
     assert accepted(spark, search_strings.parse_full, [*malformed, "a"]) == ["a"]
 
@@ -137,17 +139,25 @@ def test_regexes_find_every_token_that_a_full_scan_does(spark):
             return atom + chance.choice(repeats)
 
         n_branches = chance.choice([1, 1, 2])
-        return "|".join("".join(piece() for _ in range(chance.randint(0, 3))) for _ in range(n_branches))
+        return "|".join(
+            "".join(piece() for _ in range(chance.randint(0, 3))) for _ in range(n_branches)
+        )
 
     valid = [random_regex(2) for _ in range(400)] + ["a[ab]{1,1200}", "([ab]{1,40}я){1,40}"]
-    patterns = frame(spark, "clause_id int, operand string", enumerate([*valid, "a(", "a)(b", "[a"]))
+    patterns = frame(
+        spark, "clause_id int, operand string", enumerate([*valid, "a(", "a)(b", "[a"])
+    )
     fits = expansion.expand_regexes(measure(patterns), frame(spark, "token string", tokens))
     assert rows_of(fits) == in_order(
-        (no, token) for no, each in enumerate(valid) for token in tokens if re.fullmatch(each, token)
+        (no, token) for no, each in enumerate(valid) for token in tokens if re.fullmatch(
+            each, token
+        )
     )
 
 
 def test_a_pathological_regex_neither_stalls_nor_fails(spark):
     patterns = frame(spark, "clause_id int, operand string", [(0, "(a|aa)+(a+)+b"), (1, "(a|b)*")])
-    fits = expansion.expand_regexes(measure(patterns), frame(spark, "token string", ["a" * 100_000]))
+    fits = expansion.expand_regexes(
+        measure(patterns), frame(spark, "token string", ["a" * 100_000])
+    )
     assert [row.clause_id for row in fits.collect()] == [1]

@@ -24,7 +24,9 @@ from wordweir.sources.user_store import UserStore
 
 
 def test_lines_keep_their_numbers_across_splits_and_files(spark, tmp_path):
-    texts = {"a.txt": [f"line {no} é" if no % 7 else "" for no in range(900)], "b.txt.gz": ["x", "y"]}
+    texts = {
+        "a.txt": [f"line {no} é" if no % 7 else "" for no in range(900)], "b.txt.gz": ["x", "y"]
+    }
     (tmp_path / "a.txt").write_text("\n".join(texts["a.txt"]), encoding="utf-8")
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b"x\r\ny\r\n"))
     session = spark.newSession()
@@ -65,7 +67,9 @@ def test_a_retried_load_adds_nothing_and_the_next_continues(spark, odd_dir, tmp_
 
 def test_kafka_records_map_to_messages_and_back(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    sent = [(b"k", "чай".encode(), "posts", 2, 7, made_up.START), (None, None, "posts", 0, 7, made_up.START)]
+    sent = [
+        (b"k", "чай".encode(), "posts", 2, 7, made_up.START), (None, None, "posts", 0, 7, made_up.START)
+    ]
     messages = topics.from_kafka(frame(spark, schema, sent))
     assert messages.dtypes == frame(spark, MESSAGE_SCHEMA, []).dtypes
     assert messages.select("msg_id").distinct().count() == 2
@@ -81,7 +85,9 @@ def test_a_batch_is_written_once_and_a_failed_one_stays_unseen(spark, tmp_path):
         table.append(spark.range(9).where("id < 8 OR raise_error('halfway') IS NULL"), 1)
     assert rows_of(table.append_and_read(spark.range(5), 0)) == [(0,)]
     table.append(spark.range(7, 8))
-    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path).select("id")) == [(0,), (7,)]
+    assert rows_of(table.read()) == rows_of(
+        spark.read.parquet(table.path).select("id")
+    ) == [(0,), (7,)]
     assert rows_of(table.read(before=1)) == [(0,)]
 
 
@@ -118,7 +124,7 @@ def test_looking_back_opens_only_batches_that_reach_the_time(spark, tmp_path):
 def test_collection_keeps_earlier_documents_and_serves_postings(spark, tmp_path):
     collection = Collection(spark, str(tmp_path))
     assert collection.count() == 0
-    collection.add("　Tea and tea\t")
+    collection.add("\u3000Tea and tea\t")
     collection.append(frame(spark, LINE_SCHEMA, [(5, "f", 1, " "), (6, "f", 2, "toast")]))
     collection.add("more tea")
     assert rows_of(collection.read().select("line_id", "text")) == in_order(
@@ -136,7 +142,9 @@ def test_user_store_publishes_submissions_and_clears_only_once(spark, odd_dir, t
     store.alerts.upsert(spark.createDataFrame(expected("route_alerts", odd_dir)), 0)
     lookup = expected("query_lookup", odd_dir).select(["query_id", "query_text"])
     published = build_registry(topic.read())
-    assert_same_rows(published.selectExpr("query_id", "array_join(terms, ' ') AS query_text"), lookup)
+    assert_same_rows(
+        published.selectExpr("query_id", "array_join(terms, ' ') AS query_text"), lookup
+    )
 
     for batch_id in (1, 2):
         report = store.clear(subscriptions.clears(actions), batch_id)
@@ -148,4 +156,6 @@ def test_user_store_publishes_submissions_and_clears_only_once(spark, odd_dir, t
             (store.lookup.read(), "query_lookup"),
         ):
             assert_same_rows(stored, expected(job, odd_dir).select(stored.columns))
-    assert report.where("n_history_removed + n_subscriptions_removed + n_alerts_removed > 0").isEmpty()
+    assert report.where(
+        "n_history_removed + n_subscriptions_removed + n_alerts_removed > 0"
+    ).isEmpty()

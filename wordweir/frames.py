@@ -35,13 +35,15 @@ def where_computed(rows: DataFrame, condition: Sql) -> DataFrame:
     return with_computed(rows, _keep=condition).where("_keep").drop("_keep")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that is too small to be split by its files.
+def spread(rows: DataFrame, *keys: str, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a small input whose rows are costly to process.
 
-    With ``keys``, a grouping by them that follows keeps those shares. Large inputs already have
-    more splits than cores and are returned without a shuffle.
+    ``rows`` are a scan with too few files to keep the cores busy, or else were aggregated from a
+    small ``scan`` and would be packed into one task by their size. A grouping by ``keys`` that
+    follows keeps the shares. Large inputs have enough splits and are returned without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() <= cores and len(rows.inputFiles()) < cores:
+    is_small = (rows if scan is None else scan).rdd.getNumPartitions() <= cores
+    if is_small and (scan is not None or len(rows.inputFiles()) < cores):
         return rows.repartition(cores, *keys)
     return rows

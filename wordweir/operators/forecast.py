@@ -41,9 +41,11 @@ def forecast_hits(
     counts = materialize(per_query(queries, matches, **periods))
 
     slope, intercept = 1.0, 0.0
-    if 0 < n_training < n_before:
+    n_tested = n_before - n_training
+    # The backtest teaches nothing unless its volumes are like those of the real forecast.
+    if 0 < n_tested <= n_training and n_after / 2 <= n_tested <= n_after * 2:
         outcome = "log1p(n_before - n_training)"
-        tried = f"log1p(n_training * {(n_before - n_training) / n_training}D)"
+        tried = f"log1p(n_training * {n_tested / n_training}D)"
         line = (f"regr_{part}({outcome}, {tried})" for part in ("slope", "intercept"))
         fit = tuple(counts.selectExpr(*line).first())
         if None not in fit:

@@ -14,7 +14,7 @@ from wordweir.functions.text import token_set, without
 from wordweir.operators.documents import postings
 from wordweir.operators.presearch import candidates, stage, weight_of, with_frequencies
 from wordweir.operators.queries import clauses_of, compile_forms, form_of, tokens_by_occur
-from wordweir.scaling.joins import lookup_join
+from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import materialize
 
 # Whether the query of a match was registered in time to see the document.
@@ -60,9 +60,9 @@ class FormIndex:
     def _choose_anchors(self) -> DataFrame:
         forms = self._queries.derive(self._queries.rows.select("form_id", "form"))
         counted = with_frequencies(forms, "form_id", "flatten(form)", self.documents)
-        by_weight = f"sort_array(transform(form, tokens -> ({weight_of('tokens')} AS weight, tokens)))"
+        weighed = f"transform(form, tokens -> ({weight_of('tokens')} AS weight, tokens))"
         return (
-            with_computed(counted, by_weight=by_weight)
+            with_computed(counted, by_weight=f"sort_array({weighed})")
             .where("by_weight[0].weight > 0")
             .selectExpr(
                 "form_id",
@@ -124,8 +124,8 @@ def match_min_terms(
 
 def match_any_word(documents: DataFrame, phrases: DataFrame, key: str = "msg_id") -> DataFrame:
     """Match each ``phrase_no`` whose ``phrase`` shares a token with a text; adds ``n_shared``."""
-    documents, words = stage(documents, _phrase_tokens(phrases))
-    shared = lookup_join(postings(documents, key), words, ["token"])
+    words = measure(_phrase_tokens(phrases))
+    shared = lookup_join(postings(documents, key), words, ["token"], costly=True)
     return summarize(shared, ["phrase_no", key], n_shared="int(count(*))")
 
 
@@ -134,9 +134,9 @@ def first_phrase(documents: DataFrame, phrases: DataFrame, key: str = "msg_id")
 
     Only the first phrase of each token can win, so a posting joins at most one row.
     """
-    documents, listed = stage(documents, phrases)
+    listed = measure(phrases)
     firsts = summarize(_phrase_tokens(listed.rows), ["token"], phrase_no="min(phrase_no)")
-    found = lookup_join(postings(documents, key), listed.derive(firsts), ["token"])
+    found = lookup_join(postings(documents, key), listed.derive(firsts), ["token"], costly=True)
     winners = summarize(found, [key], phrase_no="min(phrase_no)")
     return lookup_join(winners, listed, ["phrase_no"], costly=True)
 

@@ -123,7 +123,8 @@ def approx_top_pairs(corpus: DataFrame, k: int, relative_error: float) -> DataFr
     """The ``k`` most frequent pairs, counted to within ``relative_error`` of all occurrences.
 
     Each partition sends one sketch of fixed size instead of its pairs. The sketches are merged
-    in two levels, so no task receives them all.
+    in two levels, so no task receives them all. A sketch reports only the pairs that stand out
+    from its error; if fewer than ``k`` do, the pairs are counted exactly.
     """
     slots = 2 ** math.ceil(math.log2(_SKETCH_ERROR / relative_error))
     tracked = max(k, int(slots * _SKETCH_LOAD))
@@ -138,4 +139,6 @@ def approx_top_pairs(corpus: DataFrame, k: int, relative_error: float) -> DataFr
     estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {k}))").selectExpr(
         "split(item, ' ')[0] AS w1", "split(item, ' ')[1] AS w2", "count AS n"
     )
-    return best_pairs(estimates, k).selectExpr("w1", "w2", "rank_no", "n AS n_estimate")
+    reported, found = observing(materialize, estimates, n_pairs="count(*)")
+    best = best_pairs(reported if found["n_pairs"] == k else count_pairs(corpus), k)
+    return best.selectExpr("w1", "w2", "rank_no", "n AS n_estimate")

@@ -9,7 +9,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from wordweir.frames import summarize, with_computed
+from wordweir.frames import spread, summarize, with_computed
 from wordweir.functions import payloads
 from wordweir.functions.sql import Sql, let
 from wordweir.functions.text import is_blank, split_words, token_set, without
@@ -55,7 +55,8 @@ def build_registry(messages: DataFrame) -> DataFrame:
         "last_seen_at": "max(arrived_at)",
         "n_registrations": "count(DISTINCT msg_id)",
     }
-    valid = parse_queries(summarize(messages, ["payload"], **totals)).where("status = 'ok'")
+    distinct = spread(summarize(messages, ["payload"], **totals), scan=messages)
+    valid = parse_queries(distinct).where("status = 'ok'")
     return valid.select("query_id", "terms", "min_match", *totals)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wordweir.frames import summarize, with_columns
 from wordweir.functions.clock import floor_div, micros
 from wordweir.functions.sql import Sql
-from wordweir.scaling.ordering import over_preceding
+from wordweir.scaling.ordering import number_rows, over_preceding
 from wordweir.session import materialize
 
 CHUNK_SIZE = 100
@@ -18,10 +18,8 @@ RETENTION = timedelta(hours=1)
 RECORD_TEXT = """format_string('%s:%d:%d: key=%s value=%s', topic, partition_no, msg_offset,
                                coalesce(msg_key, 'None'), coalesce(payload, 'None'))"""
 
-# Sizes of the blocks in which a topic partition is ordered, so that it isn't one task's work.
-_OFFSETS_PER_BLOCK = 1 << 14
-_CHUNKS_PER_BLOCK = 1 << 12
-_FILE_GROUPS = 1000
+# A topic partition is ordered in blocks of this size, so that it isn't one task's work.
+_ROWS_PER_BLOCK = 1 << 14
 
 
 def as_payload(line: Sql) -> Sql:
@@ -32,21 +30,17 @@ def as_payload(line: Sql) -> Sql:
 def assign_offsets(lines: DataFrame, n_partitions: int, chunk_size: int) -> DataFrame:
     """Add ``chunk_no``, ``partition_no`` and ``msg_offset`` to numbered lines of files.
 
-    A file's chunks go to the partitions in turn. Offsets count from 0 without gaps and keep the
-    order of each file's lines; they come from a running total over chunks, not over lines.
+    The chunks go to the partitions in turn. Offsets count from 0 without gaps and keep the order
+    of each file's lines; they come from a running total over chunks, not over lines.
     """
     chunk = ["file_name", "chunk_no"]
-    file_group = f"pmod(xxhash64(file_name), {_FILE_GROUPS})"
     chunked = with_columns(lines, chunk_no=floor_div("line_no - 1", chunk_size))
-    sizes = with_columns(
-        summarize(chunked, chunk, n_lines="count(*)"),
-        partition_no=f"int(pmod({file_group} + chunk_no, {n_partitions}))",
-    )
+    sizes = number_rows(summarize(chunked, chunk, n_lines="count(*)"), chunk, "turn")
     placed = over_preceding(
-        sizes,
+        with_columns(sizes, partition_no=f"int((turn - 1) % {n_partitions})"),
         ["partition_no"],
-        f"{floor_div('chunk_no', _CHUNKS_PER_BLOCK)} * {_FILE_GROUPS} + {file_group}",
-        chunk,
+        f"turn div {_ROWS_PER_BLOCK}",
+        ["turn"],
         first_offset=("sum", "n_lines"),
     )
     place = "row_number() OVER (PARTITION BY file_name, chunk_no ORDER BY line_no, line_id)"
@@ -70,7 +64,7 @@ def audit_offsets(records: DataFrame, *group: str) -> DataFrame:
     compared = over_preceding(
         materialize(distinct.drop("msg_id")),
         keys,
-        floor_div("msg_offset", _OFFSETS_PER_BLOCK),
+        floor_div("msg_offset", _ROWS_PER_BLOCK),
         order,
         latest_before=("max", "arrived_at"),
         offset_before=("max", "msg_offset"),

@@ -6,7 +6,7 @@ from wordweir.frames import summarize, with_columns
 from wordweir.functions.sql import fingerprint
 from wordweir.operators.matching import FormIndex
 from wordweir.scaling.joins import Measured, lookup_join, measure
-from wordweir.session import materialize
+from wordweir.session import materialize, write_and_read
 
 
 def canonical_queries(forms: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def query_families(queries: DataFrame, links: DataFrame) -> DataFrame:
     while (edges := measure(remaining.where("a <> b").distinct(), n="count(*)")).facts["n"]:
         first = ", ".join(f"(xxhash64({end}, {pass_no}) AS rank, {end} AS node)" for end in "ab")
         offers = edges.rows.selectExpr("explode(array(a, b)) AS node", f"least({first}) AS offer")
-        merges = edges.derive(materialize(summarize(offers, ["node"], target="min(offer).node")))
+        merges = edges.derive(write_and_read(summarize(offers, ["node"], target="min(offer).node")))
         labels = _contract(labels, "label", merges)
         remaining = _contract(_contract(edges.rows, "a", merges), "b", merges)
         pass_no += 1

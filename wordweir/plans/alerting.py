@@ -1,9 +1,11 @@
 """Users: their queries and subscriptions, and the alerts that matches become for them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.operators import alerts, subscriptions
-from wordweir.operators.matching import IS_LIVE, match_all_terms
+from wordweir.operators.matching import IS_LIVE, FormIndex, match_all_terms
 from wordweir.plans.inputs import Inputs
 from wordweir.session import concurrently, materialize
 from wordweir.sources.topics import FolderTopic
@@ -55,19 +57,15 @@ def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def highlight_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the user's query words in the text of each published match."""
-    inputs = Inputs(spark, data_dir)
-    lookup = materialize(_lookup(inputs).select("query_id", "query_text"))
-    marked = alerts.highlight(inputs.matches("text", among=lookup).where(IS_LIVE), lookup)
+    marked = alerts.highlight(*_followed_matches(Inputs(spark, data_dir), _query_texts, "text"))
     return marked.select("query_id", "msg_id", "html", "n_marks")
 
 
 def fetch_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's inbox page: their newest highlighted alerts since the last clear."""
     inputs = Inputs(spark, data_dir)
-    periods = materialize(_periods(inputs).where("ended_at IS NULL"))
-    matches = inputs.matches("text", among=periods).where(IS_LIVE)
-    pages = alerts.inbox_pages(alerts.route_alerts(matches, periods))
-    return alerts.highlight(pages, _lookup(inputs)).select(
+    routed = alerts.route_alerts(*_followed_matches(inputs, _open_periods, "text"))
+    return alerts.highlight(alerts.inbox_pages(routed), _query_texts(inputs)).select(
         "user_id", "inbox_pos", "query_id", "msg_id", "alerted_at", "html"
     )
 
@@ -87,17 +85,20 @@ def clear_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: the first query it matches, and the channels and users it reaches."""
     inputs = Inputs(spark, data_dir)
-    documents = materialize(inputs.tokenized("arrived_at"))
-    matches = match_all_terms(
-        documents, inputs.registry("registered_at"), inputs.analyzer_stop_words, ["arrived_at"]
+    index, periods = concurrently(
+        spark,
+        lambda: FormIndex(inputs.forms("registered_at"), inputs.tokenized("arrived_at")),
+        lambda: materialize(_periods(inputs)),
     )
-    return alerts.document_fanout(documents, matches.where(IS_LIVE), _periods(inputs))
+    matches = index.matches(["arrived_at"]).where(IS_LIVE)
+    return alerts.document_fanout(index.documents, matches, periods)
 
 
 def orphan_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channels on which matches were published while nobody was subscribed."""
     inputs = Inputs(spark, data_dir)
-    return alerts.orphan_channels(inputs.matches().where(IS_LIVE), _periods(inputs))
+    matches, periods = concurrently(spark, inputs.matches, lambda: materialize(_periods(inputs)))
+    return alerts.orphan_channels(matches.where(IS_LIVE), periods)
 
 
 def user_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +108,7 @@ def user_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_to_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each subscription waits for its first alert, or whether the user gives up."""
-    inputs = Inputs(spark, data_dir)
-    periods = materialize(_periods(inputs))
-    return alerts.time_to_first_alert(inputs.matches(among=periods).where(IS_LIVE), periods)
+    return alerts.time_to_first_alert(*_followed_matches(Inputs(spark, data_dir), _periods))
 
 
 def stream_deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,11 +147,34 @@ def _lookup(inputs: Inputs) -> DataFrame:
     return subscriptions.query_lookup(_submissions(inputs))
 
 
+def _query_texts(inputs: Inputs) -> DataFrame:
+    return _lookup(inputs).select("query_id", "query_text")
+
+
 def _periods(inputs: Inputs) -> DataFrame:
     events = subscriptions.subscription_events(inputs.read("user_actions"))
     return subscriptions.subscription_periods(events)
 
 
+def _open_periods(inputs: Inputs) -> DataFrame:
+    return _periods(inputs).where("ended_at IS NULL")
+
+
 def _alerts(inputs: Inputs) -> DataFrame:
-    periods = materialize(_periods(inputs))
-    return alerts.route_alerts(inputs.matches(among=periods).where(IS_LIVE), periods)
+    return alerts.route_alerts(*_followed_matches(inputs, _periods))
+
+
+def _followed_matches(
+    inputs: Inputs, followers: Callable[[Inputs], DataFrame], *columns: str
+) -> tuple[DataFrame, DataFrame]:
+    """The live matches of only the queries that ``followers`` name, and those followers."""
+    keep = ["arrived_at", *columns]
+    following, registry, documents = concurrently(
+        inputs.spark,
+        lambda: materialize(followers(inputs)),
+        lambda: materialize(inputs.registry("registered_at")),
+        lambda: materialize(inputs.tokenized(*keep)),
+    )
+    followed = registry.join(following.select("query_id").distinct(), "query_id", "semi")
+    matches = match_all_terms(documents, followed, inputs.analyzer_stop_words, keep)
+    return matches.where(IS_LIVE), following

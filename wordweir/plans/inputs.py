@@ -49,22 +49,16 @@ class Inputs(Tables):
 
     def registry(self, *columns: str) -> DataFrame:
         """The registered queries: ``query_id``, ``terms`` and ``columns``."""
-        registry = queries.build_registry(self.read_texts("query_messages", "payload"))
+        registry = queries.build_registry(self.read("query_messages"))
         return registry.select("query_id", "terms", *columns)
 
-    def forms(self) -> DataFrame:
-        """``query_id`` and ``form`` of the registered queries that have clauses."""
-        return queries.compile_forms(self.registry(), self.analyzer_stop_words)
+    def forms(self, *columns: str) -> DataFrame:
+        """``query_id``, ``form`` and ``columns`` of the registered queries that have clauses."""
+        return queries.compile_forms(self.registry(*columns), self.analyzer_stop_words)
 
-    def matches(self, *columns: str, among: DataFrame | None = None) -> DataFrame:
-        """All-terms matches with both their times and the document's ``columns``.
-
-        ``among`` limits the work to the queries whose ``query_id`` it lists.
-        """
-        registry = self.registry("registered_at")
-        if among is not None:
-            registry = registry.join(among.select("query_id").distinct(), "query_id", "semi")
-        keep = ["arrived_at", *columns]
+    def matches(self, *columns: str) -> DataFrame:
+        """All-terms matches with ``registered_at``, ``arrived_at`` and document ``columns``."""
+        keep, registry = ["arrived_at", *columns], self.registry("registered_at")
         return match_all_terms(self.tokenized(*keep), registry, self.analyzer_stop_words, keep)
 
     def feed(self) -> DataFrame:

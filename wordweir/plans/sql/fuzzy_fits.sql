@@ -10,7 +10,8 @@ WITH RECURSIVE aligned AS (
     SELECT origin, query_no, clause_no, token, max_edits, a[from_a + 1:], b[from_b + 1:],
            edits + cost
     FROM aligned,
-         (VALUES (1, 1, 0), (1, 1, 1), (1, 0, 1), (0, 1, 1), (2, 2, 1)) AS moves(from_a, from_b, cost)
+         (VALUES (1, 1, 0), (1, 1, 1), (1, 0, 1), (0, 1, 1), (2, 2, 1))
+             AS moves(from_a, from_b, cost)
     WHERE edits + cost <= max_edits AND length(a) >= from_a AND length(b) >= from_b
       AND (cost = 1 OR a[1] = b[1])
       AND (from_a < 2 OR (a[1] = b[2] AND a[2] = b[1])))

@@ -4,5 +4,6 @@ WITH usable AS MATERIALIZED (
     FROM all_clauses
     WHERE kind = 'regex' AND try(regexp_matches('', lower(operand))) IS NOT NULL)
 SELECT origin, query_no, clause_no, unnest(regexp_extract_all(
-    (SELECT string_agg(token, chr(10)) FROM matchable_tokens), '(?m)^(?:' || regex || ')$')) AS token
+    (SELECT string_agg(token, chr(10)) FROM matchable_tokens), '(?m)^(?:' || regex || ')$'
+)) AS token
 FROM usable

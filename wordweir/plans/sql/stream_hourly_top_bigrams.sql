@@ -13,7 +13,8 @@ counts AS (
           FROM texts WHERE len(words) > 1)
     GROUP BY ALL)
 SELECT hour_start,
-       row_number() OVER (PARTITION BY hour_start ORDER BY n DESC, w1, w2)::INT AS rank_no, w1, w2, n
+       row_number() OVER (PARTITION BY hour_start ORDER BY n DESC, w1, w2)::INT AS rank_no,
+       w1, w2, n
 FROM counts
 WHERE n >= 5
 QUALIFY rank_no <= 100

@@ -1,5 +1,7 @@
 """The stored collection of text lines: loading, indexing and ranked search."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.operators import ranking
@@ -7,6 +9,8 @@ from wordweir.plans.inputs import Inputs
 from wordweir.sources.collection import Collection
 from wordweir.streaming.counters import TermStatistics
 
+_log = logging.getLogger(__name__)
+
 
 def load_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the collection from the first text file, append the others and read it back."""
@@ -16,6 +20,7 @@ def load_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     collection = Collection(spark, inputs.output)
     collection.append(lines.where(is_first_file))
     collection.append(lines.where(~is_first_file))
+    _log.info("the collection holds %d documents", collection.count())
     return collection.read()
 
 

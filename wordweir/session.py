@@ -65,6 +65,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def write_and_read(rows: DataFrame) -> DataFrame:
+    """``materialize`` for loops, as a Parquet table, whose size Spark takes from its files.
+
+    A checkpoint inherits the size estimate of its plan, and joins multiply those estimates. In a
+    loop their digits multiply too, until planning takes longer than the work.
+    """
+    path = new_workspace(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def observing(
     action: Callable[[DataFrame], Any], rows: DataFrame, /, **aggregates: Sql
 ) -> tuple[Any, dict[str, Any]]:

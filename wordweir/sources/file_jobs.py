@@ -29,7 +29,9 @@ def percolate(lines: DataFrame, phrases: DataFrame, output: str) -> DataFrame:
     """Write ``line:phrase:text`` for each post's first matching phrase to ``output/report``."""
     posts = read_posts(lines, output)
     firsts = first_phrase(documents.tokenized(posts, "line_id"), phrases, "line_id")
-    found = with_columns(posts.join(firsts, "line_id"), report="concat_ws(':', line_no, phrase, text)")
+    found = with_columns(
+        posts.join(firsts, "line_id"), report="concat_ws(':', line_no, phrase, text)"
+    )
     schema = f"{_LINE}, phrase_no bigint, report string"
     return ReplacedTable(lines.sparkSession, f"{output}/report", schema).replace(found)
 

@@ -87,7 +87,9 @@ class BatchTable:
 class TimedTable(BatchTable):
     """A table of events whose folder names tell their latest time, so old batches stay closed."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str = "arrived_at"):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time_column: str = "arrived_at"
+    ):
         super().__init__(spark, path, schema)
         self.time_column = time_column
 
@@ -98,7 +100,8 @@ class TimedTable(BatchTable):
         recent = [b for b in batches if earliest is not None and int(b.label) >= earliest]
         if not recent:
             return None
-        return self.read_batches(recent).where(f"{self.time_column} >= timestamp_micros({earliest})")
+        is_recent = f"{self.time_column} >= timestamp_micros({earliest})"
+        return self.read_batches(recent).where(is_recent)
 
     def unseen(self, events: DataFrame, key: str, batch_id: int) -> DataFrame:
         """Each of ``events`` once, unless an earlier batch holds its key.

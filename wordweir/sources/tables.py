@@ -40,6 +40,8 @@ SCHEMAS = {
 
 # Stop words become constants of the query plans, so a list has to be short.
 MAX_STOP_WORDS = 10_000
+# A backlog of files is worked off in batches that the cluster can hold.
+_BATCH_BYTES_PER_CORE = 512 << 20
 
 
 class Tables:
@@ -78,6 +80,9 @@ def stream_parquet(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     if Location(spark, path).is_file():
         # File streams take folders and globs only, so the name is put in a glob's braces.
         folder, slash, name = path.rpartition("/")

@@ -78,7 +78,9 @@ class UserStore:
             .unionByName(requests, allowMissingColumns=True)
         )
         user = ["user_id"]
-        report = cutoffs.rows.selectExpr(*user, "n_clears", "last_clear.acted_at AS last_cleared_at")
+        report = cutoffs.rows.selectExpr(
+            *user, "n_clears", "last_clear.acted_at AS last_cleared_at"
+        )
         for counts in (
             summarize(history, user, n_history_removed="count_if(is_cleared)"),
             summarize(ended, user, n_subscriptions_removed="count(*)"),

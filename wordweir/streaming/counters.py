@@ -145,4 +145,5 @@ class ThroughputRecorder(Service):
 
     def report(self) -> DataFrame:
         """Every reading from a worker's first to its last, idle ones included."""
-        return throughput.readings(self.counts.read())
+        # A folder can't be named by the empty string, so such an engine is read back as null.
+        return throughput.readings(self.counts.read().fillna("", ["engine"]))

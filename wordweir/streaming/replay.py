@@ -85,11 +85,9 @@ def cold_restart(
     rebuilt = ReplacedTable(spark, f"{output}/registry", REGISTRY_SCHEMA).replace(
         build_registry(query_records.where(is_retained))
     )
-    queries = materialize(
-        build_registry(query_records)
-        .select("query_id", "terms", "registered_at")
-        .join(rebuilt.selectExpr("query_id", "registered_at AS reregistered_at"), "query_id", "left")
-    )
+    survivors = rebuilt.selectExpr("query_id", "registered_at AS reregistered_at")
+    all_queries = build_registry(query_records).select("query_id", "terms", "registered_at")
+    queries = materialize(all_queries.join(survivors, "query_id", "left"))
     retained = parse_documents(document_records.where(is_retained), "arrived_at", "doc_id")
     documents, keep = tokenized(retained, "*"), retained.drop("msg_id").columns
     live = materialize(match_all_terms(documents, queries, stop_words, keep).where(IS_LIVE))
@@ -98,7 +96,9 @@ def cold_restart(
         live.where(is_replayed).withColumnRenamed("query_id", "channel")
     )
     return per_query(
-        queries.selectExpr("query_id", "reregistered_at IS NOT NULL AS survived", "reregistered_at"),
+        queries.selectExpr(
+            "query_id", "reregistered_at IS NOT NULL AS survived", "reregistered_at"
+        ),
         live,
         n_replayed=f"count_if({is_replayed})",
         n_missed=f"count_if(NOT {is_replayed})",

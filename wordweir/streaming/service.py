@@ -48,8 +48,13 @@ class Service(ABC):
         )
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            inputs = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names)
-            self.process(batch_id, *inputs)
+            # Cached, because each use of one input would otherwise fetch all sources again.
+            batch.persist()
+            try:
+                inputs = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names)
+                self.process(batch_id, *inputs)
+            finally:
+                batch.unpersist()
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = combined.writeStream.foreachBatch(handle).trigger(**trigger)
