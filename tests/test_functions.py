@@ -158,7 +158,8 @@ def test_phrases_equal_trying_every_placing(spark):
 
 def test_word_break_examples_and_types(spark):
     sample = "Can't pay 1,000.50 for a.1 v2_β, 東京のタワー ไทยด\u0e35 __ 😀 " + "x" * 600
-    typed = f"transform({word_break.break_words('t')}, w -> w || ':' || {word_break.token_type('w')})"
+    tokens, token_type = word_break.break_words("t"), word_break.token_type("token")
+    typed = f"transform({tokens}, token -> token || ':' || {token_type})"
     assert evaluate(spark, typed, "t string", [sample])[0] == [
         *"can't:word pay:word 1,000.50:number for:word a:word 1:number v2_β:word".split(),
         *"東:ideograph 京:ideograph の:hiragana タワー:katakana ไทยด\u0e35:unspaced".split(),

@@ -66,9 +66,12 @@ def test_a_retried_load_adds_nothing_and_the_next_continues(spark, odd_dir, tmp_
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
     sent = [
-        (b"k", "чай".encode(), "posts", 2, 7, made_up.START), (None, None, "posts", 0, 7, made_up.START)
+        (b"k", "чай".encode(), "posts", 2, 7, made_up.START),
+        (None, None, "posts", 0, 7, made_up.START),
     ]
     messages = topics.from_kafka(frame(spark, schema, sent))
     assert messages.dtypes == frame(spark, MESSAGE_SCHEMA, []).dtypes

@@ -163,6 +163,23 @@ def test_harvest_fills_files_and_continues_the_topics_offsets(interrupted):
         assert offsets == list(range(len(offsets)))
 
 
+def test_a_running_service_takes_each_source_whenever_it_comes(spark, odd_dir, tmp_path):
+    for table in TOPICS_AND_ACTIONS:
+        (tmp_path / table).mkdir()
+    sources = [stream_parquet(spark, str(tmp_path / t), SCHEMAS[t]) for t in TOPICS_AND_ACTIONS]
+    service = delivery.SubscriberFeed(spark, str(tmp_path / "output"), ANALYZER_STOP_WORDS)
+    query = service.start(*sources, checkpoint=str(tmp_path / "checkpoint"), interval="1 second")
+    try:
+        for table in ("document_messages", "query_messages", "user_actions"):
+            (tmp_path / table / "all.parquet").hardlink_to(f"{odd_dir}/{table}.parquet")
+            # Twice, because the first call may be answered by a listing from before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_gives("stream_subscriber_feed", service.feed.read(), odd_dir)
+
+
 def test_harvest_needs_a_destination(spark):
     with pytest.raises(ValueError, match="destination"):
         feeds.FeedHarvester(spark)

@@ -12,7 +12,7 @@ from wordweir.frames import summarize, where_computed, with_columns, with_comput
 from wordweir.functions.sql import Sql, drop_first, fingerprint
 from wordweir.functions.text import token_set, without
 from wordweir.operators.documents import postings
-from wordweir.operators.presearch import candidates, stage, weight_of, with_frequencies
+from wordweir.operators.presearch import candidates, hits, stage, weight_of, with_frequencies
 from wordweir.operators.queries import clauses_of, compile_forms, form_of, tokens_by_occur
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import materialize
@@ -21,13 +21,6 @@ from wordweir.session import materialize
 IS_LIVE = "(registered_at <= arrived_at)"
 
 
-def hits(alternatives: Sql) -> Sql:
-    """Whether the document's ``tokens`` hold one of a clause's alternatives."""
-    return f"""if(size({alternatives}) = 1,
-                  array_contains(tokens, {alternatives}[0]),
-                  arrays_overlap(tokens, {alternatives}))"""
-
-
 def all_hit(clauses: Sql) -> Sql:
     """Whether every clause of a form hits the document."""
     return f"forall({clauses}, clause -> {hits('clause')})"
@@ -68,7 +61,7 @@ class FormIndex:
                 "form_id",
                 "by_weight[0].tokens AS anchors",
                 "get(by_weight, 1).tokens AS guards",
-                f"{drop_first('by_weight.tokens')} AS other_clauses",
+                f"{drop_first('by_weight.tokens', 2)} AS other_clauses",
             )
         )
 

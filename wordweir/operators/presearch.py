@@ -51,12 +51,19 @@ def weight_of(tokens: Sql) -> Sql:
     return f"aggregate({tokens}, 0L, (total, token) -> total + frequency[token])"
 
 
+def hits(alternatives: Sql) -> Sql:
+    """Whether the document's ``tokens`` hold one of a clause's alternatives."""
+    return f"""if(size({alternatives}) = 1,
+                  array_contains(tokens, get({alternatives}, 0)),
+                  arrays_overlap(tokens, {alternatives}))"""
+
+
 def candidates(documents: DataFrame, probes: Measured, key: str) -> DataFrame:
     """Pair each document once with each probe of which it holds an anchor; keep all columns.
 
-    A probe has a unique ``form_id``, distinct ``anchors`` and ``guards``. If there are guards, a
-    match needs one of those too. Every posting carries a 64-bit Bloom filter of its document, so
-    most pairs without a guard end inside the join and are never shuffled or checked.
+    A probe has a unique ``form_id``, distinct ``anchors`` and ``guards``. If there are guards, the
+    document must hold one of those too. Every posting carries a 64-bit Bloom filter of its
+    document, so most pairs without a guard end inside the first join and are never shuffled.
 
     Small probe tables go to the documents, which then aren't shuffled at all. Large ones meet
     fixed-width postings in a salted join, and each document travels once, to its candidates.
@@ -69,20 +76,20 @@ def candidates(documents: DataFrame, probes: Measured, key: str) -> DataFrame:
         "form_id", *masks, "explode(anchors) AS token"
     )
     may_hold_guard = f"NOT 0 IN ({', '.join(f'{mask} & _signature' for mask in masks)})"
-    details = probes.derive(probes.rows.drop("guards"))
 
     if probes.is_small:
         pairs = (
             lookup_join(postings(signed, "*"), probes.derive(index), ["token"])
             .where(may_hold_guard)
-            .join(details.join_side(), "form_id")
+            .join(probes.join_side(), "form_id")
             .where("size(anchors) = 1 OR token = get(array_intersect(anchors, tokens), 0)")
         )
     else:
         found = salted_join(postings(signed, key, "_signature"), index, ["token"])
         ids = found.where(may_hold_guard).select(key, "form_id").distinct()
-        pairs = complete_pairs(ids, documents, details, key)
-    return pairs.drop("token", "anchors", "_signature", *masks)
+        pairs = complete_pairs(ids, documents, probes, key)
+    guarded = pairs.where(f"if(size(guards) > 0, {hits('guards')}, true)")
+    return guarded.drop("token", "anchors", "guards", "_signature", *masks)
 
 
 def complete_pairs(ids: DataFrame, documents: DataFrame, forms: Measured, key: str) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 
 from wordweir.frames import summarize, with_columns, with_computed
 from wordweir.functions.edits import MAX_EDITS
+from wordweir.functions.groups import CLOSE, OPEN
 from wordweir.functions.sql import Sql, is_in, let, quote
 from wordweir.functions.text import TOKEN
 from wordweir.operators.clauses import NEVER, is_void, normalize_clause
-from wordweir.operators.compound import CLOSE, EVERYTHING, OPEN
+from wordweir.operators.compound import EVERYTHING
 
 # The only field that documents have.
 TEXT_FIELD = "text"

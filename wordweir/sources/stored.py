@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wordweir.functions.sql import Sql
+from wordweir.scaling.joins import Measured, lookup_join
 from wordweir.session import observing
 from wordweir.sources.files import Location
 
@@ -168,15 +169,18 @@ class MergedTable:
         """Make ``rows`` the whole content as of this batch, which deletes all other rows."""
         self.snapshots.append(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the table as it was when batch ``before`` began."""
+    def read(self, before: int | None = None, among: Measured | None = None) -> DataFrame:
+        """The current rows, or the table as it was when batch ``before`` began.
+
+        With ``among``, only the rows with one of its keys are merged and returned.
+        """
         snapshot = self.snapshots.batches(before)[-1:]
         changes = self.since_snapshot(self.changes, before)
-        if not changes:
-            return self.snapshots.read_batches(snapshot)
         rows = self.changes.read_batches(changes)
         if snapshot:
             rows = rows.union(self.snapshots.read_batches(snapshot))
+        if among:
+            rows = lookup_join(rows, among, among.rows.columns, "semi")
         return self._merge(rows) if len(snapshot + changes) > 1 else rows
 
     def since_snapshot(self, log: BatchTable, before: int | None) -> list[Batch]:

@@ -1,7 +1,7 @@
 """Streaming delivery of matches: to subscribed users, to a listener, or to a handler."""
 
 from collections.abc import Callable, Collection, Iterator
-from functools import cache, partial
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,9 @@ from wordweir.operators.alerts import highlight, inbox_pages, within_periods
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import concurrently
 from wordweir.sources.stored import BatchTable, MergedTable
+from wordweir.streaming.followers import Followers
 from wordweir.streaming.search import AllTermsSearch
-from wordweir.streaming.service import Service, catch_up
+from wordweir.streaming.service import Service
 
 _SUBSCRIPTION = ["user_id", "query_id"]
 
@@ -30,9 +31,12 @@ class SubscriptionKeeper(Service):
     def process(self, batch_id: int, actions: DataFrame) -> None:
         self.events.upsert(subscriptions.subscription_events(actions), batch_id)
 
-    def active(self, before: int | None = None) -> DataFrame:
-        """``user_id, query_id, started_at`` now, or when batch ``before`` began."""
-        return subscriptions.active_subscriptions(self.events.read(before))
+    def active(self) -> DataFrame:
+        """The current subscriptions: ``user_id, query_id, started_at``."""
+        return subscriptions.active_subscriptions(self.events.read())
+
+    def followers(self, batch_id: int) -> Followers:
+        return Followers(self.events, batch_id, _SUBSCRIPTION, subscriptions.active_subscriptions)
 
 
 class ChannelKeeper(Service):
@@ -51,6 +55,12 @@ class ChannelKeeper(Service):
         accepted = subscriptions.submissions(actions).where("accepted")
         self.channels.upsert(accepted.withColumnRenamed("acted_at", "started_at"), batch_id)
 
+    def followers(self, batch_id: int) -> Followers:
+        def without_texts(channels: DataFrame) -> DataFrame:
+            return channels.drop("query_text")
+
+        return Followers(self.channels, batch_id, ["query_id"], without_texts)
+
 
 class AlertDelivery(Service):
     """End-to-end alerting. Takes the query topic, the document topic and the user actions.
@@ -85,19 +95,22 @@ class AlertDelivery(Service):
             partial(self.subscriptions.process, batch_id, actions),
             partial(self._lookup.process, batch_id, actions),
         )
-        active = cache(self.subscriptions.active)
+        subscribers = self.subscriptions.followers(batch_id)
         lookup = self._lookup.channels.read(batch_id + 1)
 
         def deliver(published: DataFrame, periods: DataFrame) -> DataFrame:
             marked = highlight(published.withColumnRenamed("channel", "query_id"), lookup)
             return within_periods(marked.drop("doc_id", "text", "n_marks"), periods)
 
-        added = catch_up(deliver, matches, self.search.matches, active, _SUBSCRIPTION, batch_id)
+        added = subscribers.deliveries(deliver, matches, self.search.matches)
         self._delivered.changes.append(
             with_columns(added, alerted_at="arrived_at", added_in=f"{batch_id}L"), batch_id
         )
         if batch_id > 0:
-            self._remove_cleared(active(batch_id), active(batch_id + 1), batch_id)
+            # A clear ends a subscription, or moves its start to the next subscribe.
+            cleared = subscribers.moved.where("started_at IS NULL OR started_at > previous_start")
+            removals = with_columns(cleared, kept_from="started_at", removed_in=f"{batch_id}L")
+            self._removals.append(removals, batch_id)
         if self._delivered.is_compaction_due(batch_id):
             self._delivered.rewrite(self._remaining(batch_id + 1), batch_id)
 
@@ -109,14 +122,6 @@ class AlertDelivery(Service):
         """Each user's newest alerts."""
         return inbox_pages(self.alerts())
 
-    def _remove_cleared(self, earlier: DataFrame, current: DataFrame, batch_id: int) -> None:
-        """Note the subscriptions that the batch's clears ended, with the start of any new one."""
-        renewed = current.withColumnRenamed("started_at", "kept_from")
-        ended = earlier.join(renewed, _SUBSCRIPTION, "left").where(
-            "kept_from IS NULL OR kept_from > started_at"
-        )
-        self._removals.append(with_columns(ended, removed_in=f"{batch_id}L"), batch_id)
-
     def _remaining(self, before: int | None = None) -> DataFrame:
         delivered = self._delivered.read(before)
         pending = self._delivered.since_snapshot(self._removals, before)
@@ -160,10 +165,10 @@ class SubscriberFeed(Service):
 
         def deliver(published: DataFrame, periods: DataFrame) -> DataFrame:
             on_channels = with_columns(published, query_id="channel", received_at="arrived_at")
-            return within_periods(on_channels, periods.drop("query_text"))
+            return within_periods(on_channels, periods)
 
-        channels = self._joined.channels.read
-        received = catch_up(deliver, matches, self.search.matches, channels, ["query_id"], batch_id)
+        channels = self._joined.followers(batch_id)
+        received = channels.deliveries(deliver, matches, self.search.matches)
         return self.feed.append_and_read(received, batch_id)
 
 

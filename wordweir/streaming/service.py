@@ -1,21 +1,17 @@
-"""What all streaming services share: one checkpoint over several sources, and exact catch-up.
+"""What all streaming services share: micro-batches over several sources under one checkpoint.
 
 The services drop nothing for being late, so they use no watermark. Their memory is in stored
 tables instead of executor state, and each micro-batch adds the rows that its input makes true.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wordweir.frames import with_columns
-from wordweir.session import materialize
 from wordweir.sources.files import Location
-from wordweir.sources.stored import TimedTable
 
 
 class Service(ABC):
@@ -71,28 +67,3 @@ class Service(ABC):
         finally:
             query.stop()
         return self
-
-
-def catch_up(
-    deliver: Callable[[DataFrame, DataFrame], DataFrame],
-    new_events: DataFrame,
-    log: TimedTable,
-    followers: Callable[[int], DataFrame],
-    keys: list[str],
-    batch_id: int,
-) -> DataFrame:
-    """What a batch adds when followers get all events from their ``started_at`` on.
-
-    ``followers(n)`` gives the followers before batch n, and ``deliver(events, periods)`` pairs
-    events with the periods they fall in. New events go to all followers. A follower who turns up
-    late, or turns out to have started earlier, also gets the logged events of just that stretch.
-    """
-    current = followers(batch_id + 1)
-    delivered = deliver(new_events, with_columns(current, ended_at="timestamp(NULL)"))
-    if not log.batches(batch_id):
-        return delivered
-    previous = followers(batch_id).selectExpr(*keys, "started_at AS ended_at")
-    is_earlier = "ended_at IS NULL OR started_at < ended_at"
-    stretches = materialize(current.join(previous, keys, "left").where(is_earlier))
-    missed = log.since(stretches, "started_at", batch_id)
-    return delivered if missed is None else delivered.unionByName(deliver(missed, stretches))
