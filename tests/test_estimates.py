@@ -11,7 +11,9 @@ import pytest
 from tests import made_up
 from tests.comparison import expected, run_sql
 from tests.helpers import frame, rows_of
+from wordweir.frames import with_columns
 from wordweir.operators import documents, forecast, mining, records, related_terms
+from wordweir.operators.matching import FormIndex
 from wordweir.plans import benchmarking, corpus_mining, intake, query_activity
 
 
@@ -47,6 +49,13 @@ def test_top_pairs_stay_within_their_bound_when_the_sketch_overflows(spark):
     assert left_out <= min(counts[pair] for pair in found) + 2 * bound
 
 
+def test_top_pairs_are_complete_even_if_none_stands_out(spark):
+    corpus = spark.range(5000).selectExpr("array('word', string(id)) AS words")
+    assert [
+        row.n_estimate for row in mining.approx_top_pairs(corpus, 10, 0.01).collect()
+    ] == [1] * 10
+
+
 def test_vocabulary_growth_is_within_five_percent(spark, small_dir):
     parsed = exact("parse_documents", small_dir)
     tokens = parsed.merge(exact("document_tokens", small_dir), how="left")
@@ -132,19 +141,24 @@ def test_forecast_beats_scaling_the_earlier_counts(spark, small_dir, true_hits):
     assert error(found.predicted) < error(found.n_before * is_later.sum() / (~is_later).sum())
 
 
-def test_forecast_never_looks_at_later_matches(spark):
+def test_forecast_never_looks_at_later_texts(spark):
     chance = random.Random(0)
-    hours = [made_up.START + timedelta(hours=hour) for hour in range(24)]
-    arrivals = frame(spark, "arrived_at timestamp", hours)
-    cut = records.time_before_latest(arrivals, forecast.HORIZON)
-    hits = [(query, hour) for query in range(20) for hour in hours if chance.random() < query / 20]
-    matches = frame(spark, "query_id int, arrived_at timestamp", hits)
-
-    def predictions(known):
-        queries = frame(spark, "query_id int", range(20))
-        return rows_of(forecast.forecast_hits(queries, arrivals, known, cut).drop("n_after"))
-
-    assert predictions(matches) == predictions(matches.where(f"arrived_at < {cut}"))
+    words = [str(no) for no in range(20)]
+    posts = [
+        (hour, made_up.START + timedelta(hours=hour), chance.sample(words[: 5 + hour], 4))
+        for hour in range(24)
+    ]
+    original = frame(spark, "msg_id bigint, arrived_at timestamp, tokens array<string>", posts)
+    queries = frame(
+        spark, "query_id string, form array<array<string>>", [(w, [[w]]) for w in words]
+    )
+    cut = records.time_before_latest(original, forecast.HORIZON)
+    rewritten = with_columns(original, tokens=f"if(arrived_at < {cut}, tokens, array('19'))")
+    first, second = (
+        forecast.forecast_hits(FormIndex(queries, texts), cut) for texts in (original, rewritten)
+    )
+    assert rows_of(first) != rows_of(second)
+    assert rows_of(first.drop("n_after")) == rows_of(second.drop("n_after"))
 
 
 def test_suggestions_find_the_held_out_words_of_a_subject(spark):

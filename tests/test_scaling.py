@@ -12,7 +12,7 @@ from wordweir.operators.matching import FormIndex
 from wordweir.operators.presearch import candidates
 from wordweir.plans import alerting, corpus_mining, intake, term_search
 from wordweir.scaling import ordering
-from wordweir.scaling.joins import BROADCAST_BYTES, lookup_join, measure, salted_join
+from wordweir.scaling.joins import BROADCAST_BYTES, ROWS_PER_SALT, lookup_join, measure, salted_join
 from wordweir.session import materialize, shared_folder
 
 
@@ -27,6 +27,20 @@ def skewed(spark, n_rows: int, name: str):
     return spark.range(n_rows).selectExpr(f"{key} AS key", f"id AS {name}")
 
 
+def largest_share(rows) -> float:
+    loads = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    return max(n for _, n in loads) / sum(n for _, n in loads)
+
+
+@pytest.fixture
+def eight_tasks(spark):
+    """A session that keeps its shuffle partitions apart, however little they hold."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set(ROWS_PER_SALT, "20")
+    return session
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_the_plain_join(crowded_spark, how):
     left, right = skewed(crowded_spark, 300, "a"), skewed(crowded_spark, 90, "b")
@@ -34,15 +48,15 @@ def test_salted_join_equals_the_plain_join(crowded_spark, how):
 
 
 @pytest.mark.parametrize("sizes", [(30_000, 3), (3, 30_000), (600, 600)])
-def test_salted_join_spreads_a_hot_key_over_tasks(crowded_spark, sizes):
-    spark = crowded_spark.newSession()
-    spark.conf.set("spark.wordweir.rowsPerSalt", "20")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    joined = salted_join(skewed(spark, sizes[0], "a"), skewed(spark, sizes[1], "b"), ["key"])
-    loads = [
-        n for _, n in joined.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()
-    ]
-    assert max(loads) < sum(loads) / 3
+def test_salted_join_spreads_a_hot_key_over_tasks(eight_tasks, sizes):
+    left, right = (skewed(eight_tasks, n, name) for n, name in zip(sizes, "ab"))
+    assert largest_share(salted_join(left, right, ["key"])) < 1 / 3
+
+
+def test_running_totals_spread_a_single_key_over_tasks(eight_tasks):
+    rows = eight_tasks.range(8000).selectExpr("id div 8000 AS key", "id")
+    numbered = ordering.over_preceding(rows, ["key"], ["id"], n_before=("sum", "1"))
+    assert largest_share(numbered.where("n_before = id")) < 0.6
 
 
 def test_a_side_is_broadcast_only_below_its_measured_limit(spark, capsys):
@@ -57,20 +71,18 @@ def test_a_side_is_broadcast_only_below_its_measured_limit(spark, capsys):
     assert "SortMergeJoin" in plan_of(lookup_join(rows, wide, ["key"]), capsys)
 
 
-def test_blockwise_totals_equal_one_window(spark):
-    rows = spark.range(500).selectExpr("id % 3 AS key", "id", "nullif(hash(id) % 4, 0) AS v")
+def test_blockwise_totals_equal_one_window(eight_tasks):
+    rows = skewed(eight_tasks, 500, "id").dropna().selectExpr("*", "nullif(hash(id) % 4, 0) AS v")
     totals = {f"v_{total}": (total, "v") for total in ("sum", "min", "max")}
     window = "OVER (PARTITION BY key ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     plain = [f"coalesce(sum(v) {window}, 0)", f"min(v) {window}", f"max(v) {window}"]
-    found = ordering.over_preceding(rows, ["key"], "id div 7", ["id"], **totals)
+    found = ordering.over_preceding(rows, ["key"], ["id"], **totals)
     assert rows_of(found) == rows_of(rows.selectExpr("*", *plain))
 
 
 @pytest.mark.parametrize("k", [5, 1500])
-def test_top_ranks_across_partitions(spark, k):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    best = ordering.top(session.range(2000), ["id % 10 DESC", "id"], k)
+def test_top_ranks_across_partitions(eight_tasks, k):
+    best = ordering.top(eight_tasks.range(2000), ["id % 10 DESC", "id"], k)
     wanted = sorted(range(2000), key=lambda n: (-(n % 10), n))[:k]
     assert rows_of(best) == in_order(zip(wanted, range(1, k + 1)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wordweir.frames import summarize, with_columns
 from wordweir.functions import markup
-from wordweir.functions.clock import HOUR, MILLISECOND, MINUTE, elapsed, slot_no, slot_start
+from wordweir.functions.clock import HOUR, MILLISECOND, elapsed, slot_no, slot_start
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.scaling.ordering import over_preceding, top_per_group
 from wordweir.session import materialize
@@ -66,6 +66,16 @@ def inbox_pages(alerts: DataFrame, size: int = INBOX_SIZE) -> DataFrame:
     return with_columns(page, inbox_pos="rank_no - 1").drop("rank_no")
 
 
+def current_inboxes(matches: DataFrame, periods: DataFrame, size: int = INBOX_SIZE) -> DataFrame:
+    """``inbox_pages`` of the alerts that aren't cleared, without routing all of them.
+
+    An open period gets every match from its start on, so only a query's newest ``size`` matches
+    can be on anyone's page.
+    """
+    newest = top_per_group(matches, ["query_id"], ["arrived_at DESC", "msg_id DESC"], size)
+    return inbox_pages(route_alerts(newest, periods.where("ended_at IS NULL")), size)
+
+
 def document_fanout(documents: DataFrame, matches: DataFrame, periods: DataFrame) -> DataFrame:
     """Per document: its matches, the earliest-registered of them, and the alerts and users."""
     stored = materialize(matches)
@@ -92,24 +102,23 @@ def orphan_channels(matches: DataFrame, periods: DataFrame) -> DataFrame:
     never multiplied by their subscribers.
     """
     changes = periods.selectExpr(
-        "query_id", "stack(2, started_at, 1, ended_at, -1) AS (moment, change)"
+        "query_id", "stack(2, started_at, 1, ended_at, -1) AS (moment, change)", "0 AS n"
     )
-    timeline = changes.dropna().union(matches.selectExpr("query_id", "arrived_at", "0"))
-    is_match = "change = 0"
-    counted = over_preceding(
-        materialize(timeline),
-        ["query_id"],
-        slot_no("moment", MINUTE),
-        ["moment", is_match],
-        n_subscribers=("sum", "change"),
+    timeline = summarize(
+        changes.dropna().union(matches.selectExpr("query_id", "arrived_at", "0", "1")),
+        ["query_id", "moment"],
+        change="sum(change)",
+        n="sum(n)",
+        has_period="bool_or(change <> 0)",
     )
+    counted = over_preceding(timeline, ["query_id"], ["moment"], n_open=("sum", "change"))
     return summarize(
-        counted,
+        with_columns(counted, dropped="if(n_open + change = 0, n, 0)"),
         ["query_id"],
-        n_dropped=f"count_if({is_match} AND n_subscribers = 0)",
-        n_delivered=f"count_if({is_match} AND n_subscribers > 0)",
-        last_dropped_at=f"max(if({is_match} AND n_subscribers = 0, moment, NULL))",
-        ever_subscribed=f"bool_or(NOT {is_match})",
+        n_dropped="sum(dropped)",
+        n_delivered="sum(n - dropped)",
+        last_dropped_at="max(if(dropped > 0, moment, NULL))",
+        ever_subscribed="bool_or(has_period)",
     ).where("n_dropped > 0")
 
 
@@ -132,20 +141,33 @@ def hourly_digest(alerts: DataFrame) -> DataFrame:
 
 
 def time_to_first_alert(matches: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per period: its alerts, the wait for the first, and how it turned out."""
-    stored = materialize(periods)
+    """Per period: its alerts, the wait for the first, and how it turned out.
+
+    A period has the matches from its start on, less those from its end on. Both are running
+    counts backwards along the channel's timeline, so no alert is ever spelled out.
+    """
+    ends = with_columns(periods, sign="explode(array(1, -1))")
+    boundaries = with_columns(ends, moment="if(sign = 1, started_at, ended_at)")
+    arrivals = summarize(matches, ["query_id", "arrived_at AS moment"], n="count(*)")
+    counted = over_preceding(
+        boundaries.where("moment IS NOT NULL").unionByName(arrivals, allowMissingColumns=True),
+        ["query_id"],
+        ["moment DESC", "sign IS NOT NULL", "action_id"],
+        n_from_here=("sum", "n"),
+        next_match_at=("min", "if(n > 0, moment, NULL)"),
+    )
     received = summarize(
-        within_periods(matches, stored.drop("user_id")),
-        ["action_id"],
-        n_alerts="count(*)",
-        first_at="min(arrived_at)",
+        counted.where("sign IS NOT NULL"),
+        ["action_id", "user_id", "started_at", "ended_at"],
+        n_alerts="sum(sign * n_from_here)",
+        first_at="min(next_match_at)",
     )
-    return stored.join(received, "action_id", "left").selectExpr(
+    return received.selectExpr(
         "action_id",
         "user_id",
-        "coalesce(n_alerts, 0) AS n_alerts",
-        f"{elapsed('started_at', 'first_at', MILLISECOND)} AS wait_ms",
-        """CASE WHEN first_at IS NOT NULL THEN 'alerted'
+        "n_alerts",
+        f"if(n_alerts > 0, {elapsed('started_at', 'first_at', MILLISECOND)}, NULL) AS wait_ms",
+        """CASE WHEN n_alerts > 0 THEN 'alerted'
                 WHEN ended_at IS NOT NULL THEN 'gave_up'
                 ELSE 'waiting' END AS outcome""",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wordweir.frames import summarize
 from wordweir.functions.clock import shifted
 from wordweir.functions.sql import Sql
-from wordweir.operators.query_reports import per_query
+from wordweir.operators.matching import FormIndex
 from wordweir.session import materialize
 
 HORIZON = timedelta(hours=6)
@@ -18,13 +18,7 @@ _TRUST_IN_BACKTEST = 0.5
 _DECIMALS = 4
 
 
-def forecast_hits(
-    queries: DataFrame,
-    documents: DataFrame,
-    matches: DataFrame,
-    cut: Sql,
-    horizon: timedelta = HORIZON,
-) -> DataFrame:
+def forecast_hits(index: FormIndex, cut: Sql, horizon: timedelta = HORIZON) -> DataFrame:
     """Per query: ``n_before`` and ``n_after`` the ``cut``, and ``predicted`` for the latter.
 
     The naive forecast scales a query's earlier matches by the volume of documents. But stories
@@ -37,8 +31,8 @@ def forecast_hits(
         "n_before": f"count_if(arrived_at < {cut})",
         "n_after": f"count_if(arrived_at >= {cut})",
     }
-    n_training, n_before, n_after = summarize(documents, [], **periods).first()
-    counts = materialize(per_query(queries, matches, **periods))
+    n_training, n_before, n_after = summarize(index.documents, [], **periods).first()
+    counts = materialize(index.totals(**periods))
 
     slope, intercept = 1.0, 0.0
     n_tested = n_before - n_training

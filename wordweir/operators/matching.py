@@ -38,17 +38,26 @@ class FormIndex:
 
     def matches(self, keep: Sequence[str] = ()) -> DataFrame:
         """The pairs in which every clause of the query's form hits the document."""
-        pairs = candidates(self.documents, self.probes, self._key)
-        matched = where_computed(pairs, all_hit("other_clauses"))
         owners = self._queries.derive(self._queries.rows.drop("form"))
-        by_form = matched.select("form_id", self._key, *keep)
+        by_form = self._form_matches().select("form_id", self._key, *keep)
         return lookup_join(by_form, owners, ["form_id"], costly=True).drop("form_id")
 
-    def queries(self) -> DataFrame:
-        """The queries with ``all_clauses_seen``: whether each clause hits some document."""
-        filed = self.probes.derive(self.probes.rows.selectExpr("form_id", "true AS is_filed"))
-        joined = lookup_join(self._queries.rows, filed, ["form_id"], "left")
-        return with_columns(joined, all_clauses_seen="is_filed IS TRUE").drop("form_id", "is_filed")
+    def totals(self, **aggregates: Sql) -> DataFrame:
+        """Every query with ``aggregates`` over the documents it matches; counts of none are 0.
+
+        They are taken once per form, so matches are never multiplied by the form's queries.
+        ``all_clauses_seen`` tells whether each of the query's clauses hits some document.
+        """
+        per_form = self.probes.rows.selectExpr("form_id", "true AS all_clauses_seen").join(
+            summarize(self._form_matches(), ["form_id"], **aggregates), "form_id", "left"
+        )
+        joined = lookup_join(self._queries.rows, self.probes.derive(per_form), ["form_id"], "left")
+        filled = joined.fillna(0, list(aggregates)).fillna(False, ["all_clauses_seen"])
+        return filled.drop("form_id", "form")
+
+    def _form_matches(self) -> DataFrame:
+        pairs = candidates(self.documents, self.probes, self._key)
+        return where_computed(pairs, all_hit("other_clauses"))
 
     def _choose_anchors(self) -> DataFrame:
         forms = self._queries.derive(self._queries.rows.select("form_id", "form"))

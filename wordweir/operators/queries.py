@@ -114,6 +114,11 @@ def compile_clauses(queries: DataFrame, stop_words: Collection[str]) -> DataFram
 
 
 def compile_forms(queries: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Replace ``terms`` by ``form``, leaving out the queries that have no clauses."""
+    """Replace ``terms`` by ``form``, which is empty for a query without clauses."""
     form = let(form_of("clauses"), clauses=clauses_of("terms", stop_words))
-    return with_computed(queries, form=form).where("size(form) > 0").drop("terms")
+    return with_computed(queries, form=form).drop("terms")
+
+
+def having_clauses(forms: DataFrame) -> DataFrame:
+    """The compiled queries that can match at all."""
+    return forms.where("size(form) > 0")

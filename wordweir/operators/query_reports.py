@@ -16,12 +16,18 @@ from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import materialize
 
 
-def per_query(
-    queries: DataFrame, matches: DataFrame, key: str = "query_id", /, **counts: Sql
-) -> DataFrame:
+def per_query(queries: DataFrame, matches: DataFrame, /, **counts: Sql) -> DataFrame:
     """Add to every query the named aggregates over its matches, 0 where it has none."""
-    totals = summarize(matches, [key], **counts)
-    return queries.join(totals, key, "left").fillna(0, list(counts))
+    totals = summarize(matches, ["query_id"], **counts)
+    return queries.join(totals, "query_id", "left").fillna(0, list(counts))
+
+
+def count_hits(
+    documents: DataFrame, queries: DataFrame, stop_words: Collection[str], key: str = "msg_id"
+) -> DataFrame:
+    """Replace each query's ``terms`` by ``n_documents``, its matches under the all-terms rule."""
+    index = FormIndex(compile_forms(queries, stop_words), documents, key)
+    return index.totals(n_documents="count(*)").drop("all_clauses_seen")
 
 
 def presearch_yield(
@@ -66,18 +72,13 @@ def silent_queries(
     documents: DataFrame, queries: DataFrame, stop_words: Collection[str]
 ) -> DataFrame:
     """The queries without a live match, with ``n_earlier_matches`` and the ``reason``."""
-    queries = materialize(queries)
-    index = FormIndex(compile_forms(queries, stop_words), documents)
-    with_clauses = index.queries().select("query_id", "all_clauses_seen")
-    counted = per_query(
-        queries.select("query_id").join(with_clauses, "query_id", "left"),
-        index.matches(["arrived_at"]),
-        n_live=f"count_if({IS_LIVE})",
-        n_earlier_matches=f"count_if(NOT {IS_LIVE})",
+    forms = with_columns(compile_forms(queries, stop_words), has_clauses="size(form) > 0")
+    counted = FormIndex(forms, documents).totals(
+        n_earlier_matches="count(*)", arrived_at="max(arrived_at)"
     )
-    return counted.where("n_live = 0").selectExpr(
+    return counted.where(f"{IS_LIVE} IS NOT TRUE").selectExpr(
         "query_id",
-        """CASE WHEN all_clauses_seen IS NULL THEN 'no_clauses'
+        """CASE WHEN NOT has_clauses THEN 'no_clauses'
                 WHEN n_earlier_matches > 0 THEN 'registered_too_late'
                 WHEN NOT all_clauses_seen THEN 'unseen_word'
                 ELSE 'never_together' END AS reason""",

@@ -8,7 +8,6 @@ from wordweir.frames import summarize, with_columns
 from wordweir.functions.clock import floor_div, micros
 from wordweir.functions.sql import Sql
 from wordweir.scaling.ordering import number_rows, over_preceding
-from wordweir.session import materialize
 
 CHUNK_SIZE = 100
 # How long a topic keeps its records.
@@ -18,9 +17,6 @@ RETENTION = timedelta(hours=1)
 RECORD_TEXT = """format_string('%s:%d:%d: key=%s value=%s', topic, partition_no, msg_offset,
                                coalesce(msg_key, 'None'), coalesce(payload, 'None'))"""
 
-# A topic partition is ordered in blocks of this size, so that it isn't one task's work.
-_ROWS_PER_BLOCK = 1 << 14
-
 
 def as_payload(line: Sql) -> Sql:
     """A file's line as it is sent to a topic: with its line feed."""
@@ -39,7 +35,6 @@ def assign_offsets(lines: DataFrame, n_partitions: int, chunk_size: int) -> Data
     placed = over_preceding(
         with_columns(sizes, partition_no=f"int((turn - 1) % {n_partitions})"),
         ["partition_no"],
-        f"turn div {_ROWS_PER_BLOCK}",
         ["turn"],
         first_offset=("sum", "n_lines"),
     )
@@ -59,12 +54,10 @@ def audit_offsets(records: DataFrame, *group: str) -> DataFrame:
     """Per ``group``, topic and partition: redelivered, missing and out-of-order records."""
     keys = [*group, "topic", "partition_no"]
     # Records that share an offset are ordered by time, so they never count against each other.
-    order = ["msg_offset", "arrived_at"]
-    distinct = summarize(records, [*keys, "msg_id", *order], n_deliveries="count(*)")
+    order = ["msg_offset", "arrived_at", "msg_id"]
     compared = over_preceding(
-        materialize(distinct.drop("msg_id")),
+        summarize(records, [*keys, *order], n_deliveries="count(*)"),
         keys,
-        floor_div("msg_offset", _ROWS_PER_BLOCK),
         order,
         latest_before=("max", "arrived_at"),
         offset_before=("max", "msg_offset"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wordweir.frames import summarize, with_columns
-from wordweir.functions.sql import fingerprint
+from wordweir.functions.sql import Sql, fingerprint
 from wordweir.operators.matching import FormIndex
 from wordweir.scaling.joins import Measured, lookup_join, measure
 from wordweir.session import materialize, write_and_read
@@ -72,6 +72,21 @@ def overlapping_queries(matches: DataFrame) -> DataFrame:
     )
 
 
+def overlap_links(matches: DataFrame) -> DataFrame:
+    """Pairs of query ids that connect the same queries as ``overlapping_queries``, but fewer.
+
+    Queries with the very same matches are linked to the first of them, not to one another, and
+    only that one is compared with the rest.
+    """
+    stored = measure(matches)
+    digest = _digest("msg_id")
+    results = summarize(stored.rows, ["query_id"], label=f"({', '.join(digest.values())})")
+    twins = materialize(_describe_groups(results).select("query_id", "lowest_id"))
+    firsts = stored.derive(twins.where("query_id = lowest_id").select("query_id"))
+    overlaps = overlapping_queries(lookup_join(stored.rows, firsts, ["query_id"], "semi"))
+    return twins.union(overlaps.select("query_a", "query_b"))
+
+
 def query_families(queries: DataFrame, links: DataFrame) -> DataFrame:
     """Per query: ``family_id`` and ``family_size`` of its connected component under ``links``.
 
@@ -85,13 +100,13 @@ def query_families(queries: DataFrame, links: DataFrame) -> DataFrame:
         first = ", ".join(f"(xxhash64({end}, {pass_no}) AS rank, {end} AS node)" for end in "ab")
         offers = edges.rows.selectExpr("explode(array(a, b)) AS node", f"least({first}) AS offer")
         merges = edges.derive(write_and_read(summarize(offers, ["node"], target="min(offer).node")))
-        labels = _contract(labels, "label", merges)
-        remaining = _contract(_contract(edges.rows, "a", merges), "b", merges)
+        labels = _relabel(labels, "label", merges)
+        remaining = _relabel(_relabel(edges.rows, "a", merges), "b", merges)
         pass_no += 1
     return _describe_groups(labels).toDF("query_id", "family_id", "family_size")
 
 
-def _contract(rows: DataFrame, column: str, merges: Measured) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, merges: Measured) -> DataFrame:
     """Replace the nodes in ``column`` by those that they are merged into."""
     targets = merges.derive(merges.rows.withColumnRenamed("node", column))
     moved = lookup_join(rows, targets, [column], "left", costly=True)
@@ -106,14 +121,18 @@ def _describe_groups(labelled: DataFrame) -> DataFrame:
     return described.select("query_id", "lowest_id", "size")
 
 
+def _digest(member: str) -> dict[str, Sql]:
+    """Two aggregates that identify a set by 128 bits without gathering its members."""
+    return {f"half{no}": f"bit_xor(xxhash64({member}, {no}))" for no in (0, 1)}
+
+
 def _weighted_members(matches: DataFrame) -> DataFrame:
     """``query_id, msg_id, fanout, weight``, without documents that add nothing new.
 
-    One document stands for the ``weight`` documents that match the very same ``fanout`` queries,
-    as told by a 128-bit digest.
+    One document stands for the ``weight`` documents that match the very same ``fanout`` queries.
     """
     stored = measure(matches.select("query_id", "msg_id"))
-    digest = {f"half{no}": f"bit_xor(xxhash64(query_id, {no}))" for no in (0, 1)}
+    digest = _digest("query_id")
     documents = summarize(stored.rows, ["msg_id"], fanout="count(*)", **digest)
     chosen = summarize(documents, ["fanout", *digest], msg_id="min(msg_id)", weight="count(*)")
     return lookup_join(stored.rows, stored.derive(chosen.drop(*digest)), ["msg_id"])

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from wordweir.frames import summarize, with_computed
 from wordweir.functions import payloads
-from wordweir.functions.clock import MINUTE, slot_no
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.scaling.ordering import over_preceding
 from wordweir.session import materialize
@@ -79,9 +78,8 @@ def subscription_periods(events: DataFrame) -> DataFrame:
     Subscribes to one query that share their next clear make one period, opened by the first.
     """
     ended = over_preceding(
-        materialize(events),
+        events,
         ["user_id"],
-        f"-{slot_no('acted_at', MINUTE)}",
         ["acted_at DESC", "action_id DESC"],
         next_clear=("min", f"if(query_id IS NULL, {ACTION_ORDER}, NULL)"),
     )
@@ -133,7 +131,6 @@ def query_history(actions: DataFrame) -> DataFrame:
     counted = over_preceding(
         entries.rows,
         ["user_id"],
-        slot_no("acted_at", MINUTE),
         ["acted_at", "action_id"],
         n_before=("sum", "1"),
         n_accepted_before=("sum", "int(accepted)"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from wordweir.frames import summarize, with_columns, with_computed
 from wordweir.functions import clock
 from wordweir.functions.sql import Sql, quote
+from wordweir.scaling.joins import lookup_join, measure
 from wordweir.scaling.ordering import over_preceding
 from wordweir.session import materialize
 
@@ -139,13 +140,8 @@ def cluster_series(samples: DataFrame) -> DataFrame:
 def worker_stalls(samples: DataFrame) -> DataFrame:
     """The gaps between a worker's readings in which at least one reading is missing."""
     worker = ["trial_id", "engine", "worker_no"]
-    gaps = over_preceding(
-        materialize(samples.selectExpr(*worker, "sampled_at AS stall_end")),
-        worker,
-        clock.slot_no("stall_end", clock.HOUR),
-        ["stall_end"],
-        stall_start=("max", "stall_end"),
-    )
+    moments = samples.selectExpr(*worker, "sampled_at AS stall_end").distinct()
+    gaps = over_preceding(moments, worker, ["stall_end"], stall_start=("max", "stall_end"))
     n_missed = f"{clock.elapsed('stall_start', 'stall_end', READING_INTERVAL)} - 1 AS n_missed"
     return gaps.selectExpr(*worker, "stall_start", "stall_end", n_missed).where("n_missed > 0")
 
@@ -167,11 +163,11 @@ def worker_balance(log: DataFrame) -> DataFrame:
 def lag_percentiles(log: DataFrame, messages: DataFrame) -> DataFrame:
     """Per engine, how long documents waited for a worker: maximum, median and tail."""
     handled = routed_entries(log, "engine", "msg_id", "handled_at").where("route = 'document'")
-    arrivals = messages.select("msg_id", "arrived_at").distinct()
+    arrivals = measure(messages.select("msg_id", "arrived_at").distinct())
     lag = clock.elapsed("arrived_at", "handled_at", clock.MILLISECOND)
     percentiles = f"percentile_approx({lag}, array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY})"
     return summarize(
-        handled.join(arrivals, "msg_id"),
+        lookup_join(handled, arrivals, ["msg_id"], costly=True),
         ["engine"],
         n_entries="count(*)",
         max_lag_ms=f"max({lag})",

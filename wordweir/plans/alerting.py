@@ -64,8 +64,8 @@ def highlight_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's inbox page: their newest highlighted alerts since the last clear."""
     inputs = Inputs(spark, data_dir)
-    routed = alerts.route_alerts(*_followed_matches(inputs, _open_periods, "text"))
-    return alerts.highlight(alerts.inbox_pages(routed), _query_texts(inputs)).select(
+    pages = alerts.current_inboxes(*_followed_matches(inputs, _periods, "text"))
+    return alerts.highlight(pages, _query_texts(inputs)).select(
         "user_id", "inbox_pos", "query_id", "msg_id", "alerted_at", "html"
     )
 
@@ -156,10 +156,6 @@ def _periods(inputs: Inputs) -> DataFrame:
     return subscriptions.subscription_periods(events)
 
 
-def _open_periods(inputs: Inputs) -> DataFrame:
-    return _periods(inputs).where("ended_at IS NULL")
-
-
 def _alerts(inputs: Inputs) -> DataFrame:
     return alerts.route_alerts(*_followed_matches(inputs, _periods))
 

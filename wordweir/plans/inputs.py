@@ -54,7 +54,8 @@ class Inputs(Tables):
 
     def forms(self, *columns: str) -> DataFrame:
         """``query_id``, ``form`` and ``columns`` of the registered queries that have clauses."""
-        return queries.compile_forms(self.registry(*columns), self.analyzer_stop_words)
+        forms = queries.compile_forms(self.registry(*columns), self.analyzer_stop_words)
+        return queries.having_clauses(forms)
 
     def matches(self, *columns: str) -> DataFrame:
         """All-terms matches with ``registered_at``, ``arrived_at`` and document ``columns``."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordweir.operators import documents, estimates, forecast, matching, query_reports, records
 from wordweir.operators.presearch import stage
 from wordweir.plans.inputs import Inputs
-from wordweir.session import concurrently, materialize
+from wordweir.session import concurrently
 from wordweir.streaming.counters import HourlyMatchCounter
 
 SAMPLE_ONE_IN = 10
@@ -57,17 +57,13 @@ def estimate_query_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     drawn = documents.sample_by_key(inputs.read_texts("document_messages"), "msg_id", SAMPLE_ONE_IN)
     sample = documents.tokenized(documents.parse_documents(drawn), "msg_id")
-    registry = materialize(inputs.registry())
-    matches = matching.match_all_terms(sample, registry, inputs.analyzer_stop_words)
-    return query_reports.per_query(
-        registry.select("query_id"), matches, n_estimate=f"count(*) * {SAMPLE_ONE_IN}"
-    )
+    counts = query_reports.count_hits(sample, inputs.registry(), inputs.analyzer_stop_words)
+    return counts.selectExpr("query_id", f"n_documents * {SAMPLE_ONE_IN} AS n_estimate")
 
 
 def forecast_query_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each query's matches in the last six hours from the traffic before them."""
     inputs = Inputs(spark, data_dir)
     index = matching.FormIndex(inputs.forms(), inputs.tokenized("arrived_at"))
-    queries, matches = index.queries().select("query_id"), index.matches(["arrived_at"])
     cut = records.time_before_latest(index.documents, forecast.HORIZON)
-    return forecast.forecast_hits(queries, index.documents, matches, cut)
+    return forecast.forecast_hits(index, cut)

@@ -59,19 +59,18 @@ def subsumed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the different queries that have at least half of their matches in common."""
     inputs = Inputs(spark, data_dir)
-    return _overlaps(inputs, inputs.forms())
+    return redundancy.overlapping_queries(_canonical_matches(inputs, inputs.forms()))
 
 
 def query_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather queries into families, through chains of equal meaning and overlapping results."""
     inputs = Inputs(spark, data_dir)
-    registry = materialize(inputs.registry())
-    forms = materialize(queries.compile_forms(registry, inputs.analyzer_stop_words))
+    compiled = materialize(queries.compile_forms(inputs.registry(), inputs.analyzer_stop_words))
+    forms = queries.having_clauses(compiled)
     equal = redundancy.equivalent_queries(forms).select("query_id", "canonical_id")
-    overlapping = _overlaps(inputs, forms).select("query_a", "query_b")
-    return redundancy.query_families(registry, equal.union(overlapping))
+    overlapping = redundancy.overlap_links(_canonical_matches(inputs, forms))
+    return redundancy.query_families(compiled, equal.union(overlapping))
 
 
-def _overlaps(inputs: Inputs, forms: DataFrame) -> DataFrame:
-    index = FormIndex(redundancy.canonical_queries(forms), inputs.tokenized())
-    return redundancy.overlapping_queries(index.matches())
+def _canonical_matches(inputs: Inputs, forms: DataFrame) -> DataFrame:
+    return FormIndex(redundancy.canonical_queries(forms), inputs.tokenized()).matches()

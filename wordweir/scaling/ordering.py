@@ -24,46 +24,46 @@ _COMBINED = {
 
 
 def over_preceding(
-    rows: DataFrame, keys: list[str], block: Sql, order: list[Sql], /, **totals: tuple[str, Sql]
+    rows: DataFrame, keys: list[str], order: list[Sql], /, **totals: tuple[str, Sql]
 ) -> DataFrame:
-    """Add to each row the ``sum``, ``min`` or ``max`` of a value over the rows before it.
+    """Add to each row the ``sum``, ``min`` or ``max`` of a value over its key's earlier rows.
 
-    The rows of a key are ordered by ``block`` and then by ``order``; keys and blocks must not be
-    null. Each block is sorted by itself, and only one summary row per block is ordered per key,
-    so a hot key is spread over as many tasks as it has blocks. Without earlier rows a sum is 0
-    and the others are null. ``rows`` are read twice.
+    A distributed sort cuts all rows into blocks of like size, so a hot key spans many. A window
+    runs within each block, and what the key's earlier blocks add is carried in. Keys must not be
+    null, and ``order`` should have few ties, since those can't be cut apart. Without earlier rows
+    a sum is 0 and the others are null.
     """
 
     def earlier(partition: list[str], by: list[Sql]) -> Sql:
         return f"""OVER (PARTITION BY {", ".join(partition)} ORDER BY {", ".join(by)}
                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
-    per_block = [*keys, "_block"]
+    per_block, earlier_blocks = [*keys, "_block"], earlier(keys, ["_block"])
     in_block, carried, combined = {}, [], []
     for name, (total, value) in totals.items():
         in_block[name] = f"{total}({value})"
-        carried.append(f"{total}({name}) {earlier(keys, ['_block'])} AS _carried_{name}")
+        carried.append(f"{total}({name}) {earlier_blocks} AS _carried_{name}")
         own = f"{in_block[name]} {earlier(per_block, order)}"
         combined.append(_COMBINED[total].format(own, f"_carried_{name}") + f" AS {name}")
 
-    blocked = with_columns(rows, _block=block)
-    summaries = summarize(blocked, per_block, **in_block).selectExpr(*per_block, *carried)
-    return blocked.join(summaries.hint("merge"), per_block).selectExpr(*rows.columns, *combined)
+    blocks = _in_blocks(rows, [*keys, *order])
+    carries = (
+        summarize(blocks, per_block, **in_block)
+        .selectExpr(*per_block, *carried, f"count(*) {earlier_blocks} > 0 AS _continues")
+        .where("_continues")
+    )
+    # Only a block's first key can continue from before it, so there is one carry per block at most.
+    joined = blocks.join(F.broadcast(carries), per_block, "left")
+    return joined.selectExpr(*rows.columns, *combined)
 
 
 def number_rows(rows: DataFrame, order: list[Sql], name: str) -> DataFrame:
-    """Number all rows from 1 by a distributed sort; only one count per partition is collected."""
-    placed = materialize(
-        with_columns(
-            _sorted(rows, order),
-            _partition="spark_partition_id()",
-            _row=f"monotonically_increasing_id() & {_ROW_IN_PARTITION}",
-        )
-    )
-    sizes = dict(placed.groupBy("_partition").count().collect())
+    """Number all rows from 1 by a distributed sort; only one count per block is collected."""
+    blocks = _in_blocks(rows, order, _row=f"monotonically_increasing_id() & {_ROW_IN_PARTITION}")
+    sizes = dict(blocks.groupBy("_block").count().collect())
     firsts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
-    first = f"array({', '.join(map(str, firsts))})[_partition]"
-    return placed.selectExpr(*rows.columns, f"{first} + _row AS {name}")
+    first = f"array({', '.join(map(str, firsts))})[_block]"
+    return blocks.selectExpr(*rows.columns, f"{first} + _row AS {name}")
 
 
 def top(rows: DataFrame, order: list[Sql], k: int) -> DataFrame:
@@ -85,6 +85,11 @@ def top_per_group(rows: DataFrame, keys: list[str], order: list[Sql], k: int) ->
     return with_columns(rows, rank_no=rank).where(f"rank_no <= {k}")
 
 
+def _in_blocks(rows: DataFrame, order: list[Sql], /, **columns: Sql) -> DataFrame:
+    """Sort and store ``rows`` with ``_block``, the number of the range that each fell into."""
+    return materialize(with_columns(_sorted(rows, order), _block="spark_partition_id()", **columns))
+
+
 def _sorted(rows: DataFrame, order: list[Sql]) -> DataFrame:
     values = [F.expr(item.removesuffix(" DESC")) for item in order]
     return rows.orderBy(values, ascending=[not item.endswith(" DESC") for item in order])
