@@ -215,7 +215,7 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         "text_lines": lines(["", "\u3000", *(text() + pick(_SPACES) for _ in range(150))]),
         "user_actions": redelivered(actions),
         "search_requests": list(
-            enumerate([None, " ", "unheard tea", *(text(5) for _ in range(40))])
+            enumerate([None, " ", "unheard tea", " ".join(WORDS), *(text(5) for _ in range(40))])
         ),
         "watch_phrases": list(enumerate([None, "?", "Cocoa!", "Cocoa!", text(2), text(2)])),
         "clause_queries": [(no, clauses, moment()) for no, clauses in enumerate(clause_lists)],

@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import frame, in_order, rows_of
 from wordweir.operators import redundancy
-from wordweir.operators.matching import FormIndex
+from wordweir.operators.matching import FormIndex, match_all_terms, match_min_terms
 from wordweir.operators.presearch import candidates
 from wordweir.plans import alerting, corpus_mining, intake, term_search
 from wordweir.scaling import ordering
@@ -101,6 +101,18 @@ def test_a_word_in_every_query_and_document_proposes_no_extra_pairs(request, ses
     assert rows_of(index.matches()) == in_order((no, no) for no in range(1000))
 
 
+def test_long_queries_match_long_documents_to_their_last_word(spark):
+    words = [f"w{no}" for no in range(40_000)]
+    documents = frame(spark, "msg_id bigint, tokens array<string>", enumerate([words, words[:-1]]))
+    terms = words[::-20]
+    asked = [("all", terms, len(terms)), ("any", [" ".join(terms)], 1), ("last", terms[:1], 1)]
+    queries = frame(spark, "query_id string, terms array<string>, min_match int", asked)
+    by_all_terms = match_all_terms(documents, queries, []).select("query_id", "msg_id")
+    assert rows_of(by_all_terms) == [("all", 0), ("any", 0), ("any", 1), ("last", 0)]
+    by_min_terms = match_min_terms(documents, queries).select("query_id", "msg_id", "n_hits")
+    assert rows_of(by_min_terms) == [("all", 0, len(terms)), ("last", 0, 1)]
+
+
 def test_overlap_equals_comparing_all_pairs(spark):
     chance = random.Random(0)
     stories = [chance.sample(range(1, 300), size) for size in (1, 2, 3, 5, 8, 30, 200)]

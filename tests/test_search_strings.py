@@ -1,14 +1,18 @@
-"""Search strings from the typed text to the matches. Documents and strings are made up."""
+"""Search strings from the typed text to the matches. The examples are made up for the tests."""
 
 import random
 import re
 from itertools import combinations, product
 
-from tests.helpers import frame, in_order, rows_of
+from tests.comparison import expected
+from tests.helpers import frame, in_order, rows_of, tokens_of
+from wordweir.functions.stop_words import ANALYZER_STOP_WORDS
 from wordweir.operators import expansion, search_strings
 from wordweir.operators.compound import match_compound
 from wordweir.operators.documents import sequenced
+from wordweir.plans import clause_search
 from wordweir.scaling.joins import measure
+from wordweir.sources.tables import Tables
 
 STOP_WORDS = {"the", "of", "and"}
 
@@ -118,6 +122,54 @@ def test_full_syntax(spark):
     assert dict(zip(cases, matches(spark, search_strings.parse_full, [*cases], texts))) == cases
 
 
+def holders_of_expression(typed: str, holders: dict[str, set[int]]) -> set[int]:
+    """Evaluate a nested expression on sets, innermost parentheses first; empty if it is none."""
+
+    def level(items: list) -> set[int]:
+        operands, operators = items[::2], items[1::2]
+        if len(items) % 2 == 0 or not all(isinstance(operand, set) for operand in operands):
+            raise ValueError(typed)
+        if not any(all(o in kind for o in operators) for kind in (["OR"], ["AND", "AND NOT"])):
+            raise ValueError(typed)
+        found = operands[0]
+        for operator, other in zip(operators, operands[1:]):
+            found = {"OR": found | other, "AND": found & other, "AND NOT": found - other}[operator]
+        return found
+
+    levels = [[]]
+    try:
+        for item in re.findall(r"AND NOT(?=[ (])|[()]|[^ ()]+", re.sub(" +", " ", typed)):
+            is_word = tokens_of(item) == [item.lower()] and item.lower() not in ANALYZER_STOP_WORDS
+            if item == "(":
+                levels.append([])
+            elif item == ")":
+                levels[-2].append(level(levels.pop()))
+            else:
+                levels[-1].append(holders.get(item.lower(), set()) if is_word else item)
+        (outermost,) = levels
+        return level(outermost)
+    except (ValueError, IndexError):
+        return set()
+
+
+def test_dialects_on_the_given_strings(spark, small_dir):
+    """Nested strings equal set algebra, and the full syntax agrees with both narrower dialects."""
+    postings = expected("document_tokens", small_dir).to_pandas()
+    holders = postings.groupby("token").msg_id.agg(set).to_dict()
+    nested = {
+        (row.string_no, msg_id)
+        for row in Tables(spark, small_dir).read("query_strings").dropna().collect()
+        for msg_id in holders_of_expression(row.query_text, holders)
+    }
+    assert rows_of(clause_search.match_nested_boolean(spark, small_dir)) == in_order(nested)
+
+    flat = expected("match_query_strings", small_dir).to_pylist()
+    narrower = nested | {(row["string_no"], row["msg_id"]) for row in flat}
+    covered = {string_no for string_no, _ in narrower}
+    full = set(rows_of(clause_search.match_full_query_syntax(spark, small_dir)))
+    assert {pair for pair in full if pair[0] in covered} == narrower < full
+
+
 def test_malformed_strings_are_left_out_of_the_full_syntax(spark):
     malformed = [
         None, "", '"open', "/open", "[a TO", "(a", "a)", "()", "a AND", "OR a", "a -", "a^"

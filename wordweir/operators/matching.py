@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from wordweir.frames import summarize, where_computed, with_columns, with_computed
-from wordweir.functions.sql import Sql, drop_first, fingerprint
+from wordweir.functions.sql import Sql, drop_first, fingerprint, let
 from wordweir.functions.text import token_set, without
 from wordweir.operators.documents import postings
 from wordweir.operators.presearch import candidates, hits, stage, weight_of, with_frequencies
@@ -20,10 +20,17 @@ from wordweir.session import materialize
 # Whether the query of a match was registered in time to see the document.
 IS_LIVE = "(registered_at <= arrived_at)"
 
+_FEW_CLAUSES = 8
+
 
 def all_hit(clauses: Sql) -> Sql:
-    """Whether every clause of a form hits the document."""
-    return f"forall({clauses}, clause -> {hits('clause')})"
+    """Whether every clause of a form hits the document.
+
+    Many clauses don't each scan the document; it is first reduced to the tokens that they name.
+    """
+    each = f"forall({clauses}, clause -> {hits('clause')})"
+    reduced = let(each, tokens=f"array_intersect(tokens, flatten({clauses}))")
+    return f"if(size({clauses}) <= {_FEW_CLAUSES}, {each}, {reduced})"
 
 
 class FormIndex:
@@ -113,7 +120,7 @@ def match_min_terms(
         )
     )
     pairs = candidates(documents, registered.derive(materialize(probes)), key)
-    n_hits = """size(array_intersect(seen, tokens))
+    n_hits = """size(array_intersect(tokens, seen))
                 + size(filter(repeats, term -> array_contains(tokens, term)))"""
     by_form = (
         with_computed(pairs, n_hits=n_hits)

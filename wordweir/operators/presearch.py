@@ -73,23 +73,24 @@ def candidates(documents: DataFrame, probes: Measured, key: str) -> DataFrame:
         f"_mask{no}": f"if(size(guards) > 0, {_bits('guards', no)}, -1)" for no in _SIGNATURE_HASHES
     }
     index = with_columns(probes.rows, **masks).selectExpr(
-        "form_id", *masks, "explode(anchors) AS token"
+        "form_id", *masks, "posexplode(anchors) AS (_no, token)"
     )
     may_hold_guard = f"NOT 0 IN ({', '.join(f'{mask} & _signature' for mask in masks)})"
 
     if probes.is_small:
+        is_first_anchor_held = "_no = 0 OR NOT arrays_overlap(slice(anchors, 1, _no), tokens)"
         pairs = (
             lookup_join(postings(signed, "*"), probes.derive(index), ["token"])
             .where(may_hold_guard)
             .join(probes.join_side(), "form_id")
-            .where("size(anchors) = 1 OR token = get(array_intersect(anchors, tokens), 0)")
+            .where(is_first_anchor_held)
         )
     else:
         found = salted_join(postings(signed, key, "_signature"), index, ["token"])
         ids = found.where(may_hold_guard).select(key, "form_id").distinct()
         pairs = complete_pairs(ids, documents, probes, key)
     guarded = pairs.where(f"if(size(guards) > 0, {hits('guards')}, true)")
-    return guarded.drop("token", "anchors", "guards", "_signature", *masks)
+    return guarded.drop("token", "anchors", "guards", "_no", "_signature", *masks)
 
 
 def complete_pairs(ids: DataFrame, documents: DataFrame, forms: Measured, key: str) -> DataFrame:

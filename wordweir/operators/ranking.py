@@ -15,6 +15,9 @@ from wordweir.session import concurrently, materialize, observing
 
 DEFAULT_HITS = 10
 
+# Parts take space in the square of a search's length, so a longer search stays one part.
+_MAX_SPLIT_TOKENS = 16
+
 _BEST_FIRST = ["round(score, 6) DESC", "line_id"]
 _TALLY_WITH_TERM = let(
     """if(tf IS NULL, tally,
@@ -71,10 +74,11 @@ def search(lines: DataFrame, requests: DataFrame, k: int = DEFAULT_HITS) -> Data
         lambda: measure(_bags(requests, "request_id", "search_text")),
     )
     parts = measure(_parts(searches, collection, found["n_lines"]))
+    n_anchors = f"if(size(terms) > {_MAX_SPLIT_TOKENS}, size(terms), 1)"
     probes = with_columns(
         parts.rows.drop("request_id").distinct(),
-        anchors="slice(terms.token, 1, 1)",
-        guards=drop_first("terms.token"),
+        anchors=f"slice(terms.token, 1, {n_anchors})",
+        guards=drop_first("terms.token", n_anchors),
     )
     pairs = candidates(collection, parts.derive(probes), "line_id")
     scored = pairs.selectExpr("form_id", "line_id", f"{_SCORE} AS score")
@@ -108,8 +112,9 @@ def _parts(searches: Measured, collection: DataFrame, n_lines: int) -> DataFrame
         term -> term.df > 0))"""
     alone_and_with_commoner = f"""array_distinct(flatten(transform(
         known, (term, no) -> array(array(term), {drop_first("known", "no")}))))"""
+    split = f"if(size(known) > {_MAX_SPLIT_TOKENS}, array(known), {alone_and_with_commoner})"
     counted = with_frequencies(searches, "request_id", "tokens", collection)
     parts = with_computed(counted, known=rarest_first).selectExpr(
-        "request_id", "n_tokens AS n_asked", f"explode({alone_and_with_commoner}) AS terms"
+        "request_id", "n_tokens AS n_asked", f"explode({split}) AS terms"
     )
     return with_columns(parts, form_id=fingerprint("n_asked", "terms"))
