@@ -65,7 +65,7 @@ SERVICES = {
     "stream_record_throughput": (
         counters.ThroughputRecorder,
         ["worker_log"],
-        lambda service: service.report(),
+        lambda service: service.write_readings(),
     ),
     "dump_topic": (feeds.TopicDump, ["document_messages"], lambda service: service.records.read()),
     "harvest_feed": (

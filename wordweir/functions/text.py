@@ -63,10 +63,14 @@ def strip(text: Sql) -> Sql:
     return f"regexp_extract({text}, {quote(core)}, 0)"
 
 
+def without_links(text: Sql) -> Sql:
+    """A post in lower case, with its links removed."""
+    return f"regexp_replace(lower({text}), {quote(_LINK)}, '')"
+
+
 def clean_for_mining(text: Sql) -> Sql:
     """Lower-case a post, then remove its links, its outer white space and its punctuation."""
-    unlinked = f"regexp_replace(lower({text}), {quote(_LINK)}, '')"
-    return f"regexp_replace({strip(unlinked)}, {quote(_PUNCTUATION)}, '')"
+    return f"regexp_replace({strip(without_links(text))}, {quote(_PUNCTUATION)}, '')"
 
 
 def mining_words(cleaned: Sql, stop_words: Collection[str]) -> Sql:

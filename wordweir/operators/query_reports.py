@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from wordweir.frames import summarize, with_columns
+from wordweir.frames import summarize, where_computed, with_columns
 from wordweir.functions.clock import MILLISECOND, elapsed, shifted
 from wordweir.functions.sql import Sql, fingerprint
 from wordweir.operators.matching import IS_LIVE, FormIndex, all_hit
@@ -33,25 +33,31 @@ def count_hits(
 def presearch_yield(
     documents: DataFrame, queries: DataFrame, stop_words: Collection[str]
 ) -> DataFrame:
-    """Per query with clauses: the documents its anchors propose, and the share that match."""
+    """Per query with clauses: the documents its anchors propose, and the share that match.
+
+    Each query probes twice, with and without its other clauses. Equal probes are counted once, so
+    the candidates of a common anchor aren't listed again for every query that has it.
+    """
     documents = materialize(documents)
-    anchored = with_anchor_clauses(documents, queries, stop_words).selectExpr(
-        "query_id",
-        "sort_array(array_distinct(flatten(anchor_clauses.tokens))) AS anchors",
-        f"{form_of('clauses')} AS form",
+    anchored = with_columns(
+        with_anchor_clauses(documents, queries, stop_words),
+        anchors="sort_array(array_distinct(flatten(anchor_clauses.tokens)))",
+    )
+    others = f"array_remove({form_of('clauses')}, anchors)"
+    asked = anchored.selectExpr(
+        "query_id", "anchors", f"posexplode(array(array(), {others})) AS (is_whole, others)"
     )
-    filed = measure(with_columns(anchored, form_id=fingerprint("anchors", "form")))
-    distinct = filed.rows.drop("query_id").distinct()
-    probes = filed.derive(with_columns(distinct, guards="cast(NULL AS array<string>)"))
-    counts = summarize(
-        candidates(documents, probes, "msg_id"),
-        ["form_id"],
-        n_candidates="count(*)",
-        n_matches=f"sum(int({all_hit('form')}))",
+    filed = measure(with_columns(asked, form_id=fingerprint("anchors", "others")))
+    probes = filed.rows.selectExpr("form_id", "anchors", "get(others, 0) AS guards", "others")
+    pairs = candidates(documents, filed.derive(materialize(probes.distinct())), "msg_id")
+    counts = summarize(where_computed(pairs, all_hit("others")), ["form_id"], n="count(*)")
+    report = summarize(
+        lookup_join(filed.rows, filed.derive(counts), ["form_id"], "left").fillna(0),
+        ["query_id"],
+        n_candidates="sum(n * (1 - is_whole))",
+        n_matches="sum(n * is_whole)",
     )
-    owners = filed.rows.select("query_id", "form_id")
-    report = lookup_join(owners, filed.derive(counts), ["form_id"], "left").fillna(0)
-    return with_columns(report.drop("form_id"), hit_rate="try_divide(n_matches, n_candidates)")
+    return with_columns(report, hit_rate="try_divide(n_matches, n_candidates)")
 
 
 def compare_rules(queries: DataFrame, all_terms: DataFrame, min_terms: DataFrame) -> DataFrame:

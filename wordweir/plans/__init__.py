@@ -1,7 +1,7 @@
 """The named jobs. Each takes a session and the folder of input tables and returns its result.
 
-Tables that a job writes on its way go to a new workspace in the session's shared folder. To
-choose the locations, call the operators and services directly or use the command line.
+Tables that a job writes on its way go to its workspace: the unused folder that the setting
+``spark.wordweir.workspace`` names, or else a new one in the session's shared folder.
 """
 
 import inspect

@@ -22,7 +22,7 @@ def stream_record_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the worker log and return each worker's reading for every ten seconds."""
     inputs = Inputs(spark, data_dir)
     recorder = ThroughputRecorder(spark, inputs.output)
-    return recorder.run(inputs.stream("worker_log"), checkpoint=inputs.checkpoint).report()
+    return recorder.run(inputs.stream("worker_log"), checkpoint=inputs.checkpoint).write_readings()
 
 
 def worker_balance(spark: SparkSession, data_dir: str) -> DataFrame:

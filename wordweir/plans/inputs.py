@@ -1,5 +1,6 @@
 """The input tables in the prepared forms that many jobs start from."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -7,15 +8,24 @@ from pyspark.sql import DataFrame
 from wordweir.operators import documents, mining, queries
 from wordweir.operators.matching import match_all_terms
 from wordweir.session import new_workspace
+from wordweir.sources.files import Location
 from wordweir.sources.tables import Tables
 
+WORKSPACE = "spark.wordweir.workspace"
+
+_log = logging.getLogger(__name__)
+
 
 class Inputs(Tables):
     """The input tables of one run of a job, and the workspace for what that run writes."""
 
     @cached_property
     def workspace(self) -> str:
-        return new_workspace(self.spark)
+        folder = self.spark.conf.get(WORKSPACE, None) or new_workspace(self.spark)
+        if Location(self.spark, folder).holds_files():
+            raise ValueError(f"the workspace {folder} has been used before")
+        _log.info("writing this job's tables to %s", folder)
+        return folder
 
     @property
     def output(self) -> str:

@@ -94,6 +94,10 @@ class TimedTable(BatchTable):
         super().__init__(spark, path, schema)
         self.time_column = time_column
 
+    def is_empty(self, batch_id: int) -> bool:
+        """Whether a batch brought no events."""
+        return not any(batch.label for batch in self.batches() if batch.batch_id == batch_id)
+
     def since(self, rows: DataFrame, moment: Sql, before: int) -> DataFrame | None:
         """The events of earlier batches from the first ``moment`` of ``rows`` on; None if none."""
         batches = [batch for batch in self.batches(before) if batch.label]
@@ -122,8 +126,10 @@ class TimedTable(BatchTable):
 class ReplacedTable:
     """A table that each write replaces: readers get the latest finished edition."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
-        self._editions = BatchTable(spark, path, schema, file_format)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options
+    ):
+        self._editions = BatchTable(spark, path, schema, file_format, **options)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         return self._editions.append_and_read(rows)

@@ -10,7 +10,7 @@ from wordweir.functions.clock import HOUR, slot_no, slot_start
 from wordweir.operators import mining, ranking, throughput
 from wordweir.operators.documents import merge_copies
 from wordweir.session import concurrently
-from wordweir.sources.stored import MergedTable, TimedTable
+from wordweir.sources.stored import MergedTable, ReplacedTable, TimedTable
 from wordweir.streaming.search import AllTermsSearch, DocumentArchive
 from wordweir.streaming.service import Service
 
@@ -127,7 +127,7 @@ class TermStatistics(Service):
 
 
 class ThroughputRecorder(Service):
-    """Counts the worker log's entries per worker and ten seconds, in a table divided by engine."""
+    """Counts the worker log's entries per worker and ten seconds, in tables divided by engine."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -135,15 +135,19 @@ class ThroughputRecorder(Service):
         self._entries = TimedTable(spark, f"{output}/entries", schema, "handled_at")
         keys = ["engine string", "worker_id bigint", "window_start timestamp"]
         self.counts = _counts_table(
-            spark, f"{output}/readings", keys, ["n_handled"], partitionBy="engine"
+            spark, f"{output}/counts", keys, ["n_handled"], partitionBy="engine"
         )
+        reading = ", ".join([*keys, "n_handled bigint", "sample_text string"])
+        self.readings = ReplacedTable(spark, f"{output}/readings", reading, partitionBy="engine")
 
     def process(self, batch_id: int, log: DataFrame) -> None:
         fresh = self._entries.unseen(log.select(*self._entries.schema.names), "entry_id", batch_id)
         stored = self._entries.append_and_read(fresh, batch_id)
         self.counts.upsert(throughput.count_handled(stored), batch_id)
 
-    def report(self) -> DataFrame:
-        """Every reading from a worker's first to its last, idle ones included."""
+    def write_readings(self) -> DataFrame:
+        """Write and return every reading from a worker's first to its last, idle ones included."""
         # A folder can't be named by the empty string, so such an engine is read back as null.
-        return throughput.readings(self.counts.read().fillna("", ["engine"]))
+        unnamed = {"engine": ""}
+        complete = throughput.readings(self.counts.read().fillna(unnamed))
+        return self.readings.replace(complete).fillna(unnamed)
