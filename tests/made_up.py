@@ -48,9 +48,8 @@ _BAD_QUERIES = [
     '{"type": " terms-query", "terms": ["tea"]}',
     '{"type": "terms-query"}',
     *(
-        f'{{"type": "terms-query", "terms": {t}}}' for t in (
-            '"tea"', "[]", '["a", 1]', '["a", null]'
-        )
+        f'{{"type": "terms-query", "terms": {terms}}}'
+        for terms in ('"tea"', "[]", '["a", 1]', '["a", null]')
     ),
     *(
         f'{{"type": "TERMS-query", "terms": ["tea", "roll"], "minimum-match": {minimum}}}'

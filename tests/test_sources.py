@@ -124,17 +124,26 @@ def test_looking_back_opens_only_batches_that_reach_the_time(spark, tmp_path):
     assert [row.msg_id for row in table.unseen(events(1, 4, 4, 5), "msg_id", 4).collect()] == [4]
 
 
-def test_collection_keeps_earlier_documents_and_serves_postings(spark, tmp_path):
+def test_collection_keeps_earlier_documents_and_extends_its_index(spark, tmp_path):
     collection = Collection(spark, str(tmp_path))
     assert collection.count() == 0
     collection.add("\u3000Tea and tea\t")
     collection.append(frame(spark, LINE_SCHEMA, [(5, "f", 1, " "), (6, "f", 2, "toast")]))
+    assert collection.index().count() == 3
     collection.add("more tea")
     assert rows_of(collection.read().select("line_id", "text")) == in_order(
         [(0, "Tea and tea"), (5, ""), (6, "toast"), (7, "more tea")]
     )
-    collection.build_index()
-    assert rows_of(collection.postings("tea")) == [("tea", 0, 2, [0, 2], 3), ("tea", 7, 1, [1], 2)]
+    entries = collection.index().where("token = 'tea'")
+    assert rows_of(entries) == [("tea", 0, 2, [0, 2], 3), ("tea", 7, 1, [1], 2)]
+
+
+def test_a_batch_of_many_search_tokens_gets_the_same_hits(spark, odd_dir, tmp_path):
+    tables, collection = Tables(spark, odd_dir), Collection(spark, str(tmp_path))
+    collection.append(tables.read("text_lines"))
+    hitless = spark.range(1000, 2500).selectExpr("id", "'unheard' || id")
+    hits = collection.search(tables.read("search_requests").union(hitless))
+    assert_same_rows(hits, expected("search_text_index", odd_dir))
 
 
 def test_user_store_publishes_submissions_and_clears_only_once(spark, odd_dir, tmp_path):

@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame
 from wordweir.frames import summarize, where_computed, with_columns, with_computed
 from wordweir.functions.sql import Sql, drop_first, fingerprint, let
 from wordweir.functions.text import token_set, without
-from wordweir.operators.documents import postings
-from wordweir.operators.presearch import candidates, hits, stage, weight_of, with_frequencies
+from wordweir.operators.presearch import (
+    candidates,
+    hits,
+    look_up_tokens,
+    stage,
+    weight_of,
+    with_frequencies,
+)
 from wordweir.operators.queries import clauses_of, compile_forms, form_of, tokens_by_occur
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import materialize
@@ -99,6 +105,7 @@ def match_min_terms(
     """Match queries of which at least ``min_match`` raw ``terms`` are tokens; adds ``n_hits``.
 
     A document that may miss k terms holds one of any k + 1, so the rarest k + 1 are the anchors.
+    Terms that no document holds are misses from the start, and a doubled term counts twice.
     """
     demands = with_columns(queries, terms="sort_array(terms)", needed="greatest(min_match, 1)")
     documents, registered = stage(
@@ -133,8 +140,7 @@ def match_min_terms(
 
 def match_any_word(documents: DataFrame, phrases: DataFrame, key: str = "msg_id") -> DataFrame:
     """Match each ``phrase_no`` whose ``phrase`` shares a token with a text; adds ``n_shared``."""
-    words = measure(_phrase_tokens(phrases))
-    shared = lookup_join(postings(documents, key), words, ["token"], costly=True)
+    shared = look_up_tokens(documents, measure(_phrase_tokens(phrases)), key)
     return summarize(shared, ["phrase_no", key], n_shared="int(count(*))")
 
 
@@ -145,7 +151,7 @@ def first_phrase(documents: DataFrame, phrases: DataFrame, key: str = "msg_id")
     """
     listed = measure(phrases)
     firsts = summarize(_phrase_tokens(listed.rows), ["token"], phrase_no="min(phrase_no)")
-    found = lookup_join(postings(documents, key), listed.derive(firsts), ["token"], costly=True)
+    found = look_up_tokens(documents, listed.derive(firsts), key)
     winners = summarize(found, [key], phrase_no="min(phrase_no)")
     return lookup_join(winners, listed, ["phrase_no"], costly=True)
 

@@ -26,10 +26,18 @@ def stage(documents: DataFrame, queries: DataFrame, /, **facts: Sql) -> tuple[Da
     return tuple(concurrently(documents.sparkSession, *tasks))
 
 
+def look_up_tokens(documents: DataFrame, table: Measured, key: str) -> DataFrame:
+    """Join a table with a ``token`` column to the keys of the documents that hold that token."""
+    # A salted join reads its input twice.
+    source = documents if table.is_small else materialize(documents)
+    return lookup_join(postings(source, key), table, ["token"])
+
+
 def with_frequencies(queries: Measured, key: str, tokens: Sql, documents: DataFrame) -> DataFrame:
     """Add ``frequency``, a map from a query's ``tokens`` to the number of documents holding them.
 
-    Rows with the same ``key`` must be equal and become one. Queries without tokens are left out.
+    Rows with the same ``key`` must be equal and become one, so a group gathers no more than one
+    query's own tokens. Queries without tokens are left out.
     """
     wanted = queries.rows.selectExpr("*", f"posexplode({tokens}) AS (_no, token)").selectExpr(
         key, "token", f"if(_no = 0, struct({', '.join(queries.rows.columns)}), NULL) AS query"

@@ -6,8 +6,9 @@ Lines have ``line_id`` and ``text``. Stop words count like any other token here.
 from pyspark.sql import DataFrame
 
 from wordweir.frames import summarize, with_columns, with_computed
-from wordweir.functions.sql import Sql, drop_first, fingerprint, let
+from wordweir.functions.sql import Sql, drop_first, fingerprint, is_in, let
 from wordweir.functions.text import token_positions, tokenize
+from wordweir.operators.documents import postings
 from wordweir.operators.presearch import candidates, with_frequencies
 from wordweir.scaling.joins import Measured, lookup_join, measure
 from wordweir.scaling.ordering import top_per_group
@@ -17,6 +18,8 @@ DEFAULT_HITS = 10
 
 # Parts take space in the square of a search's length, so a longer search stays one part.
 _MAX_SPLIT_TOKENS = 16
+# Up to this many search tokens become a filter on the scan of the index; more become a join.
+_MAX_PUSHED_TOKENS = 1_000
 
 _BEST_FIRST = ["round(score, 6) DESC", "line_id"]
 _TALLY_WITH_TERM = let(
@@ -61,6 +64,35 @@ def search(lines: DataFrame, requests: DataFrame, k: int = DEFAULT_HITS) -> Data
 
     A line that holds m of the q search tokens scores m / q times the sum, over those, of
     sqrt(tf / line length) * idf². Lines rank by the score to six decimals, then by ``line_id``.
+    """
+    (collection, found), searches = concurrently(
+        lines.sparkSession,
+        lambda: observing(materialize, _bags(lines, "line_id", "text"), n_lines="count(*)"),
+        lambda: measure(_bags(requests, "request_id", "search_text")),
+    )
+    return _rank(collection, found["n_lines"], searches, k)
+
+
+def search_index(
+    index: DataFrame, n_lines: int, requests: DataFrame, k: int = DEFAULT_HITS
+) -> DataFrame:
+    """``search`` over the ``inverted_index`` of ``n_lines`` lines, using only the asked tokens."""
+    searches = measure(_bags(requests, "request_id", "search_text"))
+    asked = searches.derive(postings(searches.rows).distinct())
+    tokens = [row.token for row in asked.rows.take(_MAX_PUSHED_TOKENS + 1)]
+    if len(tokens) <= _MAX_PUSHED_TOKENS:
+        entries = index.where(is_in("token", tokens))
+    else:
+        entries = lookup_join(index, asked, ["token"], "semi")
+    per_line = summarize(entries, ["line_id", "line_length"], held="collect_list((token, tf))")
+    collection = per_line.selectExpr(
+        "line_id", "held.token AS tokens", "held.tf AS counts", "line_length AS n_tokens"
+    )
+    return _rank(materialize(collection), n_lines, searches, k)
+
+
+def _rank(collection: DataFrame, n_lines: int, searches: Measured, k: int) -> DataFrame:
+    """The exact best ``k`` of a collection's bags of tokens for each search's bag.
 
     Scoring every hit of every request would repeat the work for a common word in each request
     that has it. Instead a search is split into *parts*: each token alone, and each token with all
@@ -68,12 +100,7 @@ def search(lines: DataFrame, requests: DataFrame, k: int = DEFAULT_HITS) -> Data
     the part of its rarest token and no higher one elsewhere, so the best ``k`` of every part
     contain the exact answer. Equal parts are ranked once, whichever requests they come from.
     """
-    (collection, found), searches = concurrently(
-        lines.sparkSession,
-        lambda: observing(materialize, _bags(lines, "line_id", "text"), n_lines="count(*)"),
-        lambda: measure(_bags(requests, "request_id", "search_text")),
-    )
-    parts = measure(_parts(searches, collection, found["n_lines"]))
+    parts = measure(_parts(searches, collection, n_lines))
     n_anchors = f"if(size(terms) > {_MAX_SPLIT_TOKENS}, size(terms), 1)"
     probes = with_columns(
         parts.rows.drop("request_id").distinct(),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.operators import ranking
 from wordweir.plans.inputs import Inputs
-from wordweir.sources.collection import Collection
+from wordweir.sources.collection import Collection, PositionalIndex
 from wordweir.streaming.counters import TermStatistics
 
 _log = logging.getLogger(__name__)
@@ -32,7 +32,9 @@ def count_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the positional index of the lines, ordered by token, and read it back."""
     inputs = Inputs(spark, data_dir)
-    return Collection(spark, inputs.output).build_index(inputs.texts())
+    index = PositionalIndex(spark, inputs.output)
+    index.add(inputs.texts())
+    return index.read()
 
 
 def search_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,14 @@ def search_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.search(inputs.texts(), inputs.read("search_requests"))
 
 
+def search_stored_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lines into a collection, index it, and answer the requests from the index."""
+    inputs = Inputs(spark, data_dir)
+    collection = Collection(spark, inputs.output)
+    collection.append(inputs.read_texts("text_lines"))
+    return collection.search(inputs.read("search_requests"))
+
+
 def stream_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lines and return each token's counts and inverse document frequency."""
     inputs = Inputs(spark, data_dir)

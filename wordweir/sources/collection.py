@@ -3,29 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.frames import with_columns
-from wordweir.functions.sql import is_in
 from wordweir.functions.text import strip
-from wordweir.operators.ranking import inverted_index
+from wordweir.operators import ranking
 from wordweir.sources.lines import read_lines
-from wordweir.sources.stored import BatchTable, ReplacedTable
+from wordweir.sources.stored import BatchTable
 from wordweir.sources.tables import LINE_SCHEMA
 
 
+class PositionalIndex(BatchTable):
+    """The stored ``inverted_index``, which a filter on ``token`` can read without scanning it.
+
+    Files and row groups cover narrow ranges of tokens. The ranges are cut by line too, which
+    spreads a common token over many files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "token string, line_id bigint, tf int, positions array<int>, line_length int"
+        super().__init__(spark, path, schema)
+
+    def add(self, lines: DataFrame, batch_id: int | None = None) -> None:
+        """Index a batch of lines with ``line_id`` and ``text``."""
+        self.append(ranking.inverted_index(lines).orderBy("token", "line_id"), batch_id)
+
+
 class Collection:
     """Documents of one line each. The table comes into being with its first append."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._documents = BatchTable(
-            spark,
-            f"{path}/documents",
-            "line_id bigint, file_name string, line_no bigint, text string",
-        )
-        self._index = ReplacedTable(
-            spark,
-            f"{path}/index",
-            "token string, line_id bigint, tf int, positions array<int>, line_length int",
-        )
+        schema = "line_id bigint, file_name string, line_no bigint, text string"
+        self._documents = BatchTable(spark, f"{path}/documents", schema)
+        self._index = PositionalIndex(spark, f"{path}/index")
 
     def append(self, lines: DataFrame) -> None:
         """Store every line, without its outer white space, as a document."""
@@ -46,18 +54,15 @@ class Collection:
     def count(self) -> int:
         return self.read().count()
 
-    def build_index(self, lines: DataFrame | None = None) -> DataFrame:
-        """Write the positional index of the documents, or of ``lines``, and return it.
-
-        Files and row groups cover narrow ranges of tokens, so a filter on ``token`` skips nearly
-        all of them. Ranges are cut by line too, which spreads a common token over many files.
-        """
-        entries = inverted_index(self.read() if lines is None else lines)
-        return self._index.replace(entries.orderBy("token", "line_id"))
+    def index(self) -> DataFrame:
+        """The positional index, after adding the appends that it doesn't cover yet."""
+        for batch in self._documents.batches()[len(self._index.batches()) :]:
+            self._index.add(self._documents.read_batches([batch]), batch.batch_id)
+        return self._index.read()
 
-    def postings(self, *tokens: str) -> DataFrame:
-        """The index entries of the given tokens."""
-        return self._index.read().where(is_in("token", tokens))
+    def search(self, requests: DataFrame, k: int = ranking.DEFAULT_HITS) -> DataFrame:
+        """The ``k`` best documents for each ``request_id`` and ``search_text``, from the index."""
+        return ranking.search_index(self.index(), self.count(), requests, k)
 
     def _next_id(self) -> int:
         return self.read().selectExpr("coalesce(max(line_id) + 1, 0)").first()[0]
