@@ -7,9 +7,8 @@ from itertools import combinations
 import pytest
 
 from tests.helpers import frame, in_order, rows_of
-from wordweir.operators import redundancy
+from wordweir.operators import presearch, redundancy
 from wordweir.operators.matching import FormIndex, match_all_terms, match_min_terms
-from wordweir.operators.presearch import candidates
 from wordweir.plans import alerting, corpus_mining, intake, term_search
 from wordweir.scaling import ordering
 from wordweir.scaling.joins import BROADCAST_BYTES, ROWS_PER_SALT, lookup_join, measure, salted_join
@@ -97,10 +96,22 @@ def test_a_word_in_every_query_and_document_proposes_no_extra_pairs(request, ses
         "id", "array(array('common'), array(string(id))) AS form"
     )
     index = FormIndex(queries, documents)
-    assert candidates(index.documents, index.probes, "msg_id").count() == 1000
+    assert presearch.candidates(index.documents, index.probes, "msg_id").count() == 1000
     assert rows_of(index.matches()) == in_order((no, no) for no in range(1000))
 
 
+def test_a_batch_triggers_only_the_queries_with_one_of_its_rarer_words(spark):
+    terms = spark.range(100).selectExpr("id", "array('common', 'rare-word-' || id) AS terms")
+    documents = frame(spark, "tokens array<string>", [["common", "rare-word-7"], ["common"], None])
+    for triggers, wanted in (
+        (presearch.triggers_of_form("transform(terms, term -> array(term))"), [7]),
+        (presearch.triggers_of_terms("terms", "2"), [7]),
+        (presearch.triggers_of_terms("terms", "0"), list(range(100))),
+    ):
+        queries = terms.selectExpr("id", f"{triggers} AS triggers")
+        assert sorted(row.id for row in presearch.triggered(queries, documents).collect()) == wanted
+
+
 def test_long_queries_match_long_documents_to_their_last_word(spark):
     words = [f"w{no}" for no in range(40_000)]
     documents = frame(spark, "msg_id bigint, tokens array<string>", enumerate([words, words[:-1]]))

@@ -1,12 +1,14 @@
 """Shorthands for applying SQL expressions to DataFrames, each keyword naming a column."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordweir.functions.sql import Sql
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def with_columns(rows: DataFrame, /, **columns: Sql) -> DataFrame:
     """Add or replace columns."""

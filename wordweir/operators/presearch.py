@@ -112,6 +112,35 @@ def complete_pairs(ids: DataFrame, documents: DataFrame, forms: Measured, key: s
     return ids.join(forms.rows, "form_id").join(stored, key)
 
 
+def triggers_of_form(form: Sql) -> Sql:
+    """Tokens of which every match of a form holds one, chosen before any document is known.
+
+    Long words tend to be rare, so this is the clause whose shortest token is longest.
+    """
+    shortest = "array_min(transform(clause, token -> length(token)))"
+    return f"array_max(transform({form}, clause -> ({shortest} AS n, clause))).clause"
+
+
+def triggers_of_terms(terms: Sql, min_match: Sql) -> Sql:
+    """Like ``triggers_of_form``, for a query that needs ``min_match`` of its raw ``terms``."""
+    longest_first = f"sort_array(transform({terms}, term -> (length(term) AS n, term)), false).term"
+    may_miss = f"greatest(size({terms}) - greatest({min_match}, 1), 0)"
+    return f"array_distinct(slice({longest_first}, 1, {may_miss} + 1))"
+
+
+def triggered(queries: DataFrame, documents: DataFrame) -> DataFrame:
+    """Discard, within their scan, the queries of whose ``triggers`` no document holds any.
+
+    This pays for a few documents against many queries. If the documents' vocabulary is too large
+    to broadcast, all queries stay.
+    """
+    known = measure(postings(documents).distinct())
+    if not known.is_small:
+        return queries
+    by_trigger = with_columns(queries, token="explode(triggers)")
+    return lookup_join(by_trigger, known, ["token"], "semi").drop("token").distinct()
+
+
 def with_anchor_clauses(
     documents: DataFrame, queries: DataFrame, stop_words: Collection[str]
 ) -> DataFrame:

@@ -6,14 +6,13 @@ has one writer at a time and needs storage with atomic renames, as streaming che
 """
 
 import uuid
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wordweir.frames import Transform
 from wordweir.functions.sql import Sql
-from wordweir.scaling.joins import Measured, lookup_join
 from wordweir.session import observing
 from wordweir.sources.files import Location
 
@@ -155,7 +154,7 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge: Transform = lambda rows: rows,
         **options,
     ):
         self.changes = BatchTable(spark, f"{path}/changes", schema, **options)
@@ -175,18 +174,18 @@ class MergedTable:
         """Make ``rows`` the whole content as of this batch, which deletes all other rows."""
         self.snapshots.append(rows, batch_id)
 
-    def read(self, before: int | None = None, among: Measured | None = None) -> DataFrame:
+    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
         """The current rows, or the table as it was when batch ``before`` began.
 
-        With ``among``, only the rows with one of its keys are merged and returned.
+        ``narrow`` may discard the rows of some keys before they are shuffled for merging.
         """
         snapshot = self.snapshots.batches(before)[-1:]
         changes = self.since_snapshot(self.changes, before)
         rows = self.changes.read_batches(changes)
         if snapshot:
             rows = rows.union(self.snapshots.read_batches(snapshot))
-        if among:
-            rows = lookup_join(rows, among, among.rows.columns, "semi")
+        if narrow:
+            rows = narrow(rows)
         return self._merge(rows) if len(snapshot + changes) > 1 else rows
 
     def since_snapshot(self, log: BatchTable, before: int | None) -> list[Batch]:

@@ -12,7 +12,7 @@ from wordweir.operators.alerts import highlight, inbox_pages, within_periods
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import concurrently
 from wordweir.sources.stored import BatchTable, MergedTable
-from wordweir.streaming.followers import Followers
+from wordweir.streaming.followers import Followers, earliest_starts
 from wordweir.streaming.search import AllTermsSearch
 from wordweir.streaming.service import Service
 
@@ -48,7 +48,7 @@ class ChannelKeeper(Service):
             spark,
             output,
             "query_id string, query_text string, started_at timestamp",
-            lambda rows: summarize(rows, ["query_id", "query_text"], started_at="min(started_at)"),
+            earliest_starts,
         )
 
     def process(self, batch_id: int, actions: DataFrame) -> None:
