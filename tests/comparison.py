@@ -16,8 +16,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

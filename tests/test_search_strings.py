@@ -4,7 +4,8 @@ import random
 import re
 from itertools import combinations, product
 
-from tests.comparison import expected
+from tests import made_up
+from tests.comparison import assert_same_rows, expected
 from tests.helpers import frame, in_order, rows_of, tokens_of
 from wordweir.functions.stop_words import ANALYZER_STOP_WORDS
 from wordweir.operators import expansion, search_strings
@@ -48,6 +49,16 @@ def test_flat_strings_become_clauses(spark):
     ]
 
 
+def test_random_strings_are_flat_exactly_where_the_sql_says_so(spark, tmp_path):
+    chance = random.Random(0)
+    pieces = [*"aя1_'.-+*?~\"/[]{}\u0301\n", " ", " ", "b", "AND", "NOT", " TO ", "[a TO ", '"a b"']
+    strings = ["".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(20_000)]
+    made_up.write(tmp_path / "query_strings.parquet", "query_strings", list(enumerate(strings)))
+    wanted = expected("parse_query_strings", str(tmp_path))
+    assert len(set(wanted["kind"].to_pylist())) == 6
+    assert_same_rows(clause_search.parse_query_strings(spark, str(tmp_path)), wanted)
+
+
 def test_nested_expressions_equal_their_truth_tables(spark):
     words = ["tea", "it's", "чай", "3.5"]
     subsets = [subset for size in range(5) for subset in combinations(words, size)]
@@ -152,6 +163,16 @@ def holders_of_expression(typed: str, holders: dict[str, set[int]]) -> set[int]:
         return set()
 
 
+def test_random_strings_match_as_nested_only_if_they_are_expressions(spark):
+    chance = random.Random(0)
+    pieces = ["x", "Y", "(", ")", "(x", "y)", " AND ", " OR ", " AND NOT ", "NOT", "OR", " "]
+    drawn = [chance.choices(pieces, k=chance.randint(1, 7)) for _ in range(4000)]
+    strings = sorted({"".join(parts) for parts in [*drawn, *product(pieces, repeat=4)]})
+    wanted = [holders_of_expression(typed, {"x": {0, 2}, "y": {1, 2}}) for typed in strings]
+    assert sum(map(bool, wanted)) > 30
+    assert matches(spark, search_strings.parse_nested, strings, ["x", "y", "x y"]) == wanted
+
+
 def test_dialects_on_the_given_strings(spark, small_dir):
     """Nested strings equal set algebra, and the full syntax agrees with both narrower dialects."""
     postings = expected("document_tokens", small_dir).to_pandas()

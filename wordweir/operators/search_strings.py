@@ -20,6 +20,8 @@ from wordweir.operators.compound import EVERYTHING
 # The only field that documents have.
 TEXT_FIELD = "text"
 
+# A flat item is a sign and a body, up to a blank. The bodies are, in this order: a word, which may
+# be fuzzy, a wildcard, a phrase, a regex, and a range with and without its bounds.
 _FLAT_REST = r"\p{L}\p{M}\p{N}_'.\-"
 _FLAT_WORD = rf"(?!(?:AND|OR|NOT)(?![{_FLAT_REST}]))[\p{{L}}\p{{N}}][{_FLAT_REST}]*+"
 _FLAT_BODIES = (
@@ -32,8 +34,11 @@ _FLAT_BODIES = (
 )
 _FLAT_ITEM = rf" *+[+-]?+({'|'.join(_FLAT_BODIES)})(?: ++|\z)"
 
+# A nested item is a word or parenthesis, with the operator that stands before it.
 _NESTED_ITEM = r" *+(?:(AND|OR)(?=[ (]) *+(?:(NOT)(?=[ (]) *+)?+)?+([()]|[^ ()]++) *+"
 
+# A full item has, line by line: a joiner, a modifier, a field, the body, and boosts around a tilde.
+# All but the body are optional, and _FULL_PARTS names the groups that capture them.
 _CHARACTER = r'(?:[^\s!():^\[\]"{}~\\/]|\\.)'
 _WORD = rf"(?![+-]|(?:AND|OR|NOT|&&|\|\|)(?!{_CHARACTER})){_CHARACTER}++"
 _QUOTED = r'"(?:[^"\\]|\\.)*+"'

@@ -1,15 +1,14 @@
-WITH grammar AS (
-    SELECT '[\pL\pN][\pL\pM\pN_''.-]*' AS word,
-           '[+-]?(?:"[^"]+"(?:~\d)?|/[^/]+/|\[' || word || ' TO ' || word || '\]|\{' || word
-               || ' TO ' || word || '\}|' || word || '~\d?|[\pL\pN*?][\pL\pM\pN_''.*?-]*)' AS item),
-flat AS (
-    SELECT string_no, regexp_extract_all(query_text, item) AS items
-    FROM query_strings, grammar
-    WHERE regexp_full_match(query_text, ' *' || item || '( +' || item || ')* *')),
+WITH flat AS (
+    SELECT string_no, regexp_extract_all(query_text, replace(
+        '[+-]?(?:"[^"]+"(?:~\d)?|/[^/]+/|\[WORD TO WORD\]|\{WORD TO WORD\}|WORD~\d?'
+            || '|[\pL\pN*?][\pL\pM\pN_''.*?-]*)(?: +|$)',
+        'WORD', '[\pL\pN][\pL\pM\pN_''.-]*')) AS items
+    FROM query_strings
+    WHERE array_to_string(items, '') = ltrim(query_text, ' ')),
 parsed AS (
     SELECT string_no, clause_no::INT AS clause_no,
            CASE item[1] WHEN '+' THEN 'must' WHEN '-' THEN 'must_not' ELSE 'should' END AS occur,
-           ltrim(item, '+-') AS body,
+           rtrim(ltrim(item, '+-'), ' ') AS body,
            CASE WHEN body[1] = '"' THEN 'phrase' WHEN body[1] = '/' THEN 'regex'
                 WHEN body[1] IN ('[', '{') THEN 'range' WHEN contains(body, '~') THEN 'fuzzy'
                 WHEN regexp_matches(body, '[*?]') THEN 'wildcard' ELSE 'term' END AS kind,
