@@ -2,10 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordweir.frames import spread
-from wordweir.llm import byte_bpe, packing, substrings
+from wordweir.frames import spread, with_columns
+from wordweir.functions.sql import Sql
+from wordweir.llm import byte_bpe
+from wordweir.llm.embeddings import group_similar_vectors
+from wordweir.llm.language_model import score_documents
+from wordweir.llm.license_templates import KEY_PHRASES
+from wordweir.llm.licenses import scan_licenses
+from wordweir.llm.near_duplicates import MinHash
+from wordweir.llm.packing import pack_documents
+from wordweir.llm.pii import PiiTagger
+from wordweir.llm.pii_examples import example_table
+from wordweir.llm.pii_rules import RULE_KINDS
+from wordweir.llm.quality import QualityModel
+from wordweir.llm.substrings import remove_repeated_passages
 from wordweir.llm.tokenizing import tokenizer_file
 
+# A seventh of the documents, on which the language model shows how well it generalises.
+HELD_OUT = "crc32(string(doc_id)) % 7 = 2"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
@@ -18,8 +33,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2,048 tokens."""
     docs = read_documents(spark, data_dir)
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json")).selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(token_ids) AS ids_crc32", "sequence_id", "offset"
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json")).selectExpr(
+        "doc_id",
+        "piece",
+        "start",
+        "length",
+        "crc32(token_ids) AS ids_crc32",
+        "sequence_id",
+        "offset",
     )
 
 
@@ -37,7 +58,69 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages, and a digest of those that stay."""
-    single_spaced = r"trim(regexp_replace(text, r'[ \t-\r]{2,}|[\t-\r]', ' '))"
-    return substrings.remove_repeated_passages(read_documents(spark, data_dir)).selectExpr(
+    single_spaced = r"trim(regexp_replace(coalesce(text, ''), r'[ \t-\r]{2,}|[\t-\r]', ' '))"
+    return remove_repeated_passages(read_documents(spark, data_dir)).selectExpr(
         "doc_id", "n_words", "n_removed", f"sha2({single_spaced}, 256) AS kept_sha256"
     )
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to nearly parallel ones of its label, and the group that they form."""
+    return group_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of what the rules found."""
+
+    def listed(spans: Sql) -> Sql:
+        return f"array_join(transform({spans}, x -> concat_ws(':', x.kind, x.start, x.end)), ',')"
+
+    found = PiiTagger.fit(example_table(spark)).find(read_documents(spark, data_dir))
+    return with_columns(found, by_rule="filter(spans, x -> x.by_rule)").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(by_rule, x -> x.kind = '{x}'))) AS n_{x}" for x in RULE_KINDS),
+        f"sha2({listed('by_rule')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words."""
+    return MinHash(width=4).group(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of six sevenths of the corpus."""
+    return score_documents(read_documents(spark, data_dir), HELD_OUT)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, and whether it is good enough to train on."""
+    docs = read_documents(spark, data_dir)
+    return QualityModel.fit(docs, read_table(spark, data_dir, "labels")).assess(docs).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "anomaly",
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, and where the key phrases stand."""
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    key_phrases = f"filter(matches, x -> x.template < {len(KEY_PHRASES)})"
+    return with_columns(scanned, base=key_phrases).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
