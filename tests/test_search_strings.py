@@ -7,6 +7,7 @@ from itertools import combinations, product
 from tests import made_up
 from tests.comparison import assert_same_rows, expected
 from tests.helpers import frame, in_order, rows_of, tokens_of
+from wordweir.functions.patterns import covering_wildcards
 from wordweir.functions.stop_words import ANALYZER_STOP_WORDS
 from wordweir.operators import expansion, search_strings
 from wordweir.operators.compound import match_compound
@@ -202,7 +203,7 @@ def test_malformed_strings_are_left_out_of_the_full_syntax(spark):
 def test_regexes_find_every_token_that_a_full_scan_does(spark):
     chance = random.Random(0)
     tokens = ["".join(word) for size in range(1, 6) for word in product("abя", repeat=size)]
-    atoms = ["a", "b", "я", "ab", ".", "[ab]", "[^a]", "[a-b]"]
+    atoms = ["a", "b", "я", "ab", ".", "[ab]", "[^a]", "[a-b]", r"\S", r"\x61", r"\.", "(?:b|я)"]
     repeats = ["", "", "", "", "?", "*", "+", "{2}", "{0,1}", "{1,2}", "{0}"]
 
     def random_regex(depth: int) -> str:
@@ -234,3 +235,28 @@ def test_a_pathological_regex_neither_stalls_nor_fails(spark):
         measure(patterns), frame(spark, "token string", ["a" * 100_000])
     )
     assert [row.clause_id for row in fits.collect()] == [1]
+
+
+def test_large_counted_repetitions_run_in_linear_time(spark, caplog):
+    tokens = ["a" * size + end for size in (1, 560, 1200, 1600, 1601) for end in ("", "7")]
+    fitting_sizes = {
+        "(.{1,40}){1,40}[0-9]": [2, 561, 1201, 1601],
+        r"(?:\x61{40}){40,}": [1600],
+        "a{1200}": [1200],
+        "a{1201,}": [1600, 1601],
+        "a{1200,2}": [],
+        "(a{1200}": [],
+        "((a{1,999}){1,999}){1,999}b": [],
+    }
+    patterns = frame(spark, "clause_id string, operand string", zip(fitting_sizes, fitting_sizes))
+    fits = expansion.expand_regexes(measure(patterns), frame(spark, "token string", tokens))
+    assert rows_of(fits.selectExpr("clause_id", "length(token)")) == in_order(
+        (regex, size) for regex, sizes in fitting_sizes.items() for size in sizes
+    )
+    assert "1 regexes are too large to run and hit nothing: ((a{1,999})" in caplog.text
+
+
+def test_escapes_and_small_classes_keep_a_regex_from_meeting_every_token(spark):
+    regexes = frame(spark, "regex string", [r"3\.5\w+", ".+[a-c]"])
+    covers = regexes.select(covering_wildcards("regex")).collect()
+    assert [row[0] for row in covers] == [["3.5**"], ["**a", "**b", "**c"]]
