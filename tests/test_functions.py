@@ -167,6 +167,11 @@ def test_word_break_examples_and_types(spark):
     ]
 
 
+def test_a_hebrew_word_keeps_its_apostrophe_after_any_number_of_marks(spark):
+    word = "ש" + "\u05b8" * 100 + "'"
+    assert evaluate(spark, word_break.break_words("t"), "t string", [f"{word}1"]) == [[word, "1"]]
+
+
 def test_word_break_equals_the_rules_applied_one_by_one(spark):
     names = {
         "ALetter": "A",

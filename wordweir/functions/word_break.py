@@ -23,16 +23,16 @@ _MID_EITHER = r".'\u2018\u2019\u2024\uFE52\uFF07\uFF0E"
 
 # Marks and format characters stick to whatever precedes them.
 _X = f"{_EXTEND}*+"
+# A Hebrew word may end in an apostrophe. The empty group 2 notes that, and nothing more is taken.
+_NOT_ENDED = r"(?!\2)"
 _ALPHANUMERIC = (
-    f'(?:{_HEBREW}{_X}(?:"{_X}(?={_HEBREW})|\'{_X}(?={_LETTER}))'
+    f'(?:{_NOT_ENDED}(?:{_HEBREW}{_X}(?:"{_X}(?={_HEBREW})|\'{_X}(?:(?={_LETTER})|()))'
     f"|{_LETTER}{_X}(?:[{_MID_LETTER}{_MID_EITHER}]{_X}(?={_LETTER}))?+"
-    f"|{_DIGIT}{_X}(?:[{_MID_NUMBER}{_MID_EITHER}]{_X}(?={_DIGIT}))?+)++"
+    f"|{_DIGIT}{_X}(?:[{_MID_NUMBER}{_MID_EITHER}]{_X}(?={_DIGIT}))?+))++"
 )
 _PART = f"(?:{_ALPHANUMERIC}|(?:{_KATAKANA}{_X})++)"
 _GLUE = f"(?:{_CONNECTOR}{_X})"
-# A Hebrew word may end in an apostrophe. Stream-safe text has at most 30 marks on a letter.
-_ENDING = f"(?:'(?<={_HEBREW}{_EXTEND}{{0,30}}'){_X})?+"
-_WORD = f"{_GLUE}*+{_PART}(?:{_GLUE}++{_PART}?+)*+{_ENDING}"
+_WORD = f"{_GLUE}*+{_PART}(?:{_NOT_ENDED}{_GLUE}++{_PART}?+)*+"
 # A run of bare connectors is matched only to be skipped in one step; it leaves group 1 empty.
 _SEGMENT = f"({_WORD}|(?:{_UNSPACED}{_X})++|[{_IDEOGRAPH}{_HIRAGANA}]{_X})|{_GLUE}++"
 
