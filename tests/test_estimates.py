@@ -15,6 +15,7 @@ from wordweir.frames import with_columns
 from wordweir.operators import documents, forecast, mining, records, related_terms
 from wordweir.operators.matching import FormIndex
 from wordweir.plans import benchmarking, corpus_mining, intake, query_activity
+from wordweir.plans.inputs import Inputs
 
 
 def exact(name, data_dir):
@@ -141,6 +142,19 @@ def test_forecast_beats_scaling_the_earlier_counts(spark, small_dir, true_hits):
     assert error(found.predicted) < error(found.n_before * is_later.sum() / (~is_later).sum())
 
 
+@pytest.mark.parametrize("hours", [1, 18])
+def test_forecast_learns_at_any_ratio_of_volumes(spark, small_dir, hours):
+    inputs = Inputs(spark, small_dir)
+    index = FormIndex(inputs.forms(), inputs.tokenized("arrived_at"))
+    cut = records.time_before_latest(index.documents, timedelta(hours=hours))
+    ratio = f"count_if(arrived_at >= {cut}) / count_if(arrived_at < {cut})"
+    found = forecast.forecast_hits(index, cut).toPandas()
+    naive = found.n_before * index.documents.selectExpr(ratio).first()[0]
+    outcome = np.log1p(found.n_after)
+    learnt, scaled = (((np.log1p(x) - outcome) ** 2).mean() for x in (found.predicted, naive))
+    assert learnt < scaled * 0.999
+
+
 def test_forecast_never_looks_at_later_texts(spark):
     chance = random.Random(0)
     words = [str(no) for no in range(20)]
@@ -185,3 +199,29 @@ def test_suggestions_find_the_held_out_words_of_a_subject(spark):
     for subject, words in suggested.items():
         assert len(words) == 5 and all(word.startswith(f"{subject}-") for word in words)
     assert sum(f"{subject}-name1" in words for subject, words in suggested.items()) >= 10
+
+
+def test_buckets_find_nearly_the_words_that_comparing_all_would(spark, small_dir):
+    profiles = related_terms.word_profiles(Inputs(spark, small_dir).corpus())
+    entries = profiles.toPandas()
+    lengths = np.sqrt((entries.weight**2).groupby(entries.word).transform("sum"))
+    entries["weight"] /= lengths + related_terms.DAMPING
+    asked = random.Random(0).sample(sorted(set(entries.word)), 300)
+    pairs = entries[entries.word.isin(asked)].merge(entries, on="context").query("word_x != word_y")
+    cosines = (pairs.weight_x * pairs.weight_y).groupby([pairs.word_x, pairs.word_y]).sum()
+
+    found = related_terms.similar_words(profiles, frame(spark, "word string", asked), 5).collect()
+    assert len({row.word for row in found}) >= 0.98 * len(asked)
+    reached = sum(cosines.get((row.word, row.suggestion), 0) for row in found)
+    assert reached >= 0.9 * cosines.groupby(level=0).nlargest(5).sum()
+
+
+def test_every_query_with_a_known_word_gets_ranked_new_terms(spark, odd_dir):
+    tokens = exact("compile_clauses", odd_dir).groupby("query_id").token.agg(set)
+    found = corpus_mining.suggest_related_terms(spark, odd_dir).toPandas().sort_values("rank_no")
+    assert {query_id for query_id, own in tokens.items() if "tea" in own} <= set(found.query_id)
+    for query_id, own in found.groupby("query_id"):
+        assert list(own.rank_no) == list(range(1, len(own) + 1))[:5]
+        assert own.similarity.is_monotonic_decreasing and own.suggestion.is_unique
+        assert set(own.similar_to) <= tokens[query_id]
+        assert tokens[query_id].isdisjoint(own.suggestion)

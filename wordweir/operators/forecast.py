@@ -5,47 +5,63 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from wordweir.frames import summarize
-from wordweir.functions.clock import shifted
+from wordweir.functions.clock import MINUTE, slot_no
 from wordweir.functions.sql import Sql
 from wordweir.operators.matching import FormIndex
 from wordweir.session import materialize
 
 HORIZON = timedelta(hours=6)
 
-# The backtest sees less history than the forecast will, so its correction is applied by half.
-_TRUST_IN_BACKTEST = 0.5
+# A backtest has less history than the forecast, so its correction is applied only in part: by this
+# times the share of the earlier documents that it could learn from.
+_TRUST_IN_BACKTEST = 2 / 3
 # Coefficients are cut to this precision, so the order of floating-point sums can't show.
 _DECIMALS = 4
 
 
-def forecast_hits(index: FormIndex, cut: Sql, horizon: timedelta = HORIZON) -> DataFrame:
+def forecast_hits(index: FormIndex, cut: Sql) -> DataFrame:
     """Per query: ``n_before`` and ``n_after`` the ``cut``, and ``predicted`` for the latter.
 
     The naive forecast scales a query's earlier matches by the volume of documents. But stories
-    fade and quiet queries wake up, so counts drift to the middle. How much is learned by
-    forecasting the last ``horizon`` before the cut from the time before that, and regressing the
-    outcome on that forecast, on a log scale. Of the later documents only their number is used.
+    fade and quiet queries wake up, so counts drift to the middle. A backtest learns how much: the
+    earlier documents are split in the ratio of earlier to later ones, and the second part's
+    matches are regressed on their naive forecast from the first, on a log scale. Of the later
+    documents only their number is used.
     """
     periods = {
-        "n_training": f"count_if(arrived_at < {shifted(cut, -horizon)})",
         "n_before": f"count_if(arrived_at < {cut})",
         "n_after": f"count_if(arrived_at >= {cut})",
     }
-    n_training, n_before, n_after = summarize(index.documents, [], **periods).first()
+    n_before, n_after = summarize(index.documents, [], **periods).first()
+    share = n_before / max(n_before + n_after, 1)
+    is_training = _is_among_first(index.documents.where(f"arrived_at < {cut}"), share * n_before)
+    periods["n_training"] = f"count_if(arrived_at < {cut} AND {is_training})"
+    n_training = index.documents.selectExpr(periods["n_training"]).first()[0]
     counts = materialize(index.totals(**periods))
 
-    slope, intercept = 1.0, 0.0
-    n_tested = n_before - n_training
-    # The backtest teaches nothing unless its volumes are like those of the real forecast.
-    if 0 < n_tested <= n_training and n_after / 2 <= n_tested <= n_after * 2:
-        outcome = "log1p(n_before - n_training)"
-        tried = f"log1p(n_training * {n_tested / n_training}D)"
-        line = (f"regr_{part}({outcome}, {tried})" for part in ("slope", "intercept"))
-        fit = tuple(counts.selectExpr(*line).first())
-        if None not in fit:
-            slope, intercept = (round(value, _DECIMALS) for value in fit)
-
-    naive = f"log1p(n_before * {n_after / n_before if n_before else 0}D)"
+    outcome = "log1p(n_before - n_training)"
+    tried = f"log1p(n_training * {(n_before - n_training) / max(n_training, 1)}D)"
+    line = (f"regr_{part}({outcome}, {tried})" for part in ("slope", "intercept"))
+    fit = counts.selectExpr(*line).first()
+    # There is no line only if all queries have the same past.
+    slope, intercept = (1, 0) if fit[0] is None else (round(value, _DECIMALS) for value in fit)
+
+    naive = f"log1p(n_before * {n_after / max(n_before, 1)}D)"
     correction = f"{intercept}D + {slope}D * {naive} - {naive}"
-    predicted = f"greatest(expm1({naive} + {_TRUST_IN_BACKTEST}D * ({correction})), 0)"
+    predicted = f"greatest(expm1({naive} + {_TRUST_IN_BACKTEST * share}D * ({correction})), 0)"
     return counts.selectExpr("query_id", "n_before", "n_after", f"{predicted} AS predicted")
+
+
+def _is_among_first(documents: DataFrame, count: float) -> Sql:
+    """A condition that about the ``count`` earliest documents meet; lots split the last minute."""
+    minute = slot_no("arrived_at", MINUTE)
+    border = (
+        summarize(documents, [f"{minute} AS minute"], n="count(*)")
+        .selectExpr("minute", f"({count}D - sum(n) OVER (ORDER BY minute)) / n + 1 AS share")
+        .where("share > 0 AND share <= 1")
+        .first()
+    )
+    if not border:
+        return "false"
+    lot = f"pmod(xxhash64(msg_id), 1000) < {1000 * border.share}D"
+    return f"({minute} < {border.minute} OR {minute} = {border.minute} AND {lot})"

@@ -10,17 +10,14 @@ from wordweir.functions.payloads import query_payload
 from wordweir.functions.sql import Sql
 from wordweir.functions.text import clean_for_mining, mining_words
 from wordweir.scaling.joins import lookup_join, measure
-from wordweir.scaling.ordering import top, top_per_group
+from wordweir.scaling.ordering import top_by_count, top_per_group
+from wordweir.scaling.summaries import frequent_items
 from wordweir.session import materialize, observing
 
 # A pair or phrase is frequent from this many occurrences on.
 MIN_COUNT = 5
 MAX_PHRASE_WORDS = 6
 
-# A frequent-items sketch is off by at most 3.5 / slots of the total and fills 3/4 of its slots.
-_SKETCH_ERROR, _SKETCH_LOAD = 3.5, 0.75
-_PARTITIONS_PER_SKETCH = 256
-
 _N_PAIRS = "greatest(size(words) - 1, 0)"
 _PAIRS = f"""cast(arrays_zip(slice(words, 1, {_N_PAIRS}), slice(words, 2, {_N_PAIRS}))
                   AS array<struct<w1: string, w2: string>>)"""
@@ -64,8 +61,9 @@ def frequent(counts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
 def best_pairs(counts: DataFrame, k: int, per: str | None = None) -> DataFrame:
     """The ``k`` most frequent pairs, overall or ``per`` group; ties go by the words."""
-    order = ["n DESC", "w1", "w2"]
-    return top_per_group(counts, [per], order, k) if per else top(counts, order, k)
+    if per:
+        return top_per_group(counts, [per], ["n DESC", "w1", "w2"], k)
+    return top_by_count(counts, "n", ["w1", "w2"], k)
 
 
 def mine_queries(corpus: DataFrame, k: int, min_count: int = MIN_COUNT) -> DataFrame:
@@ -122,23 +120,10 @@ def frequent_phrases(
 def approx_top_pairs(corpus: DataFrame, k: int, relative_error: float) -> DataFrame:
     """The ``k`` most frequent pairs, counted to within ``relative_error`` of all occurrences.
 
-    Each partition sends one sketch of fixed size instead of its pairs. The sketches are merged
-    in two levels, so no task receives them all. A sketch reports only the pairs that stand out
-    from its error; if fewer than ``k`` do, the pairs are counted exactly.
+    Each partition sends a summary of fixed size instead of its pairs, and the summaries are added.
     """
-    slots = 2 ** math.ceil(math.log2(_SKETCH_ERROR / relative_error))
-    tracked = max(k, int(slots * _SKETCH_LOAD))
-    pairs = with_columns(
-        word_pairs(corpus), shard=f"spark_partition_id() div {_PARTITIONS_PER_SKETCH}"
-    )
-    shards = summarize(
-        pairs, ["shard"], sketch=f"approx_top_k_accumulate(w1 || ' ' || w2, {tracked})"
-    )
-    # Grouped by a constant, so that an empty corpus gives no row rather than an empty sketch.
-    merged = summarize(shards, ["'all'"], sketch=f"approx_top_k_combine(sketch, {tracked})")
-    estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {k}))").selectExpr(
-        "split(item, ' ')[0] AS w1", "split(item, ' ')[1] AS w2", "count AS n"
-    )
-    reported, found = observing(materialize, estimates, n_pairs="count(*)")
-    best = best_pairs(reported if found["n_pairs"] == k else count_pairs(corpus), k)
+    pairs = word_pairs(corpus).selectExpr("w1 || ' ' || w2 AS item")
+    summaries = frequent_items(pairs, max(k, math.ceil(1 / relative_error)))
+    words = ["split(item, ' ')[0] AS w1", "split(item, ' ')[1] AS w2"]
+    best = best_pairs(summarize(summaries, words, n="sum(n)"), k)
     return best.selectExpr("w1", "w2", "rank_no", "n AS n_estimate")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordweir.frames import summarize, with_columns
 from wordweir.functions.sql import Sql
-from wordweir.session import materialize
+from wordweir.session import materialize, observing
 
 # Up to this many rows, the best of every partition are merged by a single task.
 _MAX_MERGED_TOP = 1_000
@@ -75,6 +75,21 @@ def top(rows: DataFrame, order: list[Sql], k: int) -> DataFrame:
     return with_columns(best, rank_no="int(rank_no)")
 
 
+def top_by_count(rows: DataFrame, count: str, ties: list[Sql], k: int) -> DataFrame:
+    """``top`` by a column of counts, sorting only the rows that reach the ``k``-th highest.
+
+    That is found in a histogram. Distinct counts are few: about the square root of their total.
+    """
+    if k > _MAX_MERGED_TOP:
+        rows, found = observing(materialize, rows, n_rows="count(*)")
+        if found["n_rows"] > k:
+            histogram = sorted(rows.groupBy(count).count().collect(), reverse=True)
+            reached = accumulate(n_rows for _, n_rows in histogram)
+            least = next(value for (value, _), total in zip(histogram, reached) if total >= k)
+            rows = rows.where(f"{count} >= {least}")
+    return top(rows, [f"{count} DESC", *ties], k)
+
+
 def top_per_group(rows: DataFrame, keys: list[str], order: list[Sql], k: int) -> DataFrame:
     """The first ``k`` rows of every group, with ``rank_no`` from 1.
 
