@@ -46,13 +46,20 @@ def crowded_spark(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def smallest_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def given_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of tables")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def smallest_dir(given_tables) -> str:
+    return os.path.join(given_tables, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(given_tables) -> str:
+    return os.path.join(given_tables, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -92,6 +92,7 @@ _STRINGS = [
 ]
 _COLUMNS = {
     "document_messages": "msg_id topic partition_no msg_offset msg_key payload arrived_at",
+    "multilingual_messages": "msg_id topic partition_no msg_offset msg_key payload arrived_at",
     "query_messages": "msg_id topic partition_no msg_offset msg_key payload arrived_at",
     "feed_lines": "line_id file_name line_no line_text",
     "text_lines": "line_id file_name line_no line_text",
@@ -113,10 +114,12 @@ _TYPES = {
 }
 
 
-def write(path: Path, table: str, rows: list[tuple]) -> None:
+def write(path: Path, table: str, rows: list[tuple], part: slice = slice(None)) -> None:
+    """Write a ``part`` of the rows, with the types that all of them have."""
     path.parent.mkdir(parents=True, exist_ok=True)
     columns = zip(_COLUMNS[table].split(), zip(*rows))
-    pq.write_table(pa.table({name: pa.array(v, _TYPES.get(name)) for name, v in columns}), path)
+    typed = pa.table({name: pa.array(values, _TYPES.get(name)) for name, values in columns})
+    pq.write_table(typed[part], path)
 
 
 @cache

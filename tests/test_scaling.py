@@ -7,12 +7,14 @@ from itertools import combinations
 import pytest
 
 from tests.helpers import frame, in_order, rows_of
-from wordweir.operators import presearch, redundancy
+from wordweir.operators import presearch, query_reports, redundancy
+from wordweir.operators.documents import parse_documents
 from wordweir.operators.matching import FormIndex, match_all_terms, match_min_terms
 from wordweir.plans import alerting, corpus_mining, intake, term_search
 from wordweir.scaling import ordering
 from wordweir.scaling.joins import BROADCAST_BYTES, ROWS_PER_SALT, lookup_join, measure, salted_join
 from wordweir.session import materialize, shared_folder
+from wordweir.sources.tables import Tables
 
 
 def plan_of(result, capsys) -> str:
@@ -159,15 +161,40 @@ def test_a_payload_is_parsed_once_and_only_needed_columns_are_read(spark, odd_di
     assert "ReadSchema: struct<msg_id:bigint,payload:string>" in plan
 
 
+def test_only_redelivered_records_are_shuffled_with_their_text(spark, odd_dir, capsys):
+    records = Tables(spark, odd_dir).read("document_messages")
+    in_many_splits = materialize(records.repartition(8))
+    plan = plan_of(parse_documents(in_many_splits), capsys)
+    once, again = plan.split("Exchange hashpartitioning")
+    assert "LeftAnti" in once and "LeftSemi" in again
+
+
+def test_a_backfill_proposes_no_document_from_other_hours(spark, monkeypatch):
+    hours = spark.range(100).selectExpr("id", "timestamp_seconds(id * 3600) AS moment")
+    posts = hours.selectExpr("id AS msg_id", "moment AS arrived_at", "array('a') AS tokens")
+    forms = hours.where("id = 50").selectExpr("moment AS registered_at", "array(array('a')) form")
+    monkeypatch.setattr(query_reports, "IS_LIVE", "false")
+    assert rows_of(query_reports.just_missed(posts, forms).select("msg_id")) == [(50,)]
+
+
+def test_top_by_count_keeps_the_ties_at_its_cut_off(eight_tasks):
+    counts = eight_tasks.range(2000).selectExpr("id", "id % 10 AS n")
+    best = ordering.top_by_count(counts, "n", ["id"], 1500)
+    wanted = sorted(range(2000), key=lambda n: (-(n % 10), n))[:1500]
+    assert rows_of(best.drop("n")) == in_order(zip(wanted, range(1, 1501)))
+
+
 def test_pairs_are_counted_before_the_shuffle(spark, odd_dir, capsys):
     plan = plan_of(corpus_mining.bigram_counts(spark, odd_dir), capsys)
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_count" in plan
 
 
-def test_inboxes_are_cut_before_the_shuffle(spark, odd_dir, capsys):
-    assert re.search(
-        r"WindowGroupLimit.*Partial", plan_of(alerting.fetch_inboxes(spark, odd_dir), capsys)
-    )
+def test_inboxes_are_cut_before_the_shuffle_and_without_texts(spark, odd_dir, capsys, monkeypatch):
+    stored = []
+    monkeypatch.setattr(alerting, "measure", lambda rows: stored.append(rows) or measure(rows))
+    alerting.fetch_inboxes(spark, odd_dir)
+    (plan,) = (plan_of(pages, capsys) for pages in stored)
+    assert re.search(r"WindowGroupLimit.*Partial", plan) and "text#" not in plan
 
 
 def test_intermediate_results_go_to_the_shared_folder_once(spark):

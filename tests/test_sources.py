@@ -18,8 +18,9 @@ from wordweir.plans import intake
 from wordweir.sources import topics
 from wordweir.sources.collection import Collection
 from wordweir.sources.lines import read_lines
+from wordweir.sources.loading import FileLoader
 from wordweir.sources.stored import BatchTable, MergedTable, ReplacedTable, TimedTable
-from wordweir.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA, Tables
+from wordweir.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA, SCHEMAS, Tables
 from wordweir.sources.user_store import UserStore
 
 
@@ -65,6 +66,40 @@ def test_a_retried_load_adds_nothing_and_the_next_continues(spark, odd_dir, tmp_
         assert all(place.msg_offset == no for no, place in enumerate(partition))
 
 
+def test_files_are_published_in_rounds_and_then_once_more(spark, odd_dir):
+    records = sorted(intake.publish_files_again(spark, odd_dir).collect(), key=lambda r: r.msg_id)
+    assert sorted((*record[:4], record.payload) for record in records) == [
+        (load_no, line_id, file_name, (line_no - 1) // 100, f"{text}\n")
+        for load_no in (1, 2)
+        for line_id, file_name, line_no, text in made_up.tables()["feed_lines"]
+    ]
+    for _, partition in groupby(records, key=lambda record: record.partition_no):
+        offsets, loads = zip(*((record.msg_offset, record.load_no) for record in partition))
+        assert list(offsets) == list(range(len(offsets))) and list(loads) == sorted(loads)
+
+
+@pytest.mark.parametrize("reaches_topic", [False, True])
+def test_a_load_that_is_cut_short_loses_and_doubles_nothing(spark, tmp_path, reaches_topic):
+    class FailingTopic(topics.FolderTopic):
+        def publish(self, lines, load_id):
+            if reaches_topic:
+                super().publish(lines, load_id)
+            raise OSError("cut short")
+
+    lines = frame(spark, LINE_SCHEMA, [(0, "a", 1, "tea"), (1, "b", 1, "toast")])
+    with pytest.raises(OSError, match="cut short"):
+        FileLoader(FailingTopic(spark, f"{tmp_path}/t"), f"{tmp_path}/l").publish(lines.limit(1))
+    topic = topics.FolderTopic(spark, f"{tmp_path}/t")
+    FileLoader(topic, f"{tmp_path}/l").publish(lines)
+    assert rows_of(topic.read().select("payload")) == [("tea\n",), ("toast\n",)]
+
+
+def test_lines_go_to_kafka_keyed_by_their_chunk(spark):
+    lines = frame(spark, LINE_SCHEMA, [(no, "f", no + 1, str(no)) for no in range(3)])
+    records = topics.to_kafka(with_columns(lines, payload="line_text"), chunk_size=2)
+    assert rows_of(records) == [("f:0", "0"), ("f:0", "1"), ("f:1", "2")]
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -138,6 +173,15 @@ def test_collection_keeps_earlier_documents_and_extends_its_index(spark, tmp_pat
     assert rows_of(entries) == [("tea", 0, 2, [0, 2], 3), ("tea", 7, 1, [1], 2)]
 
 
+def test_line_tables_with_equal_ids_stay_separate_documents(spark, tmp_path):
+    collection = Collection(spark, str(tmp_path / "collection"))
+    for text in ("green tea", "black coffee"):
+        made_up.write(tmp_path / f"{text[0]}.parquet", "text_lines", [(0, "f", 1, text)])
+        collection.load(str(tmp_path / f"{text[0]}.parquet"))
+    hits = collection.search(frame(spark, SCHEMAS["search_requests"], [(1, "tea coffee")]))
+    assert rows_of(hits.select("line_id")) == [(0,), (1,)]
+
+
 def test_a_batch_of_many_search_tokens_gets_the_same_hits(spark, odd_dir, tmp_path):
     tables, collection = Tables(spark, odd_dir), Collection(spark, str(tmp_path))
     collection.append(tables.read("text_lines"))
@@ -158,8 +202,12 @@ def test_user_store_publishes_submissions_and_clears_only_once(spark, odd_dir, t
         published.selectExpr("query_id", "array_join(terms, ' ') AS query_text"), lookup
     )
 
-    for batch_id in (1, 2):
+    for batch_id in (1, 1, 2):
         report = store.clear(subscriptions.clears(actions), batch_id)
+        for name in ("alerts", "history", "subscriptions"):
+            current = getattr(store, name).read()
+            plain = spark.read.parquet(f"{store.path}/{name}").select(current.columns)
+            assert rows_of(plain) == rows_of(current)
         active = subscriptions.active_subscriptions(store.subscriptions.read())
         for stored, job in (
             (store.alerts.read(), "stream_deliver_alerts"),

@@ -1,6 +1,8 @@
 """The services give the same result however their input is cut, ordered and interrupted."""
 
+import os
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -10,9 +12,10 @@ from tests import made_up
 from tests.comparison import assert_same_rows, expected
 from wordweir.functions.stop_words import ANALYZER_STOP_WORDS, MINING_STOP_WORDS
 from wordweir.operators.subscriptions import with_subscriber_counts
+from wordweir.sources.lines import stream_lines
 from wordweir.sources.tables import SCHEMAS, Tables, stream_parquet
 from wordweir.sources.topics import FolderTopic
-from wordweir.streaming import counters, delivery, feeds, registry, replay, search
+from wordweir.streaming import counters, delivery, feeds, meters, registry, replay, search
 
 TOPICS = ["query_messages", "document_messages"]
 TOPICS_AND_ACTIONS = [*TOPICS, "user_actions"]
@@ -63,9 +66,14 @@ SERVICES = {
         lambda service: service.report(),
     ),
     "stream_record_throughput": (
-        counters.ThroughputRecorder,
+        meters.ThroughputRecorder,
         ["worker_log"],
-        lambda service: service.write_readings(),
+        lambda service: service.readings.read(),
+    ),
+    "stream_meter_search": (
+        lambda spark, output: meters.MeteredSearch(spark, output, ANALYZER_STOP_WORDS),
+        TOPICS,
+        lambda service: service.readings.read(),
     ),
     "dump_topic": (feeds.TopicDump, ["document_messages"], lambda service: service.records.read()),
     "harvest_feed": (
@@ -96,7 +104,7 @@ def crash_after_writing(service):
 
 @pytest.fixture(scope="module")
 def interrupted(run_ahead, spark, tmp_path_factory):
-    """Runs a service over shuffled input in three deliveries, with restarts and one crash."""
+    """Runs a service over shuffled input in three deliveries, with restarts and crashes."""
 
     def run(job):
         make, tables, _ = SERVICES[job]
@@ -109,7 +117,8 @@ def interrupted(run_ahead, spark, tmp_path_factory):
                 part = folder / table / f"{delivery_no}.parquet"
                 made_up.write(part, table, rows[delivery_no::N_DELIVERIES])
             sources = [stream_parquet(spark, str(folder / t), SCHEMAS[t]) for t in tables]
-            if delivery_no == 0:
+            # The second batch also compacts its tables and removes alerts.
+            if delivery_no < 2:
                 with pytest.raises(StreamingQueryException, match="lost before"):
                     crash_after_writing(make(spark, output)).run(*sources, checkpoint=checkpoint)
             service = make(spark, output).run(*sources, checkpoint=checkpoint)
@@ -180,6 +189,40 @@ def test_a_running_service_takes_each_source_whenever_it_comes(spark, odd_dir, t
     assert_gives("stream_subscriber_feed", service.feed.read(), odd_dir)
 
 
+@pytest.mark.parametrize("job", ["stream_record_throughput", "stream_meter_search"])
+def test_readings_are_right_after_every_batch(spark, tmp_path, job):
+    make, tables, read = SERVICES[job]
+    service, so_far = make(spark, str(tmp_path / "output")), tmp_path / "input"
+    made_up.write(so_far / "stop_words.parquet", "stop_words", made_up.tables()["stop_words"])
+    # The first rows leave out a worker and the earliest and latest windows.
+    for batch_id, part in enumerate([slice(1), slice(1, 40), slice(40, None)]):
+        batch = []
+        for table in tables:
+            path = so_far / f"{table}.parquet" / f"{batch_id}.parquet"
+            made_up.write(path, table, made_up.tables()[table], part)
+            batch.append(spark.read.schema(SCHEMAS[table]).parquet(str(path)))
+        service.process(batch_id, *batch)
+        assert_gives(job, read(service), str(so_far))
+
+
+def test_a_file_that_is_a_year_old_is_still_read(spark, tmp_path):
+    records = made_up.tables()["document_messages"]
+    (tmp_path / "feed").mkdir()
+    for no in range(2):
+        files = [tmp_path / "topic" / f"{no}.parquet", tmp_path / "feed" / f"{no}.jsonl"]
+        made_up.write(files[0], "document_messages", records, slice(no, no + 1))
+        files[1].write_text('{"text": "tea", "lang": "en"}')
+        for file in files:
+            os.utime(file, (0, time.time() - no * 365 * 86_400))
+        dump = feeds.TopicDump(spark, f"{tmp_path}/dump").run(
+            FolderTopic(spark, f"{tmp_path}/topic").stream(), checkpoint=f"{tmp_path}/dumping"
+        )
+        harvest = feeds.FeedHarvester(spark, f"{tmp_path}/harvest").run(
+            stream_lines(spark, f"{tmp_path}/feed"), checkpoint=f"{tmp_path}/harvesting"
+        )
+    assert dump.records.read().count() == harvest.files.read().count() == 2
+
+
 def test_harvest_needs_a_destination(spark):
     with pytest.raises(ValueError, match="destination"):
         feeds.FeedHarvester(spark)

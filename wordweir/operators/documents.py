@@ -8,10 +8,11 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
-from wordweir.frames import summarize, with_columns, with_computed
+from wordweir.frames import spread, summarize, with_columns, with_computed
 from wordweir.functions import payloads
 from wordweir.functions.sql import Sql, is_in, quote
 from wordweir.functions.text import token_set, tokenize, without
+from wordweir.scaling.joins import lookup_join, measure
 
 
 def read_text(rows: DataFrame, payload: str) -> DataFrame:
@@ -34,9 +35,18 @@ def read_documents(messages: DataFrame) -> DataFrame:
 def parse_documents(messages: DataFrame, *columns: str) -> DataFrame:
     """One row per valid document, redeliveries counted once: ``msg_id``, ``text`` and ``columns``.
 
-    ``columns`` may name ``doc_id`` and any column of the record. Only these are shuffled.
+    ``columns`` may name ``doc_id`` and any column of the record. A shuffle of ids finds the records
+    that came more than once. If their ids can be broadcast, only those records are compared.
     """
-    return having_text(read_documents(messages)).select("msg_id", "text", *columns).distinct()
+    deliveries = summarize(messages, ["msg_id"], n="count(*)")
+    repeated = measure(deliveries.where("n > 1").select("msg_id"))
+    records = messages.select([x for x in messages.columns if x in ("msg_id", "payload", *columns)])
+    if repeated.is_small:
+        once, again = (lookup_join(records, repeated, ["msg_id"], how) for how in ("anti", "semi"))
+        records = once.union(again.distinct())
+    parsed = having_text(read_documents(spread(records, scan=messages)))
+    documents = parsed.select("msg_id", "text", *columns)
+    return documents if repeated.is_small else documents.distinct()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

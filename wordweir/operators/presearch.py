@@ -17,6 +17,9 @@ from wordweir.operators.queries import clauses_of
 from wordweir.scaling.joins import Measured, lookup_join, measure, salted_join
 from wordweir.session import concurrently, materialize
 
+# The trigger of a query that no known token can rule out. Every document has it.
+ANY_TOKEN = "''"
+
 _SIGNATURE_HASHES = range(3)
 
 
@@ -104,12 +107,12 @@ def candidates(documents: DataFrame, probes: Measured, key: str) -> DataFrame:
 def complete_pairs(ids: DataFrame, documents: DataFrame, forms: Measured, key: str) -> DataFrame:
     """Join pairs of a document's key and a ``form_id`` with the columns of both.
 
-    Both joins are on unique keys, so adaptive execution can split the pairs of a hot form.
+    A broad form holds many of the pairs, so forms are joined by broadcast or with salt.
     """
     stored = documents.hint("merge")
     if forms.is_small:
         return ids.join(stored, key).join(forms.join_side(), "form_id")
-    return ids.join(forms.rows, "form_id").join(stored, key)
+    return lookup_join(ids, forms, ["form_id"], costly=True).join(stored, key)
 
 
 def triggers_of_form(form: Sql) -> Sql:
@@ -128,13 +131,18 @@ def triggers_of_terms(terms: Sql, min_match: Sql) -> Sql:
     return f"array_distinct(slice({longest_first}, 1, {may_miss} + 1))"
 
 
+def trigger_postings(documents: DataFrame, *columns: str) -> DataFrame:
+    """``postings``, and one more under ``ANY_TOKEN`` for each document that has a text."""
+    return postings(with_columns(documents, tokens=f"array_append(tokens, {ANY_TOKEN})"), *columns)
+
+
 def triggered(queries: DataFrame, documents: DataFrame) -> DataFrame:
     """Discard, within their scan, the queries of whose ``triggers`` no document holds any.
 
     This pays for a few documents against many queries. If the documents' vocabulary is too large
     to broadcast, all queries stay.
     """
-    known = measure(postings(documents).distinct())
+    known = measure(trigger_postings(documents).distinct())
     if not known.is_small:
         return queries
     by_trigger = with_columns(queries, token="explode(triggers)")

@@ -6,8 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from wordweir.frames import summarize, where_computed, with_columns
-from wordweir.functions.clock import MILLISECOND, elapsed, shifted
-from wordweir.functions.sql import Sql, fingerprint
+from wordweir.functions.clock import MILLISECOND, elapsed, shifted, slot_no
+from wordweir.functions.sql import Sql, fingerprint, let
 from wordweir.operators.matching import IS_LIVE, FormIndex, all_hit
 from wordweir.operators.presearch import candidates, with_anchor_clauses
 from wordweir.operators.queries import compile_forms, form_of
@@ -92,7 +92,24 @@ def silent_queries(
     )
 
 
-def just_missed(matches: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
-    """The matches whose document came before the query but was still retained, with ``age_ms``."""
-    missed = matches.where(f"NOT {IS_LIVE} AND {shifted('arrived_at', retention)} > registered_at")
+def just_missed(
+    documents: DataFrame, forms: DataFrame, retention: timedelta = RETENTION
+) -> DataFrame:
+    """The matches whose document came before the query but was still retained, with ``age_ms``.
+
+    Time is cut into slots as long as the retention, and the slot becomes part of every token. A
+    query is filed under its own slot and the one before, so it never meets older documents.
+    """
+
+    def in_slot(tokens: Sql, slot: Sql) -> Sql:
+        return let(f"transform({tokens}, token -> token || suffix)", suffix=f"' ' || {slot}")
+
+    own_slot = slot_no("registered_at", retention)
+    filed = with_columns(forms, slot=f"explode(array({own_slot} - 1, {own_slot}))")
+    index = FormIndex(
+        with_columns(filed, form=f"transform(form, clause -> {in_slot('clause', 'slot')})"),
+        with_columns(documents, tokens=in_slot("tokens", slot_no("arrived_at", retention))),
+    )
+    is_retained = f"{shifted('arrived_at', retention)} > registered_at"
+    missed = index.matches(["arrived_at"]).where(f"NOT {IS_LIVE} AND {is_retained}").drop("slot")
     return with_columns(missed, age_ms=elapsed("arrived_at", "registered_at", MILLISECOND))

@@ -6,11 +6,11 @@ Lines have ``line_id`` and ``text``. Stop words count like any other token here.
 from pyspark.sql import DataFrame
 
 from wordweir.frames import summarize, with_columns, with_computed
-from wordweir.functions.sql import Sql, drop_first, fingerprint, is_in, let
+from wordweir.functions.sql import Sql, drop_first, fingerprint, let
 from wordweir.functions.text import token_positions, tokenize
 from wordweir.operators.documents import postings
 from wordweir.operators.presearch import candidates, with_frequencies
-from wordweir.scaling.joins import Measured, lookup_join, measure
+from wordweir.scaling.joins import Measured, having_key, lookup_join, measure
 from wordweir.scaling.ordering import top_per_group
 from wordweir.session import concurrently, materialize, observing
 
@@ -18,8 +18,6 @@ DEFAULT_HITS = 10
 
 # Parts take space in the square of a search's length, so a longer search stays one part.
 _MAX_SPLIT_TOKENS = 16
-# Up to this many search tokens become a filter on the scan of the index; more become a join.
-_MAX_PUSHED_TOKENS = 1_000
 
 _BEST_FIRST = ["round(score, 6) DESC", "line_id"]
 _TALLY_WITH_TERM = let(
@@ -79,11 +77,7 @@ def search_index(
     """``search`` over the ``inverted_index`` of ``n_lines`` lines, using only the asked tokens."""
     searches = measure(_bags(requests, "request_id", "search_text"))
     asked = searches.derive(postings(searches.rows).distinct())
-    tokens = [row.token for row in asked.rows.take(_MAX_PUSHED_TOKENS + 1)]
-    if len(tokens) <= _MAX_PUSHED_TOKENS:
-        entries = index.where(is_in("token", tokens))
-    else:
-        entries = lookup_join(index, asked, ["token"], "semi")
+    entries = having_key(index, asked, "token")
     per_line = summarize(entries, ["line_id", "line_length"], held="collect_list((token, tf))")
     collection = per_line.selectExpr(
         "line_id", "held.token AS tokens", "held.tf AS counts", "line_length AS n_tokens"

@@ -23,17 +23,24 @@ def as_payload(line: Sql) -> Sql:
     return rf"concat({line}, '\n')"
 
 
-def assign_offsets(lines: DataFrame, n_partitions: int, chunk_size: int) -> DataFrame:
+def with_chunk_no(lines: DataFrame, chunk_size: int) -> DataFrame:
+    """Number each file's chunks of lines from 0."""
+    return with_columns(lines, chunk_no=floor_div("line_no - 1", chunk_size))
+
+
+def assign_offsets(
+    lines: DataFrame, n_partitions: int, chunk_size: int, first_partition: int = 0
+) -> DataFrame:
     """Add ``chunk_no``, ``partition_no`` and ``msg_offset`` to numbered lines of files.
 
     The chunks go to the partitions in turn. Offsets count from 0 without gaps and keep the order
     of each file's lines; they come from a running total over chunks, not over lines.
     """
     chunk = ["file_name", "chunk_no"]
-    chunked = with_columns(lines, chunk_no=floor_div("line_no - 1", chunk_size))
+    chunked = with_chunk_no(lines, chunk_size)
     sizes = number_rows(summarize(chunked, chunk, n_lines="count(*)"), chunk, "turn")
     placed = over_preceding(
-        with_columns(sizes, partition_no=f"int((turn - 1) % {n_partitions})"),
+        with_columns(sizes, partition_no=f"int((turn - 1 + {first_partition}) % {n_partitions})"),
         ["partition_no"],
         ["turn"],
         first_offset=("sum", "n_lines"),

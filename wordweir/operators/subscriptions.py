@@ -43,9 +43,12 @@ def clears(actions: DataFrame) -> DataFrame:
     return requests.select("action_id", "user_id", "acted_at").distinct()
 
 
-def subscription_events(actions: DataFrame) -> DataFrame:
-    """The actions that change subscriptions, in ``EVENT_SCHEMA``."""
-    accepted = submissions(actions).where("accepted")
+def subscription_events(actions: DataFrame, submitted: DataFrame | None = None) -> DataFrame:
+    """The actions that change subscriptions, in ``EVENT_SCHEMA``.
+
+    A caller who has their ``submissions`` already can pass them as ``submitted``.
+    """
+    accepted = (submissions(actions) if submitted is None else submitted).where("accepted")
     subscribes = accepted.select("action_id", "user_id", "acted_at", "query_id")
     return subscribes.unionByName(clears(actions), allowMissingColumns=True)
 

@@ -38,32 +38,32 @@ def routed_entries(log: DataFrame, *columns: str) -> DataFrame:
     return log.selectExpr("entry_id", f"{route('source_name')} AS route", *columns).distinct()
 
 
-def count_handled(entries: DataFrame) -> DataFrame:
-    """``n_handled`` per engine, worker and ``window_start`` for the windows that have entries."""
-    window_start = f"{clock.slot_start('handled_at', READING_INTERVAL)} AS window_start"
-    return summarize(entries, ["engine", "worker_id", window_start], n_handled="count(*)")
+def window_of(moment: Sql) -> Sql:
+    """The number of the reading that covers ``moment``."""
+    return clock.slot_no(moment, READING_INTERVAL)
 
 
-def readings(counts: DataFrame) -> DataFrame:
-    """Complete ``count_handled`` by each worker's idle windows and add ``sample_text``.
+def windows_between(stretches: DataFrame) -> DataFrame:
+    """Replace ``first`` and ``last`` by a row for each ``window_no`` from one to the other.
 
     The windows are generated day by day, so a long-lived worker is spread over many tasks.
     """
-    worker = ["engine", "worker_id"]
-    slot = clock.slot_no("window_start", READING_INTERVAL)
+    others = stretches.drop("first", "last").columns
     day_end = f"least(day_start + {_READINGS_PER_DAY - 1}, last)"
-    all_windows = (
-        summarize(counts, worker, first=f"min({slot})", last=f"max({slot})")
+    return (
+        stretches.where("first <= last")
         .selectExpr("*", f"explode(sequence(first, last, {_READINGS_PER_DAY})) AS day_start")
-        .repartition(*worker, "day_start")
-        .selectExpr(*worker, f"explode(sequence(day_start, {day_end})) AS slot")
-        .selectExpr(*worker, clock.start_of_slot_no("slot", READING_INTERVAL), "0")
+        .repartition(*others, "day_start")
+        .selectExpr(*others, f"explode(sequence(day_start, {day_end})) AS window_no")
     )
-    window = [*worker, "window_start"]
-    both = counts.select(*window, "n_handled").union(all_windows)
-    read_at = clock.utc_text(clock.shifted("window_start", READING_INTERVAL))
+
+
+def as_readings(counts: DataFrame) -> DataFrame:
+    """Add ``window_start`` and ``sample_text`` to a worker's ``n_handled`` in a ``window_no``."""
+    read_at = clock.utc_text(clock.start_of_slot_no("window_no + 1", READING_INTERVAL))
     return with_columns(
-        summarize(both, window, n_handled="sum(n_handled)"),
+        counts,
+        window_start=clock.start_of_slot_no("window_no", READING_INTERVAL),
         sample_text=f"format_string('{_READING_FORMAT}', {read_at}, worker_id, n_handled)",
     )
 

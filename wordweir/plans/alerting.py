@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wordweir.operators import alerts, subscriptions
 from wordweir.operators.matching import IS_LIVE, FormIndex, match_all_terms
 from wordweir.plans.inputs import Inputs
-from wordweir.session import concurrently, materialize
+from wordweir.scaling.joins import lookup_join, measure
+from wordweir.session import concurrently, materialize, write_and_read
 from wordweir.sources.topics import FolderTopic
 from wordweir.sources.user_store import UserStore
 from wordweir.streaming import delivery
@@ -64,8 +65,25 @@ def highlight_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's inbox page: their newest highlighted alerts since the last clear."""
     inputs = Inputs(spark, data_dir)
-    pages = alerts.current_inboxes(*_followed_matches(inputs, _periods, "text"))
-    return alerts.highlight(pages, _query_texts(inputs)).select(
+    actions = inputs.read("user_actions")
+
+    def follow() -> tuple[DataFrame, DataFrame]:
+        submitted = materialize(_submissions(inputs).drop("payload"))
+        events = subscriptions.subscription_events(actions, submitted)
+        return submitted, materialize(subscriptions.subscription_periods(events))
+
+    (submitted, periods), registry, documents = concurrently(
+        spark,
+        follow,
+        lambda: materialize(inputs.registry("registered_at")),
+        # As Parquet, so that matching and ranking never read the texts.
+        lambda: write_and_read(inputs.tokenized("arrived_at", "text")),
+    )
+    periods = periods.where("ended_at IS NULL")
+    matches = _live_matches(inputs, documents, registry, periods, ["arrived_at"])
+    pages = measure(alerts.current_inboxes(matches, periods))
+    with_texts = lookup_join(documents.select("msg_id", "text"), pages, ["msg_id"])
+    return alerts.highlight(with_texts, subscriptions.query_lookup(submitted)).select(
         "user_id", "inbox_pos", "query_id", "msg_id", "alerted_at", "html"
     )
 
@@ -171,6 +189,11 @@ def _followed_matches(
         lambda: materialize(inputs.registry("registered_at")),
         lambda: materialize(inputs.tokenized(*keep)),
     )
+    return _live_matches(inputs, documents, registry, following, keep), following
+
+
+def _live_matches(
+    inputs: Inputs, documents: DataFrame, registry: DataFrame, following: DataFrame, keep: list[str]
+) -> DataFrame:
     followed = registry.join(following.select("query_id").distinct(), "query_id", "semi")
-    matches = match_all_terms(documents, followed, inputs.analyzer_stop_words, keep)
-    return matches.where(IS_LIVE), following
+    return match_all_terms(documents, followed, inputs.analyzer_stop_words, keep).where(IS_LIVE)

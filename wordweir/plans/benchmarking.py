@@ -7,7 +7,7 @@ from wordweir.plans.inputs import Inputs
 from wordweir.session import materialize
 from wordweir.sources.stored import BatchTable
 from wordweir.sources.tables import SCHEMAS
-from wordweir.streaming.counters import ThroughputRecorder
+from wordweir.streaming.meters import MeteredSearch, ThroughputRecorder
 
 
 def route_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,15 @@ def stream_record_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the worker log and return each worker's reading for every ten seconds."""
     inputs = Inputs(spark, data_dir)
     recorder = ThroughputRecorder(spark, inputs.output)
-    return recorder.run(inputs.stream("worker_log"), checkpoint=inputs.checkpoint).write_readings()
+    return recorder.run(inputs.stream("worker_log"), checkpoint=inputs.checkpoint).readings.read()
+
+
+def stream_meter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main service batch by batch and return the readings that it kept on the way."""
+    inputs = Inputs(spark, data_dir)
+    search = MeteredSearch(spark, inputs.output, inputs.analyzer_stop_words)
+    topics = inputs.paced("query_messages"), inputs.paced("document_messages")
+    return search.run(*topics, checkpoint=inputs.checkpoint).readings.read()
 
 
 def worker_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ from wordweir.operators import documents, mining, queries
 from wordweir.operators.matching import match_all_terms
 from wordweir.session import new_workspace
 from wordweir.sources.files import Location
-from wordweir.sources.tables import Tables
+from wordweir.sources.tables import Tables, rows_per_batch
+from wordweir.streaming.replay import paced_stream
 
 WORKSPACE = "spark.wordweir.workspace"
 
+_FEWEST_BATCHES = 3
+
 _log = logging.getLogger(__name__)
 
 
@@ -43,9 +46,17 @@ class Inputs(Tables):
         """The query topic and the document topic as streams."""
         return self.stream("query_messages"), self.stream("document_messages")
 
+    def batch_size(self, name: str) -> int:
+        """A size that cuts a table into several batches, none too large for the cluster."""
+        return min(self.read(name).count() // _FEWEST_BATCHES + 1, rows_per_batch(self.spark))
+
+    def paced(self, name: str) -> DataFrame:
+        """A table as a stream of several batches, even if it is a single file."""
+        return paced_stream(self.read(name), f"{self.workspace}/{name}", self.batch_size(name))
+
     def documents(self, *columns: str) -> DataFrame:
         """The valid documents of the topic: ``msg_id``, ``text`` and ``columns``."""
-        return documents.parse_documents(self.read_texts("document_messages"), *columns)
+        return documents.parse_documents(self.read("document_messages"), *columns)
 
     def tokenized(self, *columns: str) -> DataFrame:
         """The documents ready for term matching: ``msg_id``, ``tokens`` and ``columns``."""

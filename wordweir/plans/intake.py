@@ -7,6 +7,7 @@ from wordweir.functions import word_break
 from wordweir.operators import documents, estimates, records
 from wordweir.plans.inputs import Inputs
 from wordweir.sources import file_jobs
+from wordweir.sources.loading import FileLoader
 from wordweir.sources.topics import FolderTopic
 from wordweir.streaming.counters import CopyCounter
 from wordweir.streaming.feeds import FeedHarvester, TopicDump
@@ -44,6 +45,18 @@ def publish_file_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_files_again(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the captures while their folder grows, send them all again, and retry that."""
+    inputs = Inputs(spark, data_dir)
+    topic = FolderTopic(spark, f"{inputs.output}/documents")
+    loader, lines = FileLoader(topic, f"{inputs.output}/ledger"), inputs.read("feed_lines")
+    first_file = lines.where(lines.file_name == lines.selectExpr("min(file_name)").first()[0])
+    for load_no, present in ((1, first_file), (1, lines), (2, lines), (2, lines)):
+        loader.publish(present, load_no)
+    origin = ["load_no", "line_id", "file_name", "chunk_no"]
+    return topic.read().select(*origin, "msg_id", "partition_no", "msg_offset", "payload")
+
+
 def dump_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the document topic from its earliest record and export each as readable text."""
     inputs = Inputs(spark, data_dir)
@@ -84,13 +97,20 @@ def analyze_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_full_word_break(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``analyze_documents``, by the Unicode word-boundary rules and with each token's type."""
-    inputs = Inputs(spark, data_dir)
-    tokens = documents.analyze(
-        inputs.documents(), inputs.analyzer_stop_words, word_break.break_words
-    )
-    return with_columns(tokens, token_type=word_break.token_type("token"))
+    return _typed_tokens(Inputs(spark, data_dir), "document_messages")
+
+
+def analyze_multilingual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``analyze_full_word_break`` for the topic whose posts are in many scripts."""
+    return _typed_tokens(Inputs(spark, data_dir), "multilingual_messages")
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct tokens of each hour and of all hours so far, to size the index."""
     return estimates.vocabulary_growth(Inputs(spark, data_dir).documents("arrived_at"))
+
+
+def _typed_tokens(inputs: Inputs, topic: str) -> DataFrame:
+    parsed = documents.parse_documents(inputs.read(topic))
+    tokens = documents.analyze(parsed, inputs.analyzer_stop_words, word_break.break_words)
+    return with_columns(tokens, token_type=word_break.token_type("token"))

@@ -55,7 +55,7 @@ def approx_query_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_query_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each query's matches from a tenth of the documents, to spot floods cheaply."""
     inputs = Inputs(spark, data_dir)
-    drawn = documents.sample_by_key(inputs.read_texts("document_messages"), "msg_id", SAMPLE_ONE_IN)
+    drawn = documents.sample_by_key(inputs.read("document_messages"), "msg_id", SAMPLE_ONE_IN)
     sample = documents.tokenized(documents.parse_documents(drawn), "msg_id")
     counts = query_reports.count_hits(sample, inputs.registry(), inputs.analyzer_stop_words)
     return counts.selectExpr("query_id", f"n_documents * {SAMPLE_ONE_IN} AS n_estimate")

@@ -1,7 +1,5 @@
 """Reverse search for term queries and standing phrases, in batch and on the streams."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.frames import summarize
@@ -11,8 +9,6 @@ from wordweir.sources import file_jobs
 from wordweir.streaming import replay
 from wordweir.streaming.search import AllTermsSearch, MinTermsSearch
 
-REPLAY_BATCHES = 3
-
 
 def match_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match all documents against all queries, every term required.
@@ -55,8 +51,9 @@ def match_hit_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_new_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each query the matches it just missed, from the hour before its registration."""
-    missed = query_reports.just_missed(Inputs(spark, data_dir).matches())
-    return missed.select("query_id", "msg_id", "age_ms")
+    inputs = Inputs(spark, data_dir)
+    documents, forms = inputs.tokenized("arrived_at"), inputs.forms("registered_at")
+    return query_reports.just_missed(documents, forms).select("query_id", "msg_id", "age_ms")
 
 
 def stream_search_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +75,7 @@ def stream_search_min_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_file_through_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all queries, feed the captures through the matcher in batches and count the hits."""
     inputs = Inputs(spark, data_dir)
-    lines = inputs.read("feed_lines")
-    batch_size = max(1, math.ceil(lines.count() / REPLAY_BATCHES))
+    lines, batch_size = inputs.read("feed_lines"), inputs.batch_size("feed_lines")
     matches = replay.replay_through_search(
         lines, inputs.registry(), inputs.analyzer_stop_words, inputs.workspace, batch_size
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordweir.frames import summarize
-from wordweir.functions.sql import Sql
+from wordweir.functions.sql import Sql, is_in
 from wordweir.session import materialize, observing
 
 BROADCAST_BYTES = "spark.wordweir.maxBroadcastBytes"
@@ -19,6 +19,8 @@ _DEFAULTS = {BROADCAST_BYTES: 64 << 20, ROWS_PER_SALT: 20_000}
 _MAX_SPLIT_KEYS = 10_000
 # Key sizes are estimated from about this many rows per slice. They steer the plan, not the result.
 _COUNTED_PER_SLICE = 200
+# Up to this many text keys become a filter on a scan; more become a join.
+_MAX_PUSHED_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,14 @@ def lookup_join(
     return salted_join(materialize(rows) if costly else rows, table.rows, on, how)
 
 
+def having_key(scan: DataFrame, wanted: Measured, key: str) -> DataFrame:
+    """The rows whose ``key`` is one of the ``wanted``; a few keys let the scan skip the rest."""
+    keys = [row[0] for row in wanted.rows.select(key).take(_MAX_PUSHED_KEYS + 1)]
+    if len(keys) <= _MAX_PUSHED_KEYS:
+        return scan.where(is_in(key, keys))
+    return lookup_join(scan, wanted, [key], "semi")
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of all rows in which no task gets a whole hot key.
 

@@ -60,8 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     if rows not in _materialized:
         shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
-        _materialized.add(rows)
+        rows = already_stored(rows.checkpoint())
+    return rows
+
+
+def already_stored(rows: DataFrame) -> DataFrame:
+    """Mark a scan of files that won't change, so that ``materialize`` doesn't copy it."""
+    _materialized.add(rows)
     return rows
 
 
@@ -73,7 +78,7 @@ def write_and_read(rows: DataFrame) -> DataFrame:
     """
     path = new_workspace(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return already_stored(rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def observing(

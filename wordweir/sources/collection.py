@@ -1,5 +1,7 @@
 """The stored collection of text lines that ad-hoc searches run over, and its index."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.frames import with_columns
@@ -9,6 +11,8 @@ from wordweir.sources.lines import read_lines
 from wordweir.sources.stored import BatchTable
 from wordweir.sources.tables import LINE_SCHEMA
 
+_log = logging.getLogger(__name__)
+
 
 class PositionalIndex(BatchTable):
     """The stored ``inverted_index``, which a filter on ``token`` can read without scanning it.
@@ -36,7 +40,14 @@ class Collection:
         self._index = PositionalIndex(spark, f"{path}/index")
 
     def append(self, lines: DataFrame) -> None:
-        """Store every line, without its outer white space, as a document."""
+        """Store every line, without its outer white space, as a document.
+
+        If the collection holds any of their ids, all of them are moved past its highest.
+        """
+        if self._documents.latest() and not lines.join(self.read(), "line_id", "semi").isEmpty():
+            shift = self._next_id() - lines.selectExpr("min(line_id)").first()[0]
+            _log.warning("the collection holds some of these ids; adding %d to all of them", shift)
+            lines = with_columns(lines, line_id=f"line_id + {shift}")
         self._documents.append(with_columns(lines, text=strip("line_text")))
 
     def load(self, path: str) -> int:
@@ -56,7 +67,7 @@ class Collection:
 
     def index(self) -> DataFrame:
         """The positional index, after adding the appends that it doesn't cover yet."""
-        for batch in self._documents.batches()[len(self._index.batches()) :]:
+        for batch in self._documents.batches()[self._index.next_batch_id() :]:
             self._index.add(self._documents.read_batches([batch]), batch.batch_id)
         return self._index.read()
 

@@ -22,18 +22,26 @@ class Location:
             return False
         return self._system.listFiles(self._path, True).hasNext()
 
-    def children(self, pattern: str) -> list[str]:
-        """The names in this folder that fit a regex; none if the folder doesn't exist."""
-        if not self._system.exists(self._path):
+    def has_child(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._path, name))
+
+    def make_child_folder(self, name: str) -> None:
+        self._system.mkdirs(self._new_path(self._path, name))
+
+    def children(self, pattern: str, within: str = ".") -> list[str]:
+        """The names that fit a regex in this folder or one ``within`` it, which may not exist."""
+        folder = self._new_path(self._path, within)
+        if not self._system.exists(folder):
             return []
-        statuses = self._system.listStatus(self._path)
+        statuses = self._system.listStatus(folder)
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         # Fetched as one string, "{a,b}", because every call into the JVM has a fixed cost.
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return [found[1] for found in re.finditer(rf"/({pattern})[,}}]", listing)]
 
     def rename_child(self, old: str, new: str) -> None:
-        """Give a child of this folder a name that nothing has yet."""
+        """Give a child of this folder a name, which may be a path, that nothing has yet."""
         source, target = self._new_path(self._path, old), self._new_path(self._path, new)
+        self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(source, target):
             raise OSError(f"could not publish {target.toString()}; is another writer running?")

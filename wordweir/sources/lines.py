@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordweir.frames import summarize, with_columns
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import materialize
-from wordweir.sources.tables import LINE_SCHEMA, stream_parquet
+from wordweir.sources.tables import LINE_SCHEMA, file_stream, stream_parquet
 
 _WITH_ORIGIN = (
     "_metadata.file_path AS file_name",
@@ -31,7 +31,7 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """Follow a line table or a folder of text files. Pass each batch through ``number_lines``."""
     if is_table(path):
         return stream_parquet(spark, path, LINE_SCHEMA)
-    return spark.readStream.text(path, recursiveFileLookup=True).selectExpr(*_WITH_ORIGIN)
+    return file_stream(spark).text(path, recursiveFileLookup=True).selectExpr(*_WITH_ORIGIN)
 
 
 def number_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:

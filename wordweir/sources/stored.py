@@ -3,9 +3,13 @@
 A batch is written under a hidden name and then renamed, so readers see all of it or nothing,
 and a batch that exists is never written again. Nothing is ever deleted or overwritten. A table
 has one writer at a time and needs storage with atomic renames, as streaming checkpoints do.
+
+Batches are grouped into spans, so finding the recent ones doesn't list all that were ever written.
 """
 
 import uuid
+from collections.abc import Iterator
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +17,14 @@ from pyspark.sql.types import StructType
 
 from wordweir.frames import Transform
 from wordweir.functions.sql import Sql
-from wordweir.session import observing
+from wordweir.scaling.joins import lookup_join, measure
+from wordweir.session import already_stored, observing
 from wordweir.sources.files import Location
 
 COMPACT_EVERY = "spark.wordweir.compactEvery"
+BATCHES_PER_SPAN = 1000
+# Where replaced batches stay, out of every reader's sight, until their owner removes them.
+SUPERSEDED = "_superseded"
 
 
 class Batch(NamedTuple):
@@ -25,7 +33,8 @@ class Batch(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"batch={self.batch_id:08d}-{self.label}".removesuffix("-")
+        span = self.batch_id // BATCHES_PER_SPAN
+        return f"span={span}/batch={self.batch_id:08d}-{self.label}".removesuffix("-")
 
 
 class BatchTable:
@@ -41,22 +50,35 @@ class BatchTable:
         self._options = options
         self._location = Location(spark, self.path)
 
+    def newest_first(self, before: int | None = None) -> Iterator[Batch]:
+        """The finished batches, or those with a lower id than ``before``, listed as needed."""
+        spans = (int(name.removeprefix("span=")) for name in self._location.children(r"span=\d+"))
+        for span in sorted(spans, reverse=True):
+            names = self._location.children(r"batch=\d+[\w-]*", within=f"span={span}")
+            parts = (name.removeprefix("batch=").partition("-") for name in names)
+            found = sorted((Batch(int(number), label) for number, _, label in parts), reverse=True)
+            yield from (batch for batch in found if before is None or batch.batch_id < before)
+
     def batches(self, before: int | None = None) -> list[Batch]:
-        """The finished batches in order, or only those with a lower id than ``before``."""
-        names = self._location.children(r"batch=\d+[\w-]*")
-        parts = (name.removeprefix("batch=").partition("-") for name in names)
-        found = sorted(Batch(int(number), label) for number, _, label in parts)
-        return [batch for batch in found if before is None or batch.batch_id < before]
+        return sorted(self.newest_first(before))
+
+    def latest(self, before: int | None = None) -> list[Batch]:
+        """The newest batch, if there is one."""
+        return list(islice(self.newest_first(before), 1))
+
+    def next_batch_id(self) -> int:
+        return max((batch.batch_id + 1 for batch in self.latest()), default=0)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, label: str = "") -> Batch:
         """Store a batch, by default the next one, unless it exists already."""
-        existing = {batch.batch_id: batch for batch in self.batches()}
         if batch_id is None:
-            batch_id = max(existing, default=-1) + 1
-        if batch_id in existing:
-            return existing[batch_id]
+            batch_id = self.next_batch_id()
+        previous = next(self.newest_first(batch_id + 1), None)
+        if previous and previous.batch_id == batch_id:
+            return previous
         staging = f"_staging-{uuid.uuid4().hex}"
-        own_label = self._write(rows.selectExpr(*self.schema.names), f"{self.path}/{staging}")
+        rows = rows.selectExpr(*self.schema.names)
+        own_label = self._write(rows, f"{self.path}/{staging}", previous)
         batch = Batch(batch_id, label or own_label)
         self._location.rename_child(staging, batch.folder)
         return batch
@@ -69,6 +91,10 @@ class BatchTable:
         """All rows, or the table as it was when batch ``before`` began."""
         return self.read_batches(self.batches(before))
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one finished batch."""
+        return self.read_batches(self.latest(batch_id + 1))
+
     def read_batches(self, batches: list[Batch]) -> DataFrame:
         if not batches:
             nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
@@ -76,16 +102,25 @@ class BatchTable:
         folders = [f"{self.path}/{batch.folder}" for batch in batches]
         options = {"basePath": self.path} if "partitionBy" in self._options else {}
         rows = self.spark.read.load(folders, self._format, self.schema, **options)
-        return rows.selectExpr(*self.schema.names)
+        return already_stored(rows.selectExpr(*self.schema.names))
 
-    def _write(self, rows: DataFrame, folder: str) -> str:
+    def retire(self, before: int) -> None:
+        """Take the batches below an id out of the table, also for plain readers of its folder."""
+        for batch in self.batches(before):
+            hidden = f"{SUPERSEDED}/{batch.folder}-{uuid.uuid4().hex}"
+            self._location.rename_child(batch.folder, hidden)
+
+    def _write(self, rows: DataFrame, folder: str, previous: Batch | None) -> str:
         """Write the files of a batch; return a label for its folder, if the table has labels."""
         rows.write.save(folder, self._format, **self._options)
         return ""
 
 
 class TimedTable(BatchTable):
-    """A table of events whose folder names tell their latest time, so old batches stay closed."""
+    """A table of events in which looking back opens only the batches that reach far enough.
+
+    A folder's name tells the latest time in its batch, and the latest in any batch up to it.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, time_column: str = "arrived_at"
@@ -94,18 +129,45 @@ class TimedTable(BatchTable):
         self.time_column = time_column
 
     def is_empty(self, batch_id: int) -> bool:
-        """Whether a batch brought no events."""
-        return not any(batch.label for batch in self.batches() if batch.batch_id == batch_id)
+        """Whether a finished batch brought no events."""
+        return _times(self.latest(batch_id + 1)[0])[0] is None
+
+    def has_events(self, before: int) -> bool:
+        return any(_times(batch)[1] is not None for batch in self.latest(before))
 
     def since(self, rows: DataFrame, moment: Sql, before: int) -> DataFrame | None:
         """The events of earlier batches from the first ``moment`` of ``rows`` on; None if none."""
-        batches = [batch for batch in self.batches(before) if batch.label]
-        earliest = rows.selectExpr(f"unix_micros(min({moment}))").first()[0] if batches else None
-        recent = [b for b in batches if earliest is not None and int(b.label) >= earliest]
-        if not recent:
+        if not self.has_events(before):
             return None
+        return self.since_micros(rows.selectExpr(f"unix_micros(min({moment}))").first()[0], before)
+
+    def since_micros(self, earliest: int | None, before: int) -> DataFrame | None:
+        """``since`` a time that is known already, in microseconds."""
+
+        def reaches(time: int | None) -> bool:
+            return None not in (time, earliest) and time >= earliest
+
+        walked = takewhile(lambda batch: reaches(_times(batch)[1]), self.newest_first(before))
+        recent = [batch for batch in walked if reaches(_times(batch)[0])]
         is_recent = f"{self.time_column} >= timestamp_micros({earliest})"
-        return self.read_batches(recent).where(is_recent)
+        return self.read_batches(recent).where(is_recent) if recent else None
+
+    def look_up(self, wanted: DataFrame, key: str, before: int) -> DataFrame | None:
+        """The events of earlier batches that ``wanted`` names by numeric key and time, or None.
+
+        The keys go to the stored events, which are read only within their range of keys and times.
+        """
+        if not self.has_events(before):
+            return None
+        probes = measure(
+            wanted.select(key, self.time_column),
+            earliest=f"unix_micros(min({self.time_column}))",
+            keys=f"concat('{key} BETWEEN ', min({key}), ' AND ', max({key}))",
+        )
+        stored = self.since_micros(probes.facts["earliest"], before)
+        if stored is None:
+            return None
+        return lookup_join(stored.where(probes.facts["keys"]), probes, [key], "semi")
 
     def unseen(self, events: DataFrame, key: str, batch_id: int) -> DataFrame:
         """Each of ``events`` once, unless an earlier batch holds its key.
@@ -113,17 +175,24 @@ class TimedTable(BatchTable):
         A redelivered event has the time of the original, so only that stretch is searched.
         Unlike a watermark, this puts no limit on how late an event may come.
         """
-        earlier = self.since(events, self.time_column, batch_id)
+        seen = self.look_up(events, key, batch_id)
         distinct = events.distinct()
-        return distinct if earlier is None else distinct.join(earlier.select(key), key, "anti")
+        return distinct if seen is None else distinct.join(seen.select(key), key, "anti")
+
+    def _write(self, rows: DataFrame, folder: str, previous: Batch | None) -> str:
+        latest = f"unix_micros(max({self.time_column}))"
+        own = observing(lambda seen: seen.write.parquet(folder), rows, latest=latest)[1]["latest"]
+        known = [time for time in (own, previous and _times(previous)[1]) if time is not None]
+        return f"{'' if own is None else own}_{max(known, default='')}"
 
-    def _write(self, rows: DataFrame, folder: str) -> str:
-        latest = f"coalesce(string(unix_micros(max({self.time_column}))), '')"
-        return observing(lambda seen: seen.write.parquet(folder), rows, latest=latest)[1]["latest"]
+
+def _times(batch: Batch) -> list[int | None]:
+    """The latest time in a batch of a ``TimedTable``, and the latest up to it."""
+    return [int(time) if time else None for time in batch.label.split("_")]
 
 
 class ReplacedTable:
-    """A table that each write replaces: readers get the latest finished edition."""
+    """A table that each write replaces: its folder shows the latest finished edition."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options
@@ -131,14 +200,16 @@ class ReplacedTable:
         self._editions = BatchTable(spark, path, schema, file_format, **options)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        return self._editions.append_and_read(rows)
+        edition = self._editions.append(rows)
+        self._editions.retire(before=edition.batch_id)
+        return self._editions.read_batches([edition])
 
     def read(self) -> DataFrame:
-        return self._editions.read_batches(self._editions.batches()[-1:])
+        return self._editions.read_batches(self._editions.latest())
 
     def folder(self) -> str:
         """Where the files of the current edition are."""
-        return f"{self._editions.path}/{self._editions.batches()[-1].folder}"
+        return f"{self._editions.path}/{self._editions.latest()[0].folder}"
 
 
 class MergedTable:
@@ -157,8 +228,8 @@ class MergedTable:
         merge: Transform = lambda rows: rows,
         **options,
     ):
-        self.changes = BatchTable(spark, f"{path}/changes", schema, **options)
-        self.snapshots = BatchTable(spark, f"{path}/snapshots", schema, **options)
+        self.changes = BatchTable(spark, f"{path}/part=changes", schema, **options)
+        self.snapshots = BatchTable(spark, f"{path}/part=snapshots", schema, **options)
         self._compact_every = int(spark.conf.get(COMPACT_EVERY, "24"))
         self._merge = merge
 
@@ -174,12 +245,18 @@ class MergedTable:
         """Make ``rows`` the whole content as of this batch, which deletes all other rows."""
         self.snapshots.append(rows, batch_id)
 
+    def retire_covered(self) -> None:
+        """Hide all that the latest snapshot replaced. Earlier states can't be read after that."""
+        for snapshot in self.snapshots.latest():
+            self.changes.retire(before=snapshot.batch_id + 1)
+            self.snapshots.retire(before=snapshot.batch_id)
+
     def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
         """The current rows, or the table as it was when batch ``before`` began.
 
         ``narrow`` may discard the rows of some keys before they are shuffled for merging.
         """
-        snapshot = self.snapshots.batches(before)[-1:]
+        snapshot = self.snapshots.latest(before)
         changes = self.since_snapshot(self.changes, before)
         rows = self.changes.read_batches(changes)
         if snapshot:
@@ -190,9 +267,8 @@ class MergedTable:
 
     def since_snapshot(self, log: BatchTable, before: int | None) -> list[Batch]:
         """The batches of ``log`` between the last snapshot and batch ``before``."""
-        covered = max((batch.batch_id for batch in self.snapshots.batches(before)), default=-1)
-        return [batch for batch in log.batches(before) if batch.batch_id > covered]
+        covered = max((batch.batch_id for batch in self.snapshots.latest(before)), default=-1)
+        return list(takewhile(lambda batch: batch.batch_id > covered, log.newest_first(before)))
 
     def next_batch_id(self) -> int:
-        batches = self.changes.batches() + self.snapshots.batches()
-        return max((batch.batch_id for batch in batches), default=-1) + 1
+        return max(self.changes.next_batch_id(), self.snapshots.next_batch_id())

@@ -1,6 +1,7 @@
 """The service's raw input tables: one Parquet file or folder each, with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wordweir.frames import spread
 from wordweir.functions.sql import quote
@@ -13,6 +14,7 @@ MESSAGE_SCHEMA = (
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line_text string"
 SCHEMAS = {
     "document_messages": MESSAGE_SCHEMA,
+    "multilingual_messages": MESSAGE_SCHEMA,
     "query_messages": MESSAGE_SCHEMA,
     "feed_lines": LINE_SCHEMA,
     "text_lines": LINE_SCHEMA,
@@ -42,6 +44,9 @@ SCHEMAS = {
 MAX_STOP_WORDS = 10_000
 # A backlog of files is worked off in batches that the cluster can hold.
 _BATCH_BYTES_PER_CORE = 512 << 20
+_BATCH_ROWS_PER_CORE = 250_000
+# By default Spark silently skips a file that is a week older than the newest.
+_ANY_AGE = "1000000d"
 
 
 class Tables:
@@ -73,16 +78,25 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file, however old, in batches of bounded size."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+
+
+def rows_per_batch(spark: SparkSession) -> int:
+    """How many messages a batch may have for the cluster to hold it."""
+    return spark.sparkContext.defaultParallelism * _BATCH_ROWS_PER_CORE
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a Parquet folder from its oldest file on, or stream a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
+    reader = file_stream(spark, files_per_batch).schema(schema)
     if Location(spark, path).is_file():
         # File streams take folders and globs only, so the name is put in a glob's braces.
         folder, slash, name = path.rpartition("/")

@@ -14,7 +14,7 @@ from wordweir.operators.subscriptions import (
 )
 from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import concurrently
-from wordweir.sources.stored import MergedTable
+from wordweir.sources.stored import BatchTable, MergedTable
 from wordweir.sources.topics import Topic
 
 
@@ -33,6 +33,12 @@ class UserStore:
         self.alerts = table(
             "alerts", "user_id string, query_id string, msg_id bigint, alerted_at timestamp"
         )
+        self._reports = BatchTable(
+            spark,
+            f"{path}/clears",
+            "user_id string, n_clears bigint, last_cleared_at timestamp, n_history_removed bigint, "
+            "n_subscriptions_removed bigint, n_alerts_removed bigint, n_alerts_kept bigint",
+        )
 
     def submit(self, submitted: DataFrame, batch_id: int, topic: Topic | None = None) -> None:
         """Record all submissions; publish the accepted ones and subscribe their users."""
@@ -56,7 +62,8 @@ class UserStore:
     def clear(self, requests: DataFrame, batch_id: int) -> DataFrame:
         """Delete all that precedes each user's last request; return the counts per user.
 
-        Queries stay registered and in the lookup, since other users may follow them.
+        Afterwards the tables' folders show only the remaining rows, to any reader. Queries stay
+        registered and in the lookup, since other users may follow them.
         """
         cutoffs = measure(last_clears(requests))
 
@@ -92,4 +99,7 @@ class UserStore:
             ),
         ):
             report = report.join(counts, user, "left")
-        return report.fillna(0)
+        stored = self._reports.append_and_read(report.fillna(0), batch_id)
+        for table in (self.history, self.subscriptions, self.alerts):
+            table.retire_covered()
+        return stored

@@ -7,23 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.frames import spread, summarize, with_columns
 from wordweir.functions.clock import HOUR, slot_no, slot_start
-from wordweir.operators import mining, ranking, throughput
+from wordweir.operators import mining, ranking
 from wordweir.operators.documents import merge_copies
 from wordweir.session import concurrently
-from wordweir.sources.stored import MergedTable, ReplacedTable, TimedTable
-from wordweir.streaming.search import AllTermsSearch, DocumentArchive
+from wordweir.sources.stored import MergedTable
+from wordweir.streaming.archive import DocumentArchive
+from wordweir.streaming.search import AllTermsSearch
 from wordweir.streaming.service import Service
 
 _HOUR_START = slot_start("arrived_at", HOUR)
 
 
 def _counts_table(
-    spark: SparkSession, path: str, keys: list[str], counts: list[str], **options
+    spark: SparkSession, path: str, keys: list[str], counts: list[str]
 ) -> MergedTable:
     """A table that adds up ``counts`` per value of ``keys``, which are declared with their type."""
     schema = ", ".join([*keys, *(f"{count} bigint" for count in counts)])
     names, sums = [key.split()[0] for key in keys], {count: f"sum({count})" for count in counts}
-    return MergedTable(spark, path, schema, lambda rows: summarize(rows, names, **sums), **options)
+    return MergedTable(spark, path, schema, lambda rows: summarize(rows, names, **sums))
 
 
 class CopyCounter(Service):
@@ -124,30 +125,3 @@ class TermStatistics(Service):
     def report(self) -> DataFrame:
         """The counts with each token's ``idf`` at the current size of the collection."""
         return with_columns(self.counts.read(), idf=ranking.idf(self.n_lines(), "df"))
-
-
-class ThroughputRecorder(Service):
-    """Counts the worker log's entries per worker and ten seconds, in tables divided by engine."""
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        schema = "entry_id bigint, engine string, worker_id bigint, handled_at timestamp"
-        self._entries = TimedTable(spark, f"{output}/entries", schema, "handled_at")
-        keys = ["engine string", "worker_id bigint", "window_start timestamp"]
-        self.counts = _counts_table(
-            spark, f"{output}/counts", keys, ["n_handled"], partitionBy="engine"
-        )
-        reading = ", ".join([*keys, "n_handled bigint", "sample_text string"])
-        self.readings = ReplacedTable(spark, f"{output}/readings", reading, partitionBy="engine")
-
-    def process(self, batch_id: int, log: DataFrame) -> None:
-        fresh = self._entries.unseen(log.select(*self._entries.schema.names), "entry_id", batch_id)
-        stored = self._entries.append_and_read(fresh, batch_id)
-        self.counts.upsert(throughput.count_handled(stored), batch_id)
-
-    def write_readings(self) -> DataFrame:
-        """Write and return every reading from a worker's first to its last, idle ones included."""
-        # A folder can't be named by the empty string, so such an engine is read back as null.
-        unnamed = {"engine": ""}
-        complete = throughput.readings(self.counts.read().fillna(unnamed))
-        return self.readings.replace(complete).fillna(unnamed)

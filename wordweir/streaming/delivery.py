@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wordweir.frames import summarize, with_columns
 from wordweir.operators import subscriptions
 from wordweir.operators.alerts import highlight, inbox_pages, within_periods
-from wordweir.scaling.joins import lookup_join, measure
-from wordweir.session import concurrently
-from wordweir.sources.stored import BatchTable, MergedTable
+from wordweir.scaling.joins import having_key, lookup_join, measure
+from wordweir.session import concurrently, materialize
+from wordweir.sources.stored import BatchTable, MergedTable, TimedTable
 from wordweir.streaming.followers import Followers, earliest_starts
 from wordweir.streaming.search import AllTermsSearch
 from wordweir.streaming.service import Service
@@ -65,6 +65,8 @@ class ChannelKeeper(Service):
 class AlertDelivery(Service):
     """End-to-end alerting. Takes the query topic, the document topic and the user actions.
 
+    A batch works only with the subscriptions and query texts of the channels that it matches.
+
     Removing alerts costs one row per ended subscription, which names the alerts it takes with it.
     ``alerts`` applies these removals, and compaction rewrites the table without those alerts.
     """
@@ -82,7 +84,7 @@ class AlertDelivery(Service):
         )
         self._removals = BatchTable(
             spark,
-            f"{output}/alerts/removals",
+            f"{output}/removals",
             "user_id string, query_id string, kept_from timestamp, removed_in bigint",
         )
 
@@ -96,13 +98,20 @@ class AlertDelivery(Service):
             partial(self._lookup.process, batch_id, actions),
         )
         subscribers = self.subscriptions.followers(batch_id)
-        lookup = self._lookup.channels.read(batch_id + 1)
 
         def deliver(published: DataFrame, periods: DataFrame) -> DataFrame:
+            published = materialize(published)
+            lookup = self._lookup.channels.read(batch_id + 1, partial(_on_channels_of, published))
             marked = highlight(published.withColumnRenamed("channel", "query_id"), lookup)
             return within_periods(marked.drop("doc_id", "text", "n_marks"), periods)
 
-        added = subscribers.deliveries(deliver, matches, self.search.matches)
+        added = subscribers.deliveries(
+            deliver,
+            matches,
+            self.search.matches,
+            narrow=partial(_events_concerning, matches),
+            look_back=partial(_missed_matches, self.search.matches, batch_id),
+        )
         self._delivered.changes.append(
             with_columns(added, alerted_at="arrived_at", added_in=f"{batch_id}L"), batch_id
         )
@@ -113,6 +122,7 @@ class AlertDelivery(Service):
             self._removals.append(removals, batch_id)
         if self._delivered.is_compaction_due(batch_id):
             self._delivered.rewrite(self._remaining(batch_id + 1), batch_id)
+            self._delivered.retire_covered()
 
     def alerts(self) -> DataFrame:
         """The alerts that users haven't cleared."""
@@ -167,8 +177,13 @@ class SubscriberFeed(Service):
             on_channels = with_columns(published, query_id="channel", received_at="arrived_at")
             return within_periods(on_channels, periods)
 
-        channels = self._joined.followers(batch_id)
-        received = channels.deliveries(deliver, matches, self.search.matches)
+        received = self._joined.followers(batch_id).deliveries(
+            deliver,
+            matches,
+            self.search.matches,
+            narrow=partial(_on_channels_of, matches),
+            look_back=partial(_missed_matches, self.search.matches, batch_id),
+        )
         return self.feed.append_and_read(received, batch_id)
 
 
@@ -217,3 +232,29 @@ class HandledFeed(SubscriberFeed):
         receipts = received.drop("received_at").mapInArrow(handle, self.receipts.schema)
         self.receipts.append(receipts, batch_id)
         return received
+
+
+def _on_channels_of(matches: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose ``query_id`` is the channel of a match, found within their scan."""
+    channels = measure(matches.selectExpr("channel AS query_id").distinct())
+    return lookup_join(rows, channels, ["query_id"], "semi")
+
+
+def _events_concerning(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """The subscribes to the channels of ``matches``, and the clears that may have ended them."""
+    subscribes = measure(_on_channels_of(matches, events))
+    clears = lookup_join(events.where("query_id IS NULL"), subscribes, ["user_id"], "semi")
+    return subscribes.rows.unionByName(clears)
+
+
+def _missed_matches(log: TimedTable, batch_id: int, stretches: DataFrame) -> DataFrame | None:
+    """The matches of earlier batches on the channels of ``stretches``, from their starts on."""
+    starts = measure(
+        summarize(stretches, ["query_id AS channel"], started_at="min(started_at)"),
+        earliest="unix_micros(min(started_at))",
+    )
+    earlier = log.since_micros(starts.facts["earliest"], batch_id)
+    if earlier is None:
+        return None
+    joined = lookup_join(having_key(earlier, starts, "channel"), starts, ["channel"])
+    return joined.where("started_at <= arrived_at").drop("started_at")

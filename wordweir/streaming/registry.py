@@ -27,7 +27,7 @@ class QueryRegistrar(Service):
         super().__init__(spark, output)
         self.registry = registry_table(spark, f"{output}/registry")
         self.quarantine = BatchTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
-        self._seen = TimedTable(spark, f"{output}/seen", "msg_id bigint, arrived_at timestamp")
+        self.seen = TimedTable(spark, f"{output}/seen", "msg_id bigint, arrived_at timestamp")
 
     def process(self, batch_id: int, queries: DataFrame) -> None:
         self.store(self.parse_new(queries, batch_id), batch_id)
@@ -35,13 +35,13 @@ class QueryRegistrar(Service):
     def parse_new(self, queries: DataFrame, batch_id: int) -> DataFrame:
         """``parse_queries`` for the batch's records that aren't redeliveries."""
         records = queries.select("msg_id", "arrived_at", "payload")
-        return materialize(parse_queries(self._seen.unseen(records, "msg_id", batch_id)))
+        return materialize(parse_queries(self.seen.unseen(records, "msg_id", batch_id)))
 
     def store(self, parsed: DataFrame, batch_id: int) -> None:
         """Register or quarantine the result of ``parse_new``."""
         concurrently(
             self.spark,
-            partial(self._seen.append, parsed, batch_id),
+            partial(self.seen.append, parsed, batch_id),
             partial(self.quarantine.append, parsed.where("status <> 'ok'"), batch_id),
             partial(self.registry.upsert, _registrations(parsed), batch_id),
         )

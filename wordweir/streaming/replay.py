@@ -1,6 +1,5 @@
 """Replaying what was captured or retained through the matcher."""
 
-import math
 from collections.abc import Collection
 from datetime import timedelta
 
@@ -14,21 +13,24 @@ from wordweir.operators.query_reports import per_query
 from wordweir.operators.records import RETENTION, time_before_latest
 from wordweir.session import materialize
 from wordweir.sources.stored import BatchTable, ReplacedTable
-from wordweir.sources.tables import LINE_SCHEMA, stream_parquet
+from wordweir.sources.tables import stream_parquet
 from wordweir.streaming.service import Service
 
+# A batch is cut into files for several cores to read, if each gets this many rows.
+_MIN_ROWS_PER_FILE = 50_000
 
-def paced_stream(lines: DataFrame, folder: str, batch_size: int) -> DataFrame:
-    """A stream that releases finished ``lines`` in batches of about ``batch_size``.
 
-    The lines are cut into files under ``folder`` once; a restart finds the same files there.
+def paced_stream(rows: DataFrame, folder: str, batch_size: int) -> DataFrame:
+    """A stream that releases finished ``rows`` in batches of at most ``batch_size``.
+
+    The rows are cut into files under ``folder`` once. A restart finds the same files there and
+    keeps their pace.
     """
-    spark = lines.sparkSession
-    table = BatchTable(spark, folder, LINE_SCHEMA, maxRecordsPerFile=batch_size)
-    staged = table.append_and_read(lines, 0)
-    n_batches = max(1, math.ceil(staged.count() / batch_size))
-    files_per_batch = math.ceil(len(staged.inputFiles()) / n_batches)
-    return stream_parquet(spark, folder, LINE_SCHEMA, files_per_batch)
+    spark, schema = rows.sparkSession, rows.schema.toNullable().toDDL()
+    n_files = max(min(batch_size // _MIN_ROWS_PER_FILE, spark.sparkContext.defaultParallelism), 1)
+    table = BatchTable(spark, folder, schema, maxRecordsPerFile=batch_size // n_files)
+    staged = table.append(rows, 0, label=str(n_files))
+    return stream_parquet(spark, folder, schema, files_per_batch=int(staged.label))
 
 
 class LineSearch(Service):
