@@ -41,15 +41,16 @@ def test_cuts_equal_brute_force(docs, documents, width):
     assert all(row[name] == "own" for row in rows for name in set(CLASHING) - {"n_words"})
     if width == 50:
         cut = {row.doc_id: row.text for row in rows if row.removed}
-        assert cut == {28: "between", 29: " lead", 31: "end", 33: "", 35: "more", 2**62: "", None: ""}
+        emptied = dict.fromkeys([33, 2**62, None], "")
+        assert cut == {28: "between", 29: " lead", 31: "end", 35: "more", **emptied}
 
 
 def test_a_bucket_may_be_reduced_in_steps_and_in_any_order(monkeypatch):
     monkeypatch.setattr(substrings, "_WINDOWS_PER_STEP", 1)
     blocks = [pa.record_batch({"doc_id": [no], "text": [f"a b c{no}"]}) for no in (5, 7, 2, 9)]
-    parcels = [row for batch in substrings._hash_windows(2, 1, blocks) for row in batch.to_pylist()]
-    repeats = pa.Table.from_batches(substrings._find_repeats(0, iter(parcels)))
-    assert sorted(repeats["doc_id"].to_pylist()) == [5, 7, 9]
+    windows = pa.Table.from_batches(substrings._hash_windows(2, 1, blocks)).to_pylist()
+    repeats = pa.Table.from_batches(substrings._find_repeats(1, 0, windows)).to_pylist()
+    assert next(substrings._keys_by_holder(0, repeats))["doc_id"].to_pylist() == [5, 7, 9]
 
 
 def test_no_documents_lose_nothing(no_docs):

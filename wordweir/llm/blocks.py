@@ -25,6 +25,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def in_stable_order(texts: DataFrame) -> DataFrame:
+    """Order each partition, so that a task which runs again makes the same blocks."""
+    return texts.sortWithinPartitions("doc_id", "text")
+
+
 def unused_name() -> str:
     """A name for a helper column that can't clash with any of the caller's."""
     return f"_{uuid.uuid4().hex}"
@@ -93,7 +98,7 @@ def _text_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> list[slice]:
 
 
 def _make_importable(spark: SparkSession) -> None:
-    """Let workers also look for this package where it was found here, in case it isn't installed."""
+    """Let workers also look for this package where it is here, in case it isn't installed."""
     environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))

@@ -18,10 +18,9 @@ from wordweir.llm.blocks import Batches, map_batches
 
 
 def bucket_count(texts: DataFrame, bytes_per_bucket: int) -> int:
-    """Enough buckets for the size of the column ``text``, and one per shuffle partition at least."""
+    """Enough buckets for the bytes in ``text``, and one per shuffle partition at least."""
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(-(-size // bytes_per_bucket), partitions)
+    return max(-(-size // bytes_per_bucket), _n_partitions(texts))
 
 
 def deal(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -63,4 +62,10 @@ def map_buckets(
         for bucket, own_rows in groupby(rows, itemgetter("bucket")):
             yield from function(bucket, own_rows)
 
-    return map_batches(parcels.repartition("bucket").sortWithinPartitions("bucket"), apply, schema)
+    # Dealt in turn, because hashing so few keys would give some tasks several times their share.
+    dealt = parcels.repartitionById(_n_partitions(parcels), parcels["bucket"].cast("int"))
+    return map_batches(dealt.sortWithinPartitions("bucket"), apply, schema)
+
+
+def _n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

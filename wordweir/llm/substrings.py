@@ -14,17 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordweir.frames import summarize
-from wordweir.llm.arrays import (
-    binary_array,
-    binary_values,
-    row_numbers,
-    run_bounds,
-    scramble,
-)
+from wordweir.llm.arrays import binary_array, binary_values, row_numbers, run_bounds, scramble
 from wordweir.llm.blocks import (
     Batches,
     id_and_text,
+    in_stable_order,
     map_batches,
     text_blocks,
     unused_name,
@@ -37,6 +31,7 @@ _TEXT_BYTES_PER_BUCKET = 8 << 20
 # A bucket is reduced to its distinct windows whenever this many have come in since.
 _WINDOWS_PER_STEP = 1_500_000
 _ID_OR_LAST = f"coalesce(bigint(doc_id), {2**63 - 1})"
+_PARCELS = "bucket long, is_repeat boolean, windows array<binary>"
 _INTERVALS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULTS = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 
@@ -52,12 +47,14 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     cut nothing from one another. A null id counts as the largest.
     """
     texts = id_and_text(docs).withColumn("doc_id", F.expr(_ID_OR_LAST))
-    hash_windows = partial(_hash_windows, width, bucket_count(texts, _TEXT_BYTES_PER_BUCKET))
-    parcels = map_batches(texts, hash_windows, "bucket long, is_repeat boolean, windows array<binary>")
-    repeats = map_buckets(parcels, _find_repeats, "doc_id long, keys binary")
+    n_buckets = bucket_count(texts, _TEXT_BYTES_PER_BUCKET)
+    hash_windows = partial(_hash_windows, width, n_buckets)
+    windows = map_batches(in_stable_order(texts), hash_windows, _PARCELS)
+    repeats = map_buckets(windows, partial(_find_repeats, n_buckets), _PARCELS)
 
     owner, keys = unused_name(), unused_name()
-    per_document = summarize(repeats, ["doc_id"], keys="listagg(keys)").toDF(owner, keys)
+    per_document = map_buckets(repeats, _keys_by_holder, "doc_id long, keys binary")
+    per_document = per_document.toDF(owner, keys)
     joined = docs.join(per_document.hint("merge"), F.expr(f"{_ID_OR_LAST} = {owner}"), "left")
     cut = partial(_cut_repeats, width)
     return with_results(joined, cut, _RESULTS, "text", keys, F.isnull("text")).drop(owner, keys)
@@ -74,46 +71,33 @@ def _hash_windows(width: int, n_buckets: int, batches: Batches) -> Batches:
         keys = words.window_hashes(firsts, width)
         holders = block["doc_id"].to_numpy()[row_numbers(bounds)]
         earliest, later = _first_and_later(keys, holders)
-        routes = {
-            False: (earliest, words.window_hashes(firsts[earliest], width, seed=1)),
-            True: (later, scramble(holders[later].view(np.uint64))),
-        }
-        for is_repeat, (windows, hashes) in routes.items():
-            parcels = [
-                {
-                    "bucket": bucket,
-                    "is_repeat": is_repeat,
-                    "windows": pack(keys[windows[own]], *pd.factorize(holders[windows[own]])),
-                }
-                for bucket, own in deal(hashes % n_buckets)
-            ]
-            if parcels:
-                yield pa.RecordBatch.from_pylist(parcels)
-
-
-def _find_repeats(_bucket: int, parcels: Iterator[dict]) -> Batches:
-    """Per document, the keys in this bucket that a smaller id also holds."""
+        buckets = words.window_hashes(firsts[earliest], width, seed=1) % n_buckets
+        yield from _parcels(keys[earliest], holders[earliest], buckets, is_repeat=False)
+        yield from _repeats(keys[later], holders[later], n_buckets)
+
+
+def _find_repeats(n_buckets: int, _bucket: int, parcels: Iterator[dict]) -> Batches:
+    """The windows in this bucket that a smaller id also holds."""
     held, n_new = [], 0
 
-    def settle() -> pa.RecordBatch:
+    def settle() -> Batches:
         keys, holders = map(np.concatenate, zip(*held))
         held.clear()
         earliest, later = _first_and_later(keys, holders)
         held.append((keys[earliest], holders[earliest]))
-        return _keys_by_holder(keys[later], holders[later])
+        return _repeats(keys[later], holders[later], n_buckets)
 
     for parcel in parcels:
-        keys, codes, ids = unpack(parcel["windows"], np.uint64, np.int64, np.int64)
         if parcel["is_repeat"]:
-            yield _keys_by_holder(keys, ids[codes])
+            yield pa.RecordBatch.from_pylist([parcel])
             continue
-        held.append((keys, ids[codes]))
-        n_new += len(keys)
+        held.append(_keys_and_holders(parcel))
+        n_new += len(held[-1][0])
         if n_new >= _WINDOWS_PER_STEP:
-            yield settle()
+            yield from settle()
             n_new = 0
     if n_new:
-        yield settle()
+        yield from settle()
 
 
 def _first_and_later(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,11 +111,30 @@ def _first_and_later(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray,
     return np.sort(earliest), np.sort(order[is_later])
 
 
-def _keys_by_holder(keys: np.ndarray, holders: np.ndarray) -> pa.RecordBatch:
+def _repeats(keys: np.ndarray, holders: np.ndarray, n_buckets: int) -> Batches:
+    return _parcels(keys, holders, scramble(holders.view(np.uint64)) % n_buckets, is_repeat=True)
+
+
+def _parcels(
+    keys: np.ndarray, holders: np.ndarray, buckets: np.ndarray, is_repeat: bool
+) -> Batches:
+    packed = ((no, pack(keys[own], *pd.factorize(holders[own]))) for no, own in deal(buckets))
+    parcels = [{"bucket": no, "is_repeat": is_repeat, "windows": own} for no, own in packed]
+    if parcels:
+        yield pa.RecordBatch.from_pylist(parcels)
+
+
+def _keys_and_holders(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
+    keys, codes, ids = unpack(parcel["windows"], np.uint64, np.int64, np.int64)
+    return keys, ids[codes]
+
+
+def _keys_by_holder(_bucket: int, parcels: Iterator[dict]) -> Batches:
+    keys, holders = map(np.concatenate, zip(*map(_keys_and_holders, parcels)))
     order = np.argsort(holders, kind="stable")
     runs = run_bounds(holders[order])
     ids = holders[order[runs[:-1]]]
-    return pa.record_batch({"doc_id": ids, "keys": binary_array(keys[order], runs)})
+    yield pa.record_batch({"doc_id": ids, "keys": binary_array(keys[order], runs)})
 
 
 def _cut_repeats(width: int, texts: pa.Array, repeats: pa.Array, is_null: pa.Array) -> dict:
