@@ -79,8 +79,9 @@ def test_local_components_equal_brute_force(links):
 def test_components_of_a_chain_and_of_hubs_equal_brute_force(crowded_spark):
     chain = Random(0).sample(range(24), 24)
     links = [*zip(chain, chain[1:]), (50, 50), (60, 61), (61, 60)]
-    links += [(hub, leaf) for hub, first in ((100, 101), (999, 900)) for leaf in range(first, first + 40)]
-    found = connected_components(crowded_spark.createDataFrame([*links, (60, None)], "x long, y long"))
+    links += [(100, leaf) for leaf in range(101, 141)] + [(999, leaf) for leaf in range(900, 940)]
+    rows = crowded_spark.createDataFrame([*links, (60, None)], "x long, y long")
+    found = connected_components(rows)
     expected = components_of({node for link in links for node in link}, links)
     assert set(bag(found, "node", "component_id").items()) == {
         (pair, 1) for pair in expected.items() if pair[0] != pair[1]

@@ -29,7 +29,8 @@ def brute_force(rows):
     ]
     degrees = Counter(no for link in links for no in link)
     first = components_of({row[0] for row in rows}, ((rows[i][0], rows[j][0]) for i, j in links))
-    return Counter((x[0], degrees[no], first[x[0]], first[x[0]] == x[0]) for no, x in enumerate(rows))
+    ids = (row[0] for row in rows)
+    return Counter((x, degrees[no], first[x], first[x] == x) for no, x in enumerate(ids))
 
 
 def test_every_link_near_the_threshold_is_found_across_lists_and_slices(spark):
@@ -43,7 +44,8 @@ def test_every_link_near_the_threshold_is_found_across_lists_and_slices(spark):
     expected = brute_force(rows)
     assert 100 < sum(kept for *_, kept in expected) < 400
 
-    found = group_similar_vectors(spark.createDataFrame(rows, SCHEMA), sample_size=150, slice_size=16)
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = group_similar_vectors(table, sample_size=150, slice_size=16)
     assert bag(found, *COLUMNS) == expected
 
 
@@ -54,7 +56,8 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(crowded_spark)
     rows += [(5, usual, 1), (5, usual, 1), (6, usual, 1), (4, [1e300, 2e300, 3.1e300], 1)]
     rows += [(7, usual, 2), (8, usual, None), (9, usual, None), (None, usual, 1)]
     rows += [(3, [-1.0, -2.0, -3.0], 1)]
-    vectors = crowded_spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 AS hash_1", "0 AS node")
+    vectors = crowded_spark.createDataFrame(rows, SCHEMA)
+    vectors = vectors.selectExpr("*", "0 AS hash_1", "0 AS node")
     assert bag(group_similar_vectors(vectors), *COLUMNS) == brute_force(rows)
 
 

@@ -1,6 +1,6 @@
 from collections import Counter, defaultdict
 from functools import cache
-from math import isfinite, log10, prod
+from math import isfinite, log10
 from random import Random
 
 import numpy as np
@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import table, words_of
 from wordweir.llm.language_model import score_documents
+from wordweir.llm.queries import language_model_scores
 from wordweir.llm.seating import Restaurants, Sampler
 
 HELD_OUT = "coalesce(doc_id % 3 = 2, true)"
@@ -66,7 +67,8 @@ def test_counts_and_base_scores_of_odd_rows_equal_brute_force(docs, documents):
         own = tokens[row.doc_id]
         n_known = sum(token in counts for token in own)
         assert row[1:5] == (is_held_out[row.doc_id], len(own), n_known, counts.total())
-        assert row.base_score == pytest.approx(sum(log10((counts[x] + 1) / total) for x in own), 1e-10)
+        base_score = sum(log10((counts[token] + 1) / total) for token in own)
+        assert row.base_score == pytest.approx(base_score, rel=1e-10)
         assert isfinite(row.score) and row.score < 0
         assert row.perplexity == pytest.approx(10 ** (-row.score / len(own)))
 
@@ -85,13 +87,20 @@ def test_word_order_is_learnt_from_the_training_rows_alone(spark):
     training = [(no, " ".join(sentence())) for no in range(300)]
     fluent = sentence()
     asked = [(-1, " ".join(fluent)), (-2, " ".join(random.sample(fluent, len(fluent))))]
-    rows = {x.doc_id: x for x in score_documents(table(spark, training + asked), "doc_id < 0", BRIEF).collect()}
+    scores = score_documents(table(spark, training + asked), "doc_id < 0", BRIEF)
+    rows = {row.doc_id: row for row in scores.collect()}
     assert rows[-1].base_score == pytest.approx(rows[-2].base_score)
     assert rows[-1].score > rows[-1].base_score > rows[-2].score
     assert 3 < rows[-1].perplexity < 5
 
     alone = score_documents(table(spark, training[::-1]).repartition(2), sampler=BRIEF).collect()
-    assert prod(row.score == pytest.approx(rows[row.doc_id].score) for row in alone)
+    assert all(row.score == pytest.approx(rows[row.doc_id].score) for row in alone)
+
+
+def test_held_out_documents_are_likelier_than_under_word_counts(spark, small_dir):
+    scores = language_model_scores(spark, small_dir).where("held_out")
+    score, base_score = scores.selectExpr("sum(score)", "sum(base_score)").first()
+    assert score > base_score
 
 
 def test_nothing_to_learn_from_still_gives_scores(spark, no_docs):

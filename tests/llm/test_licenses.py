@@ -19,7 +19,8 @@ def test_matching_statistics_equal_brute_force(sequences, text):
         longest = next((x for x in known if any(x in sequence for sequence in sequences)), "")
         assert length == len(longest)
         wholes = [no for no in automaton.wholes[state] if len(sequences[no]) <= length]
-        assert sorted(wholes) == [no for no, x in enumerate(sequences) if x and text[:end].endswith(x)]
+        ending_here = (no for no, own in enumerate(sequences) if own and text[:end].endswith(own))
+        assert sorted(wholes) == list(ending_here)
         if longest:
             assert sorted(automaton.ends[state]) == [
                 (no, place)

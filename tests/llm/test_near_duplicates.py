@@ -15,13 +15,15 @@ COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 def brute_force(documents, width):
     def shingles(text):
         words = words_of(text, lower=True)
-        return {tuple(words[no : no + width]) for no in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[start : start + width]) for start in starts} - {()}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in documents]
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
-    links = [(i, j) for (i, a), (j, b) in combinations(linkable, 2) if 5 * len(a & b) >= 4 * len(a | b)]
+    pairs = combinations(linkable, 2)
+    links = [(i, j) for (i, a), (j, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)]
     first = components_of({doc_id for doc_id, _ in documents}, links)
-    return Counter((doc_id, len(own), first[doc_id], first[doc_id] == doc_id) for doc_id, own in sets)
+    return Counter((no, len(own), first[no], first[no] == no) for no, own in sets)
 
 
 def edited(words, random, n_edits):

@@ -1,5 +1,7 @@
 """The documents and the address in them are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -12,7 +14,8 @@ from wordweir.session import write_and_read
 def write_tables(spark, folder, documents, labels):
     docs = table(spark, documents).selectExpr("*", "bigint(length(text)) AS n_chars")
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    verdicts = spark.createDataFrame(labels, "doc_id long, quality int")
+    verdicts.write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -41,19 +44,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, documents, tmp_path):
     docs = write_tables(spark, tmp_path, documents, [(1, None), (None, 1)])
-    sizes = {}
+    dropped = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = write_and_read(stage(spark, docs, str(tmp_path)))
         rows = result.collect()
         assert result.dtypes == docs.dtypes
         assert all(row[column] == "own" for row in rows for column in CLASHING)
         assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
-        sizes[name] = len(documents) - len(rows)
-    assert sizes == {
-        "quality_rules": 11,
-        "minhash_near_dedup": 6,
-        "substring_dedup": 3,
-        "personal_data": 0,
+        dropped[name] = Counter(row[0] for row in documents) - Counter(row.doc_id for row in rows)
+    assert dropped == {
+        "quality_rules": Counter([20, 21, 22, 23, 24, 26, 30, 31, 35, 36]),
+        "minhash_near_dedup": Counter([5, 24, 33, 34, 35, 35, 2**62]),
+        "substring_dedup": Counter([33, 2**62, None]),
+        "personal_data": Counter(),
     }
 
 

@@ -48,9 +48,10 @@ def test_without_labels_the_fixed_rules_decide(spark, docs, documents):
 
 def test_junk_that_passes_the_fixed_rules_is_rejected_on_held_out_rows(spark):
     # Every fourth text is deliberately spoilt, in one of four ways.
-    spoil = [" | ".join, "### ".join, lambda x: "!! ".join(x).upper(), lambda x: " ".join(sorted(x * 2))]
-    texts = [prose(no, 15 + no % 90) for no in range(400)]
-    documents = [(no, (" ".join if no % 4 else spoil[no // 4 % 4])(x)) for no, x in enumerate(texts)]
+    spoil = [" | ".join, "### ".join]
+    spoil += [lambda words: "!! ".join(words).upper(), lambda words: " ".join(sorted(words * 2))]
+    styles = [" ".join if no % 4 else spoil[no // 4 % 4] for no in range(400)]
+    documents = [(no, style(prose(no, 15 + no % 90))) for no, style in enumerate(styles)]
     labels = [(no, int(no % 4 > 0)) for no in range(200)] + [(1, 0), (2, 1), (5000, 0)]
     docs = table(spark, documents)
     model = QualityModel.fit(docs, spark.createDataFrame(labels, LABELS), sample_size=100)

@@ -31,7 +31,7 @@ _LAST_PART = 2**63 - 1
 
 
 def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """From ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``part``, ``text``, ``loss_mask``.
+    """Turn ``conv_id, turn, role, text`` into ``conv_id, part, text, loss_mask``.
 
     The mask has a character for each of the text: 1 within what the assistant says, else 0. A
     conversation is one row for every ``turns_per_part`` turn numbers, so no task gathers a whole
@@ -43,7 +43,8 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     rows = turns.selectExpr(
         "conv_id",
         f"{_part(turns_per_part)} AS part",
-        "struct(turn, coalesce(string(role), '') AS role, coalesce(string(text), '') AS text) AS turn",
+        """struct(turn, coalesce(string(role), '') AS role,
+                  coalesce(string(text), '') AS text) AS turn""",
     )
     merged = with_computed(
         summarize(rows, ["conv_id", "part"], turns="sort_array(collect_list(turn))"),
@@ -68,7 +69,10 @@ def read_turns(text: Sql) -> Sql:
     openers = [*(opener for opener, _ in MARKERS.values()), OTHER_MARKERS[0]]
     messages = f"split({text}, {quote(f'(?={_any_of(openers)})')})"
     fields = f"split(message, {quote(_any_of(_AROUND_MESSAGES))})"
-    known = (f"WHEN startswith(message, {quote(x)}) THEN '{role}'" for role, (x, _) in MARKERS.items())
+    known = (
+        f"WHEN startswith(message, {quote(opener)}) THEN '{role}'"
+        for role, (opener, _) in MARKERS.items()
+    )
     role = f"CASE {' '.join(known)} ELSE {unescape('fields[1]')} END"
     return f"""flatten(transform(
         filter({messages}, (message, no) -> no > 0),
@@ -108,7 +112,7 @@ def audit_formatting(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     so the texts of a conversation that has several are gathered; all others send only digests.
     """
     part = _part(turns_per_part)
-    in_parts = summarize(turns, ["conv_id"], has_parts=f"min({part}) != max({part})").where("has_parts")
+    extents = summarize(turns, ["conv_id"], has_parts=f"min({part}) != max({part})")
     read_back = with_computed(
         format_conversations(turns, turns_per_part),
         turns=read_turns("text"),
@@ -122,12 +126,13 @@ def audit_formatting(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
         "length(text) AS formatted_chars",
     )
     flagged = with_columns(
-        read_back.join(measure(in_parts).join_side(), "conv_id", "left"),
+        read_back.join(measure(extents.where("has_parts")).join_side(), "conv_id", "left"),
         is_whole="has_parts IS NULL AND conv_id IS NOT NULL",
     )
 
     def digest(text: Sql) -> Sql:
-        sent = f"sort_array(collect_list(struct(part, if(is_whole, sha2({text}, 256), {text}) AS x)))"
+        own = f"struct(part, if(is_whole, sha2({text}, 256), {text}) AS x)"
+        sent = f"sort_array(collect_list({own}))"
         return f"if(is_whole, {sent}[0].x, sha2(array_join({sent}.x, ''), 256))"
 
     return summarize(
@@ -146,7 +151,7 @@ def _part(turns_per_part: int) -> Sql:
 
 
 def _render(marker: Callable[[Sql], Sql], content: Callable[[Sql], Sql]) -> Sql:
-    """The template over ``messages``, with ``marker`` and ``content`` applied to its two sorts of text."""
+    """The template over ``messages``; ``marker`` and ``content`` render its two sorts of text."""
 
     def by_role(side: int, otherwise: Sql) -> Sql:
         known = (f"WHEN '{role}' THEN {quote(pair[side])}" for role, pair in MARKERS.items())

@@ -6,6 +6,7 @@ features and by those of its neighbours.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -53,8 +54,9 @@ class Crf:
         means, squares = ([np.zeros_like(own) for own in weights] for _ in range(2))
         for step in range(1, n_steps + 1):
             expected, expected_pairs = crf._marginals(crf._scores(features, neighbours), chains)
+            errors = observed - expected
             by_kind = [
-                [np.bincount(seen, errors, len(features) + 1)[:-1] for errors in observed - expected]
+                [np.bincount(seen, of_label, len(features) + 1)[:-1] for of_label in errors]
                 for seen in neighbours
             ]
             gradients = (np.array(by_kind) @ features, observed_pairs - expected_pairs)
@@ -128,7 +130,7 @@ class _Chains:
         self.tokens = bounds[sequences] + self._places
         self.steps = [
             (slice(before, before + width), slice(here, here + width))
-            for before, here, width in zip(starts.tolist(), starts[1:].tolist(), widths[1:].tolist())
+            for (before, here), width in zip(pairwise(starts.tolist()), widths[1:].tolist())
         ]
 
     def neighbours(self, kinds: np.ndarray, outside: int) -> list[np.ndarray]:

@@ -34,6 +34,7 @@ _SAMPLES_PER_LIST = 8
 _VECTORS_PER_STEP = 512
 _VALUES_PER_RERANK = 1 << 20
 _IDENTITY = ["hash_1", "hash_2"]
+_FOUND = "hash_1 long, hash_2 long, vec_id long, n_links long, linked_id long"
 
 
 def group_similar_vectors(
@@ -41,11 +42,11 @@ def group_similar_vectors(
 ) -> DataFrame:
     """Link the vectors of equal ``label`` whose cosine, in double precision, reaches ``threshold``.
 
-    Reads ``vec_id``, ``embedding`` and ``label``. Per row: ``vec_id``, ``n_links``, ``component_id``
-    (the smallest id that links lead to) and ``kept`` (whether that is its own).
+    Reads ``vec_id``, ``embedding`` and ``label``. Returns per row ``vec_id``, ``n_links``,
+    ``component_id`` (the smallest id that links lead to) and ``kept`` (whether that is its own).
 
-    The quantiser is fitted on ``sample_size`` vectors, which affects only speed. All are indexed.
-    A task compares at most about ``slice_size`` of them with as many queries, and copies count once.
+    The quantiser is fitted on ``sample_size`` vectors, which affects only speed. All are indexed,
+    copies once. A task compares at most about ``slice_size`` of them with as many queries.
 
     A vector that is null, empty, zero or not finite links with nothing, nor does a row with a null
     id or label, nor do vectors of different sizes. Repeated rows link with one another.
@@ -74,7 +75,8 @@ def group_similar_vectors(
         found.drop("linked_id")
     )
     totals = summarize(counts, _IDENTITY, first_id="min(vec_id)", n_links="sum(n_links)")
-    counted = write_and_read(salted_join(rows.select(*_IDENTITY, "vec_id"), totals, _IDENTITY, "left"))
+    ids = rows.select(*_IDENTITY, "vec_id")
+    counted = write_and_read(salted_join(ids, totals, _IDENTITY, "left"))
     links = found.select("vec_id", "linked_id").union(counted.select("vec_id", "first_id"))
     return counted.join(connected_components(links), F.expr("vec_id = node"), "left").selectExpr(
         "vec_id",
@@ -89,7 +91,8 @@ def _search(distinct: DataFrame, threshold: float, sample_size: int, slice_size:
     radius = sqrt(max(2 - 2 * threshold, 0)) + _TOLERANCE
     quantizer = distinct.sparkSession.sparkContext.broadcast(_fit(distinct, sample_size))
     schema = f"{distinct.schema.toDDL()}, home int, probes array<int>, code binary, error double"
-    index = write_and_read(map_batches(spread(distinct), partial(_index, quantizer, radius), schema))
+    encode = partial(_index, quantizer, radius)
+    index = write_and_read(map_batches(spread(distinct), encode, schema))
 
     visits = index.selectExpr("*", "explode(probes) AS list_no")
     crowded_lists = summarize(
@@ -113,7 +116,7 @@ def _search(distinct: DataFrame, threshold: float, sample_size: int, slice_size:
     return (
         visits.selectExpr("*", f"inline({tiles})")
         .groupBy("peers", "list_no", "x", "y")
-        .applyInArrow(compare, "hash_1 long, hash_2 long, vec_id long, n_links long, linked_id long")
+        .applyInArrow(compare, _FOUND)
     )
 
 
@@ -186,7 +189,7 @@ def _dots(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def _matrix(embeddings: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Zero-padded doubles and their norms. Scaling by a power of two is exact and can't overflow."""
+    """Zero-padded doubles and their norms, scaled exactly so that no square overflows."""
     sizes = pc.list_value_length(embeddings).to_numpy()
     vectors = np.zeros((len(sizes), size))
     vectors[np.arange(size) < sizes[:, None]] = pc.list_flatten(embeddings).to_numpy()

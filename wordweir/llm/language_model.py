@@ -45,6 +45,11 @@ _FREQUENT_SHARE = 1 / 4000
 _MIN_FREQUENT_COUNT = 100
 # Bounds a broadcast. Any further word is modelled like the rare ones.
 _MAX_FREQUENT_WORDS = 1 << 20
+_OUTLINES = (
+    "doc_id long, is_training boolean, n_tokens long, n_known long, log_counts double, "
+    "pairs array<long>"
+)
+_PARCELS = "bucket long, columns array<binary>"
 _SUMS = "doc_id long, n_known long, log_counts double, score double"
 
 
@@ -66,7 +71,9 @@ class _Classes:
         return np.where(is_frequent, places, len(self.frequent) + words % self.n_hashed)
 
 
-def score_documents(docs: DataFrame, held_out: Sql = "false", sampler: Sampler = Sampler()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Sql = "false", sampler: Sampler = Sampler()
+) -> DataFrame:
     """Learn from all documents but those whose ``doc_id`` fulfils ``held_out``, and score all.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token. Per
@@ -86,11 +93,9 @@ def score_documents(docs: DataFrame, held_out: Sql = "false", sampler: Sampler =
     n_tokens, n_words = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     classes = docs.sparkSession.sparkContext.broadcast(_choose_classes(vocabulary, n_tokens))
 
-    outline = "is_training boolean, n_tokens long, n_known long, log_counts double, pairs array<long>"
-    outlines = write_and_read(map_batches(texts, partial(_outline, classes), f"doc_id long, {outline}"))
-    parcel = "bucket long, columns array<binary>"
-    tokens = map_batches(texts, partial(_deal_tokens, classes), parcel)
-    scored = map_buckets(tokens, partial(_score_franchise, classes, sampler), parcel)
+    outlines = write_and_read(map_batches(texts, partial(_outline, classes), _OUTLINES))
+    tokens = map_batches(texts, partial(_deal_tokens, classes), _PARCELS)
+    scored = map_buckets(tokens, partial(_score_franchise, classes, sampler), _PARCELS)
     parts = (
         outlines.drop("is_training", "pairs")
         .unionByName(_score_after_frequent_words(outlines, classes.value, sampler), True)
@@ -118,7 +123,9 @@ def _choose_classes(vocabulary: DataFrame, n_tokens: int) -> _Classes:
     return _Classes(chosen["word"].to_numpy(), chosen["n"].to_numpy(), n_hashed)
 
 
-def _score_after_frequent_words(outlines: DataFrame, classes: _Classes, sampler: Sampler) -> DataFrame:
+def _score_after_frequent_words(
+    outlines: DataFrame, classes: _Classes, sampler: Sampler
+) -> DataFrame:
     """A row with ``doc_id`` and ``score`` for each class that follows a frequent word."""
     n_classes = classes.size
     n_franchises = len(classes.frequent) * n_classes // _TOKENS_PER_FRANCHISE + 1
@@ -141,7 +148,7 @@ def _score_after_frequent_words(outlines: DataFrame, classes: _Classes, sampler:
 
 
 class _Tokens:
-    """A block's tokens: the hashes of the distinct ones, and for each its code and its context's."""
+    """A block's tokens: hashes of the distinct ones, and for each its code and its context's."""
 
     def __init__(self, block: pa.RecordBatch):
         words = split_words(block["text"], lower=True)
@@ -163,7 +170,7 @@ def _outline(shared: Broadcast, batches: Batches) -> Batches:
     for block in text_blocks(batches):
         tokens = _Tokens(block)
         own = classes.of(tokens.hashes)[tokens.codes]
-        before = np.roll(own, 1)
+        before, own_logs = np.roll(own, 1), log_counts.take(own, mode="clip")
         pairs = (before * classes.size + own)[before < n_frequent]
         yield pa.record_batch(
             {
@@ -171,14 +178,14 @@ def _outline(shared: Broadcast, batches: Batches) -> Batches:
                 "is_training": block["is_training"],
                 "n_tokens": np.diff(tokens.bounds),
                 "n_known": row_sums(own < n_frequent, tokens.bounds),
-                "log_counts": np.add.reduceat(log_counts.take(own, mode="clip"), tokens.bounds[:-1]),
+                "log_counts": np.add.reduceat(own_logs, tokens.bounds[:-1]),
                 "pairs": list_array(pairs, bounds_of(row_sums(before < n_frequent, tokens.bounds))),
             }
         )
 
 
 def _deal_tokens(shared: Broadcast, batches: Batches) -> Batches:
-    """Send tokens to the franchises: even buckets predict classes, odd ones words within a class."""
+    """Send tokens to the franchises: even buckets predict classes, odd ones words in a class."""
     classes: _Classes = shared.value
     for block in text_blocks(batches, _BLOCK_BYTES):
         tokens = _Tokens(block)
@@ -204,7 +211,9 @@ def _deal_tokens(shared: Broadcast, batches: Batches) -> Batches:
                 yield pa.RecordBatch.from_pylist(parcels)
 
 
-def _score_franchise(shared: Broadcast, sampler: Sampler, bucket: int, parcels: Iterator[dict]) -> Batches:
+def _score_franchise(
+    shared: Broadcast, sampler: Sampler, bucket: int, parcels: Iterator[dict]
+) -> Batches:
     """Sample one franchise's seating, score its tokens, and send their sums on by document."""
     classes: _Classes = shared.value
     types = (np.int64, np.bool_, np.int32, np.int32, np.int64, np.int32, np.int64)
@@ -225,7 +234,8 @@ def _score_franchise(shared: Broadcast, sampler: Sampler, bucket: int, parcels:
     chances = sampler.predict(contexts, dishes, counts, base, bucket)
 
     def per_text(values: np.ndarray, dtype: type) -> np.ndarray:
-        return np.add.reduceat(values[pair_of], bounds_of(lengths)[:-1], dtype=np.float64).astype(dtype)
+        firsts = bounds_of(lengths)[:-1]
+        return np.add.reduceat(values[pair_of], firsts, dtype=np.float64).astype(dtype)
 
     sums = (
         per_text(seen > 0, np.int32),
@@ -252,6 +262,5 @@ def _add_up(_bucket: int, parcels: Iterator[dict]) -> Batches:
     ids, *parts = map(np.concatenate, zip(*columns))
     codes, distinct = pd.factorize(ids)
     n_known, log_counts, score = (np.bincount(codes, values) for values in parts)
-    yield pa.record_batch(
-        {"doc_id": distinct, "n_known": n_known.astype(np.int64), "log_counts": log_counts, "score": score}
-    )
+    sums = {"n_known": n_known.astype(np.int64), "log_counts": log_counts, "score": score}
+    yield pa.record_batch({"doc_id": distinct, **sums})

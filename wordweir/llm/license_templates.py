@@ -35,7 +35,8 @@ NOTICES = {
     except in compliance with the License. You may obtain a copy of the License at""": "apache",
     """Redistribution and use in source and binary forms, with or without modification, are
     permitted provided that the following conditions are met: Redistributions of source code must
-    retain the above copyright notice, this list of conditions and the following disclaimer""": "bsd",
+    retain the above copyright notice, this list of conditions and the following
+    disclaimer""": "bsd",
     """Permission to use, copy, modify, and/or distribute this software for any purpose with or
     without fee is hereby granted, provided that the above copyright notice and this permission
     notice appear in all copies""": "isc",

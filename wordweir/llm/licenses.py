@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -57,20 +57,23 @@ def scan_licenses(
     is judged by its text alone.
     """
     scanner = _Scanner(templates, min_match, max_gap, min_coverage)
-    schema = "matches array<struct<start long, end long, template int, label string, coverage double>>"
+    match = "struct<start long, end long, template int, label string, coverage double>"
     return with_columns(
-        with_results(docs, scanner.scan, f"n_words long, {schema}", "text"),
+        with_results(docs, scanner.scan, f"n_words long, matches array<{match}>", "text"),
         labels="array_sort(array_distinct(matches.label))",
         score="coalesce(array_max(matches.coverage), 0D)",
     )
 
 
 class _Scanner:
-    def __init__(self, templates: Mapping[str, str], min_match: int, max_gap: int, min_coverage: float):
+    def __init__(
+        self, templates: Mapping[str, str], min_match: int, max_gap: int, min_coverage: float
+    ):
         words = _words(pa.array(list(templates), pa.string()))
         self._vocabulary, self._sizes = words.vocabulary, words.counts.tolist()
         self._labels = list(templates.values())
-        self._automaton = SuffixAutomaton([words.codes[a:b].tolist() for a, b in pairwise(words.bounds)])
+        sequences = [words.codes[start:end].tolist() for start, end in pairwise(words.bounds)]
+        self._automaton = SuffixAutomaton(sequences)
         firsts, _ = words.windows(2)
         self._pairs = np.unique(self._pair(words.codes[firsts], words.codes[firsts + 1]))
         self._shortest = max(min([min_match, *self._sizes]), 1)
@@ -81,14 +84,15 @@ class _Scanner:
         matches: list[set[tuple]] = [set() for _ in range(len(texts))]
         long_matches = defaultdict(list)
         for row, first, tokens in self._stretches(words):
-            statistics = [*self._automaton.matching_statistics(tokens), (0, 0)]
-            for end, ((state, length), (_, next_length)) in enumerate(pairwise(statistics), first + 1):
+            states, lengths = zip(*self._automaton.matching_statistics(tokens))
+            following = [*lengths[1:], 0]
+            for end, state, length, onward in zip(count(first + 1), states, lengths, following):
                 for template in self._automaton.wholes[state]:
                     if (size := self._sizes[template]) <= length:
                         matches[row].add(self._match(template, _Chain(size, end - size, end, size)))
-                if length >= self._min_match and next_length <= length:
-                    for template, template_end in self._automaton.ends[state]:
-                        long_matches[row, template].append(_Chain(length, end - length, end, template_end))
+                if length >= self._min_match and onward <= length:
+                    for template, place in self._automaton.ends[state]:
+                        long_matches[row, template].append(_Chain(length, end - length, end, place))
 
         for (row, template), own in long_matches.items():
             least = self._min_coverage * self._sizes[template]
@@ -99,7 +103,7 @@ class _Scanner:
     def _stretches(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """Row, first word and tokens of all stretches that could hold a match.
 
-        No match reaches across two words that are neighbours in no template, so texts are cut there.
+        No match spans two words that are neighbours in no template, so texts are cut there.
         """
         known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
         tokens = known[words.codes]
@@ -112,7 +116,7 @@ class _Scanner:
         worthwhile = np.flatnonzero((np.diff(cuts) >= self._shortest) & (tokens[cuts[:-1]] >= 0))
         starts, ends = cuts[worthwhile], cuts[worthwhile + 1]
         rows = np.searchsorted(words.bounds, starts, side="right") - 1
-        stretches = (tokens[start:end].tolist() for start, end in zip(starts.tolist(), ends.tolist()))
+        stretches = (tokens[start:end].tolist() for start, end in zip(starts, ends))
         return zip(rows.tolist(), (starts - words.bounds[rows]).tolist(), stretches)
 
     def _chained(self, matches: list[_Chain]) -> list[_Chain]:
@@ -123,9 +127,10 @@ class _Scanner:
             in_reach = [chain for chain in in_reach if match.start - chain.end <= self._max_gap]
             best = match
             for chain in in_reach:
-                gain = min(match.n_covered, match.end - chain.end, match.template_end - chain.template_end)
-                if gain > 0:
-                    best = max(best, match._replace(n_covered=chain.n_covered + gain, start=chain.start))
+                advance = min(match.end - chain.end, match.template_end - chain.template_end)
+                if advance > 0:
+                    n_covered = chain.n_covered + min(match.n_covered, advance)
+                    best = max(best, match._replace(n_covered=n_covered, start=chain.start))
             in_reach.append(best)
             best_from[best.start] = max(best, best_from.get(best.start, best))
         return list(best_from.values())

@@ -124,7 +124,8 @@ class PiiTagger:
         rows = np.searchsorted(words.bounds, tokens, side="right") - 1
         for token, row in zip(tokens.tolist(), rows.tolist()):
             place, _, kind = self.labels[labels[token]].partition("-")
-            start, end = (int(x[token] - words.text_bounds[row]) for x in (words.starts, words.ends))
+            first_byte = words.text_bounds[row]
+            start, end = int(words.starts[token] - first_byte), int(words.ends[token] - first_byte)
             follows_value = not begins_line[token] and labels[token - 1]
             if place == "I" and follows_value and found[row][-1].kind == kind:
                 start = found[row].pop().start

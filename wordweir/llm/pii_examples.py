@@ -23,6 +23,7 @@ _PLACEHOLDERS = {
     "B": (digits + ascii_letters, 24, 44),
     "K": (digits + ascii_uppercase, 20, 20),
 }
+_SECRET_LEADS = ["token =", "password:", "api_key =", "secret =", "bearer"]
 # Per kind: the words that may lead up to a value, and the formats of the values that follow them.
 _VALUES = [
     ("email", ["", "", "email:", "contact"], ["W@W.W", "W.N@WN.W.W", "UW.UW@W.W", "W_W@W-W.W"]),
@@ -35,19 +36,20 @@ _VALUES = [
     ("phone", ["", "", "tel."], ["+9 (999) 999-9999", "+99 99 9999 9999", "+9-999-999-9999"]),
     ("phone", ["phone:", "tel.", "fax", "mobile"], ["9999999999", "999 9999999", "999-9999"]),
     ("national_id", ["", "ssn", "ssn:"], ["999-99-9999"]),
-    ("secret", ["token =", "password:", "api_key =", "secret =", "bearer"], ['"H"', "H", "'B'", "B"]),
+    ("secret", _SECRET_LEADS, ['"H"', "H", "'B'", "B"]),
     ("secret", [""], ["ghp_B", "sk-B", "K"]),
     ("name", ["Mr.", "Mrs.", "Ms.", "Dr.", "Prof."], ["UW", "UW UW", "UW U. UW"]),
 ]
 _ORDINARY = ["W"] * 14 + ["UW"] * 4 + ["W,", "W.", "W.", "UW.", "UW,", "U", "V", "UV", "V."]
 # What looks like personal data and is none, and leads that stand before none.
 _DECOYS = [
-    *["N", "N.", "9999", "9999.", "L", "L", "D", "D.", "9.9", "9.9.", "N.N.N", "N,999", "N%", "$N.99"],
-    *["9999-99-99", "99/99/9999", "99:99", "99:99:99", "9999-9999", "(9999)", "9999 9999", "WN"],
-    *["U.", "U. UW", "U. UW.", "UW U. UW", "UW. UW", "UW UW", "UW. U. UW", "U, UW"],
-    *["C", "C!!", "C,!!", "C-C", "W-W", "W's", "W.W", "@W", "#W", "|", "| W |", "=", "W = N", '"W"'],
-    *["W###", "W$$$", "UW%%%", "W,&&&", "W.***", "D$$$", "https://W.W/W?W=L", "commit H", "(W)"],
-    *["card W", "call W", "phone W", "token W", "secret W", "host UW", "contact W", "email W", "ip W"],
+    *["N", "N.", "9999", "9999.", "L", "L", "D", "D.", "9.9", "9.9.", "N.N.N", "N,999", "N%"],
+    *["$N.99", "9999-99-99", "99/99/9999", "99:99", "99:99:99", "9999-9999", "(9999)", "9999 9999"],
+    *["WN", "U.", "U. UW", "U. UW.", "UW U. UW", "UW. UW", "UW UW", "UW. U. UW", "U, UW"],
+    *["C", "C!!", "C,!!", "C-C", "W-W", "W's", "W.W", "@W", "#W", "|", "| W |", "=", "W = N"],
+    *['"W"', "W###", "W$$$", "UW%%%", "W,&&&", "W.***", "D$$$", "https://W.W/W?W=L", "commit H"],
+    *["(W)", "card W", "call W", "phone W", "token W", "secret W", "host UW", "contact W"],
+    *["email W", "ip W"],
 ]
 
 

@@ -17,7 +17,8 @@ def rule_spans(text: str) -> Iterator[Span]:
     """Per kind, the leftmost matches that don't overlap; one that fails its check isn't retried."""
     for kind, (sign, pattern, is_valid) in _RULES.items():
         if sign in text:
-            yield from (Span(kind, *hit.span()) for hit in pattern.finditer(text) if is_valid(hit[0]))
+            hits = pattern.finditer(text)
+            yield from (Span(kind, *hit.span()) for hit in hits if is_valid(hit[0]))
 
 
 def passes_luhn(digits: str) -> bool:
@@ -48,7 +49,11 @@ def _is_phone(text: str) -> bool:
 # Per kind: text that every match holds, the pattern, and the check. The first two patterns also
 # take a first part that nothing follows, since trying each of its suffixes takes quadratic time.
 _RULES: dict[str, tuple[str, re.Pattern, Callable[[str], bool]]] = {
-    "email": ("@", re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+)?"), _is_email),
+    "email": (
+        "@",
+        re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+)?"),
+        _is_email,
+    ),
     "ip": (".", re.compile(r"[0-9]++((\.[0-9]++){3})?"), _is_ip),
     "card": ("", re.compile(r"[0-9]([ -]?[0-9])+"), _is_card),
     "phone": ("+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),

@@ -88,7 +88,8 @@ class QualityModel:
     def _assess(self, texts: pa.Array) -> dict:
         found = _apply_rules(texts)
         anomaly = self.forest.score(_features(found))
-        return found | {"anomaly": anomaly, "kept": ~found["base_failed"] & (anomaly < self.threshold)}
+        kept = ~found["base_failed"] & (anomaly < self.threshold)
+        return found | {"anomaly": anomaly, "kept": kept}
 
 
 def _calibrate(forest: IsolationForest, measured: DataFrame) -> float:
@@ -111,7 +112,7 @@ def _calibrate(forest: IsolationForest, measured: DataFrame) -> float:
 
 
 def _features(statistics: dict | pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Shares between 0 and 1. What is added to the totals keeps chance in short texts from counting."""
+    """Shares between 0 and 1. Adding to the totals keeps chance in short texts from counting."""
 
     def share(part: str, total: str, added: int, scale: float = 1) -> np.ndarray:
         return np.asarray(statistics[part]) / (np.asarray(statistics[total]) + added) / scale
@@ -154,7 +155,8 @@ def _apply_rules(texts: pa.Array) -> dict:
 def _line_counts(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Per text, its lines that have a word, and the distinct ones among them."""
     lines = split_words(texts, b"\n")
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
+    first, end = (np.searchsorted(words.starts, places) for places in (lines.starts, lines.ends))
+    has_word = first < end
     distinct = np.unique((row_numbers(lines.bounds) << 32 | lines.codes)[has_word])
     return row_sums(has_word, lines.bounds), np.bincount(distinct >> 32, minlength=len(texts))
 

@@ -37,13 +37,15 @@ class Quantizer:
         return lists, codes, np.linalg.norm(residuals - decoded, axis=1)
 
     def lists_within(self, vectors: np.ndarray, lists: np.ndarray, reach: float) -> np.ndarray:
-        """Per vector and list, whether its border with the vector's own list is within ``reach``."""
+        """Per vector and list, whether its border with the vector's list is within ``reach``."""
         distances = _squared_distances(vectors, self.centroids)
         farther = distances - distances[np.arange(len(vectors)), lists][:, None]
         apart = np.sqrt(np.maximum(_squared_distances(self.centroids[lists], self.centroids), 0))
         return farther <= 2 * reach * apart + 1e-9
 
-    def asymmetric_distances(self, queries: np.ndarray, list_no: int, codes: np.ndarray) -> np.ndarray:
+    def asymmetric_distances(
+        self, queries: np.ndarray, list_no: int, codes: np.ndarray
+    ) -> np.ndarray:
         """From each coded vector of a list to each whole query, summed from look-up tables."""
         residuals = _by_subspace((queries - self.centroids[list_no]).astype(np.float32))
         squares = np.zeros((len(codes), len(queries)), np.float32)

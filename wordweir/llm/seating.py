@@ -133,7 +133,8 @@ class Restaurants:
     def sample_concentration(self, random: np.random.Generator) -> None:
         """Metropolis steps of falling size on its logarithm, under a wide normal prior."""
         sizes, n_of_size = np.unique(self._all_customers, return_counts=True)
-        tables, n_of_tables = np.unique(np.bincount(self.restaurants, self.tables), return_counts=True)
+        all_tables = np.bincount(self.restaurants, self.tables)
+        tables, n_of_tables = np.unique(all_tables, return_counts=True)
 
         def log_posterior(value: float) -> float:
             scaled = value / self.discount
@@ -165,8 +166,8 @@ class _Stirling:
             logs[size + 1, size + 1] = 0
             self._exact[size + 1, tables] = np.exp(np.diff(logs[size + 1, 1 : size + 2]))
 
-        # With f(x) = (1 - (1 - x) ** d) / d, the saddle point of S(c, t) has x f'(x) / f(x) = c / t,
-        # and there S(c, t + 1) / S(c, t) is close to f(x) / t.
+        # Let f(x) = (1 - (1 - x) ** d) / d. At the saddle point, where x f'(x) / f(x) = c / t,
+        # S(c, t + 1) / S(c, t) is close to f(x) / t.
         rest = 1 / (1 + np.exp(np.linspace(-12, 80, 4000)))
         self._f = (1 - rest**discount) / discount
         self._slope = (1 - rest) * rest ** (discount - 1)

@@ -42,7 +42,9 @@ class Words:
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.bounds[:-1], counts), bounds_of(counts)
 
-    def window_hashes(self, firsts: np.ndarray, width: np.ndarray | int, seed: int = 0) -> np.ndarray:
+    def window_hashes(
+        self, firsts: np.ndarray, width: np.ndarray | int, seed: int = 0
+    ) -> np.ndarray:
         """Rabin-Karp hashes of the windows that begin at ``firsts``, at a cost that ignores width.
 
         The polynomial is rolled for all windows at once, as a difference of prefix sums.
@@ -65,8 +67,8 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
     ends = np.flatnonzero(in_word & ~continues[1:]) + 1
     letters = np.frombuffer(raw.translate(None, separators), np.uint8)
     coded = binary_array(letters, bounds_of(ends - starts)).dictionary_encode()
-    bounds = np.searchsorted(starts, text_bounds)
-    return Words(coded.dictionary, coded.indices.to_numpy(), bounds, data, text_bounds, starts, ends)
+    codes, bounds = coded.indices.to_numpy(), np.searchsorted(starts, text_bounds)
+    return Words(coded.dictionary, codes, bounds, data, text_bounds, starts, ends)
 
 
 def is_among(raw: bytes, members: bytes) -> np.ndarray:
