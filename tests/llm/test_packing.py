@@ -1,3 +1,4 @@
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
@@ -9,23 +10,42 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from wordweir.llm.packing import assemble_sequences, pack_documents, plan_sequences
+from wordweir.llm.packing import (
+    assemble_sequences,
+    minimum_bin_slack,
+    pack_documents,
+    plan_sequences,
+)
 from wordweir.llm.tokenizing import TextEncoder, tokenizer_file
 
 
-@settings(max_examples=150, deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 20), st.integers(1, 6), max_size=4))
-def test_every_sequence_is_the_fullest_that_the_remaining_pieces_allow(histogram):
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    st.dictionaries(st.integers(1, 20), st.integers(1, 6), max_size=4), st.booleans(), st.booleans()
+)
+def test_every_sequence_is_as_full_as_the_remaining_pieces_allow(histogram, opened, plentiful):
     stock = Counter(histogram)
-    for combination, times in plan_sequences(histogram, 20):
+    for combination, times in minimum_bin_slack(histogram, 20, opened, plentiful):
         for _ in range(times):
-            sums = map(sum, product(*(range(0, size * n + 1, size) for size, n in stock.items())))
-            assert sum(size * n for size, n in combination.items()) == max(x for x in sums if x <= 20)
+            least = {max(stock): max(stock)} if opened else {}
+            choices = (range(least.get(size, 0), size * n + 1, size) for size, n in stock.items())
+            fullest = max(total for total in map(sum, product(*choices)) if total <= 20)
+            assert sum(size * n for size, n in combination.items()) == fullest
             assert Counter(combination) <= stock
             stock -= Counter(combination)
     assert not stock
 
 
+@pytest.mark.parametrize("common_length", [1, 110, 175, 330])
+def test_no_more_sequences_are_needed_than_by_best_fit_decreasing(common_length):
+    drawn = np.random.default_rng(0).lognormal(4.8, 0.9, size=1000).astype(int) % 512 + 1
+    lengths, gaps = [*drawn.tolist(), *[common_length] * 500], []
+    for length in sorted(lengths, reverse=True):
+        best = bisect_left(gaps, length)
+        insort(gaps, (gaps.pop(best) if best < len(gaps) else 512) - length)
+    assert sum(times for _, times in plan_sequences(Counter(lengths), 512)) <= len(gaps)
+
+
 def test_the_plan_does_not_grow_with_the_corpus():
     histogram = {length: 10**9 + length**3 for length in range(1, 257)}
     plan = list(plan_sequences(histogram, 256))

@@ -5,7 +5,9 @@ lengths, whose size is the capacity of a sequence however large the corpus. Each
 its place from its length and its rank among the pieces of that length.
 """
 
+from collections import Counter
 from collections.abc import Iterator
+from math import prod
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,9 @@ from wordweir.llm.tokenizing import shared_encoder
 from wordweir.scaling.joins import measure
 from wordweir.session import write_and_read
 
+# How many pieces there are of each length.
+Pieces = dict[int, int]
+
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary, rank_in_task long"
 _SLOTS = (
     "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, "
@@ -65,7 +70,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``pieces`` that attention must keep apart."""
+    """One row per sequence: its ``token_ids``, and the ``pieces`` that attention keeps apart."""
     return summarize(
         pieces,
         ["sequence_id"],
@@ -74,15 +79,38 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
-    """Fill one sequence after the other as full as the remaining pieces allow.
+def plan_sequences(histogram: Pieces, capacity: int) -> list[tuple[Pieces, int]]:
+    """Combinations of pieces that use up ``histogram``, each with its number of sequences.
 
-    Yields a combination, as pieces per length, and the number of sequences that take it. The
-    fullest combination stays the fullest while its pieces last, so it is found only once.
+    Which of several equally full combinations is taken decides what is left for later, and no rule
+    is always best. Planning is cheap, so the best of three is kept.
+    """
+    fewest_possible = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = {}
+    for rule in ({}, {"plentiful_first": True}, {"open_with_longest": False}):
+        plan = list(minimum_bin_slack(histogram, capacity, **rule))
+        plans.setdefault(sum(times for _, times in plan), plan)
+        if fewest_possible in plans:
+            break
+    return plans[min(plans)]
+
+
+def minimum_bin_slack(
+    histogram: Pieces, capacity: int, open_with_longest: bool = True, plentiful_first: bool = False
+) -> Iterator[tuple[Pieces, int]]:
+    """Fill one sequence after the other as full as the remaining pieces allow (Gupta and Ho, 1999).
+
+    Opening each with the longest piece (Fleszar and Hindi, 2002) keeps long ones from being left
+    alone. Ties go to the longer pieces, or to the lengths that hold the most tokens. The fullest
+    combination stays the fullest while its pieces last, so it is yielded once, with that number.
     """
     stock = dict(sorted(histogram.items()))
     while stock:
-        combination = fullest_combination(stock, capacity)
+        opening = Counter([max(stock)] if open_with_longest else [])
+        room = capacity - sum(opening)
+        fitting = [(length, n - opening[length]) for length, n in stock.items() if length <= room]
+        offered = dict(sorted(fitting, key=prod) if plentiful_first else fitting)
+        combination = opening + Counter(fullest_combination(offered, room))
         times = min(stock[length] // count for length, count in combination.items())
         yield combination, times
         for length, count in combination.items():
@@ -91,16 +119,15 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> Iterator[tuple[d
                 del stock[length]
 
 
-def fullest_combination(stock: dict[int, int], capacity: int) -> dict[int, int]:
-    """The pieces with the largest sum up to ``capacity``, from a stock in ascending order of length.
+def fullest_combination(stock: Pieces, capacity: int) -> Pieces:
+    """The pieces with the largest sum up to ``capacity``; ties go to those listed last.
 
-    Bit ``n`` of a set says that some pieces add up to ``n``. Among equally full combinations the
-    one with the longest pieces wins, which saves the short ones for later gaps.
+    Bit ``n`` of a set says that some of the pieces so far add up to ``n``.
     """
     feasible = (2 << capacity) - 1
-    sums, sums_of_shorter = 1, []
+    sums, sums_before = 1, []
     for length, count in stock.items():
-        sums_of_shorter.append(sums)
+        sums_before.append(sums)
         left, step = min(count, capacity // length), 1
         while left and sums != feasible:
             step = min(step, left)
@@ -108,10 +135,10 @@ def fullest_combination(stock: dict[int, int], capacity: int) -> dict[int, int]:
             left, step = left - step, 2 * step
 
     rest, combination = sums.bit_length() - 1, {}
-    for length, shorter in zip(reversed(stock), reversed(sums_of_shorter)):
+    for length, before in zip(reversed(stock), reversed(sums_before)):
         if length <= rest:
             count = min(stock[length], rest // length)
-            while not shorter >> (rest - count * length) & 1:
+            while not before >> (rest - count * length) & 1:
                 count -= 1
             if count:
                 combination[length] = count
@@ -119,7 +146,7 @@ def fullest_combination(stock: dict[int, int], capacity: int) -> dict[int, int]:
     return combination
 
 
-def _slots(spark: SparkSession, histogram: dict[int, int], capacity: int) -> DataFrame:
+def _slots(spark: SparkSession, histogram: Pieces, capacity: int) -> DataFrame:
     """Where each stretch of ranks of a length goes.
 
     Every combination leaves of one length less than half, and less than fills a sequence. That
@@ -139,7 +166,7 @@ def _slots(spark: SparkSession, histogram: dict[int, int], capacity: int) -> Dat
 
 
 def _cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """The pieces, each with the ``task`` that made it and its rank among that task's of its length."""
+    """The pieces, each with the ``task`` that made it and its rank there among its length."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches: Batches) -> Batches:
