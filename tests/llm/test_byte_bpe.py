@@ -22,6 +22,12 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, documents, name):
     )
 
 
+def test_the_texts_are_split_into_words_only_once(docs):
+    encoded = encode(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoded.collect()
+    assert "ReusedExchange" in encoded._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_corpus_without_words_keeps_its_documents(spark, no_docs):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     rows = encode(table(spark, [(1, None), (2, "")]), path).collect()
@@ -30,6 +36,7 @@ def test_a_corpus_without_words_keeps_its_documents(spark, no_docs):
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
-    encoded = spark.createDataFrame([(1, None), (2, [64, None, -5, 65])], "doc_id long, ids array<int>")
+    odd = [(1, None), (2, [64, None, -5, 65])]
+    encoded = spark.createDataFrame(odd, "doc_id long, ids array<int>")
     rows = decode(encoded, tokenizer_file("byte_bpe_50k.tiktoken")).collect()
     assert {row.doc_id: row.decoded for row in rows} == {1: b"", 2: b"ab"}

@@ -4,27 +4,38 @@
    stands at each position, and lists each word once, so a frequent word is no hot key.
 2. The listed words are shuffled by hash, and each bucket encodes its distinct words.
 3. The ids are joined back to their blocks and reassembled by position.
+
+Decoding joins the ids to the table of token bytes. That table is as small as the vocabulary's
+file, so it is broadcast and joined within the tasks, where a document's tokens stay in order.
 """
 
 import base64
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
 
 from wordweir.frames import summarize
+from wordweir.functions.sql import drop_first
 from wordweir.llm.arrays import binary_array, binary_values, bounds_of, list_array
-from wordweir.llm.blocks import Batches, id_and_text, map_batches, slices_of, text_blocks
+from wordweir.llm.blocks import (
+    Batches,
+    id_and_text,
+    in_stable_order,
+    map_batches,
+    slices_of,
+    text_blocks,
+)
 from wordweir.llm.parcels import bucket_count, deal, map_buckets, pack, unpack
-from wordweir.session import write_and_read
 
 # The pre-tokens of GPT-2 style vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,10 +43,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BLOCK_BYTES = 8 << 20
 _TEXT_BYTES_PER_BUCKET = 16 << 20
 _TOKENS_PER_BATCH = 200_000
-_BLOCKS = (
-    "doc_ids array<long>, positions array<binary>, "
-    "words array<struct<bucket long, spellings array<binary>>>"
-)
+_BLOCKS = "block long, parcels array<struct<bucket long, columns array<binary>>>"
+# A block's first parcel goes to no bucket: ids, their null flags, words per text, and positions.
+_LAYOUT = (np.int64, np.bool_, np.int32, np.int32, np.int32)
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -47,37 +57,33 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     texts = id_and_text(docs)
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
     explode = partial(_explode_words, pattern, bucket_count(texts, _TEXT_BYTES_PER_BUCKET))
-    blocks = write_and_read(
-        map_batches(texts, explode, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    )
+    # Both uses of the blocks read this one shuffle, and the join needs no other.
+    blocks = map_batches(in_stable_order(texts), explode, _BLOCKS).repartition("block")
     encoded = map_buckets(
-        blocks.selectExpr("block", "inline(words)"),
+        blocks.selectExpr("block", f"inline({drop_first('parcels')})"),
         partial(_encode_bucket, ranks),
         "block long, bucket long, ids array<binary>",
     )
     answers = summarize(encoded, ["block"], answers="sort_array(collect_list(struct(bucket, ids)))")
-    answered = blocks.drop("words").join(answers.hint("merge"), "block", "left")
+    answered = blocks.join(answers.hint("merge"), "block", "left")
     return map_batches(answered, _reassemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` bytes of every row of ``encoded``.
 
-    Null for a list is taken as empty. An id that is null or not in the file gives no bytes.
+    A null list gives no bytes, nor does an id that is null or not in the file.
     """
-    tokens = encoded.selectExpr(
-        "bigint(doc_id) AS doc_id", "posexplode_outer(CAST(ids AS array<int>)) AS (position, id)"
-    )
-    # The table is as large as the file. Joined by broadcast, a document's tokens stay in order.
-    spelled = tokens.join(F.broadcast(token_table(encoded.sparkSession, ranks_path)), "id", "left")
-    return map_batches(spelled, _concatenate, "doc_id long, ids array<int>, decoded binary")
+    table = encoded.sparkSession.sparkContext.broadcast(token_bytes(ranks_path))
+    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(ids AS array<int>) AS ids")
+    schema = "doc_id long, ids array<int>, decoded binary"
+    return map_batches(rows, partial(_join_token_bytes, table), schema)
 
 
-def token_table(spark: SparkSession, ranks_path: str) -> DataFrame:
-    """The ``id`` and ``bytes`` of every token."""
-    ranks = parse_ranks(Path(ranks_path).read_bytes())
-    ids = pa.array(ranks.values(), pa.int32())
-    return spark.createDataFrame(pa.table({"id": ids, "bytes": list(ranks)}))
+def token_bytes(ranks_path: str) -> pa.BinaryArray:
+    """The bytes of every token by its id, and an empty last entry for all other ids."""
+    tokens = {rank: token for token, rank in parse_ranks(Path(ranks_path).read_bytes()).items()}
+    return pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 2)])
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -94,49 +100,51 @@ def _word_encoder(ranks: bytes) -> tiktoken.Encoding:
 
 
 def _explode_words(pattern: str, n_buckets: int, batches: Batches) -> Batches:
-    """One row per block. A position names its word by a parcel and a place within it."""
-    find_words = regex.compile(pattern).findall
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        per_text = (find_words(text.as_py()) for text in block["text"])
-        exploded = [pa.array(words, pa.string()) for words in per_text]
-        n_words = np.array([len(words) for words in exploded], np.int32)
-        coded = pa.concat_arrays(exploded).dictionary_encode()
-        codes, words = coded.indices.to_numpy(), coded.dictionary.cast(pa.binary())
-        hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
-        buckets = np.fromiter(hashes, np.uint64, len(words)) % n_buckets
-
-        # Frequent words get the low places, which compress best.
-        by_frequency = np.argsort(-np.bincount(codes), kind="stable")
-        parcel_of, place_of = np.zeros((2, len(words)), np.int32)
-        parcels = []
-        for bucket, members in deal(buckets[by_frequency]):
-            members = by_frequency[members]
-            parcel_of[members], place_of[members] = len(parcels), np.arange(len(members))
-            letters, bounds = binary_values(words.take(members))
-            spellings = pack(letters, np.diff(bounds).astype(np.int32))
-            parcels.append({"bucket": bucket, "spellings": spellings})
-        parcel = pa.struct({"bucket": pa.int64(), "spellings": pa.list_(pa.binary())})
-        yield pa.record_batch(
-            {
-                "doc_ids": list_array(block["doc_id"], np.array([0, len(block)])),
-                "positions": [pack(n_words, parcel_of[codes], place_of[codes])],
-                "words": pa.array([parcels], pa.list_(parcel)),
-            }
-        )
+    """One row per block, which is named by its content and its place."""
+    find_words, task = regex.compile(pattern).findall, TaskContext.get().partitionId()
+    for number, block in enumerate(text_blocks(batches, _BLOCK_BYTES)):
+        parcels = _parcels_of(block, find_words, n_buckets)
+        content = b"".join(column for parcel in parcels for column in parcel["columns"])
+        name = xxhash.xxh3_64_intdigest(content, seed=task << 32 | number) >> 1
+        yield pa.record_batch({"block": [name], "parcels": [parcels]})
+
+
+def _parcels_of(block: pa.RecordBatch, find_words: Callable, n_buckets: int) -> list[dict]:
+    """The block's layout, then its words. A position names a word by its parcel and place there."""
+    exploded = [pa.array(find_words(text.as_py()), pa.string()) for text in block["text"]]
+    n_words = np.array([len(words) for words in exploded], np.int32)
+    coded = pa.chunked_array(exploded).dictionary_encode().chunks
+    codes = pa.chunked_array([own.indices for own in coded], pa.int32()).to_numpy()
+    words = coded[-1].dictionary.cast(pa.binary()) if coded else pa.array([], pa.binary())
+    del exploded, coded
+    hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
+    buckets = np.fromiter(hashes, np.uint64, len(words)) % n_buckets
+
+    # Frequent words get the low places and similar ones stand together, which compresses best.
+    order = pc.sort_indices(words).to_numpy()
+    order = order[np.argsort(-np.bincount(codes)[order], kind="stable")]
+    parcel_of, place_of = np.zeros((2, len(words)), np.int32)
+    parcels = []
+    for bucket, members in deal(buckets[order]):
+        members = order[members]
+        parcel_of[members], place_of[members] = len(parcels), np.arange(len(members))
+        letters, bounds = binary_values(words.take(members))
+        lengths = np.diff(bounds).astype(np.int32)
+        parcels.append({"bucket": bucket, "columns": pack(letters, lengths)})
+
+    ids, is_null = block["doc_id"].fill_null(0), block["doc_id"].is_null()
+    layout = pack(np.asarray(ids), np.asarray(is_null), n_words, parcel_of[codes], place_of[codes])
+    return [{"bucket": -1, "columns": layout}, *parcels]
 
 
 def _encode_bucket(ranks: Broadcast, bucket: int, parcels: Iterator[dict]) -> Batches:
     """Answer each parcel of words with their ids."""
-    merge = _word_encoder(ranks.value).encode_ordinary
-
-    @lru_cache(maxsize=None)
-    def ids_of(word: bytes) -> bytes:
-        return np.array(merge(word.decode()), np.int32).tobytes()
-
+    merge, known = _word_encoder(ranks.value).encode_ordinary, {}
     for parcel in parcels:
-        letters, lengths = unpack(parcel["spellings"], np.uint8, np.int32)
+        letters, lengths = unpack(parcel["columns"], np.uint8, np.int32)
         words = binary_array(letters, bounds_of(lengths)).to_numpy(zero_copy_only=False)
-        ids, bounds = binary_values(pa.array(list(map(ids_of, words)), pa.binary()), np.int32)
+        known |= {x: array("i", merge(x.decode())).tobytes() for x in words if x not in known}
+        ids, bounds = binary_values(pa.array([known[x] for x in words], pa.binary()), np.int32)
         answer = pack(ids, np.diff(bounds).astype(np.int32))
         yield pa.record_batch({"block": [parcel["block"]], "bucket": [bucket], "ids": [answer]})
 
@@ -144,8 +152,11 @@ def _encode_bucket(ranks: Broadcast, bucket: int, parcels: Iterator[dict]) -> Ba
 def _reassemble(batches: Batches) -> Batches:
     blocks = (batch[no : no + 1].to_pylist()[0] for batch in batches for no in range(len(batch)))
     for block in blocks:
-        n_words, parcels, places = unpack(block["positions"], np.int32, np.int32, np.int32)
+        layout, *asked = block["parcels"]
+        doc_ids, is_null, n_words, parcels, places = unpack(layout["columns"], *_LAYOUT)
         answers = [unpack(answer["ids"], np.int32, np.int32) for answer in block["answers"] or []]
+        if len(answers) != len(asked):
+            raise RuntimeError("the documents changed while they were being encoded")
         spelled = [binary_array(ids, bounds_of(lengths)) for ids, lengths in answers]
         ids_of_word = pa.concat_arrays(spelled or [pa.array([], pa.binary())])
         first_of_parcel = bounds_of(np.array([len(words) for words in spelled], np.int64))
@@ -156,38 +167,18 @@ def _reassemble(batches: Batches) -> Batches:
             ids, word_bounds = binary_values(in_order, np.int32)
             yield pa.record_batch(
                 {
-                    "doc_id": pa.array(block["doc_ids"][rows], pa.int64()),
+                    "doc_id": pa.array(doc_ids[rows], mask=is_null[rows]),
                     "ids": list_array(ids, word_bounds[bounds_of(n_words[rows])]),
                 }
             )
 
 
-def _concatenate(batches: Batches) -> Batches:
-    """Join consecutive tokens into documents, each of which begins at position 0 or null."""
-    held, n_held = [], 0
+def _join_token_bytes(table: Broadcast, batches: Batches) -> Batches:
+    unknown = len(table.value) - 1
     for batch in batches:
-        if n_held >= _TOKENS_PER_BATCH and len(firsts := _first_tokens(batch)):
-            yield _documents_of(pa.concat_batches([*held, batch[: firsts[0]]]))
-            held, n_held, batch = [], 0, batch[firsts[0] :]
-        held.append(batch)
-        n_held += len(batch)
-    if held:
-        yield _documents_of(pa.concat_batches(held))
-
-
-def _first_tokens(tokens: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(tokens["position"].fill_null(0).to_numpy() == 0)
-
-
-def _documents_of(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    bounds = np.append(_first_tokens(tokens), len(tokens))
-    is_token = tokens["position"].is_valid()
-    id_bounds = bounds_of(is_token.to_numpy(zero_copy_only=False))
-    data, byte_bounds = binary_values(tokens["bytes"])
-    return pa.record_batch(
-        {
-            "doc_id": tokens["doc_id"].take(bounds[:-1]),
-            "ids": list_array(tokens["id"].filter(is_token), id_bounds[bounds]),
-            "decoded": binary_array(data, byte_bounds[bounds]),
-        }
-    )
+        n_tokens = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
+        for rows in slices_of(n_tokens, _TOKENS_PER_BATCH):
+            ids = batch["ids"][rows].flatten().fill_null(unknown).to_numpy().view(np.uint32)
+            data, bounds = binary_values(table.value.take(np.minimum(ids, unknown)))
+            decoded = binary_array(data, bounds[bounds_of(n_tokens[rows])])
+            yield batch[rows].append_column("decoded", decoded)
