@@ -59,7 +59,7 @@ class Crf:
                 [np.bincount(seen, of_label, len(features) + 1)[:-1] for of_label in errors]
                 for seen in neighbours
             ]
-            gradients = (np.array(by_kind) @ features, observed_pairs - expected_pairs)
+            gradients = (np.float32(by_kind) @ features, observed_pairs - expected_pairs)
             for own, gradient, mean, square in zip(weights, gradients, means, squares):
                 gradient -= _L2_PENALTY * np.nan_to_num(own, neginf=0)
                 mean += 0.1 * (gradient - mean)
@@ -85,7 +85,7 @@ class Crf:
     def _scores(self, features: np.ndarray, neighbours: list[np.ndarray]) -> np.ndarray:
         scores = np.zeros((len(self.transitions), len(neighbours[0])), np.float32)
         for weights, kinds in zip(self.emissions, neighbours):
-            by_kind = np.pad(weights @ features.T, [(0, 0), (0, 1)]).astype(np.float32)
+            by_kind = np.pad(np.float32(weights) @ features.T, [(0, 0), (0, 1)])
             for of_label, table in zip(scores, by_kind):
                 of_label += table[kinds]
         return scores

@@ -5,7 +5,7 @@ adds what they miss: local phone numbers, disguised addresses, keys and names af
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase, digits
@@ -31,6 +31,8 @@ _SHAPES = bytes.maketrans(
     (digits + ascii_uppercase + ascii_lowercase).encode() + bytes(range(128, 256)),
     b"9" * 10 + b"X" * 26 + b"x" * (26 + 128),
 )
+# A rarer feature would only let the field learn its examples by heart.
+_MIN_FEATURE_COUNT = 3
 # A value without the quotes and punctuation around it.
 _VALUE = re.compile(r"(?:\(\d+\)|[+\w]).*(?<=\w)")
 _SPANS = pa.list_(
@@ -59,7 +61,8 @@ class PiiTagger:
         given = pc.list_flatten(sample["labels"]).to_pylist()
         labels = ("O", *sorted(set(given) - {"O"}))
         forms, kinds = _forms(pa.array(pc.list_flatten(sample["words"]).to_pylist(), pa.binary()))
-        names = sorted({name for form in forms for name in _features_of(form)})
+        seen = Counter(name for kind in kinds for name in _features_of(forms[kind]))
+        names = sorted(name for name, count in seen.items() if count >= _MIN_FEATURE_COUNT)
         numbers = {name: number for number, name in enumerate(names)}
         bounds = bounds_of(pc.list_value_length(sample["words"]).to_numpy())
         truth = np.array([labels.index(label) for label in given], np.int64)
@@ -72,7 +75,9 @@ class PiiTagger:
 
         Places are in code points, with exclusive ends. Spans are in order of their start, and then
         email, ip, card, phone. Those of the rules may overlap; the field's overlap no other. A null
-        or empty text has none. Each row is judged by its text alone.
+        or empty text has none, and a long one is read whole. Each row is judged by its text alone,
+        so ids may be null or repeated. Other columns stay, but for one named ``spans``. An empty
+        table stays empty.
         """
 
         def spans(texts: pa.Array) -> dict:
@@ -84,7 +89,8 @@ class PiiTagger:
     def redact(self, docs: DataFrame) -> DataFrame:
         """Replace each span in ``text`` by its kind, as in ``[EMAIL]``; null stays null.
 
-        Spans that overlap are replaced together, under the kind of the first.
+        Spans that overlap are replaced together, under the kind of the first. All rows and all
+        other columns stay as they are.
         """
 
         def redacted(texts: pa.Array, is_null: pa.Array) -> dict:

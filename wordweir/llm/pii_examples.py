@@ -16,11 +16,12 @@ _PLACEHOLDERS = {
     "L": (digits, 5, 19),
     "D": (digits, 15, 16),
     "U": (ascii_uppercase, 1, 1),
-    "C": (ascii_uppercase, 1, 14),
-    "W": (ascii_lowercase, 1, 9),
+    "C": (ascii_uppercase + "ÄÉÑ", 1, 16),
+    "W": (ascii_lowercase + "é", 1, 9),
     "V": (ascii_lowercase, 8, 40),
     "H": (digits + "abcdef", 24, 64),
     "B": (digits + ascii_letters, 24, 44),
+    "Z": ("!\"#$%&'()*+,-./:;<=>?[]^_`{|}~", 1, 4),
     "K": (digits + ascii_uppercase, 20, 20),
 }
 _SECRET_LEADS = ["token =", "password:", "api_key =", "secret =", "bearer"]
@@ -51,9 +52,10 @@ _DECOYS = [
     *["(W)", "card W", "call W", "phone W", "token W", "secret W", "host UW", "contact W"],
     *["email W", "ip W"],
 ]
+_NOISY = ["WZ", "W.Z", "UWZ", "UW.Z", "CZ", "ZW", "ZWZ", "Z", "NZ"]
 
 
-def example_sentences(count: int = 1500, seed: int = 0) -> list[dict[str, list[str]]]:
+def example_sentences(count: int = 2000, seed: int = 0) -> list[dict[str, list[str]]]:
     """Sentences as ``words`` and ``labels``: O, or B- and I- with the kind of the value."""
     random = Random(seed)
 
@@ -63,7 +65,7 @@ def example_sentences(count: int = 1500, seed: int = 0) -> list[dict[str, list[s
         return "".join(map("".join, parts)).split()
 
     def filler() -> list[str]:
-        pools = random.choices([_ORDINARY, _DECOYS], [3, 1], k=random.randint(0, 4))
+        pools = random.choices([_ORDINARY, _DECOYS, _NOISY], [5, 2, 1], k=random.randint(0, 4))
         return [word for pool in pools for word in fill(random.choice(pool))]
 
     sentences = []
