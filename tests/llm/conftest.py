@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -18,3 +20,9 @@ def docs(spark, documents) -> DataFrame:
 @pytest.fixture(scope="session")
 def no_docs(docs) -> DataFrame:
     return write_and_read(docs.limit(0))
+
+
+@pytest.fixture(scope="session")
+def vocabularies() -> None:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR names no folder of vocabularies")

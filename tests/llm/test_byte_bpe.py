@@ -8,6 +8,8 @@ from tests.llm.corpus import table
 from wordweir.llm.byte_bpe import SPLIT_PATTERN, decode, encode, parse_ranks
 from wordweir.llm.tokenizing import tokenizer_file
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_are_tiktokens_and_decode_to_the_text(spark, documents, name):

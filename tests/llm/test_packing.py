@@ -18,6 +18,8 @@ from wordweir.llm.packing import (
 )
 from wordweir.llm.tokenizing import TextEncoder, tokenizer_file
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(

@@ -10,6 +10,8 @@ from tests.llm.corpus import CLASHING, prose, table
 from wordweir.llm.tokenizing import tokenizer_file
 from wordweir.session import write_and_read
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 def write_tables(spark, folder, documents, labels):
     docs = table(spark, documents).selectExpr("*", "bigint(length(text)) AS n_chars")

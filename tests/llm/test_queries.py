@@ -20,6 +20,8 @@ from wordweir.llm.license_templates import KEY_PHRASES
 from wordweir.llm.pii_rules import RULE_KINDS
 from wordweir.llm.tokenizing import tokenizer_file
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 EXACT_JOBS = {
     queries.substring_dedup: statements.REPEATED_PASSAGES,
     queries.embedding_near_dedup: statements.SIMILAR_VECTOR_GROUPS,

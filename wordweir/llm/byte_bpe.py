@@ -51,8 +51,9 @@ _LAYOUT = (np.int64, np.bool_, np.int32, np.int32, np.int32)
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``doc_id`` and the ``ids`` of every whole text, by a ``.tiktoken`` file of ranks.
 
-    There are no special tokens. A null or empty text has no ids. Every row gets a row of its own,
-    also a repeated one or one with a null id.
+    There are no special tokens. A null or empty text has no ids, and a long text or word is encoded
+    whole. Every row gets a row of its own, also a repeated one or one with a null id. Other columns
+    are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs)
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
@@ -72,7 +73,8 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, ``ids`` and the ``decoded`` bytes of every row of ``encoded``.
 
-    A null list gives no bytes, nor does an id that is null or not in the file.
+    A null or empty list gives no bytes, nor does an id that is null or not in the file. Repeated
+    rows stay, other columns are ignored, and an empty table gives no rows.
     """
     table = encoded.sparkSession.sparkContext.broadcast(token_bytes(ranks_path))
     rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(ids AS array<int>) AS ids")

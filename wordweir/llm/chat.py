@@ -38,7 +38,8 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     endless one. Its parts in order make up its text.
 
     A null text or role is empty. Turns without a number come last, turns with equal numbers are in
-    order of role and text, and repeated rows are all kept. Null ids form one conversation.
+    order of role and text, and repeated rows are all kept. Null ids form one conversation. Long
+    texts stay whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = turns.selectExpr(
         "conv_id",

@@ -49,7 +49,8 @@ def group_similar_vectors(
     copies once. A task compares at most about ``slice_size`` of them with as many queries.
 
     A vector that is null, empty, zero or not finite links with nothing, nor does a row with a null
-    id or label, nor do vectors of different sizes. Repeated rows link with one another.
+    id or label, nor do vectors of different sizes. Repeated rows link with one another, and rows
+    with equal ids share a component. Other columns are ignored, and an empty table gives no rows.
     """
     rows = vectors.selectExpr(
         "bigint(vec_id) AS vec_id",

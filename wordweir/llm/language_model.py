@@ -81,9 +81,10 @@ def score_documents(
     ``base_score`` (log10 probability under add-one word counts), ``score`` (that under the model)
     and the model's ``perplexity``. The sampling is seeded, and independent of partitioning.
 
-    A null or empty text is the end token alone. Rows with equal ids are parts of one document,
-    whose sums add up; so are those with null ids, which are learnt from only if ``held_out`` is
-    false for null.
+    A null or empty text is the end token alone, and a long one is scored whole. Rows with equal ids
+    are parts of one document, whose sums add up; so are those with null ids, which are learnt from
+    only if ``held_out`` is false for null. With nothing to learn from, all classes are equally
+    likely. Other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs).selectExpr(
         f"coalesce(doc_id, {_NO_ID}) AS doc_id", f"({held_out}) <=> false AS is_training", "text"

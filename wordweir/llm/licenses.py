@@ -53,8 +53,9 @@ def scan_licenses(
     more follow one another, at most ``max_gap`` words apart, and cover ``min_coverage`` of it.
 
     A match has ``start`` and ``end`` in words, the ``template``'s number, its ``label`` and the
-    ``coverage``. The score is the best coverage, or 0. A null or empty text has no match. Each row
-    is judged by its text alone.
+    ``coverage``. The score is the best coverage, or 0. A null or empty text has no match, and a
+    long one is read whole. Each row is judged by its text alone, so ids may be null or repeated.
+    Other columns stay, unless a result has their name. An empty table stays empty.
     """
     scanner = _Scanner(templates, min_match, max_gap, min_coverage)
     match = "struct<start long, end long, template int, label string, coverage double>"

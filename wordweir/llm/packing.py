@@ -41,8 +41,9 @@ def pack_documents(
     piece: ``doc_id``, ``piece``, ``start`` in the document, ``length``, ``token_ids`` as
     little-endian 32-bit integers, ``sequence_id`` and ``offset`` in that sequence.
 
-    A null or empty text is the end token alone. Every row is packed, also a repeated one or one
-    with a null id. Pieces of equal length are placed in input order.
+    A null or empty text is the end token alone, and a long one loses nothing. Every row is packed,
+    also a repeated one or one with a null id. Pieces of equal length are placed in input order.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     spark = docs.sparkSession
     pieces = write_and_read(_cut_into_pieces(docs, tokenizer_path, capacity, end_id))

@@ -71,7 +71,9 @@ class QualityModel:
         """Add the rule statistics, ``base_failed``, the forest's ``anomaly`` score, and ``kept``.
 
         Words lie between ASCII white space. A null or empty text has none, and fails the fixed
-        rules. Each row is judged by its text alone.
+        rules; a long one is measured whole. Each row is judged by its text alone, so ids may be
+        null or repeated. Other columns stay, unless a result has their name. An empty table stays
+        empty.
         """
         schema = f"{_STATISTICS}, base_failed boolean, anomaly double, kept boolean"
         return with_results(docs, self._assess, schema, "text")

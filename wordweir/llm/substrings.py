@@ -43,8 +43,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     before the cut, ``n_removed``, and ``removed``, the maximal intervals of words with exclusive
     ends. What stays keeps its own white space.
 
-    Null, empty and short texts stay as they are. Rows with equal ids are judged each by itself and
-    cut nothing from one another. A null id counts as the largest.
+    Null, empty and short texts stay as they are, and long ones are searched whole. Rows with equal
+    ids are judged each by itself and cut nothing from one another. A null id counts as the largest.
+    Other columns stay, unless a result has their name. An empty table stays empty.
     """
     texts = id_and_text(docs).withColumn("doc_id", F.expr(_ID_OR_LAST))
     n_buckets = bucket_count(texts, _TEXT_BYTES_PER_BUCKET)
