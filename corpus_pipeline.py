@@ -3,7 +3,9 @@
     python corpus_pipeline.py DATA_DIR OUTPUT
 
 ``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Every stage takes the session, what
-the stage before it kept, and that folder. All but the last return the columns of the documents.
+the stage before it kept, and that folder. All but the last return the columns of the documents,
+whatever their names and nulls, with ``n_chars`` kept true. Texts of any length are taken whole, and
+an empty table passes through.
 """
 
 import argparse
@@ -24,7 +26,10 @@ from wordweir.session import build_session, write_and_read
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules or the forest reject, and with it all null and empty texts."""
+    """Drop what the fixed rules or the forest reject, and with it all null and empty texts.
+
+    Only the text counts, so repeated rows and rows with a null id fare like any other.
+    """
     docs = spread(docs)
     return QualityModel.fit(docs, read_table(spark, sf_dir, "labels")).keep(docs)
 
@@ -32,7 +37,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one of any repeated rows.
 
-    Texts without words are copies of nothing, and stay.
+    Null texts, texts without words and rows with a null id are copies of nothing, and stay.
     """
     return MinHash().deduplicate(spread(docs))
 
@@ -40,7 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words that a smaller id has too, and drop documents that this empties.
 
-    Null, empty and short texts stay as they are, and equal ids cut nothing from one another.
+    Null, empty and short texts stay as they are. Equal ids cut nothing from one another, and a null
+    id counts as the largest.
     """
     wrapped = spread(docs).select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     cut = remove_repeated_passages(wrapped).where("n_removed = 0 OR n_removed < n_words")
@@ -53,7 +59,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 2,048; a null text is the end token alone."""
+    """Place the tokens of every row, repeated or not, in sequences of 2,048.
+
+    A null or empty text is the end token alone.
+    """
     return pack_documents(spread(docs), tokenizer_file("word_bpe_49k.json"))
 
 
