@@ -38,15 +38,20 @@ def parse_documents(messages: DataFrame, *columns: str) -> DataFrame:
     ``columns`` may name ``doc_id`` and any column of the record. A shuffle of ids finds the records
     that came more than once. If their ids can be broadcast, only those records are compared.
     """
-    deliveries = summarize(messages, ["msg_id"], n="count(*)")
-    repeated = measure(deliveries.where("n > 1").select("msg_id"))
+
+    def parsed(records: DataFrame) -> DataFrame:
+        return having_text(read_documents(records)).select("msg_id", "text", *columns)
+
     records = messages.select([x for x in messages.columns if x in ("msg_id", "payload", *columns)])
-    if repeated.is_small:
-        once, again = (lookup_join(records, repeated, ["msg_id"], how) for how in ("anti", "semi"))
-        records = once.union(again.distinct())
-    parsed = having_text(read_documents(spread(records, scan=messages)))
-    documents = parsed.select("msg_id", "text", *columns)
-    return documents if repeated.is_small else documents.distinct()
+    if (dealt := spread(records, "msg_id")) is not records:
+        # Too few files for the cores; dealing them out has brought the copies together.
+        return parsed(dealt.distinct())
+    deliveries = summarize(records, ["msg_id"], n="count(*)")
+    repeated = measure(deliveries.where("n > 1").select("msg_id"))
+    if not repeated.is_small:
+        return parsed(records).distinct()
+    once, again = (lookup_join(records, repeated, ["msg_id"], how) for how in ("anti", "semi"))
+    return parsed(once.union(again.distinct()))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

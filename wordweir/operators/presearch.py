@@ -15,7 +15,7 @@ from wordweir.functions.sql import Sql, let
 from wordweir.operators.documents import postings
 from wordweir.operators.queries import clauses_of
 from wordweir.scaling.joins import Measured, lookup_join, measure, salted_join
-from wordweir.session import concurrently, materialize
+from wordweir.session import concurrently, materialize, write_and_read
 
 # The trigger of a query that no known token can rule out. Every document has it.
 ANY_TOKEN = "''"
@@ -25,10 +25,15 @@ _SIGNATURE_HASHES = range(3)
 
 def stage(documents: DataFrame, queries: DataFrame, /, **facts: Sql) -> tuple[DataFrame, Measured]:
     """Store both sides of a search, which it reads more than once, and measure the queries."""
-    tasks = (lambda: materialize(documents), lambda: measure(queries, **facts))
+    tasks = (lambda: store_documents(documents), lambda: measure(queries, **facts))
     return tuple(concurrently(documents.sparkSession, *tasks))
 
 
+def store_documents(documents: DataFrame) -> DataFrame:
+    """``materialize``, but by columns if there are texts, which a pass over tokens then skips."""
+    return write_and_read(documents) if "text" in documents.columns else materialize(documents)
+
+
 def look_up_tokens(documents: DataFrame, table: Measured, key: str) -> DataFrame:
     """Join a table with a ``token`` column to the keys of the documents that hold that token."""
     # A salted join reads its input twice.

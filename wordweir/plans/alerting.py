@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.operators import alerts, subscriptions
 from wordweir.operators.matching import IS_LIVE, FormIndex, match_all_terms
+from wordweir.operators.presearch import store_documents
 from wordweir.plans.inputs import Inputs
 from wordweir.scaling.joins import lookup_join, measure
-from wordweir.session import concurrently, materialize, write_and_read
+from wordweir.session import concurrently, materialize
 from wordweir.sources.topics import FolderTopic
 from wordweir.sources.user_store import UserStore
 from wordweir.streaming import delivery
@@ -76,8 +77,7 @@ def fetch_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         follow,
         lambda: materialize(inputs.registry("registered_at")),
-        # As Parquet, so that matching and ranking never read the texts.
-        lambda: write_and_read(inputs.tokenized("arrived_at", "text")),
+        lambda: store_documents(inputs.tokenized("arrived_at", "text")),
     )
     periods = periods.where("ended_at IS NULL")
     matches = _live_matches(inputs, documents, registry, periods, ["arrived_at"])
@@ -187,7 +187,7 @@ def _followed_matches(
         inputs.spark,
         lambda: materialize(followers(inputs)),
         lambda: materialize(inputs.registry("registered_at")),
-        lambda: materialize(inputs.tokenized(*keep)),
+        lambda: store_documents(inputs.tokenized(*keep)),
     )
     return _live_matches(inputs, documents, registry, following, keep), following
 

@@ -76,6 +76,8 @@ def write_and_read(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and joins multiply those estimates. In a
     loop their digits multiply too, until planning takes longer than the work.
     """
+    if rows in _materialized and rows.inputFiles():
+        return rows
     path = new_workspace(rows.sparkSession)
     rows.write.parquet(path)
     return already_stored(rows.sparkSession.read.schema(rows.schema).parquet(path))
