@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 
 from wordweir.frames import summarize, with_columns, with_computed
-from wordweir.functions.sql import Sql, quote
+from wordweir.functions.sql import Sql, let, quote
 from wordweir.scaling.joins import measure
 
 BEGIN, SEPARATOR, ESCAPE = "<s>", "[SEP]", "\N{SYMBOL FOR ESCAPE}"
@@ -27,6 +27,7 @@ OTHER_MARKERS = ("[ROLE]", "[TEXT]", "[/ROLE]")
 TURNS_PER_PART = 1024
 
 _AROUND_MESSAGES = [*(marker for pair in MARKERS.values() for marker in pair), *OTHER_MARKERS]
+_NO_MESSAGES = "CAST(array() AS array<struct<role string, texts array<string>>>)"
 _LAST_PART = 2**63 - 1
 
 
@@ -47,14 +48,18 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         """struct(turn, coalesce(string(role), '') AS role,
                   coalesce(string(text), '') AS text) AS turn""",
     )
+    # A turn either takes the last message's place, after that message's texts, or opens a new one.
+    with_turn = let(
+        f"""array_append(slice(messages, 1, size(messages) - int(goes_on)), struct(
+                turn.role AS role,
+                array_append(if(goes_on, latest.texts, array()), said) AS texts))""",
+        said=escape("turn.text"),
+        latest="try_element_at(messages, -1)",
+        goes_on="latest.role <=> turn.role",
+    )
     merged = with_computed(
         summarize(rows, ["conv_id", "part"], turns="sort_array(collect_list(turn))"),
-        firsts="""filter(sequence(0, size(turns) - 1),
-                         no -> NOT turns[no].role <=> get(turns, no - 1).role)""",
-        messages=f"""zip_with(firsts, slice(firsts, 2, size(firsts)), (first, next) -> struct(
-            turns[first].role AS role,
-            transform(slice(turns, first + 1, coalesce(next, size(turns)) - first),
-                      turn -> {escape("turn.text")}) AS texts))""",
+        messages=f"aggregate(turns, {_NO_MESSAGES}, (messages, turn) -> {with_turn})",
     )
 
     def masked(text: Sql, mark: Sql = "'0'") -> Sql:
@@ -69,17 +74,17 @@ def read_turns(text: Sql) -> Sql:
     """The ``role`` and ``text`` of every turn in a formatted text, as they were before merging."""
     openers = [*(opener for opener, _ in MARKERS.values()), OTHER_MARKERS[0]]
     messages = f"split({text}, {quote(f'(?={_any_of(openers)})')})"
-    fields = f"split(message, {quote(_any_of(_AROUND_MESSAGES))})"
     known = (
         f"WHEN startswith(message, {quote(opener)}) THEN '{role}'"
         for role, (opener, _) in MARKERS.items()
     )
     role = f"CASE {' '.join(known)} ELSE {unescape('fields[1]')} END"
-    return f"""flatten(transform(
-        filter({messages}, (message, no) -> no > 0),
-        message -> transform(array({fields}), fields -> transform(
-            split(element_at(fields, -2), {quote(re.escape(SEPARATOR))}),
-            said -> struct({role} AS role, {unescape("said")} AS text)))[0]))"""
+    turns = let(
+        f"""transform(split(element_at(fields, -2), {quote(re.escape(SEPARATOR))}),
+                      said -> struct({role} AS role, {unescape("said")} AS text))""",
+        fields=f"split(message, {quote(_any_of(_AROUND_MESSAGES))})",
+    )
+    return f"flatten(transform(filter({messages}, (message, no) -> no > 0), message -> {turns}))"
 
 
 def under_mask(text: Sql, mask: Sql) -> Sql:
