@@ -32,7 +32,6 @@ _IS_COMPARABLE = """
 _TOLERANCE = 2e-3
 _SAMPLES_PER_LIST = 8
 _VECTORS_PER_STEP = 512
-_VALUES_PER_RERANK = 1 << 20
 _IDENTITY = ["hash_1", "hash_2"]
 _FOUND = "hash_1 long, hash_2 long, vec_id long, n_links long, linked_id long"
 
@@ -184,9 +183,9 @@ def _compare(quantizer: Quantizer, threshold: float, radius: float, tile: pa.Tab
 
 
 def _dots(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    n_steps = len(left) * vectors.shape[1] // _VALUES_PER_RERANK + 1
-    steps = zip(np.array_split(left, n_steps), np.array_split(right, n_steps))
-    return np.concatenate([np.einsum("ij,ij->i", vectors[a], vectors[b]) for a, b in steps])
+    """The products of pairs of vectors, read from one matrix product of those involved."""
+    (rows, row_of), (columns, column_of) = np.unique_inverse(left), np.unique_inverse(right)
+    return (vectors[rows] @ vectors[columns].T)[row_of, column_of]
 
 
 def _matrix(embeddings: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
