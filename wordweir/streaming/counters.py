@@ -9,6 +9,7 @@ from wordweir.frames import spread, summarize, with_columns
 from wordweir.functions.clock import HOUR, slot_no, slot_start
 from wordweir.operators import mining, ranking
 from wordweir.operators.documents import merge_copies
+from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import concurrently
 from wordweir.sources.stored import MergedTable
 from wordweir.streaming.archive import DocumentArchive
@@ -68,8 +69,10 @@ class HourlyMatchCounter(Service):
         added = summarize(matches, grain, n_matches="count(*)", n_distinct="1")
         earlier = self.search.matches.since(matches, _HOUR_START, batch_id)
         if earlier is not None:
-            counted = earlier.selectExpr(*grain, "true AS is_counted").distinct()
-            compared = added.join(counted, ["query_id", "hour_start", "doc_id"], "left")
+            key, probes = ["query_id", "hour_start", "doc_id"], measure(added)
+            earlier = earlier.selectExpr(*grain, "true AS is_counted")
+            counted = lookup_join(earlier, probes, key, "semi").distinct()
+            compared = probes.rows.join(counted, key, "left")
             added = with_columns(compared, n_distinct="if(is_counted, 0, 1)")
         self.counts.upsert(added, batch_id)
 
