@@ -1,11 +1,11 @@
 """Near-duplicate documents by MinHash: sketch, band, verify on full sets, and group.
 
-Equal sets are taken once. Sets that agree in a band share a bucket, and buckets are worked off in
-tiles of bounded size. A tile yields a spanning forest of its links and never its pairs.
+Equal sets are taken once, and sets that agree in a band share a bucket. All comparing is done in
+tiles of bounded size, each of which yields a spanning forest of its links and never its pairs.
 
-A bucket too large for one tile is first cut into slices that share one member, which joins a group
-of near copies at linear cost. Only if it then still holds several groups are these compared with
-one another, so no candidate is ever dropped.
+First every set meets just one pivot, the lowest set in any of its buckets, and some others that
+chose it. That joins a group of near copies at linear cost. Then, wherever a bucket still holds
+several groups, these are compared with one another, so no candidate is ever dropped.
 """
 
 from dataclasses import dataclass
@@ -30,13 +30,14 @@ from wordweir.llm.blocks import (
 )
 from wordweir.llm.components import connected_components, local_components
 from wordweir.llm.sketching import fingerprints, overlaps, shingle_sets, sketches
-from wordweir.scaling.joins import measure, salted_join
-from wordweir.session import write_and_read
+from wordweir.scaling.joins import Measured, lookup_join, measure, salted_join
+from wordweir.session import materialize, write_and_read
 
 # A set weighs its shingles and this much more, so that a tile of tiny sets is bounded too.
 _SET_WEIGHT = 2_000
 # Sketches that agree this many standard deviations less than a link's would aren't verified.
 _SCREEN_DEVIATIONS = 6
+_ANY_BAND = -1
 
 
 @dataclass(frozen=True)
@@ -59,14 +60,12 @@ class MinHash:
         The component is the smallest id that links lead to, and that document is kept. A text that
         is null or has no word links with nothing. Rows with equal ids count as one document with
         the links of all. A row with a null id links with nothing, has no component and is kept.
+        Long texts count whole, other columns are ignored, and an empty table gives no rows.
         """
         sketched, components = self._find(docs)
-        return sketched.join(components, F.expr("doc_id = node"), "left").selectExpr(
-            "doc_id",
-            "n_shingles",
-            "coalesce(component_id, doc_id) AS component_id",
-            "node IS NULL AS kept",
-        )
+        grouped = _with_component(sketched, components, "doc_id", "component_id")
+        kept = "doc_id <=> component_id AS kept"
+        return grouped.selectExpr("doc_id", "n_shingles", "component_id", kept)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows that ``group`` keeps, with all columns; of equal ids and texts, only one."""
@@ -96,25 +95,24 @@ class MinHash:
             ["fingerprint"],
         ).select("copy_id", "doc_id")
 
-        members = write_and_read(self._bucket_members(sets))
-        crowded = members.where("n_slices > 1")
-        candidates = write_and_read(self._screened(_slices(members), sets))
-        wanted = candidates.select("set_no").union(crowded.select("set_no")).distinct()
-        full_sets = write_and_read(self._full_sets(texts, sets.join(wanted, "set_no")))
-        components = connected_components(self._verified(candidates, full_sets).union(copies))
+        members = write_and_read(self._bucket_members(sets).join(sets, "set_no"))
+        full_sets = write_and_read(self._full_sets(texts, members))
+        links = self._verified(measure(self._tiles_around_pivots(members)), full_sets)
+        components = connected_components(links.union(copies))
 
-        undecided = write_and_read(_in_mixed_buckets(crowded, full_sets, components))
+        undecided = self._undecided(members, components, full_sets)
         if not undecided.isEmpty():
-            hopeful = write_and_read(self._able_to_link(undecided, full_sets))
-            tiles = _tiles_across_groups(hopeful, self.slice_weight)
-            candidates = write_and_read(self._screened(tiles, sets))
-            links = write_and_read(self._verified(candidates, full_sets))
-            if not links.isEmpty():
-                components = connected_components(components.union(links))
+            candidates = self._screened(self._tiles_across_groups(undecided), members)
+            links = self._verified(candidates, full_sets)
+            for end in links.columns:
+                links = _with_component(links, components, end, end)
+            bridges = materialize(links.where("doc_id != linked_id").distinct())
+            if not bridges.isEmpty():
+                components = connected_components(components.union(bridges))
         return sketched, components
 
     def _bucket_members(self, sets: DataFrame) -> DataFrame:
-        """Each set in each bucket that it shares; of buckets with the same sets, only the first."""
+        """The ``buckets`` that each set shares and its ``pivot``; equal buckets count once."""
         band_bytes = 2 * self.band_size
         keys = (
             f"xxhash64({band}, substring(sketch, {band * band_bytes + 1}, {band_bytes}))"
@@ -131,10 +129,76 @@ class MinHash:
             size="count(*)",
             roster="bit_xor(xxhash64(set_no))",
             pivot="min(set_no)",
-            n_slices=f"ceil(sum(weight) / {self.slice_weight})",
         ).where("size > 1")
-        firsts = summarize(shared, ["roster", "pivot", "n_slices"], bucket="min_by(bucket, band)")
-        return salted_join(bands, write_and_read(firsts.drop("roster")), ["bucket"])
+        firsts = summarize(shared, ["roster", "pivot"], bucket="min_by(bucket, band)")
+        return summarize(
+            lookup_join(bands, measure(firsts.drop("roster")), ["bucket"]),
+            ["set_no", "weight"],
+            buckets="collect_list((bucket, band))",
+            pivot="min(pivot)",
+        )
+
+    def _tiles_around_pivots(self, members: DataFrame) -> DataFrame:
+        """A tile for each slice of the sets that chose a pivot, together with that pivot."""
+        sizes = summarize(members, ["pivot"], n_slices=f"ceil(sum(weight) / {self.slice_weight})")
+        sliced = measure(sizes.where("n_slices > 1"))
+        choices = lookup_join(members.select("set_no", "pivot"), sliced, ["pivot"], "left")
+        return choices.selectExpr(
+            "xxhash64(pivot, pmod(xxhash64(set_no), n_slices)) AS tile",
+            "explode(array(set_no, pivot)) AS set_no",
+        ).distinct()
+
+    def _undecided(
+        self, members: DataFrame, components: DataFrame, full_sets: DataFrame
+    ) -> DataFrame:
+        """The sets in each ``pool`` within which groups, told apart by ``label``, are yet to meet.
+
+        A small bucket with several groups is a pool. Crowded ones are pooled by their largest
+        group, which would else be compared again for each band, and have no ``band`` of their own.
+        """
+        labelled = _with_component(members.drop("sketch"), components, "doc_id", "label")
+        filed = materialize(labelled).selectExpr("set_no", "label", "weight", "inline(buckets)")
+        buckets = _weighed(filed, "bucket").selectExpr(
+            "bucket",
+            f"if(largest_weight + other_weight > {self.slice_weight}, largest, NULL) AS crowd",
+        )
+        pooled = materialize(
+            lookup_join(filed, measure(buckets), ["bucket"])
+            .selectExpr(
+                "if(crowd IS NULL, bucket, xxhash64(crowd)) AS pool",
+                f"if(crowd IS NULL, band, {_ANY_BAND}) AS band",
+                "set_no",
+                "label",
+                "weight",
+            )
+            .distinct()
+        )
+        crowded = pooled.where(f"band = {_ANY_BAND}")
+        if crowded.isEmpty():
+            return pooled
+        labels = measure(crowded.select("set_no", "label").distinct())
+        able = self._able_to_link(write_and_read(full_sets.join(labels.join_side(), "set_no")))
+        hopeful = crowded.join(able, "set_no", "semi")
+        return materialize(pooled.where(f"band != {_ANY_BAND}").unionByName(hopeful))
+
+    def _tiles_across_groups(self, pooled: DataFrame) -> DataFrame:
+        """Tiles in which any two sets of a pool meet, unless both are in its largest group."""
+        pools = _weighed(pooled, "pool").selectExpr(
+            "pool",
+            "largest",
+            f"ceil(largest_weight / {self.slice_weight}) AS n_largest",
+            f"ceil(other_weight / {self.slice_weight}) AS n_others",
+        )
+        sliced = with_columns(
+            lookup_join(pooled, measure(pools), ["pool"]),
+            own="""if(label = largest, n_others + pmod(xxhash64(set_no), n_largest),
+                      pmod(xxhash64(set_no), n_others))""",
+            n_met="if(label = largest, n_others, n_others + n_largest)",
+        )
+        # A tile is two slices, and the sets within each of them meet there too.
+        met = sliced.selectExpr("*", "explode(sequence(0L, n_met - 1)) AS met").where("met != own")
+        tile = "xxhash64(pool, least(own, met), greatest(own, met)) AS tile"
+        return met.selectExpr(tile, "band", "set_no", "label")
 
     def _full_sets(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
         """The ``shingles`` of some sets, made again from the texts of their first documents."""
@@ -143,32 +207,30 @@ class MinHash:
         made = map_batches(texts.join(wanted.join_side(), "doc_id"), self._shingle, schema)
         return made.dropDuplicates(["set_no"])
 
-    def _able_to_link(self, members: DataFrame, full_sets: DataFrame) -> DataFrame:
-        """The members with enough shingles that also occur outside their group.
+    def _able_to_link(self, full_sets: DataFrame) -> DataFrame:
+        """The sets with enough shingles that also occur under another ``label``.
 
         This exact bound takes linear time, and clears buckets that only a common passage filled.
         """
-        labelled = full_sets.join(members.select("set_no", "label").distinct(), "set_no")
         schema = "set_no long, label long, n_shingles long, shingle long"
-        shingles = map_batches(labelled, _explode_shingles, schema)
+        shingles = map_batches(full_sets, _explode_shingles, schema)
         seen = summarize(shingles, ["shingle"], is_common="min(label) != max(label)")
-        common = write_and_read(seen.where("is_common").select("shingle"))
+        common = measure(seen.where("is_common").select("shingle"))
         shares = summarize(
-            salted_join(shingles, common, ["shingle"], "semi"),
+            lookup_join(shingles, common, ["shingle"], "semi"),
             ["set_no", "n_shingles"],
             n_common="count(*)",
         )
-        able = shares.where(f"100 * n_common >= {self.percent} * n_shingles")
-        return members.join(able, "set_no", "semi")
+        return shares.where(f"100 * n_common >= {self.percent} * n_shingles")
 
-    def _screened(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    def _screened(self, tiles: DataFrame, sets: DataFrame) -> Measured:
         """``tile`` and ``set_no`` of the members whose sketch promises a link in that tile."""
-        rows = salted_join(tiles, sets.select("set_no", "sketch"), ["set_no"])
-        return map_batches(_by_tile(rows), self._screen, "tile long, set_no long")
+        rows = lookup_join(sets.select("set_no", "sketch"), measure(tiles), ["set_no"])
+        return measure(map_batches(_by_tile(rows), self._screen, "tile long, set_no long"))
 
-    def _verified(self, candidates: DataFrame, full_sets: DataFrame) -> DataFrame:
-        rows = salted_join(candidates, full_sets, ["set_no"])
-        return map_batches(_by_tile(rows), self._verify, "doc_id long, linked_id long")
+    def _verified(self, candidates: Measured, full_sets: DataFrame) -> DataFrame:
+        rows = _by_tile(lookup_join(full_sets, candidates, ["set_no"]))
+        return materialize(map_batches(rows, self._verify, "doc_id long, linked_id long"))
 
     def _sketch(self, batches: Batches) -> Batches:
         size = self.n_bands * self.band_size
@@ -208,7 +270,8 @@ class MinHash:
                     break
                 left = open_rows[label[open_rows] != label[open_rows + gap]]
                 left = left[~(is_promising[left] & is_promising[left + gap])]
-                left = left[(band_keys[left] == band_keys[left + gap]).argmax(1) == band[left]]
+                first_band = (band_keys[left] == band_keys[left + gap]).argmax(1)
+                left = left[(band[left] == first_band) | (band[left] == _ANY_BAND)]
                 left = left[np.count_nonzero(sketch[left] == sketch[left + gap], axis=1) >= least]
                 is_promising[left] = is_promising[left + gap] = True
             yield rows.select(["tile", "set_no"]).filter(is_promising)
@@ -233,45 +296,21 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile")
 
 
-def _slices(members: DataFrame) -> DataFrame:
-    """A tile for each slice of a bucket, together with the bucket's first set."""
-    tiles = members.selectExpr(
-        "xxhash64(bucket, pmod(xxhash64(set_no), n_slices)) AS tile",
-        "band",
-        "explode(array(set_no, pivot)) AS set_no",
-    )
-    return tiles.distinct().withColumn("label", F.col("set_no"))
-
-
-def _in_mixed_buckets(members: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, each with its group as ``label``."""
-    labels = sets.join(components, F.expr("doc_id = node"), "left").selectExpr(
-        "set_no", "coalesce(component_id, doc_id) AS label"
-    )
-    labelled = write_and_read(members.join(labels, "set_no"))
-    buckets = summarize(labelled, ["bucket"], is_mixed="min(label) != max(label)")
-    return salted_join(labelled, buckets.where("is_mixed"), ["bucket"], "semi")
-
-
-def _tiles_across_groups(members: DataFrame, slice_weight: int) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both are in its largest group."""
-    groups = summarize(members, ["bucket", "label"], weight="sum(weight)")
-    buckets = summarize(
-        groups,
-        ["bucket"],
-        largest="max_by(label, weight)",
-        n_largest=f"ceil(max(weight) / {slice_weight})",
-        n_others=f"ceil((sum(weight) - max(weight)) / {slice_weight})",
-    )
-    sliced = with_columns(
-        salted_join(members, write_and_read(buckets.where("n_others > 0")), ["bucket"]),
-        own="""if(label = largest, n_others + pmod(xxhash64(set_no), n_largest),
-                  pmod(xxhash64(set_no), n_others))""",
-        n_met="if(label = largest, n_others, n_others + n_largest)",
-    )
-    return sliced.selectExpr("*", "explode(sequence(0L, n_met - 1)) AS met").selectExpr(
-        "xxhash64(bucket, least(own, met), greatest(own, met)) AS tile", "band", "set_no", "label"
-    )
+def _with_component(rows: DataFrame, components: DataFrame, of: str, name: str) -> DataFrame:
+    """Set the column ``name`` to the component of the id in the column ``of``."""
+    joined = rows.join(components.toDF(of, "smallest"), of, "left")
+    return joined.withColumn(name, F.coalesce("smallest", of)).drop("smallest")
+
+
+def _weighed(members: DataFrame, key: str) -> DataFrame:
+    """For each ``key`` with several labels: the ``largest``, its weight and that of the others."""
+    return summarize(
+        summarize(members, [key, "label"], weight="sum(weight)"),
+        [key],
+        largest="max((weight, label)).label",
+        largest_weight="max(weight)",
+        other_weight="sum(weight) - max(weight)",
+    ).where("other_weight > 0")
 
 
 def _explode_shingles(batches: Batches) -> Batches:
