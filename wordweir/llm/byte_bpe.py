@@ -43,7 +43,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _BLOCK_BYTES = 8 << 20
 _TEXT_BYTES_PER_BUCKET = 16 << 20
 _TOKENS_PER_BATCH = 200_000
-_BLOCKS = "block long, parcels array<struct<bucket long, columns array<binary>>>"
+_BLOCKS = "block long, parcels array<struct<bucket long, columns binary>>"
 # A block's first parcel goes to no bucket: ids, their null flags, words per text, and positions.
 _LAYOUT = (np.int64, np.bool_, np.int32, np.int32, np.int32)
 
@@ -63,7 +63,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     encoded = map_buckets(
         blocks.selectExpr("block", f"inline({drop_first('parcels')})"),
         partial(_encode_bucket, ranks),
-        "block long, bucket long, ids array<binary>",
+        "block long, bucket long, ids binary",
     )
     answers = summarize(encoded, ["block"], answers="sort_array(collect_list(struct(bucket, ids)))")
     answered = blocks.join(answers.hint("merge"), "block", "left")
@@ -106,7 +106,7 @@ def _explode_words(pattern: str, n_buckets: int, batches: Batches) -> Batches:
     find_words, task = regex.compile(pattern).findall, TaskContext.get().partitionId()
     for number, block in enumerate(text_blocks(batches, _BLOCK_BYTES)):
         parcels = _parcels_of(block, find_words, n_buckets)
-        content = b"".join(column for parcel in parcels for column in parcel["columns"])
+        content = b"".join(parcel["columns"] for parcel in parcels)
         name = xxhash.xxh3_64_intdigest(content, seed=task << 32 | number) >> 1
         yield pa.record_batch({"block": [name], "parcels": [parcels]})
 

@@ -49,7 +49,7 @@ _OUTLINES = (
     "doc_id long, is_training boolean, n_tokens long, n_known long, log_counts double, "
     "pairs array<long>"
 )
-_PARCELS = "bucket long, columns array<binary>"
+_PARCELS = "bucket long, columns binary"
 _SUMS = "doc_id long, n_known long, log_counts double, score double"
 
 

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame
 from wordweir.llm.arrays import run_bounds
 from wordweir.llm.blocks import Batches, map_batches
 
+# From this many values on, each byte place of a column is worth an entropy code of its own.
+_MIN_VALUES_PER_CODE = 500
+
 
 def bucket_count(texts: DataFrame, bytes_per_bucket: int) -> int:
     """Enough buckets for the bytes in ``text``, and one per shuffle partition at least."""
@@ -31,21 +34,32 @@ def deal(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(buckets[order[start]]), order[start:end]
 
 
-def pack(*columns: np.ndarray) -> list[bytes]:
-    """Compress every byte place of every column by itself; most high bytes then cost nothing."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    tables = (np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize) for x in columns)
-    return [compress(place.tobytes()) for table in tables for place in table.T]
-
-
-def unpack(parcel: list[bytes], *dtypes: type) -> list[np.ndarray]:
+def pack(*columns: np.ndarray) -> bytes:
+    """Compress the columns one byte place after the other; most high bytes then cost nothing."""
+    lengths = np.array([len(column) for column in columns], np.uint32)
+    size = sum(column.nbytes for column in (lengths, *columns))
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size)
+    parts = [stream.compress(lengths.tobytes())]
+    for column in columns:
+        places = np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.itemsize).T
+        if len(column) < _MIN_VALUES_PER_CODE:
+            parts.append(stream.compress(places.tobytes()))
+            continue
+        for place in places:
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+            parts.append(stream.compress(place.tobytes()))
+    return b"".join([*parts, stream.flush()])
+
+
+def unpack(parcel: bytes, *dtypes: type) -> list[np.ndarray]:
     """The columns that ``pack`` was given."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    places = (np.frombuffer(decompress(place), np.uint8) for place in parcel)
-    return [
-        np.stack([next(places) for _ in range(np.dtype(dtype).itemsize)], 1).ravel().view(dtype)
-        for dtype in dtypes
-    ]
+    data = np.frombuffer(zstandard.decompress(parcel), np.uint8)
+    start, columns = 4 * len(dtypes), []
+    for length, dtype in zip(data[:start].view(np.uint32).tolist(), map(np.dtype, dtypes)):
+        places = data[start : start + length * dtype.itemsize].reshape(dtype.itemsize, length)
+        columns.append(places.T.flatten().view(dtype))
+        start += places.size
+    return columns
 
 
 def map_buckets(

@@ -31,7 +31,7 @@ _TEXT_BYTES_PER_BUCKET = 8 << 20
 # A bucket is reduced to its distinct windows whenever this many have come in since.
 _WINDOWS_PER_STEP = 1_500_000
 _ID_OR_LAST = f"coalesce(bigint(doc_id), {2**63 - 1})"
-_PARCELS = "bucket long, is_repeat boolean, windows array<binary>"
+_PARCELS = "bucket long, is_repeat boolean, windows binary"
 _INTERVALS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULTS = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 
