@@ -66,7 +66,7 @@ def test_a_retried_load_adds_nothing_and_the_next_continues(spark, odd_dir, tmp_
         assert all(place.msg_offset == no for no, place in enumerate(partition))
 
 
-def test_files_are_published_in_rounds_and_then_once_more(spark, odd_dir):
+def test_files_are_published_as_they_appear_and_then_once_more(spark, odd_dir):
     records = sorted(intake.publish_files_again(spark, odd_dir).collect(), key=lambda r: r.msg_id)
     assert sorted((*record[:4], record.payload) for record in records) == [
         (load_no, line_id, file_name, (line_no - 1) // 100, f"{text}\n")
