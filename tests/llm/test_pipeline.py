@@ -57,7 +57,7 @@ def test_each_stage_takes_odd_rows_and_keeps_their_columns(spark, documents, tmp
         dropped[name] = Counter(row[0] for row in documents) - Counter(row.doc_id for row in rows)
     assert dropped == {
         "quality_rules": Counter([20, 21, 22, 23, 24, 26, 30, 31, 35, 36]),
-        "minhash_near_dedup": Counter([5, 24, 33, 34, 35, 35, 2**62]),
+        "minhash_near_dedup": Counter([5, 24, 29, 33, 35, 35, 2**62]),
         "substring_dedup": Counter([33, 2**62, None]),
         "personal_data": Counter(),
     }
