@@ -71,6 +71,21 @@ def test_crowded_buckets_lose_no_link(crowded_spark):
     assert bag(found, *COLUMNS) == expected
 
 
+def test_a_large_group_is_joined_without_meeting_all_its_pairs(spark, monkeypatch):
+    random, base = Random(2), prose(1, 200)
+    documents = [(no, " ".join([*edited(base, random, 1), f"own{no}"])) for no in range(400)]
+    n_verified, verified = [], MinHash._verified
+
+    def counting(self, candidates, full_sets):
+        n_verified.append(candidates.rows.count())
+        return verified(self, candidates, full_sets)
+
+    monkeypatch.setattr(MinHash, "_verified", counting)
+    groups = MinHash(slice_weight=20_000).group(table(spark, documents))
+    assert bag(groups, "component_id") == {(0,): 400}
+    assert sum(n_verified) < 3 * 400
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(docs, documents):
     kept_ids = {doc_id for doc_id, _, _, kept in brute_force(documents, 5) if kept}
     kept = MinHash().deduplicate(docs)

@@ -3,8 +3,8 @@
 Equal sets are taken once, and sets that agree in a band share a bucket. All comparing is done in
 tiles of bounded size, each of which yields a spanning forest of its links and never its pairs.
 
-First every set meets just one pivot, the lowest set in any of its buckets, and some others that
-chose it. That joins a group of near copies at linear cost. Then, wherever a bucket still holds
+First every set goes into at most two tiles, one of them with its pivot, the lowest set in any of
+its buckets. That joins a group of near copies at linear cost. Then, wherever a bucket still holds
 several groups, these are compared with one another, so no candidate is ever dropped.
 """
 
@@ -97,7 +97,7 @@ class MinHash:
 
         members = write_and_read(self._bucket_members(sets).join(sets, "set_no"))
         full_sets = write_and_read(self._full_sets(texts, members))
-        links = self._verified(measure(self._tiles_around_pivots(members)), full_sets)
+        links = self._verified(measure(self._first_tiles(members)), full_sets)
         components = connected_components(links.union(copies))
 
         undecided = self._undecided(members, components, full_sets)
@@ -129,24 +129,34 @@ class MinHash:
             size="count(*)",
             roster="bit_xor(xxhash64(set_no))",
             pivot="min(set_no)",
+            n_slices=f"ceil(sum(weight) / {self.slice_weight})",
         ).where("size > 1")
-        firsts = summarize(shared, ["roster", "pivot"], bucket="min_by(bucket, band)")
+        firsts = summarize(shared, ["roster", "pivot", "n_slices"], bucket="min_by(bucket, band)")
         return summarize(
             lookup_join(bands, measure(firsts.drop("roster")), ["bucket"]),
             ["set_no", "weight"],
             buckets="collect_list((bucket, band))",
             pivot="min(pivot)",
+            fullest="max((n_slices, bucket))",
         )
 
-    def _tiles_around_pivots(self, members: DataFrame) -> DataFrame:
-        """A tile for each slice of the sets that chose a pivot, together with that pivot."""
+    def _first_tiles(self, members: DataFrame) -> DataFrame:
+        """A tile for each slice of the sets that chose a pivot, together with that pivot.
+
+        The pivot may be no true copy. So the sets of crowded buckets are sliced a second time, in
+        another way, which ties the slices of a large group to one another.
+        """
         sizes = summarize(members, ["pivot"], n_slices=f"ceil(sum(weight) / {self.slice_weight})")
         sliced = measure(sizes.where("n_slices > 1"))
         choices = lookup_join(members.select("set_no", "pivot"), sliced, ["pivot"], "left")
-        return choices.selectExpr(
+        around_pivots = choices.selectExpr(
             "xxhash64(pivot, pmod(xxhash64(set_no), n_slices)) AS tile",
             "explode(array(set_no, pivot)) AS set_no",
-        ).distinct()
+        )
+        crosswise = members.where("fullest.n_slices > 1").selectExpr(
+            "xxhash64(fullest, pmod(xxhash64(fullest, set_no), fullest.n_slices))", "set_no"
+        )
+        return around_pivots.distinct().union(crosswise)
 
     def _undecided(
         self, members: DataFrame, components: DataFrame, full_sets: DataFrame
@@ -155,6 +165,7 @@ class MinHash:
 
         A small bucket with several groups is a pool. Crowded ones are pooled by their largest
         group, which would else be compared again for each band, and have no ``band`` of their own.
+        Sets that meet in such a pool count as one group in the small ones.
         """
         labelled = _with_component(members.drop("sketch"), components, "doc_id", "label")
         filed = materialize(labelled).selectExpr("set_no", "label", "weight", "inline(buckets)")
@@ -164,11 +175,12 @@ class MinHash:
         )
         pooled = materialize(
             lookup_join(filed, measure(buckets), ["bucket"])
+            .withColumn("home", F.expr("min(crowd) OVER (PARTITION BY set_no)"))
             .selectExpr(
                 "if(crowd IS NULL, bucket, xxhash64(crowd)) AS pool",
                 f"if(crowd IS NULL, band, {_ANY_BAND}) AS band",
                 "set_no",
-                "label",
+                "if(crowd IS NULL AND home IS NOT NULL, xxhash64(home), label) AS label",
                 "weight",
             )
             .distinct()
