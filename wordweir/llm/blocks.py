@@ -1,7 +1,6 @@
 """Running numpy over a table in blocks of bounded size."""
 
 import os
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -30,9 +29,12 @@ def in_stable_order(texts: DataFrame) -> DataFrame:
     return texts.sortWithinPartitions("doc_id", "text")
 
 
-def unused_name() -> str:
-    """A name for a helper column that can't clash with any of the caller's."""
-    return f"_{uuid.uuid4().hex}"
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column, with enough underscores to clash with none of the caller's."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -62,7 +64,7 @@ def with_results(
 
     # Marked so that a filter on one result doesn't make Spark compute all of them twice.
     once = F.arrow_udf(apply, schema).asNondeterministic()
-    name = unused_name()
+    name = unused_name(rows, "_results")
     rows = rows.withColumn(name, once(F.coalesce(F.col(text).cast("string"), F.lit("")), *more))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

@@ -69,7 +69,7 @@ class MinHash:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows that ``group`` keeps, with all columns; of equal ids and texts, only one."""
-        dropped_id, copy_no = unused_name(), unused_name()
+        dropped_id, copy_no = unused_name(docs, "node"), unused_name(docs, "copy_no")
         dropped = self._find(docs)[1].selectExpr(f"node AS {dropped_id}")
         kept = docs.join(dropped.hint("merge"), F.expr(f"doc_id = {dropped_id}"), "anti")
         number = "row_number() OVER (PARTITION BY doc_id, text ORDER BY doc_id)"

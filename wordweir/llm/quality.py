@@ -80,7 +80,7 @@ class QualityModel:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that ``assess`` keeps, with just their own columns."""
-        name = unused_name()
+        name = unused_name(docs, "kept")
 
         def verdict(texts: pa.Array) -> dict:
             return {name: self._assess(texts)["kept"]}

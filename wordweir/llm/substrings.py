@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     windows = map_batches(in_stable_order(texts), hash_windows, _PARCELS)
     repeats = map_buckets(windows, partial(_find_repeats, n_buckets), _PARCELS)
 
-    owner, keys = unused_name(), unused_name()
+    owner, keys = unused_name(docs, "owner"), unused_name(docs, "keys")
     per_document = map_buckets(repeats, _keys_by_holder, "doc_id long, keys binary")
     per_document = per_document.toDF(owner, keys)
     joined = docs.join(per_document.hint("merge"), F.expr(f"{_ID_OR_LAST} = {owner}"), "left")
