@@ -1,8 +1,11 @@
 """Token ids of whole texts by a ``tokenizers`` file."""
 
 import os
+import struct
+from collections.abc import Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import batched, pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +18,7 @@ TOKEN_ID = np.dtype("<u4")
 
 # Frequent words come early, so the memory simply stops growing when it is full.
 _REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED = 32
 _WORDS_PER_CALL = 512
 _PROBE = " It's one,  two\tand\n\n3 4\r\n. \v\fEnd "
 
@@ -36,6 +40,11 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
+        # Whether a word of ASCII letters reaches the model in one piece, in lower case.
+        self._model, added = self._tokenizer.model, self._tokenizer.get_added_tokens_decoder()
+        self._letters_stay_whole = not any(x.content.isalpha() for x in added.values()) and (
+            self._spell_letters(ascii_letters.encode()) == self._ids(ascii_letters)
+        )
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,24 +57,32 @@ class TextEncoder:
         return ids, word_bounds[words.bounds]
 
     def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, TOKEN_ID).tobytes()
+        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
-        spelled = list(map(self._known.get, words))
-        missing = [no for no, ids in enumerate(spelled) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            asked = missing[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(
-                [words[no].decode() for no in asked], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(asked) + 1)) * TOKEN_ID.itemsize
-            for no, (start, end) in zip(asked, pairwise(cuts.tolist())):
-                spelled[no] = ids[start:end]
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known.update((words[no], spelled[no]) for no in asked if len(words[no]) < 32)
-        return spelled
+        missing = [word for word in words if word not in self._known]
+        plain = [word for word in missing if word.isalpha()] if self._letters_stay_whole else []
+        new = dict(zip(plain, map(self._spell_letters, plain)))
+        for others in batched([word for word in missing if word not in new], _WORDS_PER_CALL):
+            new.update(zip(others, self._spell(others)))
+        if len(self._known) < _REMEMBERED_WORDS:
+            self._known.update(item for item in new.items() if len(item[0]) < _LONGEST_REMEMBERED)
+        return list(map(self._known.get, words, map(new.get, words)))
+
+    def _spell(self, words: Sequence[bytes]) -> list[bytes]:
+        texts = [word.decode() for word in words]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        ids = _as_bytes(encoding.ids)
+        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
+        return [ids[start:end] for start, end in pairwise(cuts.tolist())]
+
+    def _spell_letters(self, word: bytes) -> bytes:
+        """Skip normalising and splitting, which cost twice as much as merging."""
+        return _as_bytes([token.id for token in self._model.tokenize(word.decode().lower())])
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
