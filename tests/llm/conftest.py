@@ -1,12 +1,21 @@
 import os
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.llm import corpus
+from wordweir.llm.parcels import MAX_FAN_OUT
 from wordweir.session import write_and_read
 
 
+@pytest.fixture(scope="session")
+def relaying_spark(spark) -> SparkSession:
+    """A session in which parcels take several hops, as those of a very large corpus do."""
+    session = spark.newSession()
+    session.conf.set(MAX_FAN_OUT, "6")
+    return session
+
+
 @pytest.fixture(scope="session")
 def documents() -> list[corpus.Document]:
     return corpus.odd_documents()

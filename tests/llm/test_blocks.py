@@ -2,13 +2,14 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, components_of, words_of
-from wordweir.llm.blocks import slices_of, text_blocks, whole_groups
+from wordweir.llm.blocks import map_batches, slices_of, text_blocks, whole_groups
 from wordweir.llm.components import connected_components, local_components
-from wordweir.llm.parcels import deal, pack, unpack
+from wordweir.llm.parcels import PARCELS, Route, deal, pack, unpack
 from wordweir.llm.words import split_words
 
 quick = settings(max_examples=60, deadline=None, database=None)
@@ -69,6 +70,36 @@ def test_parcels_give_back_what_was_dealt():
     }
 
 
+def route_of_numbers(n_buckets, fan_out):
+    return Route(n_buckets, fan_out, pack, lambda parcel: unpack(parcel, np.int64))
+
+
+@pytest.mark.parametrize("n_buckets, n_hops", [(1, 1), (1000, 1), (1001, 2), (10**8, 3)])
+def test_a_block_makes_few_parcels_however_many_buckets_there_are(n_buckets, n_hops):
+    route = route_of_numbers(n_buckets, fan_out=1000)
+    buckets = np.random.default_rng(0).integers(n_buckets, size=50_000)
+    assert sum(map(len, route.send(buckets, buckets))) <= 1000
+    assert len(route.strides) == n_hops
+
+
+@pytest.mark.parametrize("fan_out", [50, 8, 4])
+def test_every_record_reaches_its_bucket_once(spark, fan_out):
+    route = route_of_numbers(50, fan_out)
+
+    def send(batches):
+        for batch in batches:
+            yield from route.send(batch["id"].to_numpy() ** 2 % 50, batch["id"].to_numpy())
+
+    def receive(bucket, parcels):
+        numbers = np.concatenate([route.unwrap(parcel["columns"])[0] for parcel in parcels])
+        yield pa.record_batch({"bucket": [bucket], "numbers": [np.sort(numbers)]})
+
+    sent = map_batches(spark.range(0, 3000, numPartitions=5), send, PARCELS)
+    rows = route.deliver(sent, receive, "bucket long, numbers array<long>").collect()
+    expected = {bucket: [no for no in range(3000) if no**2 % 50 == bucket] for bucket in range(50)}
+    assert sorted(map(tuple, rows)) == [item for item in expected.items() if item[1]]
+
+
 @quick
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), max_size=25))
 def test_local_components_equal_brute_force(links):

@@ -4,8 +4,8 @@ from math import inf
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import CLASHING, words_of
-from wordweir.llm import substrings
+from tests.llm.corpus import CLASHING, bag, table, words_of
+from wordweir.llm import parcels, substrings
 from wordweir.llm.substrings import remove_repeated_passages
 
 
@@ -45,11 +45,18 @@ def test_cuts_equal_brute_force(docs, documents, width):
         assert cut == {28: "between", 29: " lead", 31: "end", 35: "more", **emptied}
 
 
+def test_relayed_windows_give_the_same_cuts(relaying_spark, documents):
+    cut = remove_repeated_passages(table(relaying_spark, documents), width=2)
+    expected = Counter(row[:3] for row in brute_force(documents, width=2))
+    assert bag(cut, "doc_id", "n_words", "n_removed") == expected
+
+
 def test_a_bucket_may_be_reduced_in_steps_and_in_any_order(monkeypatch):
-    monkeypatch.setattr(substrings, "_WINDOWS_PER_STEP", 1)
+    monkeypatch.setattr(parcels, "_RECORDS_PER_STEP", 1)
+    by_window, by_holder = substrings._routes(n_buckets=1, fan_out=2)
     blocks = [pa.record_batch({"doc_id": [no], "text": [f"a b c{no}"]}) for no in (5, 7, 2, 9)]
-    windows = pa.Table.from_batches(substrings._hash_windows(2, 1, blocks)).to_pylist()
-    repeats = pa.Table.from_batches(substrings._find_repeats(1, 0, windows)).to_pylist()
+    windows = pa.Table.from_batches(substrings._hash_windows(2, by_window, blocks)).to_pylist()
+    repeats = pa.Table.from_batches(substrings._find_repeats(by_holder, 0, windows)).to_pylist()
     assert next(substrings._keys_by_holder(0, repeats))["doc_id"].to_pylist() == [5, 7, 9]
 
 

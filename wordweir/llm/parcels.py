@@ -4,22 +4,112 @@ A task deals the records of a block to buckets by key and sends each bucket one
 compressed columns. Buckets grow in number with the corpus, so that each fits into a task.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, groupby, pairwise
+from math import ceil
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.llm.arrays import run_bounds
 from wordweir.llm.blocks import Batches, map_batches
 
+# Some records, as arrays of equal length.
+Columns = Sequence[np.ndarray]
+# Works off one bucket, given its number and its rows.
+BucketFunction = Callable[[int, Iterator[dict]], Batches]
+
+MAX_FAN_OUT = "spark.wordweir.maxFanOut"
+PARCELS = "bucket long, columns binary, onward binary"
+
+_DEFAULT_FAN_OUT = 8192
+_RECORDS_PER_STEP = 1_500_000
 # From this many values on, each byte place of a column is worth an entropy code of its own.
 _MIN_VALUES_PER_CODE = 500
 
 
+@dataclass(frozen=True)
+class Route:
+    """Takes records to their buckets in as many shuffles as keep the parcels well filled.
+
+    A block that is dealt to a million buckets at once makes a parcel of nearly every record. So one
+    hop settles one digit of the bucket's number, out of about ``fan_out`` at most, and the sending
+    task's number stands in for the digits after it. There are thus as many relays as buckets, and a
+    task that runs again sends each record the same way. Records that share a parcel and a bucket
+    stay together and in order.
+
+    ``wrap`` turns columns into a parcel's bytes, and ``unwrap`` turns those back.
+    """
+
+    n_buckets: int
+    fan_out: int
+    wrap: Callable[..., bytes]
+    unwrap: Callable[[bytes], Columns]
+
+    @property
+    def strides(self) -> list[int]:
+        """Per hop, the number of buckets whose records still travel together."""
+        n_hops = next(n for n in count(1) if self.fan_out**n >= self.n_buckets)
+        radix = ceil(self.n_buckets ** (1 / n_hops))
+        return [radix**later_hops for later_hops in reversed(range(n_hops))]
+
+    def send(self, buckets: np.ndarray, *columns: np.ndarray, hop: int = 0) -> Batches:
+        """Rows of ``PARCELS`` that start each record on its way to its bucket."""
+        buckets, stride, task = buckets.astype(np.int64), self.strides[hop], TaskContext.get()
+        lane = task.partitionId() % stride if task else 0
+        parcels = [
+            {
+                "bucket": digits * stride + lane,
+                "columns": self.wrap(*(column[own] for column in columns)),
+                "onward": pack(buckets[own]) if stride > 1 else b"",
+            }
+            for digits, own in deal(buckets // stride)
+        ]
+        if parcels:
+            yield pa.RecordBatch.from_pylist(parcels)
+
+    def deliver(self, parcels: DataFrame, function: BucketFunction, schema: str) -> DataFrame:
+        """Bring what was sent to its buckets, and stream each bucket through ``function``."""
+        for hop in range(1, len(self.strides)):
+            parcels = map_buckets(parcels, partial(self._relay, hop), PARCELS)
+        return map_buckets(parcels, function, schema)
+
+    def _relay(self, hop: int, _relay_no: int, parcels: Iterator[dict]) -> Batches:
+        opened = ([*unpack(x["onward"], np.int64), *self.unwrap(x["columns"])] for x in parcels)
+        for buckets, *columns in in_steps(opened):
+            yield from self.send(buckets, *columns, hop=hop)
+
+
+def max_fan_out(spark: SparkSession) -> int:
+    """To how many buckets a block may be dealt at once."""
+    return max(int(spark.conf.get(MAX_FAN_OUT, str(_DEFAULT_FAN_OUT))), 2)
+
+
+def in_steps(parts: Iterable[Columns]) -> Iterator[Columns]:
+    """Join whole parts into steps of a bounded number of records."""
+    held, n_records = [], 0
+
+    def joined() -> Columns:
+        columns = list(map(np.concatenate, zip(*held)))
+        held.clear()
+        return columns
+
+    for part in parts:
+        held.append(part)
+        n_records += len(part[0])
+        if n_records >= _RECORDS_PER_STEP:
+            yield joined()
+            n_records = 0
+    if held:
+        yield joined()
+
+
 def bucket_count(texts: DataFrame, bytes_per_bucket: int) -> int:
     """Enough buckets for the bytes in ``text``, and one per shuffle partition at least."""
     size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
@@ -62,9 +152,7 @@ def unpack(parcel: bytes, *dtypes: type) -> list[np.ndarray]:
     return columns
 
 
-def map_buckets(
-    parcels: DataFrame, function: Callable[[int, Iterator[dict]], Batches], schema: str
-) -> DataFrame:
+def map_buckets(parcels: DataFrame, function: BucketFunction, schema: str) -> DataFrame:
     """Shuffle rows by ``bucket`` and stream each bucket's number and rows through ``function``."""
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:

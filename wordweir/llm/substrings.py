@@ -24,14 +24,11 @@ from wordweir.llm.blocks import (
     unused_name,
     with_results,
 )
-from wordweir.llm.parcels import bucket_count, deal, map_buckets, pack, unpack
+from wordweir.llm.parcels import PARCELS, Route, bucket_count, in_steps, max_fan_out, pack, unpack
 from wordweir.llm.words import Words, split_words
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
-# A bucket is reduced to its distinct windows whenever this many have come in since.
-_WINDOWS_PER_STEP = 1_500_000
 _ID_OR_LAST = f"coalesce(bigint(doc_id), {2**63 - 1})"
-_PARCELS = "bucket long, is_repeat boolean, windows binary"
 _INTERVALS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULTS = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 
@@ -48,24 +45,31 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
     Other columns stay, unless a result has their name. An empty table stays empty.
     """
     texts = id_and_text(docs).withColumn("doc_id", F.expr(_ID_OR_LAST))
-    n_buckets = bucket_count(texts, _TEXT_BYTES_PER_BUCKET)
-    hash_windows = partial(_hash_windows, width, n_buckets)
-    windows = map_batches(in_stable_order(texts), hash_windows, _PARCELS)
-    repeats = map_buckets(windows, partial(_find_repeats, n_buckets), _PARCELS)
+    n_buckets, fan_out = bucket_count(texts, _TEXT_BYTES_PER_BUCKET), max_fan_out(docs.sparkSession)
+    by_window, by_holder = _routes(n_buckets, fan_out)
+    hash_windows = partial(_hash_windows, width, by_window)
+    windows = map_batches(in_stable_order(texts), hash_windows, PARCELS)
+    repeats = by_window.deliver(windows, partial(_find_repeats, by_holder), PARCELS)
 
     owner, keys = unused_name(docs, "owner"), unused_name(docs, "keys")
-    per_document = map_buckets(repeats, _keys_by_holder, "doc_id long, keys binary")
+    per_document = by_holder.deliver(repeats, _keys_by_holder, "doc_id long, keys binary")
     per_document = per_document.toDF(owner, keys)
     joined = docs.join(per_document.hint("merge"), F.expr(f"{_ID_OR_LAST} = {owner}"), "left")
     cut = partial(_cut_repeats, width)
     return with_results(joined, cut, _RESULTS, "text", keys, F.isnull("text")).drop(owner, keys)
 
 
-def _hash_windows(width: int, n_buckets: int, batches: Batches) -> Batches:
+def _routes(n_buckets: int, fan_out: int) -> tuple[Route, Route]:
+    """By window, with a second set of buckets for those known to be repeats, and by holder."""
+    return Route(2 * n_buckets, fan_out, _wrap, _unwrap), Route(n_buckets, fan_out, _wrap, _unwrap)
+
+
+def _hash_windows(width: int, by_window: Route, batches: Batches) -> Batches:
     """Send each distinct window of a block to its bucket, under the block's first holder.
 
     The later holders are known to repeat it. They travel by document, so no passage is a hot key.
     """
+    n_buckets = by_window.n_buckets // 2
     for block in text_blocks(batches):
         words = split_words(block["text"])
         firsts, bounds = words.windows(width)
@@ -73,32 +77,21 @@ def _hash_windows(width: int, n_buckets: int, batches: Batches) -> Batches:
         holders = block["doc_id"].to_numpy()[row_numbers(bounds)]
         earliest, later = _first_and_later(keys, holders)
         buckets = words.window_hashes(firsts[earliest], width, seed=1) % n_buckets
-        yield from _parcels(keys[earliest], holders[earliest], buckets, is_repeat=False)
-        yield from _repeats(keys[later], holders[later], n_buckets)
+        yield from by_window.send(buckets, keys[earliest], holders[earliest])
+        buckets = n_buckets + _bucket_of(holders[later], n_buckets)
+        yield from by_window.send(buckets, keys[later], holders[later])
 
 
-def _find_repeats(n_buckets: int, _bucket: int, parcels: Iterator[dict]) -> Batches:
-    """The windows in this bucket that a smaller id also holds."""
-    held, n_new = [], 0
-
-    def settle() -> Batches:
-        keys, holders = map(np.concatenate, zip(*held))
-        held.clear()
-        earliest, later = _first_and_later(keys, holders)
-        held.append((keys[earliest], holders[earliest]))
-        return _repeats(keys[later], holders[later], n_buckets)
-
-    for parcel in parcels:
-        if parcel["is_repeat"]:
-            yield pa.RecordBatch.from_pylist([parcel])
-            continue
-        held.append(_keys_and_holders(parcel))
-        n_new += len(held[-1][0])
-        if n_new >= _WINDOWS_PER_STEP:
-            yield from settle()
-            n_new = 0
-    if n_new:
-        yield from settle()
+def _find_repeats(by_holder: Route, bucket: int, parcels: Iterator[dict]) -> Batches:
+    """The windows in this bucket that a smaller id also holds; it keeps only distinct ones."""
+    held = np.empty(0, np.uint64), np.empty(0, np.int64)
+    for keys, holders in in_steps(_unwrap(parcel["columns"]) for parcel in parcels):
+        if bucket < by_holder.n_buckets:
+            keys, holders = map(np.concatenate, zip(held, (keys, holders)))
+            earliest, later = _first_and_later(keys, holders)
+            held = keys[earliest], holders[earliest]
+            keys, holders = keys[later], holders[later]
+        yield from by_holder.send(_bucket_of(holders, by_holder.n_buckets), keys, holders)
 
 
 def _first_and_later(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,26 +105,21 @@ def _first_and_later(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray,
     return np.sort(earliest), np.sort(order[is_later])
 
 
-def _repeats(keys: np.ndarray, holders: np.ndarray, n_buckets: int) -> Batches:
-    return _parcels(keys, holders, scramble(holders.view(np.uint64)) % n_buckets, is_repeat=True)
+def _bucket_of(holders: np.ndarray, n_buckets: int) -> np.ndarray:
+    return scramble(holders.view(np.uint64)) % n_buckets
 
 
-def _parcels(
-    keys: np.ndarray, holders: np.ndarray, buckets: np.ndarray, is_repeat: bool
-) -> Batches:
-    packed = ((no, pack(keys[own], *pd.factorize(holders[own]))) for no, own in deal(buckets))
-    parcels = [{"bucket": no, "is_repeat": is_repeat, "windows": own} for no, own in packed]
-    if parcels:
-        yield pa.RecordBatch.from_pylist(parcels)
+def _wrap(keys: np.ndarray, holders: np.ndarray) -> bytes:
+    return pack(keys, *pd.factorize(holders))
 
 
-def _keys_and_holders(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
-    keys, codes, ids = unpack(parcel["windows"], np.uint64, np.int64, np.int64)
+def _unwrap(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
+    keys, codes, ids = unpack(parcel, np.uint64, np.int64, np.int64)
     return keys, ids[codes]
 
 
 def _keys_by_holder(_bucket: int, parcels: Iterator[dict]) -> Batches:
-    keys, holders = map(np.concatenate, zip(*map(_keys_and_holders, parcels)))
+    keys, holders = map(np.concatenate, zip(*(_unwrap(parcel["columns"]) for parcel in parcels)))
     order = np.argsort(holders, kind="stable")
     runs = run_bounds(holders[order])
     ids = holders[order[runs[:-1]]]
