@@ -1,11 +1,14 @@
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 import tiktoken
 
 from tests.llm.corpus import table
+from wordweir.llm import byte_bpe
 from wordweir.llm.byte_bpe import SPLIT_PATTERN, decode, encode, parse_ranks
+from wordweir.llm.parcels import pack
 from wordweir.llm.tokenizing import tokenizer_file
 
 pytestmark = pytest.mark.usefixtures("vocabularies")
@@ -24,6 +27,23 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, documents, name):
     )
 
 
+def test_fewer_buckets_than_partitions_give_the_same_ids(relaying_spark, docs, documents):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    few, usual = (encode(rows, path).collect() for rows in (table(relaying_spark, documents), docs))
+    assert Counter((x.doc_id, *x.ids) for x in few) == Counter((x.doc_id, *x.ids) for x in usual)
+
+
+def test_a_bucket_that_forgets_its_words_gives_the_same_answers(spark, monkeypatch):
+    ranks = spark.sparkContext.broadcast(Path(tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes())
+    parcels = [
+        {"block": no, "columns": pack(np.frombuffer(words, np.uint8), np.int32([4, 4]))}
+        for no, words in enumerate([b" one two", b" two six", b" six one"])
+    ]
+    remembering = list(byte_bpe._encode_bucket(ranks, 0, parcels))
+    monkeypatch.setattr(byte_bpe, "_MAX_KNOWN_WORDS", 1)
+    assert list(byte_bpe._encode_bucket(ranks, 0, parcels)) == remembering
+
+
 def test_the_texts_are_split_into_words_only_once(docs):
     encoded = encode(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     encoded.collect()

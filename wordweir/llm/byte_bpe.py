@@ -1,4 +1,4 @@
-"""Byte-level BPE that merges every distinct word of the corpus exactly once.
+"""Byte-level BPE that merges each distinct word of the corpus once, not each occurrence.
 
 1. Each block of documents is exploded into pre-tokens, here called words. It keeps which word
    stands at each position, and lists each word once, so a frequent word is no hot key.
@@ -35,13 +35,15 @@ from wordweir.llm.blocks import (
     slices_of,
     text_blocks,
 )
-from wordweir.llm.parcels import bucket_count, deal, map_buckets, pack, unpack
+from wordweir.llm.parcels import bucket_count, deal, map_buckets, max_fan_out, pack, unpack
 
 # The pre-tokens of GPT-2 style vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BLOCK_BYTES = 8 << 20
 _TEXT_BYTES_PER_BUCKET = 16 << 20
+# A bucket with more distinct words forgets them, and merges those that come again once more.
+_MAX_KNOWN_WORDS = 2_000_000
 _TOKENS_PER_BATCH = 200_000
 _BLOCKS = "block long, parcels array<struct<bucket long, columns binary>>"
 # A block's first parcel goes to no bucket: ids, their null flags, words per text, and positions.
@@ -57,7 +59,9 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     """
     texts = id_and_text(docs)
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
-    explode = partial(_explode_words, pattern, bucket_count(texts, _TEXT_BYTES_PER_BUCKET))
+    # A bucket streams its parcels, so buckets may grow in size where more would empty the parcels.
+    n_buckets = min(bucket_count(texts, _TEXT_BYTES_PER_BUCKET), max_fan_out(docs.sparkSession))
+    explode = partial(_explode_words, pattern, n_buckets)
     # Both uses of the blocks read this one shuffle, and the join needs no other.
     blocks = map_batches(in_stable_order(texts), explode, _BLOCKS).repartition("block")
     encoded = map_buckets(
@@ -143,6 +147,8 @@ def _encode_bucket(ranks: Broadcast, bucket: int, parcels: Iterator[dict]) -> Ba
     """Answer each parcel of words with their ids."""
     merge, known = _word_encoder(ranks.value).encode_ordinary, {}
     for parcel in parcels:
+        if len(known) > _MAX_KNOWN_WORDS:
+            known.clear()
         letters, lengths = unpack(parcel["columns"], np.uint8, np.int32)
         words = binary_array(letters, bounds_of(lengths)).to_numpy(zero_copy_only=False)
         known |= {x: array("i", merge(x.decode())).tobytes() for x in words if x not in known}
