@@ -73,6 +73,13 @@ def test_counts_and_base_scores_of_odd_rows_equal_brute_force(docs, documents):
         assert row.perplexity == pytest.approx(10 ** (-row.score / len(own)))
 
 
+def test_relayed_tokens_give_the_same_scores(relaying_spark, docs, documents):
+    direct = {row.doc_id: row for row in score_documents(docs, HELD_OUT, BRIEF).collect()}
+    relayed = score_documents(table(relaying_spark, documents), HELD_OUT, BRIEF).collect()
+    assert Counter(row[:5] for row in relayed) == Counter(row[:5] for row in direct.values())
+    assert all(row[5:7] == pytest.approx(direct[row.doc_id][5:7]) for row in relayed)
+
+
 def test_word_order_is_learnt_from_the_training_rows_alone(spark):
     # In this made-up language each word has three successors; some words are frequent, most rare.
     random, words = Random(0), [f"w{no}" for no in range(300)]

@@ -15,6 +15,7 @@ Words are known by 64-bit hashes.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 
 from wordweir.frames import summarize, with_columns
 from wordweir.functions.sql import Sql
-from wordweir.llm.arrays import bounds_of, list_array, row_numbers, row_sums, scramble
+from wordweir.llm.arrays import bounds_of, list_array, row_numbers, row_sums, run_bounds, scramble
 from wordweir.llm.blocks import Batches, id_and_text, map_batches, text_blocks
-from wordweir.llm.parcels import deal, map_buckets, pack, unpack
+from wordweir.llm.parcels import PARCELS, Columns, Route, max_fan_out, pack, unpack
 from wordweir.llm.seating import Sampler
 from wordweir.llm.words import split_words
 from wordweir.scaling.joins import lookup_join, measure
@@ -49,7 +50,8 @@ _OUTLINES = (
     "doc_id long, is_training boolean, n_tokens long, n_known long, log_counts double, "
     "pairs array<long>"
 )
-_PARCELS = "bucket long, columns binary"
+# Per text: id, whether it trains, tokens. Then codes and values of the contexts and of the dishes.
+_TOKEN_TYPES = (np.int64, np.bool_, np.int32, np.int32, np.int64, np.int32, np.int64)
 _SUMS = "doc_id long, n_known long, log_counts double, score double"
 
 
@@ -95,12 +97,16 @@ def score_documents(
     classes = docs.sparkSession.sparkContext.broadcast(_choose_classes(vocabulary, n_tokens))
 
     outlines = write_and_read(map_batches(texts, partial(_outline, classes), _OUTLINES))
-    tokens = map_batches(texts, partial(_deal_tokens, classes), _PARCELS)
-    scored = map_buckets(tokens, partial(_score_franchise, classes, sampler), _PARCELS)
+    n_hashed, fan_out = classes.value.n_hashed, max_fan_out(docs.sparkSession)
+    by_franchise = Route(2 * n_hashed, fan_out, _wrap_tokens, _unwrap_tokens)
+    by_document = Route(n_hashed, fan_out, pack, _unwrap_sums)
+    tokens = map_batches(texts, partial(_deal_tokens, classes, by_franchise), PARCELS)
+    score = partial(_score_franchise, classes, sampler, by_document)
+    scored = by_franchise.deliver(tokens, score, PARCELS)
     parts = (
         outlines.drop("is_training", "pairs")
         .unionByName(_score_after_frequent_words(outlines, classes.value, sampler), True)
-        .unionByName(map_buckets(scored, _add_up, _SUMS), True)
+        .unionByName(by_document.deliver(scored, _add_up, _SUMS), True)
     )
     sums = {name: f"sum({name})" for name in ("n_tokens", "n_known", "log_counts", "score")}
     totals = with_columns(summarize(parts, ["doc_id"], **sums), doc_id=f"nullif(doc_id, {_NO_ID})")
@@ -185,7 +191,7 @@ def _outline(shared: Broadcast, batches: Batches) -> Batches:
         )
 
 
-def _deal_tokens(shared: Broadcast, batches: Batches) -> Batches:
+def _deal_tokens(shared: Broadcast, by_franchise: Route, batches: Batches) -> Batches:
     """Send tokens to the franchises: even buckets predict classes, odd ones words in a class."""
     classes: _Classes = shared.value
     for block in text_blocks(batches, _BLOCK_BYTES):
@@ -196,29 +202,38 @@ def _deal_tokens(shared: Broadcast, batches: Batches) -> Batches:
         group_of = class_of - len(classes.frequent)
         factors = [(tokens.context_codes, class_of), (tokens.codes, tokens.hashes)]
         for factor, (dealt_by, dish_of) in enumerate(factors):
-            rare, parcels = np.flatnonzero((group_of >= 0)[dealt_by]), []
-            for group, own in deal(group_of[dealt_by[rare]]):
-                own = rare[own]
-                texts, lengths = np.unique(rows[own], return_counts=True)
-                contexts, distinct_contexts = pd.factorize(tokens.context_codes[own])
-                dishes, distinct_dishes = pd.factorize(dish_of[tokens.codes[own]])
-                columns = pack(
-                    *(ids[texts], is_training[texts], lengths.astype(np.int32)),
-                    *(contexts.astype(np.int32), tokens.hashes[distinct_contexts]),
-                    *(dishes.astype(np.int32), distinct_dishes),
-                )
-                parcels.append({"bucket": 2 * group + factor, "columns": columns})
-            if parcels:
-                yield pa.RecordBatch.from_pylist(parcels)
+            rare = np.flatnonzero((group_of >= 0)[dealt_by])
+            yield from by_franchise.send(
+                2 * group_of[dealt_by[rare]] + factor,
+                ids[rows[rare]],
+                is_training[rows[rare]],
+                tokens.hashes[tokens.context_codes[rare]],
+                dish_of[tokens.codes[rare]],
+            )
+
+
+def _wrap_tokens(
+    ids: np.ndarray, is_training: np.ndarray, contexts: np.ndarray, dishes: np.ndarray
+) -> bytes:
+    texts = run_bounds(ids)
+    columns = [ids[texts[:-1]], is_training[texts[:-1]], np.diff(texts).astype(np.int32)]
+    for codes, values in map(pd.factorize, (contexts, dishes)):
+        columns += [codes.astype(np.int32), values]
+    return pack(*columns)
+
+
+def _unwrap_tokens(parcel: bytes) -> Columns:
+    ids, is_training, lengths, *coded = unpack(parcel, *_TOKEN_TYPES)
+    decoded = (values[codes] for codes, values in batched(coded, 2))
+    return ids.repeat(lengths), is_training.repeat(lengths), *decoded
 
 
 def _score_franchise(
-    shared: Broadcast, sampler: Sampler, bucket: int, parcels: Iterator[dict]
+    shared: Broadcast, sampler: Sampler, by_document: Route, bucket: int, parcels: Iterator[dict]
 ) -> Batches:
     """Sample one franchise's seating, score its tokens, and send their sums on by document."""
     classes: _Classes = shared.value
-    types = (np.int64, np.bool_, np.int32, np.int32, np.int64, np.int32, np.int64)
-    columns = list(zip(*(unpack(parcel["columns"], *types) for parcel in parcels)))
+    columns = list(zip(*(unpack(parcel["columns"], *_TOKEN_TYPES) for parcel in parcels)))
     ids, is_training, lengths = map(np.concatenate, columns[:3])
     contexts, dishes = _common_codes(*columns[3:5]), _common_codes(*columns[5:])
     del columns
@@ -238,17 +253,13 @@ def _score_franchise(
         firsts = bounds_of(lengths)[:-1]
         return np.add.reduceat(values[pair_of], firsts, dtype=np.float64).astype(dtype)
 
-    sums = (
+    yield from by_document.send(
+        scramble(ids.view(np.uint64)) % by_document.n_buckets,
+        ids,
         per_text(seen > 0, np.int32),
         per_text(np.log10(seen + 1), np.float64),
         per_text(np.log10(chances), np.float32),
     )
-    yield pa.RecordBatch.from_pylist(
-        [
-            {"bucket": target, "columns": pack(ids[own], *(values[own] for values in sums))}
-            for target, own in deal(scramble(ids.view(np.uint64)) % classes.n_hashed)
-        ]
-    )
 
 
 def _common_codes(codes: tuple[np.ndarray, ...], values: tuple[np.ndarray, ...]) -> np.ndarray:
@@ -258,9 +269,12 @@ def _common_codes(codes: tuple[np.ndarray, ...], values: tuple[np.ndarray, ...])
     return np.concatenate([ranks[first + own] for first, own in zip(firsts, codes)])
 
 
+def _unwrap_sums(parcel: bytes) -> Columns:
+    return unpack(parcel, np.int64, np.int32, np.float64, np.float32)
+
+
 def _add_up(_bucket: int, parcels: Iterator[dict]) -> Batches:
-    columns = (unpack(x["columns"], np.int64, np.int32, np.float64, np.float32) for x in parcels)
-    ids, *parts = map(np.concatenate, zip(*columns))
+    ids, *parts = map(np.concatenate, zip(*(_unwrap_sums(x["columns"]) for x in parcels)))
     codes, distinct = pd.factorize(ids)
     n_known, log_counts, score = (np.bincount(codes, values) for values in parts)
     sums = {"n_known": n_known.astype(np.int64), "log_counts": log_counts, "score": score}
