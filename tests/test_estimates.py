@@ -216,6 +216,21 @@ def test_buckets_find_nearly_the_words_that_comparing_all_would(spark, small_dir
     assert reached >= 0.9 * cosines.groupby(level=0).nlargest(5).sum()
 
 
+@pytest.mark.parametrize("asked_every", [1, 100])
+def test_a_large_bucket_gives_the_same_neighbours_as_unsplit(spark, monkeypatch, asked_every):
+    # All words have one context, and so share one bucket.
+    n_words = 3 * related_terms.BUCKET_SIZE + 1
+    entries = [(f"word{no}", "everywhere", 1 + no % 700 / 100) for no in range(n_words)]
+    profiles = frame(spark, "word string, context string, weight double", entries)
+    asked = [word for word, *_ in entries[::asked_every]]
+    words = frame(spark, "word string", asked)
+
+    tiled = sorted(related_terms.similar_words(profiles, words, 5).collect())
+    monkeypatch.setattr(related_terms, "BUCKET_SIZE", n_words)
+    assert tiled == sorted(related_terms.similar_words(profiles, words, 5).collect())
+    assert len(tiled) == 5 * len(asked)
+
+
 def test_every_query_with_a_known_word_gets_ranked_new_terms(spark, odd_dir):
     tokens = exact("compile_clauses", odd_dir).groupby("query_id").token.agg(set)
     found = corpus_mining.suggest_related_terms(spark, odd_dir).toPandas().sort_values("rank_no")
