@@ -231,6 +231,19 @@ def test_a_large_bucket_gives_the_same_neighbours_as_unsplit(spark, monkeypatch,
     assert len(tiled) == 5 * len(asked)
 
 
+def test_the_tokens_of_a_query_take_no_places_from_its_suggestions(spark):
+    # Made-up posts. The seven frequent words are closer to one another than to any rare one.
+    frequent, rare = ([f"{name}{no}" for no in range(7)] for name in ("frequent", "rare"))
+    posts = [[word, "shared"] for word in frequent * 9 + rare]
+    texts = frame(spark, "words array<string>", posts)
+    asked = [(0, frequent), (1, frequent[:3]), (2, frequent[:1])]
+    queries = frame(spark, "query_id int, tokens array<string>", asked)
+    suggested = defaultdict(list)
+    for row in sorted(related_terms.suggest_terms(texts, queries).collect()):
+        suggested[row.query_id].append(row.suggestion)
+    assert suggested == {0: rare[:5], 1: frequent[3:] + rare[:1], 2: frequent[1:6]}
+
+
 def test_every_query_with_a_known_word_gets_ranked_new_terms(spark, odd_dir):
     tokens = exact("compile_clauses", odd_dir).groupby("query_id").token.agg(set)
     found = corpus_mining.suggest_related_terms(spark, odd_dir).toPandas().sort_values("rank_no")

@@ -90,11 +90,12 @@ def top_by_count(rows: DataFrame, count: str, ties: list[Sql], k: int) -> DataFr
     return top(rows, [f"{count} DESC", *ties], k)
 
 
-def top_per_group(rows: DataFrame, keys: list[str], order: list[Sql], k: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: list[str], order: list[Sql], k: int | Sql) -> DataFrame:
     """The first ``k`` rows of every group, with ``rank_no`` from 1.
 
     Spark applies a rank limit of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` before
-    the shuffle too, so a hot group sends on only ``k`` rows per input partition.
+    the shuffle too, so a hot group sends on only ``k`` rows per input partition. A ``k`` that is
+    read from a column may differ by group, and applies only after the shuffle.
     """
     rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
     return with_columns(rows, rank_no=rank).where(f"rank_no <= {k}")
