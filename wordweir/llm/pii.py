@@ -74,10 +74,10 @@ class PiiTagger:
         """Add ``spans``: ``kind``, ``start``, ``end`` and ``by_rule`` of each find.
 
         Places are in code points, with exclusive ends. Spans are in order of their start, and then
-        email, ip, card, phone. Those of the rules may overlap; the field's overlap no other. A null
-        or empty text has none, and a long one is read whole. Each row is judged by its text alone,
-        so ids may be null or repeated. Other columns stay, but for one named ``spans``. An empty
-        table stays empty.
+        email, ip, card, phone, the field's. They may overlap; one of the field is left out only if
+        those of the rules cover all of it. A null or empty text has none, and a long one is read
+        whole. Each row is judged by its text alone, so ids may be null or repeated. Other columns
+        stay, but for one named ``spans``. An empty table stays empty.
         """
 
         def spans(texts: pa.Array) -> dict:
@@ -111,7 +111,7 @@ class PiiTagger:
                 spans[row].append((*span, True))
                 is_taken[span.start : span.end] = True
             for span in _in_code_points(text, tagged.get(row, [])):
-                if not is_taken[span.start : span.end].any():
+                if not is_taken[span.start : span.end].all():
                     spans[row].append((*span, False))
             spans[row].sort(key=lambda span: span[1])
         return spans
