@@ -61,5 +61,25 @@ def test_every_turn_and_the_loss_text_can_be_read_back(spark, turns_per_part):
     assert bag(audit, "conv_id", "n_turns", "loss_chars", "turns_sha256", "loss_sha256") == expected
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 2, 1024])
+def test_the_parts_make_up_one_text_wherever_they_are_cut(spark, turns_per_part):
+    # Made-up turns, with a gap in their numbers and one without a number.
+    numbers = [0, 1, 2, 1023, 1024, 1025, 5000, None]
+    roles = ["system", "user", "user", "assistant", "assistant", "assistant", "tool", "tool"]
+    said = list(zip(numbers, roles, ["a", "b", "c", "d", "", "f", "</s>", "h"]))
+    turns = spark.createDataFrame([(no, *turn) for no in (1, None) for turn in said], SCHEMA)
+    before = "<s>[SYS]a[/SYS][INST]b[SEP]c[/INST][ANSWER]"
+    after = f"</s>[ROLE]tool[TEXT]<{ESCAPE}/s>[SEP]h[/ROLE]"
+    text = f"{before}d[SEP][SEP]f{after}"
+    mask = "0" * len(before) + "100000000001" + "0" * len(after)
+
+    parts = format_conversations(turns, turns_per_part).orderBy("part").collect()
+    for conv_id in (1, None):
+        assert "".join(row.text for row in parts if row.conv_id == conv_id) == text
+        assert "".join(row.loss_mask for row in parts if row.conv_id == conv_id) == mask
+    audit = audit_formatting(turns, turns_per_part)
+    assert bag(audit, "n_turns", "formatted_chars") == {(len(said), len(text)): 2}
+
+
 def test_no_turns_make_no_conversations(spark):
     assert audit_formatting(spark.createDataFrame([], SCHEMA)).collect() == []

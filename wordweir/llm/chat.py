@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from wordweir.frames import summarize, with_columns, with_computed
+from wordweir.frames import summarize, with_computed
 from wordweir.functions.sql import Sql, let, quote
 from wordweir.scaling.joins import measure
 
@@ -29,6 +29,7 @@ TURNS_PER_PART = 1024
 _AROUND_MESSAGES = [*(marker for pair in MARKERS.values() for marker in pair), *OTHER_MARKERS]
 _NO_MESSAGES = "CAST(array() AS array<struct<role string, texts array<string>>>)"
 _LAST_PART = 2**63 - 1
+_IS_WHOLE = "role_before IS NULL AND role_after IS NULL"
 
 
 def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -36,15 +37,21 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
 
     The mask has a character for each of the text: 1 within what the assistant says, else 0. A
     conversation is one row for every ``turns_per_part`` turn numbers, so no task gathers a whole
-    endless one. Its parts in order make up its text.
+    endless one. Its parts in order make up its text and mask, the same for any ``turns_per_part``:
+    only the first has ``<s>``, and a message may go on from one part into the next.
 
     A null text or role is empty. Turns without a number come last, turns with equal numbers are in
     order of role and text, and repeated rows are all kept. Null ids form one conversation. Long
     texts stay whole, other columns are ignored, and an empty table gives no rows.
     """
+    return _formatted_parts(turns, turns_per_part).select("conv_id", "part", "text", "loss_mask")
+
+
+def _formatted_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The parts, each with ``role_before`` and ``role_after``, null at a conversation's ends."""
+    # As fields of a struct, null ids are equal in a join too.
     rows = turns.selectExpr(
-        "conv_id",
-        f"{_part(turns_per_part)} AS part",
+        f"struct(conv_id, {_part(turns_per_part)} AS part) AS place",
         """struct(turn, coalesce(string(role), '') AS role,
                   coalesce(string(text), '') AS text) AS turn""",
     )
@@ -57,8 +64,9 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
         latest="try_element_at(messages, -1)",
         goes_on="latest.role <=> turn.role",
     )
+    parts = summarize(rows, ["place"], turns="sort_array(collect_list(turn))")
     merged = with_computed(
-        summarize(rows, ["conv_id", "part"], turns="sort_array(collect_list(turn))"),
+        parts.join(measure(_roles_around(rows)).join_side(), "place", "left"),
         messages=f"aggregate(turns, {_NO_MESSAGES}, (messages, turn) -> {with_turn})",
     )
 
@@ -67,11 +75,23 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
 
     text = _render(marker=str, content=str)
     mask = _render(masked, lambda text: masked(text, "if(message.role = 'assistant', '1', '0')"))
-    return merged.selectExpr("conv_id", "part", f"{text} AS text", f"{mask} AS loss_mask")
+    return merged.selectExpr(
+        "place.*", f"{text} AS text", f"{mask} AS loss_mask", "role_before", "role_after"
+    )
+
+
+def _roles_around(rows: DataFrame) -> DataFrame:
+    """Who speaks just before and just after each part of a conversation that has several."""
+    speaker = "struct(turn.turn, turn.role)"
+    ends = summarize(rows, ["place"], opens=f"min({speaker}).role", closes=f"max({speaker}).role")
+    in_order = "OVER (PARTITION BY place.conv_id ORDER BY place.part)"
+    return ends.selectExpr(
+        "place", f"lag(closes) {in_order} AS role_before", f"lead(opens) {in_order} AS role_after"
+    ).where(f"NOT ({_IS_WHOLE})")
 
 
 def read_turns(text: Sql) -> Sql:
-    """The ``role`` and ``text`` of every turn in a formatted text, as they were before merging."""
+    """The ``role`` and ``text`` of every turn in a conversation's whole text, as before merging."""
     openers = [*(opener for opener, _ in MARKERS.values()), OTHER_MARKERS[0]]
     messages = f"split({text}, {quote(f'(?={_any_of(openers)})')})"
     known = (
@@ -117,11 +137,9 @@ def audit_formatting(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
     it, ``loss_chars``, ``loss_sha256`` and ``formatted_chars``. A digest can't be taken in parts,
     so the texts of a conversation that has several are gathered; all others send only digests.
     """
-    part = _part(turns_per_part)
-    extents = summarize(turns, ["conv_id"], has_parts=f"min({part}) != max({part})")
     read_back = with_computed(
-        format_conversations(turns, turns_per_part),
-        turns=read_turns("text"),
+        _formatted_parts(turns, turns_per_part),
+        turns=read_turns(_completed("text")),
         loss=unescape(under_mask("text", "loss_mask")),
     ).selectExpr(
         "conv_id",
@@ -130,10 +148,7 @@ def audit_formatting(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
         r"array_join(transform(turns, x -> concat(x.role, '\n', x.text, '\n')), '') AS turns",
         "loss",
         "length(text) AS formatted_chars",
-    )
-    flagged = with_columns(
-        read_back.join(measure(extents.where("has_parts")).join_side(), "conv_id", "left"),
-        is_whole="has_parts IS NULL AND conv_id IS NOT NULL",
+        f"{_IS_WHOLE} AS is_whole",
     )
 
     def digest(text: Sql) -> Sql:
@@ -142,7 +157,7 @@ def audit_formatting(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) ->
         return f"if(is_whole, {sent}[0].x, sha2(array_join({sent}.x, ''), 256))"
 
     return summarize(
-        flagged,
+        read_back,
         ["conv_id", "is_whole"],
         n_turns="sum(n_turns)",
         turns_sha256=digest("turns"),
@@ -158,16 +173,37 @@ def _part(turns_per_part: int) -> Sql:
 
 def _render(marker: Callable[[Sql], Sql], content: Callable[[Sql], Sql]) -> Sql:
     """The template over ``messages``; ``marker`` and ``content`` render its two sorts of text."""
+    begin = f"if(role_before IS NULL, {quote(BEGIN)}, '')"
+    goes_on = "no = 0 AND message.role <=> role_before"
+    stays_open = "no = size(messages) - 1 AND message.role <=> role_after"
+    opener, closer = _markers("message.role")
+    return f"""concat({marker(begin)}, array_join(transform(messages, (message, no) -> concat(
+        {marker(f"if({goes_on}, {quote(SEPARATOR)}, {opener})")},
+        array_join(transform(message.texts, text -> {content("text")}), {marker(quote(SEPARATOR))}),
+        {marker(f"if({stays_open}, '', {closer})")})), ''))"""
+
+
+def _completed(text: Sql) -> Sql:
+    """A part's text, readable by itself: messages that its borders cut are opened and closed."""
+    closers = [*(closer for _, closer in MARKERS.values()), OTHER_MARKERS[-1]]
+    is_closed = " OR ".join(f"endswith({text}, {quote(closer)})" for closer in closers)
+    opener, _ = _markers("role_before")
+    return f"""concat(
+        if(role_before IS NULL, '', {quote(BEGIN)}),
+        if(startswith({text}, {quote(SEPARATOR)}),
+           concat({opener}, substr({text}, {len(SEPARATOR) + 1})), {text}),
+        if({is_closed}, '', {quote(closers[-1])}))"""
+
+
+def _markers(role: Sql) -> tuple[Sql, Sql]:
+    """What opens and what closes a message of ``role``."""
 
     def by_role(side: int, otherwise: Sql) -> Sql:
-        known = (f"WHEN '{role}' THEN {quote(pair[side])}" for role, pair in MARKERS.items())
-        return marker(f"CASE message.role {' '.join(known)} ELSE {otherwise} END")
+        known = (f"WHEN '{name}' THEN {quote(pair[side])}" for name, pair in MARKERS.items())
+        return f"CASE {role} {' '.join(known)} ELSE {otherwise} END"
 
     before_role, after_role, closer = map(quote, OTHER_MARKERS)
-    return f"""concat({marker(quote(BEGIN))}, array_join(transform(messages, message -> concat(
-        {by_role(0, f"concat({before_role}, {escape('message.role')}, {after_role})")},
-        array_join(transform(message.texts, text -> {content("text")}), {marker(quote(SEPARATOR))}),
-        {by_role(1, closer)})), ''))"""
+    return by_role(0, f"concat({before_role}, {escape(role)}, {after_role})"), by_role(1, closer)
 
 
 def _any_of(markers: Iterable[str]) -> str:
