@@ -237,7 +237,7 @@ def test_a_pathological_regex_neither_stalls_nor_fails(spark):
     assert [row.clause_id for row in fits.collect()] == [1]
 
 
-def test_large_counted_repetitions_run_in_linear_time(spark, caplog):
+def test_large_counted_repetitions_run_in_linear_time(spark):
     tokens = ["a" * size + end for size in (1, 560, 1200, 1600, 1601) for end in ("", "7")]
     fitting_sizes = {
         "(.{1,40}){1,40}[0-9]": [2, 561, 1201, 1601],
@@ -247,13 +247,13 @@ def test_large_counted_repetitions_run_in_linear_time(spark, caplog):
         "a{1200,2}": [],
         "(a{1200}": [],
         "((a{1,999}){1,999}){1,999}b": [],
+        "((a{1,999}){1,999}){1,999}7": [2, 561, 1201, 1601, 1602],
     }
     patterns = frame(spark, "clause_id string, operand string", zip(fitting_sizes, fitting_sizes))
     fits = expansion.expand_regexes(measure(patterns), frame(spark, "token string", tokens))
     assert rows_of(fits.selectExpr("clause_id", "length(token)")) == in_order(
         (regex, size) for regex, sizes in fitting_sizes.items() for size in sizes
     )
-    assert "1 regexes are too large to run and hit nothing: ((a{1,999})" in caplog.text
 
 
 def test_escapes_and_small_classes_keep_a_regex_from_meeting_every_token(spark):
