@@ -28,6 +28,22 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=repr)
 
 
+def metric(collected: DataFrame, node_name: str, name: str) -> int:
+    """A counter's total over the nodes of one kind in the plan of a result that was collected."""
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        children = (node.children().apply(no) for no in range(node.children().size()))
+        own = node.metrics().apply(name).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(map(total, children))
+
+    return total(collected._jdf.queryExecution().executedPlan())
+
+
 def tokens_of(text: str) -> list[str]:
     return regex.findall(r"[\pL\pM\pN_]+(?:[.'’][\pL\pM\pN_]+)*", text.lower())
 

@@ -166,7 +166,7 @@ def test_only_redelivered_records_are_shuffled_with_their_text(spark, odd_dir, c
     in_many_splits = materialize(records.repartition(8))
     plan = plan_of(parse_documents(in_many_splits), capsys)
     once, again = plan.split("Exchange hashpartitioning")
-    assert "LeftAnti" in once and "LeftSemi" in again
+    assert "Filter NOT (((_words" in once and "Filter (((_words" in again
 
 
 def test_a_backfill_proposes_no_document_from_other_hours(spark, monkeypatch):

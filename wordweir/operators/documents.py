@@ -12,7 +12,8 @@ from wordweir.frames import spread, summarize, with_columns, with_computed
 from wordweir.functions import payloads
 from wordweir.functions.sql import Sql, is_in, quote
 from wordweir.functions.text import token_set, tokenize, without
-from wordweir.scaling.joins import lookup_join, measure
+from wordweir.scaling.bloom import BloomFilter
+from wordweir.scaling.joins import measure
 
 
 def read_text(rows: DataFrame, payload: str) -> DataFrame:
@@ -36,7 +37,8 @@ def parse_documents(messages: DataFrame, *columns: str) -> DataFrame:
     """One row per valid document, redeliveries counted once: ``msg_id``, ``text`` and ``columns``.
 
     ``columns`` may name ``doc_id`` and any column of the record. A shuffle of ids finds the records
-    that came more than once. If their ids can be broadcast, only those records are compared.
+    that came more than once. Only those that a Bloom filter of these ids suspects are shuffled with
+    their text and compared; one that is suspected wrongly has no copy and stays.
     """
 
     def parsed(records: DataFrame) -> DataFrame:
@@ -48,10 +50,10 @@ def parse_documents(messages: DataFrame, *columns: str) -> DataFrame:
         return parsed(dealt.distinct())
     deliveries = summarize(records, ["msg_id"], n="count(*)")
     repeated = measure(deliveries.where("n > 1").select("msg_id"))
-    if not repeated.is_small:
-        return parsed(records).distinct()
-    once, again = (lookup_join(records, repeated, ["msg_id"], how) for how in ("anti", "semi"))
-    return parsed(once.union(again.distinct()))
+    if not repeated.facts["n_rows"]:
+        return parsed(records)
+    copied = BloomFilter.of(repeated.rows, ["msg_id"], repeated.facts["n_rows"])
+    return parsed(copied.others(records).union(copied.suspects(records).distinct()))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -3,24 +3,38 @@
 Joining documents and queries on every shared word grows with the product of their numbers,
 because common words are in a fixed share of both. So a query is filed only under its *anchors*,
 the rarest tokens of which every match must hold one, and is then checked against the whole
-document.
+document. Where even the rarest token is the anchor of many queries, as with frequent word pairs,
+these are filed under that token together with a second one.
 """
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wordweir.frames import summarize, with_columns, with_computed
 from wordweir.functions.sql import Sql, let
 from wordweir.operators.documents import postings
 from wordweir.operators.queries import clauses_of
+from wordweir.scaling.bloom import BloomFilter
 from wordweir.scaling.joins import Measured, lookup_join, measure, salted_join
+from wordweir.scaling.ordering import top
 from wordweir.session import concurrently, materialize, write_and_read
 
 # The trigger of a query that no known token can rule out. Every document has it.
 ANY_TOKEN = "''"
 
 _SIGNATURE_HASHES = range(3)
+# An anchor of more probes than this is crowded, and those with few guards are filed under pairs.
+_CROWD = 32
+_IS_PAIRABLE = "size(guards) BETWEEN 1 AND 8"
+# The largest crowds are named in a broadcast table. Any others stay filed under one token.
+_MAX_CROWDS = 1_000_000
+# Looking a pair up costs about as much as passing over this many probes of an anchor.
+_PROBES_PER_PAIR = 2
+# In place of a second token: for probes filed under their anchor alone, and for the way to the
+# others that a long document takes. No token is empty or a blank.
+_ALONE, _WHOLE_CROWD = "''", "' '"
 
 
 def stage(documents: DataFrame, queries: DataFrame, /, **facts: Sql) -> tuple[DataFrame, Measured]:
@@ -88,25 +102,69 @@ def candidates(documents: DataFrame, probes: Measured, key: str) -> DataFrame:
     masks = {
         f"_mask{no}": f"if(size(guards) > 0, {_bits('guards', no)}, -1)" for no in _SIGNATURE_HASHES
     }
-    index = with_columns(probes.rows, **masks).selectExpr(
-        "form_id", *masks, "posexplode(anchors) AS (_no, token)"
+    masked = with_columns(probes.rows.select("form_id", "anchors", "guards"), **masks)
+    carried = signed.columns if probes.is_small else [key, "_signature"]
+    found = meet_at_anchors(signed, probes.derive(masked), carried).where(
+        f"NOT 0 IN ({', '.join(f'{mask} & _signature' for mask in masks)})"
     )
-    may_hold_guard = f"NOT 0 IN ({', '.join(f'{mask} & _signature' for mask in masks)})"
 
     if probes.is_small:
-        is_first_anchor_held = "_no = 0 OR NOT arrays_overlap(slice(anchors, 1, _no), tokens)"
-        pairs = (
-            lookup_join(postings(signed, "*"), probes.derive(index), ["token"])
-            .where(may_hold_guard)
-            .join(probes.join_side(), "form_id")
-            .where(is_first_anchor_held)
-        )
+        pairs = found.join(probes.join_side(), "form_id")
+        # Of several anchors or guards that a document holds, the first one counts.
+        for no, own in (("_no", "anchors"), ("_guard_no", "guards")):
+            pairs = pairs.where(f"{no} = 0 OR NOT arrays_overlap(slice({own}, 1, {no}), tokens)")
     else:
-        found = salted_join(postings(signed, key, "_signature"), index, ["token"])
-        ids = found.where(may_hold_guard).select(key, "form_id").distinct()
-        pairs = complete_pairs(ids, documents, probes, key)
+        pairs = complete_pairs(found.select(key, "form_id").distinct(), documents, probes, key)
     guarded = pairs.where(f"if(size(guards) > 0, {hits('guards')}, true)")
-    return guarded.drop("token", "anchors", "guards", "_no", "_signature", *masks)
+    return guarded.drop("anchors", "guards", "_no", "_guard_no", "_signature", *masks)
+
+
+def meet_at_anchors(documents: DataFrame, probes: Measured, carried: list[str]) -> DataFrame:
+    """Join the ``carried`` columns of documents to the probes that are filed under their tokens.
+
+    ``_no`` and ``_guard_no`` tell which anchor and guard led there. The probes of a crowded anchor
+    are filed under each pair of it and a guard, and a document that holds the anchor asks for it
+    with each of its own tokens. It so meets only probes of which it holds both, however many there
+    are. A document with more tokens than that would save goes through the whole crowd instead.
+    """
+    filed = probes.rows.selectExpr("*", "posexplode(anchors) AS (_no, token)").drop("anchors")
+    sizes = summarize(filed.where(_IS_PAIRABLE), ["xxhash64(token) AS _anchor"], _crowd="count(*)")
+    crowds = measure(sizes.where(f"_crowd > {_CROWD}"))
+    asking, on = postings(documents, "*"), ["token"]
+    if crowds.facts["n_rows"]:
+        filed, asking = _by_pairs(filed, asking, crowds)
+        on.append("_second")
+    else:
+        filed = with_columns(filed, _guard_no="0")
+
+    asking, index = asking.select(*carried, *on), filed.drop("guards")
+    if probes.is_small:
+        return lookup_join(asking, probes.derive(index), on).drop(*on)
+    stored = measure(index)
+    promising = BloomFilter.of(stored.rows, on, stored.facts["n_rows"]).suspects(asking)
+    return salted_join(promising, stored.rows, on).drop(*on)
+
+
+def _by_pairs(filed: DataFrame, asking: DataFrame, crowds: Measured) -> tuple[DataFrame, DataFrame]:
+    """Give both the probes' anchors and the documents' postings a ``_second`` key."""
+    largest = crowds.rows
+    if crowds.facts["n_rows"] > _MAX_CROWDS:
+        largest = materialize(top(largest, ["_crowd DESC", "_anchor"], _MAX_CROWDS).drop("rank_no"))
+
+    def expanded(rows: DataFrame, seconds: Sql) -> DataFrame:
+        hashed = with_columns(rows, _anchor="xxhash64(token)")
+        sized = hashed.join(F.broadcast(largest), "_anchor", "left")
+        return sized.selectExpr(*rows.columns, seconds)
+
+    entries = f"""inline(if(_crowd IS NOT NULL AND {_IS_PAIRABLE},
+        array_append(transform(guards, (_second, _guard_no) -> (_second, _guard_no)),
+                     ({_WHOLE_CROWD} AS _second, 0 AS _guard_no)),
+        array(({_ALONE} AS _second, 0 AS _guard_no))))"""
+    questions = f"""explode(CASE
+        WHEN _crowd IS NULL THEN array({_ALONE})
+        WHEN _crowd > {_PROBES_PER_PAIR} * size(tokens) THEN array_append(tokens, {_ALONE})
+        ELSE array({_ALONE}, {_WHOLE_CROWD}) END) AS _second"""
+    return expanded(filed, entries), expanded(asking, questions)
 
 
 def complete_pairs(ids: DataFrame, documents: DataFrame, forms: Measured, key: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from wordweir.frames import summarize
 from wordweir.functions.sql import Sql, is_in
+from wordweir.scaling.bloom import BloomFilter
 from wordweir.session import materialize, observing
 
 BROADCAST_BYTES = "spark.wordweir.maxBroadcastBytes"
@@ -43,14 +44,22 @@ class Measured:
 def measure(rows: DataFrame, /, **facts: Sql) -> Measured:
     """Compute ``rows`` once and compare their actual size with the broadcast limit.
 
-    ``facts`` are further aggregates of bounded size to take in the same pass.
+    ``facts`` are aggregates of bounded size to take in the same pass, beside ``n_rows``.
     """
-    spark = rows.sparkSession
-    size = f"coalesce(sum({' + '.join(map(_bytes, rows.schema))}), 0)"
-    stored, found = observing(materialize, rows, n_bytes=size, **facts)
+    size = f"coalesce(sum({row_bytes(rows)}), 0)"
+    stored, found = observing(materialize, rows, n_bytes=size, n_rows="count(*)", **facts)
+    return Measured(stored, may_broadcast(rows.sparkSession, found["n_bytes"]), found)
+
+
+def may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a table of this size is within the broadcast limit."""
     is_allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    is_small = is_allowed and found["n_bytes"] <= _setting(spark, BROADCAST_BYTES)
-    return Measured(stored, is_small, found)
+    return is_allowed and n_bytes <= _setting(spark, BROADCAST_BYTES)
+
+
+def row_bytes(rows: DataFrame) -> Sql:
+    """About what one of ``rows`` takes in memory."""
+    return " + ".join(map(_bytes, rows.schema))
 
 
 def lookup_join(
@@ -65,6 +74,16 @@ def lookup_join(
     return salted_join(materialize(rows) if costly else rows, table.rows, on, how)
 
 
+def semi_join(rows: DataFrame, wanted: Measured, on: list[str]) -> DataFrame:
+    """The rows whose key is in the measured ``wanted``, without shuffling most of the others.
+
+    Keys too many to broadcast go ahead as a Bloom filter, which takes a fraction of their size.
+    """
+    if not wanted.is_small:
+        rows = BloomFilter.of(wanted.rows, on, wanted.facts["n_rows"]).suspects(rows)
+    return lookup_join(rows, wanted.derive(wanted.rows.select(on)), on, "semi", costly=True)
+
+
 def having_key(scan: DataFrame, wanted: Measured, key: str) -> DataFrame:
     """The rows whose ``key`` is one of the ``wanted``; a few keys let the scan skip the rest."""
     keys = [row[0] for row in wanted.rows.select(key).take(_MAX_PUSHED_KEYS + 1)]
@@ -116,7 +135,7 @@ def _hot_key_slices(left: DataFrame, right: DataFrame, on: list[str]) -> DataFra
 
 def _bytes(column: T.StructField) -> Sql:
     """About what one value takes in a row: a slot, plus text, plus offsets if it is nested."""
-    if isinstance(column.dataType, T.StringType):
+    if isinstance(column.dataType, T.StringType | T.BinaryType):
         return f"8 + coalesce(octet_length({column.name}), 0)"
     if isinstance(column.dataType, T.ArrayType | T.MapType | T.StructType):
         return f"8 + 3 * coalesce(octet_length(string({column.name})), 0)"
