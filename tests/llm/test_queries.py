@@ -26,6 +26,7 @@ EXACT_JOBS = {
     queries.substring_dedup: statements.REPEATED_PASSAGES,
     queries.embedding_near_dedup: statements.SIMILAR_VECTOR_GROUPS,
     queries.minhash_near_dedup: statements.NEAR_DUPLICATE_GROUPS,
+    queries.exact_dedup: statements.IDENTICAL_TEXT_GROUPS,
 }
 
 

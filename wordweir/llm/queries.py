@@ -6,6 +6,7 @@ from wordweir.frames import spread, with_columns
 from wordweir.functions.sql import Sql
 from wordweir.llm import byte_bpe
 from wordweir.llm.embeddings import group_similar_vectors
+from wordweir.llm.exact_duplicates import DigestIndex
 from wordweir.llm.language_model import score_documents
 from wordweir.llm.license_templates import KEY_PHRASES
 from wordweir.llm.licenses import scan_licenses
@@ -124,3 +125,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(labels, ',') AS labels",
         "score",
     )
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, and the one of them that stays."""
+    return DigestIndex.of(read_table(spark, data_dir, "documents")).groups()

@@ -70,3 +70,10 @@ SELECT doc_id, coalesce(max(len(shingles)), 0) AS n_shingles, min(reached_id) AS
 FROM reached LEFT JOIN sets USING (doc_id)
 GROUP BY doc_id
 """
+
+IDENTICAL_TEXT_GROUPS = """
+SELECT doc_id, max(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS group_size,
+       doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same_text AS (PARTITION BY coalesce(text, ''))
+"""
