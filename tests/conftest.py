@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tests import made_up
 from wordweir.scaling.joins import ROWS_PER_SALT
 from wordweir.session import build_session
-from wordweir.sources.stored import COMPACT_EVERY
+from wordweir.sources.user_store import USER_BUCKETS
 
 # The tests run many short plans, for which the JVM's optimizing compiler never pays off.
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -26,7 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _QUICK_JVM,
-            COMPACT_EVERY: "2",
+            USER_BUCKETS: "4",
         },
     )
     session.sparkContext.setLogLevel("OFF")

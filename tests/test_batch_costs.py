@@ -2,32 +2,41 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.comparison import assert_same_rows, expected
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, in_order, metric, rows_of
 from wordweir.frames import summarize
 from wordweir.functions.stop_words import ANALYZER_STOP_WORDS
 from wordweir.operators import alerts
 from wordweir.plans.inputs import Inputs
-from wordweir.sources import stored, tables
-from wordweir.sources.files import Location
-from wordweir.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA, SCHEMAS
+from wordweir.scaling.joins import measure
+from wordweir.sources import tables
+from wordweir.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA, SCHEMAS, stream_parquet
 from wordweir.sources.topics import open_topic
-from wordweir.streaming import delivery, replay, search
+from wordweir.streaming import delivery, followers, meters, registry, replay, search
 
 
 def at(hours: int):
     return made_up.START + timedelta(hours=hours)
 
 
-def messages(spark, rows):
+def records(rows) -> list[tuple]:
     """Records from an id, an hour and a made-up payload each."""
-    records = [(no, "", 0, no, None, json.dumps(payload), at(hour)) for no, hour, payload in rows]
-    return frame(spark, MESSAGE_SCHEMA, records)
+    return [(no, "", 0, no, "", json.dumps(payload), at(hour)) for no, hour, payload in rows]
+
+
+def messages(spark, rows):
+    return frame(spark, MESSAGE_SCHEMA, records(rows))
+
+
+def files_in(table: Path) -> set[Path]:
+    """The files that a plain reader of a partitioned table sees."""
+    return set(table.glob("*=*/**/part-*"))
 
 
 def asking(*terms):
@@ -54,11 +63,119 @@ def test_a_late_query_meets_only_the_stored_tokens_of_its_candidates(spark, tmp_
     late_query = messages(spark, [(1, 4, asking("tea", "subject7"))])
     published = service.process(1, late_query, messages(spark, [(300, 10, {"text": "toast"})]))
     assert rows_of(published.select("msg_id")) == [(no,) for no in range(74, 80)]
-    assert sorted((documents.count(), queries.count()) for documents, queries, _ in calls) == [
-        (1, 0),
-        (6, 1),
-    ]
-    assert all("regexp" not in call[0]._jdf.queryExecution().toString() for call in calls)
+    sizes = [(documents.rows.count(), queries.count()) for documents, queries in calls]
+    assert sorted(sizes) == [(1, 0), (6, 1)]
+    assert all("regexp" not in call[0].rows._jdf.queryExecution().toString() for call in calls)
+
+
+@pytest.mark.parametrize("few", [0, 2000])
+def test_both_ways_of_matching_a_batch_apply_both_rules(spark, odd_dir, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(search, "FEW_DOCUMENTS", few)
+    topics = list(map(Inputs(spark, odd_dir).read, ("query_messages", "document_messages")))
+    for job, service in {
+        "stream_search_all_terms": search.AllTermsSearch(spark, f"{tmp_path}/a", ANALYZER_STOP_WORDS),
+        "stream_search_min_match": search.MinTermsSearch(spark, f"{tmp_path}/b"),
+    }.items():
+        for batch_id in range(2):
+            service.process(batch_id, *(rows.where(f"msg_id % 3 <> {batch_id}") for rows in topics))
+        wanted = expected(job, odd_dir)
+        assert_same_rows(service.matches.read().select(wanted.column_names), wanted)
+
+
+def test_a_single_document_reads_few_queries_and_shuffles_none(spark, tmp_path):
+    service = search.AllTermsSearch(spark, str(tmp_path), ANALYZER_STOP_WORDS)
+    compiled = spark.range(400_000).selectExpr(
+        "string(id) AS query_id",
+        "array('w' || id) AS triggers",
+        "array(triggers) AS form",
+        "timestamp(0) AS started_at",
+    )
+    service.compiled.add(compiled.coalesce(1), measure(compiled.limit(0)), 0)
+    post = service.archive.admit(messages(spark, [(0, 0, {"text": "w77"})]), 1)
+    found = service.match(post, service.compiled.near(post, 1))
+    assert [row.channel for row in found.collect()] == ["77"]
+    assert metric(found, "Scan parquet", "numOutputRows") < 400_000 / 4
+    assert metric(found, "Exchange", "shuffleRecordsWritten") == 0
+
+
+def test_small_batches_write_their_changes_and_not_the_registry(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    registrar = registry.QueryRegistrar(session, f"{tmp_path}/output")
+
+    def bytes_after(deliveries: dict[int, range]) -> int:
+        for file_no, ids in deliveries.items():
+            rows = records((no, 0, asking(f"w{no % 30_030}")) for no in ids)
+            made_up.write(tmp_path / "topic" / f"{file_no}.parquet", "query_messages", rows)
+        topic = stream_parquet(session, f"{tmp_path}/topic", MESSAGE_SCHEMA, files_per_batch=1)
+        registrar.run(topic, checkpoint=f"{tmp_path}/checkpoint")
+        # The state store's own snapshots are uploaded on a timer, and are left out.
+        written = [*tmp_path.glob("output/**/part-*"), *tmp_path.glob("checkpoint/**/*.changelog")]
+        return sum(file.stat().st_size for file in written)
+
+    loaded = bytes_after({0: range(30_000)})
+    changed = bytes_after({no + 1: range(30_000 + 2 * no, 30_002 + 2 * no) for no in range(25)})
+    # A batch writes two rows and a Parquet footer, of a registry of megabytes.
+    assert registrar.changes.next_batch_id() == 26 and changed - loaded < 25 * 3000 < loaded / 30
+    reader = registry.QueryRegistrar(spark, f"{tmp_path}/output", f"{tmp_path}/checkpoint")
+    assert rows_of(reader.read().groupBy("n_registrations").count()) == [(1, 30_010), (2, 20)]
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_followers_are_written_twice_at_most_and_never_overlap(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(followers, "BATCHES_PER_SHELF", 2)
+    table = followers.Followers(spark, str(tmp_path), "name string", order="name")
+    for batch_id, hour in enumerate([5, 7, 3, 3, 1]):
+        rows = [("again", at(hour)), (f"once{batch_id}", at(0))]
+        starts = measure(frame(spark, "name string, started_at timestamp", rows))
+        for _ in range(2):
+            assert table.add(starts.rows, starts, batch_id).count() == 2 - batch_id % 2
+    again = table.read().where("name = 'again'").selectExpr("hour(started_at)", "hour(ended_at)")
+    assert rows_of(again) == in_order([(10, None), (8, 10), (6, 8)])
+    assert len({file.parent for file in files_in(tmp_path)}) == 3
+    assert spark.read.parquet(*map(str, tmp_path.rglob("part-*"))).count() < 2 * 8
+
+
+def test_a_late_entry_rewrites_only_its_engines_hour_of_readings(spark, tmp_path):
+    def entries(*rows):
+        log = [(no, 0, engine, 1, "", 0, at(hour)) for no, engine, hour in rows]
+        return frame(spark, SCHEMAS["worker_log"], log)
+
+    recorder = meters.ThroughputRecorder(spark, str(tmp_path))
+    recorder.process(0, entries((0, "a", 0), (1, "a", 3), (2, "", 1), (3, "", 2)))
+    before = files_in(tmp_path / "readings")
+    recorder.process(1, entries((4, "a", 1), (2, "", 1), (5, "", 2)))
+    hour = int(made_up.START.timestamp()) // 3600
+    touched = {file.parts[-4:-2] for file in files_in(tmp_path / "readings") ^ before}
+    assert sorted(hours for _, hours in touched) == [f"hour={hour + 1}", f"hour={hour + 2}"]
+
+    plain = spark.read.parquet(f"{tmp_path}/readings")
+    assert plain.count() == plain.select("engine", "window_start").distinct().count() == 4 * 360 + 2
+    assert rows_of(recorder.readings.read().groupBy("engine").max("n_handled")) == [("", 2), ("a", 1)]
+
+
+def test_a_clear_empties_the_stored_inbox_at_once_and_spares_other_buckets(spark, tmp_path):
+    def acting(rows):
+        return frame(spark, SCHEMAS["user_actions"], rows)
+
+    nothing = messages(spark, [])
+    service = delivery.AlertDelivery(spark, str(tmp_path), ANALYZER_STOP_WORDS)
+    service.process(
+        0,
+        messages(spark, [(0, 0, asking("tea"))]),
+        messages(spark, [(hour, hour, {"text": "tea"}) for hour in (1, 4)]),
+        acting([(no, f"user{no}", "subscribe", "tea", True, at(0)) for no in range(20)]),
+    )
+    before = files_in(tmp_path / "alerts")
+    late = [(20, "user7", "clear", None, None, at(2)), (21, "user7", "subscribe", "tea", True, at(3))]
+    service.process(1, nothing, nothing, acting(late))
+
+    plain = spark.read.parquet(f"{tmp_path}/alerts").select(service.alerts().columns)
+    assert rows_of(plain) == rows_of(service.alerts()) and plain.count() == 39
+    assert rows_of(plain.where("user_id = 'user7'").select("msg_id")) == [(4,)]
+    assert len({file.parts[-3] for file in files_in(tmp_path / "alerts") ^ before}) == 1
+    events = spark.read.parquet(f"{tmp_path}/subscriptions/events").where("user_id = 'user7'")
+    assert rows_of(events.select("action_id")) == [(20,), (21,)]
 
 
 def test_clause_queries_are_compiled_once_and_woken_by_their_words(spark, tmp_path, monkeypatch):
@@ -91,20 +208,6 @@ def test_delivery_stores_only_what_concerns_the_matched_channels(spark, tmp_path
     assert spark.read.parquet(f"{tmp_path}/alerts").count() == 1
 
 
-def test_a_batch_lists_only_the_latest_folders(spark, tmp_path, monkeypatch):
-    def event(hour):
-        return frame(spark, "msg_id bigint, arrived_at timestamp", [(hour, at(hour))])
-
-    monkeypatch.setattr(stored, "BATCHES_PER_SPAN", 2)
-    table = stored.TimedTable(spark, str(tmp_path), "msg_id bigint, arrived_at timestamp")
-    for hour in range(7):
-        table.append(event(hour))
-    listings = spy_on(monkeypatch, Location, "children")
-    table.append(table.unseen(event(5).union(event(9)), "msg_id", 7), 7)
-    assert {call[2] for call in listings if len(call) > 2} == {"span=2", "span=3"}
-    assert rows_of(table.read().select("msg_id")) == [(hour,) for hour in [*range(7), 9]]
-
-
 def test_no_paced_batch_exceeds_its_size_whatever_the_partitions(spark, tmp_path):
     lines = frame(spark, LINE_SCHEMA, [(no, "f", no + 1, "") for no in range(1010)]).repartition(2)
     sizes = []
@@ -141,6 +244,6 @@ def test_a_replay_that_is_killed_halfway_resumes_exactly(spark, odd_dir, tmp_pat
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="halfway"):
         patched.setattr(replay.LineSearch, "process", dying)
         run()
-    assert len(list(tmp_path.glob("matches/*/batch=*"))) == 2
+    assert len(list(tmp_path.glob("matches/batch=*"))) == 2
     hits = summarize(run(), ["query_id"], n_matches="count(*)", n_files="count(DISTINCT file_name)")
     assert_same_rows(hits, expected("replay_file_through_search", odd_dir))

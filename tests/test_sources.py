@@ -17,11 +17,13 @@ from wordweir.operators.queries import build_registry
 from wordweir.plans import intake
 from wordweir.sources import topics
 from wordweir.sources.collection import Collection
+from wordweir.sources.event_log import EventLog
+from wordweir.sources.files import Location
 from wordweir.sources.lines import read_lines
 from wordweir.sources.loading import FileLoader
-from wordweir.sources.stored import BatchTable, MergedTable, ReplacedTable, TimedTable
+from wordweir.sources.stored import BatchTable, PartitionedTable, ReplacedTable
 from wordweir.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA, SCHEMAS, Tables
-from wordweir.sources.user_store import UserStore
+from wordweir.sources.user_store import USER_BUCKETS, UserStore, UserTable
 
 
 def test_lines_keep_their_numbers_across_splits_and_files(spark, tmp_path):
@@ -126,7 +128,7 @@ def test_a_batch_is_written_once_and_a_failed_one_stays_unseen(spark, tmp_path):
     assert rows_of(table.read()) == rows_of(
         spark.read.parquet(table.path).select("id")
     ) == [(0,), (7,)]
-    assert rows_of(table.read(before=1)) == [(0,)]
+    assert rows_of(table.read_batches(table.batches()[:1])) == [(0,)]
 
 
 def test_a_replaced_table_shows_its_latest_edition_and_spares_other_files(spark, tmp_path):
@@ -137,26 +139,69 @@ def test_a_replaced_table_shows_its_latest_edition_and_spares_other_files(spark,
     assert rows_of(table.read()) == [(0,)] and (tmp_path / "notes.txt").exists()
 
 
-def test_compaction_keeps_the_content_and_bounds_what_is_read(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "n bigint", lambda r: summarize(r, [], n="sum(n)"))
-    for batch_id in range(5):
-        table.upsert(frame(spark, "n bigint", [1, 10]), batch_id)
-    assert [table.read(before).first().n for before in (1, 2, 3, 4, None)] == [11, 22, 33, 44, 55]
-    assert len(table.read().inputFiles()) == 2
+def totals_table(spark, path) -> PartitionedTable:
+    return PartitionedTable(spark, str(path), "name string, n bigint", {"name string": "name"})
 
 
-def test_looking_back_opens_only_batches_that_reach_the_time(spark, tmp_path):
+def add_up(table: PartitionedTable, batch_id: int, names: list[str | None]) -> None:
+    ones = frame(table.spark, "name string, n bigint", [(name, 1) for name in names])
+    table.merge(ones, batch_id, lambda rows: summarize(rows, ["name"], n="sum(n)"))
+
+
+def test_a_merge_replaces_only_its_partitions_whatever_their_names(spark, tmp_path):
+    table, names = totals_table(spark, tmp_path), ["007", "a/b: c", "{x,y}", "é%20*", None]
+    add_up(table, 0, [*names, "untouched"])
+    for _ in range(2):
+        add_up(table, 1, names)
+    wanted = in_order([*((name, 2) for name in names), ("untouched", 1)])
+    assert rows_of(table.read()) == wanted
+    assert rows_of(spark.read.parquet(table.path).select("name", "n")) == wanted
+    assert [folder.name for folder in tmp_path.glob("name=untouched/*")] == ["batch=00000000"]
+
+
+@pytest.mark.parametrize("n_renames", range(5))
+def test_a_merge_that_is_cut_short_at_any_move_is_finished_once(
+    spark, tmp_path, monkeypatch, n_renames
+):
+    table, rename, done = totals_table(spark, tmp_path), Location.rename_child, []
+    add_up(table, 0, ["a", "b"])
+
+    def failing(*arguments):
+        if len(done) == n_renames:
+            raise OSError("cut short")
+        done.append(rename(*arguments))
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="cut short"):
+        patched.setattr(Location, "rename_child", failing)
+        add_up(table, 1, ["a", "b"])
+    add_up(table, 1, ["a", "b"])
+    assert rows_of(table.read()) == [("a", 2), ("b", 2)]
+
+
+def test_looking_back_opens_only_the_hours_concerned(spark, tmp_path):
     def events(*hours):
         rows = [(hour, made_up.START + timedelta(hours=hour)) for hour in hours]
         return frame(spark, "msg_id bigint, arrived_at timestamp", rows)
 
-    table = TimedTable(spark, str(tmp_path), "msg_id bigint, arrived_at timestamp")
-    for hours in ([0, 1], [], [2, 5], [3]):
-        table.append(events(*hours).coalesce(1))
-    recent = table.since(events(4, 9), "arrived_at", before=4)
-    assert [row.msg_id for row in recent.collect()] == [5] and len(recent.inputFiles()) == 1
-    assert table.since(events(6), "arrived_at", before=4) is None
-    assert [row.msg_id for row in table.unseen(events(1, 4, 4, 5), "msg_id", 4).collect()] == [4]
+    log = EventLog(spark, str(tmp_path), "msg_id bigint, arrived_at timestamp")
+    for batch_id, hours in enumerate([[0, 1], [], [2, 5], [3]]):
+        log.append(events(*hours).coalesce(1), batch_id)
+    start = int(made_up.START.timestamp()) // 3600
+    recent = log.since(start + 4, before=4)
+    assert rows_of(recent.select("msg_id")) == [(5,)] and len(recent.inputFiles()) == 1
+    assert log.since(start + 6, before=4) is None and log.since(start + 2, before=2).isEmpty()
+    fresh = log.unseen(events(1, 4, 4, 5), "msg_id").rows
+    assert rows_of(fresh.select("msg_id")) == [(4,)] and len(fresh.inputFiles()) == 2
+
+
+def test_a_user_table_keeps_the_number_of_buckets_that_it_began_with(spark, tmp_path):
+    users, session = [f"user{no}" for no in range(40)], spark.newSession()
+    session.conf.set(USER_BUCKETS, "9")
+    for batch_id, own in enumerate([spark, session]):
+        table = UserTable(own, str(tmp_path), "user_id string")
+        table.add(frame(own, "user_id string", users[: 20 + 20 * batch_id]), batch_id)
+    assert rows_of(table.read()) == in_order(zip(users))
+    assert len(list(tmp_path.glob("user_bucket=*"))) == 4
 
 
 def test_collection_keeps_earlier_documents_and_extends_its_index(spark, tmp_path):
@@ -195,7 +240,7 @@ def test_user_store_publishes_submissions_and_clears_only_once(spark, odd_dir, t
     store = UserStore(spark, str(tmp_path / "users"))
     topic = topics.FolderTopic(spark, str(tmp_path / "queries"))
     store.submit(subscriptions.submissions(actions), 0, topic)
-    store.alerts.upsert(spark.createDataFrame(expected("route_alerts", odd_dir)), 0)
+    store.alerts.add(spark.createDataFrame(expected("route_alerts", odd_dir)), 0)
     lookup = expected("query_lookup", odd_dir).select(["query_id", "query_text"])
     published = build_registry(topic.read())
     assert_same_rows(

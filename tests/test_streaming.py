@@ -4,6 +4,7 @@ import os
 import random
 import time
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from wordweir.operators.subscriptions import with_subscriber_counts
 from wordweir.sources.lines import stream_lines
 from wordweir.sources.tables import SCHEMAS, Tables, stream_parquet
 from wordweir.sources.topics import FolderTopic
-from wordweir.streaming import counters, delivery, feeds, meters, registry, replay, search
+from wordweir.streaming import counters, delivery, feeds, meters, polling, registry, replay, search
 
 TOPICS = ["query_messages", "document_messages"]
 TOPICS_AND_ACTIONS = [*TOPICS, "user_actions"]
@@ -50,10 +51,11 @@ SERVICES = {
         TOPICS,
         lambda service: service.matches.read(),
     ),
+    "register_queries": (registry.QueryRegistrar, ["query_messages"], lambda x: x.read()),
     "stream_dedupe_documents": (
         counters.CopyCounter,
         ["document_messages"],
-        lambda service: service.copies.read(),
+        lambda service: service.copies(),
     ),
     "stream_hourly_top_bigrams": (
         lambda spark, output: counters.HourlyPairCounter(spark, output, MINING_STOP_WORDS),
@@ -117,7 +119,7 @@ def interrupted(run_ahead, spark, tmp_path_factory):
                 part = folder / table / f"{delivery_no}.parquet"
                 made_up.write(part, table, rows[delivery_no::N_DELIVERIES])
             sources = [stream_parquet(spark, str(folder / t), SCHEMAS[t]) for t in tables]
-            # The second batch also compacts its tables and removes alerts.
+            # The second batch also replaces partitions and removes alerts.
             if delivery_no < 2:
                 with pytest.raises(StreamingQueryException, match="lost before"):
                     crash_after_writing(make(spark, output)).run(*sources, checkpoint=checkpoint)
@@ -138,9 +140,29 @@ def test_services_inside_alerting_are_exact_too(interrupted, odd_dir):
     service = interrupted("stream_deliver_alerts")
     active = service.subscriptions.active().withColumnRenamed("started_at", "since")
     assert_gives("stream_search_all_terms", service.search.matches.read(), odd_dir)
-    assert_gives("register_queries", service.search.registrar.registry.read(), odd_dir)
+    assert_gives("register_queries", service.search.registrar.read(), odd_dir)
     assert_gives("stream_active_subscriptions", with_subscriber_counts(active), odd_dir)
     assert_gives("fetch_inboxes", service.inboxes(), odd_dir)
+    plain = service.spark.read.parquet(f"{service.output}/alerts")
+    assert_gives("stream_deliver_alerts", plain, odd_dir)
+
+
+def test_polls_resume_after_a_stop_on_either_side_of_one(spark, odd_dir, tmp_path, monkeypatch):
+    poll = polling.PolledAlerts.poll
+
+    def run():
+        sources = map(Tables(spark, odd_dir).read, TOPICS_AND_ACTIONS)
+        interval = timedelta(hours=6)
+        return polling.replay_with_polls(*sources, ANALYZER_STOP_WORDS, str(tmp_path), interval)
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    for stopping in (stop, lambda *arguments: stop(poll(*arguments))):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(polling.PolledAlerts, "poll", stopping)
+            run()
+    assert_gives("stream_poll_inboxes", run(), odd_dir)
 
 
 def test_handler_gets_exactly_the_subscriber_feed(interrupted, odd_dir):
@@ -151,7 +173,7 @@ def test_search_quarantines_counts_and_emits_raw_documents(interrupted, odd_dir)
     service = interrupted("stream_search_min_match")
     parsed = expected("parse_queries", odd_dir).to_pylist()
     rejected = sorted((row["msg_id"], row["status"]) for row in parsed if row["status"] != "ok")
-    quarantined = service.registrar.quarantine.read().select("msg_id", "status").collect()
+    quarantined = service.query_log.quarantine.read().select("msg_id", "status").collect()
     assert sorted(map(tuple, quarantined)) == rejected
 
     handled = service.throughput.read().selectExpr("sum(n_queries)", "sum(n_documents)").first()
@@ -177,15 +199,13 @@ def test_a_running_service_takes_each_source_whenever_it_comes(spark, odd_dir, t
         (tmp_path / table).mkdir()
     sources = [stream_parquet(spark, str(tmp_path / t), SCHEMAS[t]) for t in TOPICS_AND_ACTIONS]
     service = delivery.SubscriberFeed(spark, str(tmp_path / "output"), ANALYZER_STOP_WORDS)
-    query = service.start(*sources, checkpoint=str(tmp_path / "checkpoint"), interval="1 second")
+    running = service.start(*sources, checkpoint=str(tmp_path / "checkpoint"), interval="1 second")
     try:
         for table in ("document_messages", "query_messages", "user_actions"):
             (tmp_path / table / "all.parquet").hardlink_to(f"{odd_dir}/{table}.parquet")
-            # Twice, because the first call may be answered by a listing from before the file came.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            running.catch_up()
     finally:
-        query.stop()
+        running.stop()
     assert_gives("stream_subscriber_feed", service.feed.read(), odd_dir)
 
 

@@ -2,14 +2,21 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wordweir.functions.sql import Sql
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, of which the optimizer knows that it is empty."""
+    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 def with_columns(rows: DataFrame, /, **columns: Sql) -> DataFrame:
     """Add or replace columns."""
     return rows.withColumns({name: F.expr(value) for name, value in columns.items()})

@@ -66,6 +66,18 @@ def inbox_pages(alerts: DataFrame, size: int = INBOX_SIZE) -> DataFrame:
     return with_columns(page, inbox_pos="rank_no - 1").drop("rank_no")
 
 
+def poll_answers(users: DataFrame, subscriptions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per user: ``n_subscriptions``, ``n_stored`` alerts, and the ``page`` of their newest ids."""
+    user, in_order = ["user_id"], "sort_array(collect_list((inbox_pos, msg_id))).msg_id"
+    for answer in (
+        summarize(subscriptions, user, n_subscriptions="count(*)"),
+        summarize(alerts, user, n_stored="count(*)"),
+        summarize(inbox_pages(alerts), user, page=in_order),
+    ):
+        users = users.join(answer, user, "left")
+    return with_columns(users.fillna(0), page="coalesce(page, array())")
+
+
 def current_inboxes(matches: DataFrame, periods: DataFrame, size: int = INBOX_SIZE) -> DataFrame:
     """``inbox_pages`` of the alerts that aren't cleared, without routing all of them.
 

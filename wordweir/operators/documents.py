@@ -109,15 +109,3 @@ def vocabulary(documents: DataFrame) -> DataFrame:
 def sample_by_key(rows: DataFrame, key: str, one_in: int, seed: int = 0) -> DataFrame:
     """Keep each key with a chance of one in ``one_in``, the same keys in every run and retry."""
     return rows.where(f"pmod(xxhash64({key}, {seed}), {one_in}) = 0")
-
-
-def merge_copies(sightings: DataFrame) -> DataFrame:
-    """Fold sightings of a ``doc_id`` into its first arrival, its last and its number of copies."""
-    return summarize(
-        sightings,
-        ["doc_id"],
-        first_msg_id="min_by(first_msg_id, (first_seen_at, first_msg_id))",
-        first_seen_at="min(first_seen_at)",
-        last_seen_at="max(last_seen_at)",
-        n_copies="sum(n_copies)",
-    )

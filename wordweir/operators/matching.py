@@ -39,6 +39,12 @@ def all_hit(clauses: Sql) -> Sql:
     return f"if(size({clauses}) <= {_FEW_CLAUSES}, {each}, {reduced})"
 
 
+def enough_hit(terms: Sql, min_match: Sql) -> Sql:
+    """Whether the document holds the minimum of a query's raw terms; a doubled one counts twice."""
+    n_hits = f"size(filter({terms}, term -> array_contains(held, term)))"
+    return f"{let(n_hits, held=f'array_intersect(tokens, {terms})')} >= greatest({min_match}, 1)"
+
+
 class FormIndex:
     """Queries with a ``form``, each distinct form filed under its rarest clause."""
 

@@ -199,11 +199,15 @@ def trigger_postings(documents: DataFrame, *columns: str) -> DataFrame:
     return postings(with_columns(documents, tokens=f"array_append(tokens, {ANY_TOKEN})"), *columns)
 
 
+def filed_under(triggers: Sql) -> Sql:
+    """The token by which a stored query is sorted: its trigger, or ``ANY_TOKEN`` for several."""
+    return f"if(size({triggers}) = 1, get({triggers}, 0), {ANY_TOKEN})"
+
+
 def triggered(queries: DataFrame, documents: DataFrame) -> DataFrame:
     """Discard, within their scan, the queries of whose ``triggers`` no document holds any.
 
-    This pays for a few documents against many queries. If the documents' vocabulary is too large
-    to broadcast, all queries stay.
+    If the documents' vocabulary is too large to broadcast, all queries stay.
     """
     known = measure(trigger_postings(documents).distinct())
     if not known.is_small:
@@ -212,6 +216,17 @@ def triggered(queries: DataFrame, documents: DataFrame) -> DataFrame:
     return lookup_join(by_trigger, known, ["token"], "semi").drop("token").distinct()
 
 
+def triggered_pairs(queries: DataFrame, documents: Measured, key: str = "msg_id") -> DataFrame:
+    """Pair each query once with each of a few documents that holds one of its ``triggers``.
+
+    The documents go to the queries, which takes no shuffle and no count of frequencies.
+    """
+    by_trigger = queries.selectExpr("*", "posexplode(triggers) AS (_no, token)")
+    found = lookup_join(by_trigger, documents.derive(postings(documents.rows, key)), ["token"])
+    pairs = lookup_join(found, documents, [key])
+    return pairs.where("_no = 0 OR NOT arrays_overlap(slice(triggers, 1, _no), tokens)")
+
+
 def with_anchor_clauses(
     documents: DataFrame, queries: DataFrame, stop_words: Collection[str]
 ) -> DataFrame:

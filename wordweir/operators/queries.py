@@ -60,17 +60,6 @@ def build_registry(messages: DataFrame) -> DataFrame:
     return valid.select("query_id", "terms", "min_match", *totals)
 
 
-def merge_registrations(entries: DataFrame) -> DataFrame:
-    """Fold registry entries that come from different records into one per query."""
-    return summarize(
-        entries,
-        ["query_id", "terms", "min_match"],
-        registered_at="min(registered_at)",
-        last_seen_at="max(last_seen_at)",
-        n_registrations="sum(n_registrations)",
-    )
-
-
 def clauses_of(terms: Sql, stop_words: Collection[str]) -> Sql:
     """A query's ``struct<clause_no, occur, tokens>`` items under the all-terms rule.
 

@@ -42,8 +42,12 @@ def inverted_index(lines: DataFrame) -> DataFrame:
 
 
 def term_counts(lines: DataFrame) -> DataFrame:
-    """Per token: ``df``, the lines that hold it, and ``total_tf``, its occurrences."""
-    in_order = with_computed(lines, tokens=f"sort_array({tokenize('text')})")
+    """Per token: ``df``, the lines that hold it, and ``total_tf``, its occurrences.
+
+    Every line is given the empty token too, which so counts the lines.
+    """
+    tokens = f"array_append(coalesce({tokenize('text')}, array()), '')"
+    in_order = with_computed(lines, tokens=f"sort_array({tokens})")
     return summarize(
         in_order.selectExpr("tokens", "posexplode(tokens) AS (pos, token)"),
         ["token"],

@@ -1,6 +1,7 @@
 """Users: their queries and subscriptions, and the alerts that matches become for them."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,9 @@ from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import concurrently, materialize
 from wordweir.sources.topics import FolderTopic
 from wordweir.sources.user_store import UserStore
-from wordweir.streaming import delivery
+from wordweir.streaming import delivery, polling
+
+POLL_INTERVAL = timedelta(hours=6)
 
 
 def submit_user_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +98,7 @@ def clear_users(spark: SparkSession, data_dir: str) -> DataFrame:
     concurrently(
         spark,
         lambda: store.submit(materialize(_submissions(inputs)), 0),
-        lambda: store.alerts.upsert(_alerts(inputs), 0),
+        lambda: store.alerts.add(_alerts(inputs), 0),
     )
     return store.clear(subscriptions.clears(inputs.read("user_actions")), 1)
 
@@ -137,6 +140,14 @@ def stream_deliver_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.alerts()
 
 
+def stream_poll_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the alert service six hours at a time, and let all users poll their inboxes between."""
+    inputs = Inputs(spark, data_dir)
+    sources = map(inputs.read, ("query_messages", "document_messages", "user_actions"))
+    stop_words = inputs.analyzer_stop_words
+    return polling.replay_with_polls(*sources, stop_words, inputs.workspace, POLL_INTERVAL)
+
+
 def stream_subscriber_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a listener receives who joins each channel when its query is first submitted."""
     inputs = Inputs(spark, data_dir)

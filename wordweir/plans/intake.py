@@ -86,7 +86,7 @@ def stream_dedupe_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     counter = CopyCounter(spark, inputs.output)
     counter.run(inputs.stream("document_messages"), checkpoint=inputs.checkpoint)
-    return counter.copies.read()
+    return counter.copies()
 
 
 def analyze_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,7 @@ def register_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the query topic into the registry, where registering again is harmless."""
     inputs = Inputs(spark, data_dir)
     registrar = QueryRegistrar(spark, inputs.output)
-    registrar.run(inputs.stream("query_messages"), checkpoint=inputs.checkpoint)
-    return registrar.registry.read()
+    return registrar.run(inputs.stream("query_messages"), checkpoint=inputs.checkpoint).read()
 
 
 def compile_clauses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ _MAX_SPLIT_KEYS = 10_000
 # Key sizes are estimated from about this many rows per slice. They steer the plan, not the result.
 _COUNTED_PER_SLICE = 200
 # Up to this many text keys become a filter on a scan; more become a join.
-_MAX_PUSHED_KEYS = 1_000
+MAX_PUSHED_KEYS = 1_000
 
 
 @dataclass(frozen=True)
@@ -86,8 +86,8 @@ def semi_join(rows: DataFrame, wanted: Measured, on: list[str]) -> DataFrame:
 
 def having_key(scan: DataFrame, wanted: Measured, key: str) -> DataFrame:
     """The rows whose ``key`` is one of the ``wanted``; a few keys let the scan skip the rest."""
-    keys = [row[0] for row in wanted.rows.select(key).take(_MAX_PUSHED_KEYS + 1)]
-    if len(keys) <= _MAX_PUSHED_KEYS:
+    keys = [row[0] for row in wanted.rows.select(key).take(MAX_PUSHED_KEYS + 1)]
+    if len(keys) <= MAX_PUSHED_KEYS:
         return scan.where(is_in(key, keys))
     return lookup_join(scan, wanted, [key], "semi")
 

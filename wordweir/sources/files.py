@@ -1,6 +1,7 @@
 """The few file-system calls that the library needs, on any Hadoop-compatible storage."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,28 @@ class Location:
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return [found[1] for found in re.finditer(rf"/({pattern})[,}}]", listing)]
 
+    def folders(self, within: str, levels: list[str]) -> list[str]:
+        """The paths below the child ``within`` whose names fit a glob at each level."""
+        found = self._system.globStatus(self._new_path(self._path, "/".join([within, *levels])))
+        paths = (status.getPath().toString().split("/") for status in found or [])
+        return ["/".join(names[-len(levels) :]) for names in paths]
+
+    def partition_name(self, column: str, value: object) -> str:
+        """The name that Spark gives the folder of a partition."""
+        if isinstance(value, int):
+            return f"{column}={value}"
+        naming = getattr(self._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return naming.getPartitionPathString(column, value)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make a small file that doesn't exist yet."""
+        with closing(self._system.create(self._new_path(self._path, name), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._system.open(self._new_path(self._path, name))) as file:
+            return file.readAllBytes().decode()
+
     def rename_child(self, old: str, new: str) -> None:
         """Give a child of this folder a name, which may be a path, that nothing has yet."""
         source, target = self._new_path(self._path, old), self._new_path(self._path, new)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from wordweir.frames import summarize, with_columns
 from wordweir.operators.records import as_payload
 from wordweir.scaling.joins import lookup_join, measure
-from wordweir.sources.stored import BatchTable, MergedTable
+from wordweir.sources.stored import BatchTable, PartitionedTable
 from wordweir.sources.topics import Topic
 
 _FILE = "load_no int, file_name string"
@@ -29,11 +29,8 @@ class FileLoader:
         self._topic = topic
         counts = "skipped_through bigint, n_skipped bigint, n_published bigint"
         self._plans = BatchTable(topic.spark, f"{ledger}/plans", f"{_FILE}, {_PROGRESS}, {counts}")
-        self._sent = MergedTable(
-            topic.spark,
-            f"{ledger}/sent",
-            f"{_FILE}, {_PROGRESS}",
-            lambda rows: summarize(rows, ["load_no", "file_name"], progress="max(progress)"),
+        self._sent = PartitionedTable(
+            topic.spark, f"{ledger}/sent", f"{_FILE}, {_PROGRESS}", {"load_no int": "load_no"}
         )
 
     def latest_load(self) -> int:
@@ -62,19 +59,19 @@ class FileLoader:
             planned = lookup_join(lines, plan, ["file_name"])
             unsent = planned.where("(line_no <= skipped_through) IS NOT TRUE")
             self._topic.publish(with_columns(unsent, payload=as_payload("line_text")), load_id)
-        self._sent.upsert(plan.rows, call_no)
+        self._sent.merge(plan.rows, call_no, _furthest)
         _log.info("published lines of %(published)d files and skipped %(skipped)d", plan.facts)
         return plan.rows.select("load_no", "file_name", "n_published", "n_skipped")
 
     def _settle(self) -> None:
         """Close the books on a call that was cut short, by whether its lines reached the topic."""
         for call in self._plans.latest():
-            if call.batch_id >= self._sent.next_batch_id():
+            if not self._sent.finish(call.batch_id):
                 plan = self._plans.read_batches([call] if self._topic.has_load(call.label) else [])
-                self._sent.upsert(plan, call.batch_id)
+                self._sent.merge(plan, call.batch_id, _furthest)
 
     def _plan(self, lines: DataFrame, load_no: int, call_no: int) -> DataFrame:
-        sent = self._sent.read(narrow=lambda rows: rows.where(f"load_no = {load_no}"))
+        sent = self._sent.read([self._sent.folder_of(load_no)])
         known = measure(sent.selectExpr("file_name", "progress AS known"))
         hashed = lines.selectExpr("file_name", "line_no", "xxhash64(line_no, line_text) AS hash")
         was_sent = "line_no <= known.last_line_no"
@@ -94,3 +91,7 @@ class FileLoader:
             skipped_through="if(n_skipped > 0, known.last_line_no, NULL)",
             n_published="n_lines - n_skipped",
         )
+
+
+def _furthest(entries: DataFrame) -> DataFrame:
+    return summarize(entries, ["load_no", "file_name"], progress="max(progress)")

@@ -1,44 +1,38 @@
-"""Output tables that are safe to retry: plain Parquet or text, in one folder per batch.
+"""Output tables that are safe to retry: plain Parquet or text, which any reader can take whole.
 
-A batch is written under a hidden name and then renamed, so readers see all of it or nothing,
-and a batch that exists is never written again. Nothing is ever deleted or overwritten. A table
-has one writer at a time and needs storage with atomic renames, as streaming checkpoints do.
-
-Batches are grouped into spans, so finding the recent ones doesn't list all that were ever written.
+A batch is written under a hidden name and committed by renaming that folder, and a batch that was
+committed is never written again. Nothing is ever deleted or overwritten. A table has one writer at
+a time and needs storage with atomic renames, as streaming checkpoints do.
 """
 
+import json
 import uuid
-from collections.abc import Iterator
-from itertools import islice, takewhile
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wordweir.frames import Transform
+from wordweir.frames import Transform, no_rows, with_columns
 from wordweir.functions.sql import Sql
-from wordweir.scaling.joins import lookup_join, measure
-from wordweir.session import already_stored, observing
+from wordweir.session import already_stored, materialize
 from wordweir.sources.files import Location
 
-COMPACT_EVERY = "spark.wordweir.compactEvery"
-BATCHES_PER_SPAN = 1000
 # Where replaced batches stay, out of every reader's sight, until their owner removes them.
 SUPERSEDED = "_superseded"
 
 
 class Batch(NamedTuple):
     batch_id: int
-    label: str
+    label: str = ""
 
     @property
     def folder(self) -> str:
-        span = self.batch_id // BATCHES_PER_SPAN
-        return f"span={span}/batch={self.batch_id:08d}-{self.label}".removesuffix("-")
+        return f"batch={self.batch_id:08d}-{self.label}".removesuffix("-")
 
 
 class BatchTable:
-    """A table that grows by numbered batches. ``options`` go to Spark's writer."""
+    """A table that grows by a folder per batch. ``options`` go to Spark's writer."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options
@@ -50,146 +44,43 @@ class BatchTable:
         self._options = options
         self._location = Location(spark, self.path)
 
-    def newest_first(self, before: int | None = None) -> Iterator[Batch]:
-        """The finished batches, or those with a lower id than ``before``, listed as needed."""
-        spans = (int(name.removeprefix("span=")) for name in self._location.children(r"span=\d+"))
-        for span in sorted(spans, reverse=True):
-            names = self._location.children(r"batch=\d+[\w-]*", within=f"span={span}")
-            parts = (name.removeprefix("batch=").partition("-") for name in names)
-            found = sorted((Batch(int(number), label) for number, _, label in parts), reverse=True)
-            yield from (batch for batch in found if before is None or batch.batch_id < before)
-
-    def batches(self, before: int | None = None) -> list[Batch]:
-        return sorted(self.newest_first(before))
+    def batches(self) -> list[Batch]:
+        return _batches_in(self._location)
 
-    def latest(self, before: int | None = None) -> list[Batch]:
+    def latest(self) -> list[Batch]:
         """The newest batch, if there is one."""
-        return list(islice(self.newest_first(before), 1))
+        return self.batches()[-1:]
 
     def next_batch_id(self) -> int:
         return max((batch.batch_id + 1 for batch in self.latest()), default=0)
 
     def append(self, rows: DataFrame, batch_id: int | None = None, label: str = "") -> Batch:
-        """Store a batch, by default the next one, unless it exists already."""
-        if batch_id is None:
-            batch_id = self.next_batch_id()
-        previous = next(self.newest_first(batch_id + 1), None)
-        if previous and previous.batch_id == batch_id:
-            return previous
-        staging = f"_staging-{uuid.uuid4().hex}"
-        rows = rows.selectExpr(*self.schema.names)
-        own_label = self._write(rows, f"{self.path}/{staging}", previous)
-        batch = Batch(batch_id, label or own_label)
-        self._location.rename_child(staging, batch.folder)
+        """Store a batch, by default the next one, unless it exists already under any label."""
+        batch = Batch(self.next_batch_id() if batch_id is None else batch_id, label)
+        if label:
+            batch = next((old for old in self.batches() if old.batch_id == batch.batch_id), batch)
+        if not self._location.has_child(batch.folder):
+            staging = _staging()
+            writer = rows.selectExpr(*self.schema.names).write
+            writer.save(f"{self.path}/{staging}", self._format, **self._options)
+            self._location.rename_child(staging, batch.folder)
         return batch
 
     def append_and_read(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """``append``, returning the batch as stored, which a retry finds unchanged."""
         return self.read_batches([self.append(rows, batch_id)])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or the table as it was when batch ``before`` began."""
-        return self.read_batches(self.batches(before))
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one finished batch."""
-        return self.read_batches(self.latest(batch_id + 1))
+    def read(self) -> DataFrame:
+        return self.read_batches(self.batches())
 
     def read_batches(self, batches: list[Batch]) -> DataFrame:
         if not batches:
-            nulls = (f"cast(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         folders = [f"{self.path}/{batch.folder}" for batch in batches]
         options = {"basePath": self.path} if "partitionBy" in self._options else {}
         rows = self.spark.read.load(folders, self._format, self.schema, **options)
         return already_stored(rows.selectExpr(*self.schema.names))
 
-    def retire(self, before: int) -> None:
-        """Take the batches below an id out of the table, also for plain readers of its folder."""
-        for batch in self.batches(before):
-            hidden = f"{SUPERSEDED}/{batch.folder}-{uuid.uuid4().hex}"
-            self._location.rename_child(batch.folder, hidden)
-
-    def _write(self, rows: DataFrame, folder: str, previous: Batch | None) -> str:
-        """Write the files of a batch; return a label for its folder, if the table has labels."""
-        rows.write.save(folder, self._format, **self._options)
-        return ""
-
-
-class TimedTable(BatchTable):
-    """A table of events in which looking back opens only the batches that reach far enough.
-
-    A folder's name tells the latest time in its batch, and the latest in any batch up to it.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, time_column: str = "arrived_at"
-    ):
-        super().__init__(spark, path, schema)
-        self.time_column = time_column
-
-    def is_empty(self, batch_id: int) -> bool:
-        """Whether a finished batch brought no events."""
-        return _times(self.latest(batch_id + 1)[0])[0] is None
-
-    def has_events(self, before: int) -> bool:
-        return any(_times(batch)[1] is not None for batch in self.latest(before))
-
-    def since(self, rows: DataFrame, moment: Sql, before: int) -> DataFrame | None:
-        """The events of earlier batches from the first ``moment`` of ``rows`` on; None if none."""
-        if not self.has_events(before):
-            return None
-        return self.since_micros(rows.selectExpr(f"unix_micros(min({moment}))").first()[0], before)
-
-    def since_micros(self, earliest: int | None, before: int) -> DataFrame | None:
-        """``since`` a time that is known already, in microseconds."""
-
-        def reaches(time: int | None) -> bool:
-            return None not in (time, earliest) and time >= earliest
-
-        walked = takewhile(lambda batch: reaches(_times(batch)[1]), self.newest_first(before))
-        recent = [batch for batch in walked if reaches(_times(batch)[0])]
-        is_recent = f"{self.time_column} >= timestamp_micros({earliest})"
-        return self.read_batches(recent).where(is_recent) if recent else None
-
-    def look_up(self, wanted: DataFrame, key: str, before: int) -> DataFrame | None:
-        """The events of earlier batches that ``wanted`` names by numeric key and time, or None.
-
-        The keys go to the stored events, which are read only within their range of keys and times.
-        """
-        if not self.has_events(before):
-            return None
-        probes = measure(
-            wanted.select(key, self.time_column),
-            earliest=f"unix_micros(min({self.time_column}))",
-            keys=f"concat('{key} BETWEEN ', min({key}), ' AND ', max({key}))",
-        )
-        stored = self.since_micros(probes.facts["earliest"], before)
-        if stored is None:
-            return None
-        return lookup_join(stored.where(probes.facts["keys"]), probes, [key], "semi")
-
-    def unseen(self, events: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """Each of ``events`` once, unless an earlier batch holds its key.
-
-        A redelivered event has the time of the original, so only that stretch is searched.
-        Unlike a watermark, this puts no limit on how late an event may come.
-        """
-        seen = self.look_up(events, key, batch_id)
-        distinct = events.distinct()
-        return distinct if seen is None else distinct.join(seen.select(key), key, "anti")
-
-    def _write(self, rows: DataFrame, folder: str, previous: Batch | None) -> str:
-        latest = f"unix_micros(max({self.time_column}))"
-        own = observing(lambda seen: seen.write.parquet(folder), rows, latest=latest)[1]["latest"]
-        known = [time for time in (own, previous and _times(previous)[1]) if time is not None]
-        return f"{'' if own is None else own}_{max(known, default='')}"
-
-
-def _times(batch: Batch) -> list[int | None]:
-    """The latest time in a batch of a ``TimedTable``, and the latest up to it."""
-    return [int(time) if time else None for time in batch.label.split("_")]
-
 
 class ReplacedTable:
     """A table that each write replaces: its folder shows the latest finished edition."""
@@ -198,10 +89,11 @@ class ReplacedTable:
         self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options
     ):
         self._editions = BatchTable(spark, path, schema, file_format, **options)
+        self._location = Location(spark, path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         edition = self._editions.append(rows)
-        self._editions.retire(before=edition.batch_id)
+        _supersede(self._location, ".", edition.batch_id)
         return self._editions.read_batches([edition])
 
     def read(self) -> DataFrame:
@@ -212,12 +104,15 @@ class ReplacedTable:
         return f"{self._editions.path}/{self._editions.latest()[0].folder}"
 
 
-class MergedTable:
-    """A table kept by upserts. A batch stores only its changes, which ``merge`` folds on reading.
+class PartitionedTable:
+    """Parquet in Spark's partition folders, of which a batch touches only those that it changes.
+
+    ``partitions`` maps each partition column, declared with its type, to its value in a row. Files
+    are sorted by ``order``, so that Parquet's statistics serve filters on it.
 
-    ``merge`` maps rows to rows of the same schema, and merging in steps must equal merging at
-    once. Every ``COMPACT_EVERY`` batches a snapshot takes the place of all that came before, so
-    a read opens a bounded number of folders.
+    Once a batch is committed, its files are moved to their partitions one folder at a time. Batch
+    ids must ascend, and a batch that was cut short must be repeated before the next, which a
+    stream does by itself.
     """
 
     def __init__(
@@ -225,50 +120,114 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Transform = lambda rows: rows,
-        **options,
+        partitions: dict[str, Sql],
+        order: Sequence[str] = (),
     ):
-        self.changes = BatchTable(spark, f"{path}/part=changes", schema, **options)
-        self.snapshots = BatchTable(spark, f"{path}/part=snapshots", schema, **options)
-        self._compact_every = int(spark.conf.get(COMPACT_EVERY, "24"))
-        self._merge = merge
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.changes.append(self._merge(rows.selectExpr(*self.changes.schema.names)), batch_id)
-        if self.is_compaction_due(batch_id):
-            self.rewrite(self.read(batch_id + 1), batch_id)
-
-    def is_compaction_due(self, batch_id: int) -> bool:
-        return (batch_id + 1) % self._compact_every == 0
-
-    def rewrite(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole content as of this batch, which deletes all other rows."""
-        self.snapshots.append(rows, batch_id)
-
-    def retire_covered(self) -> None:
-        """Hide all that the latest snapshot replaced. Earlier states can't be read after that."""
-        for snapshot in self.snapshots.latest():
-            self.changes.retire(before=snapshot.batch_id + 1)
-            self.snapshots.retire(before=snapshot.batch_id)
-
-    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
-        """The current rows, or the table as it was when batch ``before`` began.
-
-        ``narrow`` may discard the rows of some keys before they are shuffled for merging.
-        """
-        snapshot = self.snapshots.latest(before)
-        changes = self.since_snapshot(self.changes, before)
-        rows = self.changes.read_batches(changes)
-        if snapshot:
-            rows = rows.union(self.snapshots.read_batches(snapshot))
-        if narrow:
-            rows = narrow(rows)
-        return self._merge(rows) if len(snapshot + changes) > 1 else rows
-
-    def since_snapshot(self, log: BatchTable, before: int | None) -> list[Batch]:
-        """The batches of ``log`` between the last snapshot and batch ``before``."""
-        covered = max((batch.batch_id for batch in self.snapshots.latest(before)), default=-1)
-        return list(takewhile(lambda batch: batch.batch_id > covered, log.newest_first(before)))
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = StructType.fromDDL(schema)
+        self._partitions = {column.split()[0]: value for column, value in partitions.items()}
+        derived = [column for column in partitions if column.split()[0] not in self.schema.names]
+        self._stored_schema = ", ".join([schema, *derived, "batch bigint"])
+        self._order = order
+        self._location = Location(spark, self.path)
 
-    def next_batch_id(self) -> int:
-        return max(self.changes.next_batch_id(), self.snapshots.next_batch_id())
+    def read(self, folders: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all partitions or some; with ``before``, those that earlier batches wrote."""
+        present = self.existing(["."] if folders is None else folders)
+        if not present:
+            return no_rows(self.spark, self.schema)
+        # A closing brace is the one character of a glob that a partition's name can hold.
+        paths = [f"{self.path}/{folder.replace('}', r'\}')}" for folder in present]
+        rows = self.spark.read.load(paths, "parquet", self._stored_schema, basePath=self.path)
+        earlier = rows if before is None else rows.where(f"batch < {before}")
+        return already_stored(earlier.selectExpr(*self.schema.names))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that the latest batch wrote, or any batch of a table that only grows."""
+        return self.read(f"{x}/{Batch(batch_id).folder}" for x in self.written_by(batch_id))
+
+    def existing(self, folders: Iterable[str]) -> list[str]:
+        return [folder for folder in folders if self._location.has_child(folder)]
+
+    def written_by(self, batch_id: int) -> list[str]:
+        """The folders to which a committed batch added rows."""
+        return self._moves(batch_id)["written"]
+
+    def folder_of(self, *values: object) -> str:
+        return "/".join(map(self._location.partition_name, self._partitions, values))
+
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The folders of the partitions in which ``rows`` belong."""
+        values = rows.selectExpr(*self._partitions.values()).distinct().collect()
+        return sorted({self.folder_of(*own) for own in values})
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a partition gets few files, and a large one still many tasks."""
+        placed = with_columns(rows.select(self.schema.names), **self._partitions)
+        return placed.hint("rebalance", *self._partitions)
+
+    def append(self, rows: DataFrame, batch_id: int, replacing: Collection[str] = ()) -> None:
+        """Add a batch's rows. They take the place of all others in the folders ``replacing``."""
+        if self.finish(batch_id):
+            return
+        staging = _staging()
+        placed = with_columns(rows.selectExpr(*self.schema.names), **self._partitions)
+        in_order = placed.sortWithinPartitions(*self._partitions, *self._order)
+        in_order.write.parquet(f"{self.path}/{staging}", partitionBy=list(self._partitions))
+        written = self._location.folders(staging, [f"{name}=*" for name in self._partitions])
+        moves = json.dumps({"written": written, "replaced": list(replacing)})
+        self._location.write_text(f"{staging}/_moves", moves)
+        self._location.rename_child(staging, _committed(batch_id))
+        self.finish(batch_id)
+
+    def append_and_read(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """``append``, returning the batch as stored, which a retry finds unchanged."""
+        self.append(rows, batch_id)
+        return self.read_batch(batch_id)
+
+    def merge(self, rows: DataFrame, batch_id: int, fold: Transform) -> None:
+        """Replace the partitions that ``rows`` touch by the ``fold`` of theirs and these."""
+        if self.finish(batch_id):
+            return
+        changes = materialize(fold(rows).select(self.schema.names))
+        touched = self.folders_of(changes)
+        if self.existing(touched):
+            changes = fold(self.read(touched).union(changes))
+        self.append(self.gathered(changes), batch_id, replacing=touched)
+
+    def finish(self, batch_id: int) -> bool:
+        """Whether a batch was committed. If so, any of its moves that are still due are made."""
+        if not self._location.has_child(_committed(batch_id)):
+            return False
+        moves = self._moves(batch_id)
+        for folder in dict.fromkeys(moves["replaced"] + moves["written"]):
+            if folder in moves["replaced"]:
+                _supersede(self._location, folder, batch_id)
+            if self._location.has_child(waiting := f"{_committed(batch_id)}/{folder}"):
+                self._location.rename_child(waiting, f"{folder}/{Batch(batch_id).folder}")
+        return True
+
+    def _moves(self, batch_id: int) -> dict[str, list[str]]:
+        return json.loads(self._location.read_text(f"{_committed(batch_id)}/_moves"))
+
+
+def _staging() -> str:
+    return f"_staging-{uuid.uuid4().hex}"
+
+
+def _committed(batch_id: int) -> str:
+    return f"_committed/{batch_id}"
+
+
+def _batches_in(table: Location, folder: str = ".") -> list[Batch]:
+    names = table.children(r"batch=\d+[\w-]*", within=folder)
+    parts = (name.removeprefix("batch=").partition("-") for name in names)
+    return sorted(Batch(int(number), label) for number, _, label in parts)
+
+
+def _supersede(table: Location, folder: str, batch_id: int) -> None:
+    """Take a folder's earlier batches out of the table, also for plain readers."""
+    for batch in _batches_in(table, folder):
+        if batch.batch_id < batch_id:
+            table.rename_child(f"{folder}/{batch.folder}", f"{SUPERSEDED}/{folder}/{batch.folder}")

@@ -1,6 +1,7 @@
 """What the service remembers for its users: history, subscriptions, query texts and alerts."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,26 +13,88 @@ from wordweir.operators.subscriptions import (
     last_clears,
     subscription_periods,
 )
-from wordweir.scaling.joins import lookup_join, measure
+from wordweir.scaling.joins import Measured, lookup_join, measure, semi_join
 from wordweir.session import concurrently
-from wordweir.sources.stored import BatchTable, MergedTable
+from wordweir.sources.files import Location
+from wordweir.sources.stored import BatchTable, PartitionedTable
 from wordweir.sources.topics import Topic
 
+USER_BUCKETS = "spark.wordweir.userBuckets"
+# Whether an action is among those that its user's ``last_clear`` removes.
+PRECEDES_CLEAR = f"{ACTION_ORDER} < last_clear"
+
+
+class Removal(NamedTuple):
+    """Rows go if ``condition`` holds for them and the one of ``requests`` with their ``on``."""
+
+    requests: Measured
+    on: list[str]
+    condition: Sql
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_cleared``."""
+        joined = lookup_join(rows, self.requests, self.on, "left")
+        return joined.selectExpr(*rows.columns, f"({self.condition}) IS TRUE AS is_cleared")
+
+
+class UserTable(PartitionedTable):
+    """Rows with a ``user_id``, in buckets of users, so that removing some rewrites only theirs.
+
+    A new table gets ``USER_BUCKETS`` of them, by default one per core, and keeps that number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        stored = Location(spark, path).children(r"user_bucket=\d+-of-\d+")
+        wanted = spark.conf.get(USER_BUCKETS, str(spark.sparkContext.defaultParallelism))
+        n_buckets = int(stored[0].rpartition("-")[2] if stored else wanted)
+        bucket = f"pmod(xxhash64(user_id), {n_buckets}) || '-of-{n_buckets}'"
+        super().__init__(spark, path, schema, {"user_bucket string": bucket}, ["user_id"])
+
+    def of_users(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the users among ``rows``."""
+        if not self.existing(["."]):
+            return self.read()
+        bucket = self._partitions["user_bucket"]
+        users = measure(rows.select("user_id").distinct(), buckets=f"collect_set({bucket})")
+        return semi_join(self.read(map(self.folder_of, users.facts["buckets"])), users, ["user_id"])
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Append the distinct rows that the table doesn't hold yet."""
+        if not self.finish(batch_id):
+            own = rows.select(self.schema.names)
+            self.append(self.gathered(own.subtract(self.of_users(own))), batch_id)
+
+    def update(self, batch_id: int, removal: Removal, added: DataFrame | None = None) -> None:
+        """Remove stored rows and add others in one batch. Buckets that lose none stay in place."""
+        if self.finish(batch_id):
+            return
+        losing = []
+        if removal.requests.facts["n_rows"] and self.existing(["."]):
+            concerned = self.read(self.folders_of(removal.requests.rows))
+            losing = self.folders_of(removal.mark(concerned).where("is_cleared"))
+        rows = self.read(losing)
+        if losing:
+            rows = removal.mark(rows).where("NOT is_cleared").drop("is_cleared")
+        if added is not None:
+            rows = rows.union(added.select(self.schema.names))
+        self.append(self.gathered(rows), batch_id, replacing=losing)
+
 
 class UserStore:
-    """Tables changed by numbered batches; repeating a batch changes nothing."""
+    """Tables changed by batches with ascending numbers; repeating a batch changes nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        def table(name: str, schema: str) -> MergedTable:
-            return MergedTable(spark, f"{path}/{name}", schema, lambda rows: rows.distinct())
-
         self.spark = spark
         self.path = path
-        self.lookup = table("lookup", "query_id string, query_text string")
-        self.subscriptions = table("subscriptions", EVENT_SCHEMA)
-        self.history = table("history", f"{EVENT_SCHEMA}, query_text string, accepted boolean")
-        self.alerts = table(
-            "alerts", "user_id string, query_id string, msg_id bigint, alerted_at timestamp"
+        self.lookup = BatchTable(spark, f"{path}/lookup", "query_id string, query_text string")
+        self.subscriptions = UserTable(spark, f"{path}/subscriptions", EVENT_SCHEMA)
+        self.history = UserTable(
+            spark, f"{path}/history", f"{EVENT_SCHEMA}, query_text string, accepted boolean"
+        )
+        self.alerts = UserTable(
+            spark,
+            f"{path}/alerts",
+            "user_id string, query_id string, msg_id bigint, alerted_at timestamp",
         )
         self._reports = BatchTable(
             spark,
@@ -52,11 +115,12 @@ class UserStore:
                 "payload",
             )
             topic.publish(messages, f"{self.path}/{batch_id}")
+        texts = accepted.select(self.lookup.schema.names).distinct()
         concurrently(
             self.spark,
-            partial(self.lookup.upsert, accepted, batch_id),
-            partial(self.subscriptions.upsert, accepted, batch_id),
-            partial(self.history.upsert, submitted, batch_id),
+            partial(self.lookup.append, texts.join(self.lookup.read(), "query_id", "anti"), batch_id),
+            partial(self.subscriptions.add, accepted, batch_id),
+            partial(self.history.add, submitted, batch_id),
         )
 
     def clear(self, requests: DataFrame, batch_id: int) -> DataFrame:
@@ -65,29 +129,22 @@ class UserStore:
         Afterwards the tables' folders show only the remaining rows, to any reader. Queries stay
         registered and in the lookup, since other users may follow them.
         """
-        cutoffs = measure(last_clears(requests))
-
-        def delete(table: MergedTable, condition: Sql) -> DataFrame:
-            rows = lookup_join(table.read(batch_id), cutoffs, ["user_id"], "left", costly=True)
-            marked = with_columns(rows, is_cleared=f"({condition}) IS TRUE")
-            table.rewrite(marked.where("NOT is_cleared"), batch_id)
-            return marked
-
-        history, subscribes, alerts = concurrently(
-            self.spark,
-            partial(delete, self.history, f"{ACTION_ORDER} < last_clear"),
-            partial(delete, self.subscriptions, f"{ACTION_ORDER} < last_clear"),
-            partial(delete, self.alerts, "alerted_at < last_clear.acted_at"),
+        cutoffs, user = measure(last_clears(requests)), ["user_id"]
+        removals = {
+            self.history: Removal(cutoffs, user, PRECEDES_CLEAR),
+            self.subscriptions: Removal(cutoffs, user, PRECEDES_CLEAR),
+            self.alerts: Removal(cutoffs, user, "alerted_at < last_clear.acted_at"),
+        }
+        history, subscribes, alerts = (
+            removal.mark(table.read(table.folders_of(cutoffs.rows)))
+            for table, removal in removals.items()
         )
         ended = subscription_periods(
             subscribes.where("is_cleared")
             .select(*requests.columns, "query_id")
             .unionByName(requests, allowMissingColumns=True)
         )
-        user = ["user_id"]
-        report = cutoffs.rows.selectExpr(
-            *user, "n_clears", "last_clear.acted_at AS last_cleared_at"
-        )
+        report = with_columns(cutoffs.rows, last_cleared_at="last_clear.acted_at")
         for counts in (
             summarize(history, user, n_history_removed="count_if(is_cleared)"),
             summarize(ended, user, n_subscriptions_removed="count(*)"),
@@ -99,7 +156,8 @@ class UserStore:
             ),
         ):
             report = report.join(counts, user, "left")
+        # Stored first, because it can't be made again once the rows are gone.
         stored = self._reports.append_and_read(report.fillna(0), batch_id)
-        for table in (self.history, self.subscriptions, self.alerts):
-            table.retire_covered()
+        updates = (partial(table.update, batch_id, removal) for table, removal in removals.items())
+        concurrently(self.spark, *updates)
         return stored

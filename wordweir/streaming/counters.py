@@ -1,56 +1,44 @@
-"""Running counts over the streams. A batch stores only its own sums; late rows add to theirs."""
+"""Running counts over the streams, in which late rows count where they belong."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordweir.frames import spread, summarize, with_columns
+from wordweir.frames import summarize, with_columns
 from wordweir.functions.clock import HOUR, slot_no, slot_start
 from wordweir.operators import mining, ranking
-from wordweir.operators.documents import merge_copies
-from wordweir.scaling.joins import lookup_join, measure
-from wordweir.session import concurrently
-from wordweir.sources.stored import MergedTable
+from wordweir.operators.documents import having_text, read_documents
+from wordweir.scaling.joins import measure, semi_join
+from wordweir.session import materialize
+from wordweir.sources.event_log import EventLog, hour_of
+from wordweir.sources.stored import PartitionedTable
 from wordweir.streaming.archive import DocumentArchive
 from wordweir.streaming.search import AllTermsSearch
-from wordweir.streaming.service import Service
+from wordweir.streaming.service import RunningTotals, Service
 
 _HOUR_START = slot_start("arrived_at", HOUR)
 
 
-def _counts_table(
-    spark: SparkSession, path: str, keys: list[str], counts: list[str]
-) -> MergedTable:
-    """A table that adds up ``counts`` per value of ``keys``, which are declared with their type."""
-    schema = ", ".join([*keys, *(f"{count} bigint" for count in counts)])
-    names, sums = [key.split()[0] for key in keys], {count: f"sum({count})" for count in counts}
-    return MergedTable(spark, path, schema, lambda rows: summarize(rows, names, **sums))
+class CopyCounter(RunningTotals):
+    """Recognizes replayed documents of the document topic by their ``doc_id``."""
 
+    keys = "doc_id string"
+    totals = "first struct<seen_at timestamp, msg_id bigint>, last_seen_at timestamp, n_copies bigint"
 
-class CopyCounter(Service):
-    """Recognizes replayed documents by ``doc_id``: ``copies`` has the first arrival and count."""
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self._seen = DocumentArchive(spark, f"{output}/seen", "doc_id string, status string")
-        self.copies = MergedTable(
-            spark,
-            f"{output}/copies",
-            "doc_id string, first_msg_id bigint, first_seen_at timestamp, last_seen_at timestamp, "
-            "n_copies bigint",
-            merge_copies,
+    def aggregate(self, records: DataFrame) -> DataFrame:
+        sightings = having_text(read_documents(records)).select("msg_id", "doc_id", "arrived_at")
+        return summarize(
+            sightings.dropDuplicates(["msg_id"]),
+            ["doc_id"],
+            first="min((arrived_at AS seen_at, msg_id))",
+            last_seen_at="max(arrived_at)",
+            n_copies="count(*)",
         )
 
-    def process(self, batch_id: int, documents: DataFrame) -> None:
-        sightings = with_columns(
-            self._seen.admit(documents, batch_id).where("status = 'ok'"),
-            first_msg_id="msg_id",
-            first_seen_at="arrived_at",
-            last_seen_at="arrived_at",
-            n_copies="1",
-        )
-        self.copies.upsert(sightings, batch_id)
+    def copies(self) -> DataFrame:
+        """Each distinct document's first arrival, its last, and its number of copies."""
+        first = "first.msg_id AS first_msg_id", "first.seen_at AS first_seen_at"
+        return self.read().selectExpr("doc_id", *first, "last_seen_at", "n_copies")
 
 
 class HourlyMatchCounter(Service):
@@ -59,22 +47,29 @@ class HourlyMatchCounter(Service):
     def __init__(self, spark: SparkSession, output: str, stop_words: Collection[str]):
         super().__init__(spark, output)
         self.search = AllTermsSearch(spark, f"{output}/search", stop_words)
-        keys = ["query_id string", "hour_start timestamp"]
-        self.counts = _counts_table(spark, f"{output}/counts", keys, ["n_matches", "n_distinct"])
+        self.companion = self.search.registrar
+        self.counts = PartitionedTable(
+            spark,
+            f"{output}/counts",
+            "query_id string, hour_start timestamp, n_matches bigint, n_distinct bigint",
+            {"hour bigint": hour_of("hour_start")},
+        )
 
     def process(self, batch_id: int, queries: DataFrame, documents: DataFrame) -> None:
         """Count the new matches; a content is distinct unless it matched in that hour before."""
+        key, log = ["query_id", "hour_start", "doc_id"], self.search.matches
         grain = ["channel AS query_id", f"{_HOUR_START} AS hour_start", "doc_id"]
         matches = self.search.process(batch_id, queries, documents)
-        added = summarize(matches, grain, n_matches="count(*)", n_distinct="1")
-        earlier = self.search.matches.since(matches, _HOUR_START, batch_id)
-        if earlier is not None:
-            key, probes = ["query_id", "hour_start", "doc_id"], measure(added)
-            earlier = earlier.selectExpr(*grain, "true AS is_counted")
-            counted = lookup_join(earlier, probes, key, "semi").distinct()
-            compared = probes.rows.join(counted, key, "left")
-            added = with_columns(compared, n_distinct="if(is_counted, 0, 1)")
-        self.counts.upsert(added, batch_id)
+        added = measure(summarize(matches, grain, n_matches="count(*)"))
+        earlier = log.read(log.written_by(batch_id), before=batch_id)
+        counted = semi_join(earlier.selectExpr(*grain, "true AS is_counted"), added, key).distinct()
+        compared = added.rows.join(counted, key, "left")
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return summarize(rows, key[:2], n_matches="sum(n_matches)", n_distinct="sum(n_distinct)")
+
+        changes = with_columns(compared, n_distinct="if(is_counted, 0, 1)")
+        self.counts.merge(changes, batch_id, summed)
 
     def report(self) -> DataFrame:
         """The counts with ``n_change`` against the clock hour before."""
@@ -85,46 +80,52 @@ class HourlyMatchCounter(Service):
 
 
 class HourlyPairCounter(Service):
-    """Counts adjacent word pairs per UTC hour of the document topic, to suggest queries."""
+    """Counts adjacent word pairs per UTC hour of the document topic, to suggest queries.
+
+    An hour has too many pairs to write them again in every batch, so each appends its own sums.
+    """
 
     def __init__(self, spark: SparkSession, output: str, stop_words: Collection[str]):
         super().__init__(spark, output)
         self._archive = DocumentArchive(spark, f"{output}/documents")
-        keys = ["hour_start timestamp", "w1 string", "w2 string"]
-        self.counts = _counts_table(spark, f"{output}/counts", keys, ["n"])
+        schema = "hour_start timestamp, w1 string, w2 string, n bigint"
+        self._sums = EventLog(spark, f"{output}/sums", schema, "hour_start")
         self._stop_words = stop_words
 
     def process(self, batch_id: int, documents: DataFrame) -> None:
-        corpus = mining.corpus_words(self._archive.admit(documents, batch_id), self._stop_words)
+        fresh = self._archive.admit(documents, batch_id).rows
+        corpus = mining.corpus_words(fresh, self._stop_words)
         pairs = mining.word_pairs(corpus, f"{_HOUR_START} AS hour_start", "1 AS n")
-        self.counts.upsert(pairs, batch_id)
+        self._sums.append(self._sums.gathered(_pair_totals(pairs)), batch_id)
 
     def report(self, k: int) -> DataFrame:
         """Each hour's ``k`` best frequent pairs."""
-        return mining.best_pairs(mining.frequent(self.counts.read()), k, per="hour_start")
+        counts = _pair_totals(self._sums.read())
+        return mining.best_pairs(mining.frequent(counts), k, per="hour_start")
 
 
-class TermStatistics(Service):
+class TermStatistics(RunningTotals):
     """Keeps the counts that ranking needs while lines are appended to the collection."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.counts = _counts_table(spark, f"{output}/terms", ["token string"], ["df", "total_tf"])
-        self._size = _counts_table(spark, f"{output}/size", [], ["n_lines"])
-
-    def process(self, batch_id: int, lines: DataFrame) -> None:
-        texts = spread(lines.selectExpr("line_text AS text"))
-        concurrently(
-            self.spark,
-            partial(self.counts.upsert, ranking.term_counts(texts), batch_id),
-            partial(self._size.upsert, lines.selectExpr("count(*) AS n_lines"), batch_id),
-        )
+    keys = "token string"
+    totals = "df bigint, total_tf bigint"
+
+    def aggregate(self, lines: DataFrame) -> DataFrame:
+        return ranking.term_counts(lines.selectExpr("line_text AS text"))
 
     def n_lines(self) -> int:
         """The running document count."""
-        size = self._size.read().first()
-        return size.n_lines if size else 0
+        return _n_lines(self.read())
 
     def report(self) -> DataFrame:
         """The counts with each token's ``idf`` at the current size of the collection."""
-        return with_columns(self.counts.read(), idf=ranking.idf(self.n_lines(), "df"))
+        counts = materialize(self.read())
+        return with_columns(counts.where("token <> ''"), idf=ranking.idf(_n_lines(counts), "df"))
+
+
+def _pair_totals(pairs: DataFrame) -> DataFrame:
+    return summarize(pairs, ["hour_start", "w1", "w2"], n="sum(n)")
+
+
+def _n_lines(counts: DataFrame) -> int:
+    return sum(row.df for row in counts.where("token = ''").collect())

@@ -6,13 +6,16 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wordweir.frames import summarize, with_columns
+from wordweir.frames import with_columns
 from wordweir.operators import subscriptions
 from wordweir.operators.alerts import highlight, inbox_pages, within_periods
-from wordweir.scaling.joins import having_key, lookup_join, measure
+from wordweir.scaling.joins import measure, semi_join
 from wordweir.session import concurrently, materialize
-from wordweir.sources.stored import BatchTable, MergedTable, TimedTable
-from wordweir.streaming.followers import Followers, earliest_starts
+from wordweir.sources.event_log import EventLog
+from wordweir.sources.stored import Batch, BatchTable
+from wordweir.sources.user_store import PRECEDES_CLEAR, Removal, UserTable
+from wordweir.streaming.archive import from_starts_on
+from wordweir.streaming.followers import Followers, deliveries
 from wordweir.streaming.search import AllTermsSearch
 from wordweir.streaming.service import Service
 
@@ -20,133 +23,113 @@ _SUBSCRIPTION = ["user_id", "query_id"]
 
 
 class SubscriptionKeeper(Service):
-    """Keeps who follows which query, from user actions that may come in any order."""
+    """Keeps who follows which query, from user actions that may come in any order.
+
+    ``events`` holds each user's last clear and the subscribes after it.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.events = MergedTable(
-            spark, output, subscriptions.EVENT_SCHEMA, subscriptions.standing_events
-        )
-
-    def process(self, batch_id: int, actions: DataFrame) -> None:
-        self.events.upsert(subscriptions.subscription_events(actions), batch_id)
+        self.events = UserTable(spark, f"{output}/events", subscriptions.EVENT_SCHEMA)
+        schema = "user_id string, query_id string, started_at timestamp, previous_start timestamp"
+        self._moves = BatchTable(spark, f"{output}/moves", schema)
+
+    def process(self, batch_id: int, actions: DataFrame) -> DataFrame:
+        """Apply actions; return the subscriptions whose start they moved, where null is none."""
+        if not self.events.finish(batch_id):
+            new = materialize(subscriptions.subscription_events(actions))
+            earlier = self.events.of_users(new)
+            current = subscriptions.standing_events(earlier.unionByName(new))
+            before, after = map(subscriptions.active_subscriptions, (earlier, current))
+            before = before.withColumnRenamed("started_at", "previous_start")
+            both = after.join(before, _SUBSCRIPTION, "full")
+            # Stored first, because they can't be told once the events have changed.
+            self._moves.append(both.where("NOT started_at <=> previous_start"), batch_id)
+            clears = measure(subscriptions.last_clears(new.where("query_id IS NULL")))
+            removal = Removal(clears, ["user_id"], PRECEDES_CLEAR)
+            self.events.update(batch_id, removal, current.subtract(earlier))
+        return self._moves.read_batches([Batch(batch_id)])
 
     def active(self) -> DataFrame:
         """The current subscriptions: ``user_id, query_id, started_at``."""
         return subscriptions.active_subscriptions(self.events.read())
 
-    def followers(self, batch_id: int) -> Followers:
-        return Followers(self.events, batch_id, _SUBSCRIPTION, subscriptions.active_subscriptions)
-
 
-class ChannelKeeper(Service):
-    """Keeps the text of every query that users submitted, and when it was first submitted."""
+class Channels(Followers):
+    """The text of every query that users submitted, from when it was first submitted."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.channels = MergedTable(
-            spark,
-            output,
-            "query_id string, query_text string, started_at timestamp",
-            earliest_starts,
-        )
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "query_id string, query_text string", order="query_id")
 
-    def process(self, batch_id: int, actions: DataFrame) -> None:
+    def open(self, actions: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the stretches that the accepted submissions add."""
         accepted = subscriptions.submissions(actions).where("accepted")
-        self.channels.upsert(accepted.withColumnRenamed("acted_at", "started_at"), batch_id)
+        starts = measure(accepted.selectExpr("query_id", "query_text", "acted_at AS started_at"))
+        return self.add(starts.rows, starts, batch_id)
 
-    def followers(self, batch_id: int) -> Followers:
-        def without_texts(channels: DataFrame) -> DataFrame:
-            return channels.drop("query_text")
-
-        return Followers(self.channels, batch_id, ["query_id"], without_texts)
+    def of(self, matches: DataFrame) -> DataFrame:
+        """The stretches of the channels on which there are ``matches``."""
+        return _on_channels_of(matches, self.read())
 
 
 class AlertDelivery(Service):
     """End-to-end alerting. Takes the query topic, the document topic and the user actions.
 
-    A batch works only with the subscriptions and query texts of the channels that it matches.
-
-    Removing alerts costs one row per ended subscription, which names the alerts it takes with it.
-    ``alerts`` applies these removals, and compaction rewrites the table without those alerts.
+    A batch works only with the subscriptions and query texts of the channels that it matches. The
+    batch that reads a clear also takes the cleared alerts out of the table ``alerts``, for every
+    reader, by writing anew the buckets of users that lose any.
     """
 
     def __init__(self, spark: SparkSession, output: str, stop_words: Collection[str]):
         super().__init__(spark, output)
         self.search = AllTermsSearch(spark, f"{output}/search", stop_words)
+        self.companion = self.search.registrar
         self.subscriptions = SubscriptionKeeper(spark, f"{output}/subscriptions")
-        self._lookup = ChannelKeeper(spark, f"{output}/lookup")
-        self._delivered = MergedTable(
-            spark,
-            f"{output}/alerts",
-            "user_id string, query_id string, msg_id bigint, alerted_at timestamp, html string, "
-            "added_in bigint",
-        )
-        self._removals = BatchTable(
-            spark,
-            f"{output}/removals",
-            "user_id string, query_id string, kept_from timestamp, removed_in bigint",
-        )
+        self._channels = Channels(spark, f"{output}/lookup")
+        schema = "user_id string, query_id string, msg_id bigint, alerted_at timestamp, html string"
+        self._alerts = UserTable(spark, f"{output}/alerts", schema)
 
     def process(
         self, batch_id: int, queries: DataFrame, documents: DataFrame, actions: DataFrame
     ) -> None:
-        matches, *_ = concurrently(
+        matches, moves, _ = concurrently(
             self.spark,
             partial(self.search.process, batch_id, queries, documents),
             partial(self.subscriptions.process, batch_id, actions),
-            partial(self._lookup.process, batch_id, actions),
+            partial(self._channels.open, actions, batch_id),
         )
-        subscribers = self.subscriptions.followers(batch_id)
-
-        def deliver(published: DataFrame, periods: DataFrame) -> DataFrame:
-            published = materialize(published)
-            lookup = self._lookup.channels.read(batch_id + 1, partial(_on_channels_of, published))
-            marked = highlight(published.withColumnRenamed("channel", "query_id"), lookup)
-            return within_periods(marked.drop("doc_id", "text", "n_marks"), periods)
-
-        added = subscribers.deliveries(
-            deliver,
-            matches,
-            self.search.matches,
-            narrow=partial(_events_concerning, matches),
-            look_back=partial(_missed_matches, self.search.matches, batch_id),
+        stretches = moves.withColumnRenamed("previous_start", "ended_at").where(
+            "started_at < ended_at OR ended_at IS NULL"
         )
-        self._delivered.changes.append(
-            with_columns(added, alerted_at="arrived_at", added_in=f"{batch_id}L"), batch_id
+        look_back = partial(_missed_matches, self.search.matches, batch_id)
+        # A clear ends a subscription, or moves its start to the next subscribe.
+        added, cleared = concurrently(
+            self.spark,
+            partial(deliveries, self._deliver, matches, self._subscribers, stretches, look_back),
+            partial(measure, moves.where("started_at IS NULL OR started_at > previous_start")),
         )
-        if batch_id > 0:
-            # A clear ends a subscription, or moves its start to the next subscribe.
-            cleared = subscribers.moved.where("started_at IS NULL OR started_at > previous_start")
-            removals = with_columns(cleared, kept_from="started_at", removed_in=f"{batch_id}L")
-            self._removals.append(removals, batch_id)
-        if self._delivered.is_compaction_due(batch_id):
-            self._delivered.rewrite(self._remaining(batch_id + 1), batch_id)
-            self._delivered.retire_covered()
+        is_gone = "previous_start IS NOT NULL AND (alerted_at >= started_at) IS NOT TRUE"
+        self._alerts.update(batch_id, Removal(cleared, _SUBSCRIPTION, is_gone), added)
 
     def alerts(self) -> DataFrame:
-        """The alerts that users haven't cleared."""
-        return self._remaining().drop("added_in")
+        """The stored alerts, which are those that users haven't cleared."""
+        return self._alerts.read()
 
     def inboxes(self) -> DataFrame:
         """Each user's newest alerts."""
         return inbox_pages(self.alerts())
 
-    def _remaining(self, before: int | None = None) -> DataFrame:
-        delivered = self._delivered.read(before)
-        pending = self._delivered.since_snapshot(self._removals, before)
-        if not pending:
-            return delivered
-        # A subscription has at most one removal per batch since the last compaction.
-        removals = summarize(
-            self._removals.read_batches(pending),
-            _SUBSCRIPTION,
-            removals="collect_list((removed_in, kept_from))",
-        )
-        survives = """removals IS NULL OR forall(removals, removal ->
-            added_in >= removal.removed_in OR alerted_at >= removal.kept_from)"""
-        checked = lookup_join(delivered, measure(removals), _SUBSCRIPTION, "left")
-        return checked.where(survives).select(*delivered.columns)
+    def _subscribers(self, matches: DataFrame) -> DataFrame:
+        subscribes = _on_channels_of(matches, self.subscriptions.events.read())
+        active = subscriptions.active_subscriptions(subscribes)
+        return with_columns(active, ended_at="timestamp(NULL)")
+
+    def _deliver(self, published: DataFrame, periods: DataFrame) -> DataFrame:
+        published = materialize(published)
+        lookup = self._channels.of(published).where("ended_at IS NULL")
+        marked = highlight(published.withColumnRenamed("channel", "query_id"), lookup)
+        alerts = within_periods(marked.drop("doc_id", "text", "n_marks"), periods)
+        return alerts.withColumnRenamed("arrived_at", "alerted_at")
 
 
 class SubscriberFeed(Service):
@@ -159,7 +142,8 @@ class SubscriberFeed(Service):
     def __init__(self, spark: SparkSession, output: str, stop_words: Collection[str]):
         super().__init__(spark, output)
         self.search = AllTermsSearch(spark, f"{output}/search", stop_words)
-        self._joined = ChannelKeeper(spark, f"{output}/channels")
+        self.companion = self.search.registrar
+        self._joined = Channels(spark, f"{output}/channels")
         schema = "channel string, msg_id bigint, text string, received_at timestamp"
         self.feed = BatchTable(spark, f"{output}/feed", schema)
 
@@ -167,23 +151,18 @@ class SubscriberFeed(Service):
         self, batch_id: int, queries: DataFrame, documents: DataFrame, actions: DataFrame
     ) -> DataFrame:
         """Search, join new channels and deliver; return what the listener got in this batch."""
-        matches, _ = concurrently(
+        matches, stretches = concurrently(
             self.spark,
             partial(self.search.process, batch_id, queries, documents),
-            partial(self._joined.process, batch_id, actions),
+            partial(self._joined.open, actions, batch_id),
         )
 
         def deliver(published: DataFrame, periods: DataFrame) -> DataFrame:
             on_channels = with_columns(published, query_id="channel", received_at="arrived_at")
             return within_periods(on_channels, periods)
 
-        received = self._joined.followers(batch_id).deliveries(
-            deliver,
-            matches,
-            self.search.matches,
-            narrow=partial(_on_channels_of, matches),
-            look_back=partial(_missed_matches, self.search.matches, batch_id),
-        )
+        look_back = partial(_missed_matches, self.search.matches, batch_id)
+        received = deliveries(deliver, matches, self._joined.of, stretches, look_back)
         return self.feed.append_and_read(received, batch_id)
 
 
@@ -237,24 +216,10 @@ class HandledFeed(SubscriberFeed):
 def _on_channels_of(matches: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows whose ``query_id`` is the channel of a match, found within their scan."""
     channels = measure(matches.selectExpr("channel AS query_id").distinct())
-    return lookup_join(rows, channels, ["query_id"], "semi")
-
-
-def _events_concerning(matches: DataFrame, events: DataFrame) -> DataFrame:
-    """The subscribes to the channels of ``matches``, and the clears that may have ended them."""
-    subscribes = measure(_on_channels_of(matches, events))
-    clears = lookup_join(events.where("query_id IS NULL"), subscribes, ["user_id"], "semi")
-    return subscribes.rows.unionByName(clears)
+    return semi_join(rows, channels, ["query_id"])
 
 
-def _missed_matches(log: TimedTable, batch_id: int, stretches: DataFrame) -> DataFrame | None:
+def _missed_matches(log: EventLog, batch_id: int, stretches: DataFrame) -> DataFrame | None:
     """The matches of earlier batches on the channels of ``stretches``, from their starts on."""
-    starts = measure(
-        summarize(stretches, ["query_id AS channel"], started_at="min(started_at)"),
-        earliest="unix_micros(min(started_at))",
-    )
-    earlier = log.since_micros(starts.facts["earliest"], batch_id)
-    if earlier is None:
-        return None
-    joined = lookup_join(having_key(earlier, starts, "channel"), starts, ["channel"])
-    return joined.where("started_at <= arrived_at").drop("started_at")
+    starts = stretches.selectExpr("query_id AS channel", "started_at")
+    return from_starts_on(log, starts, "channel", batch_id)

@@ -6,8 +6,9 @@ from wordweir.frames import spread, with_columns
 from wordweir.operators.documents import harvest
 from wordweir.operators.records import RECORD_TEXT, as_payload
 from wordweir.session import materialize
+from wordweir.sources.event_log import EventLog
 from wordweir.sources.lines import number_lines
-from wordweir.sources.stored import BatchTable, TimedTable
+from wordweir.sources.stored import BatchTable
 from wordweir.sources.topics import Topic
 from wordweir.streaming.service import Service
 
@@ -46,7 +47,7 @@ class TopicDump(Service):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.records = TimedTable(
+        self.records = EventLog(
             spark,
             output,
             "msg_id bigint, partition_no int, msg_offset bigint, record_text string, "
@@ -54,5 +55,5 @@ class TopicDump(Service):
         )
 
     def process(self, batch_id: int, records: DataFrame) -> None:
-        fresh = self.records.unseen(records, "msg_id", batch_id)
+        fresh = self.records.unseen(records, "msg_id").rows
         self.records.append(with_columns(fresh, record_text=RECORD_TEXT), batch_id)

@@ -5,66 +5,71 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.frames import summarize, with_columns
+from wordweir.functions.sql import Sql
 from wordweir.operators.throughput import as_readings, window_of, windows_between
-from wordweir.scaling.joins import lookup_join, measure
-from wordweir.sources.stored import MergedTable, TimedTable
+from wordweir.session import materialize
+from wordweir.sources.event_log import EventLog, hour_of
+from wordweir.sources.stored import PartitionedTable
 from wordweir.sources.topics import Topic
 from wordweir.streaming.search import AllTermsSearch
 from wordweir.streaming.service import Service
 
+_WORKER_BUCKETS = 8
+
 
 class Readings:
     """A stored reading for every window from each worker's first to its last, idle ones included.
 
-    ``worker`` declares the columns that name a worker. A batch writes only the readings that it
-    changes and the idle ones that it newly encloses. ``options`` go to Spark's writer.
+    The table has one row per worker and window, in a folder per hour, and with ``by_engine`` per
+    engine too. A batch writes anew only the folders in which it changes or adds a reading.
     """
 
-    def __init__(self, spark: SparkSession, output: str, worker: str, counts: list[str], **options):
-        self._worker = [column.split()[0] for column in worker.split(",")]
-        self._key, self._counts = [*self._worker, "window_no"], counts
+    def __init__(
+        self, spark: SparkSession, output: str, counts: list[str], by_engine: bool = False
+    ):
+        engine = {"engine string": "engine"} if by_engine else {}
+        worker = ", ".join([*engine, "worker_id bigint"])
+        self._worker, self._counts = [*engine.values(), "worker_id"], counts
         declared = ", ".join(f"{count} bigint" for count in counts)
-        self._table = MergedTable(
+        self._table = PartitionedTable(
             spark,
             f"{output}/readings",
             f"{worker}, window_no bigint, window_start timestamp, {declared}, sample_text string",
-            # Counts only grow, so the highest is the latest.
-            lambda rows: self._combined(rows, "max"),
-            **options,
+            {**engine, "hour bigint": hour_of("window_start")},
         )
-        self.spans = MergedTable(
+        self.spans = PartitionedTable(
             spark,
             f"{output}/spans",
             f"{worker}, first bigint, last bigint",
-            lambda rows: summarize(rows, self._worker, first="min(first)", last="max(last)"),
+            {"worker_bucket bigint": f"pmod(xxhash64(worker_id), {_WORKER_BUCKETS})"},
         )
 
     def add(self, counted: DataFrame, batch_id: int) -> None:
         """Add rows with a worker, a ``window_no`` and counts, where null is 0, to the readings."""
-        added = measure(self._combined(counted, "sum"), first="coalesce(min(window_no), 0)")
-        self.spans.upsert(with_columns(added.rows, first="window_no", last="window_no"), batch_id)
-
-        def touched(readings: DataFrame) -> DataFrame:
-            recent = _named(readings).where(f"window_no >= {added.facts['first']}")
-            return lookup_join(recent, added, self._key, "semi")
-
-        before = self.spans.read(batch_id).toDF(*self._worker, "old_first", "old_last")
-        enclosed = self.spans.read(batch_id + 1).join(before, self._worker, "left").selectExpr(
+        added = materialize(self._summed(counted))
+        reached = added.selectExpr(*self._worker, "window_no AS first", "window_no AS last")
+        before = with_columns(self.spans.read(), old_first="first", old_last="last")
+        both = before.unionByName(reached, allowMissingColumns=True)
+        grown = self._widest(both, old_first="min(old_first)", old_last="max(old_last)")
+        enclosed = grown.selectExpr(
             *self._worker,
             "stack(2, first, coalesce(old_first - 1, last), old_last + 1, last) AS (first, last)",
         )
-        parts = added.rows.unionByName(self._table.read(batch_id, touched))
-        parts = parts.unionByName(windows_between(enclosed), allowMissingColumns=True)
-        self._table.upsert(self._combined(parts, "sum"), batch_id)
+        changes = added.unionByName(windows_between(enclosed), allowMissingColumns=True)
+        # In this order, because the idle windows follow from the spans as they were.
+        self._table.merge(changes, batch_id, self._summed)
+        self.spans.merge(reached, batch_id, self._widest)
 
     def read(self) -> DataFrame:
         """The readings as of the latest finished batch; the service may be running meanwhile."""
-        columns = [*self._worker, "window_start", *self._counts, "sample_text"]
-        return self._table.read(narrow=_named).select(columns)
+        return _named(self._table.read()).drop("window_no")
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        totals = {count: f"coalesce(sum({count}), 0)" for count in self._counts}
+        return as_readings(summarize(_named(rows), [*self._worker, "window_no"], **totals))
 
-    def _combined(self, rows: DataFrame, total: str) -> DataFrame:
-        totals = {count: f"coalesce({total}({count}), 0)" for count in self._counts}
-        return as_readings(summarize(rows, self._key, **totals))
+    def _widest(self, spans: DataFrame, **more: Sql) -> DataFrame:
+        return summarize(spans, self._worker, first="min(first)", last="max(last)", **more)
 
 
 class ThroughputRecorder(Service):
@@ -72,14 +77,13 @@ class ThroughputRecorder(Service):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        worker = "engine string, worker_id bigint"
-        schema = f"entry_id bigint, {worker}, handled_at timestamp"
-        self._entries = TimedTable(spark, f"{output}/entries", schema, "handled_at")
-        self.readings = Readings(spark, output, worker, ["n_handled"], partitionBy="engine")
+        schema = "entry_id bigint, engine string, worker_id bigint, handled_at timestamp"
+        self._entries = EventLog(spark, f"{output}/entries", schema, "handled_at", ["entry_id"])
+        self.readings = Readings(spark, output, ["n_handled"], by_engine=True)
 
     def process(self, batch_id: int, log: DataFrame) -> None:
-        fresh = self._entries.unseen(log.select(*self._entries.schema.names), "entry_id", batch_id)
-        stored = self._entries.append_and_read(fresh, batch_id)
+        fresh = self._entries.unseen(log.select(self._entries.schema.names), "entry_id")
+        stored = self._entries.append_and_read(fresh.rows, batch_id)
         counted = with_columns(stored, window_no=window_of("handled_at"), n_handled="1")
         self.readings.add(counted, batch_id)
 
@@ -101,7 +105,7 @@ class MeteredSearch(AllTermsSearch):
         forward_to: Topic | None = None,
     ):
         super().__init__(spark, output, stop_words, forward_to)
-        self.readings = Readings(spark, output, "worker_id bigint", ["n_handled", "n_published"])
+        self.readings = Readings(spark, output, ["n_handled", "n_published"])
 
     def process(self, batch_id: int, queries: DataFrame, documents: DataFrame) -> DataFrame:
         published = super().process(batch_id, queries, documents)
@@ -109,7 +113,7 @@ class MeteredSearch(AllTermsSearch):
         handled = self.archive.read_batch(batch_id).selectExpr(own, window, "1 AS n_handled")
 
         # One row per partition of the topic.
-        known = self.readings.spans.read(batch_id).collect()
+        known = self.readings.spans.read().collect()
         active = summarize(handled, ["worker_id"], first="min(window_no)", last="max(window_no)")
         spans = known + active.collect()
         workers = {span.worker_id for span in spans}
@@ -120,10 +124,10 @@ class MeteredSearch(AllTermsSearch):
 
         parts = [
             published.selectExpr(own, window, "1 AS n_published"),
-            shared(self.registrar.seen.read_batch(batch_id), workers),
+            shared(self.query_log.read_batch(batch_id), workers),
         ]
         if newcomers := workers - {span.worker_id for span in known}:
-            parts.append(shared(self.registrar.seen.read(batch_id), newcomers))
+            parts.append(shared(self.query_log.read(before=batch_id), newcomers))
         if spans:
             # All workers are read over the same stretch of time.
             ends = {min(span.first for span in spans), max(span.last for span in spans)}

@@ -1,80 +1,77 @@
 """The query registry, kept up to date from the query topic."""
 
-from functools import partial
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordweir.frames import with_columns
-from wordweir.operators.queries import REGISTRY_SCHEMA, merge_registrations, parse_queries
+from wordweir.frames import summarize
+from wordweir.operators.queries import parse_queries
 from wordweir.operators.records import as_payload
-from wordweir.session import concurrently, materialize
-from wordweir.sources.stored import BatchTable, MergedTable, TimedTable
+from wordweir.scaling.joins import lookup_join, measure
+from wordweir.session import materialize
+from wordweir.sources.event_log import EventLog
+from wordweir.sources.stored import BatchTable
 from wordweir.sources.topics import Topic
-from wordweir.streaming.service import Service
+from wordweir.streaming.service import RunningTotals
 
 QUARANTINE_SCHEMA = "msg_id bigint, arrived_at timestamp, payload string, status string"
 
 
-def registry_table(spark: SparkSession, path: str) -> MergedTable:
-    """The stored registry: one row per content-based ``query_id``, never deleted."""
-    return MergedTable(spark, path, REGISTRY_SCHEMA, merge_registrations)
+class QueryRegistrar(RunningTotals):
+    """The registry: one row per content-based ``query_id`` of a valid query, never deleted."""
 
+    keys = "query_id string, terms array<string>, min_match int"
+    totals = "registered_at timestamp, last_seen_at timestamp, n_registrations bigint"
+
+    def aggregate(self, queries: DataFrame) -> DataFrame:
+        records = queries.select("msg_id", "arrived_at", "payload").dropDuplicates(["msg_id"])
+        return summarize(
+            parse_queries(records).where("status = 'ok'"),
+            ["query_id", "terms", "min_match"],
+            registered_at="min(arrived_at)",
+            last_seen_at="max(arrived_at)",
+            n_registrations="count(*)",
+        )
 
-class QueryRegistrar(Service):
-    """Upserts valid queries into ``registry`` and sets the others aside in ``quarantine``."""
+
+class QueryLog(EventLog):
+    """Every record of the query topic once. ``quarantine`` has the invalid ones, with the reason."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.registry = registry_table(spark, f"{output}/registry")
+        schema = "msg_id bigint, arrived_at timestamp, payload string"
+        super().__init__(spark, f"{output}/seen", schema, order=["msg_id"])
         self.quarantine = BatchTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
-        self.seen = TimedTable(spark, f"{output}/seen", "msg_id bigint, arrived_at timestamp")
-
-    def process(self, batch_id: int, queries: DataFrame) -> None:
-        self.store(self.parse_new(queries, batch_id), batch_id)
-
-    def parse_new(self, queries: DataFrame, batch_id: int) -> DataFrame:
-        """``parse_queries`` for the batch's records that aren't redeliveries."""
-        records = queries.select("msg_id", "arrived_at", "payload")
-        return materialize(parse_queries(self.seen.unseen(records, "msg_id", batch_id)))
-
-    def store(self, parsed: DataFrame, batch_id: int) -> None:
-        """Register or quarantine the result of ``parse_new``."""
-        concurrently(
-            self.spark,
-            partial(self.seen.append, parsed, batch_id),
-            partial(self.quarantine.append, parsed.where("status <> 'ok'"), batch_id),
-            partial(self.registry.upsert, _registrations(parsed), batch_id),
-        )
+
+    def admit(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the records that were ``unseen``."""
+        stored = self.append_and_read(fresh, batch_id)
+        self.quarantine.append(parse_queries(stored).where("status <> 'ok'"), batch_id)
+        return stored
 
 
 def publish_top_queries(
-    ranked: DataFrame, n: int, topic: Topic, registry: MergedTable, batch_id: int
+    ranked: DataFrame, n: int, topic: Topic, registry: str, others: DataFrame | None = None
 ) -> DataFrame:
     """Publish the first ``n`` lines of a query file and merge them into a stored registry.
 
-    ``ranked`` has ``rank_no`` and ``payload``. Returns the lines as sent, with ``query_id`` and
-    ``is_new``, which is false for queries that were registered already.
+    ``ranked`` has ``rank_no`` and ``payload``. The registry in the folder ``registry`` follows the
+    topic, and the stream of ``others`` if there is one. Returns the lines as sent, with ``query_id``
+    and ``is_new``, which is false for queries that some other record has registered too.
     """
     lines = ranked.where(f"rank_no <= {n}").selectExpr(
         "bigint(rank_no) AS line_id",
         "'mined' AS file_name",
         "rank_no AS line_no",
         f"{as_payload('payload')} AS payload",
-        "current_timestamp() AS arrived_at",
     )
     parsed = materialize(parse_queries(lines))
-    topic.publish(parsed, f"{registry.changes.path}/{batch_id}")
-    registry.upsert(_registrations(parsed), batch_id)
-    known = registry.read(batch_id).select("query_id", "registered_at")
-    return parsed.join(known, "query_id", "left").selectExpr(
-        "line_no AS rank_no", "payload", "query_id", "registered_at IS NULL AS is_new"
-    )
-
-
-def _registrations(parsed: DataFrame) -> DataFrame:
-    return with_columns(
-        parsed.where("status = 'ok'"),
-        registered_at="arrived_at",
-        last_seen_at="arrived_at",
-        n_registrations="1",
+    topic.publish(parsed, uuid.uuid4().hex)
+
+    registrar = QueryRegistrar(ranked.sparkSession, f"{registry}/output")
+    records = topic.stream() if others is None else topic.stream().unionByName(others)
+    entries = registrar.run(records, checkpoint=f"{registry}/checkpoint").read()
+    sent = measure(summarize(parsed, ["query_id"], n_registrations="count(*)"))
+    new = lookup_join(entries, sent, ["query_id", "n_registrations"])
+    return parsed.join(new.select("query_id", "registered_at"), "query_id", "left").selectExpr(
+        "line_no AS rank_no", "payload", "query_id", "registered_at IS NOT NULL AS is_new"
     )

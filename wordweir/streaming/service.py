@@ -1,22 +1,68 @@
 """What all streaming services share: micro-batches over several sources under one checkpoint.
 
-The services drop nothing for being late, so they use no watermark. Their memory is in stored
-tables instead of executor state, and each micro-batch adds the rows that its input makes true.
+The services drop nothing for being late, so they use no watermark. They look events up in stored
+tables, to which each micro-batch adds the rows that its input makes true. Totals per key are kept in
+Spark's state store instead.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wordweir.frames import no_rows
 from wordweir.sources.files import Location
+from wordweir.sources.stored import BatchTable
+
+# Within a service's checkpoint, that of its companion.
+COMPANION = "companion"
+
+# State on the executors' disks, of which a batch uploads only the rows that it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_changing_settings = Lock()
+
+
+class Running:
+    """The streaming queries of a service that was started."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
+
+    def catch_up(self) -> None:
+        """Wait until all that the sources hold now is worked off."""
+        # Twice, because the first call may be answered by a listing from before it was made.
+        for query in 2 * self.queries:
+            query.processAllAvailable()
+
+    def wait(self) -> None:
+        """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
 
 
 class Service(ABC):
     """A streaming job that keeps its tables under ``output``."""
 
+    # A service that runs beside this one, on its first source.
+    companion: "Service | None" = None
+
     def __init__(self, spark: SparkSession, output: str | None):
         self.spark = spark
         self.output = output
@@ -25,45 +71,113 @@ class Service(ABC):
     def process(self, batch_id: int, *inputs: DataFrame) -> DataFrame | None:
         """Handle one micro-batch of each source. Repeating a batch must change nothing."""
 
-    def start(
-        self, *sources: DataFrame, checkpoint: str, interval: str | None = None
-    ) -> StreamingQuery:
+    def start(self, *sources: DataFrame, checkpoint: str, interval: str | None = None) -> Running:
         """Feed streams, in the order that ``process`` takes them, to the service.
 
         With an ``interval`` such as ``"10 seconds"`` it runs until stopped; without, it works off
         what is there and ends. Either way it resumes from ``checkpoint``.
         """
-        is_resuming = Location(self.spark, f"{checkpoint}/offsets").children(r"\d+")
+        is_resuming = Location(self.spark, checkpoint).has_child("metadata")
         if self.output and not is_resuming and Location(self.spark, self.output).holds_files():
             raise ValueError(f"{self.output} was written under another checkpoint")
 
-        names = [f"source{no}" for no in range(len(sources))]
-        combined = reduce(
-            lambda others, source: others.unionByName(source, allowMissingColumns=True),
-            (source.selectExpr(f"struct(*) AS {name}") for name, source in zip(names, sources)),
-        )
-
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Cached, because each use of one input would otherwise fetch all sources again.
             batch.persist()
             try:
-                inputs = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names)
-                self.process(batch_id, *inputs)
+                self.process(batch_id, *taken_apart(batch))
             finally:
                 batch.unpersist()
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = combined.writeStream.foreachBatch(handle).trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).start()
+        writer = side_by_side(*sources).writeStream.foreachBatch(handle).trigger(**trigger)
+        running = Running([writer.start(outputMode="update", checkpointLocation=checkpoint)])
+        if self.companion:
+            own = {"checkpoint": f"{checkpoint}/{COMPANION}", "interval": interval}
+            try:
+                running.queries += self.companion.start(sources[0], **own).queries
+            except BaseException:
+                running.stop()
+                raise
+        return running
 
     def run(self, *sources: DataFrame, checkpoint: str, interval: str | None = None) -> Self:
         """Work off all that the sources hold now, a batch per ``interval`` at most, and stop."""
-        query = self.start(*sources, checkpoint=checkpoint, interval=interval)
+        running = self.start(*sources, checkpoint=checkpoint, interval=interval)
         try:
             if interval:
-                query.processAllAvailable()
+                running.catch_up()
             else:
-                query.awaitTermination()
+                running.wait()
         finally:
-            query.stop()
+            running.stop()
         return self
+
+
+class RunningTotals(Service):
+    """A table with a row per key, upserted from one stream and kept in Spark's state store.
+
+    A batch reads and writes only the keys that it touches, however large the table is. The state is
+    part of the stream's checkpoint, which a reader who didn't start the service has to name.
+    ``changes`` gets each batch's new and changed rows, for systems that mirror the table.
+    """
+
+    keys: str
+    totals: str
+
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str | None = None):
+        super().__init__(spark, output)
+        self.changes = BatchTable(spark, f"{output}/changes", f"{self.keys}, {self.totals}")
+        self._checkpoint = checkpoint
+
+    @abstractmethod
+    def aggregate(self, source: DataFrame) -> DataFrame:
+        """Group the stream by ``keys``. Each of ``totals`` is a plain count, sum, min or max."""
+
+    def process(self, batch_id: int, changed: DataFrame) -> None:
+        # The state advances only as the batch is computed, so that is done on a retry too.
+        changed.write.save(format="noop", mode="append")
+        self.changes.append(changed, batch_id)
+
+    def start(self, source: DataFrame, *, checkpoint: str, interval: str | None = None) -> Running:
+        self._checkpoint = checkpoint
+        with _by_default(source.sparkSession, _STATE_STORE):
+            return super().start(self.aggregate(source), checkpoint=checkpoint, interval=interval)
+
+    def read(self) -> DataFrame:
+        """The table as of the latest finished batch; the service may be running meanwhile."""
+        if self._checkpoint is None:
+            raise ValueError("start the service first, or name its checkpoint")
+        if not Location(self.spark, self._checkpoint).children(r"\d+", within="commits"):
+            return no_rows(self.spark, self.changes.schema)
+        state = self.spark.read.load(self._checkpoint, "statestore").selectExpr(
+            f"CAST(key AS struct<{self.keys}>)", f"CAST(value AS struct<{self.totals}>)"
+        )
+        return state.select("key.*", "value.*")
+
+
+def side_by_side(*tables: DataFrame) -> DataFrame:
+    """Several tables as one, with a column for each that is null in the rows of the others."""
+    return reduce(
+        lambda others, table: others.unionByName(table, allowMissingColumns=True),
+        (table.selectExpr(f"struct(*) AS source{no}") for no, table in enumerate(tables)),
+    )
+
+
+def taken_apart(combined: DataFrame) -> list[DataFrame]:
+    """The tables that ``side_by_side`` combined."""
+    return [combined.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in combined.columns]
+
+
+@contextmanager
+def _by_default(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for a stream that copies them at its start."""
+    with _changing_settings:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
