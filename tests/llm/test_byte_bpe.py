@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,17 @@ def test_ids_are_tiktokens_and_decode_to_the_text(spark, documents, name):
     )
 
 
+def test_every_code_point_is_encoded_as_by_tiktoken(spark):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    ranks = parse_ranks(Path(path).read_bytes())
+    whole = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Whether "'s" stays one token tells on which side of the pattern the character before it falls.
+    codes = (code for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    texts = ["".join(f"{chr(code)}'s" for code in own) for own in batched(codes, 512)]
+    encoded = encode(table(spark, enumerate(texts)), path).toArrow().sort_by("doc_id")
+    assert encoded["ids"].to_pylist() == whole.encode_ordinary_batch(texts)
+
+
 def test_fewer_buckets_than_partitions_give_the_same_ids(relaying_spark, docs, documents):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     few, usual = (encode(rows, path).collect() for rows in (table(relaying_spark, documents), docs))

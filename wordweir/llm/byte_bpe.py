@@ -11,14 +11,13 @@ file, so it is broadcast and joined within the tasks, where a document's tokens
 
 import base64
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 import xxhash
 from pyspark import Broadcast, TaskContext
@@ -36,6 +35,7 @@ from wordweir.llm.blocks import (
     text_blocks,
 )
 from wordweir.llm.parcels import bucket_count, deal, map_buckets, max_fan_out, pack, unpack
+from wordweir.llm.pretokens import Splitter
 
 # The pre-tokens of GPT-2 style vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,7 +61,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
     # A bucket streams its parcels, so buckets may grow in size where more would empty the parcels.
     n_buckets = min(bucket_count(texts, _TEXT_BYTES_PER_BUCKET), max_fan_out(docs.sparkSession))
-    explode = partial(_explode_words, pattern, n_buckets)
+    explode = partial(_explode_words, Splitter.like_tiktoken(pattern), n_buckets)
     # Both uses of the blocks read this one shuffle, and the join needs no other.
     blocks = map_batches(in_stable_order(texts), explode, _BLOCKS).repartition("block")
     encoded = map_buckets(
@@ -105,19 +105,19 @@ def _word_encoder(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
-def _explode_words(pattern: str, n_buckets: int, batches: Batches) -> Batches:
+def _explode_words(splitter: Splitter, n_buckets: int, batches: Batches) -> Batches:
     """One row per block, which is named by its content and its place."""
-    find_words, task = regex.compile(pattern).findall, TaskContext.get().partitionId()
+    task = TaskContext.get().partitionId()
     for number, block in enumerate(text_blocks(batches, _BLOCK_BYTES)):
-        parcels = _parcels_of(block, find_words, n_buckets)
+        parcels = _parcels_of(block, splitter, n_buckets)
         content = b"".join(parcel["columns"] for parcel in parcels)
         name = xxhash.xxh3_64_intdigest(content, seed=task << 32 | number) >> 1
         yield pa.record_batch({"block": [name], "parcels": [parcels]})
 
 
-def _parcels_of(block: pa.RecordBatch, find_words: Callable, n_buckets: int) -> list[dict]:
+def _parcels_of(block: pa.RecordBatch, splitter: Splitter, n_buckets: int) -> list[dict]:
     """The block's layout, then its words. A position names a word by its parcel and place there."""
-    exploded = [pa.array(find_words(text.as_py()), pa.string()) for text in block["text"]]
+    exploded = splitter.split(block["text"])
     n_words = np.array([len(words) for words in exploded], np.int32)
     coded = pa.chunked_array(exploded).dictionary_encode().chunks
     codes = pa.chunked_array([own.indices for own in coded], pa.int32()).to_numpy()
