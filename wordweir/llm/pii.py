@@ -1,12 +1,13 @@
 """Finding and redacting personal data with a conditional random field over word shapes.
 
 Strict patterns find what they can vouch for. The field reads every line as a sequence of words and
-adds what they miss: local phone numbers, disguised addresses, keys and names after a title.
+adds what they miss: local phone numbers, disguised addresses, keys and names after a title. An
+assignment such as ``password=value`` counts as two words.
 """
 
 import re
 from collections import Counter, defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -25,8 +26,16 @@ from wordweir.llm.words import Words, is_among, split_words
 
 # Words that hint at a value nearby and so keep their spelling; all others are known by shape alone.
 _CUES = b"""email e-mail mail contact [at] [dot] ip host card visa number call phone tel tel. fax
-    mobile ssn token password passwd secret api_key apikey bearer mr. mrs. ms. dr. prof.""".split()
-_CUE_FORMS = frozenset(cue + end for cue in _CUES for end in (b"", b":"))
+    mobile ssn token password secret api_key bearer mr. mrs. ms. dr. prof.""".split()
+_CUE_FORMS = frozenset(form % cue for cue in _CUES for form in (b"%b", b"%b:", b"%b=", b"(%b"))
+# How the names of settings that hold a secret end, and the cue that such a name counts as.
+_SECRET_NAMES = {
+    "password|passwd|passphrase|pwd|[_.-]pass": "password",
+    "secret": "secret",
+    "token": "token",
+    "(?:access|api|app|auth|aws|client|license|private|secret)[_.-]?key(?:_id)?": "api_key",
+}
+_ASSIGNMENT = rf"""(?i)^(?P<name>.*?(?:{"|".join(_SECRET_NAMES)})["']?[:=])(?P<value>[^:=].*)$"""
 _SHAPES = bytes.maketrans(
     (digits + ascii_uppercase + ascii_lowercase).encode() + bytes(range(128, 256)),
     b"9" * 10 + b"X" * 26 + b"x" * (26 + 128),
@@ -57,7 +66,10 @@ class PiiTagger:
             "size(words) > 0 AND size(words) = size(labels)"
             " AND forall(concat(words, labels), x -> x IS NOT NULL)"
         )
-        sample = bounded_sample(usable, "words, labels", sample_size)
+        return cls._fit(bounded_sample(usable, "words, labels", sample_size))
+
+    @classmethod
+    def _fit(cls, sample: pa.Table) -> "PiiTagger":
         given = pc.list_flatten(sample["labels"]).to_pylist()
         labels = ("O", *sorted(set(given) - {"O"}))
         forms, kinds = _forms(pa.array(pc.list_flatten(sample["words"]).to_pylist(), pa.binary()))
@@ -100,7 +112,7 @@ class PiiTagger:
         return with_results(docs, redacted, "text string", "text", F.isnull("text"))
 
     def _spans(self, texts: pa.Array) -> list[list[tuple]]:
-        words = split_words(texts)
+        words = _with_assignments_split(split_words(texts))
         tagged = self._tagged_bytes(words)
         has_sign = row_sums(is_among(words.data.tobytes(), b"@0123456789"), words.text_bounds)
         spans: list[list[tuple]] = [[] for _ in range(len(texts))]
@@ -139,6 +151,28 @@ class PiiTagger:
         return found
 
 
+def _with_assignments_split(words: Words) -> Words:
+    """Cut each word that names a secret and gives its value, after the sign between the two."""
+    parts = pc.extract_regex(words.vocabulary, _ASSIGNMENT)
+    is_assignment = parts.is_valid().to_numpy(zero_copy_only=False)
+    if not is_assignment.any():
+        return words
+    names, values = parts.drop_null().flatten()
+    places = np.flatnonzero(is_assignment[words.codes])
+    which = (np.cumsum(is_assignment) - 1)[words.codes[places]]
+    cuts = words.starts[places] + pc.binary_length(names).to_numpy()[which]
+    codes = words.codes.copy()
+    codes[places] = len(words.vocabulary) + which
+    return replace(
+        words,
+        vocabulary=pa.concat_arrays([words.vocabulary, names, values]),
+        codes=np.insert(codes, places + 1, codes[places] + len(names)),
+        bounds=words.bounds + np.searchsorted(places, words.bounds),
+        starts=np.insert(words.starts, places + 1, cuts),
+        ends=np.insert(words.ends, places, cuts),
+    )
+
+
 def _forms(words: pa.Array) -> tuple[list[bytes], np.ndarray]:
     """The distinct cues and shapes among ``words``, and which of them each word has."""
     letters, bounds = binary_values(words)
@@ -146,6 +180,13 @@ def _forms(words: pa.Array) -> tuple[list[bytes], np.ndarray]:
         binary_array(np.frombuffer(spelling, np.uint8), bounds)
         for spelling in (letters.tobytes().lower(), letters.tobytes().translate(_SHAPES))
     )
+    may_name_secret = pc.match_substring_regex(lowered, "|".join(_SECRET_NAMES))
+    names = lowered.filter(may_name_secret)
+    for ending, cue in _SECRET_NAMES.items():
+        # Without a sign after it, a word with a digit is more likely a value than a name.
+        name = rf"""^(?:.*(?:{ending})["']?([:=])|\D*(?:{ending}))$"""
+        names = pc.replace_substring_regex(names, name, rf"{cue}\1")
+    lowered = pc.replace_with_mask(lowered, may_name_secret, names)
     coded = pc.if_else(pc.is_in(lowered, pa.array(_CUE_FORMS)), lowered, shapes).dictionary_encode()
     return coded.dictionary.to_pylist(), coded.indices.to_numpy()
 
@@ -153,7 +194,8 @@ def _forms(words: pa.Array) -> tuple[list[bytes], np.ndarray]:
 @lru_cache(maxsize=4096)
 def _features_of(form: bytes) -> list[bytes]:
     if form in _CUE_FORMS:
-        return [b"word", b"cue", b"cue " + form.removesuffix(b":")]
+        cue, assigns = form.strip(b"(:="), form[-1] in b":="
+        return [b"word", b"cue", b"cue " + cue, b"assigns %d" % assigns, b"%b %d" % (cue, assigns)]
     core = form.strip(b"\"'.,;:!?")
     outline = re.sub(rb"(.)\1+", rb"\1", core)
     return [
@@ -167,6 +209,10 @@ def _features_of(form: bytes) -> list[bytes]:
         b"changes %d" % min(len(outline).bit_length(), 5),
         b"dots %d" % min(core.count(b"."), 4),
         b"colons %d" % min(core.count(b":"), 3),
+        b"mixed %d" % min(len(re.findall(rb"9[xX]|[xX]9", outline)), 5),
+        # Random characters change their sort far more often than names and paths do.
+        b"restless %d" % (5 * len(outline) // max(len(core), 1) if len(core) > 15 else -1),
+        b"inner at %d" % bool(re.search(rb"[xX9](@|[\[(]xx[\])])[xX9]", core)),
         *(b"has %c" % byte for byte in set(outline)),
     ]
 

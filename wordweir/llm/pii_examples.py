@@ -1,6 +1,7 @@
 """A small labelled table for the personal-data tagger, for users who have none of their own.
 
-Everything in it is made up: random characters in common formats, between random words.
+Everything in it is made up: random characters in common formats, between random words, plain
+sentences, and the identifiers, calls and paths of technical text.
 """
 
 from random import Random
@@ -22,13 +23,17 @@ _PLACEHOLDERS = {
     "H": (digits + "abcdef", 24, 64),
     "B": (digits + ascii_letters, 24, 44),
     "Z": ("!\"#$%&'()*+,-./:;<=>?[]^_`{|}~", 1, 4),
-    "K": (digits + ascii_uppercase, 20, 20),
+    "K": (digits + ascii_uppercase, 18, 18),
+    "G": (ascii_uppercase, 2, 12),
 }
-_SECRET_LEADS = ["token =", "password:", "api_key =", "secret =", "bearer"]
+_SIGNS = (" =", "=", ":")
+_PASSWORD_LEADS = [name + sign for name in ("password", "secret") for sign in _SIGNS]
+_SECRET_LEADS = [*_PASSWORD_LEADS, *(x + sign for x in ("token", "api_key") for sign in _SIGNS)]
 # Per kind: the words that may lead up to a value, and the formats of the values that follow them.
 _VALUES = [
     ("email", ["", "", "email:", "contact"], ["W@W.W", "W.N@WN.W.W", "UW.UW@W.W", "W_W@W-W.W"]),
-    ("email", ["", "email:"], ["W[at]W.W", "W(at)W.W", "W [at] W.W", "W [at] W [dot] W"]),
+    ("email", ["", "email:"], ["W[at]W.W", "W(at)W.W"]),
+    ("email", ["", "", "", "email:", "contact"], ["W [at] W.W", "W [at] W [dot] W"]),
     ("ip", ["", "", "ip", "host"], ["N.N.N.N"]),
     ("ip", ["", "ip"], ["9999:db9:99a9::9a9e:999:9999", "fe99::9ff:fe99:9999:999a", "9999:db9::9"]),
     ("card", ["", "card"], ["9999 9999 9999 9999", "9999-9999-9999-9999", "9999 999999 99999"]),
@@ -37,8 +42,9 @@ _VALUES = [
     ("phone", ["", "", "tel."], ["+9 (999) 999-9999", "+99 99 9999 9999", "+9-999-999-9999"]),
     ("phone", ["phone:", "tel.", "fax", "mobile"], ["9999999999", "999 9999999", "999-9999"]),
     ("national_id", ["", "ssn", "ssn:"], ["999-99-9999"]),
-    ("secret", _SECRET_LEADS, ['"H"', "H", "'B'", "B"]),
-    ("secret", [""], ["ghp_B", "sk-B", "K"]),
+    ("secret", [*_SECRET_LEADS, "bearer"], ['"H"', "H", "'B'", "B", "UK9", "B/B+B"]),
+    ("secret", _PASSWORD_LEADS, ["WNW", "W9W", "UWN", "WN!", '"UWNW"', "'WN'", "UNWNUW"]),
+    ("secret", [""], ["ghp_B", "sk-B", "U9K"]),
     ("name", ["Mr.", "Mrs.", "Ms.", "Dr.", "Prof."], ["UW", "UW UW", "UW U. UW"]),
 ]
 _ORDINARY = ["W"] * 14 + ["UW"] * 4 + ["W,", "W.", "W.", "UW.", "UW,", "U", "V", "UV", "V."]
@@ -50,12 +56,33 @@ _DECOYS = [
     *["C", "C!!", "C,!!", "C-C", "W-W", "W's", "W.W", "@W", "#W", "|", "| W |", "=", "W = N"],
     *['"W"', "W###", "W$$$", "UW%%%", "W,&&&", "W.***", "D$$$", "https://W.W/W?W=L", "commit H"],
     *["(W)", "card W", "call W", "phone W", "token W", "secret W", "host UW", "contact W"],
-    *["email W", "ip W"],
+    *["email W", "ip W", "-N.999999", "-N.NU", "'-N99'", "'+9.999999'", "'N,999,999,999'", "0xN9U"],
+    *["'U9U99999'", '"9WN"', "GN.GN", "99 999 99999", "WN(W)(WN(UW))", "W.W.UW", '"W.W.UW"'],
+    *["W.W_W", "WW.W_W", "WW.W.UWW", "'WW.WW'", "@W.W", "@W_W", "UWUWUWU9", "UW.GN_G", "/W/W9/W.W"],
 ]
 _NOISY = ["WZ", "W.Z", "UWZ", "UW.Z", "CZ", "ZW", "ZWZ", "Z", "NZ"]
+# What stands in place of a secret in source code and in forms.
+_UNSET = ["UW", "UW,", "G", "W", "W,", "W_W", "W.W", "W()", "W.W(W)", '""', "$G_G", "<W>"]
+# Source code is strung together from names and the signs between them.
+_NAMES = ["W"] * 5 + ["UW", "UW", "UWUW", "WUW", "UWUWUW", "G", "G_G", "W_W", "W_W_W", "N", "WN"]
+_NAMES += ["__W__", "_W", "_UW", "'W'", '"W"', "\u201cW\u201d"]
+_JOINTS = [*"....((,)[]_/=:*-<>{}|+%\\", "()", "()", "):", "),", "::", "://", " = ", " (", " ["]
+# Ordinary uses of the words that elsewhere lead up to a value.
+_SENTENCES = """
+    Please contact the front desk if your card is lost or your phone does not ring.
+    Choose a password that is hard to guess, and keep it secret from everyone.
+    The parser reads the next token and returns its line number as an int.
+    Each call opens a socket to the host on port 8080 and waits 30 seconds.
+    Send mail (or a fax) to the office; a visa takes 10 to 14 days.
+    password = getpass() and token = tokens[0] and secret = None
+    connect(host, password= None, token= self.token, api_key= os.environ["KEY"])
+    password: required, token: optional, secret: see above
+    The IP header has 20 bytes, and the mask is 0xFFFF0000 or 0b1010.
+    Set MAX_CONNECTION_ATTEMPTS to 100000, and pi to 3.14159265358979.
+""".strip().splitlines()
 
 
-def example_sentences(count: int = 2000, seed: int = 0) -> list[dict[str, list[str]]]:
+def example_sentences(count: int = 2500, seed: int = 0) -> list[dict[str, list[str]]]:
     """Sentences as ``words`` and ``labels``: O, or B- and I- with the kind of the value."""
     random = Random(seed)
 
@@ -64,16 +91,30 @@ def example_sentences(count: int = 2000, seed: int = 0) -> list[dict[str, list[s
         parts = (random.choices(among, k=random.randint(*sizes)) for among, *sizes in drawn)
         return "".join(map("".join, parts)).split()
 
+    def code() -> str:
+        names = random.choices(_NAMES, k=random.randint(1, 4))
+        joints = [*random.choices(_JOINTS, k=len(names) - 1), random.choice(["", "", *".(,)"])]
+        return "".join(map("".join, zip(names, joints)))
+
+    def piece() -> list[str]:
+        pools = [_ORDINARY, _DECOYS, _NOISY, _NAMES, _UNSET, _SENTENCES]
+        (pool,) = random.choices(pools, [18, 14, 4, 18, 2, 1])
+        if pool is _SENTENCES:
+            return random.choice(pool).split()
+        lead = random.choice(_SECRET_LEADS).split() if pool is _UNSET else []
+        return lead + fill(code() if pool is _NAMES else random.choice(pool))
+
     def filler() -> list[str]:
-        pools = random.choices([_ORDINARY, _DECOYS, _NOISY], [5, 2, 1], k=random.randint(0, 4))
-        return [word for pool in pools for word in fill(random.choice(pool))]
+        return [word for _ in range(random.randint(0, 4)) for word in piece()]
 
-    sentences = []
+    # A kind with many leads and formats needs more examples.
+    sentences, variety = [], [8 + len(leads) + len(formats) for _, leads, formats in _VALUES]
     while len(sentences) < count:
         words = filler()
         labels = ["O"] * len(words)
-        for kind, leads, formats in random.choices(_VALUES, k=random.choice([0, 1, 1, 1, 2])):
+        for kind, leads, formats in random.choices(_VALUES, variety, k=random.choice([0, 1, 1, 2])):
             lead, value, rest = random.choice(leads).split(), fill(random.choice(formats)), filler()
+            value[-1] += random.choice(["", "", "", "", ",", ".", ")"])
             words += lead + value + rest
             labels += ["O"] * len(lead) + [f"B-{kind}"] + [f"I-{kind}"] * (len(value) - 1)
             labels += ["O"] * len(rest)
