@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, prose, table
-from wordweir.llm.license_templates import NOTICES
+from wordweir.llm.license_templates import NOTICES, PASSAGES
 from wordweir.llm.licenses import scan_licenses
 from wordweir.llm.suffix_automaton import SuffixAutomaton
 
@@ -57,6 +57,17 @@ def test_names_and_edited_notices_are_found(spark):
     assert [match.coverage for match in rows[6].matches] == [1, 1]
 
 
+def test_an_edited_text_gets_its_own_label_and_scores_above_a_mention(spark):
+    templates = NOTICES | PASSAGES
+    # Made-up edits: one word of each text gives way to two others.
+    edited = [" ".join([*x[:9], "slightly", "changed", *x[10:]]) for x in map(str.split, templates)]
+    docs = table(spark, enumerate([*edited, "under the Apache License, all rights reserved"]))
+    *rows, mention = scan_licenses(docs).orderBy("doc_id").collect()
+    chained = [[match.label for match in row.matches if match.coverage < 1] for row in rows]
+    assert chained == [[label] for label in templates.values()]
+    assert 0 < mention.score < 0.2 and min(row.score for row in rows) > 0.7
+
+
 def test_odd_rows_have_their_words_counted_and_no_licence(docs, no_docs, documents):
     word = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
     assert bag(scan_licenses(docs), "doc_id", "n_words", "score", "kept") == Counter(

@@ -17,6 +17,8 @@ from wordweir.llm.suffix_automaton import SuffixAutomaton
 from wordweir.llm.words import Words, split_words
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# A match of this many words is as sure as its coverage says; a shorter one counts in proportion.
+_TELLING_WORDS = 30
 _MATCHES = pa.list_(
     pa.struct(
         {
@@ -25,6 +27,7 @@ _MATCHES = pa.list_(
             "template": pa.int32(),
             "label": pa.string(),
             "coverage": pa.float64(),
+            "n_covered": pa.int64(),
         }
     )
 )
@@ -39,6 +42,15 @@ class _Chain(NamedTuple):
     template_end: int
 
 
+class _Match(NamedTuple):
+    start: int
+    end: int
+    template: int
+    label: str
+    coverage: float
+    n_covered: int
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Mapping[str, str] = TEMPLATES,
@@ -52,17 +64,22 @@ def scan_licenses(
     template matches where it stands in full, or where stretches of ``min_match`` of its words or
     more follow one another, at most ``max_gap`` words apart, and cover ``min_coverage`` of it.
 
-    A match has ``start`` and ``end`` in words, the ``template``'s number, its ``label`` and the
-    ``coverage``. The score is the best coverage, or 0. A null or empty text has no match, and a
-    long one is read whole. Each row is judged by its text alone, so ids may be null or repeated.
+    Licences quote one another, so a partial match gives way to one that overlaps most of it and
+    covers more words.
+
+    A match has ``start`` and ``end`` in words, the ``template``'s number, its ``label``, the
+    ``coverage`` and ``n_covered``. The score is the best coverage, lessened for a match of under 30
+    words, so that a mention scores below a notice. A null or empty text has no match and scores 0,
+    and a long one is read whole. Rows are judged by their text, so ids may be null or repeated.
     Other columns stay, unless a result has their name. An empty table stays empty.
     """
     scanner = _Scanner(templates, min_match, max_gap, min_coverage)
-    match = "struct<start long, end long, template int, label string, coverage double>"
+    match = "start long, end long, template int, label string, coverage double, n_covered long"
+    weighed = f"transform(matches, x -> x.coverage * least(x.n_covered / {_TELLING_WORDS}, 1))"
     return with_columns(
-        with_results(docs, scanner.scan, f"n_words long, matches array<{match}>", "text"),
+        with_results(docs, scanner.scan, f"n_words long, matches array<struct<{match}>>", "text"),
         labels="array_sort(array_distinct(matches.label))",
-        score="coalesce(array_max(matches.coverage), 0D)",
+        score=f"coalesce(array_max({weighed}), 0D)",
     )
 
 
@@ -82,7 +99,7 @@ class _Scanner:
 
     def scan(self, texts: pa.Array) -> dict:
         words = _words(texts)
-        matches: list[set[tuple]] = [set() for _ in range(len(texts))]
+        matches: list[set[_Match]] = [set() for _ in range(len(texts))]
         long_matches = defaultdict(list)
         for row, first, tokens in self._stretches(words):
             states, lengths = zip(*self._automaton.matching_statistics(tokens))
@@ -99,7 +116,8 @@ class _Scanner:
             least = self._min_coverage * self._sizes[template]
             chains = (chain for chain in self._chained(own) if chain.n_covered >= least)
             matches[row].update(self._match(template, chain) for chain in chains)
-        return {"n_words": words.counts, "matches": pa.array(list(map(sorted, matches)), _MATCHES)}
+        unbeaten = [_unbeaten(own) if own else [] for own in matches]
+        return {"n_words": words.counts, "matches": pa.array(unbeaten, _MATCHES)}
 
     def _stretches(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """Row, first word and tokens of all stretches that could hold a match.
@@ -136,13 +154,27 @@ class _Scanner:
             best_from[best.start] = max(best, best_from.get(best.start, best))
         return list(best_from.values())
 
-    def _match(self, template: int, chain: _Chain) -> tuple:
-        coverage = chain.n_covered / self._sizes[template]
-        return chain.start, chain.end, template, self._labels[template], coverage
+    def _match(self, template: int, chain: _Chain) -> _Match:
+        label, coverage = self._labels[template], chain.n_covered / self._sizes[template]
+        return _Match(chain.start, chain.end, template, label, coverage, chain.n_covered)
 
     def _pair(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return first.astype(np.int64) * len(self._vocabulary) + second
 
 
+def _unbeaten(matches: set[_Match]) -> list[_Match]:
+    """The matches in order, without the partial ones that a better one mostly overlaps."""
+    in_reach, beaten = [], set()
+    for match in sorted(matches):
+        in_reach = [earlier for earlier in in_reach if earlier.end > match.start]
+        for earlier in in_reach:
+            worse = min(match, earlier, key=lambda own: (own.n_covered, own.coverage))
+            n_shared = min(earlier.end, match.end) - match.start
+            if worse.coverage < 1 and 2 * n_shared > worse.end - worse.start:
+                beaten.add(worse)
+        in_reach.append(match)
+    return sorted(matches - beaten)
+
+
 def _words(texts: pa.Array) -> Words:
     return split_words(texts, _SEPARATORS, lower=True)
