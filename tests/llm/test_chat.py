@@ -81,5 +81,14 @@ def test_the_parts_make_up_one_text_wherever_they_are_cut(spark, turns_per_part)
     assert bag(audit, "n_turns", "formatted_chars") == {(len(said), len(text)): 2}
 
 
+def test_very_many_turns_without_a_number_are_cut_into_parts(spark):
+    turns = spark.range(100_000).selectExpr(
+        "1L AS conv_id", "bigint(NULL) AS turn", "'user' AS role", "string(id % 10) AS text"
+    )
+    parts = format_conversations(turns, 100).orderBy("part").collect()
+    said = "[SEP]".join(digit for digit in "0123456789" for _ in range(10_000))
+    assert len(parts) == 1000 and "".join(row.text for row in parts) == f"<s>[INST]{said}[/INST]"
+
+
 def test_no_turns_make_no_conversations(spark):
     assert audit_formatting(spark.createDataFrame([], SCHEMA)).collect() == []

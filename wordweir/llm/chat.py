@@ -12,9 +12,11 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from wordweir.frames import summarize, with_computed
+from wordweir.frames import summarize, with_columns, with_computed
 from wordweir.functions.sql import Sql, let, quote
-from wordweir.scaling.joins import measure
+from wordweir.scaling.joins import Measured, lookup_join, measure
+from wordweir.scaling.ordering import over_preceding
+from wordweir.session import materialize
 
 BEGIN, SEPARATOR, ESCAPE = "<s>", "[SEP]", "\N{SYMBOL FOR ESCAPE}"
 # What opens and closes a message, by role. Any other role is spelled out between the first two.
@@ -37,8 +39,9 @@ def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
 
     The mask has a character for each of the text: 1 within what the assistant says, else 0. A
     conversation is one row for every ``turns_per_part`` turn numbers, so no task gathers a whole
-    endless one. Its parts in order make up its text and mask, the same for any ``turns_per_part``:
-    only the first has ``<s>``, and a message may go on from one part into the next.
+    endless one; if null or equal numbers would overfill a part, its turns are counted off instead.
+    Its parts in order make up its text and mask, the same for any ``turns_per_part``: only the
+    first has ``<s>``, and a message may go on from one part into the next.
 
     A null text or role is empty. Turns without a number come last, turns with equal numbers are in
     order of role and text, and repeated rows are all kept. Null ids form one conversation. Long
@@ -55,6 +58,10 @@ def _formatted_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         """struct(turn, coalesce(string(role), '') AS role,
                   coalesce(string(text), '') AS text) AS turn""",
     )
+    around = _roles_around(rows, turns_per_part)
+    if around.facts["is_any_overfull"]:
+        rows = _counted_off(rows, around, turns_per_part)
+        around = _roles_around(rows, turns_per_part)
     # A turn either takes the last message's place, after that message's texts, or opens a new one.
     with_turn = let(
         f"""array_append(slice(messages, 1, size(messages) - int(goes_on)), struct(
@@ -66,7 +73,7 @@ def _formatted_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
     parts = summarize(rows, ["place"], turns="sort_array(collect_list(turn))")
     merged = with_computed(
-        parts.join(measure(_roles_around(rows)).join_side(), "place", "left"),
+        parts.join(around.join_side(), "place", "left"),
         messages=f"aggregate(turns, {_NO_MESSAGES}, (messages, turn) -> {with_turn})",
     )
 
@@ -80,14 +87,42 @@ def _formatted_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
-def _roles_around(rows: DataFrame) -> DataFrame:
-    """Who speaks just before and just after each part of a conversation that has several."""
+def _roles_around(rows: DataFrame, turns_per_part: int) -> Measured:
+    """Who speaks just before and after each part of a conversation that has or needs several."""
     speaker = "struct(turn.turn, turn.role)"
-    ends = summarize(rows, ["place"], opens=f"min({speaker}).role", closes=f"max({speaker}).role")
+    ends = summarize(
+        rows,
+        ["place"],
+        opens=f"min({speaker}).role",
+        closes=f"max({speaker}).role",
+        is_overfull=f"count(*) > {turns_per_part}",
+    )
     in_order = "OVER (PARTITION BY place.conv_id ORDER BY place.part)"
-    return ends.selectExpr(
-        "place", f"lag(closes) {in_order} AS role_before", f"lead(opens) {in_order} AS role_after"
-    ).where(f"NOT ({_IS_WHOLE})")
+    neighbours = f"lag(closes) {in_order} AS role_before", f"lead(opens) {in_order} AS role_after"
+    around = ends.selectExpr("place", "is_overfull", *neighbours)
+    return measure(
+        around.where(f"is_overfull OR NOT ({_IS_WHOLE})"), is_any_overfull="bool_or(is_overfull)"
+    )
+
+
+def _counted_off(rows: DataFrame, around: Measured, turns_per_part: int) -> DataFrame:
+    """Number anew, by a distributed sort, the turns of the conversations with an overfull part."""
+    conversation = "struct(place.conv_id) AS conversation"
+    overfull = around.derive(around.rows.where("is_overfull").selectExpr(conversation).distinct())
+    own, others = (
+        lookup_join(rows.selectExpr("*", conversation), overfull, ["conversation"], how)
+        for how in ("semi", "anti")
+    )
+    # Repeated rows are told apart, so that the sort can spread them too.
+    distinct = materialize(with_columns(own, row_no="monotonically_increasing_id()"))
+    order = ["turn.turn IS NULL", "turn", "row_no"]
+    numbered = over_preceding(distinct, ["conversation"], order, n_before=("sum", "1"))
+    return others.drop("conversation").union(
+        numbered.selectExpr(
+            f"struct(place.conv_id, n_before DIV {turns_per_part} AS part)",
+            "struct(n_before AS turn, turn.role, turn.text)",
+        )
+    )
 
 
 def read_turns(text: Sql) -> Sql:
