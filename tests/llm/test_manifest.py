@@ -78,6 +78,7 @@ def test_an_unchanged_table_of_odd_rows_is_verified(spark, manifest, odd_rows):
     root, proven = brute_force(odd_rows)
     audited = manifest.audit(frame(spark, SCHEMA, odd_rows).selectExpr("*", *CLASHING)).cache()
     assert_proves(audited, proven)
+    assert "NestedLoop" not in audited._jdf.queryExecution().toString()
     assert bag(audited, "root", "folded_root", "verified") == {(root, root, True): len(odd_rows)}
 
 

@@ -140,7 +140,7 @@ class Manifest:
         """Descend from the root to the subroots, and from each of these to its requested leaves."""
         start = self._head().selectExpr("0L tree", "root digest", f"CAST(array() AS {PATH}) path")
         groups = self.groups.selectExpr("0L AS tree", "tree AS rank", "tree AS group_no")
-        reached = self.forest.descend(self.top_pages, start, groups, self.n_groups)
+        reached = self.forest.descend(self.top_pages, write_and_read(start), groups, self.n_groups)
         subroots = reached.selectExpr("group_no AS tree", "digest", "path")
         asked = requests.drop("leaf")
         reached = self.forest.descend(self.group_pages, subroots, asked, self.largest_group)
