@@ -37,7 +37,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one of any repeated rows.
 
-    Null texts, texts without words and rows with a null id are copies of nothing, and stay.
+    Null texts, texts without words and rows with a null id are near copies of nothing. They stay,
+    unless another row has the same id, or lack of one, and the same text.
     """
     return MinHash().deduplicate(spread(docs))
 

@@ -88,4 +88,5 @@ def test_all_tokens_lie_in_gapless_sequences(docs, documents):
 
 
 def test_no_documents_make_no_pieces(no_docs):
-    assert pack_documents(no_docs, tokenizer_file("word_bpe_49k.json")).collect() == []
+    pieces = pack_documents(no_docs, tokenizer_file("word_bpe_49k.json"))
+    assert pieces.collect() == assemble_sequences(pieces).collect() == []

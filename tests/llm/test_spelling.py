@@ -23,7 +23,7 @@ def is_near(a: str, b: str) -> bool:
     return a[at + (len(a) >= len(b)) :] == b[at + (len(b) >= len(a)) :]
 
 
-def brute_force(counts: Counter, min_length: int = 6, min_count: int = 5, ratio: int = 5) -> Counter:
+def brute_force(counts: Counter, min_length=6, min_count=5, ratio=5) -> Counter:
     n = {word: own for word, own in counts.items() if len(word) >= min_length and own >= min_count}
     near = {word: [other for other in n if is_near(word, other)] for word in n}
     best = {word: min(near[word], key=lambda other: (-n[other], other), default=None) for word in n}

@@ -19,7 +19,7 @@ from wordweir.functions.sql import Sql
 from wordweir.llm.blocks import Batches, id_and_text, map_batches
 from wordweir.llm.cuckoo import CuckooFilter, Overflow
 from wordweir.scaling.bloom import BloomFilter
-from wordweir.scaling.joins import lookup_join, measure, salted_join, semi_join
+from wordweir.scaling.joins import lookup_join, measure, semi_join
 from wordweir.scaling.ordering import top_per_group
 from wordweir.session import observing, write_and_read
 

@@ -5,7 +5,8 @@ tiles of bounded size, each of which yields a spanning forest of its links and n
 
 First every set goes into at most two tiles, one of them with its pivot, the lowest set in any of
 its buckets. That joins a group of near copies at linear cost. Then, wherever a bucket still holds
-several groups, these are compared with one another, so no candidate is ever dropped.
+several groups, these are compared with one another. A pair goes unverified only if its sketches
+agree six standard deviations less than those of a link at the threshold would.
 """
 
 from dataclasses import dataclass

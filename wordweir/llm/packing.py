@@ -71,7 +71,11 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``pieces`` that attention keeps apart."""
+    """One row per sequence: its ``token_ids``, and the ``pieces`` that attention keeps apart.
+
+    Takes the result of ``pack_documents``. Pieces with null or repeated ids stay separate,
+    other columns are ignored, and an empty table gives no rows.
+    """
     return summarize(
         pieces,
         ["sequence_id"],
