@@ -15,10 +15,10 @@ from wordweir.functions.stop_words import ANALYZER_STOP_WORDS
 from wordweir.operators import alerts
 from wordweir.plans.inputs import Inputs
 from wordweir.scaling.joins import measure
-from wordweir.sources import tables
+from wordweir.sources import event_log, tables
 from wordweir.sources.tables import LINE_SCHEMA, MESSAGE_SCHEMA, SCHEMAS, stream_parquet
 from wordweir.sources.topics import open_topic
-from wordweir.streaming import delivery, followers, meters, registry, replay, search
+from wordweir.streaming import archive, delivery, followers, meters, registry, replay, search
 
 
 def at(hours: int):
@@ -71,9 +71,12 @@ def test_a_late_query_meets_only_the_stored_tokens_of_its_candidates(spark, tmp_
 @pytest.mark.parametrize("few", [0, 2000])
 def test_both_ways_of_matching_a_batch_apply_both_rules(spark, odd_dir, tmp_path, monkeypatch, few):
     monkeypatch.setattr(search, "FEW_DOCUMENTS", few)
+    monkeypatch.setattr(event_log, "_SMALL_BATCH", few)
+    monkeypatch.setattr(archive, "MAX_PUSHED_KEYS", few)
+    stop_words = ANALYZER_STOP_WORDS
     topics = list(map(Inputs(spark, odd_dir).read, ("query_messages", "document_messages")))
     for job, service in {
-        "stream_search_all_terms": search.AllTermsSearch(spark, f"{tmp_path}/a", ANALYZER_STOP_WORDS),
+        "stream_search_all_terms": search.AllTermsSearch(spark, f"{tmp_path}/a", stop_words),
         "stream_search_min_match": search.MinTermsSearch(spark, f"{tmp_path}/b"),
     }.items():
         for batch_id in range(2):
@@ -151,7 +154,8 @@ def test_a_late_entry_rewrites_only_its_engines_hour_of_readings(spark, tmp_path
 
     plain = spark.read.parquet(f"{tmp_path}/readings")
     assert plain.count() == plain.select("engine", "window_start").distinct().count() == 4 * 360 + 2
-    assert rows_of(recorder.readings.read().groupBy("engine").max("n_handled")) == [("", 2), ("a", 1)]
+    busiest = recorder.readings.read().groupBy("engine").max("n_handled")
+    assert rows_of(busiest) == [("", 2), ("a", 1)]
 
 
 def test_a_clear_empties_the_stored_inbox_at_once_and_spares_other_buckets(spark, tmp_path):
@@ -167,8 +171,9 @@ def test_a_clear_empties_the_stored_inbox_at_once_and_spares_other_buckets(spark
         acting([(no, f"user{no}", "subscribe", "tea", True, at(0)) for no in range(20)]),
     )
     before = files_in(tmp_path / "alerts")
-    late = [(20, "user7", "clear", None, None, at(2)), (21, "user7", "subscribe", "tea", True, at(3))]
-    service.process(1, nothing, nothing, acting(late))
+    clear = (20, "user7", "clear", None, None, at(2))
+    again = (21, "user7", "subscribe", "tea", True, at(3))
+    service.process(1, nothing, nothing, acting([clear, again]))
 
     plain = spark.read.parquet(f"{tmp_path}/alerts").select(service.alerts().columns)
     assert rows_of(plain) == rows_of(service.alerts()) and plain.count() == 39

@@ -213,7 +213,12 @@ def test_buckets_find_nearly_the_words_that_comparing_all_would(spark, small_dir
     found = related_terms.similar_words(profiles, frame(spark, "word string", asked), 5).collect()
     assert len({row.word for row in found}) >= 0.98 * len(asked)
     reached = sum(cosines.get((row.word, row.suggestion), 0) for row in found)
-    assert reached >= 0.9 * cosines.groupby(level=0).nlargest(5).sum()
+    best = cosines.groupby(level=0).nlargest(5)
+    assert reached >= 0.9 * best.sum()
+    # Recall: a word that ties with the fifth best counts as one of the five.
+    fifth = best.groupby(level=0).min() - 1e-6
+    hits = sum(cosines.get((x.word, x.suggestion), -1) >= fifth.get(x.word, 2) for x in found)
+    assert hits >= 0.9 * len(best)
 
 
 @pytest.mark.parametrize("asked_every", [1, 100])

@@ -178,6 +178,18 @@ def test_a_merge_that_is_cut_short_at_any_move_is_finished_once(
     assert rows_of(table.read()) == [("a", 2), ("b", 2)]
 
 
+def test_a_reader_whose_files_are_replaced_under_it_starts_over(spark, tmp_path):
+    table, batch_ids = totals_table(spark, tmp_path), [2, 1]
+    add_up(table, 0, ["a", "b"])
+
+    def overtaken(rows):
+        if batch_ids:
+            add_up(table, batch_ids.pop(), ["a" if batch_ids else "c"])
+        return rows
+
+    assert rows_of(table.read_between_batches(overtaken)) == [("a", 2), ("b", 1), ("c", 1)]
+
+
 def test_looking_back_opens_only_the_hours_concerned(spark, tmp_path):
     def events(*hours):
         rows = [(hour, made_up.START + timedelta(hours=hour)) for hour in hours]

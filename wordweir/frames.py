@@ -13,7 +13,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, of which the optimizer knows that it is empty."""
-    nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 

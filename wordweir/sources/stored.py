@@ -6,21 +6,28 @@ a time and needs storage with atomic renames, as streaming checkpoints do.
 """
 
 import json
+import time
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wordweir.frames import Transform, no_rows, with_columns
 from wordweir.functions.sql import Sql
-from wordweir.session import already_stored, materialize
+from wordweir.session import already_stored, materialize, write_and_read
 from wordweir.sources.files import Location
 
 # Where replaced batches stay, out of every reader's sight, until their owner removes them.
 SUPERSEDED = "_superseded"
 
+_COMMITTED = "_committed"
+_READ_ATTEMPTS = 20
+_PAUSE_SECONDS = 0.5
+
 
 class Batch(NamedTuple):
     batch_id: int
@@ -93,7 +100,8 @@ class ReplacedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         edition = self._editions.append(rows)
-        _supersede(self._location, ".", edition.batch_id)
+        for old, new in _superseding(self._location, ".", edition.batch_id):
+            self._location.rename_child(old, new)
         return self._editions.read_batches([edition])
 
     def read(self) -> DataFrame:
@@ -143,6 +151,25 @@ class PartitionedTable:
         earlier = rows if before is None else rows.where(f"batch < {before}")
         return already_stored(earlier.selectExpr(*self.schema.names))
 
+    def read_between_batches(self, view: Transform) -> DataFrame:
+        """Compute ``view`` of the rows now, for a reader beside the running writer.
+
+        If a batch moves files meanwhile, which could show as lost rows or an error, it starts over.
+        """
+        for _ in range(_READ_ATTEMPTS):
+            _, is_moving = progress = self._progress()
+            if is_moving:
+                time.sleep(_PAUSE_SECONDS)
+                continue
+            try:
+                result = write_and_read(view(self.read()).select("*"))
+                if self._progress() == progress:
+                    return result
+            except (PySparkException, Py4JJavaError):
+                if self._progress() == progress:
+                    raise
+        raise TimeoutError(f"{self.path} is never between two batches for long enough")
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that the latest batch wrote, or any batch of a table that only grows."""
         return self.read(f"{x}/{Batch(batch_id).folder}" for x in self.written_by(batch_id))
@@ -200,13 +227,23 @@ class PartitionedTable:
         """Whether a batch was committed. If so, any of its moves that are still due are made."""
         if not self._location.has_child(_committed(batch_id)):
             return False
+        for old, new in self._due_moves(batch_id):
+            self._location.rename_child(old, new)
+        return True
+
+    def _due_moves(self, batch_id: int) -> Iterator[tuple[str, str]]:
         moves = self._moves(batch_id)
-        for folder in dict.fromkeys(moves["replaced"] + moves["written"]):
-            if folder in moves["replaced"]:
-                _supersede(self._location, folder, batch_id)
+        replaced = set(moves["replaced"])
+        for folder in sorted(replaced.union(moves["written"])):
+            if folder in replaced:
+                yield from _superseding(self._location, folder, batch_id)
             if self._location.has_child(waiting := f"{_committed(batch_id)}/{folder}"):
-                self._location.rename_child(waiting, f"{folder}/{Batch(batch_id).folder}")
-        return True
+                yield waiting, f"{folder}/{Batch(batch_id).folder}"
+
+    def _progress(self) -> tuple[int, bool]:
+        """The latest batch that was committed, or -1, and whether any of its moves are due."""
+        latest = max(map(int, self._location.children(r"\d+", _COMMITTED)), default=-1)
+        return latest, latest >= 0 and any(self._due_moves(latest))
 
     def _moves(self, batch_id: int) -> dict[str, list[str]]:
         return json.loads(self._location.read_text(f"{_committed(batch_id)}/_moves"))
@@ -217,7 +254,7 @@ def _staging() -> str:
 
 
 def _committed(batch_id: int) -> str:
-    return f"_committed/{batch_id}"
+    return f"{_COMMITTED}/{batch_id}"
 
 
 def _batches_in(table: Location, folder: str = ".") -> list[Batch]:
@@ -226,8 +263,8 @@ def _batches_in(table: Location, folder: str = ".") -> list[Batch]:
     return sorted(Batch(int(number), label) for number, _, label in parts)
 
 
-def _supersede(table: Location, folder: str, batch_id: int) -> None:
-    """Take a folder's earlier batches out of the table, also for plain readers."""
+def _superseding(table: Location, folder: str, batch_id: int) -> Iterator[tuple[str, str]]:
+    """The moves that take a folder's earlier batches out of the table, also for plain readers."""
     for batch in _batches_in(table, folder):
         if batch.batch_id < batch_id:
-            table.rename_child(f"{folder}/{batch.folder}", f"{SUPERSEDED}/{folder}/{batch.folder}")
+            yield f"{folder}/{batch.folder}", f"{SUPERSEDED}/{folder}/{batch.folder}"

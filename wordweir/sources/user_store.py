@@ -116,9 +116,10 @@ class UserStore:
             )
             topic.publish(messages, f"{self.path}/{batch_id}")
         texts = accepted.select(self.lookup.schema.names).distinct()
+        unknown = texts.join(self.lookup.read(), "query_id", "anti")
         concurrently(
             self.spark,
-            partial(self.lookup.append, texts.join(self.lookup.read(), "query_id", "anti"), batch_id),
+            partial(self.lookup.append, unknown, batch_id),
             partial(self.subscriptions.add, accepted, batch_id),
             partial(self.history.add, submitted, batch_id),
         )

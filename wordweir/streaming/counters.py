@@ -23,21 +23,21 @@ class CopyCounter(RunningTotals):
     """Recognizes replayed documents of the document topic by their ``doc_id``."""
 
     keys = "doc_id string"
-    totals = "first struct<seen_at timestamp, msg_id bigint>, last_seen_at timestamp, n_copies bigint"
+    totals = "first struct<at timestamp, msg_id bigint>, last_seen_at timestamp, n_copies bigint"
 
     def aggregate(self, records: DataFrame) -> DataFrame:
         sightings = having_text(read_documents(records)).select("msg_id", "doc_id", "arrived_at")
         return summarize(
             sightings.dropDuplicates(["msg_id"]),
             ["doc_id"],
-            first="min((arrived_at AS seen_at, msg_id))",
+            first="min((arrived_at AS at, msg_id))",
             last_seen_at="max(arrived_at)",
             n_copies="count(*)",
         )
 
     def copies(self) -> DataFrame:
         """Each distinct document's first arrival, its last, and its number of copies."""
-        first = "first.msg_id AS first_msg_id", "first.seen_at AS first_seen_at"
+        first = "first.msg_id AS first_msg_id", "first.at AS first_seen_at"
         return self.read().selectExpr("doc_id", *first, "last_seen_at", "n_copies")
 
 
@@ -66,7 +66,8 @@ class HourlyMatchCounter(Service):
         compared = added.rows.join(counted, key, "left")
 
         def summed(rows: DataFrame) -> DataFrame:
-            return summarize(rows, key[:2], n_matches="sum(n_matches)", n_distinct="sum(n_distinct)")
+            totals = {count: f"sum({count})" for count in ("n_matches", "n_distinct")}
+            return summarize(rows, ["query_id", "hour_start"], **totals)
 
         changes = with_columns(compared, n_distinct="if(is_counted, 0, 1)")
         self.counts.merge(changes, batch_id, summed)

@@ -116,8 +116,8 @@ class AlertDelivery(Service):
         return self._alerts.read()
 
     def inboxes(self) -> DataFrame:
-        """Each user's newest alerts."""
-        return inbox_pages(self.alerts())
+        """Each user's newest alerts as of now; the service may be running meanwhile."""
+        return self._alerts.read_between_batches(inbox_pages)
 
     def _subscribers(self, matches: DataFrame) -> DataFrame:
         subscribes = _on_channels_of(matches, self.subscriptions.events.read())

@@ -61,8 +61,12 @@ class Readings:
         self.spans.merge(reached, batch_id, self._widest)
 
     def read(self) -> DataFrame:
+        """The stored readings, for as long as no batch changes them."""
+        return _shown(self._table.read())
+
+    def read_now(self) -> DataFrame:
         """The readings as of the latest finished batch; the service may be running meanwhile."""
-        return _named(self._table.read()).drop("window_no")
+        return self._table.read_between_batches(_shown)
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         totals = {count: f"coalesce(sum({count}), 0)" for count in self._counts}
@@ -143,6 +147,10 @@ def _each(numbers: set[int]) -> str:
     return f"explode(CAST(array({', '.join(map(str, sorted(numbers)))}) AS array<bigint>))"
 
 
+def _shown(readings: DataFrame) -> DataFrame:
+    return _named(readings).drop("window_no")
+
+
 def _named(readings: DataFrame) -> DataFrame:
     """A folder can't be named by the empty string, so such an engine is read back as null."""
     return readings.fillna("")

@@ -89,7 +89,7 @@ def replay_with_polls(
 ) -> DataFrame:
     """Run the alert service over recorded traffic, and return what its users' polls showed.
 
-    The service gets one epoch-aligned ``interval`` at a time. At the end of each that holds a record,
+    The service gets one epoch-aligned ``interval`` at a time. At the end of each with a record,
     all users so far poll. Calling this again with the same ``folder`` resumes after a stop.
     """
     moments = ["arrived_at", "arrived_at", "acted_at"]

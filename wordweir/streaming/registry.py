@@ -35,7 +35,7 @@ class QueryRegistrar(RunningTotals):
 
 
 class QueryLog(EventLog):
-    """Every record of the query topic once. ``quarantine`` has the invalid ones, with the reason."""
+    """Every record of the query topic once. ``quarantine`` has the invalid ones, with reasons."""
 
     def __init__(self, spark: SparkSession, output: str):
         schema = "msg_id bigint, arrived_at timestamp, payload string"
@@ -55,8 +55,8 @@ def publish_top_queries(
     """Publish the first ``n`` lines of a query file and merge them into a stored registry.
 
     ``ranked`` has ``rank_no`` and ``payload``. The registry in the folder ``registry`` follows the
-    topic, and the stream of ``others`` if there is one. Returns the lines as sent, with ``query_id``
-    and ``is_new``, which is false for queries that some other record has registered too.
+    topic, and the stream of ``others`` if there is one. Returns the lines as sent, with
+    ``query_id`` and ``is_new``, which is false for queries that some other record has registered too.
     """
     lines = ranked.where(f"rank_no <= {n}").selectExpr(
         "bigint(rank_no) AS line_id",

@@ -1,8 +1,8 @@
 """What all streaming services share: micro-batches over several sources under one checkpoint.
 
 The services drop nothing for being late, so they use no watermark. They look events up in stored
-tables, to which each micro-batch adds the rows that its input makes true. Totals per key are kept in
-Spark's state store instead.
+tables, to which each micro-batch adds the rows that its input makes true. Totals per key are kept
+in Spark's state store instead.
 """
 
 from abc import ABC, abstractmethod
@@ -171,7 +171,7 @@ def taken_apart(combined: DataFrame) -> list[DataFrame]:
 
 @contextmanager
 def _by_default(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for a stream that copies them at its start."""
+    """Apply the settings that the session leaves open, for a stream to copy as it starts."""
     with _changing_settings:
         unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
