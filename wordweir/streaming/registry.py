@@ -56,7 +56,7 @@ def publish_top_queries(
 
     ``ranked`` has ``rank_no`` and ``payload``. The registry in the folder ``registry`` follows the
     topic, and the stream of ``others`` if there is one. Returns the lines as sent, with
-    ``query_id`` and ``is_new``, which is false for queries that some other record has registered too.
+    ``query_id`` and ``is_new``, which is false for queries that other records have registered too.
     """
     lines = ranked.where(f"rank_no <= {n}").selectExpr(
         "bigint(rank_no) AS line_id",
