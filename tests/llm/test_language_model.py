@@ -53,6 +53,59 @@ def test_predictions_add_up_to_one_in_every_context():
     assert chances[-1, 0] > chances[-1, 2] > chances[-1, 5] > 0
 
 
+class PlainRestaurant:
+    """The textbook sampler's restaurant, which seats and unseats one customer at a time."""
+
+    def __init__(self, parent, base, discount=0.75, concentration=10.0):
+        self.parent, self.base, self.tables = parent, base, defaultdict(list)
+        self.discount, self.concentration = discount, concentration
+
+    def chances(self, dish):
+        """Of each table with the dish, and last of a new one."""
+        sizes = [size for own in self.tables.values() for size in own]
+        above = sum(self.parent.chances(dish)) if self.parent else self.base
+        weights = [size - self.discount for size in self.tables[dish]]
+        weights.append((self.concentration + self.discount * len(sizes)) * above)
+        return [weight / (self.concentration + sum(sizes)) for weight in weights]
+
+    def seat(self, dish, random):
+        sizes = self.tables[dish]
+        (place,) = random.choices(range(len(sizes) + 1), self.chances(dish))
+        if place == len(sizes):
+            sizes.append(0)
+            if self.parent:
+                self.parent.seat(dish, random)
+        sizes[place] += 1
+
+    def unseat(self, dish, random):
+        sizes = self.tables[dish]
+        (place,) = random.choices(range(len(sizes)), sizes)
+        sizes[place] -= 1
+        if not sizes[place]:
+            del sizes[place]
+            if self.parent:
+                self.parent.unseat(dish, random)
+
+
+def test_a_franchise_predicts_as_the_textbook_sampler_does(monkeypatch):
+    monkeypatch.setattr(Restaurants, "sample_concentration", lambda *_: None)
+    counts = np.array([[12, 3, 0, 1, 0], [2, 0, 7, 0, 0], [5, 1, 1, 0, 0], [0, 0, 0, 0, 0]]).ravel()
+    contexts, dishes = np.divmod(np.arange(len(counts)), 5)
+    found = Sampler(n_samples=1000).predict(contexts, dishes, counts, 1 / 5, 0)
+
+    random, parent, sampled = Random(0), PlainRestaurant(None, 1 / 5), []
+    restaurants = [PlainRestaurant(parent, None) for _ in range(4)]
+    pairs = [(restaurants[context], dish) for context, dish in zip(contexts, dishes)]
+    customers = [pair for pair, count in zip(pairs, counts) for _ in range(count)]
+    for sweep in range(1000):
+        for restaurant, dish in customers:
+            if sweep:
+                restaurant.unseat(dish, random)
+            restaurant.seat(dish, random)
+        sampled.append([sum(restaurant.chances(dish)) for restaurant, dish in pairs])
+    assert found == pytest.approx(np.mean(sampled[10:], axis=0), rel=0.05)
+
+
 def test_counts_and_base_scores_of_odd_rows_equal_brute_force(docs, documents):
     tokens = defaultdict(list)
     for doc_id, text in documents:
