@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
 from math import isfinite, log10
 from random import Random
 
@@ -7,9 +8,12 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import table, words_of
+from wordweir.llm.bigrams import Bigrams
+from wordweir.llm.franchise import Sampler
 from wordweir.llm.language_model import score_documents
+from wordweir.llm.parts import unbundle
 from wordweir.llm.queries import language_model_scores
-from wordweir.llm.seating import Restaurants, Sampler
+from wordweir.llm.seating import Restaurants, concentration_evidence, likeliest_concentration
 
 HELD_OUT = "coalesce(doc_id % 3 = 2, true)"
 BRIEF = Sampler(burn_in=2, n_samples=2)
@@ -34,23 +38,36 @@ def exact_table_counts(customers, discount, concentration, dish_weight):
 @pytest.mark.parametrize("customers", [2, 9, 60, 900])
 def test_sweeps_reach_the_exact_posterior_of_the_seating(customers):
     random, n_chains = np.random.default_rng(0), 1500
-    restaurants = Restaurants(np.arange(n_chains), np.full(n_chains, customers), discount=0.75)
-    restaurants.seat_at_mode(0.6)
+    restaurants, seated = Restaurants(0.75, 10.0), np.full(n_chains, customers)
+    tables = restaurants.likeliest_tables(seated, 0.6 * restaurants.new_table_weights(seated))
     for _ in range(400 if customers > 100 else 40):
-        restaurants.sample_tables(0.6, random)
+        rates = 0.6 * restaurants.draw_scales(tables, random)
+        tables = restaurants.draw_tables(seated, tables, rates, random)
     expected = exact_table_counts(customers, 0.75, restaurants.concentration, 0.6)
-    found = np.bincount(restaurants.tables, minlength=customers + 1)[1:] / n_chains
+    found = np.bincount(tables, minlength=customers + 1)[1:] / n_chains
     assert np.abs(np.cumsum(found - expected)).max() < 0.06
 
 
 def test_predictions_add_up_to_one_in_every_context():
     counts = np.random.default_rng(0).poisson([9, 3, 0.5, 0.2, 0, 0], size=(7, 6))
     counts[-1] = 0
-    contexts, dishes = np.divmod(np.arange(42), 6)
-    chances = Sampler().predict(contexts, dishes, counts.ravel(), 1 / 6, 0).reshape(7, 6)
+    level, tables = Restaurants(0.75, 10.0), (counts + 1) // 2
+    sent_up, parent_tables = tables.sum(0), np.sign(tables.sum(0))
+    above = level.predict(sent_up - 0.75 * parent_tables, sent_up.sum(), parent_tables.sum(), 1 / 6)
+    totals = (values.sum(1, keepdims=True) for values in (counts, tables))
+    chances = level.predict(counts - 0.75 * tables, *totals, above)
     assert chances.sum(axis=1) == pytest.approx(np.ones(7))
     # A context without customers predicts as the shared parent does.
-    assert chances[-1, 0] > chances[-1, 2] > chances[-1, 5] > 0
+    assert chances[-1] == pytest.approx(above) and above[0] > above[2] > above[5] > 0
+
+
+@pytest.mark.parametrize("concentration", [2, 64])
+def test_the_concentration_of_simulated_restaurants_is_recovered(concentration):
+    random, tables = np.random.default_rng(0), np.zeros(2000, np.int64)
+    for seated in range(100):
+        tables += random.random(2000) < (concentration + 0.75 * tables) / (concentration + seated)
+    halves = (concentration_evidence(np.full(1000, 100), x, 0.75) for x in np.split(tables, 2))
+    assert likeliest_concentration(sum(halves)) == concentration
 
 
 class PlainRestaurant:
@@ -87,23 +104,34 @@ class PlainRestaurant:
                 self.parent.unseat(dish, random)
 
 
-def test_a_franchise_predicts_as_the_textbook_sampler_does(monkeypatch):
-    monkeypatch.setattr(Restaurants, "sample_concentration", lambda *_: None)
-    counts = np.array([[12, 3, 0, 1, 0], [2, 0, 7, 0, 0], [5, 1, 1, 0, 0], [0, 0, 0, 0, 0]]).ravel()
-    contexts, dishes = np.divmod(np.arange(len(counts)), 5)
-    found = Sampler(n_samples=1000).predict(contexts, dishes, counts, 1 / 5, 0)
+def bigrams_of(text):
+    return list(pairwise([None, *text.split(), None]))
 
-    random, parent, sampled = Random(0), PlainRestaurant(None, 1 / 5), []
-    restaurants = [PlainRestaurant(parent, None) for _ in range(4)]
-    pairs = [(restaurants[context], dish) for context, dish in zip(contexts, dishes)]
-    customers = [pair for pair, count in zip(pairs, counts) for _ in range(count)]
-    for sweep in range(1000):
-        for restaurant, dish in customers:
+
+def textbook_scores(training, asked, n_sweeps=300):
+    customers = [pair for text in training for pair in bigrams_of(text)]
+    random, parent = Random(0), PlainRestaurant(None, 1 / (len(dict(customers)) + 1))
+    restaurants, sampled = defaultdict(lambda: PlainRestaurant(parent, None)), defaultdict(list)
+    for sweep in range(n_sweeps):
+        for context, dish in customers:
             if sweep:
-                restaurant.unseat(dish, random)
-            restaurant.seat(dish, random)
-        sampled.append([sum(restaurant.chances(dish)) for restaurant, dish in pairs])
-    assert found == pytest.approx(np.mean(sampled[10:], axis=0), rel=0.05)
+                restaurants[context].unseat(dish, random)
+            restaurants[context].seat(dish, random)
+        for context, dish in {pair for text in asked for pair in bigrams_of(text)}:
+            sampled[context, dish].append(sum(restaurants[context].chances(dish)))
+    return [sum(log10(np.mean(sampled[pair][20:])) for pair in bigrams_of(x)) for x in asked]
+
+
+def test_a_model_spread_over_many_tasks_scores_as_the_textbook_sampler_does(crowded_spark):
+    random, words = Random(1), [f"w{no}" for no in range(40)]
+    texts = [" ".join(random.choices(words, 1 / np.arange(1, 41) ** 1.5, k=12)) for _ in range(40)]
+    texts += ["unheard of", "w0 w0 unheard w1"]
+    sampler = Sampler(burn_in=2, n_samples=25, concentration=10.0)
+    docs = table(crowded_spark, list(enumerate(texts)))
+    rows = sorted(score_documents(docs, "doc_id >= 30", sampler, tokens_per_task=25).collect())
+    found, expected = [row.score for row in rows], textbook_scores(texts[:30], texts)
+    assert found == pytest.approx(expected, rel=0.02)
+    assert sum(found) == pytest.approx(sum(expected), rel=0.005)
 
 
 def test_counts_and_base_scores_of_odd_rows_equal_brute_force(docs, documents):
@@ -126,11 +154,23 @@ def test_counts_and_base_scores_of_odd_rows_equal_brute_force(docs, documents):
         assert row.perplexity == pytest.approx(10 ** (-row.score / len(own)))
 
 
-def test_relayed_tokens_give_the_same_scores(relaying_spark, docs, documents):
-    direct = {row.doc_id: row for row in score_documents(docs, HELD_OUT, BRIEF).collect()}
-    relayed = score_documents(table(relaying_spark, documents), HELD_OUT, BRIEF).collect()
-    assert Counter(row[:5] for row in relayed) == Counter(row[:5] for row in direct.values())
-    assert all(row[5:7] == pytest.approx(direct[row.doc_id][5:7]) for row in relayed)
+def test_more_tasks_change_scores_by_sampling_noise_at_most(spark, docs):
+    few = {row.doc_id: row for row in score_documents(docs, HELD_OUT, BRIEF).collect()}
+    n_tokens = sum(row.n_tokens for row in few.values())
+    many = score_documents(docs.repartition(5), HELD_OUT, BRIEF, n_tokens // 20).collect()
+    assert Counter(row[:5] for row in many) == Counter(row[:5] for row in few.values())
+    assert all(row.base_score == pytest.approx(few[row.doc_id].base_score) for row in many)
+    total = sum(row.score for row in few.values())
+    assert sum(row.score for row in many) == pytest.approx(total, rel=0.002)
+
+
+def test_a_word_that_floods_the_held_out_texts_is_spread_over_all_tiles(spark):
+    texts = spark.range(3000, numPartitions=2).selectExpr(
+        "id AS doc_id", "id = 0 AS is_training", "if(id = 0, 'tea', 'hot hot w' || id) AS text"
+    )
+    tiles = Bigrams.count(texts, tokens_per_task=1000).tiles.collect()
+    sizes = [len(unbundle(bytes(tile.times_seen))[1]) for tile in tiles]
+    assert len(sizes) == 12 and max(sizes) < 1.2 * np.mean(sizes) < 1000
 
 
 def test_word_order_is_learnt_from_the_training_rows_alone(spark):

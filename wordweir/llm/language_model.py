@@ -1,281 +1,92 @@
 """Scoring documents with a hierarchical Pitman-Yor bigram model of the corpus itself.
 
-The model is factored by word class, ``P(word | previous) = P(class | previous) * P(word | class,
-previous)``, so that it falls into franchises which are independent and each fit into a task:
-
-* Contexts are dealt into groups. A group's restaurants serve classes and share a parent.
-* Each class has a restaurant per context. They serve its words and share a parent.
-
-Words get their class by hash. A frequent word is a class by itself, which leaves nothing to predict
-within it, and as a context it is counted before any shuffle. So no word is a hot key. The tokens
-go to their franchises once, are scored where the seating is sampled, and only sums come back.
-Words are known by 64-bit hashes.
+Every word is the context of one restaurant, and all restaurants share one parent, whatever the size
+of the corpus. ``bigrams`` counts, ``franchise`` samples seatings, and here each block of texts
+averages what they predict for its tokens. Words are known by 64-bit hashes.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wordweir.frames import summarize, with_columns
 from wordweir.functions.sql import Sql
-from wordweir.llm.arrays import bounds_of, list_array, row_numbers, row_sums, run_bounds, scramble
-from wordweir.llm.blocks import Batches, id_and_text, map_batches, text_blocks
-from wordweir.llm.parcels import PARCELS, Columns, Route, max_fan_out, pack, unpack
-from wordweir.llm.seating import Sampler
-from wordweir.llm.words import split_words
-from wordweir.scaling.joins import lookup_join, measure
-from wordweir.session import write_and_read
+from wordweir.llm.arrays import bounds_of
+from wordweir.llm.bigrams import Bigrams, Block, Layout
+from wordweir.llm.blocks import id_and_text
+from wordweir.llm.franchise import Sampler, Sweep, sample_seatings
+from wordweir.llm.parts import Inbox, Rows, receive
 
-# The token that ends a text, and the context of its first word.
-_BOUNDARY = 0
 _NO_ID = -(2**63)
-_BLOCK_BYTES = 6 << 20
-_TOKENS_PER_FRANCHISE = 1_500_000
-# Enough to occupy a small cluster.
-_MIN_FRANCHISES = 64
-# A word is frequent from this share of all tokens, or from half of what a franchise holds.
-_FREQUENT_SHARE = 1 / 4000
-_MIN_FREQUENT_COUNT = 100
-# Bounds a broadcast. Any further word is modelled like the rare ones.
-_MAX_FREQUENT_WORDS = 1 << 20
-_OUTLINES = (
-    "doc_id long, is_training boolean, n_tokens long, n_known long, log_counts double, "
-    "pairs array<long>"
-)
-# Per text: id, whether it trains, tokens. Then codes and values of the contexts and of the dishes.
-_TOKEN_TYPES = (np.int64, np.bool_, np.int32, np.int32, np.int64, np.int32, np.int64)
-_SUMS = "doc_id long, n_known long, log_counts double, score double"
-
-
-@dataclass(frozen=True)
-class _Classes:
-    """The frequent words, in ascending order with their counts, and then the hashed classes."""
-
-    frequent: np.ndarray
-    counts: np.ndarray
-    n_hashed: int
-
-    @property
-    def size(self) -> int:
-        return len(self.frequent) + self.n_hashed
-
-    def of(self, words: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.frequent, words)
-        is_frequent = np.searchsorted(self.frequent, words, side="right") > places
-        return np.where(is_frequent, places, len(self.frequent) + words % self.n_hashed)
+_SUMS = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
+_SUMMED = ("n_tokens", "n_known", "log_counts", "score")
 
 
 def score_documents(
-    docs: DataFrame, held_out: Sql = "false", sampler: Sampler = Sampler()
+    docs: DataFrame,
+    held_out: Sql = "false",
+    sampler: Sampler = Sampler(),
+    tokens_per_task: int = 3_000_000,
 ) -> DataFrame:
     """Learn from all documents but those whose ``doc_id`` fulfils ``held_out``, and score all.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token. Per
     document: ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under add-one word counts), ``score`` (that under the model)
-    and the model's ``perplexity``. The sampling is seeded, and independent of partitioning.
+    and the model's ``perplexity``. All unknown words count as one more word.
+
+    Tasks are sized by all tokens, held out or not. The sampling is seeded per task, so
+    ``tokens_per_task`` changes the draws but not the model.
 
     A null or empty text is the end token alone, and a long one is scored whole. Rows with equal ids
     are parts of one document, whose sums add up; so are those with null ids, which are learnt from
-    only if ``held_out`` is false for null. With nothing to learn from, all classes are equally
-    likely. Other columns are ignored, and an empty table gives no rows.
+    only if ``held_out`` is false for null. With nothing to learn from, a word is as likely as the
+    end. Other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs).selectExpr(
         f"coalesce(doc_id, {_NO_ID}) AS doc_id", f"({held_out}) <=> false AS is_training", "text"
     )
-    word_counts = map_batches(texts.where("is_training"), _count_words, "word long, n long")
-    vocabulary = write_and_read(summarize(word_counts, ["word"], n="sum(n)"))
-    n_tokens, n_words = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    classes = docs.sparkSession.sparkContext.broadcast(_choose_classes(vocabulary, n_tokens))
-
-    outlines = write_and_read(map_batches(texts, partial(_outline, classes), _OUTLINES))
-    n_hashed, fan_out = classes.value.n_hashed, max_fan_out(docs.sparkSession)
-    by_franchise = Route(2 * n_hashed, fan_out, _wrap_tokens, _unwrap_tokens)
-    by_document = Route(n_hashed, fan_out, pack, _unwrap_sums)
-    tokens = map_batches(texts, partial(_deal_tokens, classes, by_franchise), PARCELS)
-    score = partial(_score_franchise, classes, sampler, by_document)
-    scored = by_franchise.deliver(tokens, score, PARCELS)
-    parts = (
-        outlines.drop("is_training", "pairs")
-        .unionByName(_score_after_frequent_words(outlines, classes.value, sampler), True)
-        .unionByName(by_document.deliver(scored, _add_up, _SUMS), True)
-    )
-    sums = {name: f"sum({name})" for name in ("n_tokens", "n_known", "log_counts", "score")}
+    bigrams = Bigrams.count(texts, tokens_per_task)
+    seatings = sample_seatings(bigrams, sampler)
+    score = partial(_score_block, bigrams.layout, seatings.sweeps)
+    parts = receive(bigrams.blocks, seatings.to_blocks, score, _SUMS)
+    sums = {name: f"sum({name})" for name in _SUMMED}
     totals = with_columns(summarize(parts, ["doc_id"], **sums), doc_id=f"nullif(doc_id, {_NO_ID})")
     return totals.selectExpr(
         "doc_id",
         f"{held_out} AS held_out",
         "n_tokens",
         "n_known",
-        f"{n_tokens}L AS train_tokens",
-        f"log_counts - n_tokens * log10({n_tokens + n_words + 1}) AS base_score",
+        f"{bigrams.n_tokens}L AS train_tokens",
+        f"log_counts - n_tokens * log10({bigrams.n_tokens + bigrams.n_words + 1}) AS base_score",
         "score",
         "pow(10, -score / n_tokens) AS perplexity",
     )
 
 
-def _choose_classes(vocabulary: DataFrame, n_tokens: int) -> _Classes:
-    least = max(min(n_tokens * _FREQUENT_SHARE, _TOKENS_PER_FRANCHISE / 2), _MIN_FREQUENT_COUNT)
-    frequent = vocabulary.where(f"n >= {int(least)}").orderBy(F.desc("n"), "word")
-    chosen = frequent.limit(_MAX_FREQUENT_WORDS).toArrow().sort_by("word")
-    n_hashed = max(-(-n_tokens // _TOKENS_PER_FRANCHISE), _MIN_FRANCHISES)
-    return _Classes(chosen["word"].to_numpy(), chosen["n"].to_numpy(), n_hashed)
-
-
-def _score_after_frequent_words(
-    outlines: DataFrame, classes: _Classes, sampler: Sampler
-) -> DataFrame:
-    """A row with ``doc_id`` and ``score`` for each class that follows a frequent word."""
-    n_classes = classes.size
-    n_franchises = len(classes.frequent) * n_classes // _TOKENS_PER_FRANCHISE + 1
-
-    def predict(franchise: pa.Table) -> pa.Table:
-        franchise = franchise.sort_by("pair")
-        contexts, dishes = np.divmod(franchise["pair"].to_numpy(), n_classes)
-        counts, seed = franchise["n"].to_numpy(), franchise["franchise"][0].as_py()
-        chances = sampler.predict(contexts, dishes, counts, 1 / n_classes, seed)
-        return pa.table({"pair": franchise["pair"], "score": np.log10(chances)})
-
-    pairs = outlines.selectExpr("doc_id", "is_training", "explode(pairs) AS pair")
-    model = (
-        summarize(pairs, ["pair"], n="count_if(is_training)")
-        .withColumn("franchise", F.expr(f"pair DIV {n_classes} % {n_franchises}"))
-        .groupBy("franchise")
-        .applyInArrow(predict, "pair long, score double")
-    )
-    return lookup_join(pairs.drop("is_training"), measure(model), ["pair"]).drop("pair")
-
-
-class _Tokens:
-    """A block's tokens: hashes of the distinct ones, and for each its code and its context's."""
-
-    def __init__(self, block: pa.RecordBatch):
-        words = split_words(block["text"], lower=True)
-        self.hashes = np.append(words.vocabulary_hashes().view(np.int64), _BOUNDARY)
-        self.codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
-        self.context_codes = np.roll(self.codes, 1)
-        self.bounds = bounds_of(words.counts + 1)
-
-
-def _count_words(batches: Batches) -> Batches:
-    for tokens in map(_Tokens, text_blocks(batches, _BLOCK_BYTES)):
-        yield pa.record_batch({"word": tokens.hashes, "n": np.bincount(tokens.codes)})
-
-
-def _outline(shared: Broadcast, batches: Batches) -> Batches:
-    """Per text, the sums over its frequent words, and each of them paired with the next class."""
-    classes: _Classes = shared.value
-    n_frequent, log_counts = len(classes.frequent), np.append(np.log10(classes.counts + 1), 0)
-    for block in text_blocks(batches):
-        tokens = _Tokens(block)
-        own = classes.of(tokens.hashes)[tokens.codes]
-        before, own_logs = np.roll(own, 1), log_counts.take(own, mode="clip")
-        pairs = (before * classes.size + own)[before < n_frequent]
-        yield pa.record_batch(
-            {
-                "doc_id": block["doc_id"],
-                "is_training": block["is_training"],
-                "n_tokens": np.diff(tokens.bounds),
-                "n_known": row_sums(own < n_frequent, tokens.bounds),
-                "log_counts": np.add.reduceat(own_logs, tokens.bounds[:-1]),
-                "pairs": list_array(pairs, bounds_of(row_sums(before < n_frequent, tokens.bounds))),
-            }
+def _score_block(layout: Layout, sweeps: list[Sweep], row: dict, inbox: Inbox) -> Rows:
+    block = Block(row, layout)
+    own_weights = np.empty(len(block.words))
+    for tile, own in block.by_tile.items():
+        (own_weights[own],) = inbox.pop(tile)
+    counts, *states = map(np.concatenate, zip(*inbox.values()))
+
+    # A prediction is linear in the bigram's own weight, so its mean over the sweeps will do.
+    chances, context_counts = np.zeros(len(block.words)), counts[block.contexts]
+    for sweep, (opened, customers, tables) in zip(sweeps, batched(states, 3)):
+        weights = customers - sweep.parent.discount * tables
+        above = sweep.parent.predict(weights, sweep.n_customers, sweep.n_tables, sweep.base)
+        chances += sweep.children.predict(
+            own_weights, context_counts, opened[block.contexts], above[block.words]
         )
 
-
-def _deal_tokens(shared: Broadcast, by_franchise: Route, batches: Batches) -> Batches:
-    """Send tokens to the franchises: even buckets predict classes, odd ones words in a class."""
-    classes: _Classes = shared.value
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        tokens = _Tokens(block)
-        ids, rows = block["doc_id"].to_numpy(), row_numbers(tokens.bounds)
-        is_training = block["is_training"].to_numpy(zero_copy_only=False)
-        class_of = classes.of(tokens.hashes)
-        group_of = class_of - len(classes.frequent)
-        factors = [(tokens.context_codes, class_of), (tokens.codes, tokens.hashes)]
-        for factor, (dealt_by, dish_of) in enumerate(factors):
-            rare = np.flatnonzero((group_of >= 0)[dealt_by])
-            yield from by_franchise.send(
-                2 * group_of[dealt_by[rare]] + factor,
-                ids[rows[rare]],
-                is_training[rows[rare]],
-                tokens.hashes[tokens.context_codes[rare]],
-                dish_of[tokens.codes[rare]],
-            )
-
-
-def _wrap_tokens(
-    ids: np.ndarray, is_training: np.ndarray, contexts: np.ndarray, dishes: np.ndarray
-) -> bytes:
-    texts = run_bounds(ids)
-    columns = [ids[texts[:-1]], is_training[texts[:-1]], np.diff(texts).astype(np.int32)]
-    for codes, values in map(pd.factorize, (contexts, dishes)):
-        columns += [codes.astype(np.int32), values]
-    return pack(*columns)
-
-
-def _unwrap_tokens(parcel: bytes) -> Columns:
-    ids, is_training, lengths, *coded = unpack(parcel, *_TOKEN_TYPES)
-    decoded = (values[codes] for codes, values in batched(coded, 2))
-    return ids.repeat(lengths), is_training.repeat(lengths), *decoded
-
-
-def _score_franchise(
-    shared: Broadcast, sampler: Sampler, by_document: Route, bucket: int, parcels: Iterator[dict]
-) -> Batches:
-    """Sample one franchise's seating, score its tokens, and send their sums on by document."""
-    classes: _Classes = shared.value
-    columns = list(zip(*(unpack(parcel["columns"], *_TOKEN_TYPES) for parcel in parcels)))
-    ids, is_training, lengths = map(np.concatenate, columns[:3])
-    contexts, dishes = _common_codes(*columns[3:5]), _common_codes(*columns[5:])
-    del columns
-    pairs, pair_of = np.unique(contexts << 32 | dishes, return_inverse=True)
-    counts = np.bincount(pair_of[np.repeat(is_training, lengths)], minlength=len(pairs))
-    contexts, dishes = pairs >> 32, pairs & 0xFFFFFFFF
-
-    if bucket % 2:
-        word_counts = np.bincount(dishes, counts)
-        # All unknown words of a class count as one more word.
-        base, seen = 1 / (np.count_nonzero(word_counts) + 1), word_counts[dishes]
-    else:
-        base, seen = 1 / classes.size, np.zeros(len(pairs))
-    chances = sampler.predict(contexts, dishes, counts, base, bucket)
-
-    def per_text(values: np.ndarray, dtype: type) -> np.ndarray:
-        firsts = bounds_of(lengths)[:-1]
-        return np.add.reduceat(values[pair_of], firsts, dtype=np.float64).astype(dtype)
-
-    yield from by_document.send(
-        scramble(ids.view(np.uint64)) % by_document.n_buckets,
-        ids,
-        per_text(seen > 0, np.int32),
-        per_text(np.log10(seen + 1), np.float64),
-        per_text(np.log10(chances), np.float32),
+    per_token = (
+        np.sign(counts)[block.codes],
+        np.log10(counts + 1)[block.codes],
+        np.log10(chances / len(sweeps))[block.bigram_of],
     )
-
-
-def _common_codes(codes: tuple[np.ndarray, ...], values: tuple[np.ndarray, ...]) -> np.ndarray:
-    """Turn each parcel's codes of its own values into ranks among the values of all."""
-    _, ranks = np.unique(np.concatenate(values), return_inverse=True)
-    firsts = bounds_of(np.array([len(own) for own in values]))
-    return np.concatenate([ranks[first + own] for first, own in zip(firsts, codes)])
-
-
-def _unwrap_sums(parcel: bytes) -> Columns:
-    return unpack(parcel, np.int64, np.int32, np.float64, np.float32)
-
-
-def _add_up(_bucket: int, parcels: Iterator[dict]) -> Batches:
-    ids, *parts = map(np.concatenate, zip(*(_unwrap_sums(x["columns"]) for x in parcels)))
-    codes, distinct = pd.factorize(ids)
-    n_known, log_counts, score = (np.bincount(codes, values) for values in parts)
-    sums = {"n_known": n_known.astype(np.int64), "log_counts": log_counts, "score": score}
-    yield pa.record_batch({"doc_id": distinct, **sums})
+    sums = (np.add.reduceat(values, bounds_of(block.lengths)[:-1]) for values in per_token)
+    columns = (column.tolist() for column in (block.ids, block.lengths, *sums))
+    return (dict(zip(("doc_id", *_SUMMED), text)) for text in zip(*columns))

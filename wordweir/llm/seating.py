@@ -1,156 +1,107 @@
-"""Gibbs sampling of a Pitman-Yor Chinese-restaurant franchise (Teh, 2006).
+"""The Gibbs steps of a Pitman-Yor Chinese-restaurant franchise (Teh, 2006).
 
 Each context is a restaurant, each token that follows it a customer, and what the token is its
 dish. Every table sends one customer to the parent restaurant that all share.
 
 Predictions depend on a seating only through the number of tables per dish, so that is the state.
-Given the parent's dish weights and one gamma variable per restaurant, these numbers are
-independent, and a sweep draws all of them at once.
+Given the parent's dish weights and one gamma variable per restaurant, its scale, these numbers are
+independent. Any task can therefore draw any of them.
 """
 
 from dataclasses import dataclass
 from functools import lru_cache
-from math import exp, lgamma, log
+from math import lgamma
 
 import numpy as np
 
+# The concentrations among which the likeliest is chosen.
+CONCENTRATIONS = 2.0 ** np.arange(-3, 25, 0.5)
+
 # How many neighbouring numbers of tables one draw chooses among.
 _WINDOW = 16
 # Up to this many customers the Stirling numbers are exact. Beyond, their ratios come from the
 # saddle point, and are off by at most 1.6%, by 0.6% at 1,000 customers and by 0.2% at 4,000.
 _EXACT_CUSTOMERS = 256
-_STARTING_STEPS = 4
 _log_gamma = np.vectorize(lgamma, otypes=[float])
 
 
 @dataclass(frozen=True)
-class Sampler:
-    discount: float = 0.75
-    burn_in: int = 6
-    n_samples: int = 4
-
-    def predict(
-        self, contexts: np.ndarray, dishes: np.ndarray, counts: np.ndarray, base: float, seed: int
-    ) -> np.ndarray:
-        """The probability of each dish in its context, averaged over the sampled seatings.
-
-        The pairs of small integers are distinct, and ``counts`` are their customers: 0 for a pair
-        that is only asked about. ``base`` is the probability of any dish before all data.
-        """
-        is_seated = counts > 0
-        if not is_seated.any():
-            return np.full(len(counts), base)
-        random = np.random.default_rng(seed)
-        contexts, dishes = _renumbered(contexts, is_seated), _renumbered(dishes, is_seated)
-        served = dishes[is_seated]
-        children = Restaurants(contexts[is_seated], counts[is_seated], self.discount)
-
-        def sent_up() -> np.ndarray:
-            return np.bincount(served, children.tables).astype(np.int64)
-
-        parent = Restaurants(np.zeros(served.max() + 1, np.int64), sent_up(), self.discount)
-
-        def parent_predictions() -> np.ndarray:
-            own, left_over = parent.predictive_weights()
-            return np.append(own, 0) + left_over[0] * base
-
-        for _ in range(_STARTING_STEPS):
-            parent.seat_at_mode(base)
-            children.seat_at_mode(parent_predictions()[served])
-            parent.admit(sent_up())
-            parent.sample_concentration(random)
-            children.sample_concentration(random)
-
-        total = np.zeros(len(counts))
-        for sweep in range(self.burn_in + self.n_samples):
-            children.sample_tables(parent.sample_dish_weights(base, random)[served], random)
-            parent.admit(sent_up())
-            parent.sample_tables(base, random)
-            parent.sample_concentration(random)
-            children.sample_concentration(random)
-            if sweep >= self.burn_in:
-                own, left_over = children.predictive_weights()
-                total += np.append(left_over, 1)[contexts] * parent_predictions()[dishes]
-                total[is_seated] += own
-        return total / self.n_samples
-
-
 class Restaurants:
-    """One level of a franchise: per dish in a restaurant, its customers and its tables."""
-
-    def __init__(self, restaurants: np.ndarray, customers: np.ndarray, discount: float):
-        self.restaurants, self.discount, self.concentration = restaurants, discount, 10.0
-        self.tables = customers.copy()
-        self._stirling = _stirling(discount)
-        self.admit(customers)
-
-    def admit(self, customers: np.ndarray) -> None:
-        """Take new numbers of customers."""
-        self.customers, self.tables = customers, np.minimum(self.tables, customers)
-        self._all_customers = np.bincount(self.restaurants, customers)
-        # A lone customer has one table in every seating.
-        self._free = np.flatnonzero(customers > 1)
+    """The rules of one level of a franchise. Arrays have a value per dish in a restaurant."""
 
-    def predictive_weights(self) -> tuple[np.ndarray, np.ndarray]:
-        """The chance that a new customer joins each dish's tables, and that of a new table."""
-        total = self.concentration + self._all_customers
-        own = (self.customers - self.discount * self.tables) / total[self.restaurants]
-        return own, self._new_table_weights() / total
+    discount: float
+    concentration: float
 
-    def seat_at_mode(self, dish_weights: np.ndarray | float) -> None:
-        """Move to the likeliest numbers of tables, which small steps would take long to reach."""
-        rates = (self._new_table_weights()[self.restaurants] * dish_weights)[self._free]
-        self.tables[self._free] = self._stirling.mode(self.customers[self._free], rates)
+    def new_table_weights(self, all_tables: np.ndarray | int) -> np.ndarray:
+        """How much a new table draws a customer, in restaurants with so many tables in all."""
+        return self.concentration + self.discount * all_tables
 
-    def sample_tables(self, dish_weights: np.ndarray | float, random: np.random.Generator) -> None:
+    def predict(
+        self,
+        own_weights: np.ndarray,
+        all_customers: np.ndarray | int,
+        all_tables: np.ndarray | int,
+        above: np.ndarray | float,
+    ) -> np.ndarray:
+        """The chance of each dish, from its discounted customers and its chance one level up."""
+        weights = own_weights + self.new_table_weights(all_tables) * above
+        return weights / (self.concentration + all_customers)
+
+    def draw_scales(self, all_tables: np.ndarray | int, random: np.random.Generator) -> np.ndarray:
+        """Per restaurant, the factor that turns a dish's weight into its rate of tables."""
+        return self.discount * random.gamma(self.new_table_weights(all_tables) / self.discount)
+
+    def likeliest_tables(self, customers: np.ndarray, rates: np.ndarray | float) -> np.ndarray:
+        """The numbers of tables that ``draw_tables`` would take many small steps to reach."""
+        return _stirling(self.discount).mode(customers, rates)
+
+    def draw_tables(
+        self,
+        customers: np.ndarray,
+        tables: np.ndarray,
+        rates: np.ndarray | float,
+        random: np.random.Generator,
+    ) -> np.ndarray:
         """Draw ``t`` tables for ``c`` customers in proportion to ``S(c, t) * rate ** t``.
 
         With many customers, the draw is among a randomly placed window around the present number.
         """
-        scales = self.discount * random.gamma(self._new_table_weights() / self.discount)
-        open_dishes = self._free
-        rates = (scales[self.restaurants] * dish_weights)[open_dishes]
-        customers = self.customers[open_dishes]
-        lowest = self.tables[open_dishes] - random.integers(_WINDOW, size=len(open_dishes))
+        drawn = np.minimum(tables, customers)
+        # A lone customer has one table in every seating.
+        open_dishes = np.flatnonzero(customers > 1)
+        rates, customers = np.broadcast_to(rates, len(drawn))[open_dishes], customers[open_dishes]
+        lowest = drawn[open_dishes] - random.integers(_WINDOW, size=len(open_dishes))
         lowest[customers <= _WINDOW] = 1
         tables, highest = np.maximum(lowest, 1), np.minimum(lowest + _WINDOW - 1, customers)
-        self.tables[open_dishes] = tables
+        drawn[open_dishes] = tables
         # Walking upwards, each number replaces the choice with its share of the weight so far.
         share = np.ones(len(open_dishes))
         while len(going := np.flatnonzero(tables < highest)):
             open_dishes, rates, customers = open_dishes[going], rates[going], customers[going]
             tables, highest = tables[going], highest[going]
-            weight = share[going] * rates * self._stirling.ratio(customers, tables)
+            weight = share[going] * rates * _stirling(self.discount).ratio(customers, tables)
             share, tables = weight / (1 + weight), tables + 1
             is_chosen = random.random(len(share)) < share
-            self.tables[open_dishes[is_chosen]] = tables[is_chosen]
+            drawn[open_dishes[is_chosen]] = tables[is_chosen]
+        return drawn
+
 
-    def sample_dish_weights(self, base: float, random: np.random.Generator) -> np.ndarray:
-        """Draw a lone restaurant's distribution; what new tables get is spread as the base is."""
-        own = random.gamma(self.customers - self.discount * self.tables)
-        left_over = random.gamma(self._new_table_weights()[0])
-        return (own + left_over * base) / (own.sum() + left_over)
+def concentration_evidence(
+    all_customers: np.ndarray | int, all_tables: np.ndarray | int, discount: float
+) -> np.ndarray:
+    """The log likelihood of each of ``CONCENTRATIONS``. That of more restaurants is the sum."""
 
-    def sample_concentration(self, random: np.random.Generator) -> None:
-        """Metropolis steps of falling size on its logarithm, under a wide normal prior."""
-        sizes, n_of_size = np.unique(self._all_customers, return_counts=True)
-        all_tables = np.bincount(self.restaurants, self.tables)
-        tables, n_of_tables = np.unique(all_tables, return_counts=True)
+    def log_rising_powers(bases: np.ndarray, exponents: np.ndarray | int) -> np.ndarray:
+        distinct, times = np.unique(exponents, return_counts=True)
+        return (_log_gamma(bases[:, None] + distinct) - _log_gamma(bases[:, None])) @ times
 
-        def log_posterior(value: float) -> float:
-            scaled = value / self.discount
-            opened = n_of_tables @ (_log_gamma(scaled + tables) - lgamma(scaled))
-            seated = n_of_size @ (_log_gamma(value + sizes) - lgamma(value))
-            return opened - seated - log(value) ** 2 / 18
+    opened = log_rising_powers(CONCENTRATIONS / discount, all_tables)
+    return opened - log_rising_powers(CONCENTRATIONS, all_customers)
 
-        present = log_posterior(self.concentration)
-        for step in (2.0, 1.0, 1.0, 0.5, 0.2):
-            proposal = self.concentration * exp(random.normal(0, step))
-            if (proposed := log_posterior(proposal)) - present > -random.exponential():
-                self.concentration, present = proposal, proposed
 
-    def _new_table_weights(self) -> np.ndarray:
-        return self.concentration + self.discount * np.bincount(self.restaurants, self.tables)
+def likeliest_concentration(evidence: np.ndarray) -> float:
+    """The best of ``CONCENTRATIONS`` under a wide normal prior on its logarithm."""
+    return float(CONCENTRATIONS[np.argmax(evidence - np.log(CONCENTRATIONS) ** 2 / 18)])
 
 
 class _Stirling:
@@ -188,9 +139,3 @@ class _Stirling:
 
 
 _stirling = lru_cache(maxsize=4)(_Stirling)
-
-
-def _renumbered(values: np.ndarray, is_seated: np.ndarray) -> np.ndarray:
-    """Number the values that have customers from 0; all others share the next number."""
-    is_known = np.bincount(values, is_seated) > 0
-    return np.where(is_known, np.cumsum(is_known) - 1, is_known.sum())[values]
