@@ -3,9 +3,12 @@ from itertools import combinations
 from math import inf, isfinite, nan
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import bag, components_of
+from wordweir.llm import embeddings
 from wordweir.llm.embeddings import group_similar_vectors
 from wordweir.llm.quantizer import Quantizer
 
@@ -49,6 +52,36 @@ def test_every_link_near_the_threshold_is_found_across_lists_and_slices(spark):
     assert bag(found, *COLUMNS) == expected
 
 
+@pytest.mark.parametrize("max_probes, least_recall", [(None, 1), (2, 0.9)])
+def test_long_vectors_travel_once_per_cell_and_only_candidates_are_reranked(
+    spark, tmp_path, monkeypatch, max_probes, least_recall
+):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(2000, 768))
+    vectors[:200] = vectors[-200:] + random.normal(scale=0.18, size=(200, 768))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.98).sum(1) - 1
+    assert expected.sum() > 390
+
+    shuffled, in_tiles = {}, embeddings._in_tiles
+
+    def recording(visits, place, *sizes):
+        probes = "sum(size(probes)) FILTER (WHERE NOT is_member)"
+        shuffled[place] = visits.selectExpr("count(embedding) n_vectors", f"{probes} n").first()
+        return in_tiles(visits, place, *sizes)
+
+    monkeypatch.setattr(embeddings, "_in_tiles", recording)
+    table = pa.table({"vec_id": range(2000), "embedding": list(vectors), "label": [0] * 2000})
+    pq.write_table(table, tmp_path / "vectors.parquet")
+    groups = group_similar_vectors(spark.read.parquet(str(tmp_path)), 0.98, 600, 128, max_probes)
+    found = groups.sort("vec_id").toArrow()["n_links"].to_numpy()
+    assert (found <= expected).all() and found.sum() >= least_recall * expected.sum()
+    # The codes fill two cells, whatever the number of probes.
+    assert shuffled["cell"].n_vectors <= 2 * 2000
+    assert shuffled["cell"].n <= 2 * 2000 if max_probes else shuffled["cell"].n > 20 * 2000
+    assert shuffled["list_no"].n_vectors <= 2 * 400
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(crowded_spark):
     usual = [1.0, 2.0, 3.0]
     odd = [None, [], [0.0] * 3, [1.0, None, 3.0], [1.0, nan, 3.0], [inf, 2.0, 3.0], [*usual, 0.0]]

@@ -3,22 +3,28 @@
 On the unit sphere a cosine threshold is a radius. Of two vectors that close, one lies within half
 the radius of the border between their lists, so probing just those lists finds every pair. A coded
 distance is off by at most the code's known error, so the look-up tables drop no link either.
+
+The search takes two passes. In the first, a task holds the codes of many lists, and a query comes
+to it once however many of them it probes. It reports which vectors have candidates, but not the
+pairs, which a crowd of near copies would make quadratic. Only those vectors meet for the rerank.
 """
 
 from functools import partial
+from itertools import product
 from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wordweir.frames import spread, summarize, with_columns
 from wordweir.llm.arrays import binary_array, binary_values, bounds_of, list_array
 from wordweir.llm.blocks import Batches, map_batches
 from wordweir.llm.components import connected_components, local_components
+from wordweir.llm.parcels import deal
 from wordweir.llm.quantizer import SUBSPACE_SIZE, Quantizer
 from wordweir.llm.sampling import bounded_sample
 from wordweir.scaling.joins import lookup_join, measure, salted_join
@@ -32,12 +38,20 @@ _IS_COMPARABLE = """
 _TOLERANCE = 2e-3
 _SAMPLES_PER_LIST = 8
 _VECTORS_PER_STEP = 512
+_CODES_PER_STEP = 4096
+# For each vector that a task reranks, it can search this many codes for this many queries.
+_CODES_PER_VECTOR, _QUERIES_PER_VECTOR = 16, 4
 _IDENTITY = ["hash_1", "hash_2"]
+_SHORTLISTED = "hash_1 long, hash_2 long, list_no int, is_member boolean"
 _FOUND = "hash_1 long, hash_2 long, vec_id long, n_links long, linked_id long"
 
 
 def group_similar_vectors(
-    vectors: DataFrame, threshold: float = 0.98, sample_size: int = 32_768, slice_size: int = 2048
+    vectors: DataFrame,
+    threshold: float = 0.98,
+    sample_size: int = 32_768,
+    slice_size: int = 2048,
+    max_probes: int | None = None,
 ) -> DataFrame:
     """Link the vectors of equal ``label`` whose cosine, in double precision, reaches ``threshold``.
 
@@ -45,12 +59,17 @@ def group_similar_vectors(
     ``component_id`` (the smallest id that links lead to) and ``kept`` (whether that is its own).
 
     The quantiser is fitted on ``sample_size`` vectors, which affects only speed. All are indexed,
-    copies once. A task compares at most about ``slice_size`` of them with as many queries.
+    copies once. A task reranks at most about ``slice_size`` of them against as many queries.
+
+    By default every link is found. In hundreds of dimensions that can take most of the lists;
+    ``max_probes`` bounds them, and may then miss links, but never reports a false one.
 
     A vector that is null, empty, zero or not finite links with nothing, nor does a row with a null
     id or label, nor do vectors of different sizes. Repeated rows link with one another, and rows
     with equal ids share a component. Other columns are ignored, and an empty table gives no rows.
     """
+    if max_probes is not None and max_probes < 1:
+        raise ValueError("a vector probes its own list at least")
     rows = vectors.selectExpr(
         "bigint(vec_id) AS vec_id",
         "embedding",
@@ -61,17 +80,21 @@ def group_similar_vectors(
         rows,
         **{name: f"xxhash64('{name}', is_comparable, peers, embedding)" for name in _IDENTITY},
     )
-    distinct = write_and_read(
-        summarize(
-            rows.where("is_comparable"),
-            [*_IDENTITY, "peers", "embedding"],
-            vec_id="min(vec_id)",
-            n_copies="count(*)",
-        )
+    comparable = rows.where("is_comparable")
+    quantizer = vectors.sparkSession.sparkContext.broadcast(_fit(comparable, sample_size))
+    distinct = summarize(
+        spread(comparable, *_IDENTITY),
+        [*_IDENTITY, "peers", "embedding"],
+        vec_id="min(vec_id)",
+        n_copies="count(*)",
     )
-    found = write_and_read(_search(distinct, threshold, sample_size, slice_size))
+    schema = f"{distinct.schema.toDDL()}, home int, probes array<int>, code binary, error double"
+    encode = partial(_index, quantizer, _radius(threshold), max_probes)
+    index = write_and_read(map_batches(distinct, encode, schema))
+    shortlisted = _shortlist(index, quantizer, _radius(threshold), slice_size)
+    found = write_and_read(_rerank(shortlisted, quantizer, threshold, slice_size))
 
-    counts = distinct.selectExpr(*_IDENTITY, "vec_id", "n_copies - 1 AS n_links").unionByName(
+    counts = index.selectExpr(*_IDENTITY, "vec_id", "n_copies - 1 AS n_links").unionByName(
         found.drop("linked_id")
     )
     totals = summarize(counts, _IDENTITY, first_id="min(vec_id)", n_links="sum(n_links)")
@@ -86,59 +109,101 @@ def group_similar_vectors(
     )
 
 
-def _search(distinct: DataFrame, threshold: float, sample_size: int, slice_size: int) -> DataFrame:
-    """Per tile and vector with links there: their number, and one vector they lead to."""
-    radius = sqrt(max(2 - 2 * threshold, 0)) + _TOLERANCE
-    quantizer = distinct.sparkSession.sparkContext.broadcast(_fit(distinct, sample_size))
-    schema = f"{distinct.schema.toDDL()}, home int, probes array<int>, code binary, error double"
-    encode = partial(_index, quantizer, radius)
-    index = write_and_read(map_batches(spread(distinct), encode, schema))
+def _radius(threshold: float) -> float:
+    return sqrt(max(2 - 2 * threshold, 0)) + _TOLERANCE
 
-    visits = index.selectExpr("*", "explode(probes) AS list_no")
-    crowded_lists = summarize(
-        visits,
-        ["peers", "list_no"],
-        member_slices=f"greatest(ceil(count_if(list_no = home) / {slice_size}), 1)",
-        query_slices=f"ceil(count(*) / {slice_size})",
-    ).where("query_slices > 1")
-    visits = lookup_join(visits, measure(crowded_lists), ["peers", "list_no"], "left")
-    visits = visits.fillna(1, ["member_slices", "query_slices"])
-    # A query meets every slice of the list's members, and a member every slice of its queries.
-    tiles = """concat(
-        transform(sequence(0L, member_slices - 1),
-                  no -> struct(no AS x, pmod(hash_1, query_slices) AS y, false AS is_member)),
-        transform(if(list_no = home, sequence(0L, query_slices - 1), array()),
-                  no -> struct(pmod(hash_2, member_slices) AS x, no AS y, true AS is_member)))"""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(quantizer.value, threshold, radius, tile)
+def _shortlist(index: DataFrame, quantizer: Broadcast, radius: float, slice_size: int) -> DataFrame:
+    """The indexed vectors that the codes don't rule out, with only the ``probes`` that found any.
 
-    return (
-        visits.selectExpr("*", f"inline({tiles})")
-        .groupBy("peers", "list_no", "x", "y")
-        .applyInArrow(compare, _FOUND)
+    A vector ``is_candidate`` if another one found its code.
+    """
+    n_codes, n_queries = slice_size * _CODES_PER_VECTOR, slice_size * _QUERIES_PER_VECTOR
+    # Lists are dealt to cells, which are half full on average so that few need slicing.
+    groups = summarize(index, ["peers"], n_cells=f"ceil(2 * count(*) / {n_codes})")
+    dealt = lookup_join(index, measure(groups.where("n_cells > 1")), ["peers"], "left")
+    dealt, shared = dealt.fillna(1, ["n_cells"]), [*_IDENTITY, "peers"]
+    members = dealt.selectExpr(
+        *shared, "home % n_cells AS cell", "true AS is_member", "home", "code", "error"
+    )
+    cells = "explode(array_distinct(transform(probes, no -> no % n_cells)))"
+    queries = with_columns(dealt, cell=cells).selectExpr(
+        *shared,
+        "cell",
+        "false AS is_member",
+        "embedding",
+        "filter(probes, no -> no % n_cells = cell) AS probes",
     )
 
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_codes(quantizer.value, radius, tile)
 
-def _fit(distinct: DataFrame, sample_size: int) -> Quantizer | None:
-    groups = summarize(distinct, ["peers"], n_vectors="count(*)", size="max(size(embedding))")
+    visits = members.unionByName(queries, allowMissingColumns=True)
+    roles = summarize(
+        _in_tiles(visits, "cell", n_codes, n_queries).applyInArrow(search, _SHORTLISTED),
+        _IDENTITY,
+        probes="collect_set(list_no) FILTER (WHERE NOT is_member)",
+        is_candidate="bool_or(is_member)",
+    )
+    return write_and_read(lookup_join(index.drop("probes"), measure(roles), _IDENTITY))
+
+
+def _rerank(
+    shortlisted: DataFrame, quantizer: Broadcast, threshold: float, slice_size: int
+) -> DataFrame:
+    """Per tile and vector with links there: their number, and one vector they lead to."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare(quantizer.value, threshold, tile)
+
+    members = shortlisted.where("is_candidate").selectExpr("*", "home AS list_no", "true is_member")
+    visits = members.union(shortlisted.selectExpr("*", "explode(probes)", "false"))
+    return _in_tiles(visits, "list_no", slice_size, slice_size).applyInArrow(compare, _FOUND)
+
+
+def _in_tiles(visits: DataFrame, place: str, n_members: int, n_queries: int) -> GroupedData:
+    """Groups of bounded size, in which each query meets each member of its ``place`` once."""
+    keys = ["peers", place]
+    crowded = summarize(
+        visits,
+        keys,
+        member_slices=f"greatest(ceil(count_if(is_member) / {n_members}), 1)",
+        query_slices=f"greatest(ceil(count_if(NOT is_member) / {n_queries}), 1)",
+    ).where("member_slices + query_slices > 2")
+    sliced = lookup_join(visits, measure(crowded), keys, "left")
+    # A member meets every slice of the queries, and a query every slice of the members.
+    tiles = """if(is_member,
+        transform(sequence(0L, query_slices - 1), y -> struct(pmod(hash_2, member_slices) AS x, y)),
+        transform(sequence(0L, member_slices - 1), x -> struct(x, pmod(hash_1, query_slices) AS y))
+    )"""
+    sliced = sliced.fillna(1, ["member_slices", "query_slices"])
+    return sliced.selectExpr(*visits.columns, f"inline({tiles})").groupBy(*keys, "x", "y")
+
+
+def _fit(rows: DataFrame, sample_size: int) -> Quantizer | None:
+    # One id per distinct vector, so that one with many copies is no likelier to be drawn.
+    sized = ["hash_1", "peers", "size(embedding) AS size"]
+    firsts = write_and_read(summarize(rows, sized, vec_id="min(vec_id)"))
+    groups = summarize(firsts, ["peers", "size"], n_vectors="count(*)")
     largest_group, size = groups.selectExpr("max(n_vectors)", "max(size)").first()
     if not largest_group:
         return None
-    sample = bounded_sample(distinct.select("hash_1", "embedding"), "hash_1", sample_size)
+    ids = bounded_sample(firsts.select("hash_1", "vec_id"), "hash_1", sample_size)
+    drawn = rows.join(F.broadcast(rows.sparkSession.createDataFrame(ids)), ids.column_names, "semi")
+    sample = drawn.select("hash_1", "embedding").orderBy("hash_1").limit(sample_size).toArrow()
     n_lists = max(min(isqrt(largest_group), len(sample) // _SAMPLES_PER_LIST), 1)
     vectors, norms = _matrix(sample["embedding"], size + -size % SUBSPACE_SIZE)
     return Quantizer.fit(vectors / norms[:, None], n_lists)
 
 
-def _index(quantizer: Broadcast, radius: float, batches: Batches) -> Batches:
+def _index(quantizer: Broadcast, radius: float, most: int | None, batches: Batches) -> Batches:
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_PER_STEP):
             rows = batch[start : start + _VECTORS_PER_STEP]
             vectors, norms = _matrix(rows["embedding"], quantizer.value.centroids.shape[1])
             units = vectors / norms[:, None]
             lists, codes, errors = quantizer.value.encode(units)
-            is_probed = quantizer.value.lists_within(units, lists, radius / 2)
+            is_probed = quantizer.value.lists_within(units, lists, radius / 2, most)
             probes = np.nonzero(is_probed)[1].astype(np.int32)
             added = {
                 "home": lists.astype(np.int32),
@@ -149,21 +214,52 @@ def _index(quantizer: Broadcast, radius: float, batches: Batches) -> Batches:
             yield pa.record_batch(dict(zip(rows.schema.names, rows.columns)) | added)
 
 
-def _compare(quantizer: Quantizer, threshold: float, radius: float, tile: pa.Table) -> pa.Table:
+def _search_codes(quantizer: Quantizer, radius: float, tile: pa.Table) -> pa.Table:
+    """The members and probes of a tile that take part in a pair which may be within the radius."""
+    rows = pa.concat_batches(tile.to_batches())
+    members, queries = rows.filter(rows["is_member"]), rows.filter(pc.invert(rows["is_member"]))
+    homes, probed = members["home"].to_numpy(), pc.list_flatten(queries["probes"]).to_numpy()
+    prober = pc.list_parent_indices(queries["probes"]).to_numpy()
+    is_found, has_found = np.zeros(len(homes), bool), np.zeros(len(probed), bool)
+    if len(members) and len(queries):
+        vectors, norms = _matrix(queries["embedding"], quantizer.centroids.shape[1])
+        vectors /= norms[:, None]
+        codes = binary_values(members["code"])[0].reshape(len(members), -1)
+        reach, in_list = radius + members["error"].to_numpy(), dict(deal(homes))
+        member_hashes, query_hashes = members["hash_1"].to_numpy(), queries["hash_1"].to_numpy()
+        for list_no, probes in deal(probed):
+            listed = _steps(in_list.get(list_no, homes[:0]), _CODES_PER_STEP)
+            for held, probe in product(listed, _steps(probes, _VECTORS_PER_STEP)):
+                asked = prober[probe]
+                distances = quantizer.asymmetric_distances(vectors[asked], list_no, codes[held])
+                is_other = member_hashes[held, None] != query_hashes[asked]
+                is_near = is_other & (distances <= reach[held, None])
+                is_found[held] |= is_near.any(1)
+                has_found[probe] |= is_near.any(0)
+    members, queries = (side.select([*_IDENTITY, "is_member"]) for side in (members, queries))
+    involved = [members.filter(is_found), queries.take(prober[has_found])]
+    lists = np.concatenate([homes[is_found], probed[has_found]])
+    return pa.Table.from_batches(involved).append_column("list_no", [lists])
+
+
+def _steps(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return [values[start : start + size] for start in range(0, len(values), size)]
+
+
+def _compare(quantizer: Quantizer, threshold: float, tile: pa.Table) -> pa.Table:
     """Count the links between a tile's queries and members, and span them with a forest."""
     rows = pa.concat_batches(tile.sort_by("vec_id").to_batches())
     is_member = rows["is_member"].to_numpy(zero_copy_only=False)
     members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
     vectors, norms = _matrix(rows["embedding"], quantizer.centroids.shape[1])
     codes = binary_values(rows["code"])[0].reshape(len(rows), -1)[members]
-    reach = radius + rows["error"].to_numpy()[members, None]
+    reach = _radius(threshold) + rows["error"].to_numpy()[members, None]
     hashes, homes, copies = (rows[name].to_numpy() for name in ("hash_1", "home", "n_copies"))
     probes = np.zeros((len(rows), len(quantizer.centroids)), bool)
     probes[pc.list_parent_indices(rows["probes"]), pc.list_flatten(rows["probes"])] = True
 
     n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for start in range(0, len(queries), _VECTORS_PER_STEP):
-        asked = queries[start : start + _VECTORS_PER_STEP]
+    for asked in _steps(queries, _VECTORS_PER_STEP):
         units = vectors[asked] / norms[asked, None]
         distances = quantizer.asymmetric_distances(units, rows["list_no"][0].as_py(), codes)
         member, query = np.nonzero(distances <= reach)

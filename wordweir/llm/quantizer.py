@@ -36,12 +36,21 @@ class Quantizer:
         decoded = self.codebooks[np.arange(len(self.codebooks)), codes].reshape(vectors.shape)
         return lists, codes, np.linalg.norm(residuals - decoded, axis=1)
 
-    def lists_within(self, vectors: np.ndarray, lists: np.ndarray, reach: float) -> np.ndarray:
-        """Per vector and list, whether its border with the vector's list is within ``reach``."""
+    def lists_within(
+        self, vectors: np.ndarray, lists: np.ndarray, reach: float, most: int | None = None
+    ) -> np.ndarray:
+        """Per vector and list, whether its border with the vector's list is within ``reach``.
+
+        With ``most``, only that many of them count: those with the nearest centroids, and ties.
+        """
         distances = _squared_distances(vectors, self.centroids)
         farther = distances - distances[np.arange(len(vectors)), lists][:, None]
         apart = np.sqrt(np.maximum(_squared_distances(self.centroids[lists], self.centroids), 0))
-        return farther <= 2 * reach * apart + 1e-9
+        is_within = farther <= 2 * reach * apart + 1e-9
+        if most is None or most >= len(self.centroids):
+            return is_within
+        ranked = np.partition(np.where(is_within, farther, np.inf), most - 1)
+        return is_within & (farther <= ranked[:, [most - 1]] + 1e-9)
 
     def asymmetric_distances(
         self, queries: np.ndarray, list_no: int, codes: np.ndarray
@@ -50,7 +59,9 @@ class Quantizer:
         residuals = _by_subspace((queries - self.centroids[list_no]).astype(np.float32))
         squares = np.zeros((len(codes), len(queries)), np.float32)
         for codebook, part, codewords in zip(self.codebooks, residuals, codes.T):
-            squares += _squared_distances(codebook, part)[codewords]
+            # A short list uses few of the codewords, and its tables need only those.
+            used, entries = np.unique(codewords, return_inverse=True)
+            squares += _squared_distances(codebook[used], part)[entries]
         return np.sqrt(np.maximum(squares, 0))
 
 
