@@ -131,7 +131,8 @@ def sample_seatings(bigrams: Bigrams, sampler: Sampler) -> Seatings:
         sweep = replace(sweep, **totals)
         if is_kept:
             kept.append((sweep, _state(children, number), _state(parent, number)))
-        elif sampler.concentration is None:
+        elif number > 0 and sampler.concentration is None:
+            # The first seating has a table per customer, which only a huge concentration explains.
             sweep = _with_likeliest_concentrations(sweep, evidence)
 
     sweeps, *states = zip(*kept)
