@@ -1,6 +1,6 @@
 """Time arithmetic in UTC, whatever the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from wordweir.functions.sql import Sql
 
@@ -52,3 +52,8 @@ def utc_text(moment: Sql) -> Sql:
     units = [(HOUR, 24), (MINUTE, 60), (SECOND, 60), (MILLISECOND, 1000)]
     fields = ", ".join(f"pmod({slot_no(moment, unit)}, {limit})" for unit, limit in units)
     return f"format_string('%s %02d:%02d:%02d:%03d', {day}, {fields})"
+
+
+def instant(moment: datetime) -> Sql:
+    """``moment`` as a literal. Without a zone it is UTC, whatever the session's zone."""
+    return f"TIMESTAMP '{moment.replace(tzinfo=moment.tzinfo or UTC).isoformat()}'"

@@ -77,11 +77,16 @@ def lookup_join(
 def semi_join(rows: DataFrame, wanted: Measured, on: list[str]) -> DataFrame:
     """The rows whose key is in the measured ``wanted``, without shuffling most of the others.
 
-    Keys too many to broadcast go ahead as a Bloom filter, which takes a fraction of their size.
+    A few text keys become a filter, by which a scan in their order skips the rest; without any
+    key, nothing is read. Keys too many to broadcast go ahead as a Bloom filter, which takes a
+    fraction of their size.
     """
+    keys = wanted.rows.select(on)
     if not wanted.is_small:
-        rows = BloomFilter.of(wanted.rows, on, wanted.facts["n_rows"]).suspects(rows)
-    return lookup_join(rows, wanted.derive(wanted.rows.select(on)), on, "semi", costly=True)
+        rows = BloomFilter.of(keys, on, wanted.facts["n_rows"]).suspects(rows)
+    elif wanted.facts["n_rows"] <= MAX_PUSHED_KEYS and keys.dtypes == [(on[0], "string")]:
+        return rows.where(is_in(on[0], {key for (key,) in keys.dropna().collect()}))
+    return lookup_join(rows, wanted.derive(keys), on, "semi", costly=True)
 
 
 def having_key(scan: DataFrame, wanted: Measured, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ a time and needs storage with atomic renames, as streaming checkpoints do.
 import json
 import time
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -140,8 +140,13 @@ class PartitionedTable:
         self._order = order
         self._location = Location(spark, self.path)
 
-    def read(self, folders: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of all partitions or some; with ``before``, those that earlier batches wrote."""
+    def read(
+        self, folders: Iterable[str] | None = None, before: int | None = None, where: Sql = ""
+    ) -> DataFrame:
+        """The rows of all partitions or some; with ``before``, those that earlier batches wrote.
+
+        The condition ``where`` may name partition columns, by which Spark then prunes.
+        """
         present = self.existing(["."] if folders is None else folders)
         if not present:
             return no_rows(self.spark, self.schema)
@@ -149,10 +154,13 @@ class PartitionedTable:
         paths = [f"{self.path}/{folder.replace('}', r'\}')}" for folder in present]
         rows = self.spark.read.load(paths, "parquet", self._stored_schema, basePath=self.path)
         earlier = rows if before is None else rows.where(f"batch < {before}")
-        return already_stored(earlier.selectExpr(*self.schema.names))
+        chosen = earlier.where(where) if where else earlier
+        return already_stored(chosen.selectExpr(*self.schema.names))
 
-    def read_between_batches(self, view: Transform) -> DataFrame:
-        """Compute ``view`` of the rows now, for a reader beside the running writer.
+    def read_between_batches(
+        self, view: Transform, scan: Callable[[], DataFrame] | None = None
+    ) -> DataFrame:
+        """Compute ``view`` of all rows now, or of those in ``scan``, beside the running writer.
 
         If a batch moves files meanwhile, which could show as lost rows or an error, it starts over.
         """
@@ -162,7 +170,7 @@ class PartitionedTable:
                 time.sleep(_PAUSE_SECONDS)
                 continue
             try:
-                result = write_and_read(view(self.read()).select("*"))
+                result = write_and_read(view((scan or self.read)()).select("*"))
                 if self._progress() == progress:
                     return result
             except (PySparkException, Py4JJavaError):

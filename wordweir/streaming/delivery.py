@@ -115,9 +115,13 @@ class AlertDelivery(Service):
         """The stored alerts, which are those that users haven't cleared."""
         return self._alerts.read()
 
-    def inboxes(self) -> DataFrame:
-        """Each user's newest alerts as of now; the service may be running meanwhile."""
-        return self._alerts.read_between_batches(inbox_pages)
+    def inboxes(self, users: DataFrame | None = None) -> DataFrame:
+        """Each user's newest alerts as of now; the service may be running meanwhile.
+
+        Given ``users`` with a ``user_id``, only their pages are made, from their buckets alone.
+        """
+        theirs = None if users is None else partial(self._alerts.of_users, users)
+        return self._alerts.read_between_batches(inbox_pages, theirs)
 
     def _subscribers(self, matches: DataFrame) -> DataFrame:
         subscribes = _on_channels_of(matches, self.subscriptions.events.read())

@@ -1,11 +1,14 @@
 """Ten-second throughput readings per worker, which are up to date after every batch."""
 
 from collections.abc import Collection
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordweir.frames import summarize, with_columns
-from wordweir.functions.sql import Sql
+from wordweir.functions.clock import instant
+from wordweir.functions.sql import Sql, quote
 from wordweir.operators.throughput import as_readings, window_of, windows_between
 from wordweir.session import materialize
 from wordweir.sources.event_log import EventLog, hour_of
@@ -60,13 +63,43 @@ class Readings:
         self._table.merge(changes, batch_id, self._summed)
         self.spans.merge(reached, batch_id, self._widest)
 
-    def read(self) -> DataFrame:
-        """The stored readings, for as long as no batch changes them."""
-        return _shown(self._table.read())
-
-    def read_now(self) -> DataFrame:
-        """The readings as of the latest finished batch; the service may be running meanwhile."""
-        return self._table.read_between_batches(_shown)
+    def read(
+        self,
+        engine: str | None = None,
+        since: datetime | None = None,
+        until: datetime | None = None,
+    ) -> DataFrame:
+        """The stored readings, for as long as no batch changes them.
+
+        They can be limited to one ``engine``, and to the windows that start from ``since`` on and
+        before ``until``. The files of other engines and hours then aren't opened.
+        """
+        return _shown(self._scan(engine, since, until))
+
+    def read_now(
+        self,
+        engine: str | None = None,
+        since: datetime | None = None,
+        until: datetime | None = None,
+    ) -> DataFrame:
+        """``read`` as of the latest finished batch; the service may be running meanwhile."""
+        return self._table.read_between_batches(_shown, partial(self._scan, engine, since, until))
+
+    def _scan(
+        self, engine: str | None, since: datetime | None, until: datetime | None
+    ) -> DataFrame:
+        conditions = []
+        if engine is not None:
+            if "engine" not in self._worker:
+                raise ValueError("these readings aren't kept by engine")
+            conditions.append(f"coalesce(engine, '') = {quote(engine)}")
+        if since:
+            conditions.append(f"window_start >= {instant(since)}")
+            conditions.append(f"hour >= {hour_of(instant(since))}")
+        if until:
+            conditions.append(f"window_start < {instant(until)}")
+            conditions.append(f"hour <= {hour_of(instant(until - until.resolution))}")
+        return self._table.read(where=" AND ".join(conditions))
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         totals = {count: f"coalesce(sum({count}), 0)" for count in self._counts}
