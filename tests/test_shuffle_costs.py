@@ -61,3 +61,21 @@ def test_sparse_vectors_share_a_tile_and_find_the_same_neighbours(spark, monkeyp
     monkeypatch.setattr(related_terms, "TILE_CELLS", 50_000)
     assert rows_of(related_terms.similar_words(profiles, words, 5)) == whole
     assert searches[1][0].count() == 8 and len(whole) == 5 * 750
+
+
+def test_a_broad_query_of_a_large_registry_shuffles_no_candidates(spark, monkeypatch):
+    spark, shuffled = with_room(spark, 1000), spy_on(monkeypatch, presearch, "complete_pairs")
+    found = matching.match_min_terms(posts(spark), queries(spark))
+    wanted = in_order((no, msg_id, len(TERMS[no])) for no, msg_id in MATCHES)
+    assert rows_of(found.select("query_id", "msg_id", "n_hits")) == wanted
+    assert [ids.count() for ids, *_ in shuffled] == [N_RARE]
+
+
+def test_a_text_is_stored_once_however_many_queries_match_it(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [(no, at(0), chance.randbytes(10_000).hex()) for no in range(100)]
+    texts = frame(spark, "msg_id bigint, arrived_at timestamp, text string", rows).coalesce(1)
+    copies = texts.selectExpr("*", "'' AS payload", "explode(sequence(1, 20)) AS no")
+    log = search.MinTermsSearch(spark, str(tmp_path)).matches
+    assert log.append_and_read(copies.selectExpr("*", "string(no) AS channel"), 0).count() == 2000
+    assert sum(file.stat().st_size for file in files_in(tmp_path / "matches")) < 100 * 20_000

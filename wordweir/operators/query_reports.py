@@ -42,14 +42,19 @@ def presearch_yield(
     anchored = with_columns(
         with_anchor_clauses(documents, queries, stop_words),
         anchors="sort_array(array_distinct(flatten(anchor_clauses.tokens)))",
+        _reach="aggregate(anchor_clauses.weight, 0L, (total, weight) -> total + weight)",
     )
     others = f"array_remove({form_of('clauses')}, anchors)"
     asked = anchored.selectExpr(
-        "query_id", "anchors", f"posexplode(array(array(), {others})) AS (is_whole, others)"
+        "query_id",
+        "anchors",
+        "_reach",
+        f"posexplode(array(array(), {others})) AS (is_whole, others)",
     )
     filed = measure(with_columns(asked, form_id=fingerprint("anchors", "others")))
-    probes = filed.rows.selectExpr("form_id", "anchors", "get(others, 0) AS guards", "others")
-    pairs = candidates(documents, filed.derive(materialize(probes.distinct())), "msg_id")
+    distinct = summarize(filed.rows, ["form_id", "anchors", "others"], _reach="min(_reach)")
+    probes = materialize(with_columns(distinct, guards="get(others, 0)"))
+    pairs = candidates(documents, filed.derive(probes), "msg_id")
     counts = summarize(where_computed(pairs, all_hit("others")), ["form_id"], n="count(*)")
     report = summarize(
         lookup_join(filed.rows, filed.derive(counts), ["form_id"], "left").fillna(0),

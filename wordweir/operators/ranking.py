@@ -104,6 +104,7 @@ def _rank(collection: DataFrame, n_lines: int, searches: Measured, k: int) -> Da
         parts.rows.drop("request_id").distinct(),
         anchors=f"slice(terms.token, 1, {n_anchors})",
         guards=drop_first("terms.token", n_anchors),
+        _reach=f"aggregate(slice(terms.df, 1, {n_anchors}), 0L, (total, df) -> total + df)",
     )
     pairs = candidates(collection, parts.derive(probes), "line_id")
     scored = pairs.selectExpr("form_id", "line_id", f"{_SCORE} AS score")
