@@ -79,3 +79,15 @@ def test_a_text_is_stored_once_however_many_queries_match_it(spark, tmp_path):
     log = search.MinTermsSearch(spark, str(tmp_path)).matches
     assert log.append_and_read(copies.selectExpr("*", "string(no) AS channel"), 0).count() == 2000
     assert sum(file.stat().st_size for file in files_in(tmp_path / "matches")) < 100 * 20_000
+
+
+def test_a_document_does_not_travel_with_each_of_its_matches(spark, monkeypatch):
+    spark, salted = with_room(spark, 0), spy_on(monkeypatch, joins, "salted_join")
+    moment = "timestamp_seconds(0)"
+    documents = posts(spark).selectExpr("*", "tokens AS sequence", f"{moment} AS arrived_at")
+    registry = queries(spark).selectExpr("*", f"{moment} AS registered_at")
+    found = matching.live_hit_positions(documents, registry, [])
+    assert rows_of(found.select("query_id", "msg_id", "pos", "token")) == in_order(
+        (no, msg_id, *hit) for no, msg_id in MATCHES for hit in enumerate(TERMS[no])
+    )
+    assert salted and not any("sequence" in rows.columns for rows, *_ in salted)
