@@ -91,3 +91,15 @@ def test_a_document_does_not_travel_with_each_of_its_matches(spark, monkeypatch)
         (no, msg_id, *hit) for no, msg_id in MATCHES for hit in enumerate(TERMS[no])
     )
     assert salted and not any("sequence" in rows.columns for rows, *_ in salted)
+
+
+def test_a_large_batch_is_matched_in_place_from_short_files(spark, tmp_path, monkeypatch):
+    spark, shuffled = with_room(spark, 1000), spy_on(monkeypatch, presearch, "complete_pairs")
+    asked = messages(spark, [(no, 0, asking(*terms)) for no, terms in enumerate(TERMS)])
+    posted = messages(spark, [(no, 0, {"text": f"tea rare{no}"}) for no in range(11_000)])
+    found = search.AllTermsSearch(spark, str(tmp_path), []).process(0, asked, posted)
+    assert rows_of(found.select("msg_id", "text")) == in_order(
+        (no, f"tea rare{no}") for no in [*range(11_000), *range(1, N_RARE + 1)]
+    )
+    assert [ids.count() for ids, *_ in shuffled] == [N_RARE]
+    assert max(pq.read_metadata(x).num_rows for x in files_in(tmp_path / "documents")) <= 5000
