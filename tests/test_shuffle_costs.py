@@ -103,3 +103,12 @@ def test_a_large_batch_is_matched_in_place_from_short_files(spark, tmp_path, mon
     )
     assert [ids.count() for ids, *_ in shuffled] == [N_RARE]
     assert max(pq.read_metadata(x).num_rows for x in files_in(tmp_path / "documents")) <= 5000
+
+
+def test_matches_that_nobody_follows_are_not_shuffled(spark, monkeypatch):
+    spark, salted = with_room(spark, 0), spy_on(monkeypatch, joins, "salted_join")
+    schema = "query_id string, started_at timestamp, ended_at timestamp"
+    periods = frame(spark, schema, [("query1", at(0), None), ("query2", at(0), at(2))])
+    delivered = alerts.within_periods(published(spark), periods)
+    assert rows_of(delivered.select("msg_id")) == [(1,), (2,)]
+    assert salted[0][0].count() < 20

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wordweir.frames import summarize, with_columns
 from wordweir.functions import markup
 from wordweir.functions.clock import HOUR, MILLISECOND, elapsed, slot_no, slot_start
-from wordweir.scaling.joins import lookup_join, measure
+from wordweir.scaling.joins import lookup_join, measure, narrowed
 from wordweir.scaling.ordering import over_preceding, top_per_group
 from wordweir.session import materialize
 
@@ -36,7 +36,8 @@ def within_periods(matches: DataFrame, periods: DataFrame) -> DataFrame:
     )
     hours = f"array({slot_no('arrived_at', HOUR)}, {_ANY_HOUR})"
     probing = with_columns(matches, _hour=f"explode({hours})")
-    joined = lookup_join(probing, measure(filed), ["query_id", "_hour"], costly=True)
+    stored, on = measure(filed), ["query_id", "_hour"]
+    joined = lookup_join(narrowed(probing, stored, on), stored, on, costly=True)
     return joined.where(IS_IN_PERIOD).drop("_hour")
 
 

@@ -12,7 +12,7 @@ from wordweir.operators.alerts import highlight, inbox_pages, within_periods
 from wordweir.scaling.joins import measure, semi_join
 from wordweir.session import concurrently, materialize
 from wordweir.sources.event_log import EventLog
-from wordweir.sources.stored import Batch, BatchTable
+from wordweir.sources.stored import REPEATED_TEXTS, Batch, BatchTable
 from wordweir.sources.user_store import PRECEDES_CLEAR, Removal, UserTable
 from wordweir.streaming.archive import from_starts_on
 from wordweir.streaming.followers import Followers, deliveries
@@ -149,7 +149,7 @@ class SubscriberFeed(Service):
         self.companion = self.search.registrar
         self._joined = Channels(spark, f"{output}/channels")
         schema = "channel string, msg_id bigint, text string, received_at timestamp"
-        self.feed = BatchTable(spark, f"{output}/feed", schema)
+        self.feed = BatchTable(spark, f"{output}/feed", schema, **REPEATED_TEXTS)
 
     def process(
         self, batch_id: int, queries: DataFrame, documents: DataFrame, actions: DataFrame
