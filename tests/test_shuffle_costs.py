@@ -112,3 +112,14 @@ def test_matches_that_nobody_follows_are_not_shuffled(spark, monkeypatch):
     delivered = alerts.within_periods(published(spark), periods)
     assert rows_of(delivered.select("msg_id")) == [(1,), (2,)]
     assert salted[0][0].count() < 20
+
+
+def test_a_look_back_names_a_document_once_for_all_its_triggers(spark, tmp_path, monkeypatch):
+    service = search.AllTermsSearch(spark, str(tmp_path), [])
+    posted = messages(spark, [(no, 0, {"text": "tea toast jam"}) for no in range(10)])
+    service.index.add(service.archive.admit(posted, 0).rows, 0)
+    schema = "triggers array<string>, started_at timestamp"
+    late = frame(spark, schema, [(["tea", "toast", "jam"], at(0))])
+    fetches = spy_on(monkeypatch, archive, "semi_join")
+    assert service.index.candidates(late, before=1).rows.count() == 10
+    assert fetches[0][1].facts["n_rows"] == 10
