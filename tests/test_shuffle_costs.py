@@ -123,3 +123,16 @@ def test_a_look_back_names_a_document_once_for_all_its_triggers(spark, tmp_path,
     fetches = spy_on(monkeypatch, archive, "semi_join")
     assert service.index.candidates(late, before=1).rows.count() == 10
     assert fetches[0][1].facts["n_rows"] == 10
+
+
+def test_overlaps_are_counted_without_shuffling_long_ids(spark, monkeypatch):
+    spark, salted = with_room(spark, 2500), spy_on(monkeypatch, joins, "salted_join")
+    sets = {f"{no:032}": set(range(3 * no, 3 * no + 20)) for no in range(40)}
+    matches = [(name, msg_id) for name, ids in sets.items() for msg_id in ids]
+    found = redundancy.overlapping_queries(frame(spark, "query_id string, msg_id bigint", matches))
+    assert rows_of(found.drop("jaccard")) == in_order(
+        (a, b, len(x & y), len(x | y))
+        for (a, x), (b, y) in combinations(sets.items(), 2)
+        if 2 * len(x & y) >= len(x | y)
+    )
+    assert salted and not any("string" in dict(rows.dtypes).values() for rows, *_ in salted)

@@ -52,20 +52,29 @@ def overlapping_queries(matches: DataFrame) -> DataFrame:
     least matched to the most, that many must remain in both sets from their first common one on.
     So pairs are proposed only through each query's early documents (prefix filtering), and a
     document that matches many queries comes too late to pair them all. Proposals are then counted
-    exactly, by joins.
+    exactly, by joins, through which a query travels as a number in place of its long id.
     """
-    members = measure(_weighted_members(matches))
-    in_small = members.rows.selectExpr("query_id AS small_id", "msg_id", "weight")
-    in_large = members.derive(members.rows.selectExpr("query_id AS large_id", "msg_id"))
+    stored = measure(matches.select("query_id", "msg_id"))
+    distinct = stored.rows.select("query_id").distinct()
+    numbers = measure(with_columns(distinct, no="monotonically_increasing_id()"))
+    numbered = lookup_join(stored.rows, numbers, ["query_id"])
+    members = measure(_weighted_members(numbered.selectExpr("no AS query_id", "msg_id")))
+    shared = members.rows.where("fanout > 1")
+    in_small = shared.selectExpr("query_id AS small_id", "msg_id", "weight")
+    in_large = members.derive(shared.selectExpr("query_id AS large_id", "msg_id"))
     wanted = lookup_join(in_small, measure(_propose_pairs(members)), ["small_id"])
     counted = summarize(
         lookup_join(wanted, in_large, ["large_id", "msg_id"], "semi", costly=True),
         ["small_id", "large_id", "both_sizes"],
         n_common="sum(weight)",
     )
-    return counted.where("3 * n_common >= both_sizes").selectExpr(
-        "least(small_id, large_id) AS query_a",
-        "greatest(small_id, large_id) AS query_b",
+    pairs = counted.where("3 * n_common >= both_sizes")
+    for side in ("small", "large"):
+        names = numbers.derive(numbers.rows.toDF(side, f"{side}_id"))
+        pairs = lookup_join(pairs, names, [f"{side}_id"], costly=True)
+    return pairs.selectExpr(
+        "least(small, large) AS query_a",
+        "greatest(small, large) AS query_b",
         "n_common",
         "both_sizes - n_common AS n_either",
         "n_common / n_either AS jaccard",
@@ -135,7 +144,7 @@ def _weighted_members(matches: DataFrame) -> DataFrame:
     digest = _digest("query_id")
     documents = summarize(stored.rows, ["msg_id"], fanout="count(*)", **digest)
     chosen = summarize(documents, ["fanout", *digest], msg_id="min(msg_id)", weight="count(*)")
-    return lookup_join(stored.rows, stored.derive(chosen.drop(*digest)), ["msg_id"])
+    return lookup_join(stored.rows, stored.reduced(chosen.drop(*digest)), ["msg_id"])
 
 
 def _propose_pairs(members: Measured) -> DataFrame:
@@ -154,7 +163,7 @@ def _propose_pairs(members: Measured) -> DataFrame:
         )
         .where("fanout > 1 AND 2 * remaining >= size")
     )
-    joined = lookup_join(members.rows, members.derive(early_steps), step)
+    joined = lookup_join(members.rows.where("fanout > 1"), members.reduced(early_steps), step)
     early = materialize(joined.select("msg_id", "query_id", "size", "remaining"))
     as_small = early.where("3 * remaining >= 2 * size").toDF(
         "msg_id", "small_id", "small_size", "small_remaining"
