@@ -136,3 +136,13 @@ def test_overlaps_are_counted_without_shuffling_long_ids(spark, monkeypatch):
         if 2 * len(x & y) >= len(x | y)
     )
     assert salted and not any("string" in dict(rows.dtypes).values() for rows, *_ in salted)
+
+
+def test_the_candidates_of_a_common_anchor_are_counted_in_place(spark, monkeypatch):
+    spark, shuffled = with_room(spark, 12_000), spy_on(monkeypatch, presearch, "complete_pairs")
+    salted = spy_on(monkeypatch, joins, "salted_join")
+    report = query_reports.presearch_yield(posts(spark), queries(spark), [])
+    rare = ((no, 1, 1, 1.0) for no in range(1, N_RARE + 1))
+    assert rows_of(report) == in_order([(0, N_POSTS, N_POSTS, 1.0), *rare])
+    assert [ids.count() for ids, *_ in shuffled] == [2 * N_RARE]
+    assert not any("is_whole" in rows.columns for rows, *_ in salted)

@@ -57,7 +57,7 @@ def presearch_yield(
     pairs = candidates(documents, filed.derive(probes), "msg_id")
     counts = summarize(where_computed(pairs, all_hit("others")), ["form_id"], n="count(*)")
     report = summarize(
-        lookup_join(filed.rows, filed.derive(counts), ["form_id"], "left").fillna(0),
+        lookup_join(filed.rows, filed.reduced(counts), ["form_id"], "left").fillna(0),
         ["query_id"],
         n_candidates="sum(n * (1 - is_whole))",
         n_matches="sum(n * is_whole)",
