@@ -146,3 +146,11 @@ def test_the_candidates_of_a_common_anchor_are_counted_in_place(spark, monkeypat
     assert rows_of(report) == in_order([(0, N_POSTS, N_POSTS, 1.0), *rare])
     assert [ids.count() for ids, *_ in shuffled] == [2 * N_RARE]
     assert not any("is_whole" in rows.columns for rows, *_ in salted)
+
+
+def test_texts_that_nobody_highlights_are_not_shuffled(spark, monkeypatch):
+    spark, salted = with_room(spark, 0), spy_on(monkeypatch, joins, "salted_join")
+    lookup = frame(spark, "query_id string, query_text string", [("query1", "tea")])
+    marked = alerts.highlight(published(spark), lookup)
+    assert rows_of(marked.select("msg_id", "n_marks")) == [(1, 1)]
+    assert salted[0][0].count() < 20

@@ -54,8 +54,9 @@ def highlight(matches: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``html`` and ``n_marks`` to the matches whose ``query_text`` is in ``lookup``."""
     pattern = markup.highlight_pattern("query_text")
     patterns = measure(lookup.selectExpr("query_id", f"{pattern} AS _pattern"))
+    wanted = narrowed(matches, patterns, ["query_id"])
     return with_columns(
-        lookup_join(matches, patterns, ["query_id"], costly=True),
+        lookup_join(wanted, patterns, ["query_id"], costly=True),
         html=markup.highlight("text", "_pattern"),
         n_marks=markup.count_marks("text", "_pattern"),
     ).drop("_pattern")
