@@ -154,3 +154,12 @@ def test_texts_that_nobody_highlights_are_not_shuffled(spark, monkeypatch):
     marked = alerts.highlight(published(spark), lookup)
     assert rows_of(marked.select("msg_id", "n_marks")) == [(1, 1)]
     assert salted[0][0].count() < 20
+
+
+def test_the_ids_of_bulky_queries_are_broadcast_to_their_matches(spark, monkeypatch):
+    spark, salted = with_room(spark, 10_000), spy_on(monkeypatch, joins, "salted_join")
+    typed = [(no, " AND ".join(terms)) for no, terms in enumerate(TERMS)]
+    strings = frame(spark, "string_no bigint, query_text string", typed)
+    found = compound.match_compound(posts(spark), search_strings.parse_nested(strings, []))
+    assert rows_of(found.select("string_no", "msg_id")) == in_order(MATCHES)
+    assert salted and not any("n_hits" in rows.columns for rows, *_ in salted)
