@@ -138,6 +138,13 @@ def test_overlaps_are_counted_without_shuffling_long_ids(spark, monkeypatch):
     assert salted and not any("string" in dict(rows.dtypes).values() for rows, *_ in salted)
 
 
+def test_many_matches_of_few_queries_are_linked_without_a_shuffled_join(spark, monkeypatch):
+    spark, salted = with_room(spark, 1000), spy_on(monkeypatch, joins, "salted_join")
+    matches = spark.range(3000).selectExpr("id % 3 AS query_id", "id div 3 AS msg_id")
+    assert rows_of(redundancy.overlap_links(matches)) == [(0, 0), (1, 0), (2, 0)]
+    assert not salted
+
+
 def test_the_candidates_of_a_common_anchor_are_counted_in_place(spark, monkeypatch):
     spark, shuffled = with_room(spark, 12_000), spy_on(monkeypatch, presearch, "complete_pairs")
     salted = spy_on(monkeypatch, joins, "salted_join")

@@ -91,7 +91,7 @@ def overlap_links(matches: DataFrame) -> DataFrame:
     digest = _digest("msg_id")
     results = summarize(stored.rows, ["query_id"], label=f"({', '.join(digest.values())})")
     twins = materialize(_describe_groups(results).select("query_id", "lowest_id"))
-    firsts = stored.derive(twins.where("query_id = lowest_id").select("query_id"))
+    firsts = stored.reduced(twins.where("query_id = lowest_id").select("query_id"))
     overlaps = overlapping_queries(lookup_join(stored.rows, firsts, ["query_id"], "semi"))
     return twins.union(overlaps.select("query_a", "query_b"))
 
