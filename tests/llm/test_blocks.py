@@ -1,3 +1,5 @@
+import re
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -7,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, components_of, words_of
-from wordweir.llm.blocks import map_batches, slices_of, text_blocks, whole_groups
+from wordweir.llm.blocks import map_batches, slices_of, text_blocks, whole_groups, with_results
 from wordweir.llm.components import connected_components, local_components
 from wordweir.llm.parcels import PARCELS, Route, deal, pack, unpack
 from wordweir.llm.words import split_words
@@ -59,6 +61,24 @@ def test_a_long_text_is_never_cut_between_blocks():
     assert len(blocks) > 1 and sum(blocks, []) == texts
 
 
+def test_a_worker_hands_back_what_a_batch_has_freed(spark):
+    session, kept = spark.newSession(), []
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+
+    def fragment(_texts: pa.Array) -> dict:
+        status = Path("/proc/self/status")
+        before = status.read_text()
+        arrays = [np.ones(5000) for _ in range(5000)]
+        kept.extend(arrays[99::100])
+        sizes = (int(re.search(r"RssAnon:\s+(\d+)", x)[1]) for x in (before, status.read_text()))
+        return {"kb_before": [next(sizes)], "kb_at_peak": [next(sizes)]}
+
+    texts = session.range(0, 2, 1, 1).selectExpr("string(id) AS text")
+    schema = "kb_before long, kb_at_peak long"
+    first, second = with_results(texts, fragment, schema, "text").collect()
+    assert first.kb_at_peak - second.kb_before > 100_000
+
+
 def test_parcels_give_back_what_was_dealt():
     keys, flags = np.array([2**63 + 1, 5, 7, 5], np.uint64), np.array([True, False, True, True])
     parcels = {no: pack(keys[own], flags[own], keys[:0]) for no, own in deal(keys % 3)}

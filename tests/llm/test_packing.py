@@ -1,3 +1,4 @@
+import tracemalloc
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from itertools import product
@@ -66,6 +67,24 @@ def test_ids_are_those_of_the_whole_text(documents, name):
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_remembered_words_take_little_room_and_are_not_spelled_again(monkeypatch):
+    encoder = TextEncoder(Path(tokenizer_file("word_bpe_49k.json")).read_text("utf-8"))
+    words = list(map("".join, product("abcdefgh", repeat=5)))
+    texts, in_reverse = pa.array(words), pa.array(words[::-1])
+    encoder.encode(texts[:1])
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        n_ids = len(encoder.encode(texts)[0])
+        kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert kept < 40 * len(words)
+
+    monkeypatch.setattr(encoder, "_model", None)
+    assert len(encoder.encode(in_reverse)[0]) == n_ids
+
+
 def test_all_tokens_lie_in_gapless_sequences(docs, documents):
     path, capacity = tokenizer_file("word_bpe_49k.json"), 512
     tokenizer, expected = Tokenizer.from_file(path), Counter()

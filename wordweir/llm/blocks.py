@@ -1,6 +1,8 @@
 """Running numpy over a table in blocks of bounded size."""
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -43,8 +45,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
     def apply(batches: Batches) -> Batches:
         yield from function(batches)
-        # The worker may now stand idle beside others, and would keep its peak.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -60,7 +61,9 @@ def with_results(
 
     def apply(*columns: pa.Array) -> pa.Array:
         blocks = ([column[part] for column in columns] for part in _text_slices(columns[0]))
-        return pa.concat_arrays([pa.record_batch(function(*x)).to_struct_array() for x in blocks])
+        results = [pa.record_batch(function(*block)).to_struct_array() for block in blocks]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     # Marked so that a filter on one result doesn't make Spark compute all of them twice.
     once = F.arrow_udf(apply, schema).asNondeterministic()
@@ -105,6 +108,13 @@ def _text_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> list[slice]:
     return slices_of(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES, limit)
 
 
+def _release_memory() -> None:
+    """Hand back what Arrow and numpy have freed. A worker outlives its task, and keeps its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _make_importable(spark: SparkSession) -> None:
     """Let workers also look for this package where it is here, in case it isn't installed."""
     environment = spark.sparkContext.environment

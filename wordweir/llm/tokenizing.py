@@ -9,6 +9,7 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wordweir.llm.arrays import binary_values
@@ -45,29 +46,43 @@ class TextEncoder:
         self._letters_stay_whole = not any(x.content.isalpha() for x in added.values()) and (
             self._spell_letters(ascii_letters.encode()) == self._ids(ascii_letters)
         )
-        self._known: dict[bytes, bytes] = {}
+        # Flat arrays, since a worker keeps them, and Python objects take several times the room.
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds among them."""
         if not self._by_word:
             return binary_values(pa.array(map(self._ids, texts.to_pylist()), pa.binary()), TOKEN_ID)
         words = split_words(texts)
-        spelled = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = binary_values(pa.array(spelled, pa.binary()).take(words.codes), TOKEN_ID)
+        spelled = self._look_up(words.vocabulary)
+        ids, word_bounds = binary_values(spelled.take(words.codes), TOKEN_ID)
         return ids, word_bounds[words.bounds]
 
     def _ids(self, text: str) -> bytes:
         return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        missing = [word for word in words if word not in self._known]
-        plain = [word for word in missing if word.isalpha()] if self._letters_stay_whole else []
-        new = dict(zip(plain, map(self._spell_letters, plain)))
-        for others in batched([word for word in missing if word not in new], _WORDS_PER_CALL):
-            new.update(zip(others, self._spell(others)))
-        if len(self._known) < _REMEMBERED_WORDS:
-            self._known.update(item for item in new.items() if len(item[0]) < _LONGEST_REMEMBERED)
-        return list(map(self._known.get, words, map(new.get, words)))
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self._known_words, words)
+        found, found_ids = places.drop_null().to_numpy(), self._known_ids.filter(places.is_valid())
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        new_ids = self._spell_all(new_words.to_numpy(zero_copy_only=False).tolist())
+        if len(self._known_words) < _REMEMBERED_WORDS:
+            is_short = pc.less(pc.binary_length(new_words), _LONGEST_REMEMBERED)
+            self._known_words, self._known_ids = (
+                pa.concat_arrays([self._known_words, new_words.filter(is_short)]),
+                pa.concat_arrays([self._known_ids, new_ids.filter(is_short)]),
+            )
+        order = np.argsort(np.concatenate([found, missing]))
+        return pa.concat_arrays([found_ids, new_ids]).take(order)
+
+    def _spell_all(self, words: list[bytes]) -> pa.BinaryArray:
+        plain = [word for word in words if word.isalpha()] if self._letters_stay_whole else []
+        ids = dict(zip(plain, map(self._spell_letters, plain)))
+        for others in batched([word for word in words if word not in ids], _WORDS_PER_CALL):
+            ids.update(zip(others, self._spell(others)))
+        return pa.array(list(map(ids.get, words)), pa.binary())
 
     def _spell(self, words: Sequence[bytes]) -> list[bytes]:
         texts = [word.decode() for word in words]
