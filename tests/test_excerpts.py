@@ -3,6 +3,8 @@
 All posts and queries here are made up for the tests.
 """
 
+import random
+
 import pytest
 
 from tests.helpers import frame, in_order, rows_of
@@ -41,3 +43,26 @@ def test_positions_are_found_without_shuffling_short_documents(spark, fetches):
         if token in " ".join(terms).split()
     )
     assert 0 in fetched_ids(fetches) and len(fetched_ids(fetches)) < N_POSTS / 10
+
+
+def test_a_minimum_is_met_once_whether_by_excerpt_or_by_whole_document(spark, fetches):
+    spark, chance = with_room(spark, 0), random.Random(0)
+    texts, asked = [], []
+    for no in range(N_POSTS):
+        words = [f"word{no}x{place}" for place in range(200 if no == 0 else 14)]
+        texts.append(words)
+        asked.append((chance.choices(words, k=12 if no == 1 else 3), chance.randint(1, 3)))
+        # So many words go with one anchor here that its excerpt is too long, unlike the others'.
+        if no < 20:
+            asked += [([words[no % 14], word], 1) for word in words[:14]]
+    documents = frame(spark, "msg_id bigint, tokens array<string>", enumerate(texts))
+    rows = [(no, *query) for no, query in enumerate(asked)]
+    queries = frame(spark, "no int, terms array<string>, min_match int", rows)
+    found = matching.match_min_terms(documents, queries)
+    assert rows_of(found.select("no", "msg_id", "n_hits")) == in_order(
+        (no, msg_id, len(terms))
+        for no, terms, _ in rows
+        for msg_id, words in enumerate(texts)
+        if terms[0] in words
+    )
+    assert set(range(20)) <= fetched_ids(fetches) and len(fetched_ids(fetches)) < N_POSTS / 5
