@@ -8,9 +8,10 @@ import random
 import pytest
 
 from tests.helpers import frame, in_order, rows_of
-from tests.test_batch_costs import at, spy_on
+from tests.test_batch_costs import asking, at, messages, spy_on
 from tests.test_shuffle_costs import with_room
 from wordweir.operators import matching, presearch
+from wordweir.streaming.search import AllTermsSearch
 
 N_POSTS = 200
 FILLER = [f"filler{no}" for no in range(30)]
@@ -66,3 +67,12 @@ def test_a_minimum_is_met_once_whether_by_excerpt_or_by_whole_document(spark, fe
         if terms[0] in words
     )
     assert set(range(20)) <= fetched_ids(fetches) and len(fetched_ids(fetches)) < N_POSTS / 5
+
+
+def test_the_search_service_publishes_whole_texts_without_moving_tokens(spark, tmp_path, fetches):
+    spark, texts = with_room(spark, 1000), list(enumerate(map(" ".join, POSTS)))
+    asked = messages(spark, [(no, 0, asking("tea", f"rare{no}")) for no in range(N_POSTS)])
+    posted = messages(spark, [(no, 1, {"text": text}) for no, text in texts])
+    published = AllTermsSearch(spark, str(tmp_path), []).process(0, asked, posted)
+    assert rows_of(published.select("msg_id", "text")) == in_order(texts)
+    assert fetches and len(fetched_ids(fetches)) < N_POSTS / 10
