@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pyarrow.parquet as pq
 
+from tests.comparison import assert_same_rows, expected
 from tests.helpers import frame, in_order, rows_of
 from tests.test_batch_costs import asking, at, files_in, messages, spy_on
 from wordweir.operators import (
@@ -20,6 +21,7 @@ from wordweir.operators import (
     related_terms,
     search_strings,
 )
+from wordweir.plans import query_activity
 from wordweir.scaling import joins
 from wordweir.streaming import archive, search
 
@@ -170,3 +172,10 @@ def test_the_ids_of_bulky_queries_are_broadcast_to_their_matches(spark, monkeypa
     found = compound.match_compound(posts(spark), search_strings.parse_nested(strings, []))
     assert rows_of(found.select("string_no", "msg_id")) == in_order(MATCHES)
     assert salted and not any("n_hits" in rows.columns for rows, *_ in salted)
+
+
+def test_rules_are_compared_without_a_long_id_on_each_match(spark, odd_dir, monkeypatch):
+    compared = spy_on(monkeypatch, query_reports, "compare_rules")
+    report = query_activity.compare_match_rules(spark, odd_dir)
+    assert_same_rows(report, expected("compare_match_rules", odd_dir))
+    assert not any("string" in dict(matches.dtypes).values() for matches in compared[0][1:3])

@@ -16,10 +16,12 @@ from wordweir.scaling.joins import lookup_join, measure
 from wordweir.session import materialize
 
 
-def per_query(queries: DataFrame, matches: DataFrame, /, **counts: Sql) -> DataFrame:
+def per_query(
+    queries: DataFrame, matches: DataFrame, key: str = "query_id", /, **counts: Sql
+) -> DataFrame:
     """Add to every query the named aggregates over its matches, 0 where it has none."""
-    totals = summarize(matches, ["query_id"], **counts)
-    return queries.join(totals, "query_id", "left").fillna(0, list(counts))
+    totals = summarize(matches, [key], **counts)
+    return queries.join(totals, key, "left").fillna(0, list(counts))
 
 
 def count_hits(
@@ -65,17 +67,23 @@ def presearch_yield(
     return with_columns(report, hit_rate="try_divide(n_matches, n_candidates)")
 
 
-def compare_rules(queries: DataFrame, all_terms: DataFrame, min_terms: DataFrame) -> DataFrame:
-    """Per query: the documents that both rules match, and those that only one of them does."""
-    pair = ["query_id", "msg_id"]
+def compare_rules(
+    queries: DataFrame, all_terms: DataFrame, min_terms: DataFrame, key: str = "query_id"
+) -> DataFrame:
+    """Per query: the documents that both rules match, and those that only one of them does.
+
+    Matches name their query by ``key``. Each is shuffled with it, so a short one saves much.
+    """
+    pair = [key, "msg_id"]
     votes = all_terms.selectExpr(*pair, "1 AS vote").union(min_terms.selectExpr(*pair, "-1"))
     report = per_query(
-        queries.select("query_id"),
+        queries,
         summarize(votes, pair, balance="sum(vote)"),
+        key,
         n_both="count_if(balance = 0)",
         n_only_all_terms="count_if(balance > 0)",
         n_only_min_terms="count_if(balance < 0)",
-    )
+    ).select("query_id", "n_both", "n_only_all_terms", "n_only_min_terms")
     return with_columns(report, agrees="n_only_all_terms + n_only_min_terms = 0")
 
 

@@ -22,13 +22,15 @@ def presearch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query: how its results differ between the all-terms and the minimum-match rule."""
     inputs = Inputs(spark, data_dir)
-    tokenized, registry = stage(inputs.tokenized(), inputs.registry("min_match"))
+    numbered = inputs.registry("min_match").selectExpr("*", "monotonically_increasing_id() AS no")
+    tokenized, registry = stage(inputs.tokenized(), numbered)
+    queries = registry.rows.drop("query_id")
     by_all_terms, by_min_terms = concurrently(
         spark,
-        lambda: matching.match_all_terms(tokenized, registry.rows, inputs.analyzer_stop_words),
-        lambda: matching.match_min_terms(tokenized, registry.rows),
+        lambda: matching.match_all_terms(tokenized, queries, inputs.analyzer_stop_words),
+        lambda: matching.match_min_terms(tokenized, queries),
     )
-    return query_reports.compare_rules(registry.rows, by_all_terms, by_min_terms)
+    return query_reports.compare_rules(registry.rows, by_all_terms, by_min_terms, "no")
 
 
 def silent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
