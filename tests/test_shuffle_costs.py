@@ -23,7 +23,7 @@ from wordweir.operators import (
 )
 from wordweir.plans import query_activity
 from wordweir.scaling import joins
-from wordweir.streaming import archive, search
+from wordweir.streaming import archive, counters, search
 
 N_POSTS, N_RARE = 1000, 100
 # The first query matches every post, and each of the others one.
@@ -179,3 +179,16 @@ def test_rules_are_compared_without_a_long_id_on_each_match(spark, odd_dir, monk
     report = query_activity.compare_match_rules(spark, odd_dir)
     assert_same_rows(report, expected("compare_match_rules", odd_dir))
     assert not any("string" in dict(matches.dtypes).values() for matches in compared[0][1:3])
+
+
+def test_new_matches_stay_in_place_if_few_were_counted_before(spark, tmp_path, monkeypatch):
+    spark, salted = with_room(spark, 5000), spy_on(monkeypatch, joins, "salted_join")
+    counter = counters.HourlyMatchCounter(spark, str(tmp_path), [])
+    publish = counter.search.matches.append_and_read
+    monkeypatch.setattr(counter.search, "process", lambda no, _, rows: publish(rows, no))
+    schema = "channel string, msg_id bigint, arrived_at timestamp, doc_id string, text string"
+    for batch_id, contents in enumerate([range(1000), range(995, 1995)]):
+        rows = [("tea", 2000 * batch_id + no, at(1), f"post{no}", "tea") for no in contents]
+        counter.process(batch_id, None, frame(spark, schema, rows))
+    assert rows_of(counter.report().select("n_matches", "n_distinct")) == [(2000, 1995)]
+    assert not salted

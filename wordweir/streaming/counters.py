@@ -8,7 +8,7 @@ from wordweir.frames import summarize, with_columns
 from wordweir.functions.clock import HOUR, slot_no, slot_start
 from wordweir.operators import mining, ranking
 from wordweir.operators.documents import having_text, read_documents
-from wordweir.scaling.joins import measure, semi_join
+from wordweir.scaling.joins import measure, narrowed, semi_join
 from wordweir.session import materialize
 from wordweir.sources.event_log import EventLog, hour_of
 from wordweir.sources.stored import PartitionedTable
@@ -60,10 +60,9 @@ class HourlyMatchCounter(Service):
         key, log = ["query_id", "hour_start", "doc_id"], self.search.matches
         grain = ["channel AS query_id", f"{_HOUR_START} AS hour_start", "doc_id"]
         matches = self.search.process(batch_id, queries, documents)
-        added = measure(summarize(matches, grain, n_matches="count(*)"))
+        added = summarize(matches, grain, n_matches="count(*)")
         earlier = log.read(log.written_by(batch_id), before=batch_id)
-        counted = semi_join(earlier.selectExpr(*grain, "true AS is_counted"), added, key).distinct()
-        compared = added.rows.join(counted, key, "left")
+        compared = _with_is_counted(added, earlier.selectExpr(*grain), key)
 
         def summed(rows: DataFrame) -> DataFrame:
             totals = {count: f"sum({count})" for count in ("n_matches", "n_distinct")}
@@ -124,6 +123,16 @@ class TermStatistics(RunningTotals):
         return with_columns(counts.where("token <> ''"), idf=ranking.idf(_n_lines(counts), "df"))
 
 
+def _with_is_counted(added: DataFrame, earlier: DataFrame, key: list[str]) -> DataFrame:
+    """Mark the ``added`` rows whose key is among the ``earlier``; they move only if many are."""
+    if earlier.isEmpty():
+        return with_columns(added, is_counted="false")
+    stored = measure(added)
+    similar = (semi_join if stored.is_small else narrowed)(earlier, stored, key)
+    counted = stored.reduced(with_columns(similar.distinct(), is_counted="true"))
+    return stored.rows.join(counted.join_side(), key, "left")
+
+
 def _pair_totals(pairs: DataFrame) -> DataFrame:
     return summarize(pairs, ["hour_start", "w1", "w2"], n="sum(n)")
 
