@@ -10,6 +10,7 @@ from wordweir.frames import with_columns
 from wordweir.functions.clock import slot_no, start_of_slot_no
 from wordweir.functions.sql import Sql
 from wordweir.operators.alerts import poll_answers
+from wordweir.scaling.placement import gathered_if_needed
 from wordweir.session import concurrently
 from wordweir.sources.files import Location
 from wordweir.sources.stored import BatchTable
@@ -19,6 +20,8 @@ from wordweir.streaming.delivery import AlertDelivery
 from wordweir.streaming.service import side_by_side, taken_apart
 
 _TRIGGER = "100 milliseconds"
+# Short files give all cores a share of a window, even if one task wrote it.
+_WINDOW_FILES = {"partitionBy": "window", "compression": "zstd", "maxRecordsPerFile": 20_000}
 
 
 class PolledAlerts(AlertDelivery):
@@ -62,8 +65,8 @@ class TimedRelease:
         spark, combined = tables[0].sparkSession, side_by_side(*tables)
         schema = combined.schema.toNullable().toDDL()
         moment = f"coalesce({', '.join(map('{}.{}'.format, combined.columns, moments))})"
-        cut = with_columns(combined, window=slot_no(moment, length)).hint("rebalance", "window")
-        waiting = BatchTable(spark, folder, f"{schema}, window bigint", partitionBy="window")
+        cut = gathered_if_needed(with_columns(combined, window=slot_no(moment, length)), "window")
+        waiting = BatchTable(spark, folder, f"{schema}, window bigint", **_WINDOW_FILES)
         self._waiting = waiting.append(cut, 0).folder
         self._location = Location(spark, folder)
         self._location.make_child_folder("released")
