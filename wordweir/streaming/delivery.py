@@ -163,7 +163,7 @@ class SubscriberFeed(Service):
 
         def deliver(published: DataFrame, periods: DataFrame) -> DataFrame:
             on_channels = with_columns(published, query_id="channel", received_at="arrived_at")
-            return within_periods(on_channels, periods)
+            return within_periods(on_channels, periods.select("query_id", "started_at", "ended_at"))
 
         look_back = partial(_missed_matches, self.search.matches, batch_id)
         received = deliveries(deliver, matches, self._joined.of, stretches, look_back)
@@ -187,7 +187,7 @@ class HandledFeed(SubscriberFeed):
     ):
         super().__init__(spark, output, stop_words)
         schema = "channel string, msg_id bigint, result string, error string"
-        self.receipts = BatchTable(spark, f"{output}/receipts", schema)
+        self.receipts = BatchTable(spark, f"{output}/receipts", schema, compression="zstd")
         self._handler = handler
 
     def process(
