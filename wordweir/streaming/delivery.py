@@ -10,6 +10,7 @@ from wordweir.frames import with_columns
 from wordweir.operators import subscriptions
 from wordweir.operators.alerts import highlight, inbox_pages, within_periods
 from wordweir.scaling.joins import measure, semi_join
+from wordweir.scaling.placement import gathered_if_needed
 from wordweir.session import concurrently, materialize
 from wordweir.sources.event_log import EventLog
 from wordweir.sources.stored import REPEATED_TEXTS, Batch, BatchTable
@@ -20,6 +21,7 @@ from wordweir.streaming.search import AllTermsSearch
 from wordweir.streaming.service import Service
 
 _SUBSCRIPTION = ["user_id", "query_id"]
+_ALERTS_PER_FILE = 20_000
 
 
 class SubscriptionKeeper(Service):
@@ -72,6 +74,22 @@ class Channels(Followers):
         return _on_channels_of(matches, self.read())
 
 
+class AlertTable(UserTable):
+    """Highlighted alerts, which repeat a match's text for each of its subscribers.
+
+    A large batch is written by the tasks that made it, so the copies aren't shuffled, and a file
+    holds each text once. Short files limit what a task has to sort when a clear rewrites them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "user_id string, query_id string, msg_id bigint, alerted_at timestamp, html string"
+        super().__init__(spark, path, schema, maxRecordsPerFile=_ALERTS_PER_FILE, **REPEATED_TEXTS)
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        placed = with_columns(rows.select(self.schema.names), **self._partitions)
+        return gathered_if_needed(placed, *self._partitions)
+
+
 class AlertDelivery(Service):
     """End-to-end alerting. Takes the query topic, the document topic and the user actions.
 
@@ -86,8 +104,7 @@ class AlertDelivery(Service):
         self.companion = self.search.registrar
         self.subscriptions = SubscriptionKeeper(spark, f"{output}/subscriptions")
         self._channels = Channels(spark, f"{output}/lookup")
-        schema = "user_id string, query_id string, msg_id bigint, alerted_at timestamp, html string"
-        self._alerts = UserTable(spark, f"{output}/alerts", schema)
+        self._alerts = AlertTable(spark, f"{output}/alerts")
 
     def process(
         self, batch_id: int, queries: DataFrame, documents: DataFrame, actions: DataFrame
