@@ -11,6 +11,7 @@ from tests.helpers import frame, in_order, rows_of
 from tests.test_batch_costs import asking, at, messages, spy_on
 from tests.test_shuffle_costs import with_room
 from wordweir.operators import matching, presearch
+from wordweir.scaling import joins
 from wordweir.streaming.search import AllTermsSearch
 
 N_POSTS = 200
@@ -76,3 +77,15 @@ def test_the_search_service_publishes_whole_texts_without_moving_tokens(spark, t
     published = AllTermsSearch(spark, str(tmp_path), []).process(0, asked, posted)
     assert rows_of(published.select("msg_id", "text")) == in_order(texts)
     assert fetches and len(fetched_ids(fetches)) < N_POSTS / 10
+
+
+def test_a_long_document_fetches_only_its_own_queries_by_number(spark, monkeypatch):
+    spark, salted = with_room(spark, 0), spy_on(monkeypatch, joins, "salted_join")
+    texts = [[f"w{no}x{place}" for place in range(2 if no else 200)] for no in range(N_POSTS)]
+    documents = frame(spark, "msg_id bigint, tokens array<string>", enumerate(texts))
+    asked = [(no, texts[no // 2][:2], 2) for no in range(2 * N_POSTS)]
+    queries = frame(spark, "no int, terms array<string>, min_match int", asked)
+    found = matching.match_min_terms(documents, queries).select("no", "msg_id", "n_hits")
+    assert rows_of(found) == in_order((no, no // 2, 2) for no in range(2 * N_POSTS))
+    (forms,) = (right for _, right, *_ in salted if "seen" in right.columns)
+    assert 0 < forms.count() < N_POSTS / 10 and dict(forms.dtypes)["form_id"] == "bigint"
